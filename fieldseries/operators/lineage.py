@@ -1,0 +1,25 @@
+"""Reusing intermediate results, and deciding what may be broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldseries.sources import files
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
+    files.shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure the small side of a join, and mark it for broadcast only if it fits in ``max_bytes``.
+
+    Spark's own estimate of a derived table is a guess, and by the time adaptive execution knows better, the
+    large side has been shuffled. A lookup that is too large gets a sort-merge join, whose hot keys adaptive
+    execution splits. Measuring computes ``lookup``, so :func:`materialise` a costly one first.
+    """
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")
