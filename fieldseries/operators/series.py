@@ -34,15 +34,22 @@ def calendar(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return periods.where("start_date <= end_date").selectExpr(*keys, days)
 
 
-def densify_daily(daily: DataFrame, keys: Sequence[str], only: str = "true") -> DataFrame:
-    """Add a row of nulls for every day missing inside a series, in the series that satisfy ``only``."""
-    gap = f"IF({only}, datediff(lead(obs_date) {over_days(keys)}, obs_date) - 1, 0)"
-    stretched = daily.selectExpr("*", f"coalesce({gap}, 0) AS gap").selectExpr(
-        "*", "explode(sequence(0, gap)) AS ahead"
-    )
-    columns = {column: f"IF(ahead = 0, {column}, NULL)" for column in daily.columns}
-    columns.update({key: key for key in keys}, obs_date="date_add(obs_date, ahead)")
-    return stretched.select(*named(**columns))
+def densify_daily(
+    daily: DataFrame, keys: Sequence[str], only: str = "true", span_of: Sequence[str] = ()
+) -> DataFrame:
+    """Add a row of nulls for every day missing inside a series, in the series that satisfy ``only``.
+
+    With ``span_of``, a part of the keys, each series is also extended to the extent of that wider group.
+    """
+    first, last = "obs_date", "obs_date"
+    if span_of:
+        first, last = (f"{end}(obs_date) OVER (PARTITION BY {', '.join(span_of)})" for end in ("min", "max"))
+        first = f"IF(lag(obs_date) {over_days(keys)} IS NULL, {first}, obs_date)"
+    last = f"coalesce(date_sub(lead(obs_date) {over_days(keys)}, 1), {last})"
+    stretched = daily.selectExpr("*", f"IF({only}, sequence({first}, {last}), array(obs_date)) AS stretch")
+    columns = {column: f"IF(day = obs_date, {column}, NULL)" for column in daily.columns}
+    columns.update({key: key for key in keys}, obs_date="day")
+    return stretched.selectExpr("*", "explode(stretch) AS day").select(*named(**columns))
 
 
 def known_point(value: str, position: str) -> str:

@@ -20,6 +20,10 @@ TOPSOIL = (0.0, 0.05)
 SOIL_LAYERS = {"surface": TOPSOIL, "root": (0.05, 0.3), "deep": (0.3, 1.0)}
 
 STATION_DAY = (*STATION, "obs_date")
+TOTALS_SCHEMA = (
+    "network string, site string, variable_name string, sensor_id bigint, obs_date date, "
+    "total double, readings bigint, above_zero bigint"
+)
 
 VALUE = finite("obs_value")
 GOOD = "flag = 'G'"

@@ -20,12 +20,12 @@ def site_catalog(daily: DataFrame, sites: DataFrame, keys: Sequence[str]) -> Dat
     return sites.select(*keys, "latitude", "longitude").join(extents, list(keys))
 
 
-def left_out_stations(readings: DataFrame, stations: DataFrame, catalog: DataFrame) -> DataFrame:
+def left_out_stations(readings: DataFrame, stations: DataFrame, daily: DataFrame) -> DataFrame:
     """Network stations missing from the catalog: listed ones without daily rows, and unlisted ones."""
     station = list(STATION)
-    empty = stations.join(catalog, station, "left_anti").selectExpr(*station, "'no_daily_rows' AS reason")
+    empty = stations.join(daily.select(*station).distinct(), station, "left_anti")
     unlisted = readings.select(*station).distinct().join(stations, station, "left_anti")
-    return empty.unionByName(unlisted.selectExpr(*station, "'unlisted' AS reason"))
+    return empty.selectExpr(*station, "'no_daily_rows' AS reason").union(unlisted.selectExpr(*station, "'unlisted'"))
 
 
 def combine_sources(tower_days: DataFrame, network_days: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
@@ -11,6 +11,7 @@ from fieldseries.functions.times import parse_compact_time
 from fieldseries.operators.lineage import broadcast_if_small, materialise
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
+from fieldseries.sources.tables import read_table
 
 # How the provider names its meteorological files, their companions that only describe variables, and the
 # column that holds a line's time.
@@ -58,6 +59,11 @@ class TowerDownload:
     lines: DataFrame
     attributes: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "TowerDownload":
+        """Open a download that is kept as two Parquet tables."""
+        return cls(read_table(spark, folder, "tower_lines"), read_table(spark, folder, "site_attributes"))
+
     @cached_property
     def sites(self) -> DataFrame:
         """The towers that have a name and coordinates."""

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,18 +33,17 @@ def write_bytes(spark: SparkSession, location: str, content: bytes = b"") -> Non
     if file_system.exists(path):
         raise FileExistsError(location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft") if content else path
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     if content and not file_system.rename(draft, path):
         raise OSError(f"could not create {location}")
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of a small file."""
-    return bytes(spark.read.format("binaryFile").load(location).first().content)
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def shared_folder(spark: SparkSession) -> str:

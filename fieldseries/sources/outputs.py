@@ -8,13 +8,18 @@ policy. A table has one writer at a time.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.sources import files
-from fieldseries.sources.tables import READ_OPTIONS, WRITE_OPTIONS
+from fieldseries.sources.tables import READ_OPTIONS, WRITE_OPTIONS, small_table
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The columns of ``rows`` as a table's schema."""
+    return ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
 
 
 class Commit(NamedTuple):
@@ -44,6 +49,11 @@ class Table:
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, **layout) -> Self:
+        """A table with the columns of ``rows``."""
+        return cls(rows.sparkSession, path, schema_of(rows), **layout)
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         return self._listed(f"{self.path}/_commits")
@@ -84,6 +94,8 @@ class Table:
         return f"{self.path}/{folder}"
 
     def _load(self, folders: list[str], schema: str, *extra: str) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
         reader = self.spark.read.format(self.file_format).schema(schema).options(**READ_OPTIONS[self.file_format])
         if self.file_format == "csv":
             reader = reader.option("multiLine", True)

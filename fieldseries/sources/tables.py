@@ -1,6 +1,11 @@
 """Input tables in Parquet or CSV, always read with a declared schema."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldseries.schemas import TABLES
 
@@ -10,7 +15,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 WRITE_OPTIONS = {
     "parquet": {},
     "json": {},
-    "csv": {**_CSV, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "csv": {**_CSV, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
 }
 READ_OPTIONS = {
     "parquet": {},
@@ -19,6 +24,8 @@ READ_OPTIONS = {
     # Without enforceSchema, a file with reordered columns fails instead of swapping values.
     "csv": {**_CSV, "nullValue": "\0", "enforceSchema": False},
 }
+# By default Spark skips a file that is a week older than the newest it has seen, as unpacked downloads often are.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options) -> DataFrame:
@@ -30,6 +37,19 @@ def read_files(spark: SparkSession, path: str, name: str, file_format: str = "pa
     return spark.read.load(path, format=file_format, schema=TABLES[name], **options)
 
 
+def stream_files(spark: SparkSession, folder: str, name: str, file_format: str = "parquet", **options) -> DataFrame:
+    """Stream rows of the input table ``name`` from files that land at any depth of ``folder``."""
+    options = {**READ_OPTIONS[file_format], **WATCH_OPTIONS, **options}
+    return spark.readStream.load(folder, format=file_format, schema=TABLES[name], **options)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read ``<folder>/<name>.<file_format>``."""
     return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares the Python tasks that a plain list would need."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
