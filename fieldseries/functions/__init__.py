@@ -12,3 +12,12 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="sql"`` pairs into columns for ``select``, ``groupBy`` or ``agg``."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def once(expression: str) -> str:
+    """A column that is computed once per row even if it is filtered on.
+
+    The optimiser copies a plain expression into every filter that it pushes down, but stops at a generator.
+    Like any generator, this must stand at the top of a ``select``.
+    """
+    return f"explode(array({expression}))"

@@ -3,18 +3,35 @@
 from pyspark.sql import DataFrame
 
 from fieldseries.jobs.project import Project
+from fieldseries.jobs.train import estimates_label, estimates_table
 from fieldseries.model.dataset import Dataset
 from fieldseries.model.maps import moisture_maps
 from fieldseries.model.network import Model
 from fieldseries.model.scoring import score_sequences
-from fieldseries.plans.panel import Scaler
+from fieldseries.model.weights import load_latest
+from fieldseries.plans.panel import SCALER_SCHEMA, Scaler
 from fieldseries.plans.scenes import SceneArchive
+from fieldseries.schemas import TABLES
+from fieldseries.sources.outputs import Table
+
+
+def trained_model(project: Project) -> tuple[Scaler, Model]:
+    """The scaler and the final model that the training job last wrote with these settings."""
+    if estimates_table(project).labels()[-1:] != [estimates_label(project)]:
+        raise FileNotFoundError(f"no model with these settings is trained in {project.path(project.modelled)}")
+    scaler, weights = (
+        Table(project.spark, project.path(f"{project.modelled}/{name}"), schema).read()
+        for name, schema in (("scaler", SCALER_SCHEMA), ("weights", TABLES["model_weights"]))
+    )
+    statistics = {row.feature: row for row in scaler.collect()}
+    _, model = load_latest(weights, project.settings.recipe.network)
+    return Scaler(tuple(statistics[variable] for variable in project.settings.variables)), model
 
 
 def write_predictions(project: Project, dataset: Dataset, model: Model) -> DataFrame:
     """Write a prediction for every site of the dataset and every day of its calendar."""
     scored = score_sequences(dataset.sequences, [*dataset.keys, "split"], model)
-    return project.publish("panel/scores", scored.drop("target", "observed"))
+    return project.publish(f"{project.modelled}/predictions", scored.drop("target", "observed"))
 
 
 def write_maps(project: Project, scaler: Scaler, model: Model) -> DataFrame:

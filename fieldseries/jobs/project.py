@@ -26,6 +26,11 @@ class Project:
         """Where the output ``name`` lies."""
         return f"{self.settings.work_dir}/{self.settings.project}/{name}"
 
+    @property
+    def modelled(self) -> str:
+        """The folder for outputs of modelling, named after the data that is modelled."""
+        return "panel" if self.settings.panel_file else self.settings.source
+
     @property
     def daily(self) -> Table:
         """The harmonised station days of the chosen source."""

@@ -20,7 +20,7 @@ class Batch(NamedTuple):
     fold_no: np.ndarray
 
 
-def per_site(column: pa.Array) -> list[np.ndarray]:
+def row_arrays(column: pa.Array) -> list[np.ndarray]:
     """Each row of a column of arrays, or of arrays of equally long arrays, as a NumPy view."""
     values = column.flatten()
     if pa.types.is_nested(values.type):

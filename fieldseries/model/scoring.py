@@ -12,7 +12,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import double
 from fieldseries.functions.statistics import correlation, error_scores
 from fieldseries.functions.times import date_literal
-from fieldseries.model.batches import list_column, per_site, side_by_side, similar_lengths
+from fieldseries.model.batches import list_column, row_arrays, side_by_side, similar_lengths
 from fieldseries.model.network import Model
 from fieldseries.plans.panel import LABEL, Calendar, Scaler, pack_between
 from fieldseries.schemas import FEATURES
@@ -37,7 +37,7 @@ def with_predictions(sequences: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def predictions(features: pa.Array) -> pa.Array:
-        inputs = per_site(features)
+        inputs = row_arrays(features)
         outputs = [None] * len(inputs)
         for sites, x in similar_lengths(inputs):
             for site, output in zip(sites, model.predict(x).T):
@@ -119,15 +119,16 @@ def split_errors(sequences: DataFrame, models: Sequence[Model]) -> list[dict[str
 
     @F.arrow_udf("array<double>")
     def totals(features: pa.Array, targets: pa.Array, observed: pa.Array) -> pa.Array:
-        labels, masks = per_site(targets), per_site(observed)
+        labels, masks = row_arrays(targets), row_arrays(observed)
         errors = np.zeros((len(labels), len(models)))
-        for sites, x in similar_lengths(per_site(features)):
+        for sites, x in similar_lengths(row_arrays(features)):
             y, seen = (side_by_side([column[site] for site in sites]) for column in (labels, masks))
             for at, model in enumerate(models):
                 errors[sites, at] = np.abs(model.predict(x) - y).sum(axis=0, where=seen)
         return list_column(errors)
 
-    sites = sequences.select(
+    # The work per byte is far above what adaptive execution assumes when it merges partitions.
+    sites = sequences.repartition(sequences.sparkSession.sparkContext.defaultParallelism).select(
         "split", *named(days="size(array_remove(observed, false))"), F.posexplode(totals("features", "targets", "observed"))
     )
     errors = [{} for _ in models]

@@ -8,8 +8,9 @@ Shards, their order and the dropout follow from the sites' names and the seed al
 a restart and a cluster of another size therefore all give the same weights.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 from math import ceil
@@ -20,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.functions import named
-from fieldseries.model.batches import Batch, list_column, per_site, side_by_side
+from fieldseries.model.batches import Batch, list_column, row_arrays, side_by_side
 from fieldseries.model.network import Model, Network
 from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
@@ -31,6 +31,9 @@ SITES_PER_SHARD = 32
 # Beyond this many shards, more sites mean more updates per epoch instead of more models to average.
 MAX_SHARDS = 8192
 
+_FAN_IN = 96
+_RESULT = "trial bigint, days bigint, step bigint, state array<double>"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -86,26 +89,22 @@ def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int) -> Da
     return materialise(ordered.selectExpr("features", "targets", "observed", fold_no))
 
 
-def train_epoch(shards: DataFrame, trials: Sequence[Trial]) -> list[Trial]:
-    """Take every trial through one epoch. Each shard's result counts by the days it learnt from."""
-    results = shards.mapInArrow(partial(_train_shard, trials), "trial int, days bigint, step bigint, state array<double>")
-    averages = (
-        results.selectExpr("trial", "days", "step", "posexplode(state) AS (place, value)")
-        .groupBy("trial", "place")
-        .agg(*named(value="sum(value * days) / sum(days)", step="max(step)"))
-        .toArrow()
-        .sort_by("place")
-    )
-    trial_no, value, step = (averages[name].to_numpy() for name in ("trial", "value", "step"))
-    trained = []
-    for at, trial in enumerate(trials):
-        old, own = trial.checkpoint, trial_no == at
-        if own.any():
-            new = Checkpoint(old.epoch_no + 1, int(step[own][0]), *np.split(value[own], 3))
-        else:
-            new = Checkpoint(old.epoch_no + 1, old.step, old.weights, old.momentum, old.variance)
-        trained.append(Trial(trial.recipe, new, trial.view))
-    return trained
+def train_epoch(shards: DataFrame, trials: Sequence[Trial], fan_in: int = _FAN_IN) -> list[Trial]:
+    """Take every trial through one epoch. Each shard's result counts by the days it learnt from.
+
+    The results are averaged in a tree, so that no step receives more than about ``fan_in`` of them per trial.
+    """
+    results = shards.mapInArrow(partial(_train_shard, trials), _RESULT)
+    tasks = shards.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = ceil(tasks / fan_in)
+        results = results.repartition(tasks).mapInArrow(_average, _RESULT)
+
+    checkpoints = [replace(trial.checkpoint, epoch_no=trial.checkpoint.epoch_no + 1) for trial in trials]
+    for result in _average(results.toArrow().to_batches()):
+        at, step = result["trial"][0].as_py(), result["step"][0].as_py()
+        checkpoints[at] = Checkpoint(checkpoints[at].epoch_no, step, *np.split(row_arrays(result["state"])[0], 3))
+    return [replace(trial, checkpoint=checkpoint) for trial, checkpoint in zip(trials, checkpoints)]
 
 
 def fit(shards: DataFrame, trials: Sequence[Trial]) -> list[dict[int, Model]]:
@@ -132,8 +131,23 @@ def _train_shard(trials: Sequence[Trial], records: Iterator[pa.RecordBatch]) ->
             days[at] += learnt
     for at, checkpoint in enumerate(checkpoints):
         if days[at]:
-            state = list_column([np.concatenate([checkpoint.weights, checkpoint.momentum, checkpoint.variance])])
-            yield pa.record_batch({"trial": np.int32([at]), "days": [days[at]], "step": [checkpoint.step], "state": state})
+            state = np.concatenate([checkpoint.weights, checkpoint.momentum, checkpoint.variance])
+            yield _result(at, days[at], checkpoint.step, state)
+
+
+def _result(trial: int, days: int, step: int, state: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"trial": [trial], "days": [days], "step": [step], "state": list_column([state])})
+
+
+def _average(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the results of each trial into one."""
+    by_trial = defaultdict(list)
+    for record in results:
+        for trial, *result in zip(*(column.to_pylist() for column in record.columns[:3]), row_arrays(record["state"])):
+            by_trial[trial].append(result)
+    for trial, own in by_trial.items():
+        days, steps, states = zip(*own)
+        yield _result(trial, sum(days), max(steps), np.average(states, axis=0, weights=days))
 
 
 def _batches(records: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
@@ -141,7 +155,7 @@ def _batches(records: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
     sites = (
         site
         for record in records
-        for site in zip(*map(per_site, record.columns[:3]), record["fold_no"].to_numpy())
+        for site in zip(*map(row_arrays, record.columns[:3]), record["fold_no"].to_numpy())
     )
     for group in batched(sites, size):
         *sequences, fold_no = zip(*group)

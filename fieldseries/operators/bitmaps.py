@@ -13,7 +13,7 @@ from math import isqrt
 
 from pyspark.sql import DataFrame
 
-from fieldseries.functions import named
+from fieldseries.functions import named, once
 from fieldseries.functions.numbers import floor_div
 
 WORD = 60
@@ -66,16 +66,26 @@ def without_halo(words: DataFrame, tile: int = TILE) -> DataFrame:
 
 
 def dilate(words: DataFrame, plane: str, radius: int, into: str) -> DataFrame:
-    """Add the plane of present cells that have a cell of ``plane`` within a disc of ``radius``."""
-    offsets = range(-radius, radius + 1)
-    chords = ", ".join(f"({dy}, {isqrt(radius**2 - dy**2)})" for dy in offsets)
-    sides = -(-radius // WORD)
-    chord = " | ".join(f"IF({abs(dx)} <= half_width, {_shifted(str(dx))}, 0L)" for dx in offsets)
+    """Add the plane of present cells that have a cell of ``plane`` within a disc of ``radius``, at most a word.
+
+    A disc is a stack of chords. For each, a word sends its bits, widened by half the chord, to the word ``dy``
+    rows away, and whatever spills over to that word's neighbours on either ``side``.
+    """
+    if not 0 <= radius <= WORD:
+        raise ValueError(f"the radius must be 0 to {WORD} cells, not {radius}")
+    chords = ", ".join(f"({dy}, {isqrt(radius**2 - dy**2)})" for dy in range(-radius, radius + 1))
+    widened = (
+        f"""IF({dx} > half_width, 0L, shiftleft(stay, {dx}) | shiftright(stay, {dx})
+            | shiftright(to_right, {WORD - dx}) | shiftleft(to_left, {WORD - dx}))"""
+        for dx in range(1, radius + 1)
+    )
+    chord = f"({' | '.join(['stay', *widened])}) & {_ALL_BITS}L"
+    sides = "-1, source, 0L, 0L,  0, 0L, source, 0L,  1, 0L, 0L, source"
     moves = (
-        words.selectExpr("*", f"{plane} AS source")
+        words.selectExpr("*", f"coalesce({plane}, 0L) AS source")
+        .selectExpr("*", f"stack(3, {sides}) AS (side, to_left, stay, to_right)")
         .selectExpr("*", f"inline(IF(source = 0, array((0, 0)), array({chords}))) AS (dy, half_width)")
-        .selectExpr("*", f"explode(sequence({-sides}, {sides})) AS side")
-        .selectExpr("*", f"{chord} AS bits")
+        .selectExpr("*", f"{once(chord)} AS bits")
     )
     return _gather(moves, words.columns, into)
 
@@ -103,26 +113,20 @@ def cast_blocks(words: DataFrame, plane: str, block: int, angle: str, steps: int
     def away(function: str) -> str:
         return f"{-block} * coalesce(int(round(step * {function}({angle}))), 0)"
 
-    first_side = floor_div("dx", WORD)
+    side, shift = floor_div("dx", WORD), f"pmod(dx, {WORD})"
+    halves = f"{side}, shiftleft(source, {shift}) & {_ALL_BITS}L, {side} + 1, shiftright(source, {WORD} - {shift})"
     moves = (
         words.selectExpr("*", f"{whole_blocks(plane, block)} AS source")
-        .selectExpr("*", f"explode(sequence(0, IF(source = 0 OR {angle} IS NULL, 0, {steps}))) AS step")
+        .selectExpr("*", f"explode(IF(source = 0 OR {angle} IS NULL, array(0), sequence(0, {steps}))) AS step")
         .selectExpr("*", f"{away('cos')} AS dx", f"{away('sin')} - pmod(y, {block}) AS bottom")
-        .selectExpr("*", f"explode(array({first_side}, {first_side} + 1)) AS side")
-        .selectExpr("*", f"{_shifted('dx')} AS bits")
-        .where("bits != 0 OR step = 0")
-        .selectExpr("*", f"explode(sequence(bottom, bottom + {block - 1})) AS dy")
+        .selectExpr("*", f"stack(2, {halves}) AS (side, bits)")
+        .where("bits != 0 OR (step = 0 AND side = 0)")
+        .selectExpr("*", f"explode(sequence(0, {block - 1})) AS row_in_block")
+        .selectExpr("*", "bottom + row_in_block AS dy")
     )
     return _gather(moves, [column for column in words.columns if column != angle], into)
 
 
-def _shifted(dx: str) -> str:
-    """The bits of ``source`` that land in the word ``side`` places to the right when moved by ``dx`` cells."""
-    by = f"({dx} - side * {WORD})"
-    return f"""CASE WHEN abs({by}) >= {WORD} THEN 0L
-        WHEN {by} >= 0 THEN shiftleft(source, {by}) & {_ALL_BITS}L ELSE shiftright(source, -{by}) END"""
-
-
 def _gather(moves: DataFrame, columns: Sequence[str], into: str) -> DataFrame:
     """OR together the ``bits`` sent to each word. A word's own planes ride on the move that stays in place."""
     stays = "side = 0 AND dy = 0"

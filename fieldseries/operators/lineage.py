@@ -7,6 +7,8 @@ from fieldseries.sources import files
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_ROW_OVERHEAD_BYTES = 32
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
@@ -21,5 +23,6 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     large side has been shuffled. A lookup that is too large gets a sort-merge join, whose hot keys adaptive
     execution splits. Measuring computes ``lookup``, so :func:`materialise` a costly one first.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
+    row_bytes = f"{_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)} + octet_length(string(struct(*)))"
+    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")

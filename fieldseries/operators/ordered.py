@@ -3,7 +3,7 @@
 Each works on blocks of rows and passes only a one-row summary per block from one block to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -25,19 +25,22 @@ def interpolate_by_position(
     """
     if limit <= 0:
         return rows
-    blocks = materialise(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS block"))
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    blocks = materialise(ranged.selectExpr("*", "spark_partition_id() AS block", "monotonically_increasing_id() AS id"))
+    # Ids count up within a block. Only differences of positions matter, so they need not restart with each key.
+    extents = sorted(blocks.groupBy("block").agg(*named(first_id="min(id)", size="count(*)")).collect())
+    offsets = accumulate((extent.size for extent in extents), initial=0)
+    shifts = {extent.block: offset - extent.first_id for extent, offset in zip(extents, offsets)}
+    numbered = blocks.selectExpr("*", f"id + {_per_block(shifts)} AS position")
+
     block_key = [*keys, "block"]
-    in_block = f"OVER (PARTITION BY {', '.join(block_key)} ORDER BY {', '.join(order)})"
+    in_block = f"OVER (PARTITION BY {', '.join(block_key)} ORDER BY position)"
     across_blocks = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block)"
-
-    sizes = blocks.groupBy(*block_key).agg(*named(size="count(*)"))
-    offsets = sizes.selectExpr(*block_key, f"sum(size) {across_blocks} - size AS offset")
-    numbered = blocks.join(offsets, block_key).selectExpr("*", f"offset + row_number() {in_block} AS position")
-
     ends, carried, neighbours, filled = {}, {}, {}, {column: column for column in rows.columns}
     for c in columns:
-        point = known_point(c, "position")
-        ends |= {f"{c}_first": f"min({point})", f"{c}_last": f"max({point})"}
+        known_at, point = f"IF({c} IS NULL, NULL, position)", known_point(c, "position")
+        ends[f"{c}_first"] = known_point(f"min_by({c}, {known_at})", f"min({known_at})")
+        ends[f"{c}_last"] = known_point(f"max_by({c}, {known_at})", f"max({known_at})")
         carried[f"{c}_earlier"] = f"lag({c}_last) IGNORE NULLS {across_blocks}"
         carried[f"{c}_later"] = f"lead({c}_first) IGNORE NULLS {across_blocks}"
         neighbours[f"{c}_before"] = f"coalesce(lag({point}) IGNORE NULLS {in_block}, {c}_earlier)"
@@ -45,7 +48,13 @@ def interpolate_by_position(
         filled[c] = fill_between(c, "position", f"{c}_before", f"{c}_after", limit)
 
     outside = numbered.groupBy(*block_key).agg(*named(**ends)).select(*block_key, *named(**carried))
-    return numbered.join(outside, block_key).select("*", *named(**neighbours)).select(*named(**filled))
+    joined = numbered.join(outside.hint("shuffle_hash"), block_key)
+    return joined.select("*", *named(**neighbours)).select(*named(**filled))
+
+
+def _per_block(values: Mapping[int, int]) -> str:
+    """Look up a number by the ``block`` column."""
+    return f"array({', '.join(f'{values.get(block, 0)}L' for block in range(max(values, default=0) + 1))})[block]"
 
 
 def deal_evenly(rows: DataFrame, keys: Sequence[str], hands: int, into: str, seed: int = 0) -> DataFrame:
@@ -55,8 +64,7 @@ def deal_evenly(rows: DataFrame, keys: Sequence[str], hands: int, into: str, see
     """
     key_list = ", ".join(keys)
     blocks = rows.selectExpr("*", f"int(pmod(xxhash64({key_list}, {seed}), {_DEALING_BLOCKS})) AS block")
-    sizes = dict(blocks.groupBy("block").count().collect())
-    offsets = accumulate((sizes.get(block, 0) for block in range(_DEALING_BLOCKS)), initial=0)
-    first_hand = f"array({', '.join(str(offset % hands) for offset in offsets)})[block]"
+    sizes = dict(sorted(blocks.groupBy("block").count().collect()))
+    offset = _per_block(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
     rank = f"row_number() OVER (PARTITION BY block ORDER BY xxhash64({key_list}, {seed}), {key_list})"
-    return blocks.selectExpr(*rows.columns, f"({first_hand} + {rank} - 1) % {hands} + 1 AS {into}")
+    return blocks.selectExpr(*rows.columns, f"int(({offset} + {rank} - 1) % {hands}) + 1 AS {into}")

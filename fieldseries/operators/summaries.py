@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
-from fieldseries.functions.numbers import finite
+from fieldseries.functions.numbers import double, finite
 
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and ranks are within about 0.15% beyond.
+_SKETCH_SIZE = 2048
 
 
 def band_values(rows: DataFrame, keys: Sequence[str], bands: Sequence[str]) -> DataFrame:
@@ -20,13 +20,13 @@ def value_distribution(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Exact count and extremes per key, with the named quantiles from a mergeable sketch."""
-    levels = ", ".join(map(str, quantiles.values()))
     summary = rows.groupBy(*keys).agg(
         *named(
             value_count=f"count({value})",
             min_value=f"min({value})",
             max_value=f"max({value})",
-            estimates=f"percentile_approx({value}, array({levels}), {_QUANTILE_ACCURACY})",
+            sketch=f"kll_sketch_agg_double({value}, {_SKETCH_SIZE})",
         )
     )
-    return summary.selectExpr("* EXCEPT (estimates)", *(f"estimates[{at}] AS {q}" for at, q in enumerate(quantiles)))
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {double(q)}) AS {name}" for name, q in quantiles.items())
+    return summary.selectExpr("* EXCEPT (sketch)", *estimates)

@@ -104,12 +104,14 @@ def cloud_mask(
     archive: SceneArchive, rules: MaskRules = MaskRules(), bands: Sequence[str] = (*REFLECTANCE_BANDS, "scl")
 ) -> DataFrame:
     """Every pixel of the usable optical images, with the mask as further bands beside its own ``bands``."""
-    words = mask_words(archive, rules)
+    mask = bitmaps.unpack(mask_words(archive, rules), MASK_BANDS)
     if not bands:
-        return bitmaps.unpack(words, MASK_BANDS)
-    pixels = archive.only(["reflectance"]).pixels.selectExpr(*PIXEL, *bands, f"{bitmaps.WORD_X} AS word_x")
-    flags = (f"{bitmaps.is_set(plane)} AS {plane}" for plane in MASK_BANDS)
-    return pixels.join(words, list(bitmaps.WORD_KEY)).selectExpr(*PIXEL, *bands, *flags).dropDuplicates(list(PIXEL))
+        return mask
+    pixels = archive.only(["reflectance"]).pixels.select(*PIXEL, *bands).where(f"coalesce({', '.join(bands)}) IS NOT NULL")
+    # One aggregate both drops repeated pixels and sets the mask beside them, where a join would shuffle twice.
+    merged = {band: f"any_value({band}, true)" for band in (*bands, *MASK_BANDS)}
+    cells = pixels.unionByName(mask, allowMissingColumns=True).groupBy(*PIXEL).agg(*named(**merged))
+    return cells.where("cloudmask IS NOT NULL")
 
 
 def shadow_blocks(archive: SceneArchive, rules: MaskRules = MaskRules()) -> DataFrame:

@@ -35,8 +35,8 @@ SNOW_READING = f"{SNOW} AND depth_from = 0 AND depth_to = 0"
 
 
 def _used(top: str, bottom: str) -> str:
-    soil = f"({MOISTURE} OR {TEMPERATURE}) AND {GOOD} AND depth_from >= {top} AND depth_to <= {bottom}"
-    return f"(({soil}) OR ({SNOW_READING}))"
+    inside = f"depth_from >= {top} AND depth_to <= {bottom} AND {finite('depth_from - depth_to')} IS NOT NULL"
+    return f"((({MOISTURE} OR {TEMPERATURE}) AND {GOOD} AND {inside}) OR ({SNOW_READING}))"
 
 
 def used_reading(depth_range: DepthRange = TOPSOIL) -> str:

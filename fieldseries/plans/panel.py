@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
-from fieldseries.functions import named
+from fieldseries.functions import named, once
 from fieldseries.functions.numbers import double, finite
 from fieldseries.functions.statistics import correlation
 from fieldseries.functions.times import date_literal, parse_day_first_date
@@ -69,8 +69,7 @@ def dated_rows(rows: DataFrame) -> DataFrame:
 def clean_panel(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per site and day, the first in the file, with numbers that are not finite as null."""
     values = (f"{finite(column)} AS {column}" for column in (LABEL, *features))
-    # Exploding a date that may be null keeps the filter from being pushed down, which would parse it twice.
-    day = f"explode(array({parse_day_first_date('date_text')})) AS obs_date"
+    day = f"{once(parse_day_first_date('date_text'))} AS obs_date"
     valid = rows.where("site != ''").selectExpr("site", day, "row_id", *values).where("obs_date IS NOT NULL")
     return first_per(valid, ["site", "obs_date"], ["row_id"])
 
@@ -147,7 +146,7 @@ def pack_sequences(
 ) -> DataFrame:
     """Every site's labelled days on the common calendar. See :func:`pack_between`."""
     start, end = date_literal(calendar.start), date_literal(calendar.end)
-    return pack_between(panel, keys, inputs, start, end, keep=f"{LABELLED} AND {calendar.covers}")
+    return pack_between(panel, keys, inputs, start, end, keep=f"{LABELLED} AND {calendar.covers}").drop("days")
 
 
 def pack_between(

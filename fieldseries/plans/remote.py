@@ -9,7 +9,7 @@ from fieldseries.functions import named, units
 from fieldseries.operators import bitmaps
 from fieldseries.operators.series import calendar, densify_daily, dry_streak, first_per, interpolate_daily
 from fieldseries.plans.masks import MaskRules, mask_words
-from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells
+from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells, site_months
 from fieldseries.plans.scenes import SceneArchive, product_available, usable_scenes
 
 # The variables that each product yields, from its bands.
@@ -124,7 +124,7 @@ def _daily_samples(
     if rules.apply_mask and "reflectance" in products:
         looks = _hide_masked(looks, mask_words(archive.around(cells, rules.mask.reach), rules.mask))
 
-    samples = match_sites(looks, cells).where(product_available())
+    samples = match_sites(looks, site_months(cells)).where(product_available())
     if not rules.end_inclusive:
         samples = samples.where("obs_date < end_date")
     ends = sites.where("start_date <= end_date").selectExpr(*keys, "explode(array(start_date, end_date)) AS obs_date")

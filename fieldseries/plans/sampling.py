@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite
+from fieldseries.operators.lineage import broadcast_if_small
 from fieldseries.operators.summaries import band_values
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
@@ -78,16 +79,19 @@ def dated_pixels(archive: SceneArchive) -> DataFrame:
     return images.join(archive.pixels.selectExpr(*PIXEL, *bands), "image_id")
 
 
-def match_sites(pixels: DataFrame, cells: DataFrame) -> DataFrame:
-    """Join :func:`dated_pixels` to the :func:`site_cells` whose period they fall in.
+def site_months(cells: DataFrame) -> DataFrame:
+    """Cut the periods of :func:`site_cells` into months, ready for :func:`match_sites`.
 
-    The month is part of the key, so a cell shared by many sites is spread over many tasks, and a pixel meets
+    With the month in the join key, a cell shared by many sites is spread over many tasks, and a pixel meets
     only the sites that were running then.
     """
     months = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS month"
-    matched = pixels.selectExpr("*", "trunc(obs_date, 'month') AS month").join(
-        cells.selectExpr("*", months), ["grid_id", "x", "y", "month"]
-    )
+    return broadcast_if_small(cells.selectExpr("*", months))
+
+
+def match_sites(pixels: DataFrame, months: DataFrame) -> DataFrame:
+    """Join :func:`dated_pixels` to the sites in their cell whose period they fall in."""
+    matched = pixels.selectExpr("*", "trunc(obs_date, 'month') AS month").join(months, ["grid_id", "x", "y", "month"])
     return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
         "site_key.*", "* EXCEPT (site_key, grid_id, x, y, month)"
     )
@@ -95,7 +99,7 @@ def match_sites(pixels: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _samples(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
     cells = site_cells(sites, keys, archive, radius_m)
-    return match_sites(dated_pixels(archive.around(cells)).dropDuplicates(list(PIXEL)), cells)
+    return match_sites(dated_pixels(archive.around(cells)).dropDuplicates(list(PIXEL)), site_months(cells))
 
 
 def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive) -> DataFrame:

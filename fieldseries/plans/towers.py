@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldseries.functions import named
+from fieldseries.functions import named, once
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
 from fieldseries.functions.times import parse_compact_time
 from fieldseries.operators.lineage import broadcast_if_small, materialise
@@ -101,12 +101,12 @@ class TowerDownload:
             f"array_position(columns, '{TIME_COLUMN}') - 1 AS time_field",
             f"transform({probes}, c -> struct(c AS column_name, array_position(columns, c) - 1 AS field)) AS probes",
         )
-        time = parse_compact_time("get(fields, int(time_field))")
+        time = parse_compact_time("IF(size(fields) = header_fields, get(fields, int(time_field)), NULL)")
         return (
             self.lines.where("line_no > 1")
             .join(broadcast_if_small(layouts), "file_path")
             .selectExpr("*", "split(line_text, ',') AS fields")
-            .selectExpr("*", f"IF(size(fields) = header_fields, {time}, NULL) AS obs_time")
+            .selectExpr("*", f"{once(time)} AS obs_time")
         )
 
     def intake(self) -> DataFrame:
@@ -144,11 +144,12 @@ class TowerDownload:
 
     def readings(self) -> DataFrame:
         """One row per valid line and probe column. Sentinels and unreadable numbers are null."""
-        # Exploding nothing drops an invalid line without a filter, which would parse every line a second time.
-        fields = self._data_lines.selectExpr("*", "inline(IF(obs_time IS NULL, NULL, probes))").selectExpr(
-            "file_path", *TOWER, "obs_time", "column_name", "get(fields, int(field)) AS text"
+        return (
+            self._data_lines.where("obs_time IS NOT NULL")
+            .selectExpr("*", "inline(probes)")
+            .selectExpr("file_path", *TOWER, "obs_time", "column_name", "get(fields, int(field)) AS text")
+            .selectExpr("* EXCEPT (text)", f"{null_sentinels(coerce_numeric('text'))} AS obs_value")
         )
-        return fields.selectExpr("* EXCEPT (text)", f"{null_sentinels(coerce_numeric('text'))} AS obs_value")
 
 
 def probe_day_totals(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -45,7 +45,7 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's standardised features and targets as date-ordered arrays."""
-    return _dataset(spark, data_dir).sequences.drop("start_date", "days")
+    return _dataset(spark, data_dir).sequences.drop("start_date")
 
 
 def panel_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 import re
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
 
@@ -33,7 +33,7 @@ class Settings:
         drop_frozen: Remove tower days with frozen soil.
         climate_series: Also write each station's smoothed series, for checking by eye.
         scene_dir: The folder with the ``grids``, ``scenes`` and ``pixels`` tables.
-        variables: The columns wanted in the feature table, in any letter case.
+        variables: The feature table's columns and the model's inputs, in any letter case.
         overwrite_variables: Prefer remote variables to those that the stations measure.
         remote: How images become daily values.
         panel_file: A CSV panel to train on instead of the feature table.
@@ -81,6 +81,8 @@ class Settings:
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
             raise ValueError("invalid settings: " + "; ".join(broken))
+        network = replace(self.recipe.network, inputs=max(len(self.variables), 1))
+        object.__setattr__(self, "recipe", replace(self.recipe, network=network))
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.functions.times import date_literal
-from fieldseries.model.batches import list_column, per_site, similar_lengths
+from fieldseries.model.batches import list_column, row_arrays, similar_lengths
 from fieldseries.model.network import Model
 from fieldseries.operators.lineage import materialise
 from fieldseries.plans.panel import Calendar, Scaler, clean_panel, pack_between, rejected_rows, with_splits
@@ -62,7 +62,7 @@ def _advance(model: Model) -> Callable[[str, str], Column]:
 
     @F.arrow_udf("predictions array<double>, state array<double>")
     def advance(features: pa.Array, states: pa.Array) -> pa.Array:
-        inputs = per_site(features)
+        inputs = row_arrays(features)
         before = [state or [0.0] * model.network.state_size for state in states.to_pylist()]
         predictions, after = [None] * len(inputs), [None] * len(inputs)
         for sites, x in similar_lengths(inputs):
