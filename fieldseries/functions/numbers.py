@@ -30,5 +30,5 @@ def null_sentinels(value: str, sentinel: float = MISSING_SENTINEL) -> str:
 
 
 def floor_div(value: str, divisor: int) -> str:
-    """Integer division that rounds down for negative values too."""
+    """Integer division towards minus infinity."""
     return f"int(floor(({value}) / {divisor}))"

@@ -1,20 +1,28 @@
 """Stage one: raw station data to a daily table and a site catalog."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.jobs.project import Project
+from fieldseries.operators.placement import materialise
+from fieldseries.operators.series import order_panel
 from fieldseries.plans.network import network_days
 from fieldseries.plans.stations import climate_series, left_out_stations, site_catalog
 from fieldseries.plans.towers import TowerDownload, tower_days
+from fieldseries.schemas import STATION, TOWER
 from fieldseries.settings import Settings
+from fieldseries.sources.lines import read_lines
+from fieldseries.sources.sensor_files import SensorDownload
 from fieldseries.sources.tables import read_table
-from fieldseries.sources.tower_files import read_lines, read_site_attributes
+from fieldseries.sources.tower_files import read_site_attributes
 
 
 def harmonise_label(settings: Settings) -> str:
     """Identifies the outputs that these settings give."""
-    return settings.fingerprint("station_dir", "station_format", "networks", "depth_range", "drop_frozen", "climate_series")
+    inputs = "station_dir", "station_format", "multiline_csv", "networks", "sites"
+    return settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
 
 
 def harmonise(project: Project) -> DataFrame:
@@ -22,10 +30,10 @@ def harmonise(project: Project) -> DataFrame:
     settings = project.settings
     settings.require("station_dir")
     label = harmonise_label(settings)
-    daily, sites = _harmonise_towers(project, label) if settings.source == "towers" else _harmonise_network(project, label)
+    daily, catalog = (_harmonise_towers if settings.source == "towers" else _harmonise_network)(project, label)
     if settings.climate_series:
         project.publish(f"{settings.source}/climate_series", climate_series(daily, settings.keys))
-    project.catalog.replace(site_catalog(daily, sites, settings.keys), label)
+    project.catalog.replace(catalog, label)
     return daily
 
 
@@ -34,7 +42,8 @@ def open_download(project: Project) -> TowerDownload:
     spark, folder = project.spark, project.settings.station_dir
     if project.settings.station_format == "parquet":
         return TowerDownload.read(spark, folder)
-    return TowerDownload(*project.together(lambda: read_lines(spark, folder), lambda: read_site_attributes(spark, folder)))
+    lines, attributes = project.together(lambda: read_lines(spark, folder), lambda: read_site_attributes(spark, folder))
+    return TowerDownload(lines, materialise(attributes))
 
 
 def report_files(project: Project, download: TowerDownload) -> DataFrame:
@@ -49,22 +58,38 @@ def report_lines(project: Project, download: TowerDownload) -> DataFrame:
 
 def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
     download = open_download(project)
-    days = tower_days(download.readings(), project.settings.drop_frozen)
+    readings = download.readings().where(_among("site_id", project.settings.sites))
+    days = order_panel(tower_days(readings, project.settings.drop_frozen), TOWER)
     daily, *_ = project.together(
         lambda: project.daily.replace(days, label),
         lambda: report_files(project, download),
         lambda: report_lines(project, download),
     )
-    return daily, download.sites
+    return daily, site_catalog(daily, download.sites, TOWER)
 
 
 def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
     settings = project.settings
-    chosen = F.col("network").isin(*settings.networks) if settings.networks else "true"
-    readings, stations = (
-        read_table(project.spark, settings.station_dir, name, settings.station_format).where(chosen)
+    chosen = _among("network", settings.networks) & _among("site", settings.sites)
+    readings, stations = (table.where(chosen) for table in _open_archive(project))
+    daily = project.daily.replace(order_panel(network_days(readings, settings.depth_range), STATION), label)
+    catalog = materialise(site_catalog(daily, stations, STATION))
+    project.publish("network/rejected_stations", left_out_stations(readings, stations, catalog))
+    return daily, catalog
+
+
+def _open_archive(project: Project) -> tuple[DataFrame, DataFrame]:
+    """The readings and the station list in ``station_dir``."""
+    spark, settings = project.spark, project.settings
+    if settings.station_format == "stm":
+        download = SensorDownload.read(spark, settings.station_dir)
+        project.publish("network/rejected_lines", download.rejected_lines())
+        return download.readings(), download.stations()
+    return tuple(
+        read_table(spark, settings.station_dir, name, settings.station_format, multiLine=settings.multiline_csv)
         for name in ("sensor_readings", "stations")
     )
-    daily = project.daily.replace(network_days(readings, settings.depth_range), label)
-    project.publish("network/rejected_stations", left_out_stations(readings, stations, daily))
-    return daily, stations
+
+
+def _among(column: str, names: Sequence[str]) -> Column:
+    return F.col(column).isin(*names) if names else F.lit(True)

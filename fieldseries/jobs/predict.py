@@ -40,5 +40,5 @@ def write_maps(project: Project, scaler: Scaler, model: Model) -> DataFrame:
     settings.require("scene_dir")
     maps = moisture_maps(SceneArchive.read(project.spark, settings.scene_dir), scaler, model, settings.remote)
     layout = ["obs_year", "obs_date"]
-    by_date = maps.selectExpr("*", "year(obs_date) AS obs_year").hint("rebalance", *layout).sortWithinPartitions(*layout)
-    return project.publish("maps", by_date, partition_by=["obs_year"]).drop("obs_year")
+    by_date = maps.selectExpr("*", "year(obs_date) AS obs_year").hint("rebalance", *layout)
+    return project.publish("maps", by_date.sortWithinPartitions(*layout), partition_by=["obs_year"]).drop("obs_year")

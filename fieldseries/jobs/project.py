@@ -34,8 +34,8 @@ class Project:
     @property
     def daily(self) -> Table:
         """The harmonised station days of the chosen source."""
-        source, keys = self.settings.source, typed(self.settings.keys, "string")
-        return Table(self.spark, self.path(f"{source}/daily"), f"obs_date date, {keys}, {typed(_MEASURED[source])}", "csv")
+        schema = f"obs_date date, {typed(self.settings.keys, 'string')}, {typed(_MEASURED[self.settings.source])}"
+        return Table(self.spark, self.path(f"{self.settings.source}/daily"), schema, "csv")
 
     @property
     def catalog(self) -> Table:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 from fieldseries.operators.series import calendar
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
@@ -75,4 +75,5 @@ def _newly_spanned(spans: DataFrame) -> DataFrame:
 
 def _changed_days(totals: DataFrame) -> DataFrame:
     latest = {"last_delivered_at": "max(last_delivered_at)"}
-    return network.station_means(network.merge_totals(totals, **latest), **latest).withColumnRenamed("snow_day", "deleted")
+    days = network.station_means(network.merge_totals(totals, **latest), **latest)
+    return days.withColumnRenamed("snow_day", "deleted")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.model.dataset import Dataset
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 from fieldseries.plans.panel import LABEL, training_rows
 from fieldseries.sources.tables import small_table
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from fieldseries.model.training import shard_sequences
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 from fieldseries.plans.panel import LABEL, Calendar, Scaler, clean_panel, fit_scaler, pack_sequences, with_splits
 from fieldseries.schemas import FEATURES
 

@@ -6,7 +6,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import double, floor_div
 from fieldseries.model.network import Model
 from fieldseries.model.scoring import estimate_rows
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 from fieldseries.plans.masks import BLOCK
 from fieldseries.plans.panel import LABEL, Scaler
 from fieldseries.plans.remote import RemoteRules, remote_features

@@ -21,7 +21,7 @@ class CyclicalRate:
 
     base_rate: float = 1e-6
     max_rate: float = 0.002
-    half_cycle: int = 200
+    half_cycle: int = 250
     mode: str = "constant"
     gamma: float = 0.99995
 

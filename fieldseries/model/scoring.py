@@ -14,12 +14,16 @@ from fieldseries.functions.statistics import correlation, error_scores
 from fieldseries.functions.times import date_literal
 from fieldseries.model.batches import list_column, row_arrays, side_by_side, similar_lengths
 from fieldseries.model.network import Model
+from fieldseries.operators.placement import over_all_cores
 from fieldseries.plans.panel import LABEL, Calendar, Scaler, pack_between
 from fieldseries.schemas import FEATURES
 from fieldseries.sources.tables import small_table
 
 L2_DECAY = 1e-4
 
+# Picks the entry for a row's own day out of its site's predictions.
+DAYS_PREDICTION = "predictions[datediff(obs_date, start_date)] AS prediction"
+
 
 class Error(NamedTuple):
     """Absolute error summed over some observed days."""
@@ -63,7 +67,12 @@ def score_sequences(sequences: DataFrame, keys: Sequence[str], model: Model) ->
 
 
 def estimate_rows(
-    panel: DataFrame, keys: Sequence[str], scaler: Scaler, model: Model, calendar: Calendar | None, carry: Sequence[str] = ()
+    panel: DataFrame,
+    keys: Sequence[str],
+    scaler: Scaler,
+    model: Model,
+    calendar: Calendar | None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """A ``prediction`` for every row on the calendar, labelled or not, beside its label and ``carry`` columns.
 
@@ -73,7 +82,7 @@ def estimate_rows(
     panel = panel.where(calendar.covers) if calendar else panel
     sequences = pack_between(panel, keys, scaler.standardised(), start, "max(obs_date)", carry=carry)
     rows = with_predictions(sequences, model).selectExpr(*keys, "start_date", "predictions", "inline(days)")
-    return rows.selectExpr(*keys, "obs_date", LABEL, *carry, "predictions[datediff(obs_date, start_date)] AS prediction")
+    return rows.selectExpr(*keys, "obs_date", LABEL, *carry, DAYS_PREDICTION)
 
 
 def fill_moisture_gaps(panel: DataFrame, scaler: Scaler, model: Model, calendar: Calendar = Calendar()) -> DataFrame:
@@ -127,13 +136,11 @@ def split_errors(sequences: DataFrame, models: Sequence[Model]) -> list[dict[str
                 errors[sites, at] = np.abs(model.predict(x) - y).sum(axis=0, where=seen)
         return list_column(errors)
 
-    # The work per byte is far above what adaptive execution assumes when it merges partitions.
-    sites = sequences.repartition(sequences.sparkSession.sparkContext.defaultParallelism).select(
-        "split", *named(days="size(array_remove(observed, false))"), F.posexplode(totals("features", "targets", "observed"))
-    )
+    days = named(days="size(array_remove(observed, false))")
+    sites = over_all_cores(sequences).select("split", *days, F.posexplode(totals("features", "targets", "observed")))
     errors = [{} for _ in models]
-    for split, at, total, days in sites.groupBy("split", "pos").sum("col", "days").collect():
-        errors[at][split] = Error(total, days)
+    for split, at, *error in sites.groupBy("split", "pos").sum("col", "days").collect():
+        errors[at][split] = Error(*error)
     return errors
 
 
@@ -161,11 +168,13 @@ def learning_curve(sequences: DataFrame, models: Mapping[int, Model]) -> DataFra
 
 
 def feature_ablation(sequences: DataFrame, model: Model, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The held-out error with each feature missing in turn, to judge which products are worth fetching."""
+    """The held-out error with each feature missing in turn, to show which products are worth fetching."""
     variants = {"none": model} | {feature: model.without_input(at) for at, feature in enumerate(features)}
     held_out = sequences.where("split != 'train'").withColumn("split", F.lit("held_out"))
     errors = [error.get("held_out", Error()) for error in split_errors(held_out, list(variants.values()))]
     intact = errors[0].mae
-    rows = [(name, error.days, error.mae, error.mae / intact if intact else None) for name, error in zip(variants, errors)]
+    rows = [
+        (name, error.days, error.mae, error.mae / intact if intact else None) for name, error in zip(variants, errors)
+    ]
     schema = "removed_feature string, observed_days bigint, mae double, mae_ratio double"
     return small_table(sequences.sparkSession, rows, schema)

@@ -25,7 +25,7 @@ from fieldseries.model.batches import Batch, list_column, row_arrays, side_by_si
 from fieldseries.model.network import Model, Network
 from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 
 SITES_PER_SHARD = 32
 # Beyond this many shards, more sites mean more updates per epoch instead of more models to average.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import floor_div
-from fieldseries.operators.bitmaps import WORD
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.bitmaps import TILE_KEY, WORD, WORD_KEY
+from fieldseries.operators.placement import materialise, over_all_cores
 
 LABELLING_TILE = 8 * WORD
 
@@ -48,32 +48,25 @@ def raster_patches(words: DataFrame, plane: str, marker: str, tile: int = LABELL
     A patch is named by its anchor, the lowest ``y`` at its lowest ``x``. Each tile is labelled on its own, and
     only the pieces that touch across tile edges enter the graph that joins them.
     """
-    runs = materialise(
-        words.selectExpr("image_id", "word_x", "y", f"{plane} AS plane", f"{marker} AS marker")
-        .where("plane != 0")
-        .groupBy("image_id", *named(tile_x=floor_div("word_x", tile // WORD), tile_y=floor_div("y", tile)))
-        .applyInArrow(_label_runs, _RUNS)
-    ).selectExpr("*", "struct(image_id, anchor_x, anchor_y) AS node")
-
-    pieces = runs.groupBy("node").agg(
-        *named(
-            cells="sum(max_y - min_y + 1)",
-            max_x="max(x)",
-            min_y="min(min_y)",
-            max_y="max(max_y)",
-            marked="bool_or(marked)",
-        )
+    tiled = words.selectExpr(
+        *WORD_KEY,
+        f"{floor_div('word_x', tile // WORD)} AS tile_x",
+        f"{floor_div('y', tile)} AS tile_y",
+        f"{plane} AS plane",
+        f"{marker} AS marker",
     )
-    patches = (
+    tiles = over_all_cores(tiled.where("plane != 0"), *TILE_KEY).groupBy(*TILE_KEY)
+    runs = materialise(tiles.applyInArrow(_label_runs, _RUNS))
+    runs = runs.selectExpr("*", "struct(image_id, anchor_x, anchor_y) AS node")
+
+    extent = {"min_y": "min(min_y)", "max_y": "max(max_y)", "marked": "bool_or(marked)"}
+    pieces = runs.groupBy("node").agg(*named(cells="sum(max_y - min_y + 1)", max_x="max(x)", **extent))
+    return (
         pieces.join(connected_components(_touching_pieces(runs, tile)), "node", "left")
         .groupBy(*named(patch="coalesce(root, node)"))
-        .agg(
-            *named(
-                cells="sum(cells)", max_x="max(max_x)", min_y="min(min_y)", max_y="max(max_y)", marked="bool_or(marked)"
-            )
-        )
+        .agg(*named(cells="sum(cells)", max_x="max(max_x)", **extent))
+        .selectExpr("patch.*", "* EXCEPT (patch)")
     )
-    return patches.selectExpr("patch.*", "* EXCEPT (patch)")
 
 
 def _touching_pieces(runs: DataFrame, tile: int) -> DataFrame:

@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
-from fieldseries.operators.lineage import materialise
-from fieldseries.operators.series import fill_between, known_point
+from fieldseries.operators.placement import materialise
+from fieldseries.operators.series import interpolate
 
 _DEALING_BLOCKS = 1024
 
@@ -33,23 +33,27 @@ def interpolate_by_position(
     shifts = {extent.block: offset - extent.first_id for extent, offset in zip(extents, offsets)}
     numbered = blocks.selectExpr("*", f"id + {_per_block(shifts)} AS position")
 
-    block_key = [*keys, "block"]
-    in_block = f"OVER (PARTITION BY {', '.join(block_key)} ORDER BY position)"
-    across_blocks = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block)"
-    ends, carried, neighbours, filled = {}, {}, {}, {column: column for column in rows.columns}
-    for c in columns:
-        known_at, point = f"IF({c} IS NULL, NULL, position)", known_point(c, "position")
-        ends[f"{c}_first"] = known_point(f"min_by({c}, {known_at})", f"min({known_at})")
-        ends[f"{c}_last"] = known_point(f"max_by({c}, {known_at})", f"max({known_at})")
-        carried[f"{c}_earlier"] = f"lag({c}_last) IGNORE NULLS {across_blocks}"
-        carried[f"{c}_later"] = f"lead({c}_first) IGNORE NULLS {across_blocks}"
-        neighbours[f"{c}_before"] = f"coalesce(lag({point}) IGNORE NULLS {in_block}, {c}_earlier)"
-        neighbours[f"{c}_after"] = f"coalesce(lead({point}) IGNORE NULLS {in_block}, {c}_later)"
-        filled[c] = fill_between(c, "position", f"{c}_before", f"{c}_after", limit)
-
-    outside = numbered.groupBy(*block_key).agg(*named(**ends)).select(*block_key, *named(**carried))
-    joined = numbered.join(outside.hint("shuffle_hash"), block_key)
-    return joined.select("*", *named(**neighbours)).select(*named(**filled))
+    in_block = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY position)"
+    padded = numbered.unionByName(_nearest_outside(numbered, keys, columns), allowMissingColumns=True)
+    return interpolate(padded, in_block, "position", columns, limit).where("id IS NOT NULL").select(*rows.columns)
+
+
+def _nearest_outside(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each key, block and column, a row with the nearest known value before the block and one after it."""
+    known_at = "IF(value IS NULL, NULL, position)"
+    first, last = (
+        f"IF(count(value) > 0, struct({end}({known_at}) AS position, {end}_by(value, {known_at}) AS value), NULL)"
+        for end in ("min", "max")
+    )
+    across = f"IGNORE NULLS OVER (PARTITION BY {', '.join(keys)}, at ORDER BY block)"
+    return (
+        numbered.selectExpr(*keys, "block", "position", f"posexplode(array({', '.join(columns)})) AS (at, value)")
+        .groupBy(*keys, "block", "at")
+        .agg(*named(first=first, last=last))
+        .selectExpr("*", f"array_compact(array(lag(last) {across}, lead(first) {across})) AS nearest")
+        .selectExpr("*", "inline(nearest)")
+        .selectExpr(*keys, "block", "position", *(f"IF(at = {at}, value, NULL) AS {c}" for at, c in enumerate(columns)))
+    )
 
 
 def _per_block(values: Mapping[int, int]) -> str:

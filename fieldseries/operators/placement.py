@@ -1,4 +1,4 @@
-"""Reusing intermediate results, and deciding what may be broadcast."""
+"""Where rows are kept: checkpoints for reuse, measured broadcasts and partitioning for heavy steps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +26,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     row_bytes = f"{_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)} + octet_length(string(struct(*)))"
     [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows for a step that computes so much per byte that adaptive execution would leave cores idle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

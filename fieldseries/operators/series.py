@@ -24,10 +24,16 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     This is an aggregate, so a hot key is reduced before the shuffle, and it works on streams too.
     """
     rest = [column for column in rows.columns if column not in (*keys, *order)]
-    firsts = rows.groupBy(*keys).agg(*named(head=f"min(struct({', '.join([*order, *rest])}))"))
+    # This aggregate sorts its input, which is fastest when the finest key comes first.
+    firsts = rows.groupBy(*reversed(keys)).agg(*named(head=f"min(struct({', '.join([*order, *rest])}))"))
     return firsts.selectExpr(*(column if column in keys else f"head.{column}" for column in rows.columns))
 
 
+def order_panel(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows so that, when written, each series lies in one file and in date order."""
+    return daily.repartition(*keys).sortWithinPartitions(*keys, "obs_date")
+
+
 def calendar(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per period and day from ``start_date`` to ``end_date``; null or reversed periods give none."""
     days = "explode(sequence(start_date, end_date)) AS obs_date"
@@ -52,34 +58,28 @@ def densify_daily(
     return stretched.selectExpr("*", "explode(stretch) AS day").select(*named(**columns))
 
 
-def known_point(value: str, position: str) -> str:
-    """A ``(position, value)`` struct where the value is known, else null."""
-    return f"IF({value} IS NOT NULL, struct({position} AS position, {value} AS value), NULL)"
-
-
-def fill_between(value: str, position: str, before: str, after: str, limit: int) -> str:
-    """Fill a null from the nearest :func:`known_point` on each side.
+def interpolate(rows: DataFrame, window: str, position: str, columns: Sequence[str], limit: int) -> DataFrame:
+    """Fill each column's nulls from the nearest known values on both sides, in a ``window`` ordered by ``position``.
 
     One of them must lie within ``limit``. With both, the fill is linear however far the other one is; with
     one, it is a copy. So a gap longer than twice the limit keeps a hole in its middle.
     """
-    behind, ahead = f"({position} - {before}.position)", f"({after}.position - {position})"
-    linear = f"{before}.value + ({after}.value - {before}.value) * {behind} / ({behind} + {ahead})"
-    return f"""CASE WHEN {value} IS NOT NULL THEN {value}
-        WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {before}.value, {after}.value) END"""
+    neighbours, filled = {}, {column: column for column in rows.columns}
+    for column in columns:
+        before, after = f"{column}_before", f"{column}_after"
+        known = f"IF({column} IS NOT NULL, struct({position} AS position, {column} AS value), NULL)"
+        # Both are single passes over one sort; a frame reaching to the window's end would be quadratic.
+        neighbours |= {before: f"lag({known}) IGNORE NULLS {window}", after: f"lead({known}) IGNORE NULLS {window}"}
+        behind, ahead = f"({position} - {before}.position)", f"({after}.position - {position})"
+        linear = f"{before}.value + ({after}.value - {before}.value) * {behind} / ({behind} + {ahead})"
+        filled[column] = f"""CASE WHEN {column} IS NOT NULL THEN {column}
+            WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {before}.value, {after}.value) END"""
+    return rows.select("*", *named(**neighbours)).select(*named(**filled))
 
 
 def interpolate_daily(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> DataFrame:
-    """Fill each column's nulls by date, up to ``limit`` days from a known value. See :func:`fill_between`."""
-    day = "unix_date(obs_date)"
-    neighbours, filled = {}, {column: column for column in daily.columns}
-    for column in columns:
-        point = known_point(column, day)
-        # Both are single passes over one sort; a frame reaching to the series' end would be quadratic.
-        neighbours[f"{column}_before"] = f"lag({point}) IGNORE NULLS {over_days(keys)}"
-        neighbours[f"{column}_after"] = f"lead({point}) IGNORE NULLS {over_days(keys)}"
-        filled[column] = fill_between(column, day, f"{column}_before", f"{column}_after", limit)
-    return daily.select("*", *named(**neighbours)).select(*named(**filled))
+    """:func:`interpolate` by date, up to ``limit`` days from a known value."""
+    return interpolate(daily, over_days(keys), "unix_date(obs_date)", columns, limit)
 
 
 def days_since(event: str, keys: Sequence[str]) -> str:

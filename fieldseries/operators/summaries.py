@@ -30,3 +30,13 @@ def value_distribution(
     )
     estimates = (f"kll_sketch_get_quantile_double(sketch, {double(q)}) AS {name}" for name, q in quantiles.items())
     return summary.selectExpr("* EXCEPT (sketch)", *estimates)
+
+
+def is_middle(value: str, keys: Sequence[str]) -> str:
+    """Holds for the middle value of each group, or the middle two, so that their mean is the exact median.
+
+    Unlike the ``median`` aggregate this sorts, so it can spill and keeps no group in memory.
+    """
+    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY {value} NULLS LAST"
+    return f"abs(2L * row_number() OVER ({ordered}) - 1 - count({value}) OVER ({ordered} {whole_group})) <= 1"

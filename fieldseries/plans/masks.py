@@ -78,7 +78,8 @@ def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int) -> Data
         "explode(array(image_id, probability_image_id)) AS source_id",
     )
     # An image and its probability image meet in the same tile, so their pixels are never joined.
-    tiles = bitmaps.with_halo(words.withColumnRenamed("image_id", "source_id").join(sources, "source_id"), rules.reach, tile)
+    paired = words.withColumnRenamed("image_id", "source_id").join(sources, "source_id")
+    tiles = bitmaps.with_halo(paired, rules.reach, tile)
     own = "source_id = image_id"
     present = f"bit_or(IF({own}, present, 0L))"
     merged = tiles.groupBy(*bitmaps.TILED_WORD_KEY).agg(
@@ -107,7 +108,8 @@ def cloud_mask(
     mask = bitmaps.unpack(mask_words(archive, rules), MASK_BANDS)
     if not bands:
         return mask
-    pixels = archive.only(["reflectance"]).pixels.select(*PIXEL, *bands).where(f"coalesce({', '.join(bands)}) IS NOT NULL")
+    any_band = " OR ".join(f"{band} IS NOT NULL" for band in bands)
+    pixels = archive.only(["reflectance"]).pixels.select(*PIXEL, *bands).where(any_band)
     # One aggregate both drops repeated pixels and sets the mask beside them, where a join would shuffle twice.
     merged = {band: f"any_value({band}, true)" for band in (*bands, *MASK_BANDS)}
     cells = pixels.unionByName(mask, allowMissingColumns=True).groupBy(*PIXEL).agg(*named(**merged))

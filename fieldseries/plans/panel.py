@@ -54,8 +54,8 @@ class Scaler:
     def standardised(self) -> list[str]:
         """Each feature in standard units. A missing value is 0, which stands for the training mean."""
         return [
-            f"coalesce(({row.feature} - {double(row.mean_value)}) / {double(row.std_value)}, 0D)" if row.std_value else "0D"
-            for row in self.statistics
+            f"coalesce(({feature} - {double(mean)}) / {double(deviation)}, 0D)" if deviation else "0D"
+            for *_, feature, _, mean, deviation in self.statistics
         ]
 
 
@@ -198,7 +198,7 @@ def pack_between(
 
 def unpack_sequences(sequences: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per site and day of :func:`pack_sequences`, numbered from 1."""
-    steps = sequences.selectExpr(*keys, "start_date", "posexplode(arrays_zip(features, targets, observed)) AS (at, day)")
+    steps = sequences.selectExpr("*", "posexplode(arrays_zip(features, targets, observed)) AS (at, day)")
     return steps.selectExpr(
         *keys,
         "date_add(start_date, at) AS obs_date",
@@ -231,11 +231,9 @@ def lagged_correlation(panel: DataFrame, features: Sequence[str] = FEATURES, max
     scores = (
         panel.selectExpr("obs_date", *features, labels)
         .selectExpr("*", "inline(labels)")
-        .selectExpr(
-            "datediff(label_date, obs_date) AS lag_days", "label", f"posexplode(array({', '.join(features)})) AS (at, value)"
-        )
+        .selectExpr("*", f"posexplode(array({', '.join(features)})) AS (at, value)")
         .where("value IS NOT NULL")
-        .groupBy("at", "lag_days")
+        .groupBy("at", *named(lag_days="datediff(label_date, obs_date)"))
         .agg(*named(pairs="count(*)", correlation=correlation("value", "label")))
     )
     names = ", ".join(f"'{feature}'" for feature in features)

@@ -6,7 +6,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import finite, floor_div
 from fieldseries.functions.times import epoch_ms_to_date
 from fieldseries.functions.units import ndvi, ndwi
-from fieldseries.operators.summaries import band_values, value_distribution
+from fieldseries.operators.summaries import band_values, is_middle, value_distribution
 from fieldseries.plans.masks import BLOCK, WATER_CLASS, MaskRules, cloud_mask
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
@@ -31,26 +31,34 @@ def index_rasters(archive: SceneArchive, rules: MaskRules = MaskRules()) -> Data
 
 
 def monthly_composite(archive: SceneArchive, rules: MaskRules = MaskRules()) -> DataFrame:
-    """One index map per grid and month from all its cloud-free looks.
+    """One index map per grid and month, with exact medians of all its cloud-free looks.
 
-    The medians are exact. Their state is a count per distinct value of one cell in one month, which grows
-    with the satellites' revisit rate and not with the archive.
+    A group is one cell in one month, so it grows with the satellites' revisit rate and not with the archive.
     """
     months = archive.only(["reflectance"]).scenes.selectExpr(
         "image_id", "grid_id", f"trunc({epoch_ms_to_date('time_ms')}, 'month') AS month_start"
     )
+    cell_month = ["x", "y", "month_start", "grid_id"]
     return (
         index_rasters(archive, rules)
         .join(months, "image_id")
+        .select("*", *named(middle_ndvi=is_middle("ndvi", cell_month), middle_ndwi=is_middle("ndwi", cell_month)))
         .groupBy("grid_id", "month_start", "x", "y")
-        .agg(*named(looks="count(*)", ndvi_median="median(ndvi)", ndvi_max="max(ndvi)", ndwi_median="median(ndwi)"))
+        .agg(
+            *named(
+                looks="count(*)",
+                ndvi_median="avg(ndvi) FILTER (WHERE middle_ndvi)",
+                ndvi_max="max(ndvi)",
+                ndwi_median="avg(ndwi) FILTER (WHERE middle_ndwi)",
+            )
+        )
     )
 
 
 def band_quantiles(archive: SceneArchive) -> DataFrame:
     """Each band's distribution per product and year, for checking mask thresholds and spotting drift."""
     years = archive.scenes.selectExpr("image_id", "product", f"year({epoch_ms_to_date('time_ms')}) AS obs_year")
-    pixels = archive.pixels.select(*PIXEL, *PIXEL_BANDS).dropDuplicates(list(PIXEL)).join(years, "image_id")
+    pixels = archive.without_repeats().pixels.join(years, "image_id")
     values = band_values(pixels, ["product", "obs_year"], PIXEL_BANDS)
     quantiles = {"q02": 0.02, "q50": 0.5, "q98": 0.98}
     return value_distribution(values, ["product", "band", "obs_year"], "band_value", quantiles)

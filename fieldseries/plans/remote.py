@@ -69,7 +69,10 @@ def merge_variables(
     the product. ``samples`` must already be down to a few rows per site, product and day.
     """
     products = products_for(variables)
-    firsts = {p: f"min(struct({', '.join([*order, *names])})) FILTER (WHERE product = '{p}')" for p, names in products.items()}
+    firsts = {
+        product: f"min(struct({', '.join([*order, *names])})) FILTER (WHERE product = '{product}')"
+        for product, names in products.items()
+    }
     days = densify_daily(samples.repartition(*keys).groupBy(*keys, "obs_date").agg(*named(**firsts)), keys)
     days = days.selectExpr("*", *(f"{product}.{name}" for product, names in products.items() for name in names))
     if interpolate_index and "reflectance" in products:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite
-from fieldseries.operators.lineage import broadcast_if_small
+from fieldseries.operators.placement import broadcast_if_small
 from fieldseries.operators.summaries import band_values
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
@@ -27,7 +27,10 @@ MAX_INLINE_GRIDS = 64
 def site_cells(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
     """The cell that holds each site on each grid, and those within ``radius_m`` of it, with the site's period."""
     located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL")
-    cells = _with_grids(located.selectExpr(f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"), archive, radius_m)
+    # The keys travel in a struct, so they may share names with the columns of grids and pixels.
+    site_key = f"struct({', '.join(keys)}) AS site_key"
+    located = located.selectExpr(site_key, "longitude", "latitude", "start_date", "end_date")
+    cells = _with_grids(located, archive, radius_m)
     x, y = "floor(try_divide(longitude - origin_lon, step_lon))", "floor(try_divide(latitude - origin_lat, step_lat))"
     if radius_m:
         reach = _cells_across(radius_m)
@@ -52,13 +55,20 @@ def _with_grids(sites: DataFrame, archive: SceneArchive, radius_m: float) -> Dat
     if len(grids) <= MAX_INLINE_GRIDS:
         listed = F.from_json(F.lit(json.dumps([grid.asDict() for grid in grids])), ArrayType(archive.grids.schema))
         return sites.select("*", F.inline(listed))
+    in_degrees = sites.selectExpr("*", "floor(longitude) AS degree_lon", "floor(latitude) AS degree_lat")
+    return in_degrees.join(_footprints(archive, radius_m), ["degree_lon", "degree_lat"])
+
+
+def _footprints(archive: SceneArchive, radius_m: float) -> DataFrame:
+    """Each grid with every square of one degree that comes within ``radius_m`` of one of its images."""
 
     def degrees(axis: str, angle: str) -> str:
         margin = f"({_cells_across(radius_m)} + 1)"
-        edges = (f"floor(origin_{angle} + ({cell}) * step_{angle})" for cell in (f"min_{axis} - {margin}", f"max_{axis} + 1 + {margin}"))
-        return f"explode(sequence({', '.join(edges)})) AS degree_{angle}"
+        edges = f"min_{axis} - {margin}", f"max_{axis} + 1 + {margin}"
+        low, high = (f"floor(origin_{angle} + ({edge}) * step_{angle})" for edge in edges)
+        return f"explode(sequence({low}, {high})) AS degree_{angle}"
 
-    footprints = (
+    return (
         archive.pixels.groupBy("image_id")
         .agg(*named(min_x="min(x)", max_x="max(x)", min_y="min(y)", max_y="max(y)"))
         .join(archive.scenes.select("image_id", "grid_id"), "image_id")
@@ -67,8 +77,6 @@ def _with_grids(sites: DataFrame, archive: SceneArchive, radius_m: float) -> Dat
         .selectExpr(*archive.grids.columns, "degree_lon", degrees("y", "lat"))
         .distinct()
     )
-    in_degrees = sites.selectExpr("*", "floor(longitude) AS degree_lon", "floor(latitude) AS degree_lat")
-    return in_degrees.join(footprints, ["degree_lon", "degree_lat"])
 
 
 def dated_pixels(archive: SceneArchive) -> DataFrame:
@@ -99,11 +107,17 @@ def match_sites(pixels: DataFrame, months: DataFrame) -> DataFrame:
 
 def _samples(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
     cells = site_cells(sites, keys, archive, radius_m)
-    return match_sites(dated_pixels(archive.around(cells)).dropDuplicates(list(PIXEL)), site_months(cells))
+    return match_sites(dated_pixels(archive.around(cells).without_repeats()), site_months(cells))
+
 
+def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, scale_m: float = 0) -> DataFrame:
+    """The unconverted bands at each site from every image taken in its period, both ends included.
 
-def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive) -> DataFrame:
-    """The unconverted bands at each site from every image taken in its period, both ends included."""
+    With ``scale_m``, grids finer than that are first coarsened to it, though only near the sites.
+    """
+    if scale_m:
+        # No cell of a coarse cell is farther from the site's own than a diagonal of each kind of cell.
+        archive = archive.around(site_cells(sites, keys, archive, radius_m=3 * scale_m)).coarsened(scale_m)
     return _samples(sites, keys, archive).drop("start_date", "end_date")
 
 

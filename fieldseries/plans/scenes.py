@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.functions.numbers import double, floor_div
+from fieldseries.functions.numbers import double, finite, floor_div
 from fieldseries.functions.times import date_literal, epoch_ms_to_date
-from fieldseries.operators.lineage import broadcast_if_small
+from fieldseries.operators.placement import broadcast_if_small
+from fieldseries.schemas import PIXEL, PIXEL_BANDS
 from fieldseries.sources.tables import read_table
 
 MAX_CLOUDY_PCT = 80.0
@@ -21,7 +22,8 @@ RECORD_STARTS = {"radar": date(2014, 10, 3), "reflectance": date(2017, 3, 28)}
 OBS_DATE = f"{epoch_ms_to_date('time_ms')} AS obs_date"
 
 # Interferometric wide swath with both polarisations, also when only one of them is wanted.
-_DUAL_POLARISED = "instrument_mode = 'IW' AND array_contains(polarisations, 'VV') AND array_contains(polarisations, 'VH')"
+_DUAL_POLARISED = """instrument_mode = 'IW'
+    AND array_contains(polarisations, 'VV') AND array_contains(polarisations, 'VH')"""
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,29 @@ class SceneArchive:
         pixels = self.pixels.where(wanted) if "product" in self.pixels.columns else self.pixels
         return replace(self, scenes=self.scenes.where(wanted), pixels=pixels)
 
+    def without_repeats(self) -> "SceneArchive":
+        """Keep one of each pixel's copies."""
+        return replace(self, pixels=self.pixels.drop("product").dropDuplicates(list(PIXEL)))
+
+    def coarsened(self, scale_m: float) -> "SceneArchive":
+        """The archive with every grid finer than ``scale_m`` brought to that scale.
+
+        A pixel belongs to the coarse cell that holds its centre. Bands are the means of their finite values,
+        and a class is kept only where all pixels that have one agree.
+        """
+        factor = f"greatest(try_divide({double(scale_m)}, cell_m), 1D) AS factor"
+        grids = self.grids.selectExpr("*", factor)
+        factors = self.scenes.join(grids, "grid_id").select("image_id", "factor")
+        means = {band: f"avg({finite(band)})" for band in PIXEL_BANDS}
+        pixels = (
+            self.without_repeats()
+            .pixels.join(factors, "image_id")
+            .groupBy("image_id", *named(x="int(floor((x + 0.5D) / factor))", y="int(floor((y + 0.5D) / factor))"))
+            .agg(*named(**means, scl="IF(min(scl) = max(scl), min(scl), NULL)"))
+        )
+        sizes = {size: F.expr(f"{size} * factor") for size in ("step_lon", "step_lat", "cell_m")}
+        return replace(self, grids=grids.withColumns(sizes).drop("factor"), pixels=pixels)
+
     def around(self, cells: DataFrame, reach: int = 0) -> "SceneArchive":
         """Drop, ahead of any shuffle, pixels far from all ``cells``. Those within ``reach`` cells all stay."""
         side = 2 * reach + 1
@@ -74,12 +99,9 @@ def pair_optical_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PC
         .groupBy("scene_id")
         .agg(*named(probability_image_id="min(image_id)", partners="count(*)"))
     )
-    return (
-        scenes.where(clear_enough(max_cloudy_pct))
-        .join(partners, "scene_id")
-        .selectExpr(
-            "image_id", "scene_id", "grid_id", OBS_DATE, "cloudy_pct", "solar_azimuth", "probability_image_id", "partners"
-        )
+    paired = scenes.where(clear_enough(max_cloudy_pct)).join(partners, "scene_id")
+    return paired.selectExpr(
+        "image_id", "scene_id", "grid_id", OBS_DATE, "cloudy_pct", "solar_azimuth", "probability_image_id", "partners"
     )
 
 

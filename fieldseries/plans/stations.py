@@ -20,10 +20,10 @@ def site_catalog(daily: DataFrame, sites: DataFrame, keys: Sequence[str]) -> Dat
     return sites.select(*keys, "latitude", "longitude").join(extents, list(keys))
 
 
-def left_out_stations(readings: DataFrame, stations: DataFrame, daily: DataFrame) -> DataFrame:
+def left_out_stations(readings: DataFrame, stations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Network stations missing from the catalog: listed ones without daily rows, and unlisted ones."""
     station = list(STATION)
-    empty = stations.join(daily.select(*station).distinct(), station, "left_anti")
+    empty = stations.join(catalog, station, "left_anti")
     unlisted = readings.select(*station).distinct().join(stations, station, "left_anti")
     return empty.selectExpr(*station, "'no_daily_rows' AS reason").union(unlisted.selectExpr(*station, "'unlisted'"))
 
@@ -38,7 +38,8 @@ def combine_sources(tower_days: DataFrame, network_days: DataFrame) -> DataFrame
 def excluded_days(all_tower_days: DataFrame, all_network_days: DataFrame) -> DataFrame:
     """The frozen tower days and snow-covered network days among unfiltered ones, with the values lost."""
     excluded = combine_sources(all_tower_days.where(FROZEN), all_network_days.where("snow_day"))
-    return excluded.selectExpr(*ANY_STATION, "obs_date", "IF(source = 'tower', 'frozen', 'snow') AS reason", "swc", "ts")
+    reason = "IF(source = 'tower', 'frozen', 'snow') AS reason"
+    return excluded.selectExpr(*ANY_STATION, "obs_date", reason, "swc", "ts")
 
 
 def climate_series(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldseries.functions import named, once
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
 from fieldseries.functions.times import parse_compact_time
-from fieldseries.operators.lineage import broadcast_if_small, materialise
+from fieldseries.operators.placement import broadcast_if_small, materialise
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
 from fieldseries.sources.tables import read_table
@@ -18,16 +18,17 @@ from fieldseries.sources.tables import read_table
 METEO_SUFFIX = "_METEO_01.csv"
 VARIABLE_INFO_SUFFIX = "VARINFO_METEO_01.csv"
 TIME_COLUMN = "TIMESTAMP_START"
+# The header names that are read, by what they measure. A probe's suffix is one character, so SWC_10 is not.
+COLUMN_FAMILIES = {"time": TIME_COLUMN, "p": "P", "ta": "TA|TA_.", "swc": "SWC_.", "ts": "TS_."}
 
 # Below 0 degrees. The margin keeps a mean of exactly 0 unfrozen in whatever order it was summed.
 FROZEN = "coalesce(ts < -1e-13, false)"
 
 
 def column_family(column: str) -> str:
-    """What a header name measures. A probe's suffix is a single character, so ``SWC_10`` is unused."""
-    return rf"""CASE WHEN {column} = '{TIME_COLUMN}' THEN 'time'
-        WHEN {column} RLIKE r'(?s)\A(P|TA|(TA|SWC|TS)_.)\z' THEN lower(substring_index({column}, '_', 1))
-        ELSE 'unused' END"""
+    """What a header name measures, or ``unused``."""
+    cases = (rf"WHEN {column} RLIKE r'(?s)\A({names})\z' THEN '{family}'" for family, names in COLUMN_FAMILIES.items())
+    return f"CASE {' '.join(cases)} ELSE 'unused' END"
 
 
 def site_id_from_path(file_path: str) -> str:
@@ -87,8 +88,8 @@ class TowerDownload:
             WHEN NOT array_contains(columns, 'P') THEN 'no_precipitation'
             WHEN site IS NULL THEN 'no_site'
             ELSE 'accepted' END AS status"""
-        judged = files.join(self.sites, "site_id", "left")
-        return materialise(judged.selectExpr("file_path", "site_id", "site", status, "data_lines", "columns"))
+        with_sites = files.join(self.sites, "site_id", "left")
+        return materialise(with_sites.selectExpr("file_path", "site_id", "site", status, "data_lines", "columns"))
 
     @cached_property
     def _data_lines(self) -> DataFrame:

@@ -26,13 +26,18 @@ def _split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset.from_file_rows(read_table(spark, data_dir, "model_panel"), read_table(spark, data_dir, "holdout_sites"))
+    return Dataset.from_file_rows(*(read_table(spark, data_dir, name) for name in ("model_panel", "holdout_sites")))
 
 
 def _stored_model(spark: SparkSession, data_dir: str) -> Model:
     return load_latest(read_table(spark, data_dir, "model_weights"))[1]
 
 
+def rejected_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel file's rows that the model never sees: invalid ones, and those superseded by an earlier row."""
+    return panel.rejected_rows(read_table(spark, data_dir, "model_panel"), _panel(spark, data_dir))
+
+
 def split_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's split, and the faults in the held-out list."""
     return panel.split_sites(_panel(spark, data_dir), read_table(spark, data_dir, "holdout_sites"))
@@ -60,7 +65,8 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for every site and day."""
-    return write_predictions(scratch_project(spark, data_dir), _dataset(spark, data_dir), _stored_model(spark, data_dir))
+    project = scratch_project(spark, data_dir)
+    return write_predictions(project, _dataset(spark, data_dir), _stored_model(spark, data_dir))
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_soil_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's daily estimate for every 100 m block that has optical imagery."""
-    return write_maps(scratch_project(spark, data_dir), _dataset(spark, data_dir).scaler, _stored_model(spark, data_dir))
+    project = scratch_project(spark, data_dir)
+    return write_maps(project, _dataset(spark, data_dir).scaler, _stored_model(spark, data_dir))
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:

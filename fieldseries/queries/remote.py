@@ -18,6 +18,16 @@ def sample_at_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_at_sites(*_at_stations(spark, data_dir))
 
 
+def sample_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bands at every station with fine images coarsened to 50 m, so that optical and radar see like areas."""
+    return sampling.sample_at_sites(*_at_stations(spark, data_dir), scale_m=50)
+
+
+def unsampled_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that no image can serve, for want of a usable period or of coordinates."""
+    return sampling.unsampled_sites(read_table(spark, data_dir, "stations"), STATION)
+
+
 def sample_site_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's mean within 50 m of every station, per image."""
     return sampling.sample_buffers(*_at_stations(spark, data_dir))
@@ -55,6 +65,5 @@ def vegetation_index_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remote_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's daily series of all remote variables. Stations that cannot be sampled are reported."""
-    stations, keys, archive = _at_stations(spark, data_dir)
-    scratch_project(spark, data_dir).publish("unsampled_sites", sampling.unsampled_sites(stations, keys))
-    return remote.remote_features(stations, keys, archive)
+    scratch_project(spark, data_dir).publish("unsampled_sites", unsampled_stations(spark, data_dir))
+    return remote.remote_features(*_at_stations(spark, data_dir))

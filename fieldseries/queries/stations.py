@@ -9,6 +9,7 @@ from fieldseries.jobs.refresh import DailyStore
 from fieldseries.plans import network, sensors, stations, towers
 from fieldseries.plans.towers import TowerDownload
 from fieldseries.queries import scratch_project
+from fieldseries.schemas import STATION
 from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import read_table
 
@@ -55,6 +56,13 @@ def network_site_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return project.catalog.read()
 
 
+def left_out_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations missing from the network's catalog: listed ones without daily rows, and unlisted ones."""
+    readings, listed = _readings(spark, data_dir), read_table(spark, data_dir, "stations")
+    catalog = stations.site_catalog(network.network_days(readings), listed, STATION)
+    return stations.left_out_stations(readings, listed, catalog)
+
+
 def harmonise_network_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table under the legacy rules, with uncombined sensors and the inverted snow test."""
     days = network.network_days(_readings(spark, data_dir), combine_sensors=False, legacy_snow_rule=True)

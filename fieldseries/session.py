@@ -9,6 +9,13 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even where that costs the following step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and packed sequences are small, so many groups fit in a task before it has to sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Recording the Python call site of every column costs a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -25,10 +25,12 @@ class Settings:
     Attributes:
         work_dir: Outputs go to ``<work_dir>/<project>``.
         project: The name under which outputs are kept.
+        multiline_csv: Values in CSV tables may hold line breaks. Such a file is read by a single task.
         source: ``network`` for a sensor archive, ``towers`` for a tower download.
         station_dir: The folder with the station data.
-        station_format: ``csv`` for files as downloaded, ``parquet`` for the same data as tables.
+        station_format: ``parquet`` for tables. Otherwise ``csv``, or for a network also ``stm``, as downloaded.
         networks: The sensor networks to use; all if empty.
+        sites: The network stations' names, or the towers' ids, to use; all if empty.
         depth_range: The depths in metres within which a network sensor must lie.
         drop_frozen: Remove tower days with frozen soil.
         climate_series: Also write each station's smoothed series, for checking by eye.
@@ -46,11 +48,13 @@ class Settings:
 
     work_dir: str
     project: str = "soil_moisture"
+    multiline_csv: bool = False
 
     source: str = "network"
     station_dir: str | None = None
     station_format: str = "csv"
     networks: tuple[str, ...] = ()
+    sites: tuple[str, ...] = ()
     depth_range: DepthRange = TOPSOIL
     drop_frozen: bool = True
     climate_series: bool = False
@@ -69,13 +73,16 @@ class Settings:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "variables", tuple(dict.fromkeys(name.lower() for name in self.variables)))
+        depths = self.depth_range
+        formats = ("csv", "parquet", "stm") if self.source == "network" else ("csv", "parquet")
         rules = {
             "work_dir must be given": self.work_dir,
             "project must be a plain name": re.fullmatch(r"[^\W_][\w.-]*", self.project),
             f"source must be one of {sorted(SOURCE_KEYS)}": self.source in SOURCE_KEYS,
-            "station_format must be csv or parquet": self.station_format in ("csv", "parquet"),
+            f"station_format must be one of {formats}": self.station_format in formats,
             "networks must be a list of names": not isinstance(self.networks, str),
-            "depth_range must be [top, bottom]": len(self.depth_range) == 2 and self.depth_range[0] <= self.depth_range[1],
+            "sites must be a list of names": not isinstance(self.sites, str),
+            "depth_range must be [top, bottom]": len(depths) == 2 and depths[0] <= depths[1],
             f"variables must be among {REMOTE_VARIABLES}": set(self.variables) <= set(REMOTE_VARIABLES),
             "held_out_share must lie in [0, 0.5)": 0 <= self.held_out_share < 0.5,
         }

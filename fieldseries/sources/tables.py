@@ -43,9 +43,9 @@ def stream_files(spark: SparkSession, folder: str, name: str, file_format: str =
     return spark.readStream.load(folder, format=file_format, schema=TABLES[name], **options)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet", **options) -> DataFrame:
     """Read ``<folder>/<name>.<file_format>``."""
-    return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format)
+    return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format, **options)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

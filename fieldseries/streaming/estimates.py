@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fieldseries.functions.times import date_literal
 from fieldseries.model.batches import list_column, row_arrays, similar_lengths
 from fieldseries.model.network import Model
-from fieldseries.operators.lineage import materialise
+from fieldseries.model.scoring import DAYS_PREDICTION
+from fieldseries.operators.placement import materialise
 from fieldseries.plans.panel import Calendar, Scaler, clean_panel, pack_between, rejected_rows, with_splits
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.streaming import Stream
@@ -48,10 +49,10 @@ def moisture_estimate_stream(
             )
         )
 
-        late = panel.where(f"{calendar.covers} AND obs_date < {next_day}").selectExpr("row_id", "site", "'late' AS reason")
-        rejects.append(rejected_rows(batch, panel).select(*late.columns).unionByName(late), label)
+        late = panel.where(f"{calendar.covers} AND obs_date < {next_day}").selectExpr("row_id", "site", "'late'")
+        rejects.append(rejected_rows(batch, panel).select("row_id", "site", "reason").union(late), label)
         days = advanced.selectExpr("site", "start_date", "after.predictions", "explode(obs_date) AS obs_date")
-        estimates.append(days.selectExpr("site", "obs_date", "predictions[datediff(obs_date, start_date)] AS prediction"), label)
+        estimates.append(days.selectExpr("site", "obs_date", DAYS_PREDICTION), label)
         states.merge(advanced.selectExpr("site", "array_max(obs_date) AS last_date", "after.state"), label)
 
     return Stream(rows, folder, estimates, apply)

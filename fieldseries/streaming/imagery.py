@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in, on_dates_of
-from fieldseries.operators.lineage import materialise
+from fieldseries.operators.placement import materialise
 from fieldseries.operators.summaries import band_values
 from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells, site_months
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, clear_enough
-from fieldseries.schemas import PIXEL, PIXEL_BANDS
+from fieldseries.schemas import PIXEL_BANDS
 from fieldseries.sources.outputs import KeyedTable, Table, schema_of
 from fieldseries.streaming import Stream
 
@@ -53,11 +53,11 @@ def site_sample_stream(archive: SceneArchive, sites: DataFrame, keys: Sequence[s
     """Every band value at every site, from an archive whose ``pixels`` are a stream. Repeats are stored once."""
     cells = materialise(site_cells(sites, keys, archive))
     months, sample = site_months(cells), [*keys, "image_id"]
-    schema = f"{schema_of(sites.select(*keys))}, image_id bigint, band string, product string, obs_date date, band_value double"
-    store = Table(sites.sparkSession, f"{folder}/samples", schema)
+    values = "image_id bigint, band string, product string, obs_date date, band_value double"
+    store = Table(sites.sparkSession, f"{folder}/samples", f"{schema_of(sites.select(*keys))}, {values}")
 
     def apply(batch: DataFrame, label: str) -> None:
-        samples = match_sites(dated_pixels(replace(archive, pixels=batch)).dropDuplicates(list(PIXEL)), months)
+        samples = match_sites(dated_pixels(replace(archive, pixels=batch).without_repeats()), months)
         if store.commits():
             samples = materialise(samples)
             samples = samples.join(on_dates_of(store.read(), samples).hint("merge"), sample, "left_anti")

@@ -38,7 +38,7 @@ def dry_day_stream(answers: DataFrame, folder: str) -> Stream:
 
 
 def _days_since_rain(verdicts: DataFrame) -> DataFrame:
-    sites = first_per_day(verdicts).groupBy("site").agg(
-        *named(first_date="min(obs_date)", last_date="max(obs_date)", last_rain_date="max(obs_date) FILTER (WHERE rainy)")
-    )
+    last_rain = "max(obs_date) FILTER (WHERE rainy)"
+    dates = named(first_date="min(obs_date)", last_date="max(obs_date)", last_rain_date=last_rain)
+    sites = first_per_day(verdicts).groupBy("site").agg(*dates)
     return sites.selectExpr("*", "double(datediff(last_date, coalesce(last_rain_date, date_sub(first_date, 1)))) AS dd")

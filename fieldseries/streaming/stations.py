@@ -7,24 +7,27 @@ from fieldseries.operators.incremental import fold_in
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
 from fieldseries.plans.towers import TowerDownload, probe_day_totals
+from fieldseries.sources.lines import number_lines, with_origin
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import WATCH_OPTIONS
-from fieldseries.sources.tower_files import number_lines, with_origin
 from fieldseries.streaming import Stream
 
 _PROBE_DAY = ("site_id", "column_name", "obs_date")
+_STATION_DAYS = (
+    "network string, site string, obs_date date, moisture_readings bigint, swc double, ts double, snow_day boolean"
+)
 
 
 def station_daily_stream(readings: DataFrame, folder: str, depth_range: DepthRange = TOPSOIL) -> Stream:
     """Moisture, temperature and snow state of every station-day that has a good moisture value."""
     spark = readings.sparkSession
     totals = Table(spark, f"{folder}/totals", network.TOTALS_SCHEMA)
-    schema = "network string, site string, obs_date date, moisture_readings bigint, swc double, ts double, snow_day boolean"
-    days = KeyedTable(spark, f"{folder}/daily", schema, keys=STATION_DAY)
+    days = KeyedTable(spark, f"{folder}/daily", _STATION_DAYS, keys=STATION_DAY)
 
     def summarise(touched: DataFrame) -> DataFrame:
         counted = f"sum(readings) FILTER (WHERE {MOISTURE})"
-        return network.station_means(network.merge_totals(touched), moisture_readings=counted).where("moisture_readings > 0")
+        means = network.station_means(network.merge_totals(touched), moisture_readings=counted)
+        return means.where("moisture_readings > 0")
 
     def apply(batch: DataFrame, label: str) -> None:
         fold_in(network.sensor_day_totals(batch), label, totals, days, STATION_DAY, summarise)
@@ -45,7 +48,8 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **s
 
     def summarise(touched: DataFrame) -> DataFrame:
         value = "IF(column_name = 'P', coalesce(sum(total), 0), try_divide(sum(total), sum(readings)))"
-        return touched.groupBy(*_PROBE_DAY).agg(*named(daily_value=value, readings="sum(readings)", missing="sum(missing)"))
+        merged = named(daily_value=value, readings="sum(readings)", missing="sum(missing)")
+        return touched.groupBy(*_PROBE_DAY).agg(*merged)
 
     def apply(batch: DataFrame, label: str) -> None:
         download = TowerDownload(number_lines(batch, download_dir), attributes)

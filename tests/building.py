@@ -87,7 +87,7 @@ def pixel(image_id: int, x: int = 0, y: int = 0, **bands) -> dict:
     return {"image_id": image_id, "x": x, "y": y, **bands}
 
 
-def archive(spark: SparkSession, scenes: list[dict], pixels: list[dict], grids: Iterable[dict] = (GRID,)) -> SceneArchive:
+def archive(spark: SparkSession, scenes: list, pixels: list, grids: Iterable = (GRID,)) -> SceneArchive:
     return SceneArchive(table(spark, "grids", grids), table(spark, "scenes", scenes), table(spark, "pixels", pixels))
 
 
@@ -97,8 +97,8 @@ def answer(number: int, product: str = "reanalysis", hour: int = 12, site: str =
     return {"site": site, "product": product, **taken, "longitude": 0.0, "latitude": 0.0, **bands}
 
 
-def tower_attributes(site_id: str, name: str | None = "Tower", latitude: str = "0.01", longitude: str = "0.01") -> list[dict]:
-    values = {"SITE_NAME": name, "LOCATION_LAT": latitude, "LOCATION_LONG": longitude}
+def tower_attributes(site_id: str, name: str | None = "Tower", latitude: str = "0.01") -> list[dict]:
+    values = {"SITE_NAME": name, "LOCATION_LAT": latitude, "LOCATION_LONG": "0.01"}
     return [
         {"site_id": site_id, "line_no": line_no, "variable_name": variable, "datavalue": value}
         for line_no, (variable, value) in enumerate(values.items(), start=2)

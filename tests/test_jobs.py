@@ -55,7 +55,7 @@ def write_csv(rows, path) -> str:
 @pytest.mark.parametrize(
     ("name", "text"),
     [
-        ("s.toml", 'work_dir = "w"\nvariables = ["TS", "dd"]\n[recipe.rate]\nmode = "halving"\n[calendar]\nend = 2019-01-01'),
+        ("s.toml", 'work_dir = "w"\nvariables = ["TS", "dd"]\nrecipe.rate.mode = "halving"\ncalendar.end = 2019-01-01'),
         ("s.yml", "work_dir: w\nvariables: [TS, dd]\nrecipe: {rate: {mode: halving}}\ncalendar: {end: '2019-01-01'}"),
     ],
 )
@@ -69,7 +69,14 @@ def test_settings_files_may_nest(tmp_path, name, text):
 
 @pytest.mark.parametrize(
     "line",
-    ['source = "buoys"', 'variables = ["wind"]', "depth_range = [1, 0]", 'project = "../x"', 'drop_frozen = "no"', "typo = 1"],
+    [
+        'source = "buoys"',
+        'variables = ["wind"]',
+        "depth_range = [1, 0]",
+        'project = "../x"',
+        'drop_frozen = "no"',
+        "typo = 1",
+    ],
 )
 def test_bad_settings_are_refused_by_name(tmp_path, line):
     folder = write_files(tmp_path, {"s.toml": f'work_dir = "w"\n{line}'})
@@ -109,11 +116,29 @@ def test_networks_and_depths_are_chosen_by_the_settings(spark, tmp_path):
     readings = [reading(1, 0.25), reading(1, 0.5, sensor_id=2, **deep), reading(1, 0.75, network="other", **deep)]
     write_csv(table(spark, "sensor_readings", readings), tmp_path / "sensor_readings.csv")
     write_csv(table(spark, "stations", [station(), station("B")]), tmp_path / "stations.csv")
-    project = Project(spark, Settings(str(tmp_path), station_dir=str(tmp_path), networks=("N",), depth_range=(0.1, 0.3)))
+    settings = Settings(str(tmp_path), station_dir=str(tmp_path), networks=("N",), depth_range=(0.1, 0.3))
+    project = Project(spark, settings)
     assert tuples(harmonise(project), "network", "swc") == [("N", 50)]
     assert tuples(published(project, "network/rejected_stations"), "site", "reason") == [("B", "no_daily_rows")]
 
 
+def test_a_sensor_download_is_harmonised_for_the_chosen_sites(spark, tmp_path):
+    header = "N  N  {}  41.5  -5.25  720.00  0.00  0.05  Made-up Probe\r".format
+    files = {
+        "N/A/N_N_A_sm_0.000000_0.050000_Probe.stm": header("A") + "2019/01/01 00:00   0.2500 G M\r"
+        "2019/01/01 01:00   0.9000 D01,D03 M\rbroken\r2019/01/02 23:00   nan G\r",
+        "N/A/N_N_A_ts_0.000000_0.050000_Probe.stm": header("A") + "2019/01/02 00:00  -1.5000 G M\r",
+        "N/B/N_N_B_sm_0.000000_0.050000_Probe.stm": header("B") + "2019/01/01 00:00   0.5000 G M\r",
+        "N/C/N_N_C_sm_0.000000_0.050000_Probe.stm": "cut short\n2019/01/01 00:00   0.5000 G M\n",
+        "Readme.txt": "Not a sensor.\nNor this.\n",
+    }
+    download = write_files(tmp_path / "download", files)
+    project = Project(spark, Settings(str(tmp_path), station_dir=download, station_format="stm", sites=("A", "C")))
+    assert tuples(harmonise(project)) == [(day(1), "N", "A", 25, None), (day(2), "N", "A", None, -1.5)]
+    assert tuples(project.catalog.read()) == [("N", "A", 41.5, -5.25, day(1), day(2), 2)]
+    assert tuples(published(project, "network/rejected_lines"), "reason") == [("bad_header",), ("bad_timestamp",)]
+
+
 def test_backfilling_in_any_order_fetches_each_variable_once(spark, tmp_path, tiny_tables, monkeypatch):
     project, fetched = project_on(spark, tmp_path, tiny_tables, variables=("vv", "dd", "ts", "ta", "p")), []
     fetch = features.remote_features
@@ -169,8 +194,9 @@ def test_training_on_a_panel_file_writes_all_that_is_needed_to_use_the_model(spa
 
 
 def test_sensor_files_are_loaded_once_and_unchanged(spark, tmp_path):
-    odd = [reading(1, nan, network=name, site='Süd, "x" ', flag=flag) for name in ("007", "a/b ", "") for flag in ("", None)]
-    readings = table(spark, "sensor_readings", [*odd, *[reading(1, 0.1, obs_time=moment(1).replace(microsecond=7))] * 2])
+    networks, precise = ("007", "a/b ", ""), reading(1, 0.1, obs_time=moment(1).replace(microsecond=7))
+    odd = [reading(1, nan, network=name, site='Süd, "x" ', flag=flag) for name in networks for flag in ("", None)]
+    readings = table(spark, "sensor_readings", [*odd, precise, precise])
     store = SensorStore(spark, str(tmp_path / "store"))
     write_csv(readings, tmp_path / "files" / "first")
     store.load(str(tmp_path / "files"))

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fieldseries.operators.lineage import broadcast_if_small
+from fieldseries.operators.placement import broadcast_if_small
 from fieldseries.sources import files
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import small_table

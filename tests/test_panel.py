@@ -14,7 +14,8 @@ from tests.building import day, table, tuples, write_files
 
 def rows(spark, *values: tuple):
     columns = "site", "date_text", "soil_moisture", "ts"
-    return table(spark, "model_panel", [{"row_id": at, "ta": 0.1, **dict(zip(columns, row))} for at, row in enumerate(values)])
+    numbered = [{"row_id": at, "ta": 0.1, **dict(zip(columns, row))} for at, row in enumerate(values)]
+    return table(spark, "model_panel", numbered)
 
 
 def holdout(spark, *entries: tuple):
@@ -22,7 +23,8 @@ def holdout(spark, *entries: tuple):
 
 
 def test_every_row_is_either_kept_or_rejected_with_a_reason(spark):
-    dirty = rows(spark, ("A", "1/1/2019", nan), ("A", "01/01/2019", 0.2), ("A ", "1/1/2019", 0.3), ("", "1/1/2019"), (None, None), ("A", "2019-01-02"))
+    valid = ("A", "1/1/2019", nan), ("A", "01/01/2019", 0.2), ("A ", "1/1/2019", 0.3)
+    dirty = rows(spark, *valid, ("", "1/1/2019"), (None, None), ("A", "2019-01-02"))
     clean = panel.clean_panel(dirty)
     assert tuples(clean, "site", "obs_date", "soil_moisture") == [("A", day(1), None), ("A ", day(1), 0.3)]
     rejected = dict(tuples(panel.rejected_rows(dirty, clean), "row_id", "reason"))
@@ -31,10 +33,12 @@ def test_every_row_is_either_kept_or_rejected_with_a_reason(spark):
 
 def test_faults_in_the_held_out_list_reject_their_sites(spark):
     clean = panel.clean_panel(rows(spark, *((site, "1/1/2019") for site in "ABCDEF")))
-    listed = holdout(spark, ("B", "validation"), ("C", "test"), *[("D", "test")] * 2, ("E", "Test"), ("F", None), *[("b", "x")] * 2, (None, "test"))
+    twice = [("D", "test"), ("b", "x")] * 2
+    listed = holdout(spark, ("B", "validation"), ("C", "test"), ("E", "Test"), ("F", None), (None, "test"), *twice)
     accepted = [("A", "train"), ("B", "validation"), ("C", "test")]
     faults = [("D", "listed_twice"), ("E", "bad_split"), ("F", "bad_split"), ("b", "unknown_site")]
-    assert tuples(panel.split_sites(clean, listed)) == [(*row, None) for row in accepted] + [(site, "rejected", why) for site, why in faults]
+    expected = [(*row, None) for row in accepted] + [(site, "rejected", why) for site, why in faults]
+    assert tuples(panel.split_sites(clean, listed)) == expected
     assert tuples(panel.with_splits(clean, listed), "site", "split") == accepted
 
 
@@ -42,14 +46,16 @@ def test_sequences_are_scaled_by_labelled_training_rows_on_the_calendar(spark):
     training = [("A", f"{n}/1/2019", 0.25, float(n)) for n in (3, 1, 2)]
     ignored = [("A", "4/1/2019", None, 50.0), ("A", "5/1/2019", 0.25, 50.0), ("C", "9/1/2019", 0.25, 50.0)]
     validation = [("B", "2/1/2019", 0.5, 4.0), ("B", "4/1/2019", 0.5, None)]
-    data = Dataset.from_file_rows(rows(spark, *training, *ignored, *validation), holdout(spark, ("B", "validation")), Calendar(day(1), day(4)))
-    assert [tuple(row) for row in data.scaler.statistics[:3]] == [("ts", 3, 2, 1), ("ta", 3, pytest.approx(0.1), 0), ("p", 0, None, None)]
+    file_rows = rows(spark, *training, *ignored, *validation)
+    data = Dataset.from_file_rows(file_rows, holdout(spark, ("B", "validation")), Calendar(day(1), day(4)))
+    assert data.scaler.statistics[:3] == (("ts", 3, 2, 1), ("ta", 3, pytest.approx(0.1), 0), ("p", 0, None, None))
 
     sequences = {row.site: row for row in data.sequences.collect()}
-    expected = {"A": [-1, 0, 1, 0], "B": [0, 2, 0, 0], "C": [0, 0, 0, 0]}
-    assert {site: row.features for site, row in sequences.items()} == {site: [[ts] + [0] * 6 for ts in days] for site, days in expected.items()}
+    for site, days in {"A": [-1, 0, 1, 0], "B": [0, 2, 0, 0], "C": [0, 0, 0, 0]}.items():
+        assert sequences[site].features == [[ts] + [0] * 6 for ts in days]
     assert (sequences["B"].targets, sequences["B"].observed) == ([0, 0.5, 0, 0.5], [False, True, False, True])
-    assert tuples(panel.panel_stats(data.panel, data.calendar)) == [("train", 8, 4, 7, 2, 3, 1), ("validation", 4, 4, 7, 1, 2, 0)]
+    dimensions = panel.panel_stats(data.panel, data.calendar)
+    assert tuples(dimensions) == [("train", 8, 4, 7, 2, 3, 1), ("validation", 4, 4, 7, 1, 2, 0)]
 
 
 def test_drawn_splits_have_about_their_share_and_are_never_empty(spark):
@@ -61,8 +67,8 @@ def test_drawn_splits_have_about_their_share_and_are_never_empty(spark):
 
 
 def test_lags_count_days_and_the_earlier_row_needs_no_label(spark):
-    days = [("A", "1/1/2019", None, 1.0), ("A", "4/1/2019", 0.1, 2.0), ("A", "7/1/2019", 0.2, 0.0), ("B", "10/1/2019", 0.9)]
-    scores = panel.lagged_correlation(panel.clean_panel(rows(spark, *days)))
+    days = [("A", "1/1/2019", None, 1.0), ("A", "4/1/2019", 0.1, 2.0), ("A", "7/1/2019", 0.2, 0.0)]
+    scores = panel.lagged_correlation(panel.clean_panel(rows(spark, *days, ("B", "10/1/2019", 0.9))))
     assert scores.count() == 105
     assert [row[1:] for row in tuples(scores.where("feature = 'ts' AND pairs > 0"))] == [
         (0, 2, pytest.approx(-1)),
@@ -72,6 +78,8 @@ def test_lags_count_days_and_the_earlier_row_needs_no_label(spark):
 
 
 def test_a_file_with_its_own_layout_is_numbered_as_read(spark, tmp_path):
-    folder = write_files(tmp_path, {"panel.csv": "When,Probe,Wetness,Dry days\n2/1/2019,A,0.25,oops\n2/1/2019,A,0.5,3\n"})
+    # A made-up file with one unreadable number.
+    text = "When,Probe,Wetness,Dry days\n2/1/2019,A,0.25,oops\n2/1/2019,A,0.5,3\n"
+    folder = write_files(tmp_path, {"panel.csv": text})
     read = read_panel_file(spark, folder, ["date_text", "site", "soil_moisture", "dd"])
     assert tuples(panel.clean_panel(read, ["dd"]).drop("row_id")) == [("A", day(2), 0.25, None)]

@@ -17,6 +17,7 @@ QUERIES = {
     stations.moisture_since_rain: "moisture_since_rain",
     stations.harmonise_network: "network_days",
     stations.network_site_catalog: "network_site_catalog",
+    stations.left_out_stations: "left_out_stations",
     stations.harmonise_network_literal: "legacy_network_days",
     stations.moisture_by_depth_layer: "moisture_by_depth_layer",
     stations.daily_snow_cover: "daily_snow_cover",
@@ -38,6 +39,8 @@ QUERIES = {
     imagery.monthly_index_composite: "monthly_index_composite",
     imagery.ingest_scene_archive: "scene_account",
     remote.sample_at_sites: "sample_at_sites",
+    remote.sample_at_scale: "sample_at_scale",
+    remote.unsampled_stations: "unsampled_stations",
     remote.sample_site_buffers: "sample_site_buffers",
     remote.site_product_availability: "site_product_availability",
     remote.surface_temperature_series: "surface_temperature_series",
@@ -59,6 +62,7 @@ QUERIES = {
     features.station_remote_agreement: "station_remote_agreement",
     features.drydown_curve: "drydown_curve",
     models.split_sites: "split_sites",
+    models.rejected_panel_rows: "rejected_panel_rows",
     models.fit_scaler: "scaler_statistics",
     models.pack_sequences: "pack_sequences",
     models.panel_stats: "panel_stats",

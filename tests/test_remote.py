@@ -102,13 +102,14 @@ def test_one_side_wins_a_whole_column_and_dry_days_follow_it(spark, variables, o
     measured = [("N", "A", day(1), 20.0, 5.0), ("N", "A", day(2), 21.0, None)]
     daily = small_table(spark, measured, "network string, site string, obs_date date, swc double, p double")
     weather = archive(spark, [scene(1, "reanalysis", 2)], [pixel(1, total_precipitation=0.25)])
-    compiled = features.compile_features(daily, stations(spark, station(last=3)), STATION, weather, variables, overwrite)
+    catalog = stations(spark, station(last=3))
+    compiled = features.compile_features(daily, catalog, STATION, weather, variables, overwrite)
     assert compiled.columns == ["obs_date", "network", "site", "swc", "ts", "ta", "p", "dd"]
     assert [row[1:] for row in tuples(compiled, "obs_date", "swc", "p", "dd")] == list(zip([20, 21, None], p, dd))
 
 
 def test_a_point_has_one_calendar_for_all_its_products(spark):
-    answers = table(spark, "point_samples", [answer(1), answer(3), answer(2, "radar", vv="-7"), answer(2, "radar", vv="-7")])
+    answers = table(spark, "point_samples", [answer(1), answer(3), answer(2, "radar", vv="-7")] * 2)
     assert by_date(points.daily_samples(answers).where("product = 'radar'"), "vv") == [None, -7, None]
     assert by_date(points.point_features(answers, ["vv"]), "vv") == [None, -7, None]
 

@@ -64,7 +64,8 @@ def test_errors_by_split(spark, small_tables, scored, latest):
     seen = scored[scored.observed].groupby("split").error
     expected = seen.agg(observed_days="size", mae=lambda e: e.abs().mean(), mse=lambda e: (e**2).mean())
     expected["mae_pct"] = (100 * expected.mae).round(2)
-    expected["loss"] = expected.mae + 1e-4 * sum((latest[layer, "recurrent"] ** 2).sum() for layer in ("lstm1", "lstm2"))
+    squares = sum((latest[layer, "recurrent"] ** 2).sum() for layer in ("lstm1", "lstm2"))
+    expected["loss"] = expected.mae + 1e-4 * squares
     expected["legacy_mae"] = scored.error.abs().groupby(scored.split).mean()
     assert_close(models.evaluate_predictions(spark, small_tables), expected.reset_index(), "split")
 

@@ -12,13 +12,14 @@ from fieldseries.sources.tables import small_table
 from tests.building import by_date, day, tuples
 
 SITE = ["site"]
+SCHEMA = "site string, obs_date date, p double"
 _ = None
 
 
 def daily(spark, **sites: list):
     rows = [(site, day(number), value) for site, values in sites.items() for number, value in enumerate(values, 1)]
     random.Random(0).shuffle(rows)
-    return small_table(spark, rows, "site string, obs_date date, p double")
+    return small_table(spark, rows, SCHEMA)
 
 
 def filled_by_hand(values: list, limit: int) -> list:
@@ -63,7 +64,7 @@ def test_interpolation_matches_a_fill_by_hand(spark, by_position, limit):
 
 
 def test_filling_by_position_ignores_the_time_between_rows(spark):
-    rows = small_table(spark, [("A", day(1), 0), ("A", day(2), _), ("A", day(11), 10)], "site string, obs_date date, p double")
+    rows = small_table(spark, [("A", day(1), 0), ("A", day(2), _), ("A", day(11), 10)], SCHEMA)
     assert by_date(interpolate_by_position(rows, SITE, ["obs_date"], ["p"], limit=1), "p") == [0, 5, 10]
     assert by_date(interpolate_by_position(rows, SITE, ["obs_date"], ["p"], limit=0), "p") == [0, _, 10]
 

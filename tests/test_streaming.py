@@ -39,7 +39,8 @@ def replay(spark, tmp_path):
 def test_late_readings_correct_a_stored_day(replay):
     first = [reading(1, 0.25), reading(2, 4.0, "soil_temperature"), reading(3, None)]
     late = [reading(1, 0.25), reading(1, 1.0), reading(1, 5.0, "snow_depth"), reading(2, 0.125)]
-    before, after = (tuples(rows.drop(*STATION)) for rows in replay("sensor_readings", station_daily_stream, first, late))
+    tables = replay("sensor_readings", station_daily_stream, first, late)
+    before, after = (tuples(rows.drop(*STATION)) for rows in tables)
     assert before == [(day(1), 1, 25, None, False)]
     assert after == [(day(1), 3, 50, None, True), (day(2), 1, 12.5, 4, False)]
 
@@ -56,23 +57,25 @@ def test_a_batch_that_fails_between_its_writes_is_not_counted_twice(replay, monk
 
 
 def test_tower_files_pool_across_batches_and_rejects_accumulate(spark, tmp_path):
-    # Made-up files, with one broken line and one file that has no precipitation.
+    # Made-up files, with one broken line and one file that has no time column.
     deliveries = (
         {"a/T_A_METEO_01.csv": "TIMESTAMP_START,P,TA\n201901010000,1,10\nbroken\n"},
-        {"b/c/N_A_METEO_01.csv": "TA,TIMESTAMP_START,P\n20,201901010600,-9999\n", "T_B_METEO_01.csv": "TIMESTAMP_START\n"},
+        {"b/c/N_A_METEO_01.csv": "TA,TIMESTAMP_START,P\n20,201901010600,-9999\n", "T_B_METEO_01.csv": "P\n"},
     )
     attributes = table(spark, "site_attributes", building.tower_attributes("A"))
     for files in deliveries:
-        stream = tower_file_stream(building.write_files(tmp_path / "download", files), attributes, str(tmp_path / "stream"))
+        download = building.write_files(tmp_path / "download", files)
+        stream = tower_file_stream(download, attributes, str(tmp_path / "stream"))
         stream.catch_up()
     assert tuples(stream.table.read()) == [("A", "P", day(1), 1, 1, 1), ("A", "TA", day(1), 2, 0, 15)]
     assert tuples(spark.read.parquet(f"{stream.folder}/rejected_lines"), "line_no") == [(3,)]
-    assert tuples(spark.read.parquet(f"{stream.folder}/rejected_files"), "status") == [("no_precipitation",)]
+    assert tuples(spark.read.parquet(f"{stream.folder}/rejected_files"), "status") == [("no_timestamp",)]
 
 
 def test_images_wait_for_partners_that_arrive_in_either_order(replay):
     first = [scene(1, "reflectance", 1), scene(9, "cloud_probability", 2), scene(3, "reflectance", 2, cloudy_pct=None)]
-    late = [scene(2, "reflectance", 2), *(scene(9 - n, "cloud_probability", n, delivered_at=moment(400)) for n in (1, 2))]
+    partners = [scene(9 - n, "cloud_probability", n, delivered_at=moment(400)) for n in (1, 2)]
+    late = [scene(2, "reflectance", 2), *partners]
     before, after = (tuples(rows.drop("scene_id")) for rows in replay("scenes", scene_pair_stream, first, late))
     assert before == [(1, "waiting", None, None)]
     assert after == [(1, "paired", 8, moment(400)), (2, "paired", 7, moment(3))]
@@ -98,7 +101,8 @@ def test_a_sample_taken_earlier_replaces_the_stored_one(replay):
 
 def test_a_late_sample_can_take_back_the_last_rain(replay):
     first = [answer(n, total_precipitation=rain) for n, rain in ((2, "0.1"), (5, "0.1"), (9, "0"))]
-    tables = replay("point_samples", dry_day_stream, first, [answer(5, hour=1)], [answer(2, hour=1), answer(20, "radar")])
+    late = [answer(5, hour=1)], [answer(2, hour=1), answer(20, "radar")]
+    tables = replay("point_samples", dry_day_stream, first, *late)
     assert [tuples(rows, "last_rain_date", "dd") for rows in tables] == [[(day(5), 4)], [(day(2), 7)], [(None, 8)]]
 
 
@@ -107,7 +111,8 @@ def test_streamed_estimates_equal_those_over_whole_sequences(spark, replay, tmp_
     data, model = dataset(spark, rows), Model(Network(), Network().initial_weights(seed=0))
 
     def open_stream(arriving, folder):
-        return moisture_estimate_stream(arriving, table(spark, "holdout_sites", HOLDOUT), data.scaler, model, folder, CALENDAR)
+        holdout = table(spark, "holdout_sites", HOLDOUT)
+        return moisture_estimate_stream(arriving, holdout, data.scaler, model, folder, CALENDAR)
 
     january, february = ([row for row in rows if (row["date_text"][3:5] == "01") == early] for early in (True, False))
     strays = [january[0] | {"row_id": 9001, "ts": 99.0}, february[0] | {"row_id": 9002}, {"row_id": 9003, "site": "s0"}]

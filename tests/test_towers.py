@@ -4,7 +4,8 @@ import pytest
 
 from fieldseries.plans import towers
 from fieldseries.plans.towers import TowerDownload
-from fieldseries.sources.tower_files import read_lines, read_site_attributes
+from fieldseries.sources.lines import read_lines
+from fieldseries.sources.tower_files import read_site_attributes
 from tests.building import by_date, day, table, tower_attributes, tuples, write_files
 
 FILE = "a/T_A_METEO_01.csv"
@@ -46,8 +47,8 @@ def test_every_file_gets_the_first_reason_that_applies(spark):
 
 def test_only_probe_columns_are_read_and_the_first_of_a_repeated_name_counts(spark):
     text = "TA,TA_1,SWC_1,SWC_10,SWC_1_SD,TS_2,RH,swc_4,TA,TIMESTAMP_START,P\n1,-9999.0, 3 ,4,5,x,7,8,9,201901010000,"
-    readings = download(spark, {FILE: text}).readings()
-    assert dict(tuples(readings, "column_name", "obs_value")) == {"TA": 1, "TA_1": None, "SWC_1": 3, "TS_2": None, "P": None}
+    readings = tuples(download(spark, {FILE: text}).readings(), "column_name", "obs_value")
+    assert dict(readings) == {"TA": 1, "TA_1": None, "SWC_1": 3, "TS_2": None, "P": None}
 
 
 def test_a_line_is_either_read_or_rejected(spark):
