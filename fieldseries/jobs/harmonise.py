@@ -10,7 +10,7 @@ from fieldseries.operators.placement import materialise
 from fieldseries.operators.series import order_panel
 from fieldseries.plans.network import network_days
 from fieldseries.plans.stations import climate_series, left_out_stations, site_catalog
-from fieldseries.plans.towers import TowerDownload, tower_days
+from fieldseries.plans.towers import METEO_FILES, TowerDownload, tower_days
 from fieldseries.schemas import STATION, TOWER
 from fieldseries.settings import Settings
 from fieldseries.sources.lines import read_lines
@@ -42,8 +42,10 @@ def open_download(project: Project) -> TowerDownload:
     spark, folder = project.spark, project.settings.station_dir
     if project.settings.station_format == "parquet":
         return TowerDownload.read(spark, folder)
-    lines, attributes = project.together(lambda: read_lines(spark, folder), lambda: read_site_attributes(spark, folder))
-    return TowerDownload(lines, materialise(attributes))
+    lines, attributes = project.together(
+        lambda: read_lines(spark, folder, METEO_FILES), lambda: materialise(read_site_attributes(spark, folder))
+    )
+    return TowerDownload(lines, attributes)
 
 
 def report_files(project: Project, download: TowerDownload) -> DataFrame:

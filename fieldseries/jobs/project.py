@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldseries.jobs.ingest import SceneStore
 from fieldseries.plans.features import BASE_VARIABLES, feature_columns
+from fieldseries.plans.scenes import SceneArchive
 from fieldseries.schemas import typed
 from fieldseries.settings import Settings
 from fieldseries.sources.outputs import Table
@@ -49,6 +51,12 @@ class Project:
         schema = f"obs_date date, {typed(self.settings.keys, 'string')}, {typed(feature_columns(variables))}"
         return Table(self.spark, self.path(f"{self.settings.source}/features"), schema, "csv")
 
+    def scenes(self) -> SceneArchive:
+        """The images in ``scene_dir``, which is either a :class:`SceneStore` or an export's three tables."""
+        self.settings.require("scene_dir")
+        store = SceneStore(self.spark, self.settings.scene_dir)
+        return store.read() if store.scenes.commits() else SceneArchive.read(self.spark, self.settings.scene_dir)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet output ``name`` by ``rows`` and return them as read back."""
         return Table.like(rows, self.path(name), partition_by=tuple(partition_by)).replace(rows)

@@ -1,6 +1,7 @@
 """Applying models to packed sequences, and measuring their errors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,9 @@ L2_DECAY = 1e-4
 # Picks the entry for a row's own day out of its site's predictions.
 DAYS_PREDICTION = "predictions[datediff(obs_date, start_date)] AS prediction"
 
+# Models travel with the tasks, so their number per pass is bounded.
+_MODELS_PER_PASS = 256
+
 
 class Error(NamedTuple):
     """Absolute error summed over some observed days."""
@@ -155,13 +159,17 @@ def best_on_validation(errors: Sequence[Mapping[str, Error]]) -> int | None:
     return min(known)[1] if known else None
 
 
-def learning_curve(sequences: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """Training and validation error after each epoch, and which epoch is best. Test sites play no part."""
-    errors = split_errors(sequences.where("split != 'test'"), list(models.values()))
-    best = best_on_validation(errors)
+def learning_curve(sequences: DataFrame, models: Iterable[tuple[int, Model]]) -> DataFrame:
+    """Training and validation error of each epoch's model, and which epoch is best. Test sites play no part."""
+    errors = {}
+    for some in batched(models, _MODELS_PER_PASS):
+        epochs, own_models = zip(*some)
+        errors.update(zip(epochs, split_errors(sequences.where("split != 'test'"), own_models)))
+    errors = dict(sorted(errors.items()))
+    best = best_on_validation(list(errors.values()))
     rows = [
         (epoch_no, error.get("train", Error()).days, mae_of(error, "train"), mae_of(error, "validation"), at == best)
-        for at, (epoch_no, error) in enumerate(zip(models, errors))
+        for at, (epoch_no, error) in enumerate(errors.items())
     ]
     schema = "epoch_no int, train_days bigint, train_mae double, validation_mae double, best boolean"
     return small_table(sequences.sparkSession, rows, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fieldseries.functions import named
 from fieldseries.functions.numbers import floor_div
 from fieldseries.operators.bitmaps import TILE_KEY, WORD, WORD_KEY
-from fieldseries.operators.placement import materialise, over_all_cores
+from fieldseries.operators.placement import materialise, over_all_cores, splittable
 
 LABELLING_TILE = 8 * WORD
 
@@ -28,13 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node in its neighbourhood."""
     lowest = links.groupBy(*named(root="node")).agg(*named(lowest="min(root)"))
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return links.join(splittable(lowest), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(*named(lowest="min(root)"))
-    return links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    joined = links.join(splittable(lowest), "node")
+    return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

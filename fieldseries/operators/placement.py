@@ -20,12 +20,21 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     """Measure the small side of a join, and mark it for broadcast only if it fits in ``max_bytes``.
 
     Spark's own estimate of a derived table is a guess, and by the time adaptive execution knows better, the
-    large side has been shuffled. A lookup that is too large gets a sort-merge join, whose hot keys adaptive
-    execution splits. Measuring computes ``lookup``, so :func:`materialise` a costly one first.
+    large side has been shuffled. A lookup that is too large gets a :func:`splittable` sort-merge join.
+    Measuring computes ``lookup``, so :func:`materialise` a costly one first.
     """
     row_bytes = f"{_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)} + octet_length(string(struct(*)))"
     [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return F.broadcast(lookup) if size <= max_bytes else lookup.hint("merge")
+    return F.broadcast(lookup) if size <= max_bytes else splittable(lookup).hint("merge")
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with a lookup that was aggregated by the join key.
+
+    It does so only when both sides come straight from a shuffle. Such a lookup is already partitioned and would
+    not be shuffled again, so all rows of the other side's hot key would meet in one task.
+    """
+    return lookup.hint("rebalance")
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite
 from fieldseries.functions.units import fraction_to_percent
+from fieldseries.operators.placement import splittable
 from fieldseries.operators.series import densify_daily
 from fieldseries.schemas import SENSOR, STATION
 
@@ -35,8 +36,9 @@ SNOW_READING = f"{SNOW} AND depth_from = 0 AND depth_to = 0"
 
 
 def _used(top: str, bottom: str) -> str:
-    inside = f"depth_from >= {top} AND depth_to <= {bottom} AND {finite('depth_from - depth_to')} IS NOT NULL"
-    return f"((({MOISTURE} OR {TEMPERATURE}) AND {GOOD} AND {inside}) OR ({SNOW_READING}))"
+    soil = f"({MOISTURE} OR {TEMPERATURE}) AND {GOOD} AND depth_from >= {top} AND depth_to <= {bottom}"
+    # The test for NaN stands apart because it cannot be pushed into the scan, while the rest can.
+    return f"((({soil}) OR ({SNOW_READING})) AND {finite('depth_from - depth_to')} IS NOT NULL)"
 
 
 def used_reading(depth_range: DepthRange = TOPSOIL) -> str:
@@ -147,6 +149,6 @@ def _apply_legacy_snow_rule(days: DataFrame, readings: DataFrame) -> DataFrame:
     tested = snow.selectExpr("network", "true AS tested").distinct()
     return (
         days.join(passing, list(STATION_DAY), "left")
-        .join(tested, "network", "left")
+        .join(splittable(tested), "network", "left")
         .where("snow_sensor_id IS NOT NULL OR tested IS NULL")
     )

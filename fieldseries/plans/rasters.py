@@ -6,6 +6,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import finite, floor_div
 from fieldseries.functions.times import epoch_ms_to_date
 from fieldseries.functions.units import ndvi, ndwi
+from fieldseries.operators.placement import broadcast_if_small
 from fieldseries.operators.summaries import band_values, is_middle, value_distribution
 from fieldseries.plans.masks import BLOCK, WATER_CLASS, MaskRules, cloud_mask
 from fieldseries.plans.scenes import SceneArchive
@@ -15,7 +16,7 @@ from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 def rescale_reflectance(archive: SceneArchive, factor: int = BLOCK) -> DataFrame:
     """Coarsen every optical image to blocks of ``factor`` cells a side: band means, and whether any is water."""
     archive = archive.only(["reflectance"])
-    pixels = archive.pixels.join(archive.scenes.select("image_id"), "image_id", "left_semi")
+    pixels = archive.pixels.join(broadcast_if_small(archive.scenes.select("image_id")), "image_id", "left_semi")
     means = {band: f"avg({finite(band)})" for band in REFLECTANCE_BANDS}
     return (
         pixels.dropDuplicates(list(PIXEL))
@@ -41,7 +42,7 @@ def monthly_composite(archive: SceneArchive, rules: MaskRules = MaskRules()) ->
     cell_month = ["x", "y", "month_start", "grid_id"]
     return (
         index_rasters(archive, rules)
-        .join(months, "image_id")
+        .join(broadcast_if_small(months), "image_id")
         .select("*", *named(middle_ndvi=is_middle("ndvi", cell_month), middle_ndwi=is_middle("ndwi", cell_month)))
         .groupBy("grid_id", "month_start", "x", "y")
         .agg(
@@ -58,7 +59,7 @@ def monthly_composite(archive: SceneArchive, rules: MaskRules = MaskRules()) ->
 def band_quantiles(archive: SceneArchive) -> DataFrame:
     """Each band's distribution per product and year, for checking mask thresholds and spotting drift."""
     years = archive.scenes.selectExpr("image_id", "product", f"year({epoch_ms_to_date('time_ms')}) AS obs_year")
-    pixels = archive.without_repeats().pixels.join(years, "image_id")
+    pixels = archive.without_repeats().pixels.join(broadcast_if_small(years), "image_id")
     values = band_values(pixels, ["product", "obs_year"], PIXEL_BANDS)
     quantiles = {"q02": 0.02, "q50": 0.5, "q98": 0.98}
     return value_distribution(values, ["product", "band", "obs_year"], "band_value", quantiles)

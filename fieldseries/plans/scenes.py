@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
 from fieldseries.functions.times import date_literal, epoch_ms_to_date
-from fieldseries.operators.placement import broadcast_if_small
+from fieldseries.operators.placement import broadcast_if_small, splittable
 from fieldseries.schemas import PIXEL, PIXEL_BANDS
 from fieldseries.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def pair_optical_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PC
         .groupBy("scene_id")
         .agg(*named(probability_image_id="min(image_id)", partners="count(*)"))
     )
-    paired = scenes.where(clear_enough(max_cloudy_pct)).join(partners, "scene_id")
+    paired = scenes.where(clear_enough(max_cloudy_pct)).join(splittable(partners), "scene_id")
     return paired.selectExpr(
         "image_id", "scene_id", "grid_id", OBS_DATE, "cloudy_pct", "solar_azimuth", "probability_image_id", "partners"
     )
@@ -107,6 +107,6 @@ def pair_optical_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PC
 
 def usable_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PCT) -> DataFrame:
     """Leave out optical images that are too cloudy or cannot be masked, and radar that is not dual-polarised."""
-    probabilities = scenes.where("product = 'cloud_probability'").select("scene_id")
-    optical = scenes.where(clear_enough(max_cloudy_pct)).join(probabilities.distinct(), "scene_id", "left_semi")
+    probabilities = scenes.where("product = 'cloud_probability'").select("scene_id").distinct()
+    optical = scenes.where(clear_enough(max_cloudy_pct)).join(splittable(probabilities), "scene_id", "left_semi")
     return optical.unionByName(scenes.where(f"product != 'reflectance' AND (product != 'radar' OR {_DUAL_POLARISED})"))

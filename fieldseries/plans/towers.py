@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldseries.functions import named, once
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
 from fieldseries.functions.times import parse_compact_time
-from fieldseries.operators.placement import broadcast_if_small, materialise
+from fieldseries.operators.placement import broadcast_if_small, materialise, splittable
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
 from fieldseries.sources.tables import read_table
@@ -18,6 +18,9 @@ from fieldseries.sources.tables import read_table
 METEO_SUFFIX = "_METEO_01.csv"
 VARIABLE_INFO_SUFFIX = "VARINFO_METEO_01.csv"
 TIME_COLUMN = "TIMESTAMP_START"
+
+# Jobs that need no account of a download's other files do not open them.
+METEO_FILES = f"*{METEO_SUFFIX}"
 # The header names that are read, by what they measure. A probe's suffix is one character, so SWC_10 is not.
 COLUMN_FAMILIES = {"time": TIME_COLUMN, "p": "P", "ta": "TA|TA_.", "swc": "SWC_.", "ts": "TS_."}
 
@@ -88,7 +91,7 @@ class TowerDownload:
             WHEN NOT array_contains(columns, 'P') THEN 'no_precipitation'
             WHEN site IS NULL THEN 'no_site'
             ELSE 'accepted' END AS status"""
-        with_sites = files.join(self.sites, "site_id", "left")
+        with_sites = files.join(splittable(self.sites), "site_id", "left")
         return materialise(with_sites.selectExpr("file_path", "site_id", "site", status, "data_lines", "columns"))
 
     @cached_property

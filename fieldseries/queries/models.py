@@ -112,7 +112,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = read_table(spark, data_dir, "model_weights")
     continue_training(dataset, weights, Recipe(epochs=2), folder)
     models = continue_training(dataset, weights, Recipe(epochs=5), folder)
-    return scoring.learning_curve(dataset.sequences, models).drop("best")
+    return scoring.learning_curve(dataset.sequences, models.items()).drop("best")
 
 
 def tune_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:

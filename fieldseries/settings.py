@@ -34,7 +34,7 @@ class Settings:
         depth_range: The depths in metres within which a network sensor must lie.
         drop_frozen: Remove tower days with frozen soil.
         climate_series: Also write each station's smoothed series, for checking by eye.
-        scene_dir: The folder with the ``grids``, ``scenes`` and ``pixels`` tables.
+        scene_dir: The folder with the ``grids``, ``scenes`` and ``pixels`` tables, or a scene store.
         variables: The feature table's columns and the model's inputs, in any letter case.
         overwrite_variables: Prefer remote variables to those that the stations measure.
         remote: How images become daily values.

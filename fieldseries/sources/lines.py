@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldseries.functions import named
 from fieldseries.operators.placement import broadcast_if_small, materialise
 from fieldseries.sources import files
+from fieldseries.sources.outputs import Table
 
 # Spark reports a file's location as a URI, in which a plus sign stands for itself.
 DECODED_URI = "url_decode(replace(uri, '+', '%2B'))"
@@ -13,7 +14,8 @@ DECODED_URI = "url_decode(replace(uri, '+', '%2B'))"
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every line of the matching files at any depth of ``folder``, as ``file_path, line_no, line_text``."""
-    return number_lines(with_origin(spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)), folder)
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return number_lines(with_origin(text), folder, files.scratch_folder(spark, "lines"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -23,21 +25,18 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
+def number_lines(text: DataFrame, folder: str, landing: str, label: str = "lines") -> DataFrame:
     """Number the lines from :func:`with_origin` within their files, and make paths relative to ``folder``.
 
     A large file stays spread over many tasks: only each split's line count is shuffled, and a running total
-    of those counts gives the split's first line number.
+    of those counts gives the split's first line number. A line's position in its split depends on how the scan
+    was planned, so the lines are first stored under ``label`` in the table at ``landing``.
     """
-    spark = text.sparkSession
     positioned = text.withColumn("position", F.monotonically_increasing_id())
-    # Positions depend on how the scan was split, so they are written down before being used twice.
-    landing = f"{files.scratch_folder(spark, 'lines')}/lines"
-    positioned.write.parquet(landing)
-    positioned = spark.read.schema(positioned.schema).parquet(landing)
+    positioned = Table.like(positioned, landing).append(positioned, label)
 
     splits = positioned.groupBy("uri", "split_start").agg(*named(start="min(position)", lines="count(*)"))
-    root = files.absolute_path(spark, folder).rstrip("/") + "/"
+    root = files.absolute_path(text.sparkSession, folder).rstrip("/") + "/"
     path = F.expr(DECODED_URI)
     offsets = splits.select(
         "uri",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in, on_dates_of
-from fieldseries.operators.placement import materialise
+from fieldseries.operators.placement import materialise, splittable
 from fieldseries.operators.summaries import band_values
 from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells, site_months
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, clear_enough
@@ -38,7 +38,7 @@ def _pair(arrivals: DataFrame) -> DataFrame:
     )
     return (
         arrivals.where(f"NOT {_PROBABILITY}")
-        .join(partners, "scene_id", "left")
+        .join(splittable(partners), "scene_id", "left")
         .selectExpr(
             "image_id",
             "scene_id",

@@ -6,7 +6,7 @@ from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
-from fieldseries.plans.towers import TowerDownload, probe_day_totals
+from fieldseries.plans.towers import METEO_FILES, TowerDownload, probe_day_totals
 from fieldseries.sources.lines import number_lines, with_origin
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import WATCH_OPTIONS
@@ -52,10 +52,10 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **s
         return touched.groupBy(*_PROBE_DAY).agg(*merged)
 
     def apply(batch: DataFrame, label: str) -> None:
-        download = TowerDownload(number_lines(batch, download_dir), attributes)
+        download = TowerDownload(number_lines(batch, download_dir, f"{folder}/lines", label), attributes)
         for name, rejects in ("files", download.rejected_files()), ("lines", download.rejected_lines()):
             Table.like(rejects, f"{folder}/rejected_{name}").append(rejects, label)
         fold_in(probe_day_totals(download.readings(), ("site_id",)), label, totals, days, _PROBE_DAY, summarise)
 
-    text = spark.readStream.options(**WATCH_OPTIONS, **source_options).text(download_dir)
+    text = spark.readStream.options(**WATCH_OPTIONS, **source_options).text(download_dir, pathGlobFilter=METEO_FILES)
     return Stream(with_origin(text), folder, days, apply)

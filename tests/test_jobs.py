@@ -30,6 +30,8 @@ from tests.modelling import CALENDAR, HOLDOUT, QUICK, panel_rows
 TOWER_FILES = {
     "2019/A/T_A_METEO_01.csv": "TIMESTAMP_START,P,SWC_1\n201901010000,1,20\nbroken\n201901020000,0,30\n",
     "2019/A/T_A_SITEINFO.csv": 'VARIABLE,DATAVALUE\nSITE_NAME,"Bog, ""old"" "\nLOCATION_LAT,1\nLOCATION_LONG,2\n',
+    "2019/A/T_A_VARINFO_METEO_01.csv": "VARIABLE,UNIT\nP,mm\n",
+    "2019/A/photos.gz": "not really compressed",
     "T_B_METEO_01.csv": "TIMESTAMP_START,P\n201901010000,1\n",
 }
 

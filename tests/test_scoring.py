@@ -119,7 +119,7 @@ def test_maps_treat_every_imaged_block_as_a_station(spark, small_tables, latest)
 
 def test_weights_survive_loading_and_saving(spark, small_tables):
     stored = read_table(spark, small_tables, "model_weights")
-    assert_same_rows(weights_table(spark, load_models(stored)), stored)
+    assert_same_rows(weights_table(spark, dict(load_models(stored, page=7))), stored)
 
 
 def test_absent_weights_are_zero_and_stray_ones_are_ignored(spark):
