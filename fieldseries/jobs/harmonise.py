@@ -12,6 +12,7 @@ from fieldseries.plans.network import network_days
 from fieldseries.plans.stations import climate_series, left_out_stations, site_catalog
 from fieldseries.plans.towers import METEO_FILES, TowerDownload, tower_days
 from fieldseries.schemas import STATION, TOWER
+from fieldseries.session import together
 from fieldseries.settings import Settings
 from fieldseries.sources.lines import read_lines
 from fieldseries.sources.sensor_files import SensorDownload
@@ -42,8 +43,8 @@ def open_download(project: Project) -> TowerDownload:
     spark, folder = project.spark, project.settings.station_dir
     if project.settings.station_format == "parquet":
         return TowerDownload.read(spark, folder)
-    lines, attributes = project.together(
-        lambda: read_lines(spark, folder, METEO_FILES), lambda: materialise(read_site_attributes(spark, folder))
+    lines, attributes = together(
+        spark, lambda: read_lines(spark, folder, METEO_FILES), lambda: materialise(read_site_attributes(spark, folder))
     )
     return TowerDownload(lines, attributes)
 
@@ -62,7 +63,8 @@ def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFram
     download = open_download(project)
     readings = download.readings().where(_among("site_id", project.settings.sites))
     days = order_panel(tower_days(readings, project.settings.drop_frozen), TOWER)
-    daily, *_ = project.together(
+    daily, *_ = together(
+        project.spark,
         lambda: project.daily.replace(days, label),
         lambda: report_files(project, download),
         lambda: report_lines(project, download),
@@ -74,9 +76,14 @@ def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFra
     settings = project.settings
     chosen = _among("network", settings.networks) & _among("site", settings.sites)
     readings, stations = (table.where(chosen) for table in _open_archive(project))
-    daily = project.daily.replace(order_panel(network_days(readings, settings.depth_range), STATION), label)
+    days = order_panel(network_days(readings, settings.depth_range), STATION)
+    daily, reporting = together(
+        project.spark,
+        lambda: project.daily.replace(days, label),
+        lambda: materialise(readings.select(*STATION).distinct()),
+    )
     catalog = materialise(site_catalog(daily, stations, STATION))
-    project.publish("network/rejected_stations", left_out_stations(readings, stations, catalog))
+    project.publish("network/rejected_stations", left_out_stations(reporting, stations, catalog))
     return daily, catalog
 
 

@@ -2,6 +2,7 @@
 
 ``forward(weights, x, state)`` returns the output, the state after the last day, and a function that turns the
 output's gradient into the gradients of the input and the weights. A state is shaped ``[state_size, site]``.
+The precision is that of the arguments.
 """
 
 from dataclasses import dataclass
@@ -57,20 +58,20 @@ class LSTM:
     def forward(self, weights, x, state):
         days, _, sites = x.shape
         # A sigmoid is a scaled tanh, so one call per day activates all four gates.
-        scale = np.repeat([0.5, 0.5, 1.0, 0.5], self.units)[:, None]
+        scale = np.repeat([0.5, 0.5, 1.0, 0.5], self.units)[:, None].astype(x.dtype)
         gates, recurrent = _affine(weights, x) * scale, weights["recurrent"].T * scale
         scale = np.repeat(scale, sites, axis=1)
         shift = 1 - scale
         i, f, g, o = np.split(gates, 4, axis=1)
-        h, c = np.empty((2, days + 1, self.units, sites))
+        h, c = np.empty((2, days + 1, self.units, sites), x.dtype)
         h[0], c[0] = np.split(state, 2)
         for day, z in enumerate(gates):
-            z += recurrent @ h[day]
+            z += recurrent.dot(h[day])
             np.tanh(z, out=z)
             z *= scale
             z += shift
-            c[day + 1] = cell = f[day] * c[day] + i[day] * g[day]
-            h[day + 1] = o[day] * np.tanh(cell)
+            cell = np.add(f[day] * c[day], i[day] * g[day], out=c[day + 1])
+            np.multiply(o[day], np.tanh(cell), out=h[day + 1])
 
         def backward(dy):
             squashed = np.tanh(c[1:])
@@ -83,7 +84,7 @@ class LSTM:
                 dc = dc + dh * into_cell[day]
                 dz[day, :3] *= dc
                 dz[day, 3] *= dh
-                dh, dc = weights["recurrent"] @ flat[day], dc * f[day]
+                dh, dc = weights["recurrent"].dot(flat[day]), dc * f[day]
             dx, gradients = _affine_backward(weights, x, flat)
             return dx, {**gradients, "recurrent": _summed_outer(h[:-1], flat)}
 
@@ -109,7 +110,7 @@ class GRU:
         gates = _affine(weights, x)
         update, reset, candidate = np.split(gates, 3, axis=1)
         recalled = np.empty_like(gates)
-        h = np.empty((days + 1, self.units, sites))
+        h = np.empty((days + 1, self.units, sites), x.dtype)
         h[0] = state
         for day, z in enumerate(gates):
             recalled[day] = weights["recurrent"].T @ h[day]

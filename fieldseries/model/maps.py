@@ -40,4 +40,4 @@ def moisture_maps(archive: SceneArchive, scaler: Scaler, model: Model, rules: Re
     panel = remote_features(locations, LOCATION, archive, scaler.features, rules).selectExpr(
         "*", f"double(NULL) AS {LABEL}", f"{known} AS known_features"
     )
-    return estimate_rows(panel, LOCATION, scaler, model, calendar=None, carry=["known_features"]).drop(LABEL)
+    return estimate_rows(panel, LOCATION, scaler, model, calendar=None, carry=["known_features"])

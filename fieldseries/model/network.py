@@ -10,6 +10,9 @@ import numpy as np
 from fieldseries.model.layers import LAYER_TYPES, Dense
 from fieldseries.schemas import FEATURES
 
+# Predicting a stretch of days at a time keeps the layers' intermediate arrays in the processor's cache.
+_DAYS_AT_ONCE = 60
+
 
 class Tensor(NamedTuple):
     """Where one weight matrix lies in the flat vector."""
@@ -101,21 +104,21 @@ class Network:
         the weights.
         """
         if state is None:
-            state = np.zeros((self.state_size, x.shape[2]))
-        steps, new_state = [], []
+            state = np.zeros((self.state_size, x.shape[2]), x.dtype)
+        weights, steps, new_state = weights.astype(x.dtype), [], []
         for name, layer, inputs in self._layers():
             own_state, state = np.split(state, [layer.state_size(inputs)])
             tensors = [tensor for tensor in self.tensors if tensor.layer == name]
             x, own_state, backward = layer.forward({t.name: t.of(weights) for t in tensors}, x, own_state)
             kept = 1.0
             if dropout and name != "dense":
-                kept = (random.random(x.shape) >= dropout) / (1 - dropout)
+                kept = (random.random(x.shape, x.dtype) >= dropout) / x.dtype.type(1 - dropout)
                 x = x * kept
             steps.append((tensors, backward, kept))
             new_state.append(own_state)
 
         def gradient_of(d_predictions: np.ndarray) -> np.ndarray:
-            gradient, dy = np.zeros(self.size), d_predictions[:, None]
+            gradient, dy = np.zeros(self.size), d_predictions[:, None].astype(x.dtype)
             for tensors, backward, kept in reversed(steps):
                 dy, by_name = backward(dy * kept)
                 for tensor in tensors:
@@ -134,7 +137,11 @@ class Model:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Predictions from zero state, without dropout."""
-        return self.network.run(self.weights, x)[0]
+        state, parts = None, []
+        for start in range(0, len(x), _DAYS_AT_ONCE):
+            part, state, _ = self.network.run(self.weights, x[start : start + _DAYS_AT_ONCE], state)
+            parts.append(part)
+        return np.concatenate(parts)
 
     def penalty(self, l2_decay: float) -> float:
         """What the recurrent weights add to the loss."""

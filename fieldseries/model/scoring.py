@@ -78,7 +78,7 @@ def estimate_rows(
     calendar: Calendar | None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """A ``prediction`` for every row on the calendar, labelled or not, beside its label and ``carry`` columns.
+    """A ``prediction`` for every row on the calendar, labelled or not, beside its ``carry`` columns.
 
     Without a calendar, every row counts and each site starts on its own first day.
     """
@@ -86,12 +86,12 @@ def estimate_rows(
     panel = panel.where(calendar.covers) if calendar else panel
     sequences = pack_between(panel, keys, scaler.standardised(), start, "max(obs_date)", carry=carry)
     rows = with_predictions(sequences, model).selectExpr(*keys, "start_date", "predictions", "inline(days)")
-    return rows.selectExpr(*keys, "obs_date", LABEL, *carry, DAYS_PREDICTION)
+    return rows.selectExpr(*keys, "obs_date", *carry, DAYS_PREDICTION)
 
 
 def fill_moisture_gaps(panel: DataFrame, scaler: Scaler, model: Model, calendar: Calendar = Calendar()) -> DataFrame:
     """Each site's moisture record, completed with estimates on the days when its sensor gave nothing."""
-    return estimate_rows(panel, ["site"], scaler, model, calendar).selectExpr(
+    return estimate_rows(panel, ["site"], scaler, model, calendar, carry=[LABEL]).selectExpr(
         "site", "obs_date", "prediction", f"coalesce({LABEL}, prediction) AS {LABEL}", f"{LABEL} IS NULL AS estimated"
     )
 

@@ -169,9 +169,9 @@ def _learn(recipe: Recipe, checkpoint: Checkpoint, batch: Batch, random: np.rand
     last_day = np.flatnonzero(counts.any(axis=1)).max(initial=-1)
     for start in range(0, last_day + 1, recipe.window_days):
         window = slice(start, start + recipe.window_days)
-        predictions, state, gradient_of = network.run(
-            checkpoint.weights, batch.features[window], state, recipe.dropout, random
-        )
+        # Single precision is ample for a gradient. Weights and optimiser stay in double.
+        x = batch.features[window].astype(np.float32)
+        predictions, state, gradient_of = network.run(checkpoint.weights, x, state, recipe.dropout, random)
         if days := counts[window].sum():
             gradient = gradient_of(np.sign(predictions - batch.targets[window]) * counts[window] / days)
             gradient += 2 * recipe.l2_decay * checkpoint.weights * network.recurrent

@@ -64,16 +64,17 @@ def interpolate(rows: DataFrame, window: str, position: str, columns: Sequence[s
     One of them must lie within ``limit``. With both, the fill is linear however far the other one is; with
     one, it is a copy. So a gap longer than twice the limit keeps a hole in its middle.
     """
+    here = f"double({position})"
     neighbours, filled = {}, {column: column for column in rows.columns}
-    for column in columns:
-        before, after = f"{column}_before", f"{column}_after"
-        known = f"IF({column} IS NOT NULL, struct({position} AS position, {column} AS value), NULL)"
-        # Both are single passes over one sort; a frame reaching to the window's end would be quadratic.
-        neighbours |= {before: f"lag({known}) IGNORE NULLS {window}", after: f"lead({known}) IGNORE NULLS {window}"}
-        behind, ahead = f"({position} - {before}.position)", f"({after}.position - {position})"
-        linear = f"{before}.value + ({after}.value - {before}.value) * {behind} / ({behind} + {ahead})"
-        filled[column] = f"""CASE WHEN {column} IS NOT NULL THEN {column}
-            WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {before}.value, {after}.value) END"""
+    for c in columns:
+        # Both directions are single passes over one sort; a frame reaching to the window's end would be quadratic.
+        for side, nearest in ("before", "lag"), ("after", "lead"):
+            neighbours[f"{c}_{side}"] = f"{nearest}({c}) IGNORE NULLS {window}"
+            neighbours[f"{c}_{side}_at"] = f"{nearest}(IF({c} IS NULL, NULL, {here})) IGNORE NULLS {window}"
+        behind, ahead = f"({here} - {c}_before_at)", f"({c}_after_at - {here})"
+        linear = f"{c}_before + ({c}_after - {c}_before) * {behind} / ({c}_after_at - {c}_before_at)"
+        filled[c] = f"""CASE WHEN {c} IS NOT NULL THEN {c}
+            WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {c}_before, {c}_after) END"""
     return rows.select("*", *named(**neighbours)).select(*named(**filled))
 
 

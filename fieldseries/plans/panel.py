@@ -169,30 +169,24 @@ def pack_between(
         keep: The rows to use, all between those days. Other days are zeros, even if that is all of them.
         carry: Columns to retain in ``days``, the array of the kept rows.
     """
-    fields = ", ".join(["obs_date", LABEL, f"array({', '.join(inputs)}) AS inputs", *carry])
-    sites = panel.groupBy(*keys).agg(
-        *named(days=f"sort_array(collect_list(struct({fields})) FILTER (WHERE {keep}))", start_date=start, end_date=end)
-    )
-
-    def padded(value: str, blank: str) -> str:
-        """The value of each kept day, with blanks for the days between; only kept days were shuffled."""
-
-        def blanks(until: str, previous: str) -> str:
-            since = f"coalesce(date_add(get(days, {previous}).obs_date, 1), start_date)"
-            return f"array_repeat({blank}, datediff({until}, {since}))"
-
-        kept = f"flatten(transform(days, (day, at) -> concat({blanks('day.obs_date', 'at - 1')}, array({value}))))"
-        return f"concat({kept}, {blanks('date_add(end_date, 1)', 'size(days) - 1')})"
-
-    return sites.select(
-        *keys,
-        "start_date",
-        "days",
-        *named(
-            features=padded("day.inputs", f"array_repeat(0D, {len(inputs)})"),
-            targets=padded(f"coalesce(day.{LABEL}, 0D)", "0D"),
-            observed=padded(f"day.{LABELLED}", "false"),
-        ),
+    # Each field of a day: its value in a kept row, and on any other day.
+    fields = {
+        "obs_date": ("obs_date", "other_day"),
+        "inputs": (f"array({', '.join(inputs)})", f"array_repeat(0D, {len(inputs)})"),
+        "target": (f"coalesce({LABEL}, 0D)", "0D"),
+        "observed": (LABELLED, "false"),
+    } | {column: (column, "NULL") for column in carry}
+    kept, blank = (", ".join(f"{forms[case]} AS {name}" for name, forms in fields.items()) for case in (0, 1))
+
+    # Only kept rows are shuffled; the blanks are added afterwards.
+    days = f"collect_list(struct({kept})) FILTER (WHERE {keep})"
+    blanks = f"transform(array_except(sequence(start_date, end_date), days.obs_date), other_day -> struct({blank}))"
+    return (
+        panel.groupBy(*keys)
+        .agg(*named(days=days, start_date=start, end_date=end))
+        .selectExpr("*", f"sort_array(concat(days, {blanks})) AS steps")
+        .selectExpr("*", "steps.inputs AS features", "steps.target AS targets", "steps.observed")
+        .drop("end_date", "steps")
     )
 
 

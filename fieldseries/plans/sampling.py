@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite
 from fieldseries.operators.placement import broadcast_if_small
-from fieldseries.operators.summaries import band_values
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
@@ -123,9 +122,14 @@ def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive
 
 def sample_buffers(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 50) -> DataFrame:
     """Each band's mean within ``radius_m`` of each site, per image: less noisy than a single cell."""
-    values = band_values(_samples(sites, keys, archive, radius_m), [*keys, "image_id", "obs_date"], PIXEL_BANDS)
-    return values.groupBy(*keys, "image_id", "band", "obs_date").agg(
-        *named(cells="count(*)", mean_value="avg(band_value)")
+    means = ", ".join(f"struct('{b}' AS band, count({b}) AS cells, avg({b}) AS mean_value)" for b in PIXEL_BANDS)
+    return (
+        _samples(sites, keys, archive, radius_m)
+        .groupBy(*keys, "image_id", "obs_date")
+        .agg(*named(means=f"array({means})"))
+        .selectExpr("*", "inline(means)")
+        .where("cells > 0")
+        .select(*keys, "image_id", "band", "obs_date", "cells", "mean_value")
     )
 
 

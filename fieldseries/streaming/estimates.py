@@ -13,6 +13,7 @@ from fieldseries.model.network import Model
 from fieldseries.model.scoring import DAYS_PREDICTION
 from fieldseries.operators.placement import materialise
 from fieldseries.plans.panel import Calendar, Scaler, clean_panel, pack_between, rejected_rows, with_splits
+from fieldseries.session import together
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.streaming import Stream
 
@@ -50,9 +51,10 @@ def moisture_estimate_stream(
         )
 
         late = panel.where(f"{calendar.covers} AND obs_date < {next_day}").selectExpr("row_id", "site", "'late'")
-        rejects.append(rejected_rows(batch, panel).select("row_id", "site", "reason").union(late), label)
+        set_aside = rejected_rows(batch, panel).select("row_id", "site", "reason").union(late)
         days = advanced.selectExpr("site", "start_date", "after.predictions", "explode(obs_date) AS obs_date")
-        estimates.append(days.selectExpr("site", "obs_date", DAYS_PREDICTION), label)
+        days = days.selectExpr("site", "obs_date", DAYS_PREDICTION)
+        together(spark, lambda: estimates.append(days, label), lambda: rejects.append(set_aside, label))
         states.merge(advanced.selectExpr("site", "array_max(obs_date) AS last_date", "after.state"), label)
 
     return Stream(rows, folder, estimates, apply)

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
-from fieldseries.operators.incremental import fold_in
+from fieldseries.operators.incremental import on_dates_of
+from fieldseries.operators.placement import materialise
 from fieldseries.plans.points import SERIES, TAKEN, first_per_day, typed_samples
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.streaming import Stream
 
+# The dates that summarise a point's days, and how two summaries combine.
+_DATES = {"first_date": "min(first_date)", "last_date": "max(last_date)", "last_rain_date": "max(last_rain_date)"}
+
 
 def first_sample_stream(answers: DataFrame, folder: str) -> Stream:
     """Each point's earliest sample per product and day. One taken earlier replaces a stored one, however late.
@@ -22,23 +26,33 @@ def first_sample_stream(answers: DataFrame, folder: str) -> Stream:
 def dry_day_stream(answers: DataFrame, folder: str) -> Stream:
     """Each point's days since rain as of its latest reanalysis sample.
 
-    A late sample can become a day's first and turn a rainy day dry, so every day's verdict is kept.
+    A late sample can become a day's first and turn a rainy day dry, so every day's verdict is kept. A point's
+    history is read again only when a batch touches its last day of rain; otherwise its stored row stands for it.
     """
     verdicts = typed_samples(answers.where("product = 'reanalysis'")).selectExpr(
         *SERIES, "obs_date", *TAKEN, "total_precipitation > 0 AS rainy"
     )
-    days = Table.like(verdicts, f"{folder}/days")
+    history = Table.like(verdicts, f"{folder}/days")
     schema = "site string, first_date date, last_date date, last_rain_date date, dd double"
     current = KeyedTable(answers.sparkSession, f"{folder}/current", schema, keys=("site",))
 
     def apply(batch: DataFrame, label: str) -> None:
-        fold_in(first_per_day(batch), label, days, current, ["site"], _days_since_rain)
+        touched = history.append(first_per_day(batch), label).select("site", "obs_date")
+        stored = materialise(
+            touched.join(current.read(), "site")
+            .groupBy("site", *_DATES)
+            .agg(*named(reopened="bool_or(obs_date <=> last_rain_date)"))
+        )
+        days = on_dates_of(history.read(), touched).join(touched, touched.columns, "left_semi")
+        if not (reopened := stored.where("reopened")).isEmpty():
+            days = days.unionByName(history.read().join(reopened, "site", "left_semi"))
+        current.merge(_days_since_rain(first_per_day(days), stored.where("NOT reopened")), label)
 
     return Stream(verdicts, folder, current, apply)
 
 
-def _days_since_rain(verdicts: DataFrame) -> DataFrame:
-    last_rain = "max(obs_date) FILTER (WHERE rainy)"
-    dates = named(first_date="min(obs_date)", last_date="max(obs_date)", last_rain_date=last_rain)
-    sites = first_per_day(verdicts).groupBy("site").agg(*dates)
+def _days_since_rain(days: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Combine single days' verdicts with summaries of other days into one row per point."""
+    single = days.selectExpr("site", "obs_date", "obs_date", "IF(rainy, obs_date, NULL)")
+    sites = summaries.select("site", *_DATES).union(single).groupBy("site").agg(*named(**_DATES))
     return sites.selectExpr("*", "double(datediff(last_date, coalesce(last_rain_date, date_sub(first_date, 1)))) AS dd")

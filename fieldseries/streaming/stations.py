@@ -7,6 +7,7 @@ from fieldseries.operators.incremental import fold_in
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
 from fieldseries.plans.towers import METEO_FILES, TowerDownload, probe_day_totals
+from fieldseries.session import together
 from fieldseries.sources.lines import number_lines, with_origin
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import WATCH_OPTIONS
@@ -53,9 +54,14 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **s
 
     def apply(batch: DataFrame, label: str) -> None:
         download = TowerDownload(number_lines(batch, download_dir, f"{folder}/lines", label), attributes)
-        for name, rejects in ("files", download.rejected_files()), ("lines", download.rejected_lines()):
-            Table.like(rejects, f"{folder}/rejected_{name}").append(rejects, label)
-        fold_in(probe_day_totals(download.readings(), ("site_id",)), label, totals, days, _PROBE_DAY, summarise)
+        added = probe_day_totals(download.readings(), ("site_id",))
+        bad_files, bad_lines = download.rejected_files(), download.rejected_lines()
+        together(
+            spark,
+            lambda: fold_in(added, label, totals, days, _PROBE_DAY, summarise),
+            lambda: Table.like(bad_files, f"{folder}/rejected_files").append(bad_files, label),
+            lambda: Table.like(bad_lines, f"{folder}/rejected_lines").append(bad_lines, label),
+        )
 
     text = spark.readStream.options(**WATCH_OPTIONS, **source_options).text(download_dir, pathGlobFilter=METEO_FILES)
     return Stream(with_origin(text), folder, days, apply)

@@ -101,9 +101,11 @@ def test_a_sample_taken_earlier_replaces_the_stored_one(replay):
 
 def test_a_late_sample_can_take_back_the_last_rain(replay):
     first = [answer(n, total_precipitation=rain) for n, rain in ((2, "0.1"), (5, "0.1"), (9, "0"))]
+    second = [answer(9, hour=23, total_precipitation="0.1"), answer(10)]
     late = [answer(5, hour=1)], [answer(2, hour=1), answer(20, "radar")]
-    tables = replay("point_samples", dry_day_stream, first, *late)
-    assert [tuples(rows, "last_rain_date", "dd") for rows in tables] == [[(day(5), 4)], [(day(2), 7)], [(None, 8)]]
+    tables = replay("point_samples", dry_day_stream, first, second, *late)
+    states = [row for rows in tables for row in tuples(rows, "last_rain_date", "dd")]
+    assert states == [(day(5), 4), (day(5), 5), (day(2), 8), (None, 9)]
 
 
 def test_streamed_estimates_equal_those_over_whole_sequences(spark, replay, tmp_path):
