@@ -10,6 +10,7 @@ from fieldseries.model.network import Model
 from fieldseries.model.scoring import score_sequences
 from fieldseries.model.weights import load_latest
 from fieldseries.plans.panel import SCALER_SCHEMA, Scaler
+from fieldseries.plans.scenes import OBS_MONTH
 from fieldseries.schemas import TABLES
 from fieldseries.sources.outputs import Table
 
@@ -34,8 +35,7 @@ def write_predictions(project: Project, dataset: Dataset, model: Model) -> DataF
 
 
 def write_maps(project: Project, scaler: Scaler, model: Model) -> DataFrame:
-    """Write daily moisture maps, partitioned by year and sorted by date, so that a date range reads alone."""
+    """Write daily moisture maps, partitioned by month, so that a range of dates can be read alone."""
     maps = moisture_maps(project.scenes(), scaler, model, project.settings.remote)
-    layout = ["obs_year", "obs_date"]
-    by_date = maps.selectExpr("*", "year(obs_date) AS obs_year").hint("rebalance", *layout)
-    return project.publish("maps", by_date.sortWithinPartitions(*layout), partition_by=["obs_year"]).drop("obs_year")
+    by_month = maps.selectExpr("*", OBS_MONTH).hint("rebalance", "obs_month")
+    return project.publish("maps", by_month, partition_by=["obs_month"]).drop("obs_month")

@@ -49,11 +49,14 @@ class Project:
         schema = f"obs_date date, {typed(self.settings.keys, 'string')}, {typed(feature_columns(variables))}"
         return Table(self.spark, self.path(f"{self.settings.source}/features"), schema, "csv")
 
-    def scenes(self) -> SceneArchive:
-        """The images in ``scene_dir``, which is either a :class:`SceneStore` or an export's three tables."""
+    def scenes(self, sites: DataFrame | None = None) -> SceneArchive:
+        """The images in ``scene_dir``. A :class:`SceneStore` there is read only for the periods of ``sites``."""
         self.settings.require("scene_dir")
         store = SceneStore(self.spark, self.settings.scene_dir)
-        return store.read() if store.scenes.commits() else SceneArchive.read(self.spark, self.settings.scene_dir)
+        if not store.scenes.commits():
+            return SceneArchive.read(self.spark, self.settings.scene_dir)
+        period = () if sites is None else sites.selectExpr("min(start_date)", "max(end_date)").first()
+        return store.read(*period) if all(period) else store.read()
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet output ``name`` by ``rows`` and return them as read back."""

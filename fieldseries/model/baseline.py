@@ -14,7 +14,7 @@ from fieldseries.sources.tables import small_table
 # Residuals below this share of the mean absolute error all weigh the same. That keeps the weights finite, and
 # costs at most half this share of the error.
 _SMOOTHING = 0.005
-_TOLERANCE = 2e-5
+_TOLERANCE = 5e-5
 _MAX_PASSES = 200
 
 
@@ -28,18 +28,17 @@ def fit_linear_baseline(dataset: Dataset) -> DataFrame:
     inputs = (f"{sql} AS x{at}" for at, sql in enumerate(["1D", *dataset.scaler.standardised(), LABEL]))
     days = materialise(training_rows(dataset.panel, dataset.calendar).selectExpr(*inputs))
 
-    coefficients = np.zeros(len(terms))
-    count, mae, proposal = _reweighted_pass(days, coefficients, None)
-    previous = np.inf
-    for _ in range(_MAX_PASSES if mae else 0):
-        tried = proposal
-        _, reached, proposal = _reweighted_pass(days, tried, _SMOOTHING * mae)
-        if reached < mae:
-            coefficients, mae = tried, reached
-        if not mae or abs(previous - reached) <= _TOLERANCE * reached + 1e-12:
-            break
-        previous = reached
-    rows = [(term, float(coefficient), count, mae) for term, coefficient in zip(terms, coefficients)]
+    best = np.zeros(len(terms))
+    count, least, proposal = _reweighted_pass(days, best, None)
+    errors = [np.inf, least]
+    # A pass weighs by the error of the one before, so the fit has settled only when three in a row agree.
+    while least and np.ptp(errors[-3:]) > _TOLERANCE * least + 1e-12 and len(errors) < _MAX_PASSES:
+        _, error, next_proposal = _reweighted_pass(days, proposal, _SMOOTHING * least)
+        if error < least:
+            best, least = proposal, error
+        proposal = next_proposal
+        errors.append(error)
+    rows = [(term, float(coefficient), count, least) for term, coefficient in zip(terms, best)]
     return small_table(days.sparkSession, rows, "term string, coefficient double, train_days bigint, train_mae double")
 
 

@@ -61,14 +61,18 @@ def _per_block(values: Mapping[int, int]) -> str:
     return f"array({', '.join(f'{values.get(block, 0)}L' for block in range(max(values, default=0) + 1))})[block]"
 
 
-def deal_evenly(rows: DataFrame, keys: Sequence[str], hands: int, into: str, seed: int = 0) -> DataFrame:
+def deal_evenly(
+    rows: DataFrame, keys: Sequence[str], hands: int, into: str, seed: int = 0, first: str = "true"
+) -> DataFrame:
     """Deal rows with distinct ``keys`` into hands 1 to ``hands``, whose sizes differ by at most one.
 
-    The deal is pseudo-random but depends only on the keys and the seed, not on partitioning.
+    The deal is pseudo-random but depends only on the keys and the seed, not on partitioning. Rows that satisfy
+    ``first`` are dealt before the others, so they too are spread evenly.
     """
     key_list = ", ".join(keys)
-    blocks = rows.selectExpr("*", f"int(pmod(xxhash64({key_list}, {seed}), {_DEALING_BLOCKS})) AS block")
+    draw = f"xxhash64({key_list}, {seed})"
+    blocks = rows.selectExpr("*", f"int(pmod({draw}, {_DEALING_BLOCKS})) + IF({first}, 0, {_DEALING_BLOCKS}) AS block")
     sizes = dict(sorted(blocks.groupBy("block").count().collect()))
     offset = _per_block(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
-    rank = f"row_number() OVER (PARTITION BY block ORDER BY xxhash64({key_list}, {seed}), {key_list})"
+    rank = f"row_number() OVER (PARTITION BY block ORDER BY {draw}, {key_list})"
     return blocks.selectExpr(*rows.columns, f"int(({offset} + {rank} - 1) % {hands}) + 1 AS {into}")

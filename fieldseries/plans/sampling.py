@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite
 from fieldseries.operators.placement import broadcast_if_small
-from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
+from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, OBS_MONTH, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
 SAMPLED_PRODUCTS = ("surface_temperature", "reanalysis", "radar", "reflectance")
@@ -92,15 +92,15 @@ def site_months(cells: DataFrame) -> DataFrame:
     With the month in the join key, a cell shared by many sites is spread over many tasks, and a pixel meets
     only the sites that were running then.
     """
-    months = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS month"
+    months = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS obs_month"
     return broadcast_if_small(cells.selectExpr("*", months))
 
 
 def match_sites(pixels: DataFrame, months: DataFrame) -> DataFrame:
     """Join :func:`dated_pixels` to the sites in their cell whose period they fall in."""
-    matched = pixels.selectExpr("*", "trunc(obs_date, 'month') AS month").join(months, ["grid_id", "x", "y", "month"])
+    matched = pixels.selectExpr("*", OBS_MONTH).join(months, ["grid_id", "x", "y", "obs_month"])
     return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
-        "site_key.*", "* EXCEPT (site_key, grid_id, x, y, month)"
+        "site_key.*", "* EXCEPT (site_key, grid_id, x, y, obs_month)"
     )
 
 

@@ -20,6 +20,7 @@ MAX_CLOUDY_PCT = 80.0
 RECORD_STARTS = {"radar": date(2014, 10, 3), "reflectance": date(2017, 3, 28)}
 
 OBS_DATE = f"{epoch_ms_to_date('time_ms')} AS obs_date"
+OBS_MONTH = "trunc(obs_date, 'month') AS obs_month"
 
 # Interferometric wide swath with both polarisations, also when only one of them is wanted.
 _DUAL_POLARISED = """instrument_mode = 'IW'

@@ -21,6 +21,7 @@ TIME_COLUMN = "TIMESTAMP_START"
 
 # Jobs that need no account of a download's other files do not open them.
 METEO_FILES = f"*{METEO_SUFFIX}"
+
 # The header names that are read, by what they measure. A probe's suffix is one character, so SWC_10 is not.
 COLUMN_FAMILIES = {"time": TIME_COLUMN, "p": "P", "ta": "TA|TA_.", "swc": "SWC_.", "ts": "TS_."}
 
@@ -172,10 +173,8 @@ def tower_days(readings: DataFrame, drop_frozen: bool = True) -> DataFrame:
     totals = probe_day_totals(readings, (*TOWER, "file_path"))
     # Every valid line has a P field, so that column's days alone span the file.
     spanned = densify_daily(totals, [*TOWER, "file_path", "column_name"], only="column_name = 'P'")
-    probes = (
-        spanned.repartition("site_id", "obs_date")
-        .groupBy(*TOWER, "obs_date", "column_name")
-        .agg(*named(family=column_family("column_name"), total="sum(total)", readings="sum(readings)"))
+    probes = spanned.groupBy(*TOWER, "obs_date", "column_name").agg(
+        *named(family=column_family("column_name"), total="sum(total)", readings="sum(readings)")
     )
     means = {f: f"avg(try_divide(total, readings)) FILTER (WHERE family = '{f}')" for f in ("swc", "ts", "ta")}
     days = probes.groupBy("obs_date", *TOWER).agg(

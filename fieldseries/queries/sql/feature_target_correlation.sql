@@ -12,6 +12,7 @@ WITH lagged AS (
     FROM (SELECT unnest(['ts', 'ta', 'p', 'vv', 'vh', 'ndvi', 'ndwi']) AS feature)
 )
 SELECT feature, lag_days, count(seen) AS pairs,
-    if(min(seen) < max(seen) AND min(soil_moisture) < max(soil_moisture), corr(seen, soil_moisture), NULL) AS correlation
+    if(min(seen) < max(seen) AND min(soil_moisture) < max(soil_moisture), corr(seen, soil_moisture), NULL)
+        AS correlation
 FROM wanted LEFT JOIN paired USING (feature, lag_days)
 GROUP BY ALL

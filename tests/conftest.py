@@ -16,7 +16,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("fieldseries-tests", "local[*]", conf)
+    session = build_session("fieldseries-tests", "local[*, 2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

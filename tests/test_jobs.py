@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from math import nan
+from pathlib import Path
 
 import pytest
 
@@ -86,6 +87,11 @@ def test_bad_settings_are_refused_by_name(tmp_path, line):
         Settings.from_file(f"{folder}/s.toml")
 
 
+def test_the_example_settings_show_the_defaults():
+    example = Settings.from_file(Path(__file__).parent.parent / "settings.example.toml")
+    assert example == Settings(example.work_dir, station_dir=example.station_dir, scene_dir=example.scene_dir)
+
+
 def test_a_run_without_all_its_inputs_does_no_work(spark, tmp_path, tiny_tables):
     project = changed(project_on(spark, tmp_path, tiny_tables), scene_dir=None)
     with pytest.raises(ValueError, match="scene_dir"):
@@ -225,6 +231,13 @@ def test_images_are_loaded_once_even_if_they_come_in_parts(spark, tmp_path, caps
     assert "radar" in pruning and "2019" in pruning
 
 
+def test_a_scene_store_gives_the_same_features_as_the_export(spark, tmp_path, tiny_tables):
+    project, store = project_on(spark, tmp_path, tiny_tables), SceneStore(spark, str(tmp_path / "store"))
+    store.load(project.scenes())
+    from_export = run_stages(project, until="compile")
+    assert_same_rows(compile_features(changed(project, scene_dir=store.folder)), from_export)
+
+
 @pytest.mark.parametrize("failing_table", ["spans", "daily"])
 def test_late_readings_update_add_and_remove_days_despite_a_failure(spark, tmp_path, monkeypatch, failing_table):
     first = [reading(3, 0.25), reading(4, 0.25), reading(6, 9.0, "soil_temperature")]

@@ -97,6 +97,7 @@ def test_the_first_row_wins_even_if_it_is_empty(spark):
 
 
 def test_hands_are_even_and_do_not_depend_on_partitioning(spark):
-    deals = [tuples(deal_evenly(spark.range(3003, numPartitions=n), ["id"], 5, "hand")) for n in (1, 7)]
+    deals = [tuples(deal_evenly(spark.range(0, 3003, 1, n), ["id"], 5, "hand", first="id < 10")) for n in (1, 7)]
     assert deals[0] == deals[1]
     assert Counter(hand for _id, hand in deals[0]) == {1: 601, 2: 601, 3: 601, 4: 600, 5: 600}
+    assert set(Counter(hand for _id, hand in deals[0][:10]).values()) == {2}
