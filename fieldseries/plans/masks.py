@@ -9,6 +9,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
 from fieldseries.operators import bitmaps
 from fieldseries.operators.components import raster_patches
+from fieldseries.operators.placement import splittable
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, pair_optical_scenes
 from fieldseries.schemas import PIXEL, REFLECTANCE_BANDS
 
@@ -18,7 +19,6 @@ BLOCK = 5
 # The scene classification's code for water, which is dark without being in shadow.
 WATER_CLASS = 6
 
-OPTICAL_PRODUCTS = ("reflectance", "cloud_probability")
 MASK_BANDS = ("cloud", "dark", "shadow", "cloudmask")
 
 
@@ -66,31 +66,23 @@ class MaskRules:
 
 def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int) -> DataFrame:
     """Overlapping tiles of every usable image, with the planes present, dark, cloud and projected."""
-    archive = archive.only(OPTICAL_PRODUCTS)
-    words = bitmaps.pack(
-        archive.pixels,
-        dark=f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}",
-        cloud=f"{finite('probability')} > {double(rules.cloud_probability)}",
+    dark = f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}"
+    words = bitmaps.pack(archive.only(["reflectance"]).pixels, dark=dark)
+    cloudy = f"probability > {double(rules.cloud_probability)} AND {finite('probability')} IS NOT NULL"
+    clouds = bitmaps.pack(archive.only(["cloud_probability"]).pixels.where(cloudy)).withColumnsRenamed(
+        {"image_id": "probability_image_id", "present": "cloudy"}
     )
-    sources = pair_optical_scenes(archive.scenes, rules.max_cloudy_pct).selectExpr(
-        "image_id",
-        f"radians(90 - {finite('solar_azimuth')}) AS to_sun",
-        "explode(array(image_id, probability_image_id)) AS source_id",
-    )
-    # An image and its probability image meet in the same tile, so their pixels are never joined.
-    paired = words.withColumnRenamed("image_id", "source_id").join(sources, "source_id")
-    tiles = bitmaps.with_halo(paired, rules.reach, tile)
-    own = "source_id = image_id"
-    present = f"bit_or(IF({own}, present, 0L))"
-    merged = tiles.groupBy(*bitmaps.TILED_WORD_KEY).agg(
-        *named(
-            dark=f"bit_or(IF({own}, dark, 0L))",
-            cloud=f"bit_or(IF({own}, 0L, cloud)) & {present}",
-            to_sun="max(to_sun)",
-            present=present,
+    # Joining word by word costs nothing extra when many images share one large probability image.
+    paired = (
+        words.join(pair_optical_scenes(archive.scenes, rules.max_cloudy_pct), "image_id")
+        .join(splittable(clouds), ["probability_image_id", "word_x", "y"], "left")
+        .select(
+            *words.columns,
+            *named(cloud="coalesce(cloudy, 0L) & present", to_sun=f"radians(90 - {finite('solar_azimuth')})"),
         )
     )
-    return bitmaps.cast_blocks(merged, "cloud", BLOCK, "to_sun", rules.shadow_blocks, into="projected")
+    tiles = bitmaps.with_halo(paired, rules.reach, tile)
+    return bitmaps.cast_blocks(tiles, "cloud", BLOCK, "to_sun", rules.shadow_blocks, into="projected")
 
 
 def mask_words(archive: SceneArchive, rules: MaskRules = MaskRules(), tile: int = bitmaps.TILE) -> DataFrame:

@@ -42,6 +42,11 @@ def plan_of(capsys):
     return explain
 
 
+def bands_read(described: str) -> list[str]:
+    """The bands in each scan of the pixels."""
+    return re.findall(r"ReadSchema: struct<image_id:bigint,x:int,y:int,(.*)>", described)
+
+
 def test_an_acquisition_with_a_third_of_all_images_is_split_over_tasks(spark, plan_of):
     images = spark.range(60_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS image_id",
@@ -75,15 +80,14 @@ def test_readings_are_filtered_in_the_scan_and_reduced_before_their_first_shuffl
 
 
 def test_a_product_reads_only_its_own_bands(spark, small_tables, plan_of):
-    described = plan_of(remote.radar_series(spark, small_tables), "formatted")
-    assert re.findall(r"ReadSchema: struct<(image_id:bigint,x:.*)>", described) == [
-        "image_id:bigint,x:int,y:int,vv:double,vh:double"
-    ]
+    assert bands_read(plan_of(remote.radar_series(spark, small_tables), "formatted")) == ["vv:double,vh:double"]
 
 
-def test_the_mask_scans_the_pixels_once_and_shuffles_nothing_after_tiling(spark, small_tables, plan_of):
+def test_the_mask_reads_each_band_once_and_shuffles_nothing_after_tiling(spark, small_tables, plan_of):
     words = masks.mask_words(SceneArchive.read(spark, small_tables))
-    assert plan_of(words, "formatted").count("pixels.parquet") == 1
+    described = plan_of(words, "formatted")
+    assert bands_read(described) == ["b8:double,scl:int", "probability:double"]
+    assert "GreaterThan(probability,50.0)" in described
     assert "tile_x" in re.search(r"Exchange .*", plan_of(words)).group()
 
 
