@@ -1,5 +1,7 @@
 """Where rows are kept: checkpoints for reuse, measured broadcasts and partitioning for heavy steps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure the small side of a join, and mark it for broadcast only if it fits in ``max_bytes``.
+def row_bytes(columns: Sequence[str]) -> str:
+    """A generous measure of the memory that a row of these columns takes in a broadcast table."""
+    return f"({_ROW_OVERHEAD_BYTES + 8 * len(columns)}L + octet_length(string(struct({', '.join(columns)}))))"
+
+
+def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark the small side of a join for broadcast only if it fits in ``MAX_BROADCAST_BYTES``.
 
     Spark's own estimate of a derived table is a guess, and by the time adaptive execution knows better, the
     large side has been shuffled. A lookup that is too large gets a :func:`splittable` sort-merge join.
-    Measuring computes ``lookup``, so :func:`materialise` a costly one first.
+
+    Unless the caller knows a bound on its ``size`` in bytes, the lookup is measured. That computes it, so
+    :func:`materialise` a costly one first.
     """
-    row_bytes = f"{_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns)} + octet_length(string(struct(*)))"
-    [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return F.broadcast(lookup) if size <= max_bytes else splittable(lookup).hint("merge")
+    if size is None:
+        [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes(lookup.columns)}), 0)").collect()
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else splittable(lookup).hint("merge")
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from fieldseries.functions import named, units
 from fieldseries.operators import bitmaps
 from fieldseries.operators.series import calendar, densify_daily, dry_streak, first_per, interpolate_daily
+from fieldseries.plans.cells import site_cells
 from fieldseries.plans.masks import MaskRules, mask_words
-from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells, site_months
+from fieldseries.plans.sampling import dated_pixels
 from fieldseries.plans.scenes import SceneArchive, product_available, usable_scenes
 
 # The variables that each product yields, from its bands.
@@ -122,12 +123,12 @@ def _daily_samples(
 
     # The day's first image is chosen per cell, before the cell's values are handed to all the sites in it.
     cell, order = ["grid_id", "x", "y"], ["time_ms", "image_id"]
-    looks = convert_bands(dated_pixels(usable.around(cells)), [*cell, *order], variables)
+    looks = convert_bands(dated_pixels(cells.narrow(usable)), [*cell, *order], variables)
     looks = first_per(looks, [*cell, "product", "obs_date"], order)
     if rules.apply_mask and "reflectance" in products:
-        looks = _hide_masked(looks, mask_words(archive.around(cells, rules.mask.reach), rules.mask))
+        looks = _hide_masked(looks, mask_words(cells.narrow(archive, rules.mask.reach), rules.mask))
 
-    samples = match_sites(looks, site_months(cells)).where(product_available())
+    samples = cells.match(looks).where(product_available())
     if not rules.end_inclusive:
         samples = samples.where("obs_date < end_date")
     ends = sites.where("start_date <= end_date").selectExpr(*keys, "explode(array(start_date, end_date)) AS obs_date")

@@ -1,82 +1,17 @@
-"""Band values at sites.
+"""Band values at sites, which are rows as :mod:`fieldseries.plans.cells` describes them."""
 
-A site is a row with ``keys``, ``longitude``, ``latitude``, ``start_date`` and ``end_date``. Coordinates become
-cell numbers and periods become months, which turns a spatial and temporal range join into an equi-join.
-"""
-
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from fieldseries.functions import named
-from fieldseries.functions.numbers import double, finite
-from fieldseries.operators.placement import broadcast_if_small
-from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, OBS_MONTH, SceneArchive, product_available, usable_scenes
+from fieldseries.functions.numbers import finite
+from fieldseries.plans.cells import site_cells
+from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
 SAMPLED_PRODUCTS = ("surface_temperature", "reanalysis", "radar", "reflectance")
 
-# Up to this many grids, every site is placed on each of them. Beyond, sites are matched by footprint.
-MAX_INLINE_GRIDS = 64
-
-
-def site_cells(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
-    """The cell that holds each site on each grid, and those within ``radius_m`` of it, with the site's period."""
-    located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL")
-    # The keys travel in a struct, so they may share names with the columns of grids and pixels.
-    site_key = f"struct({', '.join(keys)}) AS site_key"
-    located = located.selectExpr(site_key, "longitude", "latitude", "start_date", "end_date")
-    cells = _with_grids(located, archive, radius_m)
-    x, y = "floor(try_divide(longitude - origin_lon, step_lon))", "floor(try_divide(latitude - origin_lat, step_lat))"
-    if radius_m:
-        reach = _cells_across(radius_m)
-        cells = (
-            cells.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dx")
-            .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dy")
-            .where(f"(dx * dx + dy * dy) * cell_m * cell_m <= {double(radius_m**2)}")
-        )
-        x, y = f"try_add({x}, dx)", f"try_add({y}, dy)"
-    return cells.selectExpr(
-        "site_key", "start_date", "end_date", "grid_id", f"try_cast({x} AS int) AS x", f"try_cast({y} AS int) AS y"
-    )
-
-
-def _cells_across(metres: float) -> str:
-    return f"coalesce(ceil(try_divide({double(metres)}, abs(cell_m))), 0)"
-
-
-def _with_grids(sites: DataFrame, archive: SceneArchive, radius_m: float) -> DataFrame:
-    """One row per site and grid that may have images there."""
-    grids = archive.grids.limit(MAX_INLINE_GRIDS + 1).collect()
-    if len(grids) <= MAX_INLINE_GRIDS:
-        listed = F.from_json(F.lit(json.dumps([grid.asDict() for grid in grids])), ArrayType(archive.grids.schema))
-        return sites.select("*", F.inline(listed))
-    in_degrees = sites.selectExpr("*", "floor(longitude) AS degree_lon", "floor(latitude) AS degree_lat")
-    return in_degrees.join(_footprints(archive, radius_m), ["degree_lon", "degree_lat"])
-
-
-def _footprints(archive: SceneArchive, radius_m: float) -> DataFrame:
-    """Each grid with every square of one degree that comes within ``radius_m`` of one of its images."""
-
-    def degrees(axis: str, angle: str) -> str:
-        margin = f"({_cells_across(radius_m)} + 1)"
-        edges = f"min_{axis} - {margin}", f"max_{axis} + 1 + {margin}"
-        low, high = (f"floor(origin_{angle} + ({edge}) * step_{angle})" for edge in edges)
-        return f"explode(sequence({low}, {high})) AS degree_{angle}"
-
-    return (
-        archive.pixels.groupBy("image_id")
-        .agg(*named(min_x="min(x)", max_x="max(x)", min_y="min(y)", max_y="max(y)"))
-        .join(archive.scenes.select("image_id", "grid_id"), "image_id")
-        .join(archive.grids, "grid_id")
-        .selectExpr("*", degrees("x", "lon"))
-        .selectExpr(*archive.grids.columns, "degree_lon", degrees("y", "lat"))
-        .distinct()
-    )
-
 
 def dated_pixels(archive: SceneArchive) -> DataFrame:
     """The pixels of the archive's images with product, grid and time. Bands that are not finite are null."""
@@ -86,27 +21,9 @@ def dated_pixels(archive: SceneArchive) -> DataFrame:
     return images.join(archive.pixels.selectExpr(*PIXEL, *bands), "image_id")
 
 
-def site_months(cells: DataFrame) -> DataFrame:
-    """Cut the periods of :func:`site_cells` into months, ready for :func:`match_sites`.
-
-    With the month in the join key, a cell shared by many sites is spread over many tasks, and a pixel meets
-    only the sites that were running then.
-    """
-    months = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS obs_month"
-    return broadcast_if_small(cells.selectExpr("*", months))
-
-
-def match_sites(pixels: DataFrame, months: DataFrame) -> DataFrame:
-    """Join :func:`dated_pixels` to the sites in their cell whose period they fall in."""
-    matched = pixels.selectExpr("*", OBS_MONTH).join(months, ["grid_id", "x", "y", "obs_month"])
-    return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
-        "site_key.*", "* EXCEPT (site_key, grid_id, x, y, obs_month)"
-    )
-
-
 def _samples(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
     cells = site_cells(sites, keys, archive, radius_m)
-    return match_sites(dated_pixels(archive.around(cells).without_repeats()), site_months(cells))
+    return cells.match(dated_pixels(cells.narrow(archive).without_repeats()))
 
 
 def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, scale_m: float = 0) -> DataFrame:
@@ -115,8 +32,8 @@ def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive
     With ``scale_m``, grids finer than that are first coarsened to it, though only near the sites.
     """
     if scale_m:
-        # No cell of a coarse cell is farther from the site's own than a diagonal of each kind of cell.
-        archive = archive.around(site_cells(sites, keys, archive, radius_m=3 * scale_m)).coarsened(scale_m)
+        # Three times the scale covers the whole coarse cell, wherever in it the site lies.
+        archive = site_cells(sites, keys, archive, radius_m=3 * scale_m).narrow(archive).coarsened(scale_m)
     return _samples(sites, keys, archive).drop("start_date", "end_date")
 
 

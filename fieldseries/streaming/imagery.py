@@ -9,7 +9,8 @@ from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in, on_dates_of
 from fieldseries.operators.placement import materialise, splittable
 from fieldseries.operators.summaries import band_values
-from fieldseries.plans.sampling import dated_pixels, match_sites, site_cells, site_months
+from fieldseries.plans.cells import site_cells
+from fieldseries.plans.sampling import dated_pixels
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, clear_enough
 from fieldseries.schemas import PIXEL_BANDS
 from fieldseries.sources.outputs import KeyedTable, Table, schema_of
@@ -51,16 +52,15 @@ def _pair(arrivals: DataFrame) -> DataFrame:
 
 def site_sample_stream(archive: SceneArchive, sites: DataFrame, keys: Sequence[str], folder: str) -> Stream:
     """Every band value at every site, from an archive whose ``pixels`` are a stream. Repeats are stored once."""
-    cells = materialise(site_cells(sites, keys, archive))
-    months, sample = site_months(cells), [*keys, "image_id"]
+    cells, sample = site_cells(sites, keys, archive), [*keys, "image_id"]
     values = "image_id bigint, band string, product string, obs_date date, band_value double"
     store = Table(sites.sparkSession, f"{folder}/samples", f"{schema_of(sites.select(*keys))}, {values}")
 
     def apply(batch: DataFrame, label: str) -> None:
-        samples = match_sites(dated_pixels(replace(archive, pixels=batch).without_repeats()), months)
+        samples = cells.match(dated_pixels(cells.narrow(replace(archive, pixels=batch)).without_repeats()))
         if store.commits():
             samples = materialise(samples)
             samples = samples.join(on_dates_of(store.read(), samples).hint("merge"), sample, "left_anti")
         store.append(band_values(samples, [*sample, "product", "obs_date"], PIXEL_BANDS), label)
 
-    return Stream(archive.around(cells).pixels, folder, store, apply)
+    return Stream(archive.pixels, folder, store, apply)

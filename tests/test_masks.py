@@ -9,9 +9,10 @@ import pytest
 from fieldseries.operators import bitmaps
 from fieldseries.operators.components import connected_components, raster_patches
 from fieldseries.plans import masks, rasters, scenes
+from fieldseries.plans.cells import site_cells
 from fieldseries.plans.masks import MaskRules
 from fieldseries.sources.tables import small_table
-from tests.building import archive, pixel, scene, table, tuples
+from tests.building import archive, pixel, scene, station, table, tuples
 
 
 def optical(spark, cells: dict[tuple[int, int], dict], azimuth: float | None = 180.0):
@@ -124,7 +125,8 @@ def test_the_mask_matches_a_cell_by_cell_computation_however_it_is_tiled(spark,
 def test_pruning_to_the_surroundings_of_cells_leaves_their_mask_alone(spark):
     cells, rules = cloudy_landscape(seed=3), MaskRules(shadow_distance_m=300)
     wanted = [(x, x // 7) for x in range(-70, 71)]
-    near = optical(spark, cells, 170.0).around(small_table(spark, wanted, "x int, y int"), rules.reach)
+    sites, image = table(spark, "stations", [station(str(x), x, y) for x, y in wanted]), optical(spark, cells, 170.0)
+    near = site_cells(sites, ["site"], image).narrow(image, rules.reach)
     found = tuples(masks.cloud_mask(near, rules, bands=()))
     assert len(found) < len(cells)
     assert {row for row in mask_by_hand(cells, 170.0, rules) if row[1:3] in wanted} <= set(found)

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from fieldseries.operators.placement import broadcast_if_small
+from fieldseries.operators import placement
 from fieldseries.sources import files
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import small_table
@@ -85,9 +85,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(("max_bytes", "strategy"), [(1 << 20, "BroadcastHashJoin"), (1 << 10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_if_it_fits(spark, capsys, max_bytes, strategy):
+def test_a_lookup_is_broadcast_only_if_it_fits(spark, capsys, monkeypatch, max_bytes, strategy):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", max_bytes)
     lookup = spark.range(1).selectExpr("explode(sequence(0L, 999L)) AS id")
-    joined = spark.range(5000).join(broadcast_if_small(lookup, max_bytes), "id")
+    joined = spark.range(5000).join(placement.broadcast_if_small(lookup), "id")
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert joined.count() == 1000

@@ -6,7 +6,7 @@ from math import inf, nan
 
 import pytest
 
-from fieldseries.plans import features, points, remote, sampling
+from fieldseries.plans import cells, features, points, remote, sampling
 from fieldseries.plans.remote import RemoteRules
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.schemas import STATION
@@ -43,7 +43,7 @@ def test_a_buffer_is_a_disc_and_needs_no_centre(spark):
 def test_matching_by_footprint_gives_the_same_samples(spark, small_tables, monkeypatch):
     inputs = read_table(spark, small_tables, "stations"), STATION, SceneArchive.read(spark, small_tables)
     expected = sampling.sample_buffers(*inputs)
-    monkeypatch.setattr(sampling, "MAX_INLINE_GRIDS", 1)
+    monkeypatch.setattr(cells, "MAX_INLINE_GRIDS", 1)
     assert_same_rows(sampling.sample_buffers(*inputs), expected)
 
 

@@ -2,15 +2,16 @@
 
 import re
 from contextlib import contextmanager
-from functools import partial
 
 import pytest
 
 from fieldseries.operators import placement
 from fieldseries.plans import masks, network, scenes
+from fieldseries.plans.cells import site_cells
 from fieldseries.plans.scenes import SceneArchive
-from fieldseries.queries import plain_sql, points, remote
+from fieldseries.queries import features, plain_sql, points, remote
 from fieldseries.sources.tables import read_table
+from tests.building import GRID, station, table
 from tests.comparing import assert_same_rows, run_sql
 
 # No broadcasts, and partitions count as hot from a few kilobytes.
@@ -64,10 +65,12 @@ def test_an_acquisition_with_a_third_of_all_images_is_split_over_tasks(spark, pl
 
 
 def test_a_hot_cell_is_split_when_the_sites_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(scenes, "broadcast_if_small", partial(placement.broadcast_if_small, max_bytes=0))
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
     pixels = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id)", "int(id * sign(id % 3)) AS x", "x AS y")
+    archive = SceneArchive(table(spark, "grids", [GRID]), table(spark, "scenes", []), pixels)
+    sites = table(spark, "stations", [station(str(at), at, at) for at in range(3)])
     with configured(spark, AS_IF_LARGE):
-        near = SceneArchive(None, None, pixels).around(spark.range(3).selectExpr("id AS x", "id AS y")).pixels
+        near = site_cells(sites, ["site"], archive).narrow(archive).pixels
         assert near.toArrow().num_rows == 20_002
         assert "skew=true" in plan_of(near)
 
@@ -79,8 +82,17 @@ def test_readings_are_filtered_in_the_scan_and_reduced_before_their_first_shuffl
     assert "partial_sum" in plan_of(days).rsplit("Exchange", 1)[1]
 
 
-def test_a_product_reads_only_its_own_bands(spark, small_tables, plan_of):
-    assert bands_read(plan_of(remote.radar_series(spark, small_tables), "formatted")) == ["vv:double,vh:double"]
+def test_sampling_reads_only_the_needed_bands_within_the_bounds_of_the_sites(spark, small_tables, plan_of):
+    described = plan_of(remote.radar_series(spark, small_tables), "formatted")
+    assert bands_read(described) == ["vv:double,vh:double"]
+    assert "GreaterThanOrEqual(x," in described
+
+
+def test_features_are_the_same_when_nothing_can_be_broadcast(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
+    with configured(spark, AS_IF_LARGE):
+        compiled = features.compile_tower_features(spark, small_tables)
+    assert_same_rows(compiled, run_sql(plain_sql("tower_features"), small_tables))
 
 
 def test_the_mask_reads_each_band_once_and_shuffles_nothing_after_tiling(spark, small_tables, plan_of):
