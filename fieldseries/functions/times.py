@@ -27,5 +27,5 @@ def parse_day_first_date(text: str) -> str:
 
 def _parse(text: str, pattern: str, iso_form: str, data_type: str) -> str:
     """Rewrite to ISO and cast. Spark's pattern parser raises on near misses instead of giving null."""
-    whole = rf"regexp_substr({text}, r'\A{pattern}\z')"
-    return f"try_cast(regexp_replace({whole}, r'{pattern}', '{iso_form}') AS {data_type})"
+    # Other text matches the second branch, whose empty groups leave nothing that casts.
+    return rf"try_cast(regexp_replace({text}, r'(?s)\A(?:{pattern}|.*)\z', '{iso_form}') AS {data_type})"

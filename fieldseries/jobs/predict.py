@@ -9,20 +9,15 @@ from fieldseries.model.maps import moisture_maps
 from fieldseries.model.network import Model
 from fieldseries.model.scoring import score_sequences
 from fieldseries.model.weights import load_latest
-from fieldseries.plans.panel import SCALER_SCHEMA, Scaler
+from fieldseries.plans.panel import Scaler
 from fieldseries.plans.scenes import OBS_MONTH
-from fieldseries.schemas import TABLES
-from fieldseries.sources.outputs import Table
 
 
 def trained_model(project: Project) -> tuple[Scaler, Model]:
     """The scaler and the final model that the training job last wrote with these settings."""
     if estimates_table(project).labels()[-1:] != [estimates_label(project)]:
         raise FileNotFoundError(f"no model with these settings is trained in {project.path(project.modelled)}")
-    scaler, weights = (
-        Table(project.spark, project.path(f"{project.modelled}/{name}"), schema).read()
-        for name, schema in (("scaler", SCALER_SCHEMA), ("weights", TABLES["model_weights"]))
-    )
+    scaler, weights = (project.published(f"{project.modelled}/{name}") for name in ("scaler", "weights"))
     statistics = {row.feature: row for row in scaler.collect()}
     _, model = load_latest(weights, project.settings.recipe.network)
     return Scaler(tuple(statistics[variable] for variable in project.settings.variables)), model

@@ -58,6 +58,13 @@ class Project:
         period = () if sites is None else sites.selectExpr("min(start_date)", "max(end_date)").first()
         return store.read(*period) if all(period) else store.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The current rows of an output written by :meth:`publish`, such as ``network/errors``."""
+        folders = Table(self.spark, self.path(name), schema="").folders()
+        if not folders:
+            raise FileNotFoundError(f"nothing is written yet in {self.path(name)}")
+        return self.spark.read.parquet(*folders)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet output ``name`` by ``rows`` and return them as read back."""
         return Table.like(rows, self.path(name), partition_by=tuple(partition_by)).replace(rows)

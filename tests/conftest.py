@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fieldseries.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,9 @@ def tiny_tables() -> str:
 def small_tables() -> str:
     """A few dozen stations and sites, with most kinds of dirt."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    """Tables that the tests build themselves."""
+    return write_odd_tables(spark, str(tmp_path_factory.mktemp("odd")))

@@ -46,10 +46,6 @@ def changed(project: Project, **settings) -> Project:
     return Project(project.spark, replace(project.settings, **settings))
 
 
-def published(project: Project, name: str):
-    return project.spark.read.parquet(project.path(name))
-
-
 def write_csv(rows, path) -> str:
     rows.write.options(**WRITE_OPTIONS["csv"]).csv(str(path))
     return str(path)
@@ -110,13 +106,14 @@ def test_a_tower_download_is_harmonised_from_the_command_line(spark, tmp_path):
     project = Project(spark, Settings.from_file(settings_file))
     assert tuples(project.catalog.read()) == [("A", 'Bog, "old" ', 1, 2, day(1), day(2), 2)]
     assert spark.read.text(project.daily.folders()).first().value == "obs_date,site_id,site,swc,ts,ta,p"
-    assert tuples(published(project, "towers/rejected_files"), "status") == [("ignored",), ("no_site",)]
-    assert tuples(published(project, "towers/rejected_lines"), "line_no", "line_text") == [(3, "broken")]
-    assert published(project, "towers/climate_series").count() == 2
+    assert tuples(project.published("towers/rejected_files"), "status") == [("ignored",), ("no_site",)]
+    assert tuples(project.published("towers/rejected_lines"), "line_no", "line_text") == [(3, "broken")]
+    assert project.published("towers/climate_series").count() == 2
 
     write_files(tmp_path / "download", {"2019/A/T_A_METEO_01.csv": "SWC_1,P,TIMESTAMP_START\n40,2,201901050000\n"})
     assert tuples(harmonise(project), "obs_date", "swc", "p") == [(day(5), 40, 2)]
     assert tuples(project.catalog.read(), "start_date", "day_rows") == [(day(5), 1)]
+    assert project.published("towers/rejected_lines").isEmpty()
 
 
 def test_networks_and_depths_are_chosen_by_the_settings(spark, tmp_path):
@@ -127,7 +124,7 @@ def test_networks_and_depths_are_chosen_by_the_settings(spark, tmp_path):
     settings = Settings(str(tmp_path), station_dir=str(tmp_path), networks=("N",), depth_range=(0.1, 0.3))
     project = Project(spark, settings)
     assert tuples(harmonise(project), "network", "swc") == [("N", 50)]
-    assert tuples(published(project, "network/rejected_stations"), "site", "reason") == [("B", "no_daily_rows")]
+    assert tuples(project.published("network/rejected_stations"), "site", "reason") == [("B", "no_daily_rows")]
 
 
 def test_a_sensor_download_is_harmonised_for_the_chosen_sites(spark, tmp_path):
@@ -144,7 +141,7 @@ def test_a_sensor_download_is_harmonised_for_the_chosen_sites(spark, tmp_path):
     project = Project(spark, Settings(str(tmp_path), station_dir=download, station_format="stm", sites=("A", "C")))
     assert tuples(harmonise(project)) == [(day(1), "N", "A", 25, None), (day(2), "N", "A", None, -1.5)]
     assert tuples(project.catalog.read()) == [("N", "A", 41.5, -5.25, day(1), day(2), 2)]
-    assert tuples(published(project, "network/rejected_lines"), "reason") == [("bad_header",), ("bad_timestamp",)]
+    assert tuples(project.published("network/rejected_lines"), "reason") == [("bad_header",), ("bad_timestamp",)]
 
 
 def test_backfilling_in_any_order_fetches_each_variable_once(spark, tmp_path, tiny_tables, monkeypatch):
@@ -193,11 +190,11 @@ def test_training_on_a_panel_file_writes_all_that_is_needed_to_use_the_model(spa
     project = Project(spark, Settings(str(tmp_path), **files, calendar=CALENDAR, recipe=QUICK))
     days = train(project).toPandas()
     assert set(days.site) == {"s0", "s1"}
-    errors = dict(tuples(published(project, "panel/errors"), "split", "mae"))
+    errors = dict(tuples(project.published("panel/errors"), "split", "mae"))
     assert errors == pytest.approx((days.prediction - days.target).abs().groupby(days.split).mean().to_dict())
-    history = tuples(published(project, "panel/history"), "epoch_no", "validation_mae")
+    history = tuples(project.published("panel/history"), "epoch_no", "validation_mae")
     assert history[-1] == pytest.approx((QUICK.epochs, errors["validation"]))
-    assert tuples(published(project, "panel/rejected_sites"), "site", "reason") == [("s99", "unknown_site")]
+    assert tuples(project.published("panel/rejected_sites"), "site", "reason") == [("s99", "unknown_site")]
     assert trained_model(project)[0].features == FEATURES
 
 

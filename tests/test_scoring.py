@@ -32,7 +32,7 @@ def errors(days: pd.DataFrame, matrices: dict) -> pd.DataFrame:
 
 def standardised(days: pd.DataFrame, folder: str) -> pd.DataFrame:
     scaler = frame("scaler_statistics", folder).set_index("feature")
-    return days.assign(**((days[INPUTS] - scaler.mean_value) / scaler.std_value).fillna(0))
+    return days.assign(**((days[INPUTS] - scaler.mean_value) / scaler.std_value.replace(0, np.nan)).fillna(0))
 
 
 def assert_close(actual, expected: pd.DataFrame, *keys: str) -> None:
@@ -42,8 +42,8 @@ def assert_close(actual, expected: pd.DataFrame, *keys: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def weights(small_tables) -> pd.DataFrame:
-    return pd.read_parquet(f"{small_tables}/model_weights.parquet")
+def weights(odd_tables) -> pd.DataFrame:
+    return pd.read_parquet(f"{odd_tables}/model_weights.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -52,25 +52,25 @@ def latest(weights) -> dict:
 
 
 @pytest.fixture(scope="module")
-def scored(small_tables, latest) -> pd.DataFrame:
-    return errors(frame("prepared_days", small_tables), latest)
+def scored(odd_tables, latest) -> pd.DataFrame:
+    return errors(frame("prepared_days", odd_tables), latest)
 
 
-def test_predictions(spark, small_tables, scored):
-    assert_close(models.score_sequences(spark, small_tables), scored, "site", "obs_date")
+def test_predictions(spark, odd_tables, scored):
+    assert_close(models.score_sequences(spark, odd_tables), scored, "site", "obs_date")
 
 
-def test_errors_by_split(spark, small_tables, scored, latest):
+def test_errors_by_split(spark, odd_tables, scored, latest):
     seen = scored[scored.observed].groupby("split").error
     expected = seen.agg(observed_days="size", mae=lambda e: e.abs().mean(), mse=lambda e: (e**2).mean())
     expected["mae_pct"] = (100 * expected.mae).round(2)
     squares = sum((latest[layer, "recurrent"] ** 2).sum() for layer in ("lstm1", "lstm2"))
     expected["loss"] = expected.mae + 1e-4 * squares
     expected["legacy_mae"] = scored.error.abs().groupby(scored.split).mean()
-    assert_close(models.evaluate_predictions(spark, small_tables), expected.reset_index(), "split")
+    assert_close(models.evaluate_predictions(spark, odd_tables), expected.reset_index(), "split")
 
 
-def test_errors_by_site(spark, small_tables, scored):
+def test_errors_by_site(spark, odd_tables, scored):
     sites = scored[scored.observed].groupby(["site", "split"])
     expected = sites.error.agg(
         observed_days="size",
@@ -79,46 +79,45 @@ def test_errors_by_site(spark, small_tables, scored):
         rmse=lambda e: (e**2).mean() ** 0.5,
         unbiased_rmse=lambda e: e.std(ddof=0),
     )
-    expected["correlation"] = [own.prediction.corr(own.target) for _, own in sites]
-    assert_close(models.site_skill_scores(spark, small_tables), expected.reset_index(), "site")
+    expected["correlation"] = [own.prediction.corr(own.target, min_periods=2) for _, own in sites]
+    assert_close(models.site_skill_scores(spark, odd_tables), expected.reset_index(), "site")
 
 
-def test_errors_by_epoch(spark, tiny_tables):
-    days, weights = frame("prepared_days", tiny_tables), pd.read_parquet(f"{tiny_tables}/model_weights.parquet")
+def test_errors_by_epoch(spark, odd_tables, scored, weights):
     curve = []
     for epoch_no in sorted(set(weights.epoch_no)):
-        seen = errors(days, stored_matrices(weights, epoch_no)).query("observed")
+        seen = errors(scored, stored_matrices(weights, epoch_no)).query("observed")
         curve.append({"epoch_no": epoch_no, **seen.error.abs().groupby(seen.split + "_mae").mean()})
     expected = pd.DataFrame(curve).eval("best = validation_mae == validation_mae.min()")
-    assert_close(models.learning_curve(spark, tiny_tables), expected, "epoch_no")
+    assert_close(models.learning_curve(spark, odd_tables), expected, "epoch_no")
 
 
-def test_errors_without_each_feature(spark, small_tables, scored, latest):
+def test_errors_without_each_feature(spark, odd_tables, scored, latest):
     held_out, rows = scored[scored.split != "train"], []
     for feature in "none", *FEATURES:
         seen = errors(held_out.assign(**{feature: 0.0}), latest).query("observed")
         rows.append({"removed_feature": feature, "observed_days": len(seen), "mae": seen.error.abs().mean()})
     expected = pd.DataFrame(rows).assign(mae_ratio=lambda table: table.mae / table.mae[0])
-    assert_close(models.feature_ablation(spark, small_tables), expected, "removed_feature")
+    assert_close(models.feature_ablation(spark, odd_tables), expected, "removed_feature")
 
 
-def test_gaps_are_filled_from_the_features_of_unlabelled_days(spark, small_tables, scored, latest):
-    days = scored[["site", "obs_date"]].merge(frame("clean_panel", small_tables), how="left")
-    expected = with_predictions(standardised(days, small_tables), latest).dropna(subset="row_id")
+def test_gaps_are_filled_from_the_features_of_unlabelled_days(spark, odd_tables, scored, latest):
+    days = scored[["site", "obs_date"]].merge(frame("clean_panel", odd_tables), how="left")
+    expected = with_predictions(standardised(days, odd_tables), latest).dropna(subset="row_id")
     expected = expected.assign(estimated=expected.soil_moisture.isna()).fillna({"soil_moisture": expected.prediction})
-    assert_close(models.fill_moisture_gaps(spark, small_tables), expected, "site", "obs_date")
+    assert_close(models.fill_moisture_gaps(spark, odd_tables), expected, "site", "obs_date")
 
 
-def test_maps_treat_every_imaged_block_as_a_station(spark, small_tables, latest):
+def test_maps_treat_every_imaged_block_as_a_station(spark, odd_tables, latest):
     statement = with_steps("-- uses: imaged_blocks as places, place_features\nFROM place_features NATURAL JOIN places")
-    days = run_sql(statement, small_tables).to_pandas()
+    days = run_sql(statement, odd_tables).to_pandas()
     days["known_features"] = days[INPUTS].count(axis=1)
-    expected = with_predictions(standardised(days, small_tables), latest)
-    assert_close(models.map_soil_moisture(spark, small_tables), expected, "grid_id", "block_x", "block_y", "obs_date")
+    expected = with_predictions(standardised(days, odd_tables), latest)
+    assert_close(models.map_soil_moisture(spark, odd_tables), expected, "grid_id", "block_x", "block_y", "obs_date")
 
 
-def test_weights_survive_loading_and_saving(spark, small_tables):
-    stored = read_table(spark, small_tables, "model_weights")
+def test_weights_survive_loading_and_saving(spark, odd_tables):
+    stored = read_table(spark, odd_tables, "model_weights")
     assert_same_rows(weights_table(spark, dict(load_models(stored, page=7))), stored)
 
 
