@@ -18,9 +18,8 @@ def trained_model(project: Project) -> tuple[Scaler, Model]:
     if estimates_table(project).labels()[-1:] != [estimates_label(project)]:
         raise FileNotFoundError(f"no model with these settings is trained in {project.path(project.modelled)}")
     scaler, weights = (project.published(f"{project.modelled}/{name}") for name in ("scaler", "weights"))
-    statistics = {row.feature: row for row in scaler.collect()}
     _, model = load_latest(weights, project.settings.recipe.network)
-    return Scaler(tuple(statistics[variable] for variable in project.settings.variables)), model
+    return Scaler.from_rows(scaler.collect(), project.settings.variables), model
 
 
 def write_predictions(project: Project, dataset: Dataset, model: Model) -> DataFrame:

@@ -6,7 +6,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import double, floor_div
 from fieldseries.model.network import Model
 from fieldseries.model.scoring import estimate_rows
-from fieldseries.operators.placement import materialise
+from fieldseries.operators.placement import broadcast_if_small, materialise
 from fieldseries.plans.masks import BLOCK
 from fieldseries.plans.panel import LABEL, Scaler
 from fieldseries.plans.remote import RemoteRules, remote_features
@@ -20,9 +20,10 @@ def imaged_blocks(archive: SceneArchive, max_cloudy_pct: float = MAX_CLOUDY_PCT)
     blocks = archive.only(["reflectance"]).pixels.select(
         "image_id", *named(block_x=floor_div("x", BLOCK), block_y=floor_div("y", BLOCK))
     )
+    images = pair_optical_scenes(archive.scenes, max_cloudy_pct).select("image_id", "grid_id", "obs_date")
     periods = (
         blocks.distinct()
-        .join(pair_optical_scenes(archive.scenes, max_cloudy_pct), "image_id")
+        .join(broadcast_if_small(images), "image_id")
         .groupBy(*LOCATION)
         .agg(*named(start_date="min(obs_date)", end_date="max(obs_date)"))
     )

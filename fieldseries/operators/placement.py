@@ -1,6 +1,7 @@
 """Where rows are kept: checkpoints for reuse, measured broadcasts and partitioning for heavy steps."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +24,24 @@ def row_bytes(columns: Sequence[str]) -> str:
     return f"({_ROW_OVERHEAD_BYTES + 8 * len(columns)}L + octet_length(string(struct({', '.join(columns)}))))"
 
 
-def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark the small side of a join for broadcast only if it fits in ``MAX_BROADCAST_BYTES``.
+def is_small(lookup: DataFrame, at_most: float = inf) -> bool:
+    """Whether a table fits in ``MAX_BROADCAST_BYTES``.
 
-    Spark's own estimate of a derived table is a guess, and by the time adaptive execution knows better, the
-    large side has been shuffled. A lookup that is too large gets a :func:`splittable` sort-merge join.
-
-    Unless the caller knows a bound on its ``size`` in bytes, the lookup is measured. That computes it, so
+    Unless the caller's bound ``at_most`` settles that, the table is measured. Measuring computes it, so
     :func:`materialise` a costly one first.
     """
-    if size is None:
-        [(size,)] = lookup.selectExpr(f"coalesce(sum({row_bytes(lookup.columns)}), 0)").collect()
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else splittable(lookup).hint("merge")
+    if at_most > MAX_BROADCAST_BYTES:
+        [(at_most,)] = lookup.selectExpr(f"coalesce(sum({row_bytes(lookup.columns)}), 0)").collect()
+    return at_most <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame, at_most: float = inf) -> DataFrame:
+    """Mark a join's lookup side for broadcast if it :func:`is_small`, else for a :func:`splittable` merge join.
+
+    Spark's own estimate of a derived table is a guess, and by the time adaptive execution knows better, the
+    large side has been shuffled.
+    """
+    return F.broadcast(lookup) if is_small(lookup, at_most) else splittable(lookup).hint("merge")
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

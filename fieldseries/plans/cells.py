@@ -15,14 +15,12 @@ from pyspark.sql.types import ArrayType
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
-from fieldseries.operators.placement import broadcast_if_small, row_bytes
+from fieldseries.operators.placement import broadcast_if_small, is_small, row_bytes, splittable
 from fieldseries.plans.scenes import OBS_MONTH, SceneArchive
 
 # Up to this many grids are written into the plan as literals. Beyond, sites are matched with grids by a join.
 MAX_INLINE_GRIDS = 64
 
-_MONTHS = "sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)"
-
 
 @dataclass(frozen=True)
 class SiteCells:
@@ -36,15 +34,17 @@ class SiteCells:
         extents = self.rows.rollup("grid_id").agg(
             *named(min_x="min(x)", max_x="max(x)", min_y="min(y)", max_y="max(y)"),
             *named(cell_bytes=f"sum({row_bytes(['x', 'y'])})"),
-            *named(month_bytes=f"sum({row_bytes(self.rows.columns)} * size({_MONTHS}))"),
+            *named(month_bytes=f"sum({row_bytes(self.rows.columns)} * (datediff(end_date, start_date) div 28 + 2))"),
         )
         found = extents.orderBy("grid_id").limit(MAX_INLINE_GRIDS + 2).collect() or [Row(cell_bytes=0, month_bytes=0)]
         return found if len(found) <= MAX_INLINE_GRIDS + 1 else found[:1]
 
     def narrow(self, archive: SceneArchive, reach: int = 0) -> SceneArchive:
-        """Drop, ahead of any shuffle, pixels far from all cells. Those within ``reach`` cells of one all stay.
+        """Drop pixels that are far from all cells. Those within ``reach`` cells of one all stay.
 
         The cells' bounding boxes go into the scan, so a regional network skips most of a global archive unread.
+        Surroundings too many to broadcast cover so much ground that a shuffle would cost more than it saves, so
+        then only the boxes apply.
         """
         boxes = " OR ".join(
             f"(x BETWEEN {box.min_x - reach} AND {box.max_x + reach}"
@@ -59,9 +59,13 @@ class SiteCells:
             return f"explode(sequence({low}, {high})) AS square_{axis}"
 
         wanted = self.rows.selectExpr(squares("x"), "y").selectExpr("square_x", squares("y")).distinct()
-        wanted = broadcast_if_small(wanted, self._extents[0].cell_bytes * (4 if reach else 1))
         inside = F.expr(f"square_x = {floor_div('x', side)} AND square_y = {floor_div('y', side)}")
-        return replace(archive, pixels=archive.pixels.where(boxes or "true").join(wanted, inside, "left_semi"))
+        pixels = archive.pixels.where(boxes or "true")
+        if is_small(wanted, at_most=4 * self._extents[0].cell_bytes):
+            pixels = pixels.join(F.broadcast(wanted), inside, "left_semi")
+        elif not reach:
+            pixels = pixels.join(splittable(wanted).hint("merge"), inside, "left_semi")
+        return replace(archive, pixels=pixels)
 
     def match(self, pixels: DataFrame) -> DataFrame:
         """Join pixels with ``grid_id`` and ``obs_date`` to the sites in their cell whose period they fall in.
@@ -69,8 +73,8 @@ class SiteCells:
         With the month in the join key, a cell shared by many sites is spread over many tasks, and a pixel meets
         only the sites that were running then.
         """
-        months = self.rows.selectExpr("*", f"explode({_MONTHS}) AS obs_month")
-        months = broadcast_if_small(months, self._extents[0].month_bytes)
+        each_month = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS obs_month"
+        months = broadcast_if_small(self.rows.selectExpr("*", each_month), at_most=self._extents[0].month_bytes)
         matched = pixels.selectExpr("*", OBS_MONTH).join(months, ["grid_id", "x", "y", "obs_month"])
         return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
             "site_key.*", "* EXCEPT (site_key, grid_id, x, y, obs_month)"
@@ -86,7 +90,7 @@ def site_cells(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, rad
     cells = _with_grids(located, archive, radius_m)
     x, y = "floor(try_divide(longitude - origin_lon, step_lon))", "floor(try_divide(latitude - origin_lat, step_lat))"
     if radius_m:
-        reach = _cells_across(radius_m)
+        reach = cells_across(radius_m)
         cells = (
             cells.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dx")
             .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dy")
@@ -97,7 +101,8 @@ def site_cells(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, rad
     return SiteCells(cells.selectExpr("site_key", "start_date", "end_date", "grid_id", *numbers).dropna())
 
 
-def _cells_across(metres: float) -> str:
+def cells_across(metres: float) -> str:
+    """How many of a grid's cells it takes to cover a distance."""
     return f"coalesce(ceil(try_divide({double(metres)}, abs(cell_m))), 0)"
 
 
@@ -115,7 +120,7 @@ def _footprints(archive: SceneArchive, radius_m: float) -> DataFrame:
     """Each grid with every square of one degree that comes within ``radius_m`` of one of its images."""
 
     def degrees(axis: str, angle: str) -> str:
-        margin = f"({_cells_across(radius_m)} + 1)"
+        margin = f"({cells_across(radius_m)} + 1)"
         edges = f"min_{axis} - {margin}", f"max_{axis} + 1 + {margin}"
         low, high = (f"floor(origin_{angle} + ({edge}) * step_{angle})" for edge in edges)
         return f"explode(sequence({low}, {high})) AS degree_{angle}"

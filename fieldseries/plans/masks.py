@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
 from fieldseries.operators import bitmaps
 from fieldseries.operators.components import raster_patches
-from fieldseries.operators.placement import splittable
+from fieldseries.operators.placement import is_small, splittable
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, pair_optical_scenes
 from fieldseries.schemas import PIXEL, REFLECTANCE_BANDS
 
@@ -24,7 +25,7 @@ MASK_BANDS = ("cloud", "dark", "shadow", "cloudmask")
 
 @dataclass(frozen=True)
 class MaskRules:
-    """What counts as cloud and shadow. Distances are rounded down to whole cells or blocks.
+    """What counts as cloud and shadow. Distances count in whole cells or blocks.
 
     Attributes:
         max_cloudy_pct: Images cloudier than this by their provider's figure are not used at all.
@@ -45,6 +46,8 @@ class MaskRules:
     def __post_init__(self) -> None:
         if min(self.shadow_distance_m, self.speck_radius_m, self.margin_m) < 0:
             raise ValueError("mask distances must not be negative")
+        if max(self.speck_cells, self.margin_cells) > bitmaps.WORD:
+            raise ValueError(f"speck_radius_m and margin_m can be at most {bitmaps.WORD * CELL_M}")
 
     @property
     def shadow_blocks(self) -> int:
@@ -64,24 +67,33 @@ class MaskRules:
         return self.margin_cells + self.speck_cells + (self.shadow_blocks + 1) * BLOCK - 1
 
 
-def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int) -> DataFrame:
-    """Overlapping tiles of every usable image, with the planes present, dark, cloud and projected."""
-    dark = f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}"
-    words = bitmaps.pack(archive.only(["reflectance"]).pixels, dark=dark)
+def _flagged_words(archive: SceneArchive, rules: MaskRules) -> DataFrame:
+    """Every usable image as words with the planes present, dark and cloud, and the angle ``to_sun``."""
+    pairs = pair_optical_scenes(archive.scenes, rules.max_cloudy_pct).selectExpr(
+        "image_id", "probability_image_id", f"radians(90 - {finite('solar_azimuth')}) AS to_sun"
+    )
+    # Pixels are never shuffled to meet their image. Unless a broadcast can select them, all are packed first.
+    optical = archive.only(["reflectance"]).pixels
+    if is_small(pairs):
+        pairs = F.broadcast(pairs)
+        optical = optical.join(pairs, "image_id", "left_semi")
+    words = bitmaps.pack(optical, dark=f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}")
+
     cloudy = f"probability > {double(rules.cloud_probability)} AND {finite('probability')} IS NOT NULL"
     clouds = bitmaps.pack(archive.only(["cloud_probability"]).pixels.where(cloudy)).withColumnsRenamed(
         {"image_id": "probability_image_id", "present": "cloudy"}
     )
     # Joining word by word costs nothing extra when many images share one large probability image.
-    paired = (
-        words.join(pair_optical_scenes(archive.scenes, rules.max_cloudy_pct), "image_id")
-        .join(splittable(clouds), ["probability_image_id", "word_x", "y"], "left")
-        .select(
-            *words.columns,
-            *named(cloud="coalesce(cloudy, 0L) & present", to_sun=f"radians(90 - {finite('solar_azimuth')})"),
-        )
+    return (
+        words.join(pairs, "image_id")
+        .join(splittable(clouds).hint("merge"), ["probability_image_id", "word_x", "y"], "left")
+        .selectExpr(*words.columns, "coalesce(cloudy, 0L) & present AS cloud", "to_sun")
     )
-    tiles = bitmaps.with_halo(paired, rules.reach, tile)
+
+
+def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int) -> DataFrame:
+    """:func:`_flagged_words` in overlapping tiles, with the plane of cells that a cloud can shade."""
+    tiles = bitmaps.with_halo(_flagged_words(archive, rules), rules.reach, tile)
     return bitmaps.cast_blocks(tiles, "cloud", BLOCK, "to_sun", rules.shadow_blocks, into="projected")
 
 

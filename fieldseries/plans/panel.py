@@ -1,8 +1,9 @@
 """From a daily panel of sites to the standardised sequences that the model consumes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -41,21 +42,37 @@ class Calendar:
         return f"obs_date BETWEEN {date_literal(self.start)} AND {date_literal(self.end)}"
 
 
+class Statistics(NamedTuple):
+    """One row of :func:`scaler_statistics`."""
+
+    feature: str
+    value_count: int
+    mean_value: float | None
+    std_value: float | None
+
+
 @dataclass(frozen=True)
 class Scaler:
-    """The rows of :func:`scaler_statistics`: one per feature, in the model's input order."""
+    """The statistics of every feature, in the model's input order."""
+
+    statistics: tuple[Statistics, ...]
 
-    statistics: tuple[Row, ...]
+    @classmethod
+    def from_rows(cls, rows: Iterable[Row], features: Sequence[str]) -> "Scaler":
+        """Pick ``features`` from collected rows of :func:`scaler_statistics`."""
+        by_feature = {row.feature: Statistics(*(row[field] for field in Statistics._fields)) for row in rows}
+        return cls(tuple(by_feature[feature] for feature in features))
 
     @property
     def features(self) -> tuple[str, ...]:
-        return tuple(row.feature for row in self.statistics)
+        """The model's inputs."""
+        return tuple(statistics.feature for statistics in self.statistics)
 
     def standardised(self) -> list[str]:
         """Each feature in standard units. A missing value is 0, which stands for the training mean."""
         return [
             f"coalesce(({feature} - {double(mean)}) / {double(deviation)}, 0D)" if deviation else "0D"
-            for *_, feature, _, mean, deviation in self.statistics
+            for feature, _, mean, deviation in self.statistics
         ]
 
 
@@ -76,7 +93,7 @@ def clean_panel(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
 def rejected_rows(rows: DataFrame, panel: DataFrame) -> DataFrame:
     """The file's rows that are not in its :func:`clean_panel`: invalid, or superseded by an earlier one."""
-    left_out = dated_rows(rows.join(panel.select("row_id"), "row_id", "left_anti"))
+    left_out = dated_rows(rows.join(panel.select("row_id").hint("merge"), "row_id", "left_anti"))
     return left_out.selectExpr(*rows.columns, "coalesce(reason, 'superseded') AS reason")
 
 
@@ -138,7 +155,7 @@ def scaler_statistics(rows: DataFrame, features: Sequence[str] = FEATURES, by: S
 
 def fit_scaler(panel: DataFrame, calendar: Calendar = Calendar(), features: Sequence[str] = FEATURES) -> Scaler:
     """The scaler of a split panel's :func:`training_rows`."""
-    return Scaler(tuple(scaler_statistics(training_rows(panel, calendar), features).collect()))
+    return Scaler.from_rows(scaler_statistics(training_rows(panel, calendar), features).collect(), features)
 
 
 def pack_sequences(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import finite
-from fieldseries.plans.cells import site_cells
+from fieldseries.plans.cells import cells_across, site_cells
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
@@ -32,8 +32,8 @@ def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive
     With ``scale_m``, grids finer than that are first coarsened to it, though only near the sites.
     """
     if scale_m:
-        # Three times the scale covers the whole coarse cell, wherever in it the site lies.
-        archive = site_cells(sites, keys, archive, radius_m=3 * scale_m).narrow(archive).coarsened(scale_m)
+        [(widest,)] = archive.grids.selectExpr(f"coalesce(max({cells_across(scale_m)}), 0)").collect()
+        archive = site_cells(sites, keys, archive).narrow(archive, reach=widest + 1).coarsened(scale_m)
     return _samples(sites, keys, archive).drop("start_date", "end_date")
 
 
