@@ -5,7 +5,8 @@ Adam over its own sites, and Spark averages the results. Only weight-sized vecto
 models can share the job, so a search or a cross-validation reads the sequences no more often than one fit.
 
 Shards, their order and the dropout follow from the sites' names and the seed alone. A task that is run again,
-a restart and a cluster of another size therefore all give the same weights.
+a restart and a cluster of another size therefore all give the same weights. That needs double precision: in
+single, the last bit of a sum can change the sign of an error, and the runs drift apart.
 """
 
 from collections import defaultdict
@@ -169,8 +170,7 @@ def _learn(recipe: Recipe, checkpoint: Checkpoint, batch: Batch, random: np.rand
     last_day = np.flatnonzero(counts.any(axis=1)).max(initial=-1)
     for start in range(0, last_day + 1, recipe.window_days):
         window = slice(start, start + recipe.window_days)
-        # Single precision is ample for a gradient. Weights and optimiser stay in double.
-        x = batch.features[window].astype(np.float32)
+        x = batch.features[window]
         predictions, state, gradient_of = network.run(checkpoint.weights, x, state, recipe.dropout, random)
         if days := counts[window].sum():
             gradient = gradient_of(np.sign(predictions - batch.targets[window]) * counts[window] / days)

@@ -116,9 +116,10 @@ class KeyedTable(Table):
         if not folders:
             return super().read()
         versions = self._load(folders, f"{self.schema}, deleted boolean", "commit")
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY commit DESC) AS age"
-        current = versions.selectExpr("*", age).where("age = 1 AND deleted IS NOT TRUE")
-        return current.drop("age", "deleted", "commit")
+        if len(folders) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY commit DESC) AS age"
+            versions = versions.selectExpr("*", age).where("age = 1")
+        return versions.where("deleted IS NOT TRUE").drop("age", "deleted", "commit")
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Insert or update rows by key, once per ``label``. Rows with a true ``deleted`` column are removed."""
