@@ -20,24 +20,24 @@ from fieldseries.sources.tables import read_table
 from fieldseries.sources.tower_files import read_site_attributes
 
 
-def harmonise_label(settings: Settings) -> str:
-    """Identifies the outputs that these settings give."""
-    inputs = "station_dir", "station_format", "multiline_csv", "networks", "sites"
-    return settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
-
-
 def harmonise(project: Project) -> DataFrame:
     """Write the chosen source's daily table, its rejects and, last, its catalog. Return the daily table."""
     settings = project.settings
     settings.require("station_dir")
-    label = harmonise_label(settings)
+    label = _daily_label(settings)
     daily, catalog = (_harmonise_towers if settings.source == "towers" else _harmonise_network)(project, label)
     if settings.climate_series:
         project.publish(f"{settings.source}/climate_series", climate_series(daily, settings.keys))
-    project.catalog.replace(catalog, label)
+    project.catalog.replace(catalog, _catalog_label(project))
     return daily
 
 
+def is_harmonised(project: Project) -> bool:
+    """Whether the stored daily table was made with these settings, and the stored catalog from that table."""
+    current = project.daily.labels()[-1:] == [_daily_label(project.settings)]
+    return current and project.catalog.labels()[-1:] == [_catalog_label(project)]
+
+
 def open_download(project: Project) -> TowerDownload:
     """The tower download in ``station_dir``."""
     spark, folder = project.spark, project.settings.station_dir
@@ -59,6 +59,15 @@ def report_lines(project: Project, download: TowerDownload) -> DataFrame:
     return project.publish("towers/rejected_lines", download.rejected_lines())
 
 
+def _daily_label(settings: Settings) -> str:
+    inputs = "station_dir", "station_format", "multiline_csv", "networks", "sites"
+    return settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
+
+
+def _catalog_label(project: Project) -> str:
+    return f"daily{project.daily.commits()[-1].number}"
+
+
 def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
     download = open_download(project)
     readings = download.readings().where(_among("site_id", project.settings.sites))

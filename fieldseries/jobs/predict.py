@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fieldseries.jobs.project import Project
-from fieldseries.jobs.train import estimates_label, estimates_table
+from fieldseries.jobs.train import is_trained
 from fieldseries.model.dataset import Dataset
 from fieldseries.model.maps import moisture_maps
 from fieldseries.model.network import Model
@@ -15,7 +15,7 @@ from fieldseries.plans.scenes import OBS_MONTH
 
 def trained_model(project: Project) -> tuple[Scaler, Model]:
     """The scaler and the final model that the training job last wrote with these settings."""
-    if estimates_table(project).labels()[-1:] != [estimates_label(project)]:
+    if not is_trained(project):
         raise FileNotFoundError(f"no model with these settings is trained in {project.path(project.modelled)}")
     scaler, weights = (project.published(f"{project.modelled}/{name}") for name in ("scaler", "weights"))
     _, model = load_latest(weights, project.settings.recipe.network)

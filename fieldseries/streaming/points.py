@@ -20,7 +20,15 @@ def first_sample_stream(answers: DataFrame, folder: str) -> Stream:
     """
     firsts = first_per_day(typed_samples(answers))
     table = KeyedTable.like(firsts, f"{folder}/first_samples", keys=(*SERIES, "obs_date"))
-    return Stream(firsts, folder, table, table.merge, output_mode="update")
+
+    def apply(changes: DataFrame, label: str) -> None:
+        if label in table.labels():
+            # The state store advances only when a batch is computed, even one whose rows are stored already.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.merge(changes, label)
+
+    return Stream(firsts, folder, table, apply, output_mode="update")
 
 
 def dry_day_stream(answers: DataFrame, folder: str) -> Stream:

@@ -173,6 +173,15 @@ def test_a_restarted_run_repeats_only_the_stages_that_a_change_affects(spark, tm
     assert runs() == [2, 2, 3]
 
 
+def test_a_stage_that_stopped_between_its_outputs_is_not_built_on(spark, tmp_path, tiny_tables):
+    project = project_on(spark, tmp_path, tiny_tables)
+    daily = harmonise(project)
+    project.daily.replace(daily.limit(1), project.daily.labels()[-1])
+    with pytest.raises(FileNotFoundError):
+        compile_features(project)
+    assert_same_rows(run_stages(project, until="harmonise"), daily)
+
+
 def test_all_stages_give_every_station_day_a_useful_estimate(spark, small_tables):
     days = models.run_all_stages(spark, small_tables).toPandas()
     assert days.predicted_swc.between(-20, 100).all() and days.groupby(list(STATION)).split.nunique().max() == 1

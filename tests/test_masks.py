@@ -2,7 +2,6 @@
 
 import math
 import random
-from itertools import product
 
 import pytest
 
@@ -13,6 +12,7 @@ from fieldseries.plans.cells import site_cells
 from fieldseries.plans.masks import MaskRules
 from fieldseries.sources.tables import small_table
 from tests.building import archive, pixel, scene, station, table, tuples
+from tests.masking import disc, mask_by_hand, patches_by_hand, square
 
 
 def optical(spark, cells: dict[tuple[int, int], dict], azimuth: float | None = 180.0):
@@ -23,14 +23,6 @@ def optical(spark, cells: dict[tuple[int, int], dict], azimuth: float | None = 1
     return archive(spark, images, own + clouds + own[:5])
 
 
-def square(low: int, high: int) -> list[tuple[int, int]]:
-    return list(product(range(low, high + 1), repeat=2))
-
-
-def disc(radius: int) -> list[tuple[int, int]]:
-    return [(dx, dy) for dx, dy in square(-radius, radius) if dx * dx + dy * dy <= radius * radius]
-
-
 def cloudy_landscape(seed: int) -> dict[tuple[int, int], dict]:
     """Clouds, dark ground and specks on both sides of both axes, with some cells absent."""
     draw = random.Random(seed)
@@ -43,32 +35,6 @@ def cloudy_landscape(seed: int) -> dict[tuple[int, int], dict]:
     return cells
 
 
-def mask_by_hand(cells: dict, azimuth: float | None, rules: MaskRules) -> list[tuple]:
-    cloud = {cell for cell, bands in cells.items() if "probability" in bands}
-    dark = {cell for cell, bands in cells.items() if "b8" in bands}
-    cloudy_blocks = {(x // 5, y // 5) for x, y in cloud}
-    angle, steps = (0, 0) if azimuth is None else (math.radians(90 - azimuth), rules.shadow_blocks)
-    ray = [(round(k * math.cos(angle)), round(k * math.sin(angle))) for k in range(steps + 1)]
-    shadow = {(x, y) for x, y in dark if any((x // 5 + dx, y // 5 + dy) in cloudy_blocks for dx, dy in ray)}
-    clear, speck, margin = cells.keys() - cloud - shadow, disc(rules.speck_cells), disc(rules.margin_cells)
-    core = {(x, y) for x, y in cloud | shadow if not any((x + dx, y + dy) in clear for dx, dy in speck)}
-    masked = {(x + dx, y + dy) for x, y in core for dx, dy in margin}
-    return [(1, *cell, cell in cloud, cell in dark, cell in shadow, cell in masked) for cell in sorted(cells)]
-
-
-def patches_by_hand(cells: set, marked: set) -> list[tuple]:
-    patches, left = [], set(cells)
-    while left:
-        patch = [left.pop()]
-        for x, y in patch:
-            found = left & {(x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)}
-            left -= found
-            patch.extend(found)
-        xs, ys = zip(*patch)
-        patches.append((1, *min(patch), len(patch), max(xs), min(ys), max(ys), not marked.isdisjoint(patch)))
-    return sorted(patches)
-
-
 def test_images_need_a_clear_enough_sky_and_a_partner(spark):
     figures = {1: 80.0, 2: 80.5, 3: None, 4: math.nan}
     images = [scene(image_id, "reflectance", cloudy_pct=figure) for image_id, figure in figures.items()]

@@ -7,7 +7,7 @@ from fieldseries.queries import imagery, models, plain_sql, stations, with_steps
 from fieldseries.schemas import FEATURES, PIXEL_BANDS
 from tests.building import tuples
 from tests.comparing import run_sql
-from tests.test_masks import disc, patches_by_hand
+from tests.masking import disc, patches_by_hand
 
 
 def frame(statement: str, folder: str):

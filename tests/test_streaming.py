@@ -99,6 +99,22 @@ def test_a_sample_taken_earlier_replaces_the_stored_one(replay):
     assert [tuples(rows, "vv") for rows in tables] == [[(-7,)], [(None,)], [(None,)]]
 
 
+@pytest.mark.parametrize("open_stream", [first_sample_stream, dry_day_stream])
+def test_a_stream_survives_a_stop_right_after_its_last_write(replay, monkeypatch, open_stream):
+    merge = KeyedTable.merge
+
+    def failing_afterwards(*arguments):
+        merge(*arguments)
+        raise ConnectionError
+
+    dry_morning, wet_noon = [answer(1, hour=6, total_precipitation="0")], [answer(1, total_precipitation="1")]
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(KeyedTable, "merge", failing_afterwards)
+        list(replay("point_samples", open_stream, dry_morning))
+    before, after = (tuples(rows) for rows in replay("point_samples", open_stream, dry_morning, wet_noon))
+    assert before == after and len(after) == 1
+
+
 def test_a_late_sample_can_take_back_the_last_rain(replay):
     first = [answer(n, total_precipitation=rain) for n, rain in ((2, "0.1"), (5, "0.1"), (9, "0"))]
     second = [answer(9, hour=23, total_precipitation="0.1"), answer(10)]
