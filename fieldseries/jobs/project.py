@@ -67,4 +67,5 @@ class Project:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the Parquet output ``name`` by ``rows`` and return them as read back."""
+        rows = rows.coalesce(1) if rows.isLocal() else rows
         return Table.like(rows, self.path(name), partition_by=tuple(partition_by)).replace(rows)

@@ -28,9 +28,9 @@ from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
 from fieldseries.operators.placement import materialise
 
-SITES_PER_SHARD = 32
-# Beyond this many shards, more sites mean more updates per epoch instead of more models to average.
-MAX_SHARDS = 8192
+# Pairs of sites per shard and the most shards of that size. A few small shards keep a small job parallel, and
+# larger ones make up for the cost of starting a task. Beyond the last count, shards just grow.
+_SHARD_SIZES = ((32, 8), (256, 8192))
 
 _FAN_IN = 96
 _RESULT = "trial bigint, days bigint, step bigint, state array<double>"
@@ -85,7 +85,7 @@ class Trial:
 def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int) -> DataFrame:
     """Deal the sequences of ``sites`` sites into shards, and store them for all epochs to read."""
     fold_no = "fold_no" if "fold_no" in sequences.columns else "0 AS fold_no"
-    shards = sequences.repartition(min(max(ceil(sites / SITES_PER_SHARD), 1), MAX_SHARDS), *keys)
+    shards = sequences.repartition(max(1, *(min(ceil(sites / size), most) for size, most in _SHARD_SIZES)), *keys)
     ordered = shards.sortWithinPartitions(F.xxhash64(*keys), *keys)
     return materialise(ordered.selectExpr("features", "targets", "observed", fold_no))
 
