@@ -99,7 +99,7 @@ def _label_runs(words: pa.Table) -> pa.Table:
     run, starts = np.cumsum(opens) - 1, np.flatnonzero(opens)
     east = np.minimum(np.searchsorted(place, place + height), len(place) - 1)
     touches = place[east] == place + height
-    anchors = starts[_lowest_connected(len(starts), run[touches], run[east[touches]])]
+    anchors = starts[lowest_connected(len(starts), run[touches], run[east[touches]])]
     return pa.table(
         {
             "image_id": pa.repeat(words["image_id"][0], len(starts)),
@@ -113,7 +113,7 @@ def _label_runs(words: pa.Table) -> pa.Table:
     )
 
 
-def _lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``nodes - 1`` joined by edges ``a[i], b[i]``, the lowest node that each can reach."""
     root = np.arange(nodes)
     while (root[a] != root[b]).any():

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.sources import files
@@ -13,10 +13,17 @@ MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
+def materialise(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor.
+
+    Spark keeps shuffle files until it happens to collect garbage. ``release_shuffles`` gives back those behind
+    ``rows`` at once, which is worthwhile when they are much larger than the result.
+    """
     files.shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if release_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
 
 
 def row_bytes(columns: Sequence[str]) -> str:
@@ -53,6 +60,11 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a heavy step gets. The cores alone will not do: a growing cluster may still have few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows for a step that computes so much per byte that adaptive execution would leave cores idle."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
