@@ -1,0 +1,37 @@
+"""Binary files that tasks read and write themselves, on any file system that Arrow supports."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+# Hadoop's names of file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", location, re.DOTALL).groups("")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """Open a fully qualified location for reading at any offset."""
+    file_system, path = _resolve(location)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def create_file(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, which it leaves only when whole, so that a lost task does no harm."""
+    file_system, path = _resolve(location)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft) as stream:
+        yield stream
+    file_system.move(draft, path)
