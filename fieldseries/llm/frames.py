@@ -107,7 +107,7 @@ def with_preceding(rows: DataFrame, order: Sequence[str], fold: str, **values: C
     """
     total, step, merge = {"sum": (F.sum, add, add), "max": (F.max, max, F.greatest)}[fold]
     totals = sorted(rows.groupBy("part").agg(*(total(value).alias(name) for name, value in values.items())).collect())
-    carried = zip(*(accumulate((row[name] or 0 for row in totals), step, initial=0) for name in values))
+    carried = zip(*(accumulate([row[name] or 0 for row in totals], step, initial=0) for name in values))
     parts = [(row.part, carry) for row, carry in zip(totals, carried)]
     joined = rows.join(F.broadcast(small_table(rows.sparkSession, parts, "part int, carried array<bigint>")), "part")
     earlier = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
