@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldseries.llm.arrays import lists_of, structs
 from fieldseries.llm.frames import with_preceding
-from fieldseries.llm.storage import open_file
 from fieldseries.operators.placement import materialise, task_count
+from fieldseries.sources.storage import open_file
 
 _BLOCK_ORDER = ("path", "first")
 _BLOCKS = "path string, first bigint, tokens bigint, last_end bigint, documents array<struct<start: int, end: int>>"

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from fieldseries.llm.arrays import Ragged, bounds_of, portions
 from fieldseries.llm.byte_bpe import ENCODING_PORTION_BYTES, ByteBpe
 from fieldseries.llm.frames import LAST_ID, column, document_key, in_portions, text_of, with_preceding
-from fieldseries.llm.storage import create_file, open_file
 from fieldseries.llm.wavelet_matrix import WaveletMatrix, write_shard
 from fieldseries.operators.placement import materialise, over_all_cores
 from fieldseries.sources.files import list_names, qualified
+from fieldseries.sources.storage import create_file, open_file
 
 _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint, first_id bigint, last_id bigint"
 _BATCH_TOKENS = 1 << 20
