@@ -15,14 +15,13 @@ from fieldseries.sources.tables import small_table
 # costs at most half this share of the error.
 _SMOOTHING = 0.005
 _TOLERANCE = 5e-5
-_MAX_PASSES = 200
 
 
-def fit_linear_baseline(dataset: Dataset) -> DataFrame:
+def fit_linear_baseline(dataset: Dataset, max_passes: int = 200) -> DataFrame:
     """One row per term with its coefficient on the standardised features, and the error reached in training.
 
     The fit is iteratively reweighted least squares. Each pass is one aggregate that returns the weighted
-    normal equations, a few dozen numbers.
+    normal equations, a few dozen numbers. A fit that has not settled after ``max_passes`` is an error.
     """
     terms = ["intercept", *dataset.features]
     inputs = (f"{sql} AS x{at}" for at, sql in enumerate(["1D", *dataset.scaler.standardised(), LABEL]))
@@ -32,7 +31,9 @@ def fit_linear_baseline(dataset: Dataset) -> DataFrame:
     count, least, proposal = _reweighted_pass(days, best, None)
     errors = [np.inf, least]
     # A pass weighs by the error of the one before, so the fit has settled only when three in a row agree.
-    while least and np.ptp(errors[-3:]) > _TOLERANCE * least + 1e-12 and len(errors) < _MAX_PASSES:
+    while least and np.ptp(errors[-3:]) > _TOLERANCE * least + 1e-12:
+        if len(errors) > max_passes:
+            raise ArithmeticError(f"the linear baseline has not converged after {max_passes} passes")
         _, error, next_proposal = _reweighted_pass(days, proposal, _SMOOTHING * least)
         if error < least:
             best, least = proposal, error

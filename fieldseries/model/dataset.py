@@ -1,6 +1,6 @@
 """A panel that is split by site, with everything that fitting and scoring derive from it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ class Dataset:
     keys: tuple[str, ...] = ("site",)
     calendar: Calendar = Calendar()
     features: tuple[str, ...] = FEATURES
+    _shards: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_file_rows(cls, rows: DataFrame, holdout: DataFrame, calendar: Calendar = Calendar()) -> "Dataset":
@@ -47,6 +48,13 @@ class Dataset:
         return self._training_summary[1]
 
     @cached_property
-    def training_shards(self) -> DataFrame:
+    def stored_sequences(self) -> DataFrame:
+        """:attr:`sequences`, packed once for work that reads them several times."""
+        return materialise(self.sequences)
+
+    def training_shards(self, shard_sites: int) -> DataFrame:
         """The training sites' sequences. Held-out sites are not in them, so they cannot reach the weights."""
-        return shard_sequences(self.sequences.where("split = 'train'"), self.keys, self._training_summary[0])
+        if shard_sites not in self._shards:
+            sequences = self.stored_sequences.where("split = 'train'")
+            self._shards[shard_sites] = shard_sequences(sequences, self.keys, self._training_summary[0], shard_sites)
+        return self._shards[shard_sites]

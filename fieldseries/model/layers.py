@@ -64,26 +64,29 @@ class LSTM:
         i, f, g, o = np.split(gates, 4, axis=1)
         h, c = np.empty((2, days + 1, self.units, sites))
         h[0], c[0] = np.split(state, 2)
-        for day, z in enumerate(gates):
-            z += recurrent.dot(h[day])
-            np.tanh(z, out=z)
+        hidden, cell = h[0], c[0]
+        for z, admit, keep, candidate, emit, next_hidden, next_cell in zip(gates, i, f, g, o, h[1:], c[1:]):
+            z += recurrent.dot(hidden)
+            np.tanh(z, z)
             z *= scale
             z += shift
-            cell = np.add(f[day] * c[day], i[day] * g[day], out=c[day + 1])
-            np.multiply(o[day], np.tanh(cell), out=h[day + 1])
+            cell = np.add(keep * cell, admit * candidate, next_cell)
+            hidden = np.multiply(emit, np.tanh(cell), next_hidden)
 
         def backward(dy):
             squashed = np.tanh(c[1:])
             into_cell = o * (1 - squashed**2)
             dz = np.stack([g * i * (1 - i), c[:-1] * f * (1 - f), i * (1 - g**2), squashed * o * (1 - o)], axis=1)
-            flat = dz.reshape(gates.shape)
-            dh = dc = 0.0
-            for day in reversed(range(days)):
-                dh = dh + dy[day]
-                dc = dc + dh * into_cell[day]
-                dz[day, :3] *= dc
-                dz[day, 3] *= dh
-                dh, dc = weights["recurrent"].dot(flat[day]), dc * f[day]
+            flat, unscaled = dz.reshape(gates.shape), weights["recurrent"]
+            dh, dc = np.zeros((2, self.units, sites))
+            latest_first = (by_day[::-1] for by_day in (dy, into_cell, f, flat, dz[:, :3], dz[:, 3]))
+            for from_output, to_cell, keep, all_gates, cell_gates, output_gate in zip(*latest_first):
+                dh += from_output
+                dc += dh * to_cell
+                cell_gates *= dc
+                output_gate *= dh
+                dh = unscaled.dot(all_gates)
+                dc *= keep
             dx, gradients = _affine_backward(weights, x, flat)
             return dx, {**gradients, "recurrent": _summed_outer(h[:-1], flat)}
 

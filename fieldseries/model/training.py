@@ -28,10 +28,6 @@ from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
 from fieldseries.operators.placement import materialise
 
-# Pairs of sites per shard and the most shards of that size. A few small shards keep a small job parallel, and
-# larger ones make up for the cost of starting a task. Beyond the last count, shards just grow.
-_SHARD_SIZES = ((32, 8), (256, 8192))
-
 _FAN_IN = 96
 _RESULT = "trial bigint, days bigint, step bigint, state array<double>"
 
@@ -40,10 +36,12 @@ _RESULT = "trial bigint, days bigint, step bigint, state array<double>"
 class Recipe:
     """What to train and how.
 
-    An update looks at ``batch_sites`` sites over ``window_days`` days. The state is carried from one window to
-    the next, but the gradient is not. A window as long as the calendar gives full backpropagation through time.
-
     Attributes:
+        shard_sites: How many sites a task learns from in an epoch, on average. The number of tasks grows with the
+            sites, while the number of updates per epoch stays about ``shard_sites / batch_sites``.
+        batch_sites: How many sites an update looks at.
+        window_days: By default the gradient runs through whole sequences. With a number, there is an update for
+            every so many days, and only the state is carried from one to the next.
         mask_missing: Learn from observed days only. Legacy models also learnt missing targets, as zeros.
     """
 
@@ -52,14 +50,16 @@ class Recipe:
     dropout: float = 0.1
     l2_decay: float = L2_DECAY
     rate: CyclicalRate = CyclicalRate()
-    batch_sites: int = 64
-    window_days: int = 60
+    shard_sites: int = 24
+    batch_sites: int = 1
+    window_days: int | None = None
     mask_missing: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_sites, self.window_days) < 1:
-            raise ValueError("epochs, batch_sites and window_days must be positive")
+        counts = self.epochs, self.shard_sites, self.batch_sites, self.window_days
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("epochs, shard_sites, batch_sites and window_days must be positive")
         if not (0 <= self.dropout < 1 and self.l2_decay >= 0 and self.seed >= 0):
             raise ValueError("dropout must lie in [0, 1), and l2_decay and seed must not be negative")
 
@@ -82,10 +82,10 @@ class Trial:
         return Model(self.recipe.network, self.checkpoint.weights)
 
 
-def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int) -> DataFrame:
-    """Deal the sequences of ``sites`` sites into shards, and store them for all epochs to read."""
+def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int, shard_sites: int) -> DataFrame:
+    """Deal the sequences of ``sites`` sites into shards of about ``shard_sites``, and store them for all epochs to read."""
     fold_no = "fold_no" if "fold_no" in sequences.columns else "0 AS fold_no"
-    shards = sequences.repartition(max(1, *(min(ceil(sites / size), most) for size, most in _SHARD_SIZES)), *keys)
+    shards = sequences.repartition(max(1, ceil(sites / shard_sites)), *keys)
     ordered = shards.sortWithinPartitions(F.xxhash64(*keys), *keys)
     return materialise(ordered.selectExpr("features", "targets", "observed", fold_no))
 
@@ -167,9 +167,11 @@ def _learn(recipe: Recipe, checkpoint: Checkpoint, batch: Batch, random: np.rand
     """Update once per window on the mean absolute error. Also return the number of days that counted."""
     network, state = recipe.network, None
     counts = batch.observed if recipe.mask_missing else np.ones_like(batch.observed)
-    last_day = np.flatnonzero(counts.any(axis=1)).max(initial=-1)
-    for start in range(0, last_day + 1, recipe.window_days):
-        window = slice(start, start + recipe.window_days)
+    # Days after the last one that counts cannot affect the loss.
+    end = np.flatnonzero(counts.any(axis=1)).max(initial=-1) + 1
+    window_days = recipe.window_days or len(counts)
+    for start in range(0, end, window_days):
+        window = slice(start, min(start + window_days, end))
         x = batch.features[window]
         predictions, state, gradient_of = network.run(checkpoint.weights, x, state, recipe.dropout, random)
         if days := counts[window].sum():

@@ -14,7 +14,7 @@ from tests.building import FIRST_DAY, day, table
 
 DAYS = 60
 CALENDAR = Calendar(FIRST_DAY, FIRST_DAY + timedelta(days=DAYS - 1))
-QUICK = Recipe(epochs=4, window_days=6, rate=CyclicalRate(max_rate=0.02, half_cycle=20))
+QUICK = Recipe(epochs=4, shard_sites=32, batch_sites=64, window_days=6, rate=CyclicalRate(max_rate=0.02, half_cycle=20))
 HOLDOUT = [{"site": "s0", "split": "validation"}, {"site": "s1", "split": "test"}]
 
 
