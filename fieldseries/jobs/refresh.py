@@ -32,7 +32,8 @@ class DailyStore:
 
     @property
     def _totals(self) -> Table:
-        return Table(self.spark, f"{self.folder}/totals", f"{network.TOTALS_SCHEMA}, last_delivered_at timestamp_ntz")
+        schema = f"{network.TOTALS_SCHEMA}, last_delivered_at timestamp_ntz"
+        return Table(self.spark, f"{self.folder}/totals", schema, cluster_by=("obs_date", "sensor_id"))
 
     @property
     def _spans(self) -> KeyedTable:

@@ -13,12 +13,6 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The location from the root of its file system, without scheme or host."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().getPath()
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and host, so that it means the same on every machine."""
     file_system, path = _resolve(spark, location)
@@ -30,7 +24,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # The paths come over as one string, since every call into the JVM is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(location.rpartition("/")[2] for location in joined.split("\0") if location)
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes = b"") -> None:

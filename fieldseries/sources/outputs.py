@@ -1,10 +1,10 @@
 """Output tables that are never seen half-written and can be written twice without harm.
 
 Every write goes to a new subfolder, ``commit=<number>-<kind>-<label>``, and counts once a marker of the same
-name exists in ``_commits``. A ``full`` commit supersedes all earlier ones and a ``delta`` adds to them. The
-label names the load or batch, which is how a repeated one is recognised. Nothing is ever deleted: readers of
-the previous version carry on, and folders older than the last full commit are left to the storage's retention
-policy. A table has one writer at a time.
+name exists in ``_commits``. A ``full`` commit supersedes all earlier ones, a ``delta`` adds to them, and
+``since<number>`` holds the rows of the commits from that number on, compacted. The label names the load or batch,
+which is how a repeated one is recognised. Nothing is ever deleted: readers of the previous version carry on, and
+superseded folders are left to the storage's retention policy. A table has one writer at a time.
 """
 
 from dataclasses import dataclass
@@ -41,32 +41,40 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """An output that is replaced as a whole or appended to."""
+    """An output that is replaced as a whole or appended to.
+
+    Its rows never lie in more than ``max_folders`` folders. Compaction orders them by ``cluster_by``, so that a
+    filter on those columns skips most files.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    max_folders: int = 16
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, **layout) -> Self:
         """A table with the columns of ``rows``."""
         return cls(rows.sparkSession, path, schema_of(rows), **layout)
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         return self._listed(f"{self.path}/_commits")
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [commit.label for commit in self.commits()]
+        return [commit.label for commit in self.commits() if commit.label]
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
-        commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return [f"{self.path}/{commit.folder}" for commit in commits[start:]]
+        return [f"{self.path}/{commit.folder}" for _, commit in self._current()]
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -78,8 +86,35 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless ``label`` was added before. Return the rows stored under that label."""
-        earlier = [f"{self.path}/{commit.folder}" for commit in self.commits() if commit.label == label]
-        return self._load(earlier or [self._write(rows, "delta", label)], self.schema)
+        if earlier := [f"{self.path}/{commit.folder}" for commit in self.commits() if commit.label == label]:
+            return self._load(earlier, self.schema)
+        self._make_room()
+        return self._load([self._write(rows, "delta", label)], self.schema)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing. Ranges give each file few values, and cut through one that is too large for it."""
+        layout = [*self.partition_by, *self.cluster_by]
+        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if self.cluster_by else rows.hint("rebalance")
+
+    def _current(self) -> list[tuple[int, Commit]]:
+        """The commits that are not superseded, oldest first, each after the first number that it stands for."""
+        current = []
+        for commit in self.commits():
+            first = {"full": 0, "delta": commit.number}.get(commit.kind)
+            first = int(commit.kind.removeprefix("since")) if first is None else first
+            current = [*(entry for entry in current if entry[0] < first), (first, commit)]
+        return current
+
+    def _make_room(self) -> None:
+        """Merge the newest folders, and older ones that are no larger than those, so that rows are seldom rewritten."""
+        current = self._current()
+        if len(current) < max(self.max_folders, 2):
+            return
+        sizes, count = [commit.number - first + 1 for first, commit in current], 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        rows = self._load([f"{self.path}/{commit.folder}" for _, commit in current[-count:]], self.schema)
+        self._write(self.clustered(rows), f"since{current[-count][0]}", label="")
 
     def _listed(self, folder: str) -> list[Commit]:
         return [Commit.parse(name) for name in files.list_names(self.spark, folder) if name.startswith("commit=")]
@@ -99,8 +134,7 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(schema).options(**READ_OPTIONS[self.file_format])
         if self.file_format == "csv":
             reader = reader.option("multiLine", True)
-        columns = [field.split()[0] for field in schema.split(", ")]
-        return reader.option("basePath", self.path).load(folders).selectExpr(*columns, *extra)
+        return reader.option("basePath", self.path).load(folders).selectExpr(*self.columns, *extra)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -108,14 +142,14 @@ class KeyedTable(Table):
     """An output with one row per key, where a merge writes only the rows that change."""
 
     keys: tuple[str, ...]
-    max_deltas: int = 32
+    max_folders: int = 32
 
     def read(self) -> DataFrame:
         """The newest version of every key that has not been deleted."""
         folders = self.folders()
         if not folders:
             return super().read()
-        versions = self._load(folders, f"{self.schema}, deleted boolean", "commit")
+        versions = self._load(folders, f"{self.schema}, deleted boolean", "deleted", "commit")
         if len(folders) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY commit DESC) AS age"
             versions = versions.selectExpr("*", age).where("age = 1")
@@ -126,5 +160,5 @@ class KeyedTable(Table):
         if label in self.labels():
             return
         self._write(changes, "delta", label)
-        if len(self.folders()) > self.max_deltas:
-            self._write(self.read(), "full", label)
+        if len(self.folders()) > self.max_folders:
+            self._write(self.read(), "full", label="")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
-from fieldseries.operators.incremental import on_dates_of
+from fieldseries.operators.incremental import near_values_of
 from fieldseries.operators.placement import materialise
 from fieldseries.plans.points import SERIES, TAKEN, first_per_day, typed_samples
 from fieldseries.sources.outputs import KeyedTable, Table
@@ -40,7 +40,7 @@ def dry_day_stream(answers: DataFrame, folder: str) -> Stream:
     verdicts = typed_samples(answers.where("product = 'reanalysis'")).selectExpr(
         *SERIES, "obs_date", *TAKEN, "total_precipitation > 0 AS rainy"
     )
-    history = Table.like(verdicts, f"{folder}/days")
+    history = Table.like(verdicts, f"{folder}/days", cluster_by=("obs_date", "site"))
     schema = "site string, first_date date, last_date date, last_rain_date date, dd double"
     current = KeyedTable(answers.sparkSession, f"{folder}/current", schema, keys=("site",))
 
@@ -51,7 +51,7 @@ def dry_day_stream(answers: DataFrame, folder: str) -> Stream:
             .groupBy("site", *_DATES)
             .agg(*named(reopened="bool_or(obs_date <=> last_rain_date)"))
         )
-        days = on_dates_of(history.read(), touched).join(touched, touched.columns, "left_semi")
+        days = near_values_of(history.read(), touched).join(touched, touched.columns, "left_semi")
         if not (reopened := stored.where("reopened")).isEmpty():
             days = days.unionByName(history.read().join(reopened, "site", "left_semi"))
         current.merge(_days_since_rain(first_per_day(days), stored.where("NOT reopened")), label)

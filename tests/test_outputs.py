@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fieldseries.operators import placement
+from fieldseries.operators.incremental import near_values_of
 from fieldseries.sources import files
 from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import small_table
@@ -53,8 +54,26 @@ def test_a_label_is_appended_once(spark, tmp_path):
     assert tuples(output.read()) == [(0, 0), (0, 0), (1, 1), (1, 1)]
 
 
+def test_appends_are_compacted_so_that_the_files_to_read_do_not_grow(spark, tmp_path):
+    output, read = Table(spark, str(tmp_path / "t"), "id bigint", cluster_by=("id",), max_folders=3), []
+    for batch in [*range(10), 2]:
+        assert tuples(output.append(spark.range(batch, batch + 1, numPartitions=1), f"batch{batch}")) == [(batch,)]
+        read.append(len(output.read().inputFiles()))
+    assert max(read) == 3 and output.labels() == [f"batch{batch}" for batch in range(10)]
+    assert tuples(output.read()) == [(batch,) for batch in range(10)]
+
+
+@pytest.mark.parametrize("value", ["date_from_unix_date(int(id))", "lpad(id, 6, '0')"])
+def test_a_late_row_does_not_reopen_all_that_lies_between(spark, value):
+    stored = spark.range(3000).selectExpr("id", f"{value} AS value")
+    batch = stored.where("id = 7 OR id >= 2900")
+    reread = {row.id for row in near_values_of(stored, batch, "value").collect()}
+    assert {7, *range(2900, 3000)} <= reread and len(reread) < 120
+    assert near_values_of(stored, batch.where("false"), "value").isEmpty()
+
+
 def test_merges_insert_update_and_delete_and_are_compacted(spark, tmp_path):
-    output = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, keys=("name",), max_deltas=2)
+    output = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, keys=("name",), max_folders=2)
     changes = f"{SCHEMA}, deleted boolean"
     output.merge(small_table(spark, [("a", 1), ("b", 1), ("c", 1)], SCHEMA), "first")
     output.merge(small_table(spark, [("a", None, False), ("b", 1, True)], changes), "second")
@@ -75,7 +94,7 @@ def test_a_small_file_is_never_replaced(spark, tmp_path):
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     folder = files.scratch_folder(spark, "trial")
-    assert folder.startswith(files.shared_folder(spark)) and Path(files.absolute_path(spark, folder)).is_dir()
+    assert folder.startswith(files.shared_folder(spark)) and Path(folder.removeprefix("file:")).is_dir()
 
 
 def test_a_cluster_must_name_its_shared_folder():
