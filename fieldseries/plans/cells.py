@@ -1,136 +1,233 @@
-"""Where sites lie on the images' grids.
+"""Where sites lie on the images' grids, and which images and pixels can serve them.
 
-A site is a row with ``keys``, ``longitude``, ``latitude``, ``start_date`` and ``end_date``. Coordinates become
-cell numbers and periods become months, which turns a spatial and temporal range join into an equi-join.
+A site is a row with ``keys``, ``longitude``, ``latitude``, ``start_date`` and ``end_date``. It meets only the grids
+that have an image in its square of the globe. There its coordinates become cell numbers and its period becomes
+months, which turns a spatial and temporal range join into equi-joins.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
+from math import inf
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
-from fieldseries.operators.placement import broadcast_if_small, is_small, row_bytes, splittable
-from fieldseries.plans.scenes import OBS_MONTH, SceneArchive
+from fieldseries.operators.placement import broadcast_if_small, materialise, over_all_cores, row_bytes, splittable
+from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_TILE, SceneArchive, tile_key
 
-# Up to this many grids are written into the plan as literals. Beyond, sites are matched with grids by a join.
-MAX_INLINE_GRIDS = 64
+CELL = ("grid_id", "x", "y")
+
+# A cell with more sites than this hands its values to them in several tasks.
+SITES_PER_SHARE = 512
+# Up to this many tiles are named to the scan of a store. With more, the joins alone select the pixels.
+MAX_LISTED_TILES = 20_000
+
+# The sides of squares in degrees. An image uses the smallest that is no smaller than itself.
+_SQUARE_SIDES = (0.125, 2.0, 32.0, inf)
+_SQUARE = ("side", "square_lon", "square_lat")
+_AXES = {"x": "lon", "y": "lat"}
+_IMAGE = ("image_id", "grid_id", "product", "time_ms", "obs_date", "factor")
+_SERVES = """min_x <= high_x AND max_x >= low_x AND min_y <= high_y AND max_y >= low_y
+    AND obs_date BETWEEN start_date AND end_date"""
 
 
 @dataclass(frozen=True)
 class SiteCells:
-    """Rows of ``site_key, start_date, end_date, grid_id, x, y``, and their joins with pixels."""
+    """Two small stored tables, and their joins with the pixels of an archive.
+
+    Attributes:
+        rows: ``site_key``, its period and a ``CELL``, which covers the pixels from ``low_x, low_y`` to
+            ``high_x, high_y``. That is just itself unless cells are coarsened by a ``factor``.
+        images: The archive's scenes that lie near some site and were taken in its period.
+    """
 
+    archive: SceneArchive
     rows: DataFrame
+    images: DataFrame
 
     @cached_property
-    def _extents(self) -> list[Row]:
-        """The bounds and sizes of all cells, then of each grid's unless there are too many grids."""
-        extents = self.rows.rollup("grid_id").agg(
-            *named(min_x="min(x)", max_x="max(x)", min_y="min(y)", max_y="max(y)"),
-            *named(cell_bytes=f"sum({row_bytes(['x', 'y'])})"),
-            *named(month_bytes=f"sum({row_bytes(self.rows.columns)} * (datediff(end_date, start_date) div 28 + 2))"),
-        )
-        found = extents.orderBy("grid_id").limit(MAX_INLINE_GRIDS + 2).collect() or [Row(cell_bytes=0, month_bytes=0)]
-        return found if len(found) <= MAX_INLINE_GRIDS + 1 else found[:1]
-
-    def narrow(self, archive: SceneArchive, reach: int = 0) -> SceneArchive:
-        """Drop pixels that are far from all cells. Those within ``reach`` cells of one all stay.
-
-        The cells' bounding boxes go into the scan, so a regional network skips most of a global archive unread.
-        Surroundings too many to broadcast cover so much ground that a shuffle would cost more than it saves, so
-        then only the boxes apply.
+    def _extent(self) -> Row:
+        """The bounds of all cells and images, and the sizes that decide how they are joined."""
+        pixels = "(high_x - low_x + 1) * (high_y - low_y + 1)"
+        month_bytes = f"{row_bytes(['site_key', 'start_date', 'end_date', *CELL])} * (datediff(end_date, start_date) div 28 + 2)"
+        cells = self.rows.groupBy(*CELL, "low_x", "high_x", "low_y", "high_y")
+        cells = cells.agg(*named(sites="count(*)", month_bytes=f"sum({month_bytes})"))
+        images = self.images.selectExpr("image_id", "partner.image_id AS partner_id", f"{row_bytes(_IMAGE)} AS bytes")
+        measures = {
+            **{f"{edge}_{axis}": f"{end}({edge}_{axis})" for edge, end in (("low", "min"), ("high", "max")) for axis in _AXES},
+            "low_id": "min(least(image_id, partner_id))",
+            "high_id": "max(greatest(image_id, partner_id))",
+            "most_sites": "max(sites)",
+            "pixel_bytes": f"sum({row_bytes(['x', 'y'])} * {pixels})",
+            "month_bytes": "sum(month_bytes)",
+            "image_bytes": "sum(bytes)",
+        }
+        both = cells.unionByName(images, allowMissingColumns=True)
+        return both.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in measures.items())).collect()[0]
+
+    def surroundings(self, reach: int = 0) -> DataFrame:
+        """Pixels that include all within ``reach`` of a cell, in the chosen images and their partners, and few others.
+
+        The scan of a store skips the months and tiles that hold none. An export can only be cut by overall bounds.
         """
-        boxes = " OR ".join(
-            f"(x BETWEEN {box.min_x - reach} AND {box.max_x + reach}"
-            f" AND y BETWEEN {box.min_y - reach} AND {box.max_y + reach})"
-            for box in self._extents[1:]
-        )
-        # The surroundings of a cell overlap at most four squares of this size.
+        extent = self._extent
+        pixels = self.archive.pixels.where(f"image_id BETWEEN {extent.low_id} AND {extent.high_id}")
+        for axis in _AXES:
+            pixels = pixels.where(f"{axis} BETWEEN {extent[f'low_{axis}'] - reach} AND {extent[f'high_{axis}'] + reach}")
+        if "tile" in pixels.columns:
+            pixels = pixels.where(self._stored_parts(reach)).drop("tile", "obs_month")
+
+        # The surroundings of a pixel overlap at most four patches of this size.
         side = 2 * reach + 1
-
-        def squares(axis: str) -> str:
-            low, high = (floor_div(f"{axis} {sign} {reach}L", side) for sign in "-+")
-            return f"explode(sequence({low}, {high})) AS square_{axis}"
-
-        wanted = self.rows.selectExpr(squares("x"), "y").selectExpr("square_x", squares("y")).distinct()
-        inside = F.expr(f"square_x = {floor_div('x', side)} AND square_y = {floor_div('y', side)}")
-        pixels = archive.pixels.where(boxes or "true")
-        if is_small(wanted, at_most=4 * self._extents[0].cell_bytes):
-            pixels = pixels.join(F.broadcast(wanted), inside, "left_semi")
-        elif not reach:
-            pixels = pixels.join(splittable(wanted).hint("merge"), inside, "left_semi")
-        return replace(archive, pixels=pixels)
+        patches = broadcast_if_small(self._patches(reach, side).drop("grid_id").distinct(), 4 * extent.pixel_bytes)
+        inside = " AND ".join(f"patch_{axis} = {floor_div(axis, side)}" for axis in _AXES)
+        return pixels.join(patches, F.expr(inside), "left_semi")
+
+    def _patches(self, reach: int, side: int) -> DataFrame:
+        """``grid_id, patch_x, patch_y`` of the patches of ``side`` pixels that come within ``reach`` of a cell."""
+        patches = self.rows
+        for axis in _AXES:
+            low, high = f"floor((low_{axis} - {reach}) / {side})", f"floor((high_{axis} + {reach}) / {side})"
+            patches = patches.selectExpr("*", f"explode(sequence({low}, {high})) AS patch_{axis}")
+        return patches.select("grid_id", "patch_x", "patch_y")
+
+    def _stored_parts(self, reach: int) -> str:
+        """Holds for the months and tiles of a store that :meth:`surroundings` needs."""
+        both = "explode(array_compact(array(struct(image_id, grid_id, time_ms), partner))) AS image"
+        sources = self.images.selectExpr("grid_id", both).selectExpr("grid_id", "image.grid_id AS kept_on", "image.time_ms")
+        months = sources.selectExpr(OBS_DATE).selectExpr(OBS_MONTH).selectExpr("unix_date(obs_month)").distinct()
+        months = ", ".join(f"date_from_unix_date({month})" for (month,) in months.collect())
+        tiles = self._patches(reach, STORED_TILE).distinct().join(sources.drop("time_ms").distinct(), "grid_id")
+        tiles = tiles.selectExpr(tile_key("kept_on", "patch_x", "patch_y")).limit(MAX_LISTED_TILES + 1).collect()
+        listed = f"tile IN ({', '.join(f'{tile}L' for (tile,) in tiles)})" if len(tiles) <= MAX_LISTED_TILES else "true"
+        return f"obs_month IN ({months}) AND {listed}" if tiles else "false"
+
+    def dated(self, pixels: DataFrame) -> DataFrame:
+        """Keep the pixels of the chosen images, and add each one's grid, product, time and ``factor``."""
+        return pixels.join(broadcast_if_small(self.images.select(*_IMAGE), self._extent.image_bytes), "image_id")
 
     def match(self, pixels: DataFrame) -> DataFrame:
-        """Join pixels with ``grid_id`` and ``obs_date`` to the sites in their cell whose period they fall in.
+        """Join :meth:`dated` pixels to the sites in their cell whose period they fall in.
 
-        With the month in the join key, a cell shared by many sites is spread over many tasks, and a pixel meets
-        only the sites that were running then.
+        With the month in the join key, a pixel meets only the sites that were running then.
         """
+        sites, key = self.rows.select("site_key", "start_date", "end_date", *CELL), [*CELL, "obs_month"]
+        pixels = pixels.selectExpr("*", OBS_MONTH)
+        if self._extent.most_sites > SITES_PER_SHARE:
+            sites, pixels = _in_shares(sites, pixels)
+            key.append("share")
+            # Adaptive execution sees how little goes into this join, not how much comes out.
+            pixels = over_all_cores(pixels, *key)
         each_month = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS obs_month"
-        months = broadcast_if_small(self.rows.selectExpr("*", each_month), at_most=self._extents[0].month_bytes)
-        matched = pixels.selectExpr("*", OBS_MONTH).join(months, ["grid_id", "x", "y", "obs_month"])
+        matched = pixels.join(broadcast_if_small(sites.selectExpr("*", each_month), self._extent.month_bytes), key)
         return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
-            "site_key.*", "* EXCEPT (site_key, grid_id, x, y, obs_month)"
+            "site_key.*", f"* EXCEPT (site_key, {', '.join(key)})"
         )
 
+    def served_sites(self) -> DataFrame:
+        """The keys of the sites that lie within the bounds of a chosen image of their period."""
+        return _meeting(_site_squares(self.rows), _image_squares(self.images)).select("site_key.*").distinct()
 
-def site_cells(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> SiteCells:
-    """The cell that holds each site on each grid, and those within ``radius_m`` of it."""
-    located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL")
+
+def _in_shares(sites: DataFrame, pixels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the sites of each crowded cell into shares, and repeat that cell's pixels for every ``share``."""
+    crowds = sites.groupBy(*CELL).agg(*named(shares=f"ceil(count(*) / {SITES_PER_SHARE})")).where("shares > 1")
+    crowds, shares = broadcast_if_small(materialise(crowds)), "coalesce(shares, 1)"
+    return tuple(
+        rows.join(crowds, list(CELL), "left").selectExpr(*rows.columns, f"{share} AS share")
+        for rows, share in ((sites, f"pmod(xxhash64(site_key), {shares})"), (pixels, f"explode(sequence(0, {shares} - 1))"))
+    )
+
+
+def site_cells(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0, scale_m: float = 0
+) -> SiteCells:
+    """The cell that holds each site on each grid with images nearby, and those within ``radius_m`` of it.
+
+    On grids finer than ``scale_m``, cells are that large. The archive's images are chosen here, once.
+    """
+    images = materialise(_located_images(archive, radius_m, scale_m))
+    grids = _image_squares(images).select(*_SQUARE, *archive.grids.columns, "factor").distinct()
     # The keys travel in a struct, so they may share names with the columns of grids and pixels.
-    site_key = f"struct({', '.join(keys)}) AS site_key"
-    located = located.selectExpr(site_key, "longitude", "latitude", "start_date", "end_date")
-    cells = _with_grids(located, archive, radius_m)
-    x, y = "floor(try_divide(longitude - origin_lon, step_lon))", "floor(try_divide(latitude - origin_lat, step_lat))"
-    if radius_m:
-        reach = cells_across(radius_m)
-        cells = (
-            cells.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dx")
-            .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dy")
-            .where(f"(dx * dx + dy * dy) * cell_m * cell_m <= {double(radius_m**2)}")
-        )
-        x, y = f"try_add({x}, dx)", f"try_add({y}, dy)"
-    numbers = f"try_cast({x} AS int) AS x", f"try_cast({y} AS int) AS y"
-    return SiteCells(cells.selectExpr("site_key", "start_date", "end_date", "grid_id", *numbers).dropna())
+    located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL").selectExpr(
+        f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"
+    )
+    on_grids = _site_squares(located).join(splittable(grids), list(_SQUARE)).drop(*_SQUARE).distinct()
+    cells = materialise(_cells(on_grids, radius_m))
+
+    tiles = (F.expr(f"low_{axis} div {STORED_TILE}") for axis in _AXES)
+    neighbourhoods = _site_squares(cells).groupBy(*_SQUARE, "grid_id", *tiles).agg(
+        *named(low_x="min(low_x)", high_x="max(high_x)", low_y="min(low_y)", high_y="max(high_y)"),
+        *named(start_date="min(start_date)", end_date="max(end_date)"),
+    )
+    serving = _meeting(_image_squares(images), neighbourhoods).select(*images.columns).distinct()
+    return SiteCells(archive, cells, materialise(serving))
+
+
+def _located_images(archive: SceneArchive, radius_m: float, scale_m: float) -> DataFrame:
+    """Each image with its grid, its bounds in cells and, widened by the sampling distance, in degrees."""
+    scenes = archive.scenes
+    if "partner" not in scenes.columns:
+        scenes = scenes.selectExpr("*", "IF(false, struct(image_id, grid_id, time_ms), NULL) AS partner")
+    scenes = scenes.selectExpr("image_id", "grid_id", "product", "time_ms", OBS_DATE, "solar_azimuth", "partner")
+    margin, edges = f"({_cells_across(radius_m + scale_m, 'cell_m')} + 1D)", {}
+    for axis, angle in _AXES.items():
+        edges[f"from_{angle}"] = f"origin_{angle} + (min_{axis} - {margin}) * step_{angle}"
+        edges[f"to_{angle}"] = f"origin_{angle} + (max_{axis} + {margin} + 1) * step_{angle}"
+    width = "greatest(abs(to_lon - from_lon), abs(to_lat - from_lat))"
+    side = " ".join(f"WHEN {width} <= {double(side)} THEN {double(side)}" for side in _SQUARE_SIDES)
+    return (
+        scenes.join(archive.image_bounds(), "image_id")
+        .join(archive.grids, "grid_id")
+        .select("*", *named(**edges, factor=f"greatest(try_divide({double(scale_m)}, {finite('cell_m')}), 1D)"))
+        .where(f"{finite(width)} IS NOT NULL")
+        .selectExpr("*", f"CASE {side} END AS side")
+    )
+
 
+def _image_squares(images: DataFrame) -> DataFrame:
+    """Repeat each image for the at most four squares that it overlaps."""
+    for angle in _AXES.values():
+        squares = f"explode(sequence(floor(from_{angle} / side), floor(to_{angle} / side))) AS square_{angle}"
+        images = images.selectExpr("*", squares)
+    return images
 
-def cells_across(metres: float) -> str:
-    """How many of a grid's cells it takes to cover a distance."""
-    return f"coalesce(ceil(try_divide({double(metres)}, abs(cell_m))), 0)"
 
+def _site_squares(sites: DataFrame) -> DataFrame:
+    """Repeat each site for its square of every size."""
+    sized = sites.selectExpr("*", f"explode(array({', '.join(map(double, _SQUARE_SIDES))})) AS side")
+    return sized.selectExpr("*", "floor(longitude / side) AS square_lon", "floor(latitude / side) AS square_lat")
 
-def _with_grids(sites: DataFrame, archive: SceneArchive, radius_m: float) -> DataFrame:
-    """One row per site and grid that may have images there."""
-    grids = archive.grids.limit(MAX_INLINE_GRIDS + 1).collect()
-    if len(grids) <= MAX_INLINE_GRIDS:
-        listed = F.from_json(F.lit(json.dumps([grid.asDict() for grid in grids])), ArrayType(archive.grids.schema))
-        return sites.select("*", F.inline(listed))
-    in_degrees = sites.selectExpr("*", "floor(longitude) AS degree_lon", "floor(latitude) AS degree_lat")
-    return in_degrees.join(_footprints(archive, radius_m), ["degree_lon", "degree_lat"])
 
+def _cells(placed: DataFrame, radius_m: float) -> DataFrame:
+    """Turn sites with a grid into :attr:`SiteCells.rows`."""
+    x = "floor(try_divide(longitude - origin_lon, step_lon * factor))"
+    y = "floor(try_divide(latitude - origin_lat, step_lat * factor))"
+    if radius_m:
+        reach = _cells_across(radius_m, "cell_m * factor")
+        placed = (
+            placed.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dx")
+            .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS dy")
+            .where(f"(dx * dx + dy * dy) * (cell_m * factor) * (cell_m * factor) <= {double(radius_m**2)}")
+        )
+        x, y = f"try_add({x}, dx)", f"try_add({y}, dy)"
+    cells = placed.selectExpr("*", f"try_cast({x} AS int) AS x", f"try_cast({y} AS int) AS y").dropna(subset=["x", "y"])
+    covered = {f"low_{axis}": f"floor({axis} * factor)" for axis in _AXES}
+    covered |= {f"high_{axis}": f"ceil(({axis} + 1D) * factor) - 1" for axis in _AXES}
+    return cells.select("site_key", "longitude", "latitude", "start_date", "end_date", *CELL, *named(**covered))
 
-def _footprints(archive: SceneArchive, radius_m: float) -> DataFrame:
-    """Each grid with every square of one degree that comes within ``radius_m`` of one of its images."""
 
-    def degrees(axis: str, angle: str) -> str:
-        margin = f"({cells_across(radius_m)} + 1)"
-        edges = f"min_{axis} - {margin}", f"max_{axis} + 1 + {margin}"
-        low, high = (f"floor(origin_{angle} + ({edge}) * step_{angle})" for edge in edges)
-        return f"explode(sequence({low}, {high})) AS degree_{angle}"
+def _meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The images that can serve one of some cells, or the cells that one of some images can serve, all in squares."""
+    key = ["grid_id", *_SQUARE]
+    same_place = " AND ".join(f"{column} = other_{column}" for column in key)
+    others = others.withColumnsRenamed({column: f"other_{column}" for column in key})
+    return rows.join(splittable(others), F.expr(f"{same_place} AND {_SERVES}"), "left_semi")
 
-    return (
-        archive.pixels.groupBy("image_id")
-        .agg(*named(min_x="min(x)", max_x="max(x)", min_y="min(y)", max_y="max(y)"))
-        .join(archive.scenes.select("image_id", "grid_id"), "image_id")
-        .join(archive.grids, "grid_id")
-        .selectExpr("*", degrees("x", "lon"))
-        .selectExpr(*archive.grids.columns, "degree_lon", degrees("y", "lat"))
-        .distinct()
-    )
+
+def _cells_across(metres: float, cell_m: str) -> str:
+    """How many cells it takes to cover a distance."""
+    return f"coalesce(ceil(try_divide({double(metres)}, abs({cell_m}))), 0)"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fieldseries.functions import named
 from fieldseries.functions.statistics import correlation, error_scores
 from fieldseries.operators.series import days_since, dry_streak
+from fieldseries.plans.points import answered_features
 from fieldseries.plans.remote import RemoteRules, remote_features
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.schemas import FEATURES, STATION
@@ -30,18 +31,19 @@ def compile_features(
     daily: DataFrame,
     catalog: DataFrame,
     keys: Sequence[str],
-    archive: SceneArchive,
+    source: SceneArchive | DataFrame,
     variables: Sequence[str] = FEATURES,
     overwrite: bool = False,
     rules: RemoteRules = RemoteRules(),
 ) -> DataFrame:
-    """One row per catalog site and day of its period.
+    """One row per catalog site and day of its period. The remote ``source`` is an archive, or point answers.
 
     Where both sides offer a variable, the station's column wins, or with ``overwrite`` the remote one. The
     choice is per column: a soil probe's gap is never filled with the temperature of the surface.
     """
     fetched = variables_to_fetch(daily.columns, variables, overwrite)
-    remote = remote_features(catalog, keys, archive, fetched, rules)
+    fetch = remote_features if isinstance(source, SceneArchive) else answered_features
+    remote = fetch(catalog, keys, source, fetched, rules)
     features = remote.join(daily.drop(*fetched), [*keys, "obs_date"], "left")
     columns = feature_columns([*(c for c in daily.columns if c not in (*keys, "obs_date")), *variables])
     if "dd" in columns:

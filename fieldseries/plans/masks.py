@@ -67,16 +67,18 @@ class MaskRules:
         return self.margin_cells + self.speck_cells + (self.shadow_blocks + 1) * BLOCK - 1
 
 
-def _flagged_words(archive: SceneArchive, rules: MaskRules) -> DataFrame:
+def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | None) -> DataFrame:
     """Every usable image as words with the planes present, dark and cloud, and the angle ``to_sun``."""
-    pairs = pair_optical_scenes(archive.scenes, rules.max_cloudy_pct).selectExpr(
+    pairs = (pair_optical_scenes(archive.scenes, rules.max_cloudy_pct) if pairs is None else pairs).selectExpr(
         "image_id", "probability_image_id", f"radians(90 - {finite('solar_azimuth')}) AS to_sun"
     )
-    # Pixels are never shuffled to meet their image. Unless a broadcast can select them, all are packed first.
+    # Pixels are never shuffled to meet their image: if not even the ids can be broadcast, packing first is cheaper.
     optical = archive.only(["reflectance"]).pixels
     if is_small(pairs):
         pairs = F.broadcast(pairs)
         optical = optical.join(pairs, "image_id", "left_semi")
+    elif is_small(ids := pairs.select("image_id")):
+        optical = optical.join(F.broadcast(ids), "image_id", "left_semi")
     words = bitmaps.pack(optical, dark=f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}")
 
     cloudy = f"probability > {double(rules.cloud_probability)} AND {finite('probability')} IS NOT NULL"
@@ -91,15 +93,21 @@ def _flagged_words(archive: SceneArchive, rules: MaskRules) -> DataFrame:
     )
 
 
-def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int) -> DataFrame:
+def _projected_words(archive: SceneArchive, rules: MaskRules, tile: int, pairs: DataFrame | None = None) -> DataFrame:
     """:func:`_flagged_words` in overlapping tiles, with the plane of cells that a cloud can shade."""
-    tiles = bitmaps.with_halo(_flagged_words(archive, rules), rules.reach, tile)
+    tiles = bitmaps.with_halo(_flagged_words(archive, rules, pairs), rules.reach, tile)
     return bitmaps.cast_blocks(tiles, "cloud", BLOCK, "to_sun", rules.shadow_blocks, into="projected")
 
 
-def mask_words(archive: SceneArchive, rules: MaskRules = MaskRules(), tile: int = bitmaps.TILE) -> DataFrame:
-    """Every usable image as packed words with the planes of ``MASK_BANDS`` and ``core``, the eroded mask."""
-    words = _projected_words(archive, rules, tile).selectExpr("* EXCEPT (projected)", "dark & projected AS shadow")
+def mask_words(
+    archive: SceneArchive, rules: MaskRules = MaskRules(), tile: int = bitmaps.TILE, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Every usable image as packed words with the planes of ``MASK_BANDS`` and ``core``, the eroded mask.
+
+    A caller that has chosen images already gives them as ``pairs``, laid out as by ``pair_optical_scenes``.
+    """
+    words = _projected_words(archive, rules, tile, pairs)
+    words = words.selectExpr("* EXCEPT (projected)", "dark & projected AS shadow")
     words = bitmaps.erode(words, "cloud | shadow", rules.speck_cells, into="core")
     words = bitmaps.dilate(words, "core", rules.margin_cells, into="cloudmask")
     return bitmaps.without_halo(words, tile)

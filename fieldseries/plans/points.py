@@ -7,19 +7,28 @@ from pyspark.sql import DataFrame
 from fieldseries.functions import named
 from fieldseries.functions.numbers import coerce_numeric
 from fieldseries.operators.ordered import interpolate_by_position
-from fieldseries.operators.series import densify_daily, first_per, over_days
-from fieldseries.plans.remote import REMOTE_VARIABLES, convert_bands, merge_variables
+from fieldseries.operators.series import calendar, densify_daily, first_per, over_days
+from fieldseries.plans.remote import (
+    REMOTE_VARIABLES,
+    RemoteRules,
+    convert_bands,
+    merge_variables,
+    over_periods,
+    products_for,
+)
 from fieldseries.plans.scenes import OBS_DATE
 from fieldseries.schemas import POINT_BANDS
 
 SERIES = ("site", "product")
 TAKEN = ("time_ms", "scene_id")
 
+_PLACE = ("longitude", "latitude")
 
-def typed_samples(answers: DataFrame) -> DataFrame:
+
+def typed_samples(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Date the answers and parse their bands; unreadable values are null. Repeated answers stay."""
     bands = (f"{coerce_numeric(band)} AS {band}" for band in POINT_BANDS)
-    return answers.selectExpr(*SERIES, "scene_id", "time_ms", OBS_DATE, *bands)
+    return answers.selectExpr(*SERIES, "scene_id", "time_ms", OBS_DATE, *bands, *keep)
 
 
 def clean_samples(answers: DataFrame) -> DataFrame:
@@ -55,8 +64,39 @@ def point_features(
     A positive ``sample_fill_limit`` applies :func:`interpolate_observations` before samples become days.
     """
     samples = interpolate_observations(answers, sample_fill_limit) if sample_fill_limit else typed_samples(answers)
-    firsts = first_per_day(convert_bands(samples, ["site", *TAKEN], variables))
-    return merge_variables(firsts, ["site"], TAKEN, variables, interpolate_index).select("site", "obs_date", *variables)
+    products = products_for(variables)
+    firsts = first_per_day(convert_bands(samples, ["site", *TAKEN], products))
+    return merge_variables(firsts, ["site"], TAKEN, products, interpolate_index).select("site", "obs_date", *variables)
+
+
+def answered_features(
+    sites: DataFrame,
+    keys: Sequence[str],
+    answers: DataFrame,
+    variables: Sequence[str] = REMOTE_VARIABLES,
+    rules: RemoteRules = RemoteRules(),
+) -> DataFrame:
+    """One row per site and day of its period, from the answers for exactly its coordinates, whatever their point.
+
+    The service has already filtered, masked and scaled its images, so the rules for that do not apply.
+    """
+    if not variables:
+        return calendar(sites, keys)
+    products, order = products_for(variables), [*TAKEN, "point"]
+    samples = convert_bands(typed_samples(answers, _PLACE).withColumnRenamed("site", "point"), [*_PLACE, *order], products)
+    firsts = _at_sites(first_per(samples, [*_PLACE, "product", "obs_date"], order), sites, keys)
+    return over_periods(firsts, sites, keys, order, products, rules).select(*keys, "obs_date", *variables)
+
+
+def unanswered_sites(sites: DataFrame, keys: Sequence[str], answers: DataFrame) -> DataFrame:
+    """The sites that have no answer within their period."""
+    answered = _at_sites(answers.selectExpr(*_PLACE, OBS_DATE).distinct(), sites, keys).select(*keys).distinct()
+    return sites.join(answered, list(keys), "left_anti").selectExpr(*keys, "'no_answers' AS reason")
+
+
+def _at_sites(days: DataFrame, sites: DataFrame, keys: Sequence[str]) -> DataFrame:
+    periods = sites.select(*keys, *_PLACE, "start_date", "end_date")
+    return days.join(periods, list(_PLACE)).where("obs_date BETWEEN start_date AND end_date")
 
 
 def dry_spells(features: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named, units
 from fieldseries.operators import bitmaps
 from fieldseries.operators.series import calendar, densify_daily, dry_streak, first_per, interpolate_daily
-from fieldseries.plans.cells import site_cells
+from fieldseries.plans.cells import CELL, SiteCells, site_cells
 from fieldseries.plans.masks import MaskRules, mask_words
-from fieldseries.plans.sampling import dated_pixels
+from fieldseries.plans.sampling import cell_pixels, coarsened
 from fieldseries.plans.scenes import SceneArchive, product_available, usable_scenes
+from fieldseries.schemas import PIXEL_BANDS, REFLECTANCE_BANDS
+
+Products = dict[str, dict[str, str]]
 
 # The variables that each product yields, from its bands.
 PRODUCT_VARIABLES = {
@@ -28,6 +32,9 @@ REMOTE_VARIABLES = ("ts", "ta", "p", "dd", "vv", "vh", "ndvi", "ndwi")
 
 INDEX_FILL_DAYS = 30
 
+_TAKEN = ("time_ms", "image_id")
+_UNMASKED = {"unmasked_b4": "b4", "unmasked_b8": "b8"}
+
 
 @dataclass(frozen=True)
 class RemoteRules:
@@ -37,16 +44,22 @@ class RemoteRules:
         interpolate_index: Fill gaps in the indices up to 30 days from a clear look.
         apply_mask: Treat masked pixels as unknown. Legacy series were made without this.
         end_inclusive: Use images taken on a site's last day. Legacy series were made without this.
+        scale_m: Average finer images over cells of this size, without their masked pixels. 0 takes single pixels.
         mask: What counts as cloud and shadow.
     """
 
     interpolate_index: bool = True
     apply_mask: bool = True
     end_inclusive: bool = True
+    scale_m: float = 0
     mask: MaskRules = MaskRules()
 
+    def __post_init__(self) -> None:
+        if self.scale_m < 0:
+            raise ValueError("scale_m must not be negative")
+
 
-def products_for(variables: Sequence[str]) -> dict[str, dict[str, str]]:
+def products_for(variables: Sequence[str]) -> Products:
     """The part of ``PRODUCT_VARIABLES`` that ``variables`` need. Dry days need precipitation."""
     if unknown := set(variables) - set(REMOTE_VARIABLES):
         raise ValueError(f"unknown variables {sorted(unknown)}; choose from {REMOTE_VARIABLES}")
@@ -55,21 +68,20 @@ def products_for(variables: Sequence[str]) -> dict[str, dict[str, str]]:
     return {product: offered for product, offered in chosen.items() if offered}
 
 
-def convert_bands(samples: DataFrame, keep: Sequence[str], variables: Sequence[str]) -> DataFrame:
+def convert_bands(samples: DataFrame, keep: Sequence[str], products: Products) -> DataFrame:
     """Replace the bands of samples by the variables they yield."""
-    converted = (f"{sql} AS {name}" for offered in products_for(variables).values() for name, sql in offered.items())
+    converted = (f"{sql} AS {name}" for offered in products.values() for name, sql in offered.items())
     return samples.selectExpr(*keep, "product", "obs_date", *converted)
 
 
 def merge_variables(
-    samples: DataFrame, keys: Sequence[str], order: Sequence[str], variables: Sequence[str], interpolate_index: bool
+    samples: DataFrame, keys: Sequence[str], order: Sequence[str], products: Products, interpolate_index: bool
 ) -> DataFrame:
     """Pivot converted samples into one unbroken daily series per site, then fill indices and count dry days.
 
     Each day takes each product's first sample by ``order``, which is also kept whole in a struct named after
     the product. ``samples`` must already be down to a few rows per site, product and day.
     """
-    products = products_for(variables)
     firsts = {
         product: f"min(struct({', '.join([*order, *names])})) FILTER (WHERE product = '{product}')"
         for product, names in products.items()
@@ -78,7 +90,19 @@ def merge_variables(
     days = days.selectExpr("*", *(f"{product}.{name}" for product, names in products.items() for name in names))
     if interpolate_index and "reflectance" in products:
         days = interpolate_daily(days, keys, list(products["reflectance"]), INDEX_FILL_DAYS)
-    return dry_streak(days, keys) if "dd" in variables else days
+    return dry_streak(days, keys) if "p" in products.get("reanalysis", ()) else days
+
+
+def over_periods(
+    samples: DataFrame, sites: DataFrame, keys: Sequence[str], order: Sequence[str], products: Products, rules: RemoteRules
+) -> DataFrame:
+    """:func:`merge_variables` over each site's whole period, from those of its samples that the rules let count."""
+    samples = samples.where(product_available())
+    if not rules.end_inclusive:
+        samples = samples.where("obs_date < end_date")
+    ends = sites.where("start_date <= end_date").selectExpr(*keys, "explode(array(start_date, end_date)) AS obs_date")
+    spanning = samples.unionByName(ends, allowMissingColumns=True)
+    return merge_variables(spanning, keys, order, products, rules.interpolate_index)
 
 
 def remote_features(
@@ -91,55 +115,55 @@ def remote_features(
     """One row per site and day of its period, with the requested variables; null where no image serves."""
     if not variables:
         return calendar(sites, keys)
-    return _daily_samples(sites, keys, archive, variables, rules).select(*keys, "obs_date", *variables)
+    return _daily_samples(sites, keys, archive, products_for(variables), rules).select(*keys, "obs_date", *variables)
 
 
 def product_series(
     sites: DataFrame, keys: Sequence[str], archive: SceneArchive, product: str, rules: RemoteRules = RemoteRules()
 ) -> DataFrame:
     """:func:`remote_features` for one product, naming the image behind each day."""
-    variables = list(PRODUCT_VARIABLES[product])
-    days = _daily_samples(sites, keys, archive, variables, rules)
-    return days.select(*keys, "obs_date", f"{product}.image_id", *variables)
+    days = _daily_samples(sites, keys, archive, {product: PRODUCT_VARIABLES[product]}, rules)
+    return days.select(*keys, "obs_date", f"{product}.image_id", *PRODUCT_VARIABLES[product])
 
 
 def legacy_ndvi_audit(
     sites: DataFrame, keys: Sequence[str], archive: SceneArchive, rules: RemoteRules = RemoteRules()
 ) -> DataFrame:
     """The vegetation index beside its legacy form, which ignored the cloud mask and a site's last day."""
-    current = remote_features(sites, keys, archive, ["ndvi"], rules)
-    legacy = remote_features(sites, keys, archive, ["ndvi"], replace(rules, apply_mask=False, end_inclusive=False))
-    both = current.join(legacy.withColumnRenamed("ndvi", "legacy_ndvi"), [*keys, "obs_date"])
-    return both.selectExpr("*", "legacy_ndvi - ndvi AS difference")
+    products = {"reflectance": {"ndvi": units.ndvi(), "legacy_ndvi": units.ndvi("unmasked_b8", "unmasked_b4")}}
+    samples = _first_samples(sites, keys, archive, products, rules)
+    samples = samples.withColumn("legacy_ndvi", F.expr("IF(obs_date < end_date, legacy_ndvi, NULL)"))
+    days = over_periods(samples, sites, keys, _TAKEN, products, rules)
+    return days.selectExpr(*keys, "obs_date", "ndvi", "legacy_ndvi", "legacy_ndvi - ndvi AS difference")
 
 
 def _daily_samples(
-    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, variables: Sequence[str], rules: RemoteRules
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
 ) -> DataFrame:
-    """Sample all needed products in one pass over the pixels."""
-    products = products_for(variables)
-    cells = site_cells(sites, keys, archive)
-    usable = replace(archive, scenes=usable_scenes(archive.scenes, rules.mask.max_cloudy_pct)).only(products)
+    return over_periods(_first_samples(sites, keys, archive, products, rules), sites, keys, _TAKEN, products, rules)
 
-    # The day's first image is chosen per cell, before the cell's values are handed to all the sites in it.
-    cell, order = ["grid_id", "x", "y"], ["time_ms", "image_id"]
-    looks = convert_bands(dated_pixels(cells.narrow(usable)), [*cell, *order], variables)
-    looks = first_per(looks, [*cell, "product", "obs_date"], order)
-    if rules.apply_mask and "reflectance" in products:
-        looks = _hide_masked(looks, mask_words(cells.narrow(archive, rules.mask.reach), rules.mask))
 
-    samples = cells.match(looks).where(product_available())
-    if not rules.end_inclusive:
-        samples = samples.where("obs_date < end_date")
-    ends = sites.where("start_date <= end_date").selectExpr(*keys, "explode(array(start_date, end_date)) AS obs_date")
-    return merge_variables(
-        samples.unionByName(ends, allowMissingColumns=True), keys, order, variables, rules.interpolate_index
-    )
+def _first_samples(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
+) -> DataFrame:
+    """Each site's first usable sample per product and day, from one pass over the pixels of all products."""
+    usable = usable_scenes(archive.scenes, rules.mask.max_cloudy_pct).where(F.col("product").isin(*products))
+    cells = site_cells(sites, keys, replace(archive, scenes=usable), scale_m=rules.scale_m)
+    pixels = cell_pixels(cells, products).select("*", *named(**_UNMASKED))
+    if rules.apply_mask and "reflectance" in products:
+        pixels = _hide_masked(pixels, cells, rules.mask)
+    if rules.scale_m:
+        pixels = coarsened(pixels, [*PIXEL_BANDS, *_UNMASKED])
+    # The day's first image is chosen per cell, before the cell's values are handed to all the sites in it.
+    looks = convert_bands(pixels, [*CELL, *_TAKEN], products)
+    return cells.match(first_per(looks, [*CELL, "product", "obs_date"], _TAKEN))
 
 
-def _hide_masked(looks: DataFrame, words: DataFrame) -> DataFrame:
-    """Null the indices of masked pixels. The rows stay, so a later image of the day does not step in."""
+def _hide_masked(pixels: DataFrame, cells: SiteCells, rules: MaskRules) -> DataFrame:
+    """Null the reflectance of masked pixels. The rows stay, so a later image of the day does not step in."""
+    pairs = cells.images.where("partner IS NOT NULL").selectExpr("*", "partner.image_id AS probability_image_id")
+    words = mask_words(replace(cells.archive, pixels=cells.surroundings(rules.reach)), rules, pairs=pairs)
     masked = words.where("cloudmask != 0").select(*bitmaps.WORD_KEY, "cloudmask")
-    joined = looks.selectExpr("*", f"{bitmaps.WORD_X} AS word_x").join(masked, list(bitmaps.WORD_KEY), "left")
-    hidden = bitmaps.is_set("cloudmask")
-    return joined.selectExpr(*(f"IF({hidden}, NULL, {c}) AS {c}" if c in INDICES else c for c in looks.columns))
+    joined = pixels.selectExpr("*", f"{bitmaps.WORD_X} AS word_x").join(masked, list(bitmaps.WORD_KEY), "left")
+    hidden = {band: f"IF({bitmaps.is_set('cloudmask')}, NULL, {band}) AS {band}" for band in REFLECTANCE_BANDS}
+    return joined.selectExpr(*(hidden.get(column, column) for column in pixels.columns))

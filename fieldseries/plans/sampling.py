@@ -1,40 +1,61 @@
 """Band values at sites, which are rows as :mod:`fieldseries.plans.cells` describes them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import finite
-from fieldseries.plans.cells import cells_across, site_cells
-from fieldseries.plans.scenes import MAX_CLOUDY_PCT, OBS_DATE, SceneArchive, product_available, usable_scenes
+from fieldseries.plans.cells import SiteCells, site_cells
+from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, product_available, usable_scenes
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
 SAMPLED_PRODUCTS = ("surface_temperature", "reanalysis", "radar", "reflectance")
 
 
-def dated_pixels(archive: SceneArchive) -> DataFrame:
-    """The pixels of the archive's images with product, grid and time. Bands that are not finite are null."""
-    bands = [f"{finite(band)} AS {band}" for band in PIXEL_BANDS]
-    bands.insert(len(REFLECTANCE_BANDS), "scl")
-    images = archive.scenes.selectExpr("image_id", "grid_id", "product", "time_ms", OBS_DATE)
-    return images.join(archive.pixels.selectExpr(*PIXEL, *bands), "image_id")
+def cell_pixels(cells: SiteCells, products: Collection[str] = ()) -> DataFrame:
+    """The dated pixels in the sites' cells, copies included. Bands that are not finite are null."""
+    near = replace(cells.archive, pixels=cells.surroundings())
+    bands = (f"{finite(band)} AS {band}" for band in PIXEL_BANDS)
+    return cells.dated((near.only(products) if products else near).pixels.selectExpr(*PIXEL, "scl", *bands))
 
 
-def _samples(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0) -> DataFrame:
-    cells = site_cells(sites, keys, archive, radius_m)
-    return cells.match(dated_pixels(cells.narrow(archive).without_repeats()))
+def coarsened(pixels: DataFrame, bands: Sequence[str] = PIXEL_BANDS) -> DataFrame:
+    """Average dated pixels into cells that are ``factor`` times as wide.
+
+    Each band is the mean of its values, weighted by the area that their pixels have in the cell. A class is kept
+    only where all those pixels that have one agree.
+    """
+    parts = pixels.distinct()
+    for axis in "xy":
+        cells = f"explode(sequence(int(floor({axis} / factor)), int(floor(({axis} + 1D) / factor)))) AS cell_{axis}"
+        overlap = f"least({axis} + 1D, (cell_{axis} + 1D) * factor) - greatest({axis}, cell_{axis} * factor)"
+        parts = parts.selectExpr("*", cells).selectExpr("*", f"{overlap} AS along_{axis}").where(f"along_{axis} > 0")
+    area = "along_x * along_y"
+    means = {band: f"sum({band} * {area}) / sum({area}) FILTER (WHERE {band} IS NOT NULL)" for band in bands}
+    image = "image_id", "grid_id", "product", "time_ms", "obs_date"
+    return parts.groupBy(*image, *named(x="cell_x", y="cell_y")).agg(
+        *named(**means, scl="IF(min(scl) = max(scl), min(scl), NULL)")
+    )
+
+
+def _samples(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 0, scale_m: float = 0
+) -> DataFrame:
+    cells = site_cells(sites, keys, archive, radius_m, scale_m)
+    pixels = cell_pixels(cells)
+    return cells.match(coarsened(pixels) if scale_m else pixels.distinct())
 
 
 def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, scale_m: float = 0) -> DataFrame:
     """The unconverted bands at each site from every image taken in its period, both ends included.
 
-    With ``scale_m``, grids finer than that are first coarsened to it, though only near the sites.
+    With ``scale_m``, grids finer than that are first :func:`coarsened` to it, though only at the sites.
     """
-    if scale_m:
-        [(widest,)] = archive.grids.selectExpr(f"coalesce(max({cells_across(scale_m)}), 0)").collect()
-        archive = site_cells(sites, keys, archive).narrow(archive, reach=widest + 1).coarsened(scale_m)
-    return _samples(sites, keys, archive).drop("start_date", "end_date")
+    bands = [*REFLECTANCE_BANDS, "scl", *PIXEL_BANDS[len(REFLECTANCE_BANDS) :]]
+    samples = _samples(sites, keys, archive, scale_m=scale_m)
+    return samples.select(*keys, "image_id", "product", "time_ms", "obs_date", *bands)
 
 
 def sample_buffers(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, radius_m: float = 50) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.functions.numbers import double, finite
+from fieldseries.functions.numbers import double
 from fieldseries.functions.times import date_literal, epoch_ms_to_date
 from fieldseries.operators.placement import splittable
-from fieldseries.schemas import PIXEL, PIXEL_BANDS
+from fieldseries.schemas import PIXEL
 from fieldseries.sources.tables import read_table
 
+EXPORT_TABLES = ("grids", "scenes", "pixels")
 MAX_CLOUDY_PCT = 80.0
 
 # The day each satellite's record begins. A site that ends on or before it is not sampled for that product.
@@ -22,6 +23,11 @@ RECORD_STARTS = {"radar": date(2014, 10, 3), "reflectance": date(2017, 3, 28)}
 OBS_DATE = f"{epoch_ms_to_date('time_ms')} AS obs_date"
 OBS_MONTH = "trunc(obs_date, 'month') AS obs_month"
 
+# A store keeps together the pixels of squares of this many cells a side.
+STORED_TILE = 1024
+
+_BOUNDS = {"min_x": "min(min_x)", "max_x": "max(max_x)", "min_y": "min(min_y)", "max_y": "max(max_y)"}
+
 # Interferometric wide swath with both polarisations, also when only one of them is wanted.
 _DUAL_POLARISED = """instrument_mode = 'IW'
     AND array_contains(polarisations, 'VV') AND array_contains(polarisations, 'VH')"""
@@ -29,16 +35,21 @@ _DUAL_POLARISED = """instrument_mode = 'IW'
 
 @dataclass(frozen=True)
 class SceneArchive:
-    """Regular grids, one row per image on them, and one row per image and cell."""
+    """Regular grids, one row per image on them, and one row per image and cell.
+
+    A store also has ``footprints``, the bounds of each delivery of an image, and its pixels have the ``product``,
+    ``obs_month`` and ``tile`` by which they are laid out.
+    """
 
     grids: DataFrame
     scenes: DataFrame
     pixels: DataFrame
+    footprints: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "SceneArchive":
         """Open the three Parquet tables of an export."""
-        return cls(*(read_table(spark, folder, name) for name in ("grids", "scenes", "pixels")))
+        return cls(*(read_table(spark, folder, name) for name in EXPORT_TABLES))
 
     def only(self, products: Collection[str]) -> "SceneArchive":
         """The images of some products. Pixels that are stored by product are pruned with them."""
@@ -50,24 +61,15 @@ class SceneArchive:
         """Keep one of each pixel's copies."""
         return replace(self, pixels=self.pixels.drop("product").dropDuplicates(list(PIXEL)))
 
-    def coarsened(self, scale_m: float) -> "SceneArchive":
-        """The archive with every grid finer than ``scale_m`` brought to that scale.
-
-        A pixel belongs to the coarse cell that holds its centre. Bands are the means of their finite values,
-        and a class is kept only where all pixels that have one agree.
-        """
-        factor = f"greatest(try_divide({double(scale_m)}, cell_m), 1D) AS factor"
-        grids = self.grids.selectExpr("*", factor)
-        factors = self.scenes.join(grids, "grid_id").select("image_id", "factor")
-        means = {band: f"avg({finite(band)})" for band in PIXEL_BANDS}
-        pixels = (
-            self.without_repeats()
-            .pixels.join(factors, "image_id")
-            .groupBy("image_id", *named(x="int(floor((x + 0.5D) / factor))", y="int(floor((y + 0.5D) / factor))"))
-            .agg(*named(**means, scl="IF(min(scl) = max(scl), min(scl), NULL)"))
-        )
-        sizes = {size: F.expr(f"{size} * factor") for size in ("step_lon", "step_lat", "cell_m")}
-        return replace(self, grids=grids.withColumns(sizes).drop("factor"), pixels=pixels)
+    def image_bounds(self) -> DataFrame:
+        """``image_id, min_x, max_x, min_y, max_y``. Unless they are stored, this reads the pixels' coordinates."""
+        parts = self.pixels.select("image_id", *named(min_x="x", max_x="x", min_y="y", max_y="y"))
+        return (parts if self.footprints is None else self.footprints).groupBy("image_id").agg(*named(**_BOUNDS))
+
+
+def tile_key(grid_id: str, tile_x: str, tile_y: str) -> str:
+    """One number for a tile of a grid, so that a list of tiles is a filter that Parquet can apply to row groups."""
+    return f"xxhash64({grid_id}, bigint({tile_x}), bigint({tile_y}))"
 
 
 def product_available() -> str:
@@ -95,7 +97,12 @@ def pair_optical_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PC
 
 
 def usable_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PCT) -> DataFrame:
-    """Leave out optical images that are too cloudy or cannot be masked, and radar that is not dual-polarised."""
-    probabilities = scenes.where("product = 'cloud_probability'").select("scene_id").distinct()
-    optical = scenes.where(clear_enough(max_cloudy_pct)).join(splittable(probabilities), "scene_id", "left_semi")
-    return optical.unionByName(scenes.where(f"product != 'reflectance' AND (product != 'radar' OR {_DUAL_POLARISED})"))
+    """Leave out optical images that are too cloudy or cannot be masked, and radar that is not dual-polarised.
+
+    An optical image gets the ``image_id``, ``grid_id`` and ``time_ms`` of its probability image as ``partner``.
+    """
+    probabilities = scenes.where("product = 'cloud_probability'").groupBy("scene_id")
+    partners = probabilities.agg(*named(partner="min(struct(image_id, grid_id, time_ms))"))
+    optical = scenes.where(clear_enough(max_cloudy_pct)).join(splittable(partners), "scene_id")
+    others = scenes.where(f"product != 'reflectance' AND (product != 'radar' OR {_DUAL_POLARISED})")
+    return optical.unionByName(others, allowMissingColumns=True)

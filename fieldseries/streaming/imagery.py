@@ -6,11 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
-from fieldseries.operators.incremental import fold_in, on_dates_of
+from fieldseries.operators.incremental import fold_in, near_values_of
 from fieldseries.operators.placement import materialise, splittable
 from fieldseries.operators.summaries import band_values
-from fieldseries.plans.cells import site_cells
-from fieldseries.plans.sampling import dated_pixels
+from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, clear_enough
 from fieldseries.schemas import PIXEL_BANDS
 from fieldseries.sources.outputs import KeyedTable, Table, schema_of
@@ -25,7 +24,7 @@ def scene_pair_stream(scenes: DataFrame, folder: str, max_cloudy_pct: float = MA
     arrivals = scenes.where(f"{_PROBABILITY} OR {clear_enough(max_cloudy_pct)}").select(
         "image_id", "product", "scene_id", "delivered_at"
     )
-    seen = Table.like(arrivals, f"{folder}/seen")
+    seen = Table.like(arrivals, f"{folder}/seen", cluster_by=("scene_id", "image_id"))
     schema = "image_id bigint, scene_id string, status string, probability_image_id bigint, ready_at timestamp_ntz"
     pairs = KeyedTable(spark, f"{folder}/pairs", schema, keys=("image_id",))
     return Stream(arrivals, folder, pairs, lambda batch, label: fold_in(batch, label, seen, pairs, ["scene_id"], _pair))
@@ -52,15 +51,16 @@ def _pair(arrivals: DataFrame) -> DataFrame:
 
 def site_sample_stream(archive: SceneArchive, sites: DataFrame, keys: Sequence[str], folder: str) -> Stream:
     """Every band value at every site, from an archive whose ``pixels`` are a stream. Repeats are stored once."""
-    cells, sample = site_cells(sites, keys, archive), [*keys, "image_id"]
+    sample = [*keys, "image_id"]
     values = "image_id bigint, band string, product string, obs_date date, band_value double"
-    store = Table(sites.sparkSession, f"{folder}/samples", f"{schema_of(sites.select(*keys))}, {values}")
+    schema = f"{schema_of(sites.select(*keys))}, {values}"
+    store = Table(sites.sparkSession, f"{folder}/samples", schema, cluster_by=("obs_date", *sample))
 
     def apply(batch: DataFrame, label: str) -> None:
-        samples = cells.match(dated_pixels(cells.narrow(replace(archive, pixels=batch)).without_repeats()))
+        samples = sample_at_sites(sites, keys, replace(archive, pixels=batch, footprints=None))
         if store.commits():
             samples = materialise(samples)
-            samples = samples.join(on_dates_of(store.read(), samples).hint("merge"), sample, "left_anti")
+            samples = samples.join(near_values_of(store.read(), samples).hint("merge"), sample, "left_anti")
         store.append(band_values(samples, [*sample, "product", "obs_date"], PIXEL_BANDS), label)
 
     return Stream(archive.pixels, folder, store, apply)

@@ -67,6 +67,11 @@ def station(site: str = "A", x: int = 0, y: int = 0, first: int = 1, last: int =
 GRID = {"grid_id": "g", "origin_lon": 0.0, "origin_lat": 0.0, "step_lon": 1 / 64, "step_lat": 1 / 64, "cell_m": 20.0}
 
 
+def other_grids(count: int) -> list[dict]:
+    """Grids like ``GRID``, each starting one degree further east."""
+    return [GRID | {"grid_id": f"g{number}", "origin_lon": float(number)} for number in range(1, count + 1)]
+
+
 def scene(image_id: int, product: str, number: int = 1, hour: int = 23, **changes) -> dict:
     """An image on ``GRID`` that passes every filter of its product."""
     return {

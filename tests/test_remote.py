@@ -7,12 +7,11 @@ from math import inf, nan
 import pytest
 
 from fieldseries.plans import cells, features, points, remote, sampling
+from fieldseries.plans.masks import MaskRules
 from fieldseries.plans.remote import RemoteRules
-from fieldseries.plans.scenes import SceneArchive
 from fieldseries.schemas import STATION
-from fieldseries.sources.tables import read_table, small_table
-from tests.building import GRID, answer, archive, by_date, day, pixel, scene, station, table, tuples
-from tests.comparing import assert_same_rows
+from fieldseries.sources.tables import small_table
+from tests.building import GRID, answer, archive, by_date, day, other_grids, pixel, scene, station, table, tuples
 
 
 def stations(spark, *rows: dict):
@@ -40,11 +39,39 @@ def test_a_buffer_is_a_disc_and_needs_no_centre(spark):
     assert tuples(means, "band", "cells", "mean_value") == [("vv", 20, pytest.approx(3.4))]
 
 
-def test_matching_by_footprint_gives_the_same_samples(spark, small_tables, monkeypatch):
-    inputs = read_table(spark, small_tables, "stations"), STATION, SceneArchive.read(spark, small_tables)
-    expected = sampling.sample_buffers(*inputs)
-    monkeypatch.setattr(cells, "MAX_INLINE_GRIDS", 1)
-    assert_same_rows(sampling.sample_buffers(*inputs), expected)
+@pytest.mark.parametrize("count", [5, 200])
+def test_a_site_meets_only_the_grids_with_images_nearby_however_many_there_are(spark, count):
+    grids = [GRID, *other_grids(count - 1)]
+    images = [scene(at, "radar", grid_id=grid["grid_id"]) for at, grid in enumerate(grids)]
+    radar = archive(spark, images, [pixel(at, vv=float(at)) for at in range(count)], grids)
+    sites = stations(spark, station("A", last=1), station("B", x=3 * 64, last=1))
+    assert tuples(cells.site_cells(sites, STATION, radar).rows, "grid_id") == [("g",), ("g3",)]
+    assert tuples(sampling.sample_at_sites(sites, STATION, radar), "site", "vv") == [("A", 0), ("B", 3)]
+    assert tuples(remote.remote_features(sites, STATION, radar, ["vv"]), "site", "vv") == [("A", 0), ("B", 3)]
+
+
+def test_a_coarse_sample_weighs_pixels_by_area_and_leaves_out_masked_ones(spark):
+    # The 50 m cell holds pixels 0 and 1 and half of pixel 2. Day 2 has a cloud on pixel 0, and day 3 on all.
+    images, pixels = [], []
+    for number, cloudy in (1, []), (2, [0]), (3, [0, 1, 2]):
+        images += [scene(number, "reflectance", number, 9), scene(-number, "cloud_probability", number, 9)]
+        pixels += [pixel(number, x, b4=2000.0, b8=b8, scl=4) for x, b8 in enumerate([3000.0, 2000.0, 20_000.0, 9e9])]
+        pixels += [pixel(number, 0, 1, b4=nan), *(pixel(-number, x, probability=99.0) for x in cloudy)]
+    images += [scene(9, "reflectance", 3), scene(-9, "cloud_probability", 3)]
+    optical = archive(spark, images, [*pixels, pixels[0], pixel(9, b4=2000.0, b8=2000.0)])
+    rules = RemoteRules(interpolate_index=False, scale_m=50, mask=MaskRules(speck_radius_m=0, margin_m=0))
+    series = remote.remote_features(stations(spark, station(last=3)), STATION, optical, ["ndvi"], rules)
+    assert by_date(series, "ndvi") == [(6000 - 2000) / 8000, (8000 - 2000) / 10_000, None]
+
+
+def test_stations_take_the_answers_for_their_coordinates(spark):
+    answers = [answer(1, "radar", site="b", vv="-2"), answer(1, "radar", site="a", vv="-1"), answer(9, "radar", vv="-9")]
+    answers = table(spark, "point_samples", answers)
+    here = {"longitude": 0.0, "latitude": 0.0}
+    sites = stations(spark, station("A", last=2, **here), station("B", first=3, last=3, **here), station("C", last=1))
+    series = points.answered_features(sites, STATION, answers, ["vv"])
+    assert tuples(series, "site", "vv") == [("A", None), ("A", -1), ("B", None), ("C", None)]
+    assert tuples(points.unanswered_sites(sites, STATION, answers), "site") == [("B",), ("C",)]
 
 
 def test_a_site_must_outlast_the_start_of_a_record(spark):

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 import pytest
 
+from fieldseries.jobs.ingest import SceneStore
 from fieldseries.operators import placement
-from fieldseries.plans import masks, network, scenes
-from fieldseries.plans.cells import site_cells
+from fieldseries.plans import cells, masks, network, sampling, scenes
+from fieldseries.plans.remote import remote_features
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.queries import features, plain_sql, points, remote
 from fieldseries.sources.tables import read_table
-from tests.building import GRID, station, table
+from tests import building
+from tests.building import GRID, pixel, scene, station, table
 from tests.comparing import assert_same_rows, run_sql
 
 # No broadcasts, and partitions count as hot from a few kilobytes.
@@ -66,15 +68,56 @@ def test_an_acquisition_with_a_third_of_all_images_is_split_over_tasks(spark, pl
 
 def test_a_hot_cell_is_split_when_the_sites_are_too_many_to_broadcast(spark, plan_of, monkeypatch):
     monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
-    pixels = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id)", "int(id * sign(id % 3)) AS x", "x AS y")
-    archive = SceneArchive(table(spark, "grids", [GRID]), table(spark, "scenes", []), pixels)
-    sites = table(spark, "stations", [station(str(at), at, at) for at in range(3)])
+    cell = "int(id * sign(id % 3))"
+    pixels = spark.range(60_000, numPartitions=8).selectExpr("1L AS image_id", "xxhash64(id)", f"{cell} AS x", "x AS y")
+    archive = SceneArchive(table(spark, "grids", [GRID]), table(spark, "scenes", [scene(1, "radar")]), pixels)
+    sites = table(spark, "stations", [station(str(at), at, at) for at in (0, 1, 59_999)])
     with configured(spark, AS_IF_LARGE):
-        near = site_cells(sites, ["site"], archive).narrow(archive).pixels
+        near = cells.site_cells(sites, ["site"], archive).surroundings()
         assert near.toArrow().num_rows == 20_002
         assert "skew=true" in plan_of(near)
 
 
+def test_a_cell_shared_by_many_sites_hands_its_values_out_in_several_tasks(spark):
+    sites = table(spark, "stations", [*(station(str(at)) for at in range(10 * cells.SITES_PER_SHARE)), station("B", x=1)])
+    weather = building.archive(spark, [scene(1, "reanalysis")], [pixel(1), pixel(1, x=1)])
+    samples = sampling.sample_at_sites(sites, ["site"], weather).selectExpr("site", "spark_partition_id() AS task").toPandas()
+    assert samples.site.is_unique and len(samples) == 10 * cells.SITES_PER_SHARE + 1
+    assert samples.task.value_counts().max() < len(samples) / 2
+
+
+def rows_scanned(rows) -> int:
+    """Run a query, and count the rows that its scans of pixels took from their files."""
+    rows.collect()
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total
+
+
+def test_far_tiles_other_months_and_other_products_are_not_read_from_a_store(spark, tmp_path, monkeypatch):
+    images = [scene(1, "radar"), scene(2, "radar", 40), scene(3, "reanalysis"), scene(4, "radar", 70)]
+    tiles = [(column * scenes.STORED_TILE + x, y) for column in range(5) for x in range(20) for y in range(20)]
+    store = SceneStore(spark, str(tmp_path))
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "400"}):
+        store.load(building.archive(spark, images, [pixel(at, x, y, vv=-7.0) for at in range(1, 5) for x, y in tiles]))
+    sites = [station("A", last=1), station("B", x=4 * scenes.STORED_TILE + 19, y=19, first=70, last=70)]
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
+    with configured(spark, AS_IF_LARGE):
+        series = remote_features(table(spark, "stations", sites), ["site"], store.read(), ["vv"])
+        assert rows_scanned(series) == 2 * 2 * 400
+        assert building.tuples(series, "site", "vv") == [("A", -7), ("B", -7)]
+
+
+def test_the_legacy_index_is_sampled_in_the_same_pass_as_the_current_one(spark, tiny_tables, plan_of):
+    described = plan_of(remote.vegetation_index_literal(spark, tiny_tables), "formatted")
+    assert bands_read(described) == ["b4:double,b8:double", "b8:double,scl:int", "probability:double"]
+
+
 def test_readings_are_filtered_in_the_scan_and_reduced_before_their_first_shuffle(spark, small_tables, plan_of):
     days = network.network_days(read_table(spark, small_tables, "sensor_readings"))
     described = plan_of(days, "formatted")
