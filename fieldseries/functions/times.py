@@ -20,6 +20,11 @@ def parse_compact_time(text: str) -> str:
     return _parse(text, r"(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5", "timestamp_ntz")
 
 
+def parse_slashed_time(text: str) -> str:
+    """Parse exactly ``yyyy/MM/dd HH:mm`` into a timestamp without zone."""
+    return _parse(text, r"(?!0000)(\d{4})/(\d\d)/(\d\d) (\d\d):(\d\d)", "$1-$2-$3 $4:$5", "timestamp_ntz")
+
+
 def parse_day_first_date(text: str) -> str:
     """Parse exactly ``d/M/yyyy``, with or without leading zeros."""
     return _parse(text, r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})", "$3-$2-$1", "date")

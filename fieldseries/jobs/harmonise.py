@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldseries.jobs.ingest import SensorFileStore
 from fieldseries.jobs.project import Project
 from fieldseries.operators.placement import materialise
 from fieldseries.operators.series import order_panel
-from fieldseries.plans.network import network_days
+from fieldseries.plans import network, towers
 from fieldseries.plans.stations import climate_series, left_out_stations, site_catalog
-from fieldseries.plans.towers import METEO_FILES, TowerDownload, tower_days
+from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload
 from fieldseries.schemas import STATION, TOWER
 from fieldseries.session import together
-from fieldseries.settings import Settings
-from fieldseries.sources.lines import read_lines
+from fieldseries.sources import sensor_files
+from fieldseries.sources.lines import TextFiles, list_download
 from fieldseries.sources.sensor_files import SensorDownload
-from fieldseries.sources.tables import read_table
-from fieldseries.sources.tower_files import read_site_attributes
+from fieldseries.sources.tables import checked_csv, read_table
+from fieldseries.sources.tower_files import ATTRIBUTE_SUFFIX, read_site_attributes
+from fieldseries.sources.versions import download_version, table_version
+
+_TABLES = {"network": ("sensor_readings", "stations"), "towers": ("tower_lines", "site_attributes")}
 
 
 def harmonise(project: Project) -> DataFrame:
     """Write the chosen source's daily table, its rejects and, last, its catalog. Return the daily table."""
     settings = project.settings
     settings.require("station_dir")
-    label = _daily_label(settings)
+    label = f"{_settings_label(project)}.{_input_version(project)}"
     daily, catalog = (_harmonise_towers if settings.source == "towers" else _harmonise_network)(project, label)
     if settings.climate_series:
         project.publish(f"{settings.source}/climate_series", climate_series(daily, settings.keys))
@@ -32,21 +36,40 @@ def harmonise(project: Project) -> DataFrame:
     return daily
 
 
-def is_harmonised(project: Project) -> bool:
+def is_harmonised(project: Project, from_current_files: bool = False) -> bool:
     """Whether the stored daily table was made with these settings, and the stored catalog from that table."""
-    current = project.daily.labels()[-1:] == [_daily_label(project.settings)]
-    return current and project.catalog.labels()[-1:] == [_catalog_label(project)]
+    made_with, _, version = ["", *project.daily.labels()][-1].partition(".")
+    if made_with != _settings_label(project) or project.catalog.labels()[-1:] != [_catalog_label(project)]:
+        return False
+    return not from_current_files or version == _input_version(project)
+
+
+def require_harmonised(project: Project) -> None:
+    """Fail unless :func:`is_harmonised`."""
+    if not is_harmonised(project):
+        raise FileNotFoundError(f"no harmonising with these settings has finished in {project.daily.path}")
+
+
+def load_sensor_files(project: Project) -> DataFrame:
+    """Add the sensor download in ``delivery_dir`` to the store in ``station_dir``, and return the store's stations."""
+    project.settings.require("delivery_dir", "station_dir")
+    store = SensorFileStore(project.spark, project.settings.station_dir)
+    store.load(project.settings.delivery_dir)
+    return store.stations.read()
 
 
 def open_download(project: Project) -> TowerDownload:
-    """The tower download in ``station_dir``."""
+    """The tower download in ``station_dir``. Files of other kinds are listed but not opened."""
     spark, folder = project.spark, project.settings.station_dir
     if project.settings.station_format == "parquet":
         return TowerDownload.read(spark, folder)
-    lines, attributes = together(
-        spark, lambda: read_lines(spark, folder, METEO_FILES), lambda: materialise(read_site_attributes(spark, folder))
+    listing = list_download(spark, folder)
+    text, attributes = together(
+        spark,
+        lambda: TextFiles.read(listing.where(~listing.file_path.endswith(ATTRIBUTE_SUFFIX)), folder, METEO_SUFFIX),
+        lambda: materialise(read_site_attributes(listing, folder)),
     )
-    return TowerDownload(lines, attributes)
+    return TowerDownload(text, attributes)
 
 
 def report_files(project: Project, download: TowerDownload) -> DataFrame:
@@ -54,14 +77,23 @@ def report_files(project: Project, download: TowerDownload) -> DataFrame:
     return project.publish("towers/rejected_files", download.rejected_files())
 
 
-def report_lines(project: Project, download: TowerDownload) -> DataFrame:
+def report_lines(project: Project, rejected: DataFrame) -> DataFrame:
     """Write the unreadable lines, with their reasons, for the provider to repair."""
-    return project.publish("towers/rejected_lines", download.rejected_lines())
+    return project.publish("towers/rejected_lines", rejected)
 
 
-def _daily_label(settings: Settings) -> str:
+def _settings_label(project: Project) -> str:
     inputs = "station_dir", "station_format", "multiline_csv", "networks", "sites"
-    return settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
+    return project.settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
+
+
+def _input_version(project: Project) -> str:
+    spark, settings, folder = project.spark, project.settings, project.settings.station_dir
+    if (settings.source, settings.station_format) in (("towers", "csv"), ("network", "stm")):
+        return download_version(spark, folder)
+    if loads := SensorFileStore(spark, folder).files.labels():
+        return loads[-1]
+    return table_version(spark, *(f"{folder}/{name}.{settings.station_format}" for name in _TABLES[settings.source]))
 
 
 def _catalog_label(project: Project) -> str:
@@ -69,14 +101,14 @@ def _catalog_label(project: Project) -> str:
 
 
 def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
-    download = open_download(project)
-    readings = download.readings().where(_among("site_id", project.settings.sites))
-    days = order_panel(tower_days(readings, project.settings.drop_frozen), TOWER)
+    settings, download = project.settings, open_download(project)
+    totals, rejected = download.totals_and_rejects()
+    days = towers.days_of_totals(totals.where(_among("site_id", settings.sites)), settings.drop_frozen)
     daily, *_ = together(
         project.spark,
-        lambda: project.daily.replace(days, label),
+        lambda: project.daily.replace(order_panel(days, TOWER), label),
         lambda: report_files(project, download),
-        lambda: report_lines(project, download),
+        lambda: report_lines(project, rejected),
     )
     return daily, site_catalog(daily, download.sites, TOWER)
 
@@ -84,11 +116,11 @@ def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFram
 def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
     settings = project.settings
     chosen = _among("network", settings.networks) & _among("site", settings.sites)
-    readings, stations = (table.where(chosen) for table in _open_archive(project))
-    days = order_panel(network_days(readings, settings.depth_range), STATION)
+    opened = _from_sensor_files(project) if settings.station_format == "stm" else _from_tables(project)
+    days, readings, stations = (table.where(chosen) for table in opened)
     daily, reporting = together(
         project.spark,
-        lambda: project.daily.replace(days, label),
+        lambda: project.daily.replace(order_panel(days, STATION), label),
         lambda: materialise(readings.select(*STATION).distinct()),
     )
     catalog = materialise(site_catalog(daily, stations, STATION))
@@ -96,17 +128,36 @@ def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFra
     return daily, catalog
 
 
-def _open_archive(project: Project) -> tuple[DataFrame, DataFrame]:
-    """The readings and the station list in ``station_dir``."""
+def _from_sensor_files(project: Project) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A download's daily table, sensor-days and stations, from parsing every line once. Its rejects are written."""
     spark, settings = project.spark, project.settings
-    if settings.station_format == "stm":
-        download = SensorDownload.read(spark, settings.station_dir)
-        project.publish("network/rejected_lines", download.rejected_lines())
-        return download.readings(), download.stations()
-    return tuple(
-        read_table(spark, settings.station_dir, name, settings.station_format, multiLine=settings.multiline_csv)
-        for name in ("sensor_readings", "stations")
+    download = SensorDownload.read(list_download(spark, settings.station_dir), settings.station_dir)
+    lines = download.data_lines().selectExpr("*", f"{network.used_reading(settings.depth_range)} AS used")
+    # A rejected line passes through the aggregate as a group of its own.
+    groups = materialise(network.sensor_day_totals(lines, by=["file_path", "longitude", "latitude", "used", "rejected"]))
+    together(
+        spark,
+        lambda: project.publish("network/rejected_files", sensor_files.rejected_files(download.files)),
+        lambda: project.publish("network/rejected_lines", sensor_files.rejected_lines(groups)),
     )
+    totals = groups.where("rejected IS NULL").drop("rejected")
+    return network.days_of_totals(totals.where("used")), totals, sensor_files.stations_of(totals)
+
+
+def _from_tables(project: Project) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The daily table, readings and stations of tables or a store. Malformed CSV rows are written with reasons."""
+    spark, settings, folder = project.spark, project.settings, project.settings.station_dir
+    if settings.station_format == "csv":
+        (readings, bad_readings), (stations, bad_stations) = (
+            checked_csv(spark.read, f"{folder}/{name}.csv", name, multiLine=settings.multiline_csv)
+            for name in _TABLES["network"]
+        )
+        project.publish("network/rejected_rows", bad_readings.union(bad_stations))
+    elif (store := SensorFileStore(spark, folder)).files.commits():
+        readings, stations = store.readings(), store.stations.read()
+    else:
+        readings, stations = (read_table(spark, folder, name) for name in _TABLES["network"])
+    return network.network_days(readings, settings.depth_range), readings, stations
 
 
 def _among(column: str, names: Sequence[str]) -> Column:

@@ -79,6 +79,12 @@ def _spanned_days(used: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return station_means(densify_daily(sensor_day_totals(used, by), [*SENSOR, *by], only=MOISTURE), by)
 
 
+def days_of_totals(totals: DataFrame) -> DataFrame:
+    """:func:`network_days` from the :func:`sensor_day_totals` of the readings that it would use."""
+    days = station_means(densify_daily(totals, SENSOR, only=MOISTURE))
+    return days.where("NOT snow_day").select("obs_date", *STATION, "swc", "ts")
+
+
 def station_days(readings: DataFrame, depth_range: DepthRange = TOPSOIL) -> DataFrame:
     """Every day inside the span of one of a station's moisture sensors, with snow days flagged."""
     return _spanned_days(readings.where(used_reading(depth_range)))

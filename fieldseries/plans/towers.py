@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named, once
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
@@ -11,6 +12,7 @@ from fieldseries.functions.times import parse_compact_time
 from fieldseries.operators.placement import broadcast_if_small, materialise, splittable
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
+from fieldseries.sources.lines import TextFiles
 from fieldseries.sources.tables import read_table
 
 # How the provider names its meteorological files, their companions that only describe variables, and the
@@ -19,9 +21,6 @@ METEO_SUFFIX = "_METEO_01.csv"
 VARIABLE_INFO_SUFFIX = "VARINFO_METEO_01.csv"
 TIME_COLUMN = "TIMESTAMP_START"
 
-# Jobs that need no account of a download's other files do not open them.
-METEO_FILES = f"*{METEO_SUFFIX}"
-
 # The header names that are read, by what they measure. A probe's suffix is one character, so SWC_10 is not.
 COLUMN_FAMILIES = {"time": TIME_COLUMN, "p": "P", "ta": "TA|TA_.", "swc": "SWC_.", "ts": "TS_."}
 
@@ -59,15 +58,16 @@ def pivot_site_attributes(attributes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TowerDownload:
-    """A download folder: the numbered lines of its files, and the rows of its attribute files."""
+    """A download folder: its files, and the rows of its attribute files."""
 
-    lines: DataFrame
+    text: TextFiles
     attributes: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "TowerDownload":
         """Open a download that is kept as two Parquet tables."""
-        return cls(read_table(spark, folder, "tower_lines"), read_table(spark, folder, "site_attributes"))
+        lines, attributes = (read_table(spark, folder, name) for name in ("tower_lines", "site_attributes"))
+        return cls(TextFiles.of_lines(lines), attributes)
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -77,13 +77,8 @@ class TowerDownload:
     @cached_property
     def _files(self) -> DataFrame:
         """One row per file with its header's ``columns`` and the verdict on it."""
-        # With the header as a grouping key, the pass over all lines stays a hash aggregate.
-        files = (
-            self.lines.groupBy("file_path", *named(header="IF(line_no = 1, line_text, NULL)"))
-            .agg(*named(data_lines="count_if(line_no > 1)"))
-            .groupBy("file_path")
-            .agg(*named(columns="coalesce(split(max(header), ','), array())", data_lines="sum(data_lines)"))
-            .selectExpr("*", f"{site_id_from_path('file_path')} AS site_id")
+        files = self.text.files.select(
+            "*", *named(columns="coalesce(split(header, ','), array())", site_id=site_id_from_path("file_path"))
         )
         status = f"""CASE
             WHEN NOT endswith(file_path, '{METEO_SUFFIX}') OR endswith(file_path, '{VARIABLE_INFO_SUFFIX}')
@@ -97,7 +92,7 @@ class TowerDownload:
 
     @cached_property
     def _data_lines(self) -> DataFrame:
-        """The accepted files' data lines, split into ``fields``. ``obs_time`` is null on an invalid one."""
+        """The accepted files' data lines, split into ``fields``. An invalid one is ``rejected`` and has no time."""
         probes = f"filter(array_distinct(columns), c -> {column_family('c')} NOT IN ('time', 'unused'))"
         layouts = self._files.where("status = 'accepted'").selectExpr(
             "file_path",
@@ -107,11 +102,15 @@ class TowerDownload:
             f"transform({probes}, c -> struct(c AS column_name, array_position(columns, c) - 1 AS field)) AS probes",
         )
         time = parse_compact_time("IF(size(fields) = header_fields, get(fields, int(time_field)), NULL)")
+        reason = "IF(size(fields) = header_fields, 'bad_timestamp', 'field_count') AS reason"
+        rejection = f"struct(line_no, {reason}, size(fields) AS field_count, header_fields, line_text)"
         return (
-            self.lines.where("line_no > 1")
+            self.text.lines_of(layouts)
+            .where("line_no > 1")
             .join(broadcast_if_small(layouts), "file_path")
             .selectExpr("*", "split(line_text, ',') AS fields")
             .selectExpr("*", f"{once(time)} AS obs_time")
+            .selectExpr("*", f"IF(obs_time IS NULL, {rejection}, NULL) AS rejected")
         )
 
     def intake(self) -> DataFrame:
@@ -124,14 +123,7 @@ class TowerDownload:
 
     def rejected_lines(self) -> DataFrame:
         """The lines of accepted files that cannot be read, each with its ``reason``."""
-        return self._data_lines.where("obs_time IS NULL").selectExpr(
-            "file_path",
-            "line_no",
-            "IF(size(fields) = header_fields, 'bad_timestamp', 'field_count') AS reason",
-            "size(fields) AS field_count",
-            "header_fields",
-            "line_text",
-        )
+        return _rejections(self._data_lines)
 
     def column_census(self) -> DataFrame:
         """Every header name with its family and how widely it occurs, to catch probes lost to their names."""
@@ -149,12 +141,26 @@ class TowerDownload:
 
     def readings(self) -> DataFrame:
         """One row per valid line and probe column. Sentinels and unreadable numbers are null."""
-        return (
-            self._data_lines.where("obs_time IS NOT NULL")
-            .selectExpr("*", "inline(probes)")
-            .selectExpr("file_path", *TOWER, "obs_time", "column_name", "get(fields, int(field)) AS text")
-            .selectExpr("* EXCEPT (text)", f"{null_sentinels(coerce_numeric('text'))} AS obs_value")
-        )
+        return _probe_values(self._data_lines.where("obs_time IS NOT NULL")).drop("rejected")
+
+    def totals_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """Each file's :func:`probe_day_totals`, and :meth:`rejected_lines`, from parsing every line only once."""
+        # A rejected line passes through the aggregate as a group of its own.
+        lines = self._data_lines.withColumn("probes", F.expr("IF(obs_time IS NULL, slice(probes, 1, 1), probes)"))
+        groups = materialise(probe_day_totals(_probe_values(lines), (*TOWER, "file_path", "rejected")))
+        return groups.where("rejected IS NULL").drop("rejected"), _rejections(groups)
+
+
+def _probe_values(lines: DataFrame) -> DataFrame:
+    return (
+        lines.selectExpr("*", "inline(probes)")
+        .selectExpr("file_path", *TOWER, "rejected", "obs_time", "column_name", "get(fields, int(field)) AS text")
+        .selectExpr("* EXCEPT (text)", f"{null_sentinels(coerce_numeric('text'))} AS obs_value")
+    )
+
+
+def _rejections(rows: DataFrame) -> DataFrame:
+    return rows.where("rejected IS NOT NULL").select("file_path", "rejected.*")
 
 
 def probe_day_totals(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -170,7 +176,11 @@ def tower_days(readings: DataFrame, drop_frozen: bool = True) -> DataFrame:
     Moisture and temperatures are unweighted means of the probes' daily means; ``p`` is the day's sum, and 0
     without values. Moisture probes do not work in frozen soil, so such days go unless ``drop_frozen`` is off.
     """
-    totals = probe_day_totals(readings, (*TOWER, "file_path"))
+    return days_of_totals(probe_day_totals(readings, (*TOWER, "file_path")), drop_frozen)
+
+
+def days_of_totals(totals: DataFrame, drop_frozen: bool = True) -> DataFrame:
+    """:func:`tower_days` from each file's :func:`probe_day_totals`."""
     # Every valid line has a P field, so that column's days alone span the file.
     spanned = densify_daily(totals, [*TOWER, "file_path", "column_name"], only="column_name = 'P'")
     probes = spanned.groupBy(*TOWER, "obs_date", "column_name").agg(

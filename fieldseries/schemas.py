@@ -29,6 +29,7 @@ TABLES = {
         "sensor_id bigint, network string, site string, variable_name string, depth_from double, "
         "depth_to double, obs_time timestamp_ntz, obs_value double, flag string, delivered_at timestamp_ntz"
     ),
+    "sensor_lines": "file_path string, line_no int, line_text string",
     "grids": "grid_id string, " + typed(("origin_lon", "origin_lat", "step_lon", "step_lat", "cell_m")),
     "scenes": (
         "image_id bigint, product string, scene_id string, grid_id string, time_ms bigint, cloudy_pct double, "
@@ -46,3 +47,6 @@ TABLES = {
     "holdout_sites": "site string, split string",
     "model_weights": "epoch_no int, layer string, tensor string, row_no int, col_no int, weight double",
 }
+
+# The columns without which a delivered row cannot be used.
+REQUIRED = {"sensor_readings": (*SENSOR, "obs_time"), "stations": STATION}

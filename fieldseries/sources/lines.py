@@ -1,48 +1,123 @@
-"""Text files as numbered lines, for formats in which a file's first line says how to read the rest."""
+"""Text files as numbered lines, for formats in which a file's first line says how to read the rest.
 
+Spark's file sources pass over empty files and every name that starts with ``_`` or ``.``, and cannot number lines.
+A download must be accounted for whole, so it is listed here, and tasks read byte ranges of its files.
+"""
+
+import codecs
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.operators.placement import broadcast_if_small, materialise
-from fieldseries.sources import files
-from fieldseries.sources.outputs import Table
-
-# Spark reports a file's location as a URI, in which a plus sign stands for itself.
-DECODED_URI = "url_decode(replace(uri, '+', '%2B'))"
+from fieldseries.operators.placement import materialise, over_all_cores
+from fieldseries.sources import files, storage
+from fieldseries.sources.tables import small_table
 
+LISTING = "file_path string, size bigint, modified_ns bigint"
+SPLIT_BYTES = 16 << 20
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every line of the matching files at any depth of ``folder``, as ``file_path, line_no, line_text``."""
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return number_lines(with_origin(text), folder, files.scratch_folder(spark, "lines"))
+_LINE_END = re.compile(rb"\r\n?|\n")
+_SEARCH_BYTES = 1 << 16
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan or stream with the file, and the split of it, that they came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
+def list_download(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``LISTING`` of every file at any depth of ``folder``."""
+    return small_table(spark, storage.walk(files.qualified(spark, folder)), LISTING)
 
 
-def number_lines(text: DataFrame, folder: str, landing: str, label: str = "lines") -> DataFrame:
-    """Number the lines from :func:`with_origin` within their files, and make paths relative to ``folder``.
+@dataclass(frozen=True)
+class TextFiles:
+    """Some text files.
 
-    A large file stays spread over many tasks: only each split's line count is shuffled, and a running total
-    of those counts gives the split's first line number. A line's position in its split depends on how the scan
-    was planned, so the lines are first stored under ``label`` in the table at ``landing``.
+    Attributes:
+        files: ``file_path``, the first line as ``header``, and the number of later lines as ``data_lines``.
+        lines_of: Given some of those rows, returns ``file_path, line_no, line_text`` of at least these files.
     """
-    positioned = text.withColumn("position", F.monotonically_increasing_id())
-    positioned = Table.like(positioned, landing).append(positioned, label)
-
-    splits = positioned.groupBy("uri", "split_start").agg(*named(start="min(position)", lines="count(*)"))
-    root = files.absolute_path(text.sparkSession, folder).rstrip("/") + "/"
-    path = F.expr(DECODED_URI)
-    offsets = splits.select(
-        "uri",
-        "split_start",
-        F.substr(path, F.instr(path, root) + len(root)).alias("file_path"),
-        *named(offset="sum(lines) OVER (PARTITION BY uri ORDER BY split_start) - lines - start + 1"),
-    )
-    numbered = positioned.join(broadcast_if_small(materialise(offsets)), ["uri", "split_start"])
-    return numbered.selectExpr("file_path", "int(position + offset) AS line_no", "line_text")
+
+    files: DataFrame
+    lines_of: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "TextFiles":
+        """Files that are kept as a table of their numbered lines."""
+        # With the header as a grouping key, the pass over all lines stays a hash aggregate.
+        summaries = (
+            lines.groupBy("file_path", *named(header="IF(line_no = 1, line_text, NULL)"))
+            .agg(*named(data_lines="count_if(line_no > 1)"))
+            .groupBy("file_path")
+            .agg(*named(header="max(header)", data_lines="sum(data_lines)"))
+        )
+        return cls(summaries, lambda wanted: lines)
+
+    @classmethod
+    def read(cls, listing: DataFrame, folder: str, suffix: str = "", split_bytes: int = SPLIT_BYTES) -> "TextFiles":
+        """The listed files of a folder. Those that do not end in ``suffix`` are not opened, and have only a path.
+
+        A large file stays spread over many tasks and is never copied. A first pass returns just each split's line
+        count, and their running total gives the number of its first line.
+        """
+        folder = files.qualified(listing.sparkSession, folder)
+        opened = F.endswith("file_path", F.lit(suffix))
+        starts = f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}L)) AS start"
+        splits = listing.where(opened).selectExpr("file_path", "size", starts)
+        splits = splits.selectExpr("file_path", "start", f"least(start + {split_bytes}, size) AS end")
+        counted = over_all_cores(splits, "file_path", "start").mapInArrow(
+            partial(_count_lines, folder), "file_path string, start bigint, end bigint, lines bigint, header binary"
+        )
+        counted = materialise(counted)
+
+        def lines_of(wanted: DataFrame) -> DataFrame:
+            before = "sum(lines) OVER (PARTITION BY file_path ORDER BY start, end) - lines AS before"
+            chosen = counted.join(wanted, "file_path", "left_semi").selectExpr("file_path", "start", "end", before)
+            lines = over_all_cores(chosen, "file_path", "start").mapInArrow(
+                partial(_read_lines, folder), "file_path string, before bigint, lines array<binary>"
+            )
+            return lines.selectExpr("file_path", "before", "posexplode(lines) AS (at, line)").selectExpr(
+                "file_path", "int(before + at + 1) AS line_no", "string(line) AS line_text"
+            )
+
+        summary = named(header="string(max(header))", data_lines="greatest(sum(lines) - 1, 0)")
+        others = listing.where(~opened).select("file_path")
+        return cls(counted.groupBy("file_path").agg(*summary).unionByName(others, allowMissingColumns=True), lines_of)
+
+
+def _count_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each split's edges to the starts of lines, and add its line count and, in a file's first, the header."""
+    for batch in batches:
+        counted = []
+        for split in batch.to_pylist():
+            with storage.open_file(f"{folder}/{split['file_path']}") as file:
+                start, end = _line_start(file, split["start"]), _line_start(file, split["end"])
+                lines = _lines_between(file, start, end)
+            header = lines[0] if lines and not start else None
+            counted.append(split | {"start": start, "end": end, "lines": len(lines), "header": header})
+        yield pa.RecordBatch.from_pylist(counted, pa.schema([*batch.schema, ("lines", "int64"), ("header", "binary")]))
+
+
+def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for split in batch.to_pylist():
+            with storage.open_file(f"{folder}/{split['file_path']}") as file:
+                lines = pa.array([_lines_between(file, split["start"], split["end"])], pa.list_(pa.binary()))
+            yield pa.record_batch({"file_path": [split["file_path"]], "before": [split["before"]], "lines": lines})
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """The first offset from this one on at which a line starts, or else the file's size."""
+    while 0 < offset < file.size():
+        # One byte more than is searched shows whether a final carriage return has its line feed after it.
+        found = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, offset - 1))
+        if found and found.start() < _SEARCH_BYTES:
+            return offset - 1 + found.end()
+        offset += _SEARCH_BYTES
+    return min(offset, file.size())
+
+
+def _lines_between(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
+    return file.read_at(end - start, start).removeprefix(b"" if start else codecs.BOM_UTF8).splitlines()

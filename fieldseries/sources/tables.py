@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from fieldseries.schemas import TABLES
+from fieldseries.schemas import REQUIRED, TABLES
 
 # Standard CSV in which names keep their commas, quotes and surrounding spaces.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -48,6 +49,32 @@ def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "
     return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format, **options)
 
 
+def checked_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, **options
+) -> tuple[DataFrame, DataFrame]:
+    """The well-formed rows of the input table ``name`` in CSV files, and the others as ``file_path, reason, record``.
+
+    Fields are read as text and converted here. Spark would convert only the columns that a query uses, and so
+    judge the same row differently from one query to the next.
+    """
+    types = dict(field.split() for field in TABLES[name].split(", "))
+    schema = ", ".join(f"{column} string" for column in (*types, "malformed"))
+    options = {**READ_OPTIONS["csv"], "columnNameOfCorruptRecord": "malformed", "columnPruning": False, **options}
+    typed = {column: f"try_cast({column} AS {data_type})" for column, data_type in types.items()}
+    faults = [
+        "WHEN malformed IS NOT NULL THEN 'field_count'",
+        *(f"WHEN {column} != '' AND {value} IS NULL THEN 'bad_{column}'" for column, value in typed.items()),
+        *(f"WHEN {typed[column]} IS NULL THEN 'no_{column}'" for column in REQUIRED[name]),
+    ]
+    text = reader.load(path, format="csv", schema=schema, **options)
+    judged = text.selectExpr("*", "_metadata.file_path", f"CASE {' '.join(faults)} END AS reason")
+    record = f"coalesce(malformed, to_csv(struct({', '.join(types)}))) AS record"
+    return (
+        judged.where("reason IS NULL").selectExpr(*(f"{value} AS {column}" for column, value in typed.items())),
+        judged.where("reason IS NOT NULL").selectExpr("file_path", "reason", record),
+    )
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares the Python tasks that a plain list would need."""
     fields = StructType.fromDDL(schema)

@@ -22,11 +22,12 @@ class Stream:
     table: Table
     apply: Callable[[DataFrame, str], None]
     output_mode: str = "append"
+    interval: str = "0 seconds"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with a trigger such as ``processingTime="1 hour"``, or by default as fast as files land."""
+        """Start with a trigger such as ``processingTime="1 hour"``, or by default look once per ``interval``."""
         writer = self.rows.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, f"batch{batch_id}"))
-        writer = writer.trigger(**trigger) if trigger else writer
+        writer = writer.trigger(**trigger or {"processingTime": self.interval})
         return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> None:

@@ -6,11 +6,10 @@ from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
-from fieldseries.plans.towers import METEO_FILES, TowerDownload, probe_day_totals
+from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload, probe_day_totals
 from fieldseries.session import together
-from fieldseries.sources.lines import number_lines, with_origin
+from fieldseries.sources.lines import LISTING, TextFiles, list_download
 from fieldseries.sources.outputs import KeyedTable, Table
-from fieldseries.sources.tables import WATCH_OPTIONS
 from fieldseries.streaming import Stream
 
 _PROBE_DAY = ("site_id", "column_name", "obs_date")
@@ -22,7 +21,7 @@ _STATION_DAYS = (
 def station_daily_stream(readings: DataFrame, folder: str, depth_range: DepthRange = TOPSOIL) -> Stream:
     """Moisture, temperature and snow state of every station-day that has a good moisture value."""
     spark = readings.sparkSession
-    totals = Table(spark, f"{folder}/totals", network.TOTALS_SCHEMA)
+    totals = Table(spark, f"{folder}/totals", network.TOTALS_SCHEMA, cluster_by=("obs_date", "sensor_id"))
     days = KeyedTable(spark, f"{folder}/daily", _STATION_DAYS, keys=STATION_DAY)
 
     def summarise(touched: DataFrame) -> DataFrame:
@@ -36,15 +35,19 @@ def station_daily_stream(readings: DataFrame, folder: str, depth_range: DepthRan
     return Stream(readings.where(network.used_reading(depth_range)), folder, days, apply)
 
 
-def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **source_options) -> Stream:
+def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) -> Stream:
     """Each probe's daily value, from whole files landing at any depth of ``download_dir``.
 
     The value is the day's sum for precipitation and its mean otherwise. Rejected files and lines are appended
     to tables beside the result.
+
+    Spark's file source would pass over hidden and empty files, so here the stream only sets the pace. Each batch
+    lists the folder, and first records the files that it takes, so that a repeated batch takes the same ones.
     """
     spark = attributes.sparkSession
+    taken = Table(spark, f"{folder}/files", LISTING)
     counts = "site_id string, column_name string, obs_date date, readings bigint, missing bigint"
-    totals = Table(spark, f"{folder}/totals", f"{counts}, total double")
+    totals = Table(spark, f"{folder}/totals", f"{counts}, total double", cluster_by=("obs_date", "site_id"))
     days = KeyedTable(spark, f"{folder}/daily", f"{counts}, daily_value double", keys=_PROBE_DAY)
 
     def summarise(touched: DataFrame) -> DataFrame:
@@ -52,8 +55,11 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **s
         merged = named(daily_value=value, readings="sum(readings)", missing="sum(missing)")
         return touched.groupBy(*_PROBE_DAY).agg(*merged)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        download = TowerDownload(number_lines(batch, download_dir, f"{folder}/lines", label), attributes)
+    def apply(tick: DataFrame, label: str) -> None:
+        landed = list_download(spark, download_dir).join(taken.read(), "file_path", "left_anti")
+        if label not in taken.labels() and landed.isEmpty():
+            return
+        download = TowerDownload(TextFiles.read(taken.append(landed, label), download_dir, METEO_SUFFIX), attributes)
         added = probe_day_totals(download.readings(), ("site_id",))
         bad_files, bad_lines = download.rejected_files(), download.rejected_lines()
         together(
@@ -63,5 +69,5 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str, **s
             lambda: Table.like(bad_lines, f"{folder}/rejected_lines").append(bad_lines, label),
         )
 
-    text = spark.readStream.options(**WATCH_OPTIONS, **source_options).text(download_dir, pathGlobFilter=METEO_FILES)
-    return Stream(with_origin(text), folder, days, apply)
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return Stream(ticks, folder, days, apply, interval="1 minute")

@@ -28,7 +28,7 @@ def write_odd_tables(spark: SparkSession, folder: str) -> str:
         "model_panel": _panel(),
         "holdout_sites": [*HOLDOUT, *[{"site": "s2", "split": "test"}] * 2, {"site": "nowhere", "split": "test"}, {}],
         "model_weights": _weights(random),
-        **dict.fromkeys(["tower_lines", "site_attributes", "point_samples"], []),
+        **dict.fromkeys(["tower_lines", "sensor_lines", "site_attributes", "point_samples"], []),
     }
     for name, rows in tables.items():
         pq.write_table(table(spark, name, rows).toArrow(), f"{folder}/{name}.parquet")

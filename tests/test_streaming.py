@@ -57,10 +57,12 @@ def test_a_batch_that_fails_between_its_writes_is_not_counted_twice(replay, monk
 
 
 def test_tower_files_pool_across_batches_and_rejects_accumulate(spark, tmp_path):
-    # Made-up files, with one broken line and one file that has no time column.
+    # Made-up files, with one broken line, one file that has no time column, one that is empty and one of another kind.
     deliveries = (
-        {"a/T_A_METEO_01.csv": "TIMESTAMP_START,P,TA\n201901010000,1,10\nbroken\n"},
-        {"b/c/N_A_METEO_01.csv": "TA,TIMESTAMP_START,P\n20,201901010600,-9999\n", "T_B_METEO_01.csv": "P\n"},
+        {"_a/T_A_METEO_01.csv": "TIMESTAMP_START,P,TA\n201901010000,1,10\nbroken\n", "T_A_METEO_02.csv": "P\n"},
+        {},
+        {"T_C_METEO_01.csv": ""},
+        {"b/.c/N_A_METEO_01.csv": "TA,TIMESTAMP_START,P\n20,201901010600,-9999\n", "T_B_METEO_01.csv": "P\n"},
     )
     attributes = table(spark, "site_attributes", building.tower_attributes("A"))
     for files in deliveries:
@@ -69,7 +71,22 @@ def test_tower_files_pool_across_batches_and_rejects_accumulate(spark, tmp_path)
         stream.catch_up()
     assert tuples(stream.table.read()) == [("A", "P", day(1), 1, 1, 1), ("A", "TA", day(1), 2, 0, 15)]
     assert tuples(spark.read.parquet(f"{stream.folder}/rejected_lines"), "line_no") == [(3,)]
-    assert tuples(spark.read.parquet(f"{stream.folder}/rejected_files"), "status") == [("no_timestamp",)]
+    rejected = tuples(spark.read.parquet(f"{stream.folder}/rejected_files"), "site_id", "status")
+    assert rejected == [("A", "ignored"), ("B", "no_timestamp"), ("C", "no_timestamp")]
+
+
+def test_tower_files_that_land_while_a_failed_batch_waits_are_each_counted_once(spark, tmp_path, monkeypatch):
+    def deliver(name: str):
+        download = building.write_files(tmp_path / "download", {name: "TIMESTAMP_START,P\n201901010000,1\n"})
+        attributes = table(spark, "site_attributes", building.tower_attributes("A"))
+        stream = tower_file_stream(download, attributes, str(tmp_path / "stream"))
+        stream.catch_up()
+        return stream.table.read()
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(KeyedTable, "merge")
+        deliver("a/T_A_METEO_01.csv")
+    assert tuples(deliver("b/T_A_METEO_01.csv"), "readings", "daily_value") == [(2, 2)]
 
 
 def test_images_wait_for_partners_that_arrive_in_either_order(replay):
@@ -81,8 +98,9 @@ def test_images_wait_for_partners_that_arrive_in_either_order(replay):
     assert after == [(1, "paired", 8, moment(400)), (2, "paired", 7, moment(3))]
 
 
-def test_a_pixel_repeated_in_a_later_batch_gives_one_sample(spark, replay):
-    fixed = building.archive(spark, [scene(1, "radar")], [])
+@pytest.mark.parametrize("grids", [5, 200])
+def test_a_pixel_repeated_in_a_later_batch_gives_one_sample(spark, replay, grids):
+    fixed = building.archive(spark, [scene(1, "radar")], [], [building.GRID, *building.other_grids(grids - 1)])
     sites = table(spark, "stations", [building.station("A"), building.station("B", x=1)])
 
     def open_stream(pixels, folder):

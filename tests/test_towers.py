@@ -4,7 +4,7 @@ import pytest
 
 from fieldseries.plans import towers
 from fieldseries.plans.towers import TowerDownload
-from fieldseries.sources.lines import read_lines
+from fieldseries.sources.lines import TextFiles, list_download
 from fieldseries.sources.tower_files import read_site_attributes
 from tests.building import by_date, day, table, tower_attributes, tuples, write_files
 
@@ -18,7 +18,8 @@ def download(spark, contents: dict[str, str]) -> TowerDownload:
         for line_no, line in enumerate(text.split("\n"), start=1)
     ]
     attributes = tower_attributes("A") + tower_attributes("B", latitude="47,1")
-    return TowerDownload(table(spark, "tower_lines", lines), table(spark, "site_attributes", attributes))
+    text = TextFiles.of_lines(table(spark, "tower_lines", lines))
+    return TowerDownload(text, table(spark, "site_attributes", attributes))
 
 
 def days(spark, text: str, **switches):
@@ -103,18 +104,20 @@ def test_the_first_attribute_row_counts_even_if_it_is_unusable(spark):
     assert tuples(sites) == [("A", None, 10, 0.01, False), ("B", " B ", 0.01, 0.01, True)]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
+@pytest.mark.parametrize(("split_bytes", "length"), [(1, 12), (1000, 3000)])
+def test_lines_are_numbered_across_the_splits_of_files_of_any_name(spark, tmp_path, split_bytes, length):
     contents = {
-        "deep/er/large.csv": "".join(f"{n}\n" for n in range(1, 3001)),
+        "deep/er/large.csv": "".join(f"{n}\n" for n in range(1, length + 1)),
         "a+b ø%20/windows.csv": "1\r\n2\r\n3",
-        "key=value/small.csv": "1\n",
+        "key=value/_small:[1].gz": "1\n",
+        "_2018/.old/.mac.csv": "\ufeff1\r2\r\r4\r",
+        "empty.csv": "",
     }
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    try:
-        lines = tuples(read_lines(spark, write_files(tmp_path / "down load", contents)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert lines == sorted((path, int(line), line) for path, text in contents.items() for line in text.split())
+    folder = write_files(tmp_path / "down load", contents)
+    text = TextFiles.read(list_download(spark, folder), folder, split_bytes=split_bytes)
+    lines = {path: content.lstrip("\ufeff").splitlines() for path, content in sorted(contents.items())}
+    assert tuples(text.files) == [(path, next(iter(own), None), len(own[1:])) for path, own in lines.items()]
+    assert tuples(text.lines_of(text.files)) == [(path, *line) for path, own in lines.items() for line in enumerate(own, 1)]
 
 
 def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_path):
@@ -122,9 +125,14 @@ def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_pa
         "x/T_A_SITEINFO.csv": 'SITE_ID,VARIABLE,DATAVALUE\nA,SITE_DESC,"wet, ""very""\nwet"\nA,SITE_NAME, Bog \n',
         "y/z/T_Ø-1_SITEINFO.csv": "DATAVALUE,VARIABLE\n,LOCATION_LAT\n",
         "x/T_A_METEO_01.csv": "VARIABLE,DATAVALUE\nSITE_NAME,not an attribute file\n",
+        "_old/T_W_SITEINFO.csv": f"VARIABLE,{'OTHER,' * 38}DATAVALUE\nSITE_NAME,{',' * 38}Wide\nSHORT\n",
+        "T_E_SITEINFO.csv": "",
     }
-    assert tuples(read_site_attributes(spark, write_files(tmp_path, contents))) == [
+    folder = write_files(tmp_path, contents)
+    assert tuples(read_site_attributes(list_download(spark, folder), folder)) == [
         ("A", 2, "SITE_DESC", 'wet, "very"\nwet'),
         ("A", 3, "SITE_NAME", " Bog "),
+        ("W", 2, "SITE_NAME", "Wide"),
+        ("W", 3, "SHORT", None),
         ("Ø-1", 2, "LOCATION_LAT", None),
     ]
