@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from fieldseries.jobs import experiments, predict, prepare, train
 from fieldseries.jobs.compile import backfill_features, compile_features
-from fieldseries.jobs.harmonise import harmonise
+from fieldseries.jobs.harmonise import harmonise, load_sensor_files
 from fieldseries.jobs.project import Project
+from fieldseries.jobs.refresh_features import load_scenes, refresh_features
 from fieldseries.jobs.stages import run_stages
 from fieldseries.session import build_session
 from fieldseries.settings import Settings
@@ -18,8 +19,13 @@ JOBS: dict[str, Callable[[Project], DataFrame]] = {
     "harmonise": harmonise,
     "compile": compile_features,
     "backfill": backfill_features,
+    "load-sensors": load_sensor_files,
+    "load-scenes": load_scenes,
+    "refresh": refresh_features,
     "prepare": prepare.write_sequences,
     "train": train.train,
+    "predict": predict.predict,
+    "evaluate": predict.evaluate_model,
     "tune": lambda project: experiments.tune_settings(project, prepare.open_dataset(project)),
     "compare-layers": lambda project: experiments.compare_layer_types(project, prepare.open_dataset(project)),
     "cross-validate": lambda project: experiments.cross_validate(project, prepare.open_dataset(project)),

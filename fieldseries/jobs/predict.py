@@ -2,29 +2,60 @@
 
 from pyspark.sql import DataFrame
 
+from fieldseries.functions import named
+from fieldseries.functions.units import fraction_to_percent
+from fieldseries.jobs.compile import stored_features
+from fieldseries.jobs.prepare import open_dataset
 from fieldseries.jobs.project import Project
 from fieldseries.jobs.train import is_trained
 from fieldseries.model.dataset import Dataset
 from fieldseries.model.maps import moisture_maps
 from fieldseries.model.network import Model
-from fieldseries.model.scoring import score_sequences
-from fieldseries.model.weights import load_latest
-from fieldseries.plans.panel import Scaler
+from fieldseries.model.saved import load_model
+from fieldseries.model.scoring import estimate_rows, score_sequences
+from fieldseries.plans.panel import LABEL, Scaler, pack_sequences
 from fieldseries.plans.scenes import OBS_MONTH
+from fieldseries.session import together
 
 
 def trained_model(project: Project) -> tuple[Scaler, Model]:
-    """The scaler and the final model that the training job last wrote with these settings."""
-    if not is_trained(project):
+    """The scaler and model in ``model_dir``, or else those that the training job last wrote with these settings."""
+    if not (project.settings.model_dir or is_trained(project)):
         raise FileNotFoundError(f"no model with these settings is trained in {project.path(project.modelled)}")
-    scaler, weights = (project.published(f"{project.modelled}/{name}") for name in ("scaler", "weights"))
-    _, model = load_latest(weights, project.settings.recipe.network)
-    return Scaler.from_rows(scaler.collect(), project.settings.variables), model
+    return load_model(project.spark, project.settings.model_dir or project.path(f"{project.modelled}/model"))
 
 
-def write_predictions(project: Project, dataset: Dataset, model: Model) -> DataFrame:
+def evaluate_model(project: Project) -> DataFrame:
+    """Apply the :func:`trained_model` to the stored feature table, which may come from a source that it never saw.
+
+    Each site's days form one sequence, whatever their dates, and nothing is refitted. The daily estimates, their
+    errors in percent over all observed days, and the errors of each site replace earlier ones. Returns the last.
+    """
+    (scaler, model), keys, folder = trained_model(project), project.settings.keys, f"{project.settings.source}/evaluation"
+    days = stored_features(project).selectExpr("*", f"double(NULL) AS {LABEL}")
+    if lacking := [feature for feature in scaler.features if feature not in project.settings.variables]:
+        raise ValueError(f"invalid settings: the model needs the variables {lacking}")
+    estimates = estimate_rows(days, keys, scaler, model, calendar=None, carry=["swc"])
+    estimates = estimates.selectExpr("* EXCEPT (prediction)", f"{fraction_to_percent('prediction')} AS predicted_swc")
+    estimates, error = project.publish(f"{folder}/estimates", estimates), "predicted_swc - swc"
+    scores = named(total_days="count(*)", observed_days="count(swc)", mae=f"avg(abs({error}))", mse=f"avg(pow({error}, 2))")
+    by_site, _ = together(
+        project.spark,
+        lambda: project.publish(f"{folder}/site_errors", estimates.groupBy(*keys).agg(*scores)),
+        lambda: project.publish(f"{folder}/errors", estimates.agg(*scores)),
+    )
+    return by_site
+
+
+def predict(project: Project) -> DataFrame:
+    """:func:`write_predictions` of the :func:`trained_model` for the settings' data."""
+    return write_predictions(project, open_dataset(project), *trained_model(project))
+
+
+def write_predictions(project: Project, dataset: Dataset, scaler: Scaler, model: Model) -> DataFrame:
     """Write a prediction for every site of the dataset and every day of its calendar."""
-    scored = score_sequences(dataset.sequences, [*dataset.keys, "split"], model)
+    keys = [*dataset.keys, "split"]
+    scored = score_sequences(pack_sequences(dataset.panel, keys, scaler.standardised(), dataset.calendar), keys, model)
     return project.publish(f"{project.modelled}/predictions", scored.drop("target", "observed"))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.jobs.ingest import SceneStore
 from fieldseries.plans.features import BASE_VARIABLES, feature_columns
-from fieldseries.plans.scenes import SceneArchive
+from fieldseries.plans.scenes import EXPORT_TABLES, SceneArchive
 from fieldseries.schemas import typed
 from fieldseries.settings import Settings
 from fieldseries.sources.outputs import Table
+from fieldseries.sources.tables import read_table
+from fieldseries.sources.versions import table_version
 
 _MEASURED = {"network": ("swc", "ts"), "towers": BASE_VARIABLES}
 
@@ -49,14 +51,26 @@ class Project:
         schema = f"obs_date date, {typed(self.settings.keys, 'string')}, {typed(feature_columns(variables))}"
         return Table(self.spark, self.path(f"{self.settings.source}/features"), schema, "csv")
 
-    def scenes(self, sites: DataFrame | None = None) -> SceneArchive:
-        """The images in ``scene_dir``. A :class:`SceneStore` there is read only for the periods of ``sites``."""
+    def scenes(self) -> SceneArchive:
+        """The images in ``scene_dir``, which holds a :class:`SceneStore` or an export."""
         self.settings.require("scene_dir")
         store = SceneStore(self.spark, self.settings.scene_dir)
-        if not store.scenes.commits():
-            return SceneArchive.read(self.spark, self.settings.scene_dir)
-        period = () if sites is None else sites.selectExpr("min(start_date)", "max(end_date)").first()
-        return store.read(*period) if all(period) else store.read()
+        return store.read() if store.scenes.commits() else SceneArchive.read(self.spark, self.settings.scene_dir)
+
+    def answers(self) -> DataFrame:
+        """The point answers in ``points_dir``."""
+        self.settings.require("points_dir")
+        return read_table(self.spark, self.settings.points_dir, "point_samples")
+
+    def remote_version(self) -> str:
+        """Changes whenever the files of the remote source do."""
+        settings = self.settings
+        settings.require(settings.remote_source)
+        if settings.points_dir:
+            return table_version(self.spark, f"{settings.points_dir}/point_samples.parquet")
+        if loads := SceneStore(self.spark, settings.scene_dir).scenes.commits():
+            return f"load{loads[-1].number}"
+        return table_version(self.spark, *(f"{settings.scene_dir}/{name}.parquet" for name in EXPORT_TABLES))
 
     def published(self, name: str) -> DataFrame:
         """The current rows of an output written by :meth:`publish`, such as ``network/errors``."""

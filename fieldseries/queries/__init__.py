@@ -5,9 +5,11 @@ result can be stated in plain SQL, ``sql/`` holds that statement for DuckDB, and
 """
 
 import re
+from datetime import timedelta
 from importlib import resources
+from itertools import pairwise
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.jobs.project import Project
 from fieldseries.schemas import TABLES
@@ -21,6 +23,16 @@ def scratch_project(spark: SparkSession, data_dir: str, **settings) -> Project:
     return Project(spark, Settings(work_dir=scratch_folder(spark, "project"), **{**inputs, **settings}))
 
 
+def delivery_periods(rows: DataFrame, count: int) -> list[str]:
+    """Conditions that part rows into ``count`` equal stretches of ``delivered_at``, earliest first."""
+    [(first, last)] = rows.selectExpr("min(delivered_at)", "max(delivered_at)").collect()
+    if first is None:
+        return ["true"]
+    stretch = (last - first) / count + timedelta(microseconds=1)
+    edges = (f"TIMESTAMP_NTZ'{first + edge * stretch}'" for edge in range(count + 1))
+    return [f"delivered_at >= {since} AND delivered_at < {until}" for since, until in pairwise(edges)]
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB statement ``sql/<name>.sql``, ready to run on views of the input tables."""
     return with_steps(_statement(name))

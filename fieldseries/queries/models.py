@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.jobs import experiments
-from fieldseries.jobs.predict import write_maps, write_predictions
+from fieldseries.jobs.predict import evaluate_model, write_maps, write_predictions
 from fieldseries.jobs.stages import run_stages
 from fieldseries.jobs.train import continue_training
 from fieldseries.model import baseline, scoring
 from fieldseries.model.dataset import Dataset
 from fieldseries.model.network import Model
+from fieldseries.model.saved import save_model
 from fieldseries.model.training import Recipe
 from fieldseries.model.weights import load_latest, load_models
 from fieldseries.plans import panel
 from fieldseries.queries import scratch_project
+from fieldseries.queries.features import harmonise_and_compile
+from fieldseries.session import together
 from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import read_table
 
@@ -65,8 +68,8 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for every site and day."""
-    project = scratch_project(spark, data_dir)
-    return write_predictions(project, _dataset(spark, data_dir), _stored_model(spark, data_dir))
+    project, dataset = scratch_project(spark, data_dir), _dataset(spark, data_dir)
+    return write_predictions(project, dataset, dataset.scaler, _stored_model(spark, data_dir))
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,13 +109,25 @@ def map_soil_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_maps(project, _dataset(spark, data_dir).scaler, _stored_model(spark, data_dir))
 
 
+def transfer_model_to_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors in percent at each tower of the stored model, which was fitted to other sites and another source."""
+    model_dir = scratch_folder(spark, "model")
+    project = scratch_project(spark, data_dir, source="towers", model_dir=model_dir)
+    together(
+        spark,
+        lambda: save_model(spark, model_dir, panel.fit_scaler(_split_panel(spark, data_dir)), _stored_model(spark, data_dir)),
+        lambda: harmonise_and_compile(project),
+    )
+    return evaluate_model(project)
+
+
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's errors over five more epochs, trained in two runs of which the second resumes the first."""
     dataset, folder = _dataset(spark, data_dir), scratch_folder(spark, "checkpoints")
     weights = read_table(spark, data_dir, "model_weights")
     continue_training(dataset, weights, Recipe(epochs=2), folder)
     models = continue_training(dataset, weights, Recipe(epochs=5), folder)
-    return scoring.learning_curve(dataset.sequences, models.items()).drop("best")
+    return scoring.learning_curve(dataset.stored_sequences, models.items()).drop("best")
 
 
 def tune_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:

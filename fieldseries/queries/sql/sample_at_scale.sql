@@ -1,15 +1,12 @@
--- The bands at every station, averaged over its cell of at least 50 m.
--- uses: dated_scenes, finite_pixels
-WITH placed AS (
-    SELECT network, site, image_id, product, time_ms, obs_date, greatest(50 / cell_m, 1) AS factor,
-        floor((longitude - origin_lon) / (step_lon * factor)) AS coarse_x,
-        floor((latitude - origin_lat) / (step_lat * factor)) AS coarse_y
-    FROM dated_scenes JOIN grids USING (grid_id) JOIN stations ON obs_date BETWEEN start_date AND end_date
-)
+-- The bands at every station, averaged by area over its cell of at least 50 m.
+-- uses: stations as places, scaled_pixels
 SELECT network, site, image_id, product, time_ms, obs_date,
-    avg(COLUMNS(['b4', 'b8', 'b8a', 'b11'])) AS "\0",
+    weighted_avg(b4, area) AS b4, weighted_avg(b8, area) AS b8,
+    weighted_avg(b8a, area) AS b8a, weighted_avg(b11, area) AS b11,
     if(count(DISTINCT scl) = 1, min(scl), NULL) AS scl,
-    avg(COLUMNS(['probability', 'lst_day_1km', 'vv', 'vh', 'mean_2m_air_temperature', 'total_precipitation'])) AS "\0"
-FROM placed JOIN finite_pixels USING (image_id)
-WHERE floor((x + 0.5) / factor) = coarse_x AND floor((y + 0.5) / factor) = coarse_y
-GROUP BY ALL
+    weighted_avg(probability, area) AS probability, weighted_avg(lst_day_1km, area) AS lst_day_1km,
+    weighted_avg(vv, area) AS vv, weighted_avg(vh, area) AS vh,
+    weighted_avg(mean_2m_air_temperature, area) AS mean_2m_air_temperature,
+    weighted_avg(total_precipitation, area) AS total_precipitation
+FROM scaled_pixels
+GROUP BY network, site, image_id, product, time_ms, obs_date

@@ -1,14 +1,12 @@
 """Queries on tower downloads and the sensor archive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.jobs.harmonise import harmonise, report_lines
 from fieldseries.jobs.refresh import DailyStore
 from fieldseries.plans import network, sensors, stations, towers
 from fieldseries.plans.towers import TowerDownload
-from fieldseries.queries import scratch_project
+from fieldseries.queries import delivery_periods, scratch_project
 from fieldseries.schemas import STATION
 from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import read_table
@@ -24,7 +22,7 @@ def _tower_days(spark: SparkSession, data_dir: str, drop_frozen: bool = True) ->
 
 def quarantine_tower_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable lines of accepted tower files, with reasons, so that providers can repair them."""
-    return report_lines(scratch_project(spark, data_dir), TowerDownload.read(spark, data_dir))
+    return report_lines(scratch_project(spark, data_dir), TowerDownload.read(spark, data_dir).rejected_lines())
 
 
 def tower_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +81,8 @@ def refresh_station_daily(spark: SparkSession, data_dir: str, loads: int = 3) ->
     """The daily table built up incrementally, one load per equal stretch of delivery time."""
     readings = _readings(spark, data_dir)
     store = DailyStore(spark, scratch_folder(spark, "daily"))
-    [(first, last)] = readings.selectExpr("min(delivered_at)", "max(delivered_at)").collect()
-    for load in range(loads if first else 0):
-        stretch = (last - first) / loads + timedelta(microseconds=1)
-        since, until = (f"TIMESTAMP_NTZ'{first + edge * stretch}'" for edge in (load, load + 1))
-        store.apply(readings.where(f"delivered_at >= {since} AND delivered_at < {until}"), f"load{load}")
+    for load, delivered in enumerate(delivery_periods(readings, loads)):
+        store.apply(readings.where(delivered), f"load{load}")
     return store.daily.read()
 
 

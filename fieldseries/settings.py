@@ -28,13 +28,15 @@ class Settings:
         multiline_csv: Values in CSV tables may hold line breaks. Such a file is read by a single task.
         source: ``network`` for a sensor archive, ``towers`` for a tower download.
         station_dir: The folder with the station data.
-        station_format: ``parquet`` for tables. Otherwise ``csv``, or for a network also ``stm``, as downloaded.
+        station_format: ``parquet`` for tables or a store. Else ``csv``, or for a network also ``stm``, as downloaded.
         networks: The sensor networks to use; all if empty.
         sites: The network stations' names, or the towers' ids, to use; all if empty.
         depth_range: The depths in metres within which a network sensor must lie.
         drop_frozen: Remove tower days with frozen soil.
         climate_series: Also write each station's smoothed series, for checking by eye.
         scene_dir: The folder with the ``grids``, ``scenes`` and ``pixels`` tables, or a scene store.
+        points_dir: A folder with the table ``point_samples``, to compile from instead of images.
+        delivery_dir: A newly delivered image export or sensor download, to be loaded into a store.
         variables: The feature table's columns and the model's inputs, in any letter case.
         overwrite_variables: Prefer remote variables to those that the stations measure.
         remote: How images become daily values.
@@ -44,6 +46,7 @@ class Settings:
         held_out_share: The share of the feature table's stations drawn for validation, and again for test.
         calendar: The days that the model's sequences cover.
         recipe: The model and how it is trained.
+        model_dir: A saved model to apply, if not the one that this project trained.
     """
 
     work_dir: str
@@ -60,6 +63,8 @@ class Settings:
     climate_series: bool = False
 
     scene_dir: str | None = None
+    points_dir: str | None = None
+    delivery_dir: str | None = None
     variables: tuple[str, ...] = FEATURES
     overwrite_variables: bool = False
     remote: RemoteRules = RemoteRules()
@@ -70,6 +75,7 @@ class Settings:
     held_out_share: float = 0.1
     calendar: Calendar = Calendar()
     recipe: Recipe = Recipe()
+    model_dir: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "variables", tuple(dict.fromkeys(name.lower() for name in self.variables)))
@@ -108,6 +114,11 @@ class Settings:
         """The columns that identify a site of the chosen source."""
         return SOURCE_KEYS[self.source]
 
+    @property
+    def remote_source(self) -> str:
+        """The name of the setting that says where remote variables come from."""
+        return "points_dir" if self.points_dir else "scene_dir"
+
     def require(self, *names: str) -> None:
         """Fail unless the settings that a job depends on are given."""
         if missing := [name for name in names if not getattr(self, name)]:

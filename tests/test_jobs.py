@@ -5,37 +5,68 @@ from datetime import date
 from math import nan
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from fieldseries.__main__ import main
+from fieldseries.__main__ import JOBS, main
 from fieldseries.jobs.compile import backfill_features, compile_features, compiled_variables
 from fieldseries.jobs.harmonise import harmonise
-from fieldseries.jobs.ingest import SceneStore, SensorStore
+from fieldseries.jobs.ingest import SceneStore, SensorFileStore, SensorStore
 from fieldseries.jobs.predict import trained_model
 from fieldseries.jobs.project import Project
 from fieldseries.jobs.refresh import DailyStore
+from fieldseries.jobs.refresh_features import refreshed_features
 from fieldseries.jobs.stages import run_stages
 from fieldseries.jobs.train import estimates_table, train
+from fieldseries.model.saved import save_model
 from fieldseries.model.training import Recipe
+from fieldseries.model.weights import load_latest
 from fieldseries.plans import features, network
+from fieldseries.plans.panel import Scaler, Statistics
+from fieldseries.plans.remote import RemoteRules
 from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.queries import models
 from fieldseries.schemas import FEATURES, STATION
 from fieldseries.settings import Settings
 from fieldseries.sources.outputs import KeyedTable
-from fieldseries.sources.tables import WRITE_OPTIONS
-from tests.building import archive, day, moment, pixel, reading, scene, station, table, tuples, write_files
+from fieldseries.sources.tables import WRITE_OPTIONS, read_table
+from tests.building import (
+    GRID,
+    answer,
+    archive,
+    day,
+    moment,
+    pixel,
+    reading,
+    scene,
+    station,
+    table,
+    tuples,
+    write_files,
+)
 from tests.comparing import assert_same_rows
-from tests.modelling import CALENDAR, HOLDOUT, QUICK, panel_rows
+from tests.modelling import CALENDAR, HOLDOUT, QUICK, panel_rows, predict_by_hand, stored_matrices
 
 TOWER_FILES = {
-    "2019/A/T_A_METEO_01.csv": "TIMESTAMP_START,P,SWC_1\n201901010000,1,20\nbroken\n201901020000,0,30\n",
-    "2019/A/T_A_SITEINFO.csv": 'VARIABLE,DATAVALUE\nSITE_NAME,"Bog, ""old"" "\nLOCATION_LAT,1\nLOCATION_LONG,2\n',
+    "_2019/A/T_A_METEO_01.csv": "TIMESTAMP_START,P,SWC_1\n201901010000,1,20\nbroken\n201901020000,0,30\n",
+    "2019/A/T_A_METEO_02.csv": "TIMESTAMP_START,P\n201901090000,1\n",
+    "T_C_METEO_01.csv": "",
+    ".old/A/T_A_SITEINFO.csv": 'VARIABLE,DATAVALUE\nSITE_NAME,"Bog, ""old"" "\nLOCATION_LAT,1\nLOCATION_LONG,2\n',
     "2019/A/T_A_VARINFO_METEO_01.csv": "VARIABLE,UNIT\nP,mm\n",
     "2019/A/photos.gz": "not really compressed",
     "T_B_METEO_01.csv": "TIMESTAMP_START,P\n201901010000,1\n",
 }
 
+sensor_header = "N  N  {}  41.5  -5.25  720.00  0.00  0.05  Made-up Probe\r".format
+SENSOR_FILES = {
+    "N/A/N_N_A_sm_0.000000_0.050000_Probe.stm": sensor_header("A") + "2019/01/01 00:00   0.2500 G M\r"
+    "2019/01/01 01:00   0.9000 D01,D03 M\rbroken\r2019/01/02 23:00   nan G\r",
+    "N/_A/N_N_A_ts_0.000000_0.050000_Probe.stm": sensor_header("A") + "2019/01/02 00:00  -1.5000 G M\r",
+    "N/B/N_N_B_sm_0.000000_0.050000_Probe.stm": sensor_header("B") + "2019/01/01 00:00   0.5000 G M\r",
+    "N/C/N_N_C_sm_0.000000_0.050000_Probe.stm": "cut short\n2019/01/01 00:00   0.5000 G M\n",
+    "Readme.txt": "Not a sensor.\nNor this.\n",
+}
+
 
 def project_on(spark, work_dir, tables: str, **settings) -> Project:
     inputs = {"station_dir": tables, "station_format": "parquet", "scene_dir": tables}
@@ -106,12 +137,18 @@ def test_a_tower_download_is_harmonised_from_the_command_line(spark, tmp_path):
     project = Project(spark, Settings.from_file(settings_file))
     assert tuples(project.catalog.read()) == [("A", 'Bog, "old" ', 1, 2, day(1), day(2), 2)]
     assert spark.read.text(project.daily.folders()).first().value == "obs_date,site_id,site,swc,ts,ta,p"
-    assert tuples(project.published("towers/rejected_files"), "status") == [("ignored",), ("no_site",)]
+    assert tuples(project.published("towers/rejected_files"), "file_path", "status") == [
+        ("2019/A/T_A_METEO_02.csv", "ignored"),
+        ("2019/A/T_A_VARINFO_METEO_01.csv", "ignored"),
+        ("2019/A/photos.gz", "ignored"),
+        ("T_B_METEO_01.csv", "no_site"),
+        ("T_C_METEO_01.csv", "no_timestamp"),
+    ]
     assert tuples(project.published("towers/rejected_lines"), "line_no", "line_text") == [(3, "broken")]
     assert project.published("towers/climate_series").count() == 2
 
-    write_files(tmp_path / "download", {"2019/A/T_A_METEO_01.csv": "SWC_1,P,TIMESTAMP_START\n40,2,201901050000\n"})
-    assert tuples(harmonise(project), "obs_date", "swc", "p") == [(day(5), 40, 2)]
+    write_files(tmp_path / "download", {"_2019/A/T_A_METEO_01.csv": "SWC_1,P,TIMESTAMP_START\n40,2,201901050000\n"})
+    assert tuples(run_stages(project, until="harmonise"), "obs_date", "swc", "p") == [(day(5), 40, 2)]
     assert tuples(project.catalog.read(), "start_date", "day_rows") == [(day(5), 1)]
     assert project.published("towers/rejected_lines").isEmpty()
 
@@ -128,20 +165,45 @@ def test_networks_and_depths_are_chosen_by_the_settings(spark, tmp_path):
 
 
 def test_a_sensor_download_is_harmonised_for_the_chosen_sites(spark, tmp_path):
-    header = "N  N  {}  41.5  -5.25  720.00  0.00  0.05  Made-up Probe\r".format
-    files = {
-        "N/A/N_N_A_sm_0.000000_0.050000_Probe.stm": header("A") + "2019/01/01 00:00   0.2500 G M\r"
-        "2019/01/01 01:00   0.9000 D01,D03 M\rbroken\r2019/01/02 23:00   nan G\r",
-        "N/A/N_N_A_ts_0.000000_0.050000_Probe.stm": header("A") + "2019/01/02 00:00  -1.5000 G M\r",
-        "N/B/N_N_B_sm_0.000000_0.050000_Probe.stm": header("B") + "2019/01/01 00:00   0.5000 G M\r",
-        "N/C/N_N_C_sm_0.000000_0.050000_Probe.stm": "cut short\n2019/01/01 00:00   0.5000 G M\n",
-        "Readme.txt": "Not a sensor.\nNor this.\n",
-    }
-    download = write_files(tmp_path / "download", files)
+    download = write_files(tmp_path / "download", SENSOR_FILES)
     project = Project(spark, Settings(str(tmp_path), station_dir=download, station_format="stm", sites=("A", "C")))
     assert tuples(harmonise(project)) == [(day(1), "N", "A", 25, None), (day(2), "N", "A", None, -1.5)]
     assert tuples(project.catalog.read()) == [("N", "A", 41.5, -5.25, day(1), day(2), 2)]
-    assert tuples(project.published("network/rejected_lines"), "reason") == [("bad_header",), ("bad_timestamp",)]
+    assert tuples(project.published("network/rejected_lines"), "line_no", "reason") == [(4, "field_count")]
+    assert tuples(project.published("network/rejected_files"), "status", "data_lines") == [("bad_header", 1), ("ignored", None)]
+
+
+def test_a_sensor_download_is_stored_once_and_harmonised_from_the_store(spark, tmp_path):
+    store, download = SensorFileStore(spark, str(tmp_path / "store")), write_files(tmp_path / "download", SENSOR_FILES)
+    project = changed(project_on(spark, tmp_path, store.folder), delivery_dir=download)
+    for _ in range(2):
+        stations = JOBS["load-sensors"](project)
+    assert tuples(stations) == [("N", "A", -5.25, 41.5, day(1), day(2)), ("N", "B", -5.25, 41.5, day(1), day(1))]
+    assert [rows.count() for rows in (store.readings(), store.rejected_lines(), store.rejected_files())] == [5, 1, 2]
+
+    corrected = {"N/B/N_N_B_sm_0.000000_0.050000_Probe.stm": sensor_header("B") + "2019/01/03 00:00\t0.125 G\n"}
+    store.load(write_files(tmp_path / "download", corrected))
+    assert tuples(harmonise(project), "site", "obs_date", "swc") == [("A", day(1), 25), ("A", day(2), None), ("B", day(3), 12.5)]
+
+
+def test_malformed_csv_rows_are_set_aside_with_reasons(spark, tmp_path):
+    good = "1,N,A,soil_moisture,0,0,2019-01-01 10:00:00,0.25,G,2019-01-02 00:00:00"
+    faulty = {
+        "bad_obs_time": good.replace("01-01", "02-31"),
+        "bad_obs_value": good.replace("0.25", "wet"),
+        "field_count": "garbage",
+        "no_site": good.replace(",A,", ",,"),
+    }
+    header = ",".join(table(spark, "sensor_readings", []).columns)
+    write_files(tmp_path, {"sensor_readings.csv/part.csv": "\n".join([header, good, *faulty.values()])})
+    write_csv(table(spark, "stations", [station()]), tmp_path / "stations.csv")
+    project = Project(spark, Settings(str(tmp_path), station_dir=str(tmp_path)))
+    assert tuples(harmonise(project), "swc") == [(25,)] and project.published("network/rejected_stations").isEmpty()
+    assert dict(tuples(project.published("network/rejected_rows"), "reason", "record")) == faulty
+
+    store = SensorStore(spark, str(tmp_path / "store"))
+    store.load(str(tmp_path / "sensor_readings.csv"))
+    assert store.read().count() == 1 and dict(tuples(store.rejected_rows(), "reason", "record")) == faulty
 
 
 def test_backfilling_in_any_order_fetches_each_variable_once(spark, tmp_path, tiny_tables, monkeypatch):
@@ -156,6 +218,41 @@ def test_backfilling_in_any_order_fetches_each_variable_once(spark, tmp_path, ti
     assert len(project.features(()).commits()) == 3
     assert_same_rows(merged, compile_features(project))
 
+    fewer = changed(project, variables=("vv",))
+    assert_same_rows(run_stages(fewer, until="compile"), compile_features(fewer))
+
+
+def test_a_run_notices_new_station_and_remote_files(spark, tmp_path):
+    def deliver(name: str, *rows: dict) -> None:
+        table(spark, name, rows).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    deliver("stations", station(longitude=0.0, latitude=0.0))
+    deliver("point_samples", answer(1, "radar", vv="-7"))
+    project = project_on(spark, tmp_path, str(tmp_path), points_dir=str(tmp_path), variables=("vv",))
+    for name, row, expected in (
+        ("sensor_readings", reading(1, 0.25), [(25, -7)]),
+        ("sensor_readings", reading(2, 0.5), [(25, -7), (50, None)]),
+        ("point_samples", answer(2, "radar", vv="-8"), [(25, -7), (50, -8)]),
+    ):
+        deliver(name, row)
+        assert tuples(run_stages(project, until="compile"), "swc", "vv") == expected
+    assert len(project.daily.commits()) == 2
+
+
+def test_a_saved_model_is_evaluated_on_a_written_feature_table(spark, tmp_path, tiny_tables):
+    project = project_on(spark, tmp_path, tiny_tables, source="towers", model_dir=str(tmp_path / "model"))
+    weights = read_table(spark, tiny_tables, "model_weights")
+    scaler = Scaler(tuple(Statistics(feature, 9, at / 10, at + 2.0) for at, feature in enumerate(FEATURES)))
+    save_model(spark, project.settings.model_dir, scaler, load_latest(weights)[1])
+    matrices, expected = stored_matrices(weights.toPandas(), 20), []
+    for site_id, days in run_stages(project, until="compile").toPandas().sort_values("obs_date").groupby("site_id"):
+        inputs = ((days[list(FEATURES)] - np.arange(7) / 10) / (np.arange(7) + 2)).fillna(0).to_numpy()
+        errors = (100 * predict_by_hand(matrices, inputs) - days.swc).dropna()
+        scores = (errors.abs().mean(), (errors**2).mean()) if len(errors) else (None, None)
+        expected.append(pytest.approx((site_id, len(days), len(errors), *scores)))
+    assert tuples(JOBS["evaluate"](project).drop("site")) == expected
+    assert project.published("towers/evaluation/errors").first().total_days == project.published("towers/evaluation/estimates").count()
+
 
 def test_a_restarted_run_repeats_only_the_stages_that_a_change_affects(spark, tmp_path, tiny_tables):
     project = project_on(spark, tmp_path / "stopped", tiny_tables, variables=("ts", "p"), recipe=Recipe(epochs=2))
@@ -197,7 +294,8 @@ def test_training_on_a_panel_file_writes_all_that_is_needed_to_use_the_model(spa
         "holdout_file": write_csv(table(spark, "holdout_sites", [*HOLDOUT, {"site": "s99"}]), tmp_path / "holdout"),
     }
     project = Project(spark, Settings(str(tmp_path), **files, calendar=CALENDAR, recipe=QUICK))
-    days = train(project).toPandas()
+    estimates = train(project)
+    days = estimates.toPandas()
     assert set(days.site) == {"s0", "s1"}
     errors = dict(tuples(project.published("panel/errors"), "split", "mae"))
     assert errors == pytest.approx((days.prediction - days.target).abs().groupby(days.split).mean().to_dict())
@@ -205,6 +303,7 @@ def test_training_on_a_panel_file_writes_all_that_is_needed_to_use_the_model(spa
     assert history[-1] == pytest.approx((QUICK.epochs, errors["validation"]))
     assert tuples(project.published("panel/rejected_sites"), "site", "reason") == [("s99", "unknown_site")]
     assert trained_model(project)[0].features == FEATURES
+    assert_same_rows(JOBS["predict"](project).join(estimates, ["site", "obs_date"], "left_semi"), estimates.select("site", "obs_date", "split", "prediction"))
 
 
 def test_sensor_files_are_loaded_once_and_unchanged(spark, tmp_path):
@@ -237,6 +336,43 @@ def test_images_are_loaded_once_even_if_they_come_in_parts(spark, tmp_path, caps
     assert "radar" in pruning and "2019" in pruning
 
 
+def test_pixels_may_come_before_or_after_their_image(spark, tmp_path):
+    store = SceneStore(spark, str(tmp_path))
+    store.load(archive(spark, [scene(1, "radar")], [pixel(1), pixel(2), pixel(3)]))
+    store.load(archive(spark, [scene(2, "radar")], [pixel(1), pixel(1, x=1)], grids=[]))
+    assert tuples(store.read().pixels, "image_id", "x") == [(1, 0), (1, 1), (2, 0)]
+    assert tuples(store.quarantine.read(), "image_id") == [(3,)]
+
+
+def test_a_delivery_recomputes_only_the_stations_that_it_can_affect_despite_a_stop(spark, tmp_path, monkeypatch):
+    def write(folder: Path, **tables) -> str:
+        for name, rows in tables.items():
+            table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))
+        return str(folder)
+
+    readings = [reading(number, 0.25, site=site, sensor_id=ord(site)) for site in "AB" for number in (1, 2)]
+    tables = write(tmp_path, sensor_readings=readings, stations=[station("A"), station("B", x=9)])
+    project = project_on(spark, tmp_path, tables, variables=("vv", "ndvi"), remote=RemoteRules(scale_m=50))
+    deliveries = (
+        ([scene(1, "reflectance"), scene(2, "radar")], [pixel(1, b4=2000.0, b8=6000.0), pixel(2, x=9, vv=-7.0)]),
+        ([scene(3, "cloud_probability")], []),
+    )
+    first, late = (
+        changed(project, scene_dir=f"{tmp_path}/store", delivery_dir=write(tmp_path / str(at), grids=[GRID], scenes=scenes, pixels=pixels))
+        for at, (scenes, pixels) in enumerate(deliveries)
+    )
+    harmonise(first)
+    assert tuples(JOBS["refresh"](first), "site", "vv", "ndvi") == [*[("A", None, None)] * 2, ("B", None, None), ("B", -7, None)]
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(features, "compile_features")
+        JOBS["refresh"](late)
+    for delivery in late, late, first:
+        refreshed = JOBS["refresh"](delivery)
+    assert tuples(refreshed, "site", "vv", "ndvi") == [*[("A", None, 0.5)] * 2, ("B", None, None), ("B", -7, None)]
+    _, merged = refreshed_features(late).folders()
+    assert tuples(spark.read.parquet(merged), "site") == [("A",)] * 2
+
+
 def test_a_scene_store_gives_the_same_features_as_the_export(spark, tmp_path, tiny_tables):
     project, store = project_on(spark, tmp_path, tiny_tables), SceneStore(spark, str(tmp_path / "store"))
     store.load(project.scenes())

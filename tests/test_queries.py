@@ -7,6 +7,9 @@ from fieldseries.plans import panel, sensors, towers
 from fieldseries.plans.points import first_per_day, typed_samples
 from fieldseries.plans.towers import TowerDownload
 from fieldseries.queries import features, imagery, models, plain_sql, points, remote, stations
+from fieldseries.sources.lines import TextFiles
+from fieldseries.sources.outputs import Table
+from fieldseries.sources.sensor_files import DESCRIPTION, SensorDownload
 from fieldseries.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 
@@ -58,6 +61,7 @@ QUERIES = {
     features.compile_tower_features: "tower_features",
     features.compile_features_overwrite: "tower_features_with_remote_weather",
     features.backfill_feature_table: "network_features",
+    features.refresh_feature_table: "network_features_at_scale",
     features.feature_coverage: "feature_coverage",
     features.station_remote_agreement: "station_remote_agreement",
     features.drydown_curve: "drydown_curve",
@@ -71,7 +75,7 @@ QUERIES = {
 
 
 def download(read):
-    return TowerDownload(read("tower_lines"), read("site_attributes"))
+    return TowerDownload(TextFiles.of_lines(read("tower_lines")), read("site_attributes"))
 
 
 PLANS = {
@@ -79,6 +83,12 @@ PLANS = {
     "tower_files": lambda read: download(read).intake(),
     "tower_readings": lambda read: download(read).readings().drop("site"),
     "tower_days": lambda read: towers.tower_days(download(read).readings()),
+    "sensor_file_readings": lambda read: (
+        SensorDownload(TextFiles.of_lines(read("sensor_lines")))
+        .data_lines()
+        .where("rejected IS NULL")
+        .select("file_path", "line_no", *DESCRIPTION, "obs_time", "obs_value", "flag")
+    ),
     "sensor_inventory": lambda read: sensors.sensor_inventory(read("sensor_readings"), read("stations")),
     "first_point_samples": lambda read: first_per_day(typed_samples(read("point_samples"))),
     "clean_panel": lambda read: panel.clean_panel(read("model_panel")),
@@ -88,8 +98,18 @@ PLANS = {
 }
 
 
+@pytest.fixture
+def explaining_steps(spark, monkeypatch):
+    """Print the plan of all that is written or checkpointed, since a query's own may merely read that back."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, Table._write
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(Table, "_write", lambda table, rows, *more, **named: rows.explain() or write(table, rows, *more, **named))
+
+
+@pytest.mark.usefixtures("explaining_steps")
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_a_query_matches_its_sql_and_has_a_plan_that_scales(spark, small_tables, capsys, query):
+def test_a_query_matches_its_sql_and_has_plans_that_scale(spark, small_tables, capsys, query):
     result, expected = query(spark, small_tables), run_sql(plain_sql(QUERIES[query]), small_tables)
     result.explain()
     plan = capsys.readouterr().out
