@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
-from fieldseries.operators.placement import broadcast_if_small, materialise, over_all_cores, row_bytes, splittable
+from fieldseries.operators.placement import broadcast_if_small, materialise, over_all_cores, row_bytes
 from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_TILE, SceneArchive, tile_key
 
 CELL = ("grid_id", "x", "y")
@@ -155,7 +155,7 @@ def site_cells(
     located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL").selectExpr(
         f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"
     )
-    on_grids = _site_squares(located).join(splittable(grids), list(_SQUARE)).drop(*_SQUARE).distinct()
+    on_grids = _site_squares(located).join(grids, list(_SQUARE)).drop(*_SQUARE).distinct()
     cells = materialise(_cells(on_grids, radius_m))
 
     tiles = (F.expr(f"low_{axis} div {STORED_TILE}") for axis in _AXES)
@@ -225,7 +225,7 @@ def _meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
     key = ["grid_id", *_SQUARE]
     same_place = " AND ".join(f"{column} = other_{column}" for column in key)
     others = others.withColumnsRenamed({column: f"other_{column}" for column in key})
-    return rows.join(splittable(others), F.expr(f"{same_place} AND {_SERVES}"), "left_semi")
+    return rows.join(others, F.expr(f"{same_place} AND {_SERVES}"), "left_semi")
 
 
 def _cells_across(metres: float, cell_m: str) -> str:

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even where that costs the following step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A checkpoint inherits its plan's size estimate, which after a join is vast and would call for needless filters.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Sketches and packed sequences are small, so many groups fit in a task before it has to sort instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.streaming.stateStore.providerClass": (
