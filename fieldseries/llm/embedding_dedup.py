@@ -85,8 +85,8 @@ def _sorted_blocks(distinct: DataFrame, grid: Grid, block_size: int) -> tuple[Da
         for number, block in enumerate(_cut_blocks(batches, block_size)):
             points = grid.project(unit_vectors(block["vector"]))
             box = {"low": points.min(axis=0).tolist(), "high": points.max(axis=0).tolist()}
-            members = _serialised(block.drop_columns(["group"]))
-            yield pa.RecordBatch.from_pylist([{"group": block["group"][0], "number": number, **box, "members": members}])
+            group, members = block["group"][0], _serialised(block.drop_columns(["group"]))
+            yield pa.RecordBatch.from_pylist([{"group": group, "number": number, **box, "members": members}])
 
     order = ("group", "cell", "id")
     # Range partitioning reads its input twice, once for a sample.
@@ -121,8 +121,8 @@ def close_blocks(blocks: DataFrame, extent: int, grid: Grid) -> DataFrame:
     """
     axes = range(grid.axes.shape[1])
     low, high = (F.array(*(fold(F.col(name)[at]) for at in axes)) for fold, name in ((F.min, "low"), (F.max, "high")))
-    gaps = (f"greatest(left_box.low[{at}] - right_box.high[{at}], right_box.low[{at}] - left_box.high[{at}], 0)" for at in axes)
-    close = f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= {grid.epsilon**2!r}D"
+    gap = "greatest(left_box.low[{0}] - right_box.high[{0}], right_box.low[{0}] - left_box.high[{0}], 0)"
+    close = f"{' + '.join(f'pow({gap.format(at)}, 2)' for at in axes)} <= {grid.epsilon**2!r}D"
 
     width = 1
     while width * _FAN_OUT < extent:
@@ -132,7 +132,8 @@ def close_blocks(blocks: DataFrame, extent: int, grid: Grid) -> DataFrame:
         intervals = blocks.groupBy("group", F.expr(f"block div {width} AS interval"))
         intervals = intervals.agg(F.struct(low.alias("low"), high.alias("high")).alias("box"))
         for side in ("left", "right"):
-            parts = intervals.selectExpr("group", f"interval div {_FAN_OUT} AS {side}", "interval", f"box AS {side}_box")
+            parent = f"interval div {_FAN_OUT} AS {side}"
+            parts = intervals.selectExpr("group", parent, "interval", f"box AS {side}_box")
             pairs = pairs.join(parts, ["group", side]).drop(side).withColumnRenamed("interval", side)
         pairs = pairs.where(f"left <= right AND {close}").select("group", "left", "right")
         width //= _FAN_OUT
@@ -161,7 +162,8 @@ def _compare(grid: Grid, *blocks: pa.RecordBatch) -> pa.RecordBatch:
     members, first, alone = pa.concat_batches(blocks), slice(0, len(blocks[0])), len(blocks) == 1
     copies, forest = members["copies"].to_numpy(), Forest(len(members))
     links = copies - 1 if alone else np.zeros_like(copies)
-    for left, right in grid.join(unit_vectors(members["vector"]), first, first if alone else slice(first.stop, len(members))):
+    second = first if alone else slice(first.stop, len(members))
+    for left, right in grid.join(unit_vectors(members["vector"]), first, second):
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest.link(left, right)

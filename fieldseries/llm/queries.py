@@ -50,7 +50,8 @@ def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def kernel_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the quarter of the documents marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
-    return fit_language_model(docs.where("NOT held_out")).identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+    model = fit_language_model(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def counterfactual_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,8 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Each document's sampled ``piece_ids``, their number, and whether decoding them gives back its text."""
     vocabulary = PieceVocabulary(read_vocabulary(docs.sparkSession, PIECE_MODEL_FILE, tokenizer_dir))
     decoded = decode_pieces(sample_pieces(docs, vocabulary), vocabulary)
-    return decoded.selectExpr(
-        "doc_id", "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces", "piece_ids", "decoded_text <=> text AS lossless"
-    )
+    n_pieces = "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"
+    return decoded.selectExpr("doc_id", n_pieces, "piece_ids", "decoded_text <=> text AS lossless")
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

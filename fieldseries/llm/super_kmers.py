@@ -18,7 +18,7 @@ from fieldseries.llm.frames import in_portions
 from fieldseries.llm.hashing import scrambled, sliding, window_hashes, xxh64
 from fieldseries.llm.words import Words, excerpts
 
-# ``windows`` consecutive windows of a document, the first at word ``start``. Without ``packed`` words, they are repeats.
+# So many consecutive ``windows`` of a document, from word ``start`` on. Without ``packed`` words, they are repeats.
 RUNS = "id bigint, version int, start int, windows int, packed binary"
 
 # A word travels as a 16-bit code. The last code says that the word is spelled out after the codes instead.

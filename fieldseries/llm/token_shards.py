@@ -57,8 +57,9 @@ class TokenShards:
                 name = f"{ids[0]}-{uuid.uuid4().hex}.wavelet"
                 with create_file(f"{folder}/{name}") as stream:
                     write_shard(stream, ids, tokens)
-                extent = {"n_tokens": len(tokens.values), "n_documents": len(ids), "first_id": ids[0], "last_id": ids[-1]}
-                yield pa.RecordBatch.from_pylist([{"file": name, "number": number, **extent}])
+                sizes = {"n_tokens": len(tokens.values), "n_documents": len(ids)}
+                extent = {"first_id": ids[0], "last_id": ids[-1]}
+                yield pa.RecordBatch.from_pylist([{"file": name, "number": number, **sizes, **extent}])
 
         key = document_key(id_col, text_col)
         texts = docs.select(key.id.alias("id"), key.version.alias("version"), text_of(text_col).alias("text"))
@@ -87,8 +88,8 @@ class TokenShards:
                     "token_ids": tokens.binaries() if packed else tokens.lists(),
                 }
 
-        ids_type = "binary" if packed else "array<int>"
-        return self._from_each(self.manifest, read, f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type}")
+        schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
+        return self._from_each(self.manifest, read, schema)
 
     def count(self, token_ids: Sequence[int], start: int = 0, end: int = LAST_ID) -> DataFrame:
         """``token_id, occurrences`` from position ``start`` up to ``end``, for those of the ids that occur there."""

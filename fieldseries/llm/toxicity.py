@@ -72,7 +72,8 @@ class ToxicityModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         present, _ = _present_features(texts, self.features)
-        return pa.array(sigmoid(np.bincount(owners(present.sizes), self.weights[present.values], len(texts)) + self.bias))
+        evidence = np.bincount(owners(present.sizes), self.weights[present.values], len(texts))
+        return pa.array(sigmoid(evidence + self.bias))
 
 
 def fit_toxicity_model(
@@ -103,9 +104,16 @@ def fit_toxicity_model(
 
     examples = sample.mapInArrow(describe, "columns array<int>, label int").groupBy("columns", "label").count()
     examples, gaps = examples.toArrow(), _counterfactual_gaps(sample, features, recipe)
-    penalties = recipe.pairing, recipe.l1, recipe.l2
-    fitted = fit_paired_logistic(_sparse(examples), examples["label"].to_numpy(), _sparse(gaps), len(features), *penalties)
-    return ToxicityModel(features.filter(fitted[0] > 0), fitted[0][fitted[0] > 0], fitted[1])
+    weights, bias = fit_paired_logistic(
+        _sparse(examples),
+        examples["label"].to_numpy(),
+        _sparse(gaps),
+        width=len(features),
+        pairing=recipe.pairing,
+        l1=recipe.l1,
+        l2=recipe.l2,
+    )
+    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias)
 
 
 def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
@@ -115,8 +123,8 @@ def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
         for portion in in_portions(batches, "text"):
             present, features = _present_features(portion["text"])
             toxic = np.repeat(portion["label"].to_numpy() == 1, present.sizes)
-            in_toxic, in_all = (np.bincount(at, minlength=len(features)) for at in (present.values[toxic], present.values))
-            yield pa.record_batch({"feature": features, "toxic": in_toxic, "clean": in_all - in_toxic})
+            counts = (np.bincount(present.values[among], minlength=len(features)) for among in (toxic, ~toxic))
+            yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
 
     [(n_toxic, n_clean)] = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
     if not n_toxic or not n_clean:
@@ -142,7 +150,8 @@ def _counterfactual_gaps(sample: DataFrame, features: pa.Array, recipe: Toxicity
 
     change = "concat(array_except(before, after), transform(array_except(after, before), i -> ~i)) AS columns"
     gaps = sample.mapInArrow(swap, "before array<int>, after array<int>").where("before != after").selectExpr(change)
-    return gaps.groupBy("columns").count().orderBy(F.desc("count"), "columns").limit(recipe.max_distinct_pairs).toArrow()
+    commonest = gaps.groupBy("columns").count().orderBy(F.desc("count"), "columns")
+    return commonest.limit(recipe.max_distinct_pairs).toArrow()
 
 
 def _sparse(rows: pa.Table) -> SparseRows:
@@ -166,7 +175,8 @@ def _present_features(texts: pa.Array, features: pa.Array | None = None) -> tupl
     else:
         columns = pc.fill_null(pc.index_in(found, features), -1).to_numpy()
         source, columns = source[columns >= 0], columns[columns >= 0]
-    by_word = Ragged(columns[np.argsort(source, kind="stable")], bounds_of(np.bincount(source, minlength=len(vocabulary))))
+    per_word = np.bincount(source, minlength=len(vocabulary))
+    by_word = Ragged(columns[np.argsort(source, kind="stable")], bounds_of(per_word))
 
     telling = (by_word.sizes > 0)[word_ids]
     uses = sorted_distinct(words.texts()[telling] << 32 | word_ids[telling])

@@ -33,7 +33,7 @@ def test_links_and_components_equal_brute_force(spark, min_cosine, block_size):
     vectors = [*spread, *(spread[0] + 0.05 * chance.normal(size=(150, 6))), *[spread[1]] * 150]
     ids = chance.permutation(len(vectors)).tolist()
     rows = [(vec_id, vector.tolist(), vec_id % 5 // 4) for vec_id, vector in zip(ids, vectors)]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1e300, 1e300], [1e-300, 1e-300]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1e300, 1e300], [1e-300, 1e-300]]
     rows += [(1000 + at, vector, 0) for at, vector in enumerate(odd * 2)]
     rows += [(2000, [1.0, 1.0], None), (2001, [1.0, 1.0], None), (None, [2.0, 2.0], 0), *rows[:5]]
 

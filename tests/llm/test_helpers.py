@@ -32,7 +32,8 @@ def test_sliding_folds_cover_exactly_their_window():
     for width in 1, 2, 3, 7, 8:
         windows = np.lib.stride_tricks.sliding_window_view(values, width)
         assert (sliding(values, width, np.minimum) == windows.min(axis=1)).all()
-        assert len(set(window_hashes(values, width))) == len(set(zip(window_hashes(values, width), map(bytes, windows))))
+        hashes = window_hashes(values, width)
+        assert len(set(hashes)) == len(set(map(bytes, windows))) == len(set(zip(hashes, map(bytes, windows))))
 
 
 @settings(deadline=None, database=None)
@@ -68,5 +69,6 @@ def test_prefix_scans_carry_across_parts(spark):
 
 def test_a_training_sample_bounds_large_classes_and_keeps_small_ones_whole(spark):
     texts = spark.range(1000).selectExpr("id div 2 AS id", "'text' AS text")
-    labels = spark.range(600).selectExpr("id", "CASE WHEN id < 7 OR id >= 500 THEN 'rare' WHEN id > 9 THEN 'big' END label")
+    label = "CASE WHEN id < 7 OR id >= 500 THEN 'rare' WHEN id > 9 THEN 'big' END AS label"
+    labels = spark.range(600).selectExpr("id", label)
     assert dict(training_sample(texts, labels, 20).groupBy("label").count().collect()) == {"rare": 7, "big": 20}

@@ -47,7 +47,8 @@ def test_lines_go_only_where_enough_documents_of_one_host_have_them(spark):
 
 
 def test_a_large_host_needs_a_share_of_its_documents(spark):
-    docs = documents(spark, [(at, "common" if at < 30 else "rare" if at < 40 else None, None, "a") for at in range(100)])
+    texts = ["common"] * 30 + ["rare"] * 10 + [None] * 60
+    docs = documents(spark, [(at, text, None, "a") for at, text in enumerate(texts)])
     rows = rows_of(remove_frequent_lines(docs, LineLimits(max_documents=2, max_share=0.1)))
     assert {(row["text"], row["kept"]) for row in rows} == {("common", False), ("rare", True), (None, True)}
 

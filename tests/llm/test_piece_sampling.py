@@ -21,15 +21,16 @@ def library(piece_model) -> SentencePieceProcessor:
 
 def segmentations(library: SentencePieceProcessor, text: str) -> list[tuple[int, ...]]:
     heads = ((end, library.piece_to_id(text[:end])) for end in range(1, len(text) + 1))
-    found = [(head, *rest) for end, head in heads if head != library.unk_id() for rest in segmentations(library, text[end:])]
-    return found if text else [()]
+    known = ((end, head) for end, head in heads if head != library.unk_id())
+    return [(head, *rest) for end, head in known for rest in segmentations(library, text[end:])] if text else [()]
 
 
 @pytest.mark.parametrize(("text", "alpha"), [("there", 0.0), ("été, so", 0.1), ("nation", 0.5)])
 def test_segmentations_are_drawn_in_proportion_to_their_weight(vocabulary, library, text, alpha):
     paths, draws = segmentations(library, "▁" + text.replace(" ", "▁")), 40_000
     weights = np.exp([alpha * vocabulary.log_probabilities[list(path)].sum() for path in paths])
-    drawn = Counter(map(tuple, vocabulary.sample(pa.array([text] * draws), np.arange(draws) << 20, alpha).lists().to_pylist()))
+    sampled = vocabulary.sample(pa.array([text] * draws), np.arange(draws) << 20, alpha)
+    drawn = Counter(map(tuple, sampled.lists().to_pylist()))
     assert set(drawn) <= set(paths) and len(paths) > 10
     expected = draws * weights / weights.sum()
     assert (np.abs([drawn[path] for path in paths] - expected) < 5 * np.sqrt(expected) + 2).all()
@@ -57,7 +58,8 @@ def test_odd_rows_are_lossless_and_draws_depend_only_on_key_text_and_seed(spark,
     assert first == repeated != other_key and null is None and empty == []
 
     def drawn(seed):
-        return [row["piece_ids"] for row in rows_of(sample_pieces(documents(spark, rows[9::-1], 1), vocabulary, seed=seed))]
+        reordered = documents(spark, rows[9::-1], 1)
+        return [row["piece_ids"] for row in rows_of(sample_pieces(reordered, vocabulary, seed=seed))]
 
     assert drawn(0) == ids[9::-1] != drawn(1)
 

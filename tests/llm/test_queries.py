@@ -25,13 +25,17 @@ def write_tables(spark, folder, rows, labels=()) -> str:
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory) -> str:
     folder = write_tables(spark, tmp_path_factory.mktemp("empty"), [])
-    small_table(spark, [], "vec_id bigint, embedding array<float>, label int").write.parquet(f"{folder}/embeddings.parquet")
+    embeddings = small_table(spark, [], "vec_id bigint, embedding array<float>, label int")
+    embeddings.write.parquet(f"{folder}/embeddings.parquet")
     return folder
 
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.line_frequency_quality, plain_sql.LINE_FREQUENCY_QUALITY), (queries.repeated_passages, plain_sql.REPEATED_PASSAGES)],
+    [
+        (queries.line_frequency_quality, plain_sql.LINE_FREQUENCY_QUALITY),
+        (queries.repeated_passages, plain_sql.REPEATED_PASSAGES),
+    ],
     ids=["line frequency", "repeated passages"],
 )
 def test_a_query_matches_its_sql(spark, small_tables, query, statement):

@@ -15,7 +15,9 @@ def plain_scan(ids: list[int], separator: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens", "tail"), [("<u2", 7, [5] * 30), (">u4", 64, [2]), ("<u2", 1000, [5])])
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens", "tail"), [("<u2", 7, [5] * 30), (">u4", 64, [2]), ("<u2", 1000, [5])]
+)
 def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype, block_tokens, tail):
     # 512 has the separator's byte in its other half.
     ids = [2, 2, *np.random.default_rng(0).choice([2, 512, 0, 9, 77], 300).tolist(), *[8] * 200, 2, 2, *tail]

@@ -38,7 +38,9 @@ def test_a_tokenizer_that_rewrites_text_is_refused(tokenizer):
         ByteBpe(json.dumps(json.loads(tokenizer) | {"normalizer": {"type": "Lowercase"}}).encode())
 
 
-@pytest.mark.parametrize(("size", "alphabet"), [(1, [0]), (128, [0, 1]), (500, [0, 3, 255]), (777, [2, 9, 70_000, 65_536])])
+@pytest.mark.parametrize(
+    ("size", "alphabet"), [(1, [0]), (128, [0, 1]), (500, [0, 3, 255]), (777, [2, 9, 70_000, 65_536])]
+)
 def test_access_rank_and_select_agree_with_the_plain_sequence(size, alphabet):
     ids, file = np.random.default_rng(size).choice(alphabet, size), pa.BufferOutputStream()
     write_shard(file, np.array([7]), Ragged(ids, np.array([0, size])), page_bits=64)
@@ -63,7 +65,8 @@ def test_a_corpus_is_read_back_and_searched_across_shards(spark, tokenizer, tmp_
     shards = TokenShards(spark, folder)
     assert shards.manifest.count() > 3
     read = sorted(rows_of(shards.documents()), key=lambda row: row["start"])
-    assert [tuple(row.values()) for row in read] == [(r[0], at, len(ids), ids) for r, at, ids in zip(rows, starts, encoded)]
+    expected = [(row[0], at, len(ids), ids) for row, at, ids in zip(rows, starts, encoded)]
+    assert [tuple(row.values()) for row in read] == expected
 
     ends = [(at + len(ids) - 1, row[0], len(ids) - 1) for row, at, ids in zip(rows, starts, encoded)]
     assert sorted(map(tuple, shards.occurrences(2).collect())) == ends
