@@ -134,7 +134,8 @@ def _from_sensor_files(project: Project) -> tuple[DataFrame, DataFrame, DataFram
     download = SensorDownload.read(list_download(spark, settings.station_dir), settings.station_dir)
     lines = download.data_lines().selectExpr("*", f"{network.used_reading(settings.depth_range)} AS used")
     # A rejected line passes through the aggregate as a group of its own.
-    groups = materialise(network.sensor_day_totals(lines, by=["file_path", "longitude", "latitude", "used", "rejected"]))
+    by = "file_path", "longitude", "latitude", "used", "rejected"
+    groups = materialise(network.sensor_day_totals(lines, by))
     together(
         spark,
         lambda: project.publish("network/rejected_files", sensor_files.rejected_files(download.files)),

@@ -31,14 +31,16 @@ def evaluate_model(project: Project) -> DataFrame:
     Each site's days form one sequence, whatever their dates, and nothing is refitted. The daily estimates, their
     errors in percent over all observed days, and the errors of each site replace earlier ones. Returns the last.
     """
-    (scaler, model), keys, folder = trained_model(project), project.settings.keys, f"{project.settings.source}/evaluation"
-    days = stored_features(project).selectExpr("*", f"double(NULL) AS {LABEL}")
-    if lacking := [feature for feature in scaler.features if feature not in project.settings.variables]:
+    settings, (scaler, model) = project.settings, trained_model(project)
+    if lacking := [feature for feature in scaler.features if feature not in settings.variables]:
         raise ValueError(f"invalid settings: the model needs the variables {lacking}")
+    keys, folder = settings.keys, f"{settings.source}/evaluation"
+    days = stored_features(project).selectExpr("*", f"double(NULL) AS {LABEL}")
     estimates = estimate_rows(days, keys, scaler, model, calendar=None, carry=["swc"])
     estimates = estimates.selectExpr("* EXCEPT (prediction)", f"{fraction_to_percent('prediction')} AS predicted_swc")
     estimates, error = project.publish(f"{folder}/estimates", estimates), "predicted_swc - swc"
-    scores = named(total_days="count(*)", observed_days="count(swc)", mae=f"avg(abs({error}))", mse=f"avg(pow({error}, 2))")
+    counts = {"total_days": "count(*)", "observed_days": "count(swc)"}
+    scores = named(**counts, mae=f"avg(abs({error}))", mse=f"avg(pow({error}, 2))")
     by_site, _ = together(
         project.spark,
         lambda: project.publish(f"{folder}/site_errors", estimates.groupBy(*keys).agg(*scores)),

@@ -83,7 +83,7 @@ class Trial:
 
 
 def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int, shard_sites: int) -> DataFrame:
-    """Deal the sequences of ``sites`` sites into shards of about ``shard_sites``, and store them for all epochs to read."""
+    """Deal the sequences of ``sites`` sites into shards of about ``shard_sites``, stored for all epochs to read."""
     fold_no = "fold_no" if "fold_no" in sequences.columns else "0 AS fold_no"
     shards = sequences.repartition(max(1, ceil(sites / shard_sites)), *keys)
     ordered = shards.sortWithinPartitions(F.xxhash64(*keys), *keys)

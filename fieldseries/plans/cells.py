@@ -30,6 +30,8 @@ _SQUARE_SIDES = (0.125, 2.0, 32.0, inf)
 _SQUARE = ("side", "square_lon", "square_lat")
 _AXES = {"x": "lon", "y": "lat"}
 _IMAGE = ("image_id", "grid_id", "product", "time_ms", "obs_date", "factor")
+_SITE_CELL = ("site_key", "start_date", "end_date", *CELL)
+_BOX = {"low_x": "min(low_x)", "high_x": "max(high_x)", "low_y": "min(low_y)", "high_y": "max(high_y)"}
 _SERVES = """min_x <= high_x AND max_x >= low_x AND min_y <= high_y AND max_y >= low_y
     AND obs_date BETWEEN start_date AND end_date"""
 
@@ -51,17 +53,17 @@ class SiteCells:
     @cached_property
     def _extent(self) -> Row:
         """The bounds of all cells and images, and the sizes that decide how they are joined."""
-        pixels = "(high_x - low_x + 1) * (high_y - low_y + 1)"
-        month_bytes = f"{row_bytes(['site_key', 'start_date', 'end_date', *CELL])} * (datediff(end_date, start_date) div 28 + 2)"
-        cells = self.rows.groupBy(*CELL, "low_x", "high_x", "low_y", "high_y")
-        cells = cells.agg(*named(sites="count(*)", month_bytes=f"sum({month_bytes})"))
+        months = "(datediff(end_date, start_date) div 28 + 2)"
+        cells = self.rows.groupBy(*CELL, *_BOX).agg(
+            *named(sites="count(*)", month_bytes=f"sum({row_bytes(_SITE_CELL)} * {months})")
+        )
         images = self.images.selectExpr("image_id", "partner.image_id AS partner_id", f"{row_bytes(_IMAGE)} AS bytes")
         measures = {
-            **{f"{edge}_{axis}": f"{end}({edge}_{axis})" for edge, end in (("low", "min"), ("high", "max")) for axis in _AXES},
+            **_BOX,
             "low_id": "min(least(image_id, partner_id))",
             "high_id": "max(greatest(image_id, partner_id))",
             "most_sites": "max(sites)",
-            "pixel_bytes": f"sum({row_bytes(['x', 'y'])} * {pixels})",
+            "pixel_bytes": f"sum({row_bytes(['x', 'y'])} * (high_x - low_x + 1) * (high_y - low_y + 1))",
             "month_bytes": "sum(month_bytes)",
             "image_bytes": "sum(bytes)",
         }
@@ -76,7 +78,8 @@ class SiteCells:
         extent = self._extent
         pixels = self.archive.pixels.where(f"image_id BETWEEN {extent.low_id} AND {extent.high_id}")
         for axis in _AXES:
-            pixels = pixels.where(f"{axis} BETWEEN {extent[f'low_{axis}'] - reach} AND {extent[f'high_{axis}'] + reach}")
+            low, high = extent[f"low_{axis}"] - reach, extent[f"high_{axis}"] + reach
+            pixels = pixels.where(f"{axis} BETWEEN {low} AND {high}")
         if "tile" in pixels.columns:
             pixels = pixels.where(self._stored_parts(reach)).drop("tile", "obs_month")
 
@@ -97,7 +100,8 @@ class SiteCells:
     def _stored_parts(self, reach: int) -> str:
         """Holds for the months and tiles of a store that :meth:`surroundings` needs."""
         both = "explode(array_compact(array(struct(image_id, grid_id, time_ms), partner))) AS image"
-        sources = self.images.selectExpr("grid_id", both).selectExpr("grid_id", "image.grid_id AS kept_on", "image.time_ms")
+        sources = self.images.selectExpr("grid_id", both)
+        sources = sources.selectExpr("grid_id", "image.grid_id AS kept_on", "image.time_ms")
         months = sources.selectExpr(OBS_DATE).selectExpr(OBS_MONTH).selectExpr("unix_date(obs_month)").distinct()
         months = ", ".join(f"date_from_unix_date({month})" for (month,) in months.collect())
         tiles = self._patches(reach, STORED_TILE).distinct().join(sources.drop("time_ms").distinct(), "grid_id")
@@ -114,7 +118,7 @@ class SiteCells:
 
         With the month in the join key, a pixel meets only the sites that were running then.
         """
-        sites, key = self.rows.select("site_key", "start_date", "end_date", *CELL), [*CELL, "obs_month"]
+        sites, key = self.rows.select(*_SITE_CELL), [*CELL, "obs_month"]
         pixels = pixels.selectExpr("*", OBS_MONTH)
         if self._extent.most_sites > SITES_PER_SHARE:
             sites, pixels = _in_shares(sites, pixels)
@@ -136,10 +140,12 @@ def _in_shares(sites: DataFrame, pixels: DataFrame) -> tuple[DataFrame, DataFram
     """Deal the sites of each crowded cell into shares, and repeat that cell's pixels for every ``share``."""
     crowds = sites.groupBy(*CELL).agg(*named(shares=f"ceil(count(*) / {SITES_PER_SHARE})")).where("shares > 1")
     crowds, shares = broadcast_if_small(materialise(crowds)), "coalesce(shares, 1)"
-    return tuple(
-        rows.join(crowds, list(CELL), "left").selectExpr(*rows.columns, f"{share} AS share")
-        for rows, share in ((sites, f"pmod(xxhash64(site_key), {shares})"), (pixels, f"explode(sequence(0, {shares} - 1))"))
-    )
+
+    def with_share(rows: DataFrame, share: str) -> DataFrame:
+        return rows.join(crowds, list(CELL), "left").selectExpr(*rows.columns, f"{share} AS share")
+
+    own_share, every_share = f"pmod(xxhash64(site_key), {shares})", f"explode(sequence(0, {shares} - 1))"
+    return with_share(sites, own_share), with_share(pixels, every_share)
 
 
 def site_cells(
@@ -160,8 +166,7 @@ def site_cells(
 
     tiles = (F.expr(f"low_{axis} div {STORED_TILE}") for axis in _AXES)
     neighbourhoods = _site_squares(cells).groupBy(*_SQUARE, "grid_id", *tiles).agg(
-        *named(low_x="min(low_x)", high_x="max(high_x)", low_y="min(low_y)", high_y="max(high_y)"),
-        *named(start_date="min(start_date)", end_date="max(end_date)"),
+        *named(**_BOX, start_date="min(start_date)", end_date="max(end_date)")
     )
     serving = _meeting(_image_squares(images), neighbourhoods).select(*images.columns).distinct()
     return SiteCells(archive, cells, materialise(serving))

@@ -83,7 +83,8 @@ def answered_features(
     if not variables:
         return calendar(sites, keys)
     products, order = products_for(variables), [*TAKEN, "point"]
-    samples = convert_bands(typed_samples(answers, _PLACE).withColumnRenamed("site", "point"), [*_PLACE, *order], products)
+    typed = typed_samples(answers, _PLACE).withColumnRenamed("site", "point")
+    samples = convert_bands(typed, [*_PLACE, *order], products)
     firsts = _at_sites(first_per(samples, [*_PLACE, "product", "obs_date"], order), sites, keys)
     return over_periods(firsts, sites, keys, order, products, rules).select(*keys, "obs_date", *variables)
 

@@ -94,7 +94,12 @@ def merge_variables(
 
 
 def over_periods(
-    samples: DataFrame, sites: DataFrame, keys: Sequence[str], order: Sequence[str], products: Products, rules: RemoteRules
+    samples: DataFrame,
+    sites: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    products: Products,
+    rules: RemoteRules,
 ) -> DataFrame:
     """:func:`merge_variables` over each site's whole period, from those of its samples that the rules let count."""
     samples = samples.where(product_available())

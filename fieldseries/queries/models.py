@@ -15,7 +15,6 @@ from fieldseries.model.weights import load_latest, load_models
 from fieldseries.plans import panel
 from fieldseries.queries import scratch_project
 from fieldseries.queries.features import harmonise_and_compile
-from fieldseries.session import together
 from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import read_table
 
@@ -113,11 +112,8 @@ def transfer_model_to_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors in percent at each tower of the stored model, which was fitted to other sites and another source."""
     model_dir = scratch_folder(spark, "model")
     project = scratch_project(spark, data_dir, source="towers", model_dir=model_dir)
-    together(
-        spark,
-        lambda: save_model(spark, model_dir, panel.fit_scaler(_split_panel(spark, data_dir)), _stored_model(spark, data_dir)),
-        lambda: harmonise_and_compile(project),
-    )
+    save_model(spark, model_dir, panel.fit_scaler(_split_panel(spark, data_dir)), _stored_model(spark, data_dir))
+    harmonise_and_compile(project)
     return evaluate_model(project)
 
 

@@ -93,8 +93,10 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing. Ranges give each file few values, and cut through one that is too large for it."""
+        if not self.cluster_by:
+            return rows.hint("rebalance")
         layout = [*self.partition_by, *self.cluster_by]
-        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if self.cluster_by else rows.hint("rebalance")
+        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
 
     def _current(self) -> list[tuple[int, Commit]]:
         """The commits that are not superseded, oldest first, each after the first number that it stands for."""

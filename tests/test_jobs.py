@@ -170,7 +170,8 @@ def test_a_sensor_download_is_harmonised_for_the_chosen_sites(spark, tmp_path):
     assert tuples(harmonise(project)) == [(day(1), "N", "A", 25, None), (day(2), "N", "A", None, -1.5)]
     assert tuples(project.catalog.read()) == [("N", "A", 41.5, -5.25, day(1), day(2), 2)]
     assert tuples(project.published("network/rejected_lines"), "line_no", "reason") == [(4, "field_count")]
-    assert tuples(project.published("network/rejected_files"), "status", "data_lines") == [("bad_header", 1), ("ignored", None)]
+    rejected = tuples(project.published("network/rejected_files"), "status", "data_lines")
+    assert rejected == [("bad_header", 1), ("ignored", None)]
 
 
 def test_a_sensor_download_is_stored_once_and_harmonised_from_the_store(spark, tmp_path):
@@ -183,7 +184,8 @@ def test_a_sensor_download_is_stored_once_and_harmonised_from_the_store(spark, t
 
     corrected = {"N/B/N_N_B_sm_0.000000_0.050000_Probe.stm": sensor_header("B") + "2019/01/03 00:00\t0.125 G\n"}
     store.load(write_files(tmp_path / "download", corrected))
-    assert tuples(harmonise(project), "site", "obs_date", "swc") == [("A", day(1), 25), ("A", day(2), None), ("B", day(3), 12.5)]
+    days = tuples(harmonise(project), "site", "obs_date", "swc")
+    assert days == [("A", day(1), 25), ("A", day(2), None), ("B", day(3), 12.5)]
 
 
 def test_malformed_csv_rows_are_set_aside_with_reasons(spark, tmp_path):
@@ -251,7 +253,8 @@ def test_a_saved_model_is_evaluated_on_a_written_feature_table(spark, tmp_path,
         scores = (errors.abs().mean(), (errors**2).mean()) if len(errors) else (None, None)
         expected.append(pytest.approx((site_id, len(days), len(errors), *scores)))
     assert tuples(JOBS["evaluate"](project).drop("site")) == expected
-    assert project.published("towers/evaluation/errors").first().total_days == project.published("towers/evaluation/estimates").count()
+    overall, estimates = (project.published(f"towers/evaluation/{name}") for name in ("errors", "estimates"))
+    assert overall.first().total_days == estimates.count()
 
 
 def test_a_restarted_run_repeats_only_the_stages_that_a_change_affects(spark, tmp_path, tiny_tables):
@@ -303,7 +306,8 @@ def test_training_on_a_panel_file_writes_all_that_is_needed_to_use_the_model(spa
     assert history[-1] == pytest.approx((QUICK.epochs, errors["validation"]))
     assert tuples(project.published("panel/rejected_sites"), "site", "reason") == [("s99", "unknown_site")]
     assert trained_model(project)[0].features == FEATURES
-    assert_same_rows(JOBS["predict"](project).join(estimates, ["site", "obs_date"], "left_semi"), estimates.select("site", "obs_date", "split", "prediction"))
+    predicted = JOBS["predict"](project).join(estimates, ["site", "obs_date"], "left_semi")
+    assert_same_rows(predicted, estimates.select(predicted.columns))
 
 
 def test_sensor_files_are_loaded_once_and_unchanged(spark, tmp_path):
@@ -357,18 +361,17 @@ def test_a_delivery_recomputes_only_the_stations_that_it_can_affect_despite_a_st
         ([scene(1, "reflectance"), scene(2, "radar")], [pixel(1, b4=2000.0, b8=6000.0), pixel(2, x=9, vv=-7.0)]),
         ([scene(3, "cloud_probability")], []),
     )
-    first, late = (
-        changed(project, scene_dir=f"{tmp_path}/store", delivery_dir=write(tmp_path / str(at), grids=[GRID], scenes=scenes, pixels=pixels))
-        for at, (scenes, pixels) in enumerate(deliveries)
-    )
+    folders = [write(tmp_path / str(at), grids=[GRID], scenes=s, pixels=p) for at, (s, p) in enumerate(deliveries)]
+    first, late = (changed(project, scene_dir=f"{tmp_path}/store", delivery_dir=folder) for folder in folders)
     harmonise(first)
-    assert tuples(JOBS["refresh"](first), "site", "vv", "ndvi") == [*[("A", None, None)] * 2, ("B", None, None), ("B", -7, None)]
+    at_b = [("B", None, None), ("B", -7, None)]
+    assert tuples(JOBS["refresh"](first), "site", "vv", "ndvi") == [("A", None, None)] * 2 + at_b
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
         broken.delattr(features, "compile_features")
         JOBS["refresh"](late)
     for delivery in late, late, first:
         refreshed = JOBS["refresh"](delivery)
-    assert tuples(refreshed, "site", "vv", "ndvi") == [*[("A", None, 0.5)] * 2, ("B", None, None), ("B", -7, None)]
+    assert tuples(refreshed, "site", "vv", "ndvi") == [("A", None, 0.5)] * 2 + at_b
     _, merged = refreshed_features(late).folders()
     assert tuples(spark.read.parquet(merged), "site") == [("A",)] * 2
 

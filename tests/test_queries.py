@@ -102,9 +102,12 @@ PLANS = {
 def explaining_steps(spark, monkeypatch):
     """Print the plan of all that is written or checkpointed, since a query's own may merely read that back."""
     frame = type(spark.range(0))
-    checkpoint, write = frame.checkpoint, Table._write
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
-    monkeypatch.setattr(Table, "_write", lambda table, rows, *more, **named: rows.explain() or write(table, rows, *more, **named))
+
+    def explaining(step, position: int):
+        return lambda *given, **options: given[position].explain() or step(*given, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", explaining(frame.checkpoint, 0))
+    monkeypatch.setattr(Table, "_write", explaining(Table._write, 1))
 
 
 @pytest.mark.usefixtures("explaining_steps")

@@ -65,8 +65,8 @@ def test_a_coarse_sample_weighs_pixels_by_area_and_leaves_out_masked_ones(spark)
 
 
 def test_stations_take_the_answers_for_their_coordinates(spark):
-    answers = [answer(1, "radar", site="b", vv="-2"), answer(1, "radar", site="a", vv="-1"), answer(9, "radar", vv="-9")]
-    answers = table(spark, "point_samples", answers)
+    rows = [answer(1, "radar", site="b", vv="-2"), answer(1, "radar", site="a", vv="-1"), answer(9, "radar", vv="-9")]
+    answers = table(spark, "point_samples", rows)
     here = {"longitude": 0.0, "latitude": 0.0}
     sites = stations(spark, station("A", last=2, **here), station("B", first=3, last=3, **here), station("C", last=1))
     series = points.answered_features(sites, STATION, answers, ["vv"])

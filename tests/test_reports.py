@@ -12,16 +12,17 @@ from tests.test_towers import download
 
 
 def test_blocks_round_down_and_average_their_distinct_finite_pixels(spark):
-    pixels = [*[pixel(1, -1, b4=1.0, scl=6)] * 2, pixel(1, -5, b4=3.0), pixel(1, -2, b4=nan), pixel(1, 0, b4=9.0), pixel(2)]
+    pixels = [pixel(1, -1, b4=1.0, scl=6)] * 2 + [pixel(1, -5, b4=3.0), pixel(1, -2, b4=nan)]
+    pixels += [pixel(1, 0, b4=9.0), pixel(2)]
     blocks = rasters.rescale_reflectance(archive(spark, [scene(1, "reflectance"), scene(2, "radar")], pixels))
     assert tuples(blocks, "block_x", "cells", "b4", "water") == [(-1, 3, 2, True), (0, 1, 9, False)]
 
 
 def test_a_monthly_composite_takes_the_median_of_clear_looks(spark):
     images, pixels = [], []
-    for number, b8, probability in (1, 2e3, 0.0), (2, 6e3, 0.0), (3, 14e3, 0.0), (4, 3e4, 0.0), (5, 9e9, 99.0), (32, 3e3, 0.0):
+    for number, b8 in (1, 2e3), (2, 6e3), (3, 14e3), (4, 3e4), (5, 9e9), (32, 3e3):
         images += [scene(number, "reflectance", number), scene(-number, "cloud_probability", number)]
-        pixels += [pixel(number, b4=2e3, b8=b8, scl=4), pixel(-number, probability=probability)]
+        pixels += [pixel(number, b4=2e3, b8=b8, scl=4), pixel(-number, probability=99.0 if number == 5 else 0.0)]
     composite = rasters.monthly_composite(archive(spark, images, pixels))
     assert tuples(composite, "month_start", "looks", "ndvi_median", "ndvi_max", "ndwi_median") == [
         (date(2019, 1, 1), 4, (0.5 + 0.75) / 2, 0.875, None),

@@ -79,9 +79,11 @@ def test_a_hot_cell_is_split_when_the_sites_are_too_many_to_broadcast(spark, pla
 
 
 def test_a_cell_shared_by_many_sites_hands_its_values_out_in_several_tasks(spark):
-    sites = table(spark, "stations", [*(station(str(at)) for at in range(10 * cells.SITES_PER_SHARE)), station("B", x=1)])
+    crowd = [station(str(at)) for at in range(10 * cells.SITES_PER_SHARE)]
+    sites = table(spark, "stations", [*crowd, station("B", x=1)])
     weather = building.archive(spark, [scene(1, "reanalysis")], [pixel(1), pixel(1, x=1)])
-    samples = sampling.sample_at_sites(sites, ["site"], weather).selectExpr("site", "spark_partition_id() AS task").toPandas()
+    samples = sampling.sample_at_sites(sites, ["site"], weather)
+    samples = samples.selectExpr("site", "spark_partition_id() AS task").toPandas()
     assert samples.site.is_unique and len(samples) == 10 * cells.SITES_PER_SHARE + 1
     assert samples.task.value_counts().max() < len(samples) / 2
 

@@ -117,7 +117,8 @@ def test_lines_are_numbered_across_the_splits_of_files_of_any_name(spark, tmp_pa
     text = TextFiles.read(list_download(spark, folder), folder, split_bytes=split_bytes)
     lines = {path: content.lstrip("\ufeff").splitlines() for path, content in sorted(contents.items())}
     assert tuples(text.files) == [(path, next(iter(own), None), len(own[1:])) for path, own in lines.items()]
-    assert tuples(text.lines_of(text.files)) == [(path, *line) for path, own in lines.items() for line in enumerate(own, 1)]
+    numbered = [(path, *line) for path, own in lines.items() for line in enumerate(own, start=1)]
+    assert tuples(text.lines_of(text.files)) == numbered
 
 
 def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_path):
