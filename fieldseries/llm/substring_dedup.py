@@ -64,7 +64,9 @@ def _repeated_runs(documents: DataFrame, width: int, minimiser_words: int, surve
         for portion in in_portions(batches, "text"):
             yield cut_runs(portion, width, minimiser_words, codebook, hot_buckets)
 
-    bucketed = documents.mapInArrow(cut, f"{RUNS}, bucket int").repartition("bucket").sortWithinPartitions("bucket")
+    # What a task sends depends on which documents share a portion, so a retry must see them in the same order.
+    sent = documents.sortWithinPartitions("id", "version").mapInArrow(cut, f"{RUNS}, bucket int")
+    bucketed = sent.repartition("bucket").sortWithinPartitions("bucket")
     found = materialise(bucketed.mapInArrow(lambda batches: find_repeats(batches, width), RUNS), release_shuffles=True)
     repeats = found.where("packed IS NULL").drop("packed")
     return repeats.unionByName(_later_copies(found.where("packed IS NOT NULL"))) if len(hot_buckets) else repeats
