@@ -4,8 +4,8 @@ Group names are common in abuse, so a plain classifier learns to flag neutral me
 labelled sentence with such a name is paired with rewritings that name other groups, and differences between their
 scores are penalised (counterfactual logit pairing; Garg et al., 2019).
 
-The model is a logistic regression on the presence of words and parts of words. No weight is negative, so no amount
-of harmless text can hide an insult.
+The model is a logistic regression on the logarithmic counts of words and of their beginnings, which stand in for
+stems. No weight is negative, so no amount of harmless text can hide an insult.
 """
 
 from collections.abc import Sequence
@@ -18,19 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.llm.arrays import Ragged, bounds_of, list_sizes, numbered, owners, sorted_distinct, spans
+from fieldseries.llm.arrays import list_sizes, owners
 from fieldseries.llm.frames import by_portion, column, derive, in_portions, text_of
-from fieldseries.llm.hashing import xxh64
 from fieldseries.llm.identity_terms import IDENTITY_TERMS, TermSwapper
 from fieldseries.llm.paired_logistic import SparseRows, fit_paired_logistic, sigmoid
 from fieldseries.llm.samples import training_sample
-from fieldseries.llm.words import Words
+from fieldseries.llm.word_vectors import VECTOR, WordVectors
 
 THRESHOLD = 0.5
 
-_GRAM_BYTES = (4, 5)
-# Punctuation outside ASCII that is written against a word.
-_CLINGING = "“”„‘’«»¿¡…–—"
 _PAIRS_PER_BATCH = 256
 
 
@@ -39,16 +35,18 @@ class ToxicityRecipe:
     """How to train. The first three fields bound what is learned from, and with that the memory that fitting takes.
 
     A feature is a candidate if toxic documents have it at least ``min_lift`` times as often as clean ones.
-    ``pairing`` weighs the counterfactual penalty, and 0 turns it off.
+    ``toxic_weight`` is how many false alarms a miss is worth. ``pairing`` weighs the counterfactual penalty, and 0
+    turns it off.
     """
 
     documents_per_class: int = 20_000
     max_features: int = 4096
     max_distinct_pairs: int = 100_000
     min_lift: float = 3.0
+    toxic_weight: float = 2.5
     pairing: float = 1.0
-    l1: float = 0.3
-    l2: float = 0.1
+    l1: float = 1.0
+    l2: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -71,8 +69,8 @@ class ToxicityModel:
         return docs.where(by_portion(self._scores, "double")(text_of(text_col)) < THRESHOLD)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        present, _ = _present_features(texts, self.features)
-        evidence = np.bincount(owners(present.sizes), self.weights[present.values], len(texts))
+        found = WordVectors.of(texts, self.features)
+        evidence = np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
         return pa.array(sigmoid(evidence + self.bias))
 
 
@@ -99,11 +97,12 @@ def fit_toxicity_model(
 
     def describe(batches):
         for portion in in_portions(batches, "text"):
-            present, _ = _present_features(portion["text"], features)
-            yield pa.record_batch({"columns": present.lists(), "label": portion["label"]})
+            yield WordVectors.of(portion["text"], features).as_rows(len(portion)).append_column("label", portion["label"])
 
-    examples = sample.mapInArrow(describe, "columns array<int>, label int").groupBy("columns", "label").count()
-    examples, gaps = examples.toArrow(), _counterfactual_gaps(sample, features, recipe)
+    examples = sample.mapInArrow(describe, f"{VECTOR}, label int").groupBy("columns", "values", "label").count()
+    weight = F.when(F.col("label") == 1, recipe.toxic_weight).otherwise(1.0)
+    examples = examples.withColumn("count", weight * F.col("count")).toArrow()
+    gaps = _counterfactual_gaps(sample, features, recipe)
     weights, bias = fit_paired_logistic(
         _sparse(examples),
         examples["label"].to_numpy(),
@@ -121,10 +120,10 @@ def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
 
     def count(batches):
         for portion in in_portions(batches, "text"):
-            present, features = _present_features(portion["text"])
-            toxic = np.repeat(portion["label"].to_numpy() == 1, present.sizes)
-            counts = (np.bincount(present.values[among], minlength=len(features)) for among in (toxic, ~toxic))
-            yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
+            found = WordVectors.of(portion["text"])
+            toxic = portion["label"].to_numpy()[found.rows] == 1
+            counts = (np.bincount(found.columns[among], minlength=len(found.features)) for among in (toxic, ~toxic))
+            yield pa.record_batch([found.features, *counts], ["feature", "toxic", "clean"])
 
     [(n_toxic, n_clean)] = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
     if not n_toxic or not n_clean:
@@ -139,61 +138,21 @@ def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
 
 
 def _counterfactual_gaps(sample: DataFrame, features: pa.Array, recipe: ToxicityRecipe) -> pa.Table:
-    """The commonest ways in which a swap changes a sentence's features: ``i`` for one lost, ``~i`` for one gained."""
+    """The commonest ways in which a swap changes a sentence's feature vector, with their counts."""
     swapper = TermSwapper(recipe.identity_terms)
 
     def swap(batches):
         for portion in in_portions(batches, "text"):
             for pairs in batched(swapper.pairs(portion["text"]), _PAIRS_PER_BATCH):
-                before, after = (_present_features(pa.array(side), features)[0].lists() for side in zip(*pairs))
-                yield pa.record_batch({"before": before, "after": after})
+                before, after = (WordVectors.of(pa.array(side), features) for side in zip(*pairs))
+                yield before.minus(after).as_rows(len(pairs))
 
-    change = "concat(array_except(before, after), transform(array_except(after, before), i -> ~i)) AS columns"
-    gaps = sample.mapInArrow(swap, "before array<int>, after array<int>").where("before != after").selectExpr(change)
-    commonest = gaps.groupBy("columns").count().orderBy(F.desc("count"), "columns")
+    gaps = sample.mapInArrow(swap, VECTOR).where("size(columns) > 0")
+    commonest = gaps.groupBy("columns", "values").count().orderBy(F.desc("count"), "columns", "values")
     return commonest.limit(recipe.max_distinct_pairs).toArrow()
 
 
 def _sparse(rows: pa.Table) -> SparseRows:
-    lists = rows["columns"].combine_chunks()
-    signed = lists.flatten().to_numpy()
-    columns, values = np.where(signed < 0, ~signed, signed).astype(np.int64), np.where(signed < 0, -1.0, 1.0)
-    return SparseRows(owners(list_sizes(lists)), columns, values, rows["count"].to_numpy())
-
-
-def _in_word(data: np.ndarray) -> np.ndarray:
-    return (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
-
-
-def _present_features(texts: pa.Array, features: pa.Array | None = None) -> tuple[Ragged, pa.Array]:
-    """For each text, the ascending indexes of the ``features`` that it has. By default, all that occur are used."""
-    words = Words.of(texts, _in_word)
-    word_ids, vocabulary = numbered(words.binaries())
-    source, found = _word_features(vocabulary)
-    if features is None:
-        columns, features = numbered(found)
-    else:
-        columns = pc.fill_null(pc.index_in(found, features), -1).to_numpy()
-        source, columns = source[columns >= 0], columns[columns >= 0]
-    per_word = np.bincount(source, minlength=len(vocabulary))
-    by_word = Ragged(columns[np.argsort(source, kind="stable")], bounds_of(per_word))
-
-    telling = (by_word.sizes > 0)[word_ids]
-    uses = sorted_distinct(words.texts()[telling] << 32 | word_ids[telling])
-    used = by_word.take(uses & 0xFFFFFFFF)
-    present = sorted_distinct(np.repeat(uses >> 32 << 32, used.sizes) | used.values)
-    bounds = np.searchsorted(present, np.arange(len(texts) + 1) << 32)
-    return Ragged((present & 0xFFFFFFFF).astype(np.int32), bounds), features
-
-
-def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's index and a feature: the word's hash, and each short run of its bytes and its two ends."""
-    plain = pc.utf8_lower(pc.utf8_trim(vocabulary.view(pa.string()), _CLINGING))
-    words = Ragged.of_bytes(pc.binary_join_element_wise(" ", plain, " ", ""))
-    eight_bytes = np.ndarray(len(words.values), "<i8", np.append(words.values, np.zeros(8, np.uint8)), strides=1)
-    sources, found = [np.arange(len(plain))], [xxh64(words.values, words.bounds[:-1], words.sizes).view(np.int64)]
-    for size in _GRAM_BYTES:
-        counts = np.maximum(words.sizes - size + 1, 0)
-        sources.append(owners(counts))
-        found.append(eight_bytes[spans(words.bounds[:-1], counts)] & (256**size - 1))
-    return np.concatenate(sources), np.concatenate(found)
+    columns, values = (rows[name].combine_chunks() for name in ("columns", "values"))
+    entries = (lists.flatten().to_numpy() for lists in (columns, values))
+    return SparseRows(owners(list_sizes(columns)), *entries, rows["count"].to_numpy())
