@@ -47,7 +47,7 @@ def remove_frequent_lines(
     hashed = materialise(hashed)
     lines = hashed.select("key", "host", F.inline("lines"))
     losses = (
-        lines.join(_frequent_lines(hashed, limits), ["host", "line"], "left_semi")
+        lines.join(splittable(_frequent_lines(hashed, limits)), ["host", "line"], "left_semi")
         .groupBy("key", "all_words")
         .agg(F.sort_array(F.collect_set(F.struct("line_no", "words"))).alias("lost"))
         .selectExpr("key", "all_words", "lost.line_no AS lines", "aggregate(lost.words, 0L, (a, b) -> a + b) AS words")

@@ -5,6 +5,7 @@ from collections import Counter
 from fieldseries.llm.line_frequency import LineLimits, remove_frequent_lines
 from fieldseries.llm.text_statistics import STATISTICS, with_text_statistics
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of, words_of
+from tests.test_scale import AS_IF_LARGE, configured
 
 LIMITS = LineLimits(max_documents=2, max_share=0.0, min_words=5, min_share=0.5)
 
@@ -57,3 +58,12 @@ def test_texts_are_not_shuffled_for_the_verdicts_alone(spark, tiny_tables):
     verdicts = remove_frequent_lines(spark.read.parquet(f"{tiny_tables}/documents.parquet")).select("doc_id", "kept")
     join = verdicts._jdf.queryExecution().optimizedPlan().child()
     assert join.nodeName() == "Join" and "text" not in list(join.schema().fieldNames())
+
+
+def test_a_line_that_every_document_has_is_split_over_tasks(spark):
+    text = r"concat('all rights reserved\n', translate(id, '0123456789', 'abcdefghij')) AS text"
+    docs = spark.range(20_000, numPartitions=8).selectExpr("id AS doc_id", text, "'host' AS source")
+    with configured(spark, AS_IF_LARGE):
+        losses = remove_frequent_lines(docs).select("n_removed_words")
+        assert set(losses.toArrow()[0].to_pylist()) == {3}
+        assert "skew=true" in losses._jdf.queryExecution().executedPlan().toString()
