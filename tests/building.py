@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldseries.plans.scenes import SceneArchive
+from fieldseries.plans.towers import TowerDownload
 from fieldseries.schemas import TABLES
+from fieldseries.sources.lines import TextFiles
 from fieldseries.sources.tables import small_table
 
 FIRST_DAY = date(2019, 1, 1)
@@ -110,6 +112,18 @@ def tower_attributes(site_id: str, name: str | None = "Tower", latitude: str = "
     ]
 
 
+def download(spark, contents: dict[str, str]) -> TowerDownload:
+    """Tower files with these contents. Tower A has all its attributes, and B has an unreadable one."""
+    lines = [
+        {"file_path": path, "line_no": line_no, "line_text": line}
+        for path, text in contents.items()
+        for line_no, line in enumerate(text.split("\n"), start=1)
+    ]
+    attributes = tower_attributes("A") + tower_attributes("B", latitude="47,1")
+    text = TextFiles.of_lines(table(spark, "tower_lines", lines))
+    return TowerDownload(text, table(spark, "site_attributes", attributes))
+
+
 def write_files(folder: Path, contents: Mapping[str, str]) -> str:
     """Write text files at relative paths, and return the folder."""
     for name, text in contents.items():

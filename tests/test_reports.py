@@ -7,8 +7,7 @@ import pytest
 
 from fieldseries.plans import features, points, rasters, sensors
 from fieldseries.sources.tables import small_table
-from tests.building import answer, archive, day, pixel, reading, scene, table, tuples
-from tests.test_towers import download
+from tests.building import answer, archive, day, download, pixel, reading, scene, table, tuples
 
 
 def test_blocks_round_down_and_average_their_distinct_finite_pixels(spark):

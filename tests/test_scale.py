@@ -1,7 +1,6 @@
 """Properties that only matter on a cluster: hot keys, pruning, shuffle counts and spilling."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -15,25 +14,7 @@ from fieldseries.sources.tables import read_table
 from tests import building
 from tests.building import GRID, pixel, scene, station, table
 from tests.comparing import assert_same_rows, run_sql
-
-# No broadcasts, and partitions count as hot from a few kilobytes.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from tests.sessions import AS_IF_LARGE, configured
 
 
 @pytest.fixture

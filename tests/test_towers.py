@@ -3,25 +3,13 @@
 import pytest
 
 from fieldseries.plans import towers
-from fieldseries.plans.towers import TowerDownload
 from fieldseries.sources.lines import TextFiles, list_download
 from fieldseries.sources.tower_files import read_site_attributes
-from tests.building import by_date, day, table, tower_attributes, tuples, write_files
+from tests.building import by_date, day, download, table, tower_attributes, tuples, write_files
 
 FILE = "a/T_A_METEO_01.csv"
 
 
-def download(spark, contents: dict[str, str]) -> TowerDownload:
-    lines = [
-        {"file_path": path, "line_no": line_no, "line_text": line}
-        for path, text in contents.items()
-        for line_no, line in enumerate(text.split("\n"), start=1)
-    ]
-    attributes = tower_attributes("A") + tower_attributes("B", latitude="47,1")
-    text = TextFiles.of_lines(table(spark, "tower_lines", lines))
-    return TowerDownload(text, table(spark, "site_attributes", attributes))
-
-
 def days(spark, text: str, **switches):
     return towers.tower_days(download(spark, {FILE: text}).readings(), **switches)
 
