@@ -45,8 +45,8 @@ def remove_repeated_passages(
     documents = docs.select(key.id.alias("id"), key.version.alias("version"), text.alias("text"))
     repeats = _repeated_runs(documents, window, min(minimiser_words, window), survey_fraction)
     span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
-    spans = repeats.groupBy(F.struct("id", "version").alias("key")).agg(F.collect_list(span).alias("spans"))
-    marked = look_up(docs, key, spans, lambda found: {"removed_spans": found.spans})
+    spans = repeats.groupBy(F.struct("id", "version").alias("key")).agg(F.collect_set(span).alias("spans"))
+    marked = look_up(docs, key, splittable(spans), lambda found: {"removed_spans": found.spans})
 
     def outputs(cut: Column) -> dict[str, Column]:
         counts = fields("n_words", "n_removed", "removed_spans")(cut)
