@@ -1,20 +1,20 @@
 """Encoding batches of texts with a byte-level tokenizer of the ``tokenizers`` library, each distinct word once."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fieldseries.llm.arrays import Ragged, bounds_of, numbered
-from fieldseries.llm.words import SPACE
+from fieldseries.llm.words import NEWLINE, SPACE
 
 # Remembered words are looked up once per portion, so encoding takes larger portions than other steps.
 ENCODING_PORTION_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 8 << 20
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 256
 # Every white-space character of Unicode starts with one of these bytes in UTF-8.
 _WHITE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -22,9 +22,9 @@ _WHITE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 class ByteBpe:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, at a fraction of the cost.
 
-    The byte-level pre-tokenizer always cuts before a space that is followed by a visible character, so the
-    stretches between such cuts can be encoded on their own. An instance serves one task, and remembers the first
-    few megabytes of the stretches that it meets.
+    The byte-level pre-tokenizer always cuts before a space or line break that is followed by a visible character,
+    and between a letter and punctuation, so the stretches between such cuts can be encoded on their own. An
+    instance serves one task, and remembers the first few megabytes of the stretches that it meets.
     """
 
     def __init__(self, definition: bytes, special_as_text: bool = False):
@@ -46,6 +46,9 @@ class ByteBpe:
         self._token_bytes[list(widths)] = list(widths.values())
         self._visible = np.ones(256, bool)
         self._visible[[*_WHITE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+        marks = set(string.punctuation).difference(*(token["content"] for token in added))
+        self._mark = np.isin(range(256), list(map(ord, marks)))
+        self._letter = np.isin(range(256), list(map(ord, string.ascii_letters)))
         self._known, self._known_ids = pa.array([], pa.binary()), Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -53,9 +56,10 @@ class ByteBpe:
         data, text_bounds = Ragged.of_bytes(texts)
         is_text_start = np.zeros(len(data) + 1, bool)
         is_text_start[text_bounds] = True
-        spaces = np.flatnonzero(data[:-1] == SPACE)
+        places = np.flatnonzero(data[:-1] < ord("A"))
         is_cut = is_text_start.copy()
-        is_cut[spaces[self._visible[data[spaces + 1]] & ~is_text_start[spaces + 1]]] = True
+        is_cut[places[self._opens_word(data, places) & ~is_text_start[places + 1]]] = True
+        is_cut[places[self._mark[data[places]] & self._letter[data[places - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
         stretches = Ragged(data, cuts).binaries()
@@ -72,12 +76,16 @@ class ByteBpe:
         bounds = ids.bounds[np.searchsorted(cuts, text_bounds)]
         return Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
+    def _opens_word(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        before = data[places]
+        return ((before == SPACE) | (before == NEWLINE)) & self._visible[data[places + 1]]
+
     def _encode_each(self, stretches: pa.Array) -> Ragged:
         """Hand the library many stretches as one string, and part their ids again by the bytes that they spell."""
         data, bounds = Ragged.of_bytes(stretches)
         long = np.flatnonzero(np.diff(bounds) > 1)
         follows = np.zeros(len(bounds), bool)
-        follows[long] = (data[bounds[long]] == SPACE) & self._visible[data[bounds[long] + 1]]
+        follows[long] = self._opens_word(data, bounds[long])
         follows[::_WORDS_PER_CALL] = False
         ids = []
         for joined in Ragged(data, bounds[~follows]).binaries().view(pa.string()).to_pylist():

@@ -16,7 +16,7 @@ from fieldseries.llm.token_shards import TokenShards
 from fieldseries.llm.wavelet_matrix import WaveletMatrix, write_shard
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, documents, prose, rows_of
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　<.a7é漢", "  ", " ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85  　<.a7é漢", "  ", " ", "\n\n", "'", "'s", ",", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("special_as_text", [False, True])
