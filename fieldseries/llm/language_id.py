@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldseries.llm.arrays import Ragged, bounds_of, owners, sorted_distinct, structs
 from fieldseries.llm.frames import by_portion, column, derive, fields, in_portions, text_of
-from fieldseries.llm.samples import training_sample
+from fieldseries.llm.samples import lowest_draws, training_sample
 
 UNDETERMINED = "und"
 
@@ -138,15 +138,13 @@ def fit_language_model(
     labels = labelled.select(ids, column(label_col).cast("string").alias("label"))
     sample = training_sample(labelled.select(ids, text_of(text_col).alias("text")), labels, documents_per_language)
     sample = sample.where(F.col("text").rlike(r"\p{L}")).coalesce(_TRAINING_TASKS)
-    ranks = dict(sample.groupBy("label").agg(F.sort_array(F.collect_list("rank"))).collect())
-    if not ranks:
+    languages = tuple(sorted(label for (label,) in sample.select("label").distinct().collect()))
+    if not languages:
         return LanguageModel(())
 
-    languages, quota = tuple(sorted(ranks)), ceil(landmarks / len(ranks))
-    last_rank = F.create_map(*(F.lit(value) for label in languages for value in (label, ranks[label][:quota][-1])))
-    chosen = sample.where(F.col("rank") <= last_rank[F.col("label")])
-    openings = sorted(chosen.select("label", "rank", F.left("text", F.lit(_LANDMARK_CHARS))).collect())
-    openings = pa.array([text for _, _, text in openings])
+    chosen = lowest_draws(sample, ceil(landmarks / len(languages)))
+    openings = sorted(chosen.select("draw", F.left("text", F.lit(_LANDMARK_CHARS))).collect())
+    openings = pa.array([text for _, text in openings])
     basis = Landmarks(openings, max_ngram)
 
     gram, moments = np.hsplit(_normal_equations(sample, basis, languages, len(openings)), [len(openings)])

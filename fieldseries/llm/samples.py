@@ -1,7 +1,7 @@
 """Reproducible samples of bounded size, for fitting classifiers and indexes."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.operators.placement import materialise
@@ -22,19 +22,32 @@ def collect_sample(rows: DataFrame, key: str, size: int, total: int) -> pa.Table
 def training_sample(texts: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Join texts ``id, text`` to labels ``id, label``, keeping at most ``per_class`` documents of each label.
 
-    The result is materialised as ``id, label, rank, text``, where ``rank`` counts from 1 within a label. Only ids
-    are shuffled to choose it. Null ids and labels are left out, and an id that has several labels or texts counts
-    once, with the greatest.
+    The result is materialised as ``id, label, draw, text``; it holds each label's lowest draws. Only ids are
+    shuffled to choose it. Null ids and labels are left out, and an id that has several labels or texts counts once,
+    with the greatest.
     """
     known = labels.dropna().join(texts, "id", "left_semi").groupBy("id").agg(F.max("label").alias("label"))
-    known = materialise(known)
-    sizes = known.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
+    known = materialise(known.withColumn("draw", uniform("id")))
+    chosen = texts.join(F.broadcast(lowest_draws(known, per_class)), "id").groupBy("id", "label", "draw")
+    return materialise(chosen.agg(F.max("text").alias("text")), release_shuffles=True)
+
+
+def lowest_draws(rows: DataFrame, per_class: int) -> DataFrame:
+    """At most ``per_class`` rows of each ``label``, those with the lowest ``draw``. The rows are read three times.
+
+    Draws are spread evenly, so a class's size tells how low they must be. Only about twice the wanted number are
+    fetched to find the exact limit, and no class ever meets in one task.
+    """
+    extents = rows.groupBy("label").agg(F.count("*"), F.max("draw")).limit(MAX_CLASSES + 1).collect()
+    if len(extents) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} classes")
-    if sizes:
-        size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("label")]
-        known = known.where(uniform("id") * size < 2 * per_class + 50)
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(uniform("id"), "id"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= per_class)
-    joined = texts.join(F.broadcast(chosen), "id")
-    return materialise(joined.groupBy("id", "label", "rank").agg(F.max("text").alias("text")), release_shuffles=True)
+    if all(size <= per_class for _, size, _ in extents):
+        return rows
+
+    def up_to(limits: dict) -> DataFrame:
+        by_label = F.create_map(*(F.lit(value) for entry in limits.items() for value in entry))
+        return rows.where(F.col("draw") <= by_label[F.col("label")])
+
+    likely = up_to({label: top * (2 * per_class + 50) / size for label, size, top in extents})
+    draws = likely.select("label", "draw").toArrow().to_pandas().groupby("label").draw
+    return up_to({label: own.nsmallest(per_class).max() for label, own in draws})
