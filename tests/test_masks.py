@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -92,7 +93,7 @@ def test_pruning_to_the_surroundings_of_cells_leaves_their_mask_alone(spark):
     cells, rules = cloudy_landscape(seed=3), MaskRules(shadow_distance_m=300)
     wanted = [(x, x // 7) for x in range(-70, 71)]
     sites, image = table(spark, "stations", [station(str(x), x, y) for x, y in wanted]), optical(spark, cells, 170.0)
-    near = site_cells(sites, ["site"], image).narrow(image, rules.reach)
+    near = replace(image, pixels=site_cells(sites, ["site"], image).surroundings(rules.reach))
     found = tuples(masks.cloud_mask(near, rules, bands=()))
     assert len(found) < len(cells)
     assert {row for row in mask_by_hand(cells, 170.0, rules) if row[1:3] in wanted} <= set(found)

@@ -75,3 +75,11 @@ def test_the_census_counts_a_column_once_per_file_and_skips_ignored_files(spark)
         ("TIMESTAMP_START", "time", 2, 2, 1),
         ("TS_1", "ts", 1, 0, 1),
     ]
+
+
+def test_the_drydown_curve_pools_stations_and_skips_days_without_moisture_or_rain(spark):
+    days = [("A", 1, 30, 2, 0), ("A", 2, 20, 0, 1), ("B", 2, 10, 0, 1), ("B", 3, None, 0, 2), ("A", 3, 9, None, 2)]
+    rows = [("N", site, day(number), *values) for site, number, *values in days]
+    both = small_table(spark, rows, "network string, site string, obs_date date, swc double, p double, dd double")
+    curve = features.drydown_curve(both.drop("p", "dd"), both.drop("swc"))
+    assert tuples(curve) == [("N", 0, 1, 1, 30, 30, 30), ("N", 1, 2, 2, 15, 10, 20)]
