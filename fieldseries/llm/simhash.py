@@ -24,6 +24,7 @@ from fieldseries.operators.placement import materialise, over_all_cores, task_co
 MAX_SHARD_SIZE = 2_000_000
 MAX_TREE_SAMPLE = 1_000_000
 
+_KEY = "struct<id: bigint, version: int>"
 _NODE = "struct<id: bigint, fingerprint: bigint>"
 _EACH_BYTE = 0x0101010101010101
 
@@ -59,8 +60,9 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, one with its smallest id."""
     members, name = _members(docs, max_distance, shingle_words, id_col, text_col), spare_name(docs)
     firsts = members.where("key.id = root.id").groupBy("root").agg(F.min("key.version").alias("version"))
-    keepers = firsts.select(F.struct("root.id", "version").alias(name))
-    kept = docs.withColumn(name, document_key(id_col, text_col)).join(keepers, name, "left_semi")
+    keepers = firsts.select(F.struct("root.id", "version").cast(_KEY).alias(name))
+    # With keys of one type on both sides, the window reuses the join's partitioning and texts are shuffled once.
+    kept = docs.withColumn(name, document_key(id_col, text_col).cast(_KEY)).join(keepers, name)
     copy_no = F.row_number().over(Window.partitionBy(name).orderBy(name))
     return kept.withColumn(name, copy_no).where(f"{name} = 1").drop(name)
 

@@ -11,6 +11,7 @@ from fieldseries.llm.simhash import drop_near_duplicates, near_duplicate_groups,
 from fieldseries.llm.vantage_trees import ShardTree, close_pairs
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of, words_of
 from tests.llm.graphs import lowest_reachable
+from tests.sessions import configured
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -77,7 +78,11 @@ def test_pairs_link_the_representatives_of_fingerprints(spark, corpus):
     assert sorted(map(tuple, found)) == sorted(pair for pair in pairs if pair[2] <= 2)
 
 
-def test_one_row_of_each_group_stays(spark, corpus):
-    rows = rows_of(drop_near_duplicates(documents(spark, corpus)))
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, corpus, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, corpus))
+        kept.explain()
+        rows = rows_of(kept)
+    assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
     assert sorted(row["doc_id"] for row in rows) == [*sorted({group for *_, group in expected_groups(corpus)}), 500]
     assert_extras_untouched(rows)
