@@ -1,7 +1,7 @@
 """Reproducibly sampled SentencePiece segmentations, for subword regularisation, and their lossless decoding."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.llm.frames import by_portion, column, derive, text_of
@@ -15,23 +15,32 @@ def sample_pieces(
     vocabulary: PieceVocabulary,
     alpha: float = 0.5,
     seed: int = 0,
+    verify: bool = False,
     key_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``piece_ids``, one segmentation of the whole text drawn from all that the vocabulary allows.
+    """Add ``piece_ids``, drawn from all segmentations of the whole text, and ``n_pieces``.
 
     ``alpha`` 0 draws uniformly, and larger values favour likely pieces. The draw depends only on the text, the
     row's key and ``seed``, never on partitioning or retries; give each training epoch its own seed. A null key is
-    a key like any other, so repeated rows agree. An empty text has no pieces, and a null text gives null.
+    a key like any other, so repeated rows agree. An empty text has no pieces, and a null text gives null ids.
+
+    ``verify`` decodes all ids at once, in the same task, and fails unless that restores their texts.
     """
     if not 0 <= alpha <= MAX_ALPHA:
         raise ValueError(f"alpha must be from 0 to {MAX_ALPHA}")
 
     def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return vocabulary.sample(texts, seeds.to_numpy(), float(alpha)).lists()
+        ids = vocabulary.sample(texts, seeds.to_numpy(), float(alpha)).lists()
+        if verify and not vocabulary.spell(ids).equals(texts.cast(pa.binary())):
+            raise ValueError("decoding with this vocabulary does not restore every text")
+        return ids
+
+    def outputs(ids: Column) -> dict[str, Column]:
+        return {"piece_ids": F.when(column(text_col).isNotNull(), ids), "n_pieces": F.size(ids).cast("bigint")}
 
-    drawn = by_portion(encode, "array<int>")(text_of(text_col), F.xxhash64(column(key_col), F.lit(f"pieces {seed}")))
-    return derive(docs, drawn, lambda ids: {"piece_ids": F.when(column(text_col).isNotNull(), ids)})
+    row_seed = F.xxhash64(column(key_col), F.lit(f"pieces {seed}"))
+    return derive(docs, by_portion(encode, "array<int>")(text_of(text_col), row_seed), outputs)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "piece_ids") -> DataFrame:

@@ -100,14 +100,12 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("vec_id", "n_links", "component_id", "kept")
 
 
-def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's sampled ``piece_ids``, their number, and whether decoding them gives back its text."""
-    vocabulary = PieceVocabulary(read_vocabulary(docs.sparkSession, PIECE_MODEL_FILE, tokenizer_dir))
-    decoded = decode_pieces(sample_pieces(docs, vocabulary), vocabulary)
-    n_pieces = "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"
-    return decoded.selectExpr("doc_id", n_pieces, "piece_ids", "decoded_text <=> text AS lossless")
+def piece_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> PieceVocabulary:
+    return PieceVocabulary(read_vocabulary(spark, PIECE_MODEL_FILE, tokenizer_dir))
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """A reproducibly sampled SentencePiece segmentation of each document, checked by decoding it."""
-    return encode_and_verify(read_corpus_table(spark, data_dir), tokenizer_dir)
+    """A reproducibly sampled SentencePiece segmentation of each document, and whether its ids alone restore it."""
+    vocabulary = piece_vocabulary(spark, tokenizer_dir)
+    decoded = decode_pieces(sample_pieces(read_corpus_table(spark, data_dir), vocabulary), vocabulary)
+    return decoded.selectExpr("doc_id", "n_pieces", "piece_ids", "decoded_text <=> text AS lossless")

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldseries.llm import plain_sql, queries
+from fieldseries.llm.piece_sampling import decode_pieces
 from fieldseries.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of, words_of
@@ -72,7 +73,7 @@ def test_shard_checksums_equal_those_of_the_librarys_ids(spark, tiny_tables, tok
     assert sorted(map(tuple, queries.wavelet_token_shards(spark, tiny_tables).collect())) == expected
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, vocabulary):
     passage, clean = prose(1000, 60), [prose(seed, 80) for seed in range(100)]
     texts = {
         **dict(enumerate(clean)),
@@ -87,7 +88,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     rows = [(at, text, [None, "en", "de"][at % 3], ["a", None][at % 2]) for at, text in texts.items()]
     labels = [(at, int(at >= 100)) for at in range(20, 125)]
     tables = write_tables(spark, tmp_path / "tables", rows + rows[:5], labels)
-    encoded = rows_of(corpus_pipeline.run(spark, tables, f"{tmp_path}/work"))
+    decoded = rows_of(decode_pieces(corpus_pipeline.run(spark, tables, f"{tmp_path}/work"), vocabulary))
 
     stages = [rows_of(spark.read.parquet(f"{tmp_path}/work/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]]
     for stage in stages:
@@ -100,4 +101,4 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert 204 not in trimmed and words_of(trimmed[308]["text"]) == ["la"]
     assert (trimmed[203]["text"], trimmed[203]["n_chars"]) == (f"\n{prose(203, 80)}", 1 + len(prose(203, 80)))
     assert 0 < len(mixed) < len(trimmed) and all(trimmed[at] == row for at, row in mixed.items())
-    assert sorted(row["doc_id"] for row in encoded if row["lossless"]) == sorted(mixed)
+    assert {row["doc_id"]: row["decoded_text"] for row in decoded} == {at: row["text"] for at, row in mixed.items()}
