@@ -5,6 +5,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fieldseries.llm.arrays import Ragged, bounds_of, numbered
@@ -24,7 +25,7 @@ class ByteBpe:
 
     The byte-level pre-tokenizer always cuts before a space or line break that is followed by a visible character,
     and between a letter and punctuation, so the stretches between such cuts can be encoded on their own. An
-    instance serves one task, and remembers the first few megabytes of the stretches that it meets.
+    instance remembers the first megabytes of the stretches that it meets, so keep one per worker.
     """
 
     def __init__(self, definition: bytes, special_as_text: bool = False):
@@ -62,16 +63,21 @@ class ByteBpe:
         is_cut[places[self._mark[data[places]] & self._letter[data[places - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
-        stretches = Ragged(data, cuts).binaries()
-        numbers, distinct = numbered(pa.concat_arrays([self._known, stretches]))
-        fresh = self._encode_each(distinct[len(self._known) :])
+        numbers, distinct = numbered(Ragged(data, cuts).binaries())
+        # Probing with the remembered stretches needs only a small hash table, of this batch's.
+        matches = pc.fill_null(pc.index_in(self._known, distinct), -1).to_numpy()
+        rows, remembered = np.full(len(distinct), -1), np.flatnonzero(matches >= 0)
+        rows[matches[remembered]] = remembered
+        unknown = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
+        fresh = self._encode_each(unknown)
         table = Ragged(
             np.concatenate([self._known_ids.values, fresh.values]),
             np.concatenate([self._known_ids.bounds[:-1], fresh.bounds + self._known_ids.bounds[-1]]),
         )
-        ids = table.take(numbers[len(self._known) :])
-        if distinct.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = distinct, table
+        ids = table.take(rows).take(numbers)
+        if self._known.nbytes + unknown.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, unknown]), table
 
         bounds = ids.bounds[np.searchsorted(cuts, text_bounds)]
         return Ragged(np.insert(ids.values, bounds[1:], end_id), bounds + np.arange(len(bounds)))

@@ -8,7 +8,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldseries.llm.arrays import list_sizes, portions
@@ -70,6 +70,21 @@ def by_portion(compute: Callable[..., pa.Array], result_type: str) -> Callable[.
     return F.arrow_udf(portion_by_portion, result_type)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that builds something once per Python worker, which then keeps it for the next task.
+
+    A worker holds on to its copy of a broadcast until it runs other work, so an empty one serves as the place.
+    """
+    place = spark.sparkContext.broadcast([])
+
+    def kept():
+        if not place.value:
+            place.value.append(build())
+        return place.value[0]
+
+    return kept
+
+
 def spare_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldseries.llm.arrays import Ragged, bounds_of, portions
 from fieldseries.llm.byte_bpe import ENCODING_PORTION_BYTES, ByteBpe
-from fieldseries.llm.frames import LAST_ID, column, document_key, in_portions, text_of, with_preceding
+from fieldseries.llm.frames import LAST_ID, column, document_key, in_portions, per_worker, text_of, with_preceding
 from fieldseries.llm.wavelet_matrix import WaveletMatrix, write_shard
 from fieldseries.operators.placement import materialise, over_all_cores
 from fieldseries.sources.files import list_names, qualified
@@ -52,8 +52,12 @@ class TokenShards:
         if "manifest" in list_names(spark, folder):
             raise FileExistsError(f"{folder} already holds token shards")
 
+        encoder = per_worker(spark, lambda: ByteBpe(tokenizer))
+
         def write_files(batches):
-            for number, (ids, tokens) in enumerate(_shards(_encoded(batches, tokenizer, end_id), shard_tokens)):
+            texts = in_portions(batches, "text", ENCODING_PORTION_BYTES)
+            encoded = ((rows["id"].to_numpy().copy(), encoder().encode(rows["text"], end_id)) for rows in texts)
+            for number, (ids, tokens) in enumerate(_shards(encoded, shard_tokens)):
                 name = f"{ids[0]}-{uuid.uuid4().hex}.wavelet"
                 with create_file(f"{folder}/{name}") as stream:
                     write_shard(stream, ids, tokens)
@@ -150,13 +154,6 @@ def _nullable(ids: np.ndarray) -> pa.Array:
     return pa.array(ids, mask=ids == LAST_ID)
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: bytes, end_id: int) -> Iterator[tuple[np.ndarray, Ragged]]:
-    encoder = None
-    for portion in in_portions(batches, "text", ENCODING_PORTION_BYTES):
-        encoder = encoder or ByteBpe(tokenizer)
-        yield portion["id"].to_numpy().copy(), encoder.encode(portion["text"], end_id)
-
-
 def _shards(encoded: Iterable[tuple[np.ndarray, Ragged]], shard_tokens: int) -> Iterator[tuple[np.ndarray, Ragged]]:
     """Regroup documents, given as their ids and tokens, into shards."""
     held, room = [], shard_tokens
