@@ -1,8 +1,8 @@
 """Exact near-duplicate detection among embeddings, by an epsilon grid order join.
 
 Distinct vectors are sorted by their grid cells and cut into blocks. Intervals of that sequence are then joined
-recursively: down to single blocks by joins of their bounding boxes, and below that within a task. A task returns
-link counts and a spanning forest, never the pairs themselves.
+recursively: down to single blocks by joins of their bounding boxes, and below that within a task. A task takes a
+tile of neighbouring pairs of blocks, and returns link counts and a spanning forest, never the links themselves.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.llm.arrays import numbered, runs
+from fieldseries.llm.arrays import bounds_of, numbered, runs
 from fieldseries.llm.frames import LAST_ID, by_portion, column, id_of, look_up
 from fieldseries.llm.grid_order import Grid, unit_vectors
 from fieldseries.llm.links import Forest
@@ -23,6 +23,7 @@ from fieldseries.operators.placement import materialise, over_all_cores
 
 # A distinct vector: the smallest id among its copies, and a 128-bit digest of its label and components.
 _NODE = "struct<id: bigint, digest: struct<high: bigint, low: bigint>>"
+_ARROW_NODE = pa.struct({"id": pa.int64(), "digest": pa.struct({"high": pa.int64(), "low": pa.int64()})})
 _BLOCKS = "group string, number bigint, low array<double>, high array<double>, members binary"
 _FAN_OUT = 32
 
@@ -32,6 +33,7 @@ def embedding_duplicates(
     min_cosine: float = 0.93,
     dimensions: int = 8,
     block_size: int = 2048,
+    tile_blocks: int = 8,
     axes_sample: int = 10_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -45,10 +47,13 @@ def embedding_duplicates(
     any copies, and all get the same result. Null ids come last.
 
     The grid lies on ``dimensions`` principal axes of at most ``axes_sample`` vectors. Every link is found whatever
-    they are, but the less variance they hold, the fewer blocks can be skipped.
+    they are, but the less variance they hold, the fewer blocks can be skipped. A task holds at most twice
+    ``tile_blocks`` blocks of ``block_size`` vectors: larger tiles shuffle less and need more memory.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
+    if min(dimensions, block_size, tile_blocks) < 1:
+        raise ValueError("dimensions, block_size and tile_blocks must be positive")
     own_id, vector = id_of(id_col), column(vector_col)
     label = column(label_col).cast("string") if label_col else F.lit("")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -62,7 +67,8 @@ def embedding_duplicates(
     sample = collect_sample(distinct.select("digest", "vector"), "digest", axes_sample, distinct.count())
     grid = Grid.fit(sample["vector"].combine_chunks(), min_cosine, dimensions)
 
-    found = materialise(_join_blocks(*_sorted_blocks(distinct, grid, block_size), grid), release_shuffles=True)
+    blocks, extent = _sorted_blocks(distinct, grid, block_size)
+    found = materialise(_join_blocks(blocks, extent, grid, tile_blocks), release_shuffles=True)
     roots = connected_components(found.selectExpr("node AS a", "root AS b"))
     facts = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
 
@@ -140,37 +146,51 @@ def close_blocks(blocks: DataFrame, extent: int, grid: Grid) -> DataFrame:
     return pairs.drop("group")
 
 
-def _join_blocks(blocks: DataFrame, extent: int, grid: Grid) -> DataFrame:
-    """``node``, the ``links`` that it has in one pair of blocks, and the ``root`` of its component there."""
+def tiled_pairs(pairs: DataFrame, tile_blocks: int) -> DataFrame:
+    """Group pairs of blocks by ``tile``, and name each ``block`` of a tile once, with its right-hand ``partners``.
 
-    def compare(batches):
-        for batch in batches:
-            for left, right in zip(batch["left_members"], batch["right_members"]):
-                yield _compare(grid, *(_deserialised(side) for side in (left, right) if side.is_valid))
+    A tile is a pair of intervals of ``tile_blocks`` blocks. Sending blocks to tiles instead of to pairs divides the
+    shuffle by up to that number.
+    """
+    tile = f"struct(left div {tile_blocks} AS left, right div {tile_blocks} AS right) AS tile"
+    sides = "inline(array(struct(left AS block, right AS partner), struct(right AS block, NULL AS partner)))"
+    return pairs.selectExpr(tile, sides).groupBy("tile", "block").agg(F.collect_list("partner").alias("partners"))
+
+
+def _join_blocks(blocks: DataFrame, extent: int, grid: Grid, tile_blocks: int) -> DataFrame:
+    """``node``, the ``links`` that it has in one tile, and the ``root`` of its component there."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again chooses the same roots.
+        return _compare(grid, tile.sort_by("block"))
+
+    needed = tiled_pairs(close_blocks(blocks, extent, grid), tile_blocks)
+    # A row is tiny until its block is attached, so adaptive execution would put far too many in one task.
+    dealt = over_all_cores(needed, "block").join(blocks.select("block", "group", "members").hint("merge"), "block")
+    tiles = over_all_cores(dealt, "group", "tile").groupBy("group", "tile")
+    return tiles.applyInArrow(compare, f"node {_NODE}, links bigint, root {_NODE}")
 
-    pairs = close_blocks(blocks, extent, grid)
-    for side in ("left", "right"):
-        members = blocks.selectExpr(f"block AS {side}", f"members AS {side}_members")
-        # A pair is tiny until its blocks are attached, so adaptive execution would put far too many in one task.
-        pairs = over_all_cores(pairs, side).join(members.hint("merge"), side)
-    pairs = pairs.selectExpr("left_members", "IF(left = right, NULL, right_members) AS right_members")
-    return pairs.mapInArrow(compare, f"node {_NODE}, links bigint, root {_NODE}")
 
+def _compare(grid: Grid, tile: pa.Table) -> pa.Table:
+    """Join a tile's pairs. A block paired with itself reports all its vectors, with the links among their copies."""
+    blocks = [_deserialised(members) for members in tile["members"]]
+    members, bounds = pa.Table.from_batches(blocks), bounds_of([len(block) for block in blocks]).tolist()
+    rows = dict(zip(tile["block"].to_pylist(), map(slice, bounds, bounds[1:])))
+    pairs = [(rows[left], rows[right]) for left, rights in zip(rows, tile["partners"].to_pylist()) for right in rights]
+    at_home = np.zeros(len(members), bool)
+    for left, right in pairs:
+        at_home[left] |= left == right
 
-def _compare(grid: Grid, *blocks: pa.RecordBatch) -> pa.RecordBatch:
-    """Join two blocks, or one with itself. The latter reports all its vectors, with the links among their copies."""
-    members, first, alone = pa.concat_batches(blocks), slice(0, len(blocks[0])), len(blocks) == 1
     copies, forest = members["copies"].to_numpy(), Forest(len(members))
-    links = copies - 1 if alone else np.zeros_like(copies)
-    second = first if alone else slice(first.stop, len(members))
-    for left, right in grid.join(unit_vectors(members["vector"]), first, second):
+    links = (copies - 1) * at_home
+    for left, right in grid.join(np.concatenate([unit_vectors(block["vector"]) for block in blocks]), pairs):
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         forest.link(left, right)
     roots = np.arange(len(members))
     np.put(roots, *forest.edges())
-    found = pa.record_batch({"node": members["node"], "links": links, "root": members["node"].take(roots)})
-    return found if alone else found.filter(links > 0)
+    nodes = members["node"].combine_chunks().cast(_ARROW_NODE)
+    return pa.table({"node": nodes, "links": links, "root": nodes.take(roots)}).filter(at_home | (links > 0))
 
 
 def _serialised(batch: pa.RecordBatch) -> bytes:

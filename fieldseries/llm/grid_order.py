@@ -5,7 +5,7 @@ projections on any orthonormal axes. Sorting by grid cell makes intervals of the
 two intervals whose bounding boxes are farther apart than that distance cannot hold a link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import sqrt
 
@@ -53,9 +53,14 @@ class Grid:
         cells = np.floor(self.project(unit_vectors(vectors)) / self.epsilon).astype(np.int32)
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
 
-    def join(self, units: np.ndarray, left: slice, right: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the linked rows ``i < j`` of two intervals of ``units`` that are equal, or else disjoint."""
-        points, pending = self.project(units), [(left, right)]
+    def join(self, units: np.ndarray, pairs: Iterable[tuple[slice, slice]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of linked rows, each link once, for pairs of intervals of ``units`` that are equal or disjoint.
+
+        Leaves are screened in single precision, allowing for its worst rounding. Only double precision links.
+        """
+        points, pending = self.project(units), list(pairs)
+        rough = units.astype(np.float32)
+        rough_limit = self.min_cosine - (units.shape[1] + 2) * np.finfo(np.float32).eps
         while pending:
             left, right = sorted(pending.pop(), key=_length)
             ones, others = points[left], points[right]
@@ -67,6 +72,8 @@ class Grid:
                 head, tail = slice(right.start, middle), slice(middle, right.stop)
                 pending += [(head, head), (head, tail), (tail, tail)] if left == right else [(left, head), (left, tail)]
                 continue
+            if left != right and (rough[left] @ rough[right].T).max() < rough_limit:
+                continue
             linked = units[left] @ units[right].T >= self.min_cosine
             rows, columns = np.divmod(np.flatnonzero(np.triu(linked, 1) if left == right else linked), _length(right))
             if len(rows):

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fieldseries.llm.embedding_dedup import close_blocks, embedding_duplicates
+from fieldseries.llm.embedding_dedup import close_blocks, embedding_duplicates, tiled_pairs
 from fieldseries.llm.grid_order import Grid
 from fieldseries.sources.tables import small_table
 from tests.llm.corpora import rows_of
@@ -52,3 +52,19 @@ def test_only_neighbouring_blocks_of_one_group_are_paired(spark):
     )
     expected = [(at, at + step) for at in range(100) for step in (0, 1) if at + step not in (70, 100) or not step]
     assert sorted(map(tuple, close_blocks(blocks, 100, grid).collect())) == expected
+
+
+def test_a_tile_keeps_every_pair_but_names_each_block_once(spark):
+    pairs = [(left, right) for right in range(16) for left in range(right + 1)]
+    tiled = tiled_pairs(small_table(spark, pairs, "left bigint, right bigint"), tile_blocks=8).collect()
+    assert sorted((row.block, partner) for row in tiled for partner in row.partners) == sorted(pairs)
+    assert Counter(tuple(row.tile) for row in tiled) == {(0, 0): 8, (0, 1): 16, (1, 1): 8}
+
+
+@pytest.mark.parametrize("margin", [1e-12, -1e-12])
+def test_cosines_too_close_to_the_limit_for_single_precision_are_judged_in_double(margin):
+    chance, cosine, grid = np.random.default_rng(0), 0.93 + margin, Grid(0.93, np.eye(64)[:, :8])
+    for _ in range(200):
+        along, across = np.linalg.qr(chance.normal(size=(64, 2))).Q.T
+        units = np.stack([along, cosine * along + np.sqrt(1 - cosine**2) * across])
+        assert len(list(grid.join(units, [(slice(0, 1), slice(1, 2))]))) == (margin > 0)
