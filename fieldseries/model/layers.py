@@ -14,7 +14,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _summed_outer(x: np.ndarray, dz: np.ndarray) -> np.ndarray:
-    return (x @ dz.transpose(0, 2, 1)).sum(axis=0)
+    return np.tensordot(x, dz, axes=([0, 2], [0, 2]))
 
 
 def _affine(weights: dict, x: np.ndarray) -> np.ndarray:
@@ -55,43 +55,63 @@ class LSTM:
         return 2 * self.units
 
     def forward(self, weights, x, state):
-        days, _, sites = x.shape
-        # A sigmoid is a scaled tanh, so one call per day activates all four gates.
-        scale = np.repeat([0.5, 0.5, 1.0, 0.5], self.units)[:, None]
-        gates, recurrent = _affine(weights, x) * scale, weights["recurrent"].T * scale
-        scale = np.repeat(scale, sites, axis=1)
-        shift = 1 - scale
-        i, f, g, o = np.split(gates, 4, axis=1)
-        h, c = np.empty((2, days + 1, self.units, sites))
-        h[0], c[0] = np.split(state, 2)
-        hidden, cell = h[0], c[0]
-        for z, admit, keep, candidate, emit, next_hidden, next_cell in zip(gates, i, f, g, o, h[1:], c[1:]):
-            z += recurrent.dot(hidden)
-            np.tanh(z, z)
-            z *= scale
-            z += shift
-            cell = np.add(keep * cell, admit * candidate, next_cell)
-            hidden = np.multiply(emit, np.tanh(cell), next_hidden)
+        h, c, gates = self._run_days(weights, x, state)
 
         def backward(dy):
-            squashed = np.tanh(c[1:])
-            into_cell = o * (1 - squashed**2)
-            dz = np.stack([g * i * (1 - i), c[:-1] * f * (1 - f), i * (1 - g**2), squashed * o * (1 - o)], axis=1)
-            flat, unscaled = dz.reshape(gates.shape), weights["recurrent"]
-            dh, dc = np.zeros((2, self.units, sites))
-            latest_first = (by_day[::-1] for by_day in (dy, into_cell, f, flat, dz[:, :3], dz[:, 3]))
-            for from_output, to_cell, keep, all_gates, cell_gates, output_gate in zip(*latest_first):
-                dh += from_output
-                dc += dh * to_cell
-                cell_gates *= dc
-                output_gate *= dh
-                dh = unscaled.dot(all_gates)
-                dc *= keep
-            dx, gradients = _affine_backward(weights, x, flat)
-            return dx, {**gradients, "recurrent": _summed_outer(h[:-1], flat)}
+            dz = self._gate_gradients(weights["recurrent"], c, gates, dy)
+            dx, gradients = _affine_backward(weights, x, dz)
+            return dx, {**gradients, "recurrent": _summed_outer(h[:-1], dz)}
 
         return h[1:], np.concatenate([h[-1], c[-1]]), backward
 
+    def _run_days(self, weights, x, state):
+        """The hidden and cell states before every day and after the last, and the four gates of every day.
+
+        With few sites the cost lies in the number of NumPy calls per day, so a day's values are laid out for few:
+        what the gates read is one vector, and the input and forget gates lie in the same order as what they scale.
+        """
+        (days, inputs, sites), units = x.shape, self.units
+        # A sigmoid is (1 + tanh(z / 2)) / 2. Within the loop, gates and hidden states stay twice their size.
+        is_sigmoid = np.repeat([1.0, 1.0, 1.0, 0.0], units)[:, None]
+        stacked = np.concatenate([weights["recurrent"] / 2, weights["kernel"], weights["bias"]])
+        to_gates = (np.roll(stacked.T, units, axis=0) / (1 + is_sigmoid)).dot
+        half_sum, shift = np.tile(np.eye(units) / 2, 2).dot, np.repeat(is_sigmoid, sites, axis=1)
+
+        read, values = np.ones((days + 1, units + inputs + 1, sites)), np.empty((days + 1, 5 * units, sites))
+        h, (o, i, f, g, c) = read[:, :units], np.split(values, 5, axis=1)
+        read[:-1, units:-1], h[0], c[0] = x, 2 * state[:units], state[units:]
+        by_day = zip(read, values[:, : 4 * units], *np.split(values[:, units:], 2, axis=1), o, c[1:], h[1:])
+        for seen, z, input_and_forget, candidate_and_cell, emit, next_cell, next_hidden in by_day:
+            np.tanh(to_gates(seen), z)
+            z += shift
+            half_sum(input_and_forget * candidate_and_cell, next_cell)
+            np.multiply(emit, np.tanh(next_cell), next_hidden)
+        return h / 2, c, (i[:-1] / 2, f[:-1] / 2, g[:-1], o[:-1] / 2)
+
+    def _gate_gradients(self, recurrent, c, gates, dy):
+        """The gradient at the inputs of every day's gates.
+
+        A day's cell and hidden gradients each reach its four gates and the cell before it by known factors. So a
+        day takes one product with those, and one matrix that gathers the results into the previous day's two.
+        """
+        (days, units, sites), (i, f, g, o), squashed = dy.shape, gates, np.tanh(c[1:])
+        # Each day's ten terms are followed by the gradient of the previous day's output.
+        terms = np.zeros((days + 1, 11, units, sites))
+        by_cell, by_hidden, terms[1:, 10] = terms[:-1, :5], terms[:-1, 5:10], dy
+        by_cell[:, 0], by_cell[:, 1], by_cell[:, 2] = g * i * (1 - i), c[:-1] * f * (1 - f), i * (1 - g**2)
+        by_cell[:, 4] = f
+        by_hidden[:] = by_cell * (o * (1 - squashed**2))[:, None]
+        by_hidden[:, 3] = squashed * o * (1 - o)
+
+        same, none, no_gates = np.eye(units), np.zeros((units, units)), np.zeros_like(recurrent)
+        gather = np.block([[no_gates, same, no_gates, same, none], [recurrent, none, recurrent, none, same]]).dot
+        carried = np.empty((2 * units, sites))
+        both, factors = carried.reshape(2, 1, -1), terms[:-1, :10].reshape(days, 2, 5, -1)
+        for later, own in zip(terms.reshape(days + 1, -1, sites)[::-1], factors[::-1]):
+            gather(later, carried)
+            own *= both
+        return (by_cell[:, :4] + by_hidden[:, :4]).reshape(days, -1, sites)
+
 
 @dataclass(frozen=True)
 class GRU:
