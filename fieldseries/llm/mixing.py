@@ -9,61 +9,43 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.llm.frames import column, look_up
+from fieldseries.llm.raking import Target, rake_as_table, rake_in_memory
 from fieldseries.llm.samples import uniform
-from fieldseries.sources.tables import small_table
+from fieldseries.operators.placement import broadcast_if_small, materialise, row_bytes
 
-MAX_CELLS = 200_000
+# Cells that take more memory than this are raked by Spark jobs. That is slower, and gives the same probabilities.
+IN_MEMORY_BYTES = 32 << 20
 
-_MAX_SWEEPS = 2000
-_TOLERANCE = 1e-9
 _NOTICEABLE_MISS = 1e-3
-_LARGEST_LOG_FACTOR = 50.0
-
-
-@dataclass(frozen=True)
-class Tempered:
-    """Target shares in proportion to each value's tokens to this power: 1 keeps the mix, and 0 evens it out.
-
-    No value is asked for more tokens than it has; the others make up the difference.
-    """
-
-    exponent: float
-
-
-Target = Tempered | Mapping[str | None, float]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted ``probabilities`` of the ``cells``, which are the combinations of the dimensions' values.
+    """``cells`` holds the fitted ``probability`` of each ``key``, which is an array of the dimensions' values.
 
     ``miss`` is the largest gap between a target and what is expected of the sample, as a share of the budget.
     """
 
     dimensions: tuple[str, ...]
-    cells: list[list[str | None]]
-    probabilities: np.ndarray
+    cells: DataFrame
     miss: float
 
     def draw(self, docs: DataFrame, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
-        """Add ``probability`` and ``sampled``, without a shuffle. Cells that the fit did not see have probability 0.
+        """Add ``probability`` and ``sampled``. Cells that the fit did not see have probability 0.
 
         The draw depends only on the id and the seed, so reruns agree, and rows that share an id, or have none,
-        share their luck.
+        share their luck. Documents are shuffled only if the cells are too many to broadcast.
         """
-        rows = list(zip(self.cells, self.probabilities.tolist()))
-        cells = F.broadcast(small_table(docs.sparkSession, rows, "key array<string>, probability double"))
 
         def outputs(cell: Column) -> dict[str, Column]:
             probability = F.coalesce(cell.probability, F.lit(0.0))
             return {"probability": probability, "sampled": uniform(column(id_col), F.lit(f"mix {seed}")) < probability}
 
-        return look_up(docs, _cell(self.dimensions), cells, outputs)
+        return look_up(docs, _cell(self.dimensions), broadcast_if_small(self.cells), outputs)
 
 
 def fit_mixture(
@@ -71,73 +53,25 @@ def fit_mixture(
 ) -> Mixture:
     """Calibrate a sample of ``token_fraction`` of all tokens to the ``targets`` of the columns that they name.
 
-    A target is :class:`Tempered`, or gives weights by the column's values as strings; values without a weight are
+    A target is ``Tempered``, or gives weights by the column's values as strings; values without a weight are
     not sampled. Null is a value like any other, and a null or negative token count is 0. No document is taken
     twice, so targets can be out of reach; the fit then comes as close as it can, and warns.
 
-    Only one row per cell is gathered. More than ``MAX_CELLS`` are an error: group rare values first.
+    The fit works on one row per cell, of which there may be any number. Without tokens, all probabilities are 0.
     """
     if not targets or not 0 < token_fraction <= 1:
         raise ValueError("give at least one target, and a token_fraction above 0 and at most 1")
     tokens = F.sum(F.greatest(column(tokens_col).cast("bigint"), F.lit(0)))
-    totals = docs.groupBy(_cell(tuple(targets)).alias("cell")).agg(tokens.alias("tokens"))
-    totals = totals.orderBy("cell").limit(MAX_CELLS + 1).collect()
-    if len(totals) > MAX_CELLS:
-        raise ValueError(f"the dimensions have more than {MAX_CELLS} combinations of values")
-    cells, supply = [row.cell for row in totals], np.array([row.tokens for row in totals], float)
-    budget = token_fraction * supply.sum()
-    if not budget:
-        return Mixture(tuple(targets), cells, np.zeros(len(cells)), 0.0)
-
-    margins = [_margin(values, supply, target, budget) for values, target in zip(zip(*cells), targets.values())]
-    probabilities, miss = rake(supply, margins)
+    cells = materialise(docs.groupBy(_cell(tuple(targets)).alias("key")).agg(tokens.alias("supply")))
+    [(supply, size)] = cells.selectExpr("sum(supply)", f"sum({row_bytes(cells.columns)})").collect()
+    if not supply:
+        return Mixture(tuple(targets), cells.selectExpr("key", "0D AS probability"), 0.0)
+
+    budget, rake = token_fraction * supply, rake_in_memory if size <= IN_MEMORY_BYTES else rake_as_table
+    cells, miss = rake(cells, list(targets.values()), budget)
     if miss > _NOTICEABLE_MISS * budget:
         warnings.warn(f"a target is out of reach by {miss / budget:.1%} of the token budget", stacklevel=2)
-    return Mixture(tuple(targets), cells, probabilities, miss / budget)
-
-
-def rake(supply: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
-    """Probabilities for cells with ``supply`` tokens, and the most tokens by which they miss a target.
-
-    A margin gives the number of each cell's value, and the tokens wanted of each value. Products above 1 count as
-    1, and later sweeps move what that leaves unmet to other cells.
-    """
-    factors, probabilities = np.zeros(len(supply)), np.ones(len(supply))
-    for _ in range(_MAX_SWEEPS):
-        previous = factors
-        for values, wanted in margins:
-            expected = np.bincount(values, supply * probabilities)
-            ratios = np.divide(wanted, expected, out=np.sign(wanted), where=expected > 0)
-            steps = np.log(ratios, out=np.full(len(ratios), -np.inf), where=ratios > 0)
-            factors = np.minimum(factors + steps[values], _LARGEST_LOG_FACTOR)
-            probabilities = np.exp(np.minimum(factors, 0))
-        if np.allclose(factors, previous, rtol=0, atol=_TOLERANCE):
-            break
-    misses = (np.abs(np.bincount(values, supply * probabilities) - wanted).max() for values, wanted in margins)
-    return probabilities, float(max(misses))
-
-
-def _margin(values: tuple, supply: np.ndarray, target: Target, budget: float) -> tuple[np.ndarray, np.ndarray]:
-    numbers = {value: number for number, value in enumerate(dict.fromkeys(values))}
-    by_cell = np.array([numbers[value] for value in values])
-    if isinstance(target, Tempered):
-        return by_cell, _tempered(np.bincount(by_cell, supply), target.exponent, budget)
-    weights = np.array([target.get(value, 0.0) for value in numbers], float)
-    if weights.min() < 0 or not weights.any():
-        raise ValueError("weights must not be negative, and one of the values that occur must have some")
-    return by_cell, budget * weights / weights.sum()
-
-
-def _tempered(available: np.ndarray, exponent: float, budget: float) -> np.ndarray:
-    wanted, open_ = available.copy(), available > 0
-    while open_.any():
-        weights = available[open_] ** exponent
-        wanted[open_] = (budget - available[~open_].sum()) * weights / weights.sum()
-        if not (wanted > available).any():
-            break
-        open_ &= wanted <= available
-        wanted = np.minimum(wanted, available)
-    return wanted
+    return Mixture(tuple(targets), cells, miss / budget)
 
 
 def _cell(dimensions: tuple[str, ...]) -> Column:

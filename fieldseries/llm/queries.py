@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fieldseries.llm.embedding_dedup import embedding_duplicates
 from fieldseries.llm.language_id import fit_language_model
 from fieldseries.llm.line_frequency import remove_frequent_lines
-from fieldseries.llm.mixing import Tempered, fit_mixture
+from fieldseries.llm.mixing import fit_mixture
 from fieldseries.llm.piece_lattice import PieceVocabulary
 from fieldseries.llm.piece_sampling import decode_pieces, sample_pieces
+from fieldseries.llm.raking import Tempered
 from fieldseries.llm.simhash import near_duplicate_groups
 from fieldseries.llm.substring_dedup import remove_repeated_passages
 from fieldseries.llm.text_statistics import STATISTICS, with_text_statistics
