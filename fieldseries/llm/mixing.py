@@ -75,4 +75,5 @@ def fit_mixture(
 
 
 def _cell(dimensions: tuple[str, ...]) -> Column:
-    return F.array(*(column(name).cast("string") for name in dimensions))
+    """The dimensions' values as valid UTF-8, since other bytes would not come back from Python as they went."""
+    return F.array(*(F.make_valid_utf8(column(name).cast("string")) for name in dimensions))
