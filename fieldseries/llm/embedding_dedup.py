@@ -149,8 +149,7 @@ def close_blocks(blocks: DataFrame, extent: int, grid: Grid) -> DataFrame:
 def tiled_pairs(pairs: DataFrame, tile_blocks: int) -> DataFrame:
     """Group pairs of blocks by ``tile``, and name each ``block`` of a tile once, with its right-hand ``partners``.
 
-    A tile is a pair of intervals of ``tile_blocks`` blocks. Sending blocks to tiles instead of to pairs divides the
-    shuffle by up to that number.
+    A tile is a pair of intervals of ``tile_blocks`` blocks, so one copy of a block serves up to that many pairs.
     """
     tile = f"struct(left div {tile_blocks} AS left, right div {tile_blocks} AS right) AS tile"
     sides = "inline(array(struct(left AS block, right AS partner), struct(right AS block, NULL AS partner)))"
