@@ -17,13 +17,14 @@ from fieldseries.operators.placement import materialise, splittable
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is boilerplate if more than ``max_documents`` and more than ``max_share`` of a host's documents have it.
+    """A line is boilerplate if more than ``max_documents`` of a host's documents have it, however large the host is.
 
+    A positive ``max_share`` spares the lines in at most that share of them, which raises the limit on large hosts.
     A document that loses lines is depleted if fewer than ``min_words`` or ``min_share`` of its words are left.
     """
 
     max_documents: int = 4
-    max_share: float = 0.002
+    max_share: float = 0.0
     min_words: int = 25
     min_share: float = 0.5
 
@@ -69,9 +70,11 @@ def _frequent_lines(hashed: DataFrame, limits: LineLimits) -> DataFrame:
     """``host, line`` of the boilerplate. Each document names a line once, so plain partial counts are exact."""
     documents = hashed.selectExpr("key", "host", "array_distinct(lines.line) AS lines").distinct()
     counts = documents.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    hosts = hashed.groupBy("host").agg(F.count_distinct("key").alias("documents"))
-    common = counts.where(F.col("count") > limits.max_documents).join(splittable(hosts), "host")
-    return common.where(F.col("count") > limits.max_share * F.col("documents")).select("host", "line")
+    common = counts.where(F.col("count") > limits.max_documents)
+    if limits.max_share > 0:
+        hosts = hashed.groupBy("host").agg(F.count_distinct("key").alias("documents"))
+        common = common.join(splittable(hosts), "host").where(F.col("count") > limits.max_share * F.col("documents"))
+    return common.select("host", "line")
 
 
 def _without(text: Column, line_numbers: Column) -> Column:

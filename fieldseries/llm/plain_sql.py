@@ -21,9 +21,9 @@ WITH texts AS (
     WHERE len(line_words) > 0
 ), boilerplate AS (
     SELECT host, plain, true AS removed
-    FROM lines JOIN (SELECT host, count(*) AS on_host FROM texts GROUP BY host) USING (host)
-    GROUP BY host, plain, on_host
-    HAVING count(DISTINCT doc_id) > greatest(4, 0.002 * on_host)
+    FROM lines
+    GROUP BY host, plain
+    HAVING count(DISTINCT doc_id) > 4
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(removed) AS lost_lines,
         sum(len(line_words)) FILTER (removed) AS lost_words

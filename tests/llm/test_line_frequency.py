@@ -47,6 +47,20 @@ def test_lines_go_only_where_enough_documents_of_one_host_have_them(spark):
     assert_extras_untouched(rows)
 
 
+def test_the_default_limit_is_the_same_on_small_and_large_hosts(spark):
+    text = "CASE WHEN id < 50 THEN 'fifty' WHEN id < 55 THEN 'five' WHEN id < 59 THEN 'four' END AS text"
+    small, large = (
+        spark.range(size).selectExpr("id AS doc_id", text, f"'{host}' AS source")
+        for host, size in (("small", 100), ("large", 30_000))
+    )
+    judged = remove_frequent_lines(small.union(large)).where("text IS NOT NULL")
+    assert Counter((row["source"], row["text"], row["clean_text"], row["kept"]) for row in rows_of(judged)) == {
+        (host, *verdict): count
+        for host in ("small", "large")
+        for *verdict, count in (("fifty", "", False, 50), ("five", "", False, 5), ("four", "four", True, 4))
+    }
+
+
 def test_a_large_host_needs_a_share_of_its_documents(spark):
     texts = ["common"] * 30 + ["rare"] * 10 + [None] * 60
     docs = documents(spark, [(at, text, None, "a") for at, text in enumerate(texts)])

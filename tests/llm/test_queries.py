@@ -45,6 +45,15 @@ def test_a_query_matches_its_sql(spark, small_tables, query, statement):
         assert_same_rows(query(spark, small_tables), connection.sql(statement).to_arrow_table())
 
 
+def test_the_query_and_its_sql_remove_a_rare_footer_from_a_large_host(spark, tmp_path):
+    rows = [(at, f"{prose(at, 60)}\nall rights reserved" if at < 50 else None, None, "a") for at in range(30_000)]
+    judged = queries.line_frequency_quality(spark, write_tables(spark, tmp_path, rows)).toArrow()
+    assert sum(judged["n_removed_lines"].to_pylist()) == 50
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{tmp_path}/documents.parquet/*.parquet'")
+        assert_same_rows(judged, connection.sql(plain_sql.LINE_FREQUENCY_QUALITY).to_arrow_table())
+
+
 @pytest.mark.parametrize(
     "query",
     [
