@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.llm.arrays import Ragged, bounds_of, owners, sorted_distinct, structs
+from fieldseries.llm.arrays import Ragged, bounds_of, list_sizes, owners, sorted_distinct, structs
 from fieldseries.llm.frames import by_portion, column, derive, fields, in_portions, text_of
 from fieldseries.llm.samples import lowest_draws, training_sample
 
@@ -27,7 +27,6 @@ _BATCH_TEXTS = 1 << (32 - _GRAM_BITS)
 _GRAM_MULTIPLIER = 0x9E3779B1
 # No dense matrix in a task has more cells than this.
 _MATRIX_CELLS = 1 << 22
-_LANDMARK_CHARS = 2000
 _TRAINING_TASKS = 16
 
 
@@ -50,6 +49,16 @@ def spectra(texts: pa.Array, max_ngram: int) -> Ragged:
     return Ragged(present & (2**_GRAM_BITS - 1), np.searchsorted(present >> _GRAM_BITS, np.arange(len(texts) + 1)))
 
 
+def spectrum_lists(texts: pa.Array, max_ngram: int) -> pa.Array:
+    """The :func:`spectra` of any number of texts, as lists of integers."""
+    batches = (texts[first : first + _BATCH_TEXTS] for first in range(0, len(texts), _BATCH_TEXTS))
+    return pa.concat_arrays([spectra(batch, max_ngram).lists() for batch in batches]).cast(pa.list_(pa.int32()))
+
+
+def _from_lists(lists: pa.Array) -> Ragged:
+    return Ragged(lists.flatten().to_numpy().view(np.uint32), bounds_of(list_sizes(lists)))
+
+
 @dataclass(frozen=True)
 class SpectrumSpace:
     """The n-grams that the landmarks have, which are the only ones that a kernel value can count."""
@@ -59,23 +68,30 @@ class SpectrumSpace:
 
     def vectors(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The texts' presence vectors in batches, as matrices whose row products are kernel values."""
+        return (self.matrix(spectra(batch, self.max_ngram)) for batch in self.batches(texts))
+
+    def batches(self, rows: pa.Array) -> Iterator[pa.Array]:
+        """As many rows at a time as fit in one matrix."""
         step = min(_BATCH_TEXTS, ceil(_MATRIX_CELLS / len(self.grams)))
-        for first in range(0, len(texts), step):
-            found = spectra(texts[first : first + step], self.max_ngram)
-            rows, columns = owners(found.sizes), pc.fill_null(pc.index_in(found.values, self.grams), -1).to_numpy()
-            matrix = np.zeros((len(found.sizes), len(self.grams) + 1), np.float32)
-            matrix[rows, columns] = np.repeat(found.sizes**-0.5, found.sizes)
-            yield matrix[:, :-1]
+        return (rows[first : first + step] for first in range(0, len(rows), step))
+
+    def matrix(self, found: Ragged) -> np.ndarray:
+        """The presence vectors of one batch of spectra."""
+        rows, columns = owners(found.sizes), pc.fill_null(pc.index_in(found.values, self.grams), -1).to_numpy()
+        matrix = np.zeros((len(found.sizes), len(self.grams) + 1), np.float32)
+        matrix[rows, columns] = np.repeat(found.sizes**-0.5, found.sizes)
+        return matrix[:, :-1]
 
 
 class Landmarks:
     """The landmarks' presence vectors, held as bits and unpacked a block at a time."""
 
-    def __init__(self, texts: pa.Array, max_ngram: int):
-        firsts = range(0, len(texts), _BATCH_TEXTS)
-        grams = np.concatenate([spectra(texts[first : first + _BATCH_TEXTS], max_ngram).values for first in firsts])
-        self.space = SpectrumSpace(max_ngram, pa.array(sorted_distinct(grams)))
-        self._blocks = [(np.packbits(block > 0, axis=1), block.max(axis=1)) for block in self.space.vectors(texts)]
+    def __init__(self, landmarks: pa.Array, max_ngram: int):
+        """``landmarks`` are texts, or their :func:`spectrum_lists`."""
+        lists = landmarks if pa.types.is_list(landmarks.type) else spectrum_lists(landmarks, max_ngram)
+        self.space = SpectrumSpace(max_ngram, pa.array(sorted_distinct(_from_lists(lists).values)))
+        blocks = (self.space.matrix(_from_lists(batch)) for batch in self.space.batches(lists))
+        self._blocks = [(np.packbits(block > 0, axis=1), block.max(axis=1)) for block in blocks]
 
     def _vectors(self) -> Iterator[np.ndarray]:
         for bits, scales in self._blocks:
@@ -83,8 +99,14 @@ class Landmarks:
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
         """The similarity of each text, by row, with each landmark."""
-        rows = [[batch @ block.T for block in self._vectors()] for batch in self.space.vectors(texts)]
-        return np.block(rows).astype(np.float64)
+        return self._similarities(self.space.vectors(texts))
+
+    def own_kernel(self) -> np.ndarray:
+        """The similarities of the landmarks with one another."""
+        return self._similarities(self._vectors())
+
+    def _similarities(self, batches: Iterator[np.ndarray]) -> np.ndarray:
+        return np.block([[batch @ block.T for block in self._vectors()] for batch in batches]).astype(np.float64)
 
     def combined(self, coefficients: np.ndarray) -> np.ndarray:
         """The matrix ``W`` for which ``vectors @ W`` equals ``kernel @ coefficients``."""
@@ -131,8 +153,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from whole texts of at most ``documents_per_language`` documents of each language.
 
-    About ``landmarks`` of them, equally many per language, lend their openings as landmarks. Rows with a null id
-    or label or without a letter teach nothing, and an id counts once.
+    About ``landmarks`` of them, equally many per language, are the landmarks. Tasks hash their whole texts, and only
+    the distinct hashes are collected. Rows with a null id or label or without a letter teach nothing, and an id
+    counts once.
     """
     ids = column(id_col).alias("id")
     labels = labelled.select(ids, column(label_col).cast("string").alias("label"))
@@ -143,13 +166,14 @@ def fit_language_model(
         return LanguageModel(())
 
     chosen = lowest_draws(sample, ceil(landmarks / len(languages)))
-    openings = sorted(chosen.select("draw", F.left("text", F.lit(_LANDMARK_CHARS))).collect())
-    openings = pa.array([text for _, text in openings])
-    basis = Landmarks(openings, max_ngram)
+    hash_grams = by_portion(lambda texts: spectrum_lists(texts, max_ngram), "array<int>")
+    hashed = chosen.select("draw", "id", hash_grams("text").alias("grams")).toArrow()
+    hashed = hashed.sort_by([("draw", "ascending"), ("id", "ascending")])["grams"].combine_chunks()
+    basis = Landmarks(hashed, max_ngram)
 
-    gram, moments = np.hsplit(_normal_equations(sample, basis, languages, len(openings)), [len(openings)])
+    gram, moments = np.hsplit(_normal_equations(sample, basis, languages, len(hashed)), [len(hashed)])
     # The small multiple of the identity keeps the system solvable when two landmarks are copies.
-    coefficients = np.linalg.solve(gram + ridge * basis.kernel(openings) + 1e-6 * np.eye(len(gram)), moments)
+    coefficients = np.linalg.solve(gram + ridge * basis.own_kernel() + 1e-6 * np.eye(len(gram)), moments)
     return LanguageModel(languages, basis.space, basis.combined(coefficients))
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from fieldseries.llm.language_id import Landmarks, fit_language_model
+from fieldseries.llm.language_id import Landmarks, fit_language_model, spectrum_lists
 from fieldseries.llm.queries import kernel_language_id, read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of
 
@@ -25,6 +25,13 @@ def test_the_kernel_counts_shared_ngrams_and_scoring_is_its_expansion():
     np.testing.assert_allclose(vectors @ basis.combined(coefficients), expected @ coefficients, atol=1e-5)
 
 
+def test_landmarks_made_of_hashes_have_the_kernel_of_their_whole_texts():
+    texts = ["la " * 1000 + "Hello world", "la " * 1000 + "漢字 and é", "hello"]
+    basis = Landmarks(spectrum_lists(pa.array(texts * 400), 3), 3)
+    expected = np.array([[plain_kernel(one, other) for other in texts] for one in texts])
+    np.testing.assert_allclose(basis.own_kernel(), np.tile(expected, (400, 400)), atol=1e-6)
+
+
 def test_unseen_and_odd_texts_get_defined_languages(spark):
     labelled = [(at, prose(at, 30), "kl") for at in range(10)]
     labelled += [(10 * len(labelled) + at, prose(at, 30, OTHER_SYLLABLES["xx"]), "xx") for at in range(10)]
@@ -42,6 +49,17 @@ def test_unseen_and_odd_texts_get_defined_languages(spark):
     assert_extras_untouched(rows)
 
 
+def test_languages_are_learnt_from_text_behind_a_long_shared_opening(spark):
+    opening = "1234 " * 2000
+    labels = [*OTHER_SYLLABLES] * 5
+    labelled = [(at, opening + prose(at, 40, OTHER_SYLLABLES[label]), label) for at, label in enumerate(labels)]
+    model = fit_language_model(documents(spark, labelled), landmarks=6)
+    unseen = [(at, prose(70 + at, 20, OTHER_SYLLABLES[label]), label) for at, label in enumerate(labels)]
+    rows = rows_of(model.identify(documents(spark, unseen)))
+    assert [row["lang_pred"] for row in rows] == [row["lang"] for row in rows]
+    assert min(row["score"] for row in rows) > 0.9
+
+
 def test_without_training_rows_every_language_is_undetermined(spark):
     [row] = rows_of(fit_language_model(documents(spark, [])).identify(documents(spark, [(1, "some text")])))
     assert (row["lang_pred"], row["score"]) == ("und", 0)
