@@ -1,21 +1,22 @@
 """Text files as numbered lines, for formats in which a file's first line says how to read the rest.
 
 Spark's file sources pass over empty files and every name that starts with ``_`` or ``.``, and cannot number lines.
-A download must be accounted for whole, so it is listed here, and tasks read byte ranges of its files.
+A download must be accounted for whole, so tasks list its folders and read byte ranges of its files.
 """
 
 import codecs
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.operators.placement import materialise, over_all_cores
+from fieldseries.operators.placement import materialise, over_all_cores, task_count
 from fieldseries.sources import files, storage
 from fieldseries.sources.tables import small_table
 
@@ -24,11 +25,25 @@ SPLIT_BYTES = 16 << 20
 
 _LINE_END = re.compile(rb"\r\n?|\n")
 _SEARCH_BYTES = 1 << 16
+_ENTRY = pa.schema({"file_path": "string", "size": "int64", "modified_ns": "int64", "is_file": "bool"})
+_BATCH_ENTRIES = 10_000
 
 
 def list_download(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``LISTING`` of every file at any depth of ``folder``."""
-    return small_table(spark, storage.walk(files.qualified(spark, folder)), LISTING)
+    """The ``LISTING`` of every file that is now at any depth of ``folder``.
+
+    Tasks list the folders one depth after another, so the paths never gather in one process.
+    """
+    root = files.qualified(spark, folder)
+    if not storage.is_folder(root):
+        raise FileNotFoundError(folder)
+    folders, count, depths = small_table(spark, [("",)], "file_path string"), 1, []
+    while count:
+        spread = folders.repartition(min(count, task_count(spark)))
+        depths.append(materialise(spread.mapInArrow(partial(_list_folders, root), f"{LISTING}, is_file boolean")))
+        folders = depths[-1].where("NOT is_file").select("file_path")
+        count = folders.count()
+    return reduce(DataFrame.union, depths).where("is_file").drop("is_file")
 
 
 @dataclass(frozen=True)
@@ -87,6 +102,12 @@ class TextFiles:
         return cls(counted.groupBy("file_path").agg(*summary).unionByName(others, allowMissingColumns=True), lines_of)
 
 
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (path for batch in batches for path in batch["file_path"].to_pylist())
+    for found in batched(storage.entries(root, folders), _BATCH_ENTRIES):
+        yield pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, entry)) for entry in found], _ENTRY)
+
+
 def _count_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each split's edges to the starts of lines, and add its line count and, in a file's first, the header."""
     for batch in batches:

@@ -6,7 +6,7 @@ Locations are fully qualified, as :func:`fieldseries.sources.files.qualified` gi
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -23,11 +23,22 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
 
 
-def walk(folder: str) -> list[tuple[str, int, int]]:
-    """The relative path, size and modification time in nanoseconds of every file at any depth, whatever its name."""
-    file_system, root = resolve(folder)
-    entries = file_system.get_file_info(fs.FileSelector(root, recursive=True))
-    return [(posixpath.relpath(entry.path, root), entry.size, entry.mtime_ns) for entry in entries if entry.is_file]
+def is_folder(location: str) -> bool:
+    """Whether a folder exists at the location."""
+    file_system, path = resolve(location)
+    return file_system.get_file_info(path).type == fs.FileType.Directory
+
+
+def entries(root: str, folders: Iterable[str]) -> Iterator[tuple[str, int | None, int | None, bool]]:
+    """The files and folders directly in ``folders``, whatever their names. All paths are relative to ``root``.
+
+    Each is given as its path, its size, its modification time in nanoseconds and whether it is a file.
+    """
+    file_system, base = resolve(root)
+    for folder in folders:
+        for entry in file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder) if folder else base)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield posixpath.relpath(entry.path, base), entry.size, entry.mtime_ns, entry.is_file
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from fieldseries.sources import files, storage
+from fieldseries.sources.lines import list_download
 
 
 def table_version(spark: SparkSession, *locations: str) -> str:
@@ -15,7 +15,8 @@ def table_version(spark: SparkSession, *locations: str) -> str:
 
 def download_version(spark: SparkSession, folder: str) -> str:
     """As :func:`table_version`, for a download, in which hidden and empty files count too."""
-    return _digest(sorted(storage.walk(files.qualified(spark, folder))))
+    listing = list_download(spark, folder)
+    return _digest(tuple(listing.selectExpr("bit_xor(xxhash64(file_path, size, modified_ns))").collect()[0]))
 
 
 def _digest(described: object) -> str:

@@ -109,6 +109,22 @@ def test_lines_are_numbered_across_the_splits_of_files_of_any_name(spark, tmp_pa
     assert tuples(text.lines_of(text.files)) == numbered
 
 
+def test_a_download_is_listed_once_and_by_tasks(spark, tmp_path):
+    contents = {f"_{at}/.old/a b%20/{at}.csv": "x" * at for at in range(12)} | {"top.csv": "x"}
+    (tmp_path / "no files").mkdir()
+    listing = list_download(spark, write_files(tmp_path, contents))
+    write_files(tmp_path, {"_0/late.csv": "x"})
+    expected = [(path, len(text), (tmp_path / path).stat().st_mtime_ns) for path, text in contents.items()]
+    assert tuples(listing) == sorted(expected)
+    assert "LocalRelation" not in listing._jdf.queryExecution().analyzed().toString()
+
+
+def test_an_empty_download_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert list_download(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        list_download(spark, str(tmp_path / "missing"))
+
+
 def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_path):
     contents = {
         "x/T_A_SITEINFO.csv": 'SITE_ID,VARIABLE,DATAVALUE\nA,SITE_DESC,"wet, ""very""\nwet"\nA,SITE_NAME, Bog \n',
