@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldseries.functions import named
 from fieldseries.sources import files
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -26,6 +27,12 @@ def materialise(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     return stored
 
 
+def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """Have some aggregates worked out on the way when ``rows`` are next written, without a job of their own."""
+    observation = Observation()
+    return rows.observe(observation, *named(**measures)), observation
+
+
 def row_bytes(columns: Sequence[str]) -> str:
     """A generous measure of the memory that a row of these columns takes in a broadcast table."""
     return f"({_ROW_OVERHEAD_BYTES + 8 * len(columns)}L + octet_length(string(struct({', '.join(columns)}))))"
