@@ -62,3 +62,73 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), frequent AS (
+    SELECT lang, array_to_string(words[place : place + size - 1], ' ') AS phrase, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM pieces), range(1, 6) sizes(size)
+    WHERE place + size - 1 <= len(words)
+    GROUP BY ALL
+    HAVING f >= 100
+), candidates AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM frequent WHERE len(words) > 1
+), inner_parts AS (
+    SELECT lang, array_to_string(words[low : high], ' ') AS part, a AS longer
+    FROM candidates, range(1, 6) lows(low), range(1, 6) highs(high)
+    WHERE low < high AND high <= len(words) AND high - low + 1 < len(words)
+), weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, first_part.f AS l, rest.f AS r, n,
+        (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score, cut
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) cuts
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) totals ON totals.lang = cuts.lang
+    JOIN frequent first_part ON first_part.lang = cuts.lang AND first_part.phrase = array_to_string(words[:cut], ' ')
+    JOIN frequent rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[cut + 1:], ' ')
+    WHERE NOT EXISTS (FROM inner_parts WHERE inner_parts.lang = cuts.lang AND part = cuts.phrase AND longer >= a)
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest
+QUALIFY rank <= 2000
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), cases AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, orders, range(1, 6) steps(step)
+    WHERE length(filter_order) = 5
+), counts AS (
+    SELECT part, filter_order, step::INTEGER AS step, letter, count(*) FILTER (NOT gone AND NOT fails) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails, count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM cases
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counts
+"""

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldseries.llm.collocations import mine_collocations
 from fieldseries.llm.embedding_dedup import embedding_duplicates
+from fieldseries.llm.filter_audit import audit_filters, with_later_copies, with_text_profile
 from fieldseries.llm.language_id import fit_language_model
 from fieldseries.llm.line_frequency import remove_frequent_lines
 from fieldseries.llm.mixing import fit_mixture
 from fieldseries.llm.piece_lattice import PieceVocabulary
 from fieldseries.llm.piece_sampling import decode_pieces, sample_pieces
+from fieldseries.llm.pii import fit_pii_model
+from fieldseries.llm.pii_candidates import CERTAIN_SHAPES
 from fieldseries.llm.raking import Tempered
 from fieldseries.llm.simhash import near_duplicate_groups
 from fieldseries.llm.substring_dedup import remove_repeated_passages
@@ -17,6 +21,7 @@ from fieldseries.llm.token_shards import TokenShards
 from fieldseries.llm.topics import with_tokens_and_topic
 from fieldseries.llm.toxicity import fit_toxicity_model
 from fieldseries.llm.vocabularies import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_vocabulary
+from fieldseries.operators.placement import materialise, splittable
 from fieldseries.sources.files import scratch_folder
 
 END_OF_DOCUMENT_ID = 2
@@ -25,6 +30,15 @@ END_OF_DOCUMENT_ID = 2
 MIXING_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
 MIXING_TOKEN_FRACTION = 0.5
 
+# When a document fails each audited filter: it is short, repetitive, shouting, has symbols, or is a copy.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "later_copy",
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -110,3 +124,32 @@ def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     vocabulary = piece_vocabulary(spark, tokenizer_dir)
     decoded = decode_pieces(sample_pieces(read_corpus_table(spark, data_dir), vocabulary), vocabulary)
     return decoded.selectExpr("doc_id", "n_pieces", "piece_ids", "decoded_text <=> text AS lossless")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur at least 100 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the spans that are certain."""
+    docs = read_corpus_table(spark, data_dir)
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    annotated = fit_pii_model(docs).annotate(docs.select("doc_id", "text"))
+    return annotated.selectExpr("doc_id", "spans", "filter(spans, span -> span.certain) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in CERTAIN_SHAPES),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes per source, of all, good and toxic documents, in each of their 120 orders."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", "text")
+    profiles = with_later_copies(materialise(with_text_profile(docs).drop("text")))
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    filters = {name: F.expr(fails) for name, fails in AUDITED_FILTERS.items()}
+    tracked = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(profiles.join(splittable(labels), "doc_id", "left"), filters, tracked)

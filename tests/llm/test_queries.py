@@ -14,12 +14,12 @@ from fieldseries.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of, words_of
 
-LABELS = "doc_id bigint, toxic int"
+LABELS = "doc_id bigint, toxic int, quality int"
 
 
 def write_tables(spark, folder, rows, labels=()) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
+    small_table(spark, [(*label, None)[:3] for label in labels], LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -36,12 +36,15 @@ def empty_tables(spark, tmp_path_factory) -> str:
     [
         (queries.line_frequency_quality, plain_sql.LINE_FREQUENCY_QUALITY),
         (queries.repeated_passages, plain_sql.REPEATED_PASSAGES),
+        (queries.phrase_collocations, plain_sql.PHRASE_COLLOCATIONS),
+        (queries.filter_interactions, plain_sql.FILTER_INTERACTIONS),
     ],
-    ids=["line frequency", "repeated passages"],
+    ids=["line frequency", "repeated passages", "collocations", "filter interactions"],
 )
 def test_a_query_matches_its_sql(spark, small_tables, query, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{small_tables}/documents.parquet'")
+        for name in "documents", "labels":
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_tables}/{name}.parquet'")
         assert_same_rows(query(spark, small_tables), connection.sql(statement).to_arrow_table())
 
 
@@ -66,6 +69,9 @@ def test_the_query_and_its_sql_remove_a_rare_footer_from_a_large_host(spark, tmp
         queries.raked_mixture,
         queries.embedding_groups,
         queries.sampled_pieces,
+        queries.phrase_collocations,
+        queries.personal_data_spans,
+        queries.filter_interactions,
         corpus_pipeline.run,
     ],
 )
