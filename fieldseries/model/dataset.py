@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from fieldseries.model.training import shard_sequences
+from fieldseries.model.training import Shards, shard_sequences
 from fieldseries.operators.placement import materialise
 from fieldseries.plans.panel import LABEL, Calendar, Scaler, clean_panel, fit_scaler, pack_sequences, with_splits
 from fieldseries.schemas import FEATURES
@@ -19,7 +19,7 @@ class Dataset:
     keys: tuple[str, ...] = ("site",)
     calendar: Calendar = Calendar()
     features: tuple[str, ...] = FEATURES
-    _shards: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _shards: dict[int | None, Shards] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_file_rows(cls, rows: DataFrame, holdout: DataFrame, calendar: Calendar = Calendar()) -> "Dataset":
@@ -52,7 +52,7 @@ class Dataset:
         """:attr:`sequences`, packed once for work that reads them several times."""
         return materialise(self.sequences)
 
-    def training_shards(self, shard_sites: int) -> DataFrame:
+    def training_shards(self, shard_sites: int | None) -> Shards:
         """The training sites' sequences. Held-out sites are not in them, so they cannot reach the weights."""
         if shard_sites not in self._shards:
             sequences = self.stored_sequences.where("split = 'train'")

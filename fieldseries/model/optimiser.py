@@ -1,4 +1,4 @@
-"""Adam under a cyclical learning rate, and the state that a restart needs."""
+"""Adam under a cyclical learning rate, momentum over averaged shards, and the state that a restart needs."""
 
 import io
 from dataclasses import asdict, dataclass, replace
@@ -40,18 +40,23 @@ class CyclicalRate:
 
 @dataclass(frozen=True, eq=False)
 class Checkpoint:
-    """Weights after ``epoch_no``, Adam's two moments, and the number of updates, which places the rate."""
+    """Weights after ``epoch_no``, with Adam's two moments and the ``velocity`` of the averaged changes.
+
+    ``step`` counts the updates in a row, which places the rate, and ``updates`` those of all shards together.
+    """
 
     epoch_no: int
     step: int
+    updates: int
     weights: np.ndarray
     momentum: np.ndarray
     variance: np.ndarray
+    velocity: np.ndarray
 
     @classmethod
     def fresh(cls, weights: np.ndarray, epoch_no: int = 0) -> "Checkpoint":
         """Weights with an optimiser that has seen nothing yet."""
-        return cls(epoch_no, 0, weights, np.zeros_like(weights), np.zeros_like(weights))
+        return cls(epoch_no, 0, 0, weights, *np.zeros((3, len(weights))))
 
     def updated(self, gradient: np.ndarray, rate: CyclicalRate) -> "Checkpoint":
         """The state after one Adam update."""
@@ -62,6 +67,11 @@ class Checkpoint:
         weights = self.weights - rate.at(self.step) * direction
         return replace(self, step=step, weights=weights, momentum=momentum, variance=variance)
 
+    def carried_on(self, start: np.ndarray, outer_momentum: float) -> "Checkpoint":
+        """Take the change of the weights since ``start`` as one step of descent with Nesterov momentum."""
+        velocity = outer_momentum * self.velocity + (self.weights - start)
+        return replace(self, weights=self.weights + outer_momentum * velocity, velocity=velocity)
+
     def to_bytes(self) -> bytes:
         """The checkpoint as a NumPy archive."""
         content = io.BytesIO()

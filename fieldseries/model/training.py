@@ -1,8 +1,9 @@
-"""Data-parallel training by local updates and model averaging (McMahan et al., 2017).
+"""Data-parallel training by local updates, averaging and outer momentum (Chen and Huo, 2016).
 
-Sites are dealt into shards once. An epoch is one Spark job: every shard starts from the same weights and runs
-Adam over its own sites, and Spark averages the results. Only weight-sized vectors leave the executors. Several
-models can share the job, so a search or a cross-validation reads the sequences no more often than one fit.
+Sites are dealt evenly into shards once, and each epoch goes through them in a new order. In one Spark job, every
+shard starts from the same weights and runs Adam over some of its sites, and Spark averages the results. Only
+weight-sized vectors leave the executors. The more shards there are, the less noisy their average is and the further
+momentum carries it. Several models can share a job, so a search reads the sequences no more often than one fit.
 
 Shards, their order and the dropout follow from the sites' names and the seed alone. A task that is run again,
 a restart and a cluster of another size therefore all give the same weights. That needs double precision: in
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,13 @@ from fieldseries.model.batches import Batch, list_column, row_arrays, side_by_si
 from fieldseries.model.network import Model, Network
 from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
+from fieldseries.operators.ordered import deal_evenly
 from fieldseries.operators.placement import materialise
 
 _FAN_IN = 96
-_RESULT = "trial bigint, days bigint, step bigint, state array<double>"
+_RESULT = "trial bigint, days bigint, step bigint, updates bigint, state array<double>"
+# Shards would cost a smaller panel more updates in a row than they save time.
+_FEW_SITES = 16
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,10 @@ class Recipe:
     """What to train and how.
 
     Attributes:
-        shard_sites: How many sites a task learns from in an epoch, on average. The number of tasks grows with the
-            sites, while the number of updates per epoch stays about ``shard_sites / batch_sites``.
+        shard_sites: The most sites in a shard. By default both the shards and their number grow as the square root
+            of the sites, so that more sites mean more tasks and also more updates in a row.
+        sync_sites: The most sites that a shard learns from before the shards are averaged.
+        outer_momentum: The limit of the momentum over the averages. With 0 they are taken as they are.
         batch_sites: How many sites an update looks at.
         window_days: By default the gradient runs through whole sequences. With a number, there is an update for
             every so many days, and only the state is carried from one to the next.
@@ -50,18 +56,20 @@ class Recipe:
     dropout: float = 0.1
     l2_decay: float = L2_DECAY
     rate: CyclicalRate = CyclicalRate()
-    shard_sites: int = 24
+    shard_sites: int | None = None
+    sync_sites: int = 64
+    outer_momentum: float = 0.9
     batch_sites: int = 1
     window_days: int | None = None
     mask_missing: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
-        counts = self.epochs, self.shard_sites, self.batch_sites, self.window_days
+        counts = self.epochs, self.shard_sites, self.sync_sites, self.batch_sites, self.window_days
         if any(count is not None and count < 1 for count in counts):
-            raise ValueError("epochs, shard_sites, batch_sites and window_days must be positive")
-        if not (0 <= self.dropout < 1 and self.l2_decay >= 0 and self.seed >= 0):
-            raise ValueError("dropout must lie in [0, 1), and l2_decay and seed must not be negative")
+            raise ValueError("epochs, shard_sites, sync_sites, batch_sites and window_days must be positive")
+        if not (0 <= self.dropout < 1 and 0 <= self.outer_momentum < 1 and self.l2_decay >= 0 and self.seed >= 0):
+            raise ValueError("dropout and outer_momentum must lie in [0, 1), and l2_decay and seed must not be negative")
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,33 +90,60 @@ class Trial:
         return Model(self.recipe.network, self.checkpoint.weights)
 
 
-def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int, shard_sites: int) -> DataFrame:
-    """Deal the sequences of ``sites`` sites into shards of about ``shard_sites``, stored for all epochs to read."""
+@dataclass(frozen=True)
+class Shards:
+    """Stored sequences in ``count`` partitions. Within one, each has a ``slot`` of its own below ``slots``."""
+
+    sequences: DataFrame
+    count: int
+    slots: int
+
+
+def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int, shard_sites: int | None) -> Shards:
+    """Deal the sequences of ``sites`` sites into shards that differ by at most one. See :class:`Recipe`."""
+    count = max(1, ceil(sites / shard_sites) if shard_sites else isqrt(max(sites - _FEW_SITES, 0)) // 2)
     fold_no = "fold_no" if "fold_no" in sequences.columns else "0 AS fold_no"
-    shards = sequences.repartition(max(1, ceil(sites / shard_sites)), *keys)
-    ordered = shards.sortWithinPartitions(F.xxhash64(*keys), *keys)
-    return materialise(ordered.selectExpr("features", "targets", "observed", fold_no))
+    dealt = deal_evenly(sequences, keys, max(sites, 1), "place").repartitionById(count, F.col("place") - 1)
+    columns = "features", "targets", "observed", fold_no, f"(place - 1) div {count} AS slot"
+    return Shards(materialise(dealt.selectExpr(*columns)), count, ceil(sites / count))
+
+
+def train_epoch(shards: Shards, trials: Sequence[Trial], fan_in: int = _FAN_IN) -> list[Trial]:
+    """Take every trial through all sites once, in an order that follows from its seed and the epoch."""
+    stages = max(1, ceil(shards.slots / min(trial.recipe.sync_sites for trial in trials)))
+    orders = (np.array_split(_chance(trial).permutation(shards.slots), stages) for trial in trials)
+    for turns in list(zip(*orders)):
+        trials = _train_stage(shards, trials, [turn.tolist() for turn in turns], fan_in)
+    return [replace(t, checkpoint=replace(t.checkpoint, epoch_no=t.checkpoint.epoch_no + 1)) for t in trials]
 
 
-def train_epoch(shards: DataFrame, trials: Sequence[Trial], fan_in: int = _FAN_IN) -> list[Trial]:
-    """Take every trial through one epoch. Each shard's result counts by the days it learnt from.
+def _train_stage(shards: Shards, trials: Sequence[Trial], turns: list[list[int]], fan_in: int) -> list[Trial]:
+    """One job, in which each trial learns from the slots of its turn. A shard's result counts by its days.
 
     The results are averaged in a tree, so that no step receives more than about ``fan_in`` of them per trial.
     """
-    results = shards.mapInArrow(partial(_train_shard, trials), _RESULT)
-    tasks = shards.rdd.getNumPartitions()
+    due = shards.sequences.where(f"slot IN ({', '.join(map(str, sorted({-1}.union(*turns))))})")
+    results, tasks = due.mapInArrow(partial(_train_shard, trials, turns), _RESULT), shards.count
     while tasks > fan_in:
         tasks = ceil(tasks / fan_in)
         results = results.repartition(tasks).mapInArrow(_average, _RESULT)
 
-    checkpoints = [replace(trial.checkpoint, epoch_no=trial.checkpoint.epoch_no + 1) for trial in trials]
+    trials = list(trials)
     for result in _average(results.toArrow().to_batches()):
-        at, step = result["trial"][0].as_py(), result["step"][0].as_py()
-        checkpoints[at] = Checkpoint(checkpoints[at].epoch_no, step, *np.split(row_arrays(result["state"])[0], 3))
-    return [replace(trial, checkpoint=checkpoint) for trial, checkpoint in zip(trials, checkpoints)]
+        at, _, step, updates = (column[0].as_py() for column in result.columns[:4])
+        before, state = trials[at].checkpoint, np.split(row_arrays(result["state"])[0], 3)
+        averaged = Checkpoint(before.epoch_no, step, before.updates + updates, *state, before.velocity)
+        # The noise of an average falls as the square root of the shards, and by as much the steps can grow.
+        momentum = min(trials[at].recipe.outer_momentum, 1 - shards.count**-0.5)
+        trials[at] = replace(trials[at], checkpoint=averaged.carried_on(before.weights, momentum))
+    return trials
 
 
-def fit(shards: DataFrame, trials: Sequence[Trial]) -> list[dict[int, Model]]:
+def _chance(trial: Trial, *place: int) -> np.random.Generator:
+    return np.random.default_rng([trial.recipe.seed, abs(trial.checkpoint.epoch_no), len(place), *place])
+
+
+def fit(shards: Shards, trials: Sequence[Trial]) -> list[dict[int, Model]]:
     """Train each trial for its recipe's epochs, and return its model after every epoch."""
     histories = [{} for _ in trials]
     running = dict(enumerate(trials))
@@ -120,47 +155,42 @@ def fit(shards: DataFrame, trials: Sequence[Trial]) -> list[dict[int, Model]]:
     return histories
 
 
-def _train_shard(trials: Sequence[Trial], records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream one shard through all trials, a batch of sites at a time."""
-    shard = TaskContext.get().partitionId()
-    checkpoints, days = [trial.checkpoint for trial in trials], [0] * len(trials)
-    randoms = [np.random.default_rng([t.recipe.seed, abs(t.checkpoint.epoch_no), shard]) for t in trials]
-    for batch in _batches(records, min(trial.recipe.batch_sites for trial in trials)):
-        for at, trial in enumerate(trials):
-            seen = trial.view(batch) if trial.view else batch
-            checkpoints[at], learnt = _learn(trial.recipe, checkpoints[at], seen, randoms[at])
-            days[at] += learnt
-    for at, checkpoint in enumerate(checkpoints):
-        if days[at]:
+def _train_shard(
+    trials: Sequence[Trial], turns: list[list[int]], records: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take each trial through one shard's sites of its turn, a batch at a time."""
+    sites = {
+        slot: site
+        for record in records
+        for *site, slot in zip(*map(row_arrays, record.columns[:3]), *(c.to_pylist() for c in record.columns[3:]))
+    }
+    for at, (trial, turn) in enumerate(zip(trials, turns)):
+        checkpoint, days = trial.checkpoint, 0
+        random = _chance(trial, TaskContext.get().partitionId(), checkpoint.step)
+        for group in batched((sites[slot] for slot in turn if slot in sites), trial.recipe.batch_sites):
+            *sequences, fold_no = zip(*group)
+            batch = Batch(*map(side_by_side, sequences), np.array(fold_no))
+            checkpoint, learnt = _learn(trial.recipe, checkpoint, trial.view(batch) if trial.view else batch, random)
+            days += learnt
+        if days:
             state = np.concatenate([checkpoint.weights, checkpoint.momentum, checkpoint.variance])
-            yield _result(at, days[at], checkpoint.step, state)
+            yield _result(at, days, checkpoint.step, checkpoint.step - trial.checkpoint.step, state)
 
 
-def _result(trial: int, days: int, step: int, state: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"trial": [trial], "days": [days], "step": [step], "state": list_column([state])})
+def _result(trial: int, days: int, step: int, updates: int, state: np.ndarray) -> pa.RecordBatch:
+    counts = {"trial": [trial], "days": [days], "step": [step], "updates": [updates]}
+    return pa.record_batch(counts | {"state": list_column([state])})
 
 
 def _average(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the results of each trial into one."""
     by_trial = defaultdict(list)
     for record in results:
-        for trial, *result in zip(*(column.to_pylist() for column in record.columns[:3]), row_arrays(record["state"])):
+        for trial, *result in zip(*(column.to_pylist() for column in record.columns[:4]), row_arrays(record["state"])):
             by_trial[trial].append(result)
     for trial, own in by_trial.items():
-        days, steps, states = zip(*own)
-        yield _result(trial, sum(days), max(steps), np.average(states, axis=0, weights=days))
-
-
-def _batches(records: Iterator[pa.RecordBatch], size: int) -> Iterator[Batch]:
-    """Regroup sites into batches that do not depend on how Spark cut its Arrow records."""
-    sites = (
-        site
-        for record in records
-        for site in zip(*map(row_arrays, record.columns[:3]), record["fold_no"].to_numpy())
-    )
-    for group in batched(sites, size):
-        *sequences, fold_no = zip(*group)
-        yield Batch(*map(side_by_side, sequences), np.array(fold_no))
+        days, steps, updates, states = zip(*own)
+        yield _result(trial, sum(days), max(steps), sum(updates), np.average(states, axis=0, weights=days))
 
 
 def _learn(recipe: Recipe, checkpoint: Checkpoint, batch: Batch, random: np.random.Generator) -> tuple[Checkpoint, int]:
