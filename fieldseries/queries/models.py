@@ -143,6 +143,11 @@ def cross_validate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.cross_validate(scratch_project(spark, data_dir), _dataset(spark, data_dir))
 
 
+def training_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out sites' predictions from fits to an eighth, a quarter, half and all of the training sites."""
+    return experiments.fit_growing_shares(scratch_project(spark, data_dir), _dataset(spark, data_dir))
+
+
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and training error of a same-day linear model under absolute-error loss."""
     return baseline.fit_linear_baseline(_dataset(spark, data_dir))
