@@ -1,14 +1,14 @@
 """The outputs of one project, under ``<work_dir>/<project>``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldseries.jobs.ingest import SceneStore
+from fieldseries.jobs.scene_store import SceneStore
 from fieldseries.plans.features import BASE_VARIABLES, feature_columns
 from fieldseries.plans.scenes import EXPORT_TABLES, SceneArchive
-from fieldseries.schemas import typed
+from fieldseries.schemas import TABLES, typed
 from fieldseries.settings import Settings
 from fieldseries.sources.outputs import Table
 from fieldseries.sources.tables import read_table
@@ -51,25 +51,45 @@ class Project:
         schema = f"obs_date date, {typed(self.settings.keys, 'string')}, {typed(feature_columns(variables))}"
         return Table(self.spark, self.path(f"{self.settings.source}/features"), schema, "csv")
 
-    def scenes(self) -> SceneArchive:
-        """The images in ``scene_dir``, which holds a :class:`SceneStore` or an export."""
+    @property
+    def scene_store(self) -> SceneStore:
+        """The store in ``scene_dir``."""
         self.settings.require("scene_dir")
-        store = SceneStore(self.spark, self.settings.scene_dir)
-        return store.read() if store.scenes.commits() else SceneArchive.read(self.spark, self.settings.scene_dir)
+        return SceneStore(self.spark, self.settings.scene_dir)
 
-    def answers(self) -> DataFrame:
-        """The point answers in ``points_dir``."""
+    @property
+    def own_answers(self) -> Table:
+        """The point answers that the ``answer`` job writes to ``points_dir``."""
         self.settings.require("points_dir")
+        schema = f"{TABLES['point_samples']}, network string, image_id bigint"
+        return Table(self.spark, f"{self.settings.points_dir}/answers", schema)
+
+    def scenes(self, version: str | None = None) -> SceneArchive:
+        """The images in ``scene_dir``, which holds a :class:`SceneStore` or an export.
+
+        An export's footprints are worked out once for each :meth:`remote_version`, and kept with the project.
+        """
+        if self.scene_store.scenes.commits():
+            return self.scene_store.read()
+        export, version = SceneArchive.read(self.spark, self.settings.scene_dir), version or self.remote_version()
+        bounds = export.image_bounds()
+        kept = Table.like(bounds, self.path("footprints"))
+        footprints = kept.read() if kept.labels()[-1:] == [version] else kept.replace(bounds, version)
+        return replace(export, footprints=footprints)
+
+    def answers(self) -> DataFrame:
+        """The point answers in ``points_dir``: the project's own if there are any, or else an image service's."""
+        if self.own_answers.commits():
+            return self.own_answers.read().drop("network", "image_id")
         return read_table(self.spark, self.settings.points_dir, "point_samples")
 
     def remote_version(self) -> str:
         """Changes whenever the files of the remote source do."""
         settings = self.settings
-        settings.require(settings.remote_source)
+        if loads := (self.own_answers if settings.points_dir else self.scene_store.scenes).commits():
+            return f"load{loads[-1].number}"
         if settings.points_dir:
             return table_version(self.spark, f"{settings.points_dir}/point_samples.parquet")
-        if loads := SceneStore(self.spark, settings.scene_dir).scenes.commits():
-            return f"load{loads[-1].number}"
         return table_version(self.spark, *(f"{settings.scene_dir}/{name}.parquet" for name in EXPORT_TABLES))
 
     def published(self, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
@@ -33,9 +33,16 @@ def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *named(**measures)), observation
 
 
-def row_bytes(columns: Sequence[str]) -> str:
-    """A generous measure of the memory that a row of these columns takes in a broadcast table."""
-    return f"({_ROW_OVERHEAD_BYTES + 8 * len(columns)}L + octet_length(string(struct({', '.join(columns)}))))"
+def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Row]:
+    """:func:`materialise`, and some :func:`observed` numbers, which are 0 if there are no rows."""
+    watched, observation = observed(rows, **measures)
+    return materialise(watched), Row(**{name: value or 0 for name, value in observation.get.items()})
+
+
+def row_bytes(columns: Sequence[str], others: int = 0) -> str:
+    """A generous measure of the memory that a row of these columns and ``others`` numbers takes in a broadcast."""
+    fixed = _ROW_OVERHEAD_BYTES + 8 * (len(columns) + others)
+    return f"({fixed}L + octet_length(string(struct({', '.join(columns)}))))"
 
 
 def is_small(lookup: DataFrame, at_most: float = inf) -> bool:

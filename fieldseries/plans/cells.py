@@ -8,113 +8,134 @@ months, which turns a spatial and temporal range join into equi-joins.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from math import inf
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double, finite, floor_div
-from fieldseries.operators.placement import broadcast_if_small, materialise, over_all_cores, row_bytes
-from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_TILE, SceneArchive, tile_key
+from fieldseries.operators.placement import (
+    broadcast_if_small,
+    is_small,
+    materialise,
+    measured,
+    over_all_cores,
+    row_bytes,
+    splittable,
+)
+from fieldseries.operators.pruning import in_folders
+from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_BY, STORED_TILE, SceneArchive
 
 CELL = ("grid_id", "x", "y")
 
 # A cell with more sites than this hands its values to them in several tasks.
 SITES_PER_SHARE = 512
-# Up to this many tiles are named to the scan of a store. With more, the joins alone select the pixels.
-MAX_LISTED_TILES = 20_000
 
-# The sides of squares in degrees. An image uses the smallest that is no smaller than itself.
-_SQUARE_SIDES = (0.125, 2.0, 32.0, inf)
+# The sides of squares in degrees. An image uses the smallest that is no smaller than itself, or else the largest.
+_SQUARE_SIDES = (0.125, 2.0, 32.0)
 _SQUARE = ("side", "square_lon", "square_lat")
 _AXES = {"x": "lon", "y": "lat"}
 _IMAGE = ("image_id", "grid_id", "product", "time_ms", "obs_date", "factor")
 _SITE_CELL = ("site_key", "start_date", "end_date", *CELL)
 _BOX = {"low_x": "min(low_x)", "high_x": "max(high_x)", "low_y": "min(low_y)", "high_y": "max(high_y)"}
-_SERVES = """min_x <= high_x AND max_x >= low_x AND min_y <= high_y AND max_y >= low_y
-    AND obs_date BETWEEN start_date AND end_date"""
+_HULL = {**_BOX, "start_date": "min(start_date)", "end_date": "max(end_date)"}
 
 
 @dataclass(frozen=True)
 class SiteCells:
     """Two small stored tables, and their joins with the pixels of an archive.
 
+    Together they are a work list: an image is wanted in the patches around those sites on its own grid that were
+    running when it was taken. The list is never spelled out, since it has a row per site and image. A pixel learns
+    its grid and day from its image, and with those looks up its patch.
+
     Attributes:
         rows: ``site_key``, its period and a ``CELL``, which covers the pixels from ``low_x, low_y`` to
             ``high_x, high_y``. That is just itself unless cells are coarsened by a ``factor``.
-        images: The archive's scenes that lie near some site and were taken in its period.
+        images: The archive's scenes, or at least those that lie near some site and were taken in its period.
+        image_bytes: At most what they take in a broadcast.
     """
 
     archive: SceneArchive
     rows: DataFrame
     images: DataFrame
+    image_bytes: int
 
     @cached_property
     def _extent(self) -> Row:
-        """The bounds of all cells and images, and the sizes that decide how they are joined."""
+        """The bounds of all cells, and the sizes that decide how they are joined."""
         months = "(datediff(end_date, start_date) div 28 + 2)"
-        cells = self.rows.groupBy(*CELL, *_BOX).agg(
-            *named(sites="count(*)", month_bytes=f"sum({row_bytes(_SITE_CELL)} * {months})")
+        cells = self.rows.groupBy(*CELL).agg(
+            *named(**_HULL, sites="count(*)", month_bytes=f"sum({row_bytes(_SITE_CELL)} * {months})")
         )
-        images = self.images.selectExpr("image_id", "partner.image_id AS partner_id", f"{row_bytes(_IMAGE)} AS bytes")
         measures = {
             **_BOX,
-            "low_id": "min(least(image_id, partner_id))",
-            "high_id": "max(greatest(image_id, partner_id))",
             "most_sites": "max(sites)",
-            "pixel_bytes": f"sum({row_bytes(['x', 'y'])} * (high_x - low_x + 1) * (high_y - low_y + 1))",
+            "patch_bytes": f"4 * sum({row_bytes([*CELL, *_HULL])} * (high_x - low_x + 1) * (high_y - low_y + 1))",
             "month_bytes": "sum(month_bytes)",
-            "image_bytes": "sum(bytes)",
         }
-        both = cells.unionByName(images, allowMissingColumns=True)
-        return both.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in measures.items())).collect()[0]
+        return cells.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in measures.items())).collect()[0]
+
+    def pixels(self) -> DataFrame:
+        """The pixels in the cells, copies included, each with its image's grid, product, time and ``factor``."""
+        images = self.images.selectExpr(*_IMAGE, "obs_date AS first_date", "obs_date AS last_date")
+        return self._wanted(images, reach=0).drop("first_date", "last_date")
+
+    def pairs(self) -> DataFrame:
+        """The images that have a partner, with its ``probability_image_id``, marked for joining."""
+        pairs = self.images.where("partner IS NOT NULL")
+        pairs = pairs.selectExpr("image_id", "solar_azimuth", "partner.image_id AS probability_image_id")
+        return broadcast_if_small(pairs, self.image_bytes)
+
+    def surroundings(self, reach: int) -> DataFrame:
+        """The pixels of :meth:`pairs` and of their partners that lie within ``reach`` of a cell, and few others."""
+        pairs, days = self.images.where("partner IS NOT NULL"), ("obs_date AS first_date", "obs_date AS last_date")
+        optical = pairs.selectExpr("image_id", "grid_id", *days, "'reflectance' AS product")
+        # A partner is wanted on the grids and days of the images that it serves, whatever its own are.
+        partners = pairs.groupBy("partner.image_id", "grid_id").agg(
+            *named(first_date="min(obs_date)", last_date="max(obs_date)", product="'cloud_probability'")
+        )
+        return self._wanted(optical.unionByName(partners), reach).drop("grid_id", "first_date", "last_date")
 
-    def surroundings(self, reach: int = 0) -> DataFrame:
-        """Pixels that include all within ``reach`` of a cell, in the chosen images and their partners, and few others.
+    def _wanted(self, images: DataFrame, reach: int) -> DataFrame:
+        """Join images, each for a ``grid_id`` from ``first_date`` to ``last_date``, to their pixels near its cells.
 
-        The scan of a store skips the months and tiles that hold none. An export can only be cut by overall bounds.
+        Of a store, only the folders that hold such pixels are read. An export can only be cut by overall bounds.
         """
-        extent = self._extent
-        pixels = self.archive.pixels.where(f"image_id BETWEEN {extent.low_id} AND {extent.high_id}")
+        pixels, extent, key = self.archive.pixels, self._extent, ["image_id"]
+        if "tile" in pixels.columns:
+            parts = self.archive.footprints.join(images.drop("product"), "image_id")
+            tiles = self._patches(reach, STORED_TILE, "trunc(start_date, 'month')", "trunc(end_date, 'month')")
+            parts = parts.join(splittable(tiles), _in_patch(STORED_TILE, reach, "min_", "max_") & _on_duty(), "left_semi")
+            pixels = in_folders(pixels, parts, STORED_BY).drop("obs_month", "tile").fillna("", "product")
+            key.append("product")
         for axis in _AXES:
             low, high = extent[f"low_{axis}"] - reach, extent[f"high_{axis}"] + reach
             pixels = pixels.where(f"{axis} BETWEEN {low} AND {high}")
-        if "tile" in pixels.columns:
-            pixels = pixels.where(self._stored_parts(reach)).drop("tile", "obs_month")
 
         # The surroundings of a pixel overlap at most four patches of this size.
         side = 2 * reach + 1
-        patches = broadcast_if_small(self._patches(reach, side).drop("grid_id").distinct(), 4 * extent.pixel_bytes)
-        inside = " AND ".join(f"patch_{axis} = {floor_div(axis, side)}" for axis in _AXES)
-        return pixels.join(patches, F.expr(inside), "left_semi")
-
-    def _patches(self, reach: int, side: int) -> DataFrame:
-        """``grid_id, patch_x, patch_y`` of the patches of ``side`` pixels that come within ``reach`` of a cell."""
+        patches, inside = self._patches(reach, side), _in_patch(side, reach)
+        few_patches, few_images = is_small(patches, extent.patch_bytes), is_small(images, 2 * self.image_bytes)
+        if few_patches and not few_images:
+            # Pixels will be shuffled to meet their image, so first drop those that no grid wants.
+            anywhere = patches.groupBy("patch_x", "patch_y").agg(*named(**_BOX))
+            pixels = pixels.join(F.broadcast(anywhere), inside, "left_semi")
+        dated = pixels.join(F.broadcast(images) if few_images else splittable(images).hint("merge"), key)
+        patches = F.broadcast(patches) if few_patches else splittable(patches).hint("merge")
+        return dated.join(patches, inside & _on_duty(), "left_semi")
+
+    def _patches(self, reach: int, side: int, *apart: str) -> DataFrame:
+        """Each grid's squares of ``side`` pixels that come within ``reach`` of cells, with those cells' ``_HULL``."""
         patches = self.rows
         for axis in _AXES:
             low, high = f"floor((low_{axis} - {reach}) / {side})", f"floor((high_{axis} + {reach}) / {side})"
             patches = patches.selectExpr("*", f"explode(sequence({low}, {high})) AS patch_{axis}")
-        return patches.select("grid_id", "patch_x", "patch_y")
-
-    def _stored_parts(self, reach: int) -> str:
-        """Holds for the months and tiles of a store that :meth:`surroundings` needs."""
-        both = "explode(array_compact(array(struct(image_id, grid_id, time_ms), partner))) AS image"
-        sources = self.images.selectExpr("grid_id", both)
-        sources = sources.selectExpr("grid_id", "image.grid_id AS kept_on", "image.time_ms")
-        months = sources.selectExpr(OBS_DATE).selectExpr(OBS_MONTH).selectExpr("unix_date(obs_month)").distinct()
-        months = ", ".join(f"date_from_unix_date({month})" for (month,) in months.collect())
-        tiles = self._patches(reach, STORED_TILE).distinct().join(sources.drop("time_ms").distinct(), "grid_id")
-        tiles = tiles.selectExpr(tile_key("kept_on", "patch_x", "patch_y")).limit(MAX_LISTED_TILES + 1).collect()
-        listed = f"tile IN ({', '.join(f'{tile}L' for (tile,) in tiles)})" if len(tiles) <= MAX_LISTED_TILES else "true"
-        return f"obs_month IN ({months}) AND {listed}" if tiles else "false"
-
-    def dated(self, pixels: DataFrame) -> DataFrame:
-        """Keep the pixels of the chosen images, and add each one's grid, product, time and ``factor``."""
-        return pixels.join(broadcast_if_small(self.images.select(*_IMAGE), self._extent.image_bytes), "image_id")
+        hulls = patches.groupBy("grid_id", "patch_x", "patch_y", *map(F.expr, apart)).agg(*named(**_HULL))
+        return hulls.selectExpr("grid_id AS patch_grid", "patch_x", "patch_y", *_HULL)
 
     def match(self, pixels: DataFrame) -> DataFrame:
-        """Join :meth:`dated` pixels to the sites in their cell whose period they fall in.
+        """Join :meth:`pixels` to the sites in their cell whose period they fall in.
 
         With the month in the join key, a pixel meets only the sites that were running then.
         """
@@ -131,9 +152,20 @@ class SiteCells:
             "site_key.*", f"* EXCEPT (site_key, {', '.join(key)})"
         )
 
-    def served_sites(self) -> DataFrame:
-        """The keys of the sites that lie within the bounds of a chosen image of their period."""
-        return _meeting(_site_squares(self.rows), _image_squares(self.images)).select("site_key.*").distinct()
+
+def _in_patch(side: int, reach: int, low: str = "", high: str = "") -> Column:
+    """Whether a pixel, or a box whose corners have these prefixes, lies in a patch and within reach of its cells."""
+    tests = (
+        f"""patch_{axis} = {floor_div(low + axis, side)}
+            AND {high}{axis} >= low_{axis} - {reach} AND {low}{axis} <= high_{axis} + {reach}"""
+        for axis in _AXES
+    )
+    return F.expr(" AND ".join(tests))
+
+
+def _on_duty() -> Column:
+    """Whether a patch is on an image's grid and has sites running on its days."""
+    return F.expr("grid_id = patch_grid AND first_date <= end_date AND last_date >= start_date")
 
 
 def _in_shares(sites: DataFrame, pixels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,23 +185,25 @@ def site_cells(
 ) -> SiteCells:
     """The cell that holds each site on each grid with images nearby, and those within ``radius_m`` of it.
 
-    On grids finer than ``scale_m``, cells are that large. The archive's images are chosen here, once.
+    On grids finer than ``scale_m``, cells are that large.
     """
-    images = materialise(_located_images(archive, radius_m, scale_m))
-    grids = _image_squares(images).select(*_SQUARE, *archive.grids.columns, "factor").distinct()
+    located, grid = _located_images(archive, radius_m, scale_m), [*archive.grids.columns, "factor"]
+    squares = " * ".join(f"(abs({_square(f'to_{angle}')} - {_square(f'from_{angle}')}) + 1)" for angle in _AXES.values())
+    images, size = measured(
+        located,
+        images=f"sum({row_bytes(['grid_id', 'product'], others=6)})",
+        squares=f"sum({row_bytes(['grid_id'], others=len(grid) + 2)} * {squares})",
+    )
+    grids = broadcast_if_small(_image_squares(images).select(*_SQUARE, *grid).distinct(), size.squares)
     # The keys travel in a struct, so they may share names with the columns of grids and pixels.
-    located = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL").selectExpr(
+    usable = sites.where(f"start_date <= end_date AND {finite('longitude + latitude')} IS NOT NULL").selectExpr(
         f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"
     )
-    on_grids = _site_squares(located).join(grids, list(_SQUARE)).drop(*_SQUARE).distinct()
+    on_grids = _site_squares(usable).join(grids, list(_SQUARE)).drop(*_SQUARE).distinct()
     cells = materialise(_cells(on_grids, radius_m))
-
-    tiles = (F.expr(f"low_{axis} div {STORED_TILE}") for axis in _AXES)
-    neighbourhoods = _site_squares(cells).groupBy(*_SQUARE, "grid_id", *tiles).agg(
-        *named(**_BOX, start_date="min(start_date)", end_date="max(end_date)")
-    )
-    serving = _meeting(_image_squares(images), neighbourhoods).select(*images.columns).distinct()
-    return SiteCells(archive, cells, materialise(serving))
+    if not is_small(images.select(*_IMAGE), size.images):
+        images = materialise(_serving(images, cells))
+    return SiteCells(archive, cells, images, size.images)
 
 
 def _located_images(archive: SceneArchive, radius_m: float, scale_m: float) -> DataFrame:
@@ -183,20 +217,25 @@ def _located_images(archive: SceneArchive, radius_m: float, scale_m: float) -> D
         edges[f"from_{angle}"] = f"origin_{angle} + (min_{axis} - {margin}) * step_{angle}"
         edges[f"to_{angle}"] = f"origin_{angle} + (max_{axis} + {margin} + 1) * step_{angle}"
     width = "greatest(abs(to_lon - from_lon), abs(to_lat - from_lat))"
-    side = " ".join(f"WHEN {width} <= {double(side)} THEN {double(side)}" for side in _SQUARE_SIDES)
+    side = " ".join(f"WHEN {width} <= {double(side)} THEN {double(side)}" for side in _SQUARE_SIDES[:-1])
     return (
         scenes.join(archive.image_bounds(), "image_id")
         .join(archive.grids, "grid_id")
         .select("*", *named(**edges, factor=f"greatest(try_divide({double(scale_m)}, {finite('cell_m')}), 1D)"))
         .where(f"{finite(width)} IS NOT NULL")
-        .selectExpr("*", f"CASE {side} END AS side")
+        .selectExpr("*", f"CASE {side} ELSE {double(_SQUARE_SIDES[-1])} END AS side")
     )
 
 
+def _square(degrees: str) -> str:
+    """The number of the square at a longitude or latitude. Whatever lies far off the globe is in the outermost."""
+    return f"floor(least(greatest({degrees}, -360D), 360D) / side)"
+
+
 def _image_squares(images: DataFrame) -> DataFrame:
-    """Repeat each image for the at most four squares that it overlaps."""
+    """Repeat each image for the squares that it overlaps: at most four, unless it is larger than any square."""
     for angle in _AXES.values():
-        squares = f"explode(sequence(floor(from_{angle} / side), floor(to_{angle} / side))) AS square_{angle}"
+        squares = f"explode(sequence({_square(f'from_{angle}')}, {_square(f'to_{angle}')})) AS square_{angle}"
         images = images.selectExpr("*", squares)
     return images
 
@@ -204,7 +243,7 @@ def _image_squares(images: DataFrame) -> DataFrame:
 def _site_squares(sites: DataFrame) -> DataFrame:
     """Repeat each site for its square of every size."""
     sized = sites.selectExpr("*", f"explode(array({', '.join(map(double, _SQUARE_SIDES))})) AS side")
-    return sized.selectExpr("*", "floor(longitude / side) AS square_lon", "floor(latitude / side) AS square_lat")
+    return sized.select("*", *named(square_lon=_square("longitude"), square_lat=_square("latitude")))
 
 
 def _cells(placed: DataFrame, radius_m: float) -> DataFrame:
@@ -225,12 +264,18 @@ def _cells(placed: DataFrame, radius_m: float) -> DataFrame:
     return cells.select("site_key", "longitude", "latitude", "start_date", "end_date", *CELL, *named(**covered))
 
 
-def _meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The images that can serve one of some cells, or the cells that one of some images can serve, all in squares."""
-    key = ["grid_id", *_SQUARE]
-    same_place = " AND ".join(f"{column} = other_{column}" for column in key)
-    others = others.withColumnsRenamed({column: f"other_{column}" for column in key})
-    return rows.join(others, F.expr(f"{same_place} AND {_SERVES}"), "left_semi")
+def _serving(images: DataFrame, cells: DataFrame) -> DataFrame:
+    """The images that overlap, in space and time, the cells of some tile in one of their squares."""
+    key, tile = ["grid_id", *_SQUARE], (F.expr(f"low_{axis} div {STORED_TILE}") for axis in _AXES)
+    hulls = _site_squares(cells).groupBy(*key, *tile).agg(*named(**_HULL))
+    hulls = hulls.withColumnsRenamed({column: f"site_{column}" for column in key})
+    tests = [
+        *(f"{column} = site_{column}" for column in key),
+        *(f"min_{axis} <= high_{axis} AND max_{axis} >= low_{axis}" for axis in _AXES),
+        "obs_date BETWEEN start_date AND end_date",
+    ]
+    serving = _image_squares(images).join(splittable(hulls), F.expr(" AND ".join(tests)), "left_semi")
+    return serving.select(*images.columns).distinct()
 
 
 def _cells_across(metres: float, cell_m: str) -> str:

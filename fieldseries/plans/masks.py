@@ -69,16 +69,17 @@ class MaskRules:
 
 def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | None) -> DataFrame:
     """Every usable image as words with the planes present, dark and cloud, and the angle ``to_sun``."""
-    pairs = (pair_optical_scenes(archive.scenes, rules.max_cloudy_pct) if pairs is None else pairs).selectExpr(
-        "image_id", "probability_image_id", f"radians(90 - {finite('solar_azimuth')}) AS to_sun"
-    )
-    # Pixels are never shuffled to meet their image: if not even the ids can be broadcast, packing first is cheaper.
     optical = archive.only(["reflectance"]).pixels
-    if is_small(pairs):
-        pairs = F.broadcast(pairs)
-        optical = optical.join(pairs, "image_id", "left_semi")
-    elif is_small(ids := pairs.select("image_id")):
-        optical = optical.join(F.broadcast(ids), "image_id", "left_semi")
+    if pairs is None:
+        pairs = pair_optical_scenes(archive.scenes, rules.max_cloudy_pct)
+        pairs = pairs.select("image_id", "probability_image_id", "solar_azimuth")
+        # Pixels are never shuffled to meet their image: if not even the ids can be broadcast, they are packed first.
+        if is_small(pairs):
+            pairs = F.broadcast(pairs)
+            optical = optical.join(pairs, "image_id", "left_semi")
+        elif is_small(ids := pairs.select("image_id")):
+            optical = optical.join(F.broadcast(ids), "image_id", "left_semi")
+    to_sun = f"radians(90 - {finite('solar_azimuth')}) AS to_sun"
     words = bitmaps.pack(optical, dark=f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}")
 
     cloudy = f"probability > {double(rules.cloud_probability)} AND {finite('probability')} IS NOT NULL"
@@ -89,7 +90,7 @@ def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | N
     return (
         words.join(pairs, "image_id")
         .join(splittable(clouds).hint("merge"), ["probability_image_id", "word_x", "y"], "left")
-        .selectExpr(*words.columns, "coalesce(cloudy, 0L) & present AS cloud", "to_sun")
+        .selectExpr(*words.columns, "coalesce(cloudy, 0L) & present AS cloud", to_sun)
     )
 
 
@@ -104,7 +105,7 @@ def mask_words(
 ) -> DataFrame:
     """Every usable image as packed words with the planes of ``MASK_BANDS`` and ``core``, the eroded mask.
 
-    A caller that has chosen images already gives them as ``pairs``, laid out as by ``pair_optical_scenes``.
+    A caller that has narrowed the pixels to some images gives those as ``pairs``, as ``pair_optical_scenes`` would.
     """
     words = _projected_words(archive, rules, tile, pairs)
     words = words.selectExpr("* EXCEPT (projected)", "dark & projected AS shadow")

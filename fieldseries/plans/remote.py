@@ -1,6 +1,6 @@
 """Daily series of satellite and reanalysis variables at sites."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -82,15 +82,25 @@ def merge_variables(
     Each day takes each product's first sample by ``order``, which is also kept whole in a struct named after
     the product. ``samples`` must already be down to a few rows per site, product and day.
     """
+    days = densify_daily(_pivoted(samples.repartition(*keys), keys, order, products), keys)
+    if interpolate_index and "reflectance" in products:
+        days = interpolate_daily(days, keys, list(products["reflectance"]), INDEX_FILL_DAYS)
+    return dry_streak(days, keys) if "p" in products.get("reanalysis", ()) else days
+
+
+def _pivoted(samples: DataFrame, keys: Sequence[str], order: Sequence[str], products: Products) -> DataFrame:
     firsts = {
         product: f"min(struct({', '.join([*order, *names])})) FILTER (WHERE product = '{product}')"
         for product, names in products.items()
     }
-    days = densify_daily(samples.repartition(*keys).groupBy(*keys, "obs_date").agg(*named(**firsts)), keys)
-    days = days.selectExpr("*", *(f"{product}.{name}" for product, names in products.items() for name in names))
-    if interpolate_index and "reflectance" in products:
-        days = interpolate_daily(days, keys, list(products["reflectance"]), INDEX_FILL_DAYS)
-    return dry_streak(days, keys) if "p" in products.get("reanalysis", ()) else days
+    days = samples.groupBy(*keys, "obs_date").agg(*named(**firsts))
+    return days.selectExpr("*", *(f"{product}.{name}" for product, names in products.items() for name in names))
+
+
+def counting(samples: DataFrame, rules: RemoteRules) -> DataFrame:
+    """The samples that count for a site with their ``end_date``."""
+    samples = samples.where(product_available())
+    return samples if rules.end_inclusive else samples.where("obs_date < end_date")
 
 
 def over_periods(
@@ -102,11 +112,8 @@ def over_periods(
     rules: RemoteRules,
 ) -> DataFrame:
     """:func:`merge_variables` over each site's whole period, from those of its samples that the rules let count."""
-    samples = samples.where(product_available())
-    if not rules.end_inclusive:
-        samples = samples.where("obs_date < end_date")
     ends = sites.where("start_date <= end_date").selectExpr(*keys, "explode(array(start_date, end_date)) AS obs_date")
-    spanning = samples.unionByName(ends, allowMissingColumns=True)
+    spanning = counting(samples, rules).unionByName(ends, allowMissingColumns=True)
     return merge_variables(spanning, keys, order, products, rules.interpolate_index)
 
 
@@ -123,6 +130,19 @@ def remote_features(
     return _daily_samples(sites, keys, archive, products_for(variables), rules).select(*keys, "obs_date", *variables)
 
 
+def unfilled_days(
+    periods: DataFrame, keys: Sequence[str], archive: SceneArchive, variables: Sequence[str], rules: RemoteRules
+) -> DataFrame:
+    """Those days of :func:`remote_features` that have a sample, before any filling, in some periods of each site.
+
+    A site's periods must not overlap, and each also has the ``last_day`` of the site's whole period.
+    """
+    products = products_for(variables)
+    samples = _first_samples(periods, [*keys, "last_day"], archive, products, rules)
+    samples = counting(samples.withColumn("end_date", F.col("last_day")), rules)
+    return _pivoted(samples, keys, _TAKEN, products).select(*keys, "obs_date", *variables)
+
+
 def product_series(
     sites: DataFrame, keys: Sequence[str], archive: SceneArchive, product: str, rules: RemoteRules = RemoteRules()
 ) -> DataFrame:
@@ -148,17 +168,23 @@ def _daily_samples(
     return over_periods(_first_samples(sites, keys, archive, products, rules), sites, keys, _TAKEN, products, rules)
 
 
-def _first_samples(
-    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
-) -> DataFrame:
-    """Each site's first usable sample per product and day, from one pass over the pixels of all products."""
+def usable_pixels(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Collection[str], rules: RemoteRules
+) -> tuple[SiteCells, DataFrame]:
+    """The sites' cells, and their values in the products' usable images, masked and coarsened as the rules say."""
     usable = usable_scenes(archive.scenes, rules.mask.max_cloudy_pct).where(F.col("product").isin(*products))
     cells = site_cells(sites, keys, replace(archive, scenes=usable), scale_m=rules.scale_m)
-    pixels = cell_pixels(cells, products).select("*", *named(**_UNMASKED))
+    pixels = cell_pixels(cells).select("*", *named(**_UNMASKED))
     if rules.apply_mask and "reflectance" in products:
         pixels = _hide_masked(pixels, cells, rules.mask)
-    if rules.scale_m:
-        pixels = coarsened(pixels, [*PIXEL_BANDS, *_UNMASKED])
+    return cells, coarsened(pixels, [*PIXEL_BANDS, *_UNMASKED]) if rules.scale_m else pixels
+
+
+def _first_samples(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
+) -> DataFrame:
+    """Each site's first usable sample per product and day, from one pass over the pixels of all products."""
+    cells, pixels = usable_pixels(sites, keys, archive, products, rules)
     # The day's first image is chosen per cell, before the cell's values are handed to all the sites in it.
     looks = convert_bands(pixels, [*CELL, *_TAKEN], products)
     return cells.match(first_per(looks, [*CELL, "product", "obs_date"], _TAKEN))
@@ -166,8 +192,7 @@ def _first_samples(
 
 def _hide_masked(pixels: DataFrame, cells: SiteCells, rules: MaskRules) -> DataFrame:
     """Null the reflectance of masked pixels. The rows stay, so a later image of the day does not step in."""
-    pairs = cells.images.where("partner IS NOT NULL").selectExpr("*", "partner.image_id AS probability_image_id")
-    words = mask_words(replace(cells.archive, pixels=cells.surroundings(rules.reach)), rules, pairs=pairs)
+    words = mask_words(replace(cells.archive, pixels=cells.surroundings(rules.reach)), rules, pairs=cells.pairs())
     masked = words.where("cloudmask != 0").select(*bitmaps.WORD_KEY, "cloudmask")
     joined = pixels.selectExpr("*", f"{bitmaps.WORD_X} AS word_x").join(masked, list(bitmaps.WORD_KEY), "left")
     hidden = {band: f"IF({bitmaps.is_set('cloudmask')}, NULL, {band}) AS {band}" for band in REFLECTANCE_BANDS}

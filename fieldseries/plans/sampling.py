@@ -1,24 +1,26 @@
 """Band values at sites, which are rows as :mod:`fieldseries.plans.cells` describes them."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.numbers import finite
 from fieldseries.plans.cells import SiteCells, site_cells
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, product_available, usable_scenes
-from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
+from fieldseries.schemas import PIXEL_BANDS, REFLECTANCE_BANDS
 
 SAMPLED_PRODUCTS = ("surface_temperature", "reanalysis", "radar", "reflectance")
 
+# Why no image can serve a site; null if one can.
+UNSAMPLED_REASON = f"""CASE WHEN (start_date <= end_date) IS NOT TRUE THEN 'unusable_period'
+    WHEN {finite('longitude + latitude')} IS NULL THEN 'no_coordinates' END"""
 
-def cell_pixels(cells: SiteCells, products: Collection[str] = ()) -> DataFrame:
+
+def cell_pixels(cells: SiteCells) -> DataFrame:
     """The dated pixels in the sites' cells, copies included. Bands that are not finite are null."""
-    near = replace(cells.archive, pixels=cells.surroundings())
-    bands = (f"{finite(band)} AS {band}" for band in PIXEL_BANDS)
-    return cells.dated((near.only(products) if products else near).pixels.selectExpr(*PIXEL, "scl", *bands))
+    return cells.pixels().withColumns({band: F.expr(finite(band)) for band in PIXEL_BANDS})
 
 
 def coarsened(pixels: DataFrame, bands: Sequence[str] = PIXEL_BANDS) -> DataFrame:
@@ -96,6 +98,4 @@ def product_availability(
 
 def unsampled_sites(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sites that no image can serve, with the reason."""
-    reason = f"""CASE WHEN (start_date <= end_date) IS NOT TRUE THEN 'unusable_period'
-        WHEN {finite('longitude + latitude')} IS NULL THEN 'no_coordinates' END AS reason"""
-    return sites.selectExpr(*keys, reason).where("reason IS NOT NULL")
+    return sites.selectExpr(*keys, f"{UNSAMPLED_REASON} AS reason").where("reason IS NOT NULL")

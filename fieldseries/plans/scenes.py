@@ -25,6 +25,7 @@ OBS_MONTH = "trunc(obs_date, 'month') AS obs_month"
 
 # A store keeps together the pixels of squares of this many cells a side.
 STORED_TILE = 1024
+STORED_BY = ("product", "obs_month", "tile")
 
 _BOUNDS = {"min_x": "min(min_x)", "max_x": "max(max_x)", "min_y": "min(min_y)", "max_y": "max(max_y)"}
 
@@ -37,8 +38,8 @@ _DUAL_POLARISED = """instrument_mode = 'IW'
 class SceneArchive:
     """Regular grids, one row per image on them, and one row per image and cell.
 
-    A store also has ``footprints``, the bounds of each delivery of an image, and its pixels have the ``product``,
-    ``obs_month`` and ``tile`` by which they are laid out.
+    ``footprints`` are the bounds of each image, in one or more rows, where they are known. In a store, both they and
+    the pixels have the columns ``STORED_BY``, which name a folder.
     """
 
     grids: DataFrame
@@ -59,7 +60,7 @@ class SceneArchive:
 
     def without_repeats(self) -> "SceneArchive":
         """Keep one of each pixel's copies."""
-        return replace(self, pixels=self.pixels.drop("product").dropDuplicates(list(PIXEL)))
+        return replace(self, pixels=self.pixels.drop(*STORED_BY).dropDuplicates(list(PIXEL)))
 
     def image_bounds(self) -> DataFrame:
         """``image_id, min_x, max_x, min_y, max_y``. Unless they are stored, this reads the pixels' coordinates."""
@@ -67,11 +68,6 @@ class SceneArchive:
         return (parts if self.footprints is None else self.footprints).groupBy("image_id").agg(*named(**_BOUNDS))
 
 
-def tile_key(grid_id: str, tile_x: str, tile_y: str) -> str:
-    """One number for a tile of a grid, so that a list of tiles is a filter that Parquet can apply to row groups."""
-    return f"xxhash64({grid_id}, bigint({tile_x}), bigint({tile_y}))"
-
-
 def product_available() -> str:
     """Whether a site's ``end_date`` reaches into the record of ``product``."""
     cases = (f"WHEN '{product}' THEN end_date > {date_literal(start)}" for product, start in RECORD_STARTS.items())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldseries.jobs.ingest import SceneStore
+from fieldseries.jobs.scene_store import SceneStore
 from fieldseries.plans import masks, rasters, scenes
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.sources.files import scratch_folder

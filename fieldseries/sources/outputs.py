@@ -84,10 +84,14 @@ class Table:
         """Make ``rows`` the table's content and return them as read back."""
         return self._load([self._write(rows, "full", label)], self.schema)
 
+    def written(self, *labels: str) -> DataFrame:
+        """The rows that were stored under some labels."""
+        return self._load([f"{self.path}/{c.folder}" for c in self.commits() if c.label in labels], self.schema)
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless ``label`` was added before. Return the rows stored under that label."""
-        if earlier := [f"{self.path}/{commit.folder}" for commit in self.commits() if commit.label == label]:
-            return self._load(earlier, self.schema)
+        if label in self.labels():
+            return self.written(label)
         self._make_room()
         return self._load([self._write(rows, "delta", label)], self.schema)
 
@@ -163,4 +167,4 @@ class KeyedTable(Table):
             return
         self._write(changes, "delta", label)
         if len(self.folders()) > self.max_folders:
-            self._write(self.read(), "full", label="")
+            self._write(self.clustered(self.read()), "full", label="")

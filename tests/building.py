@@ -130,3 +130,10 @@ def write_files(folder: Path, contents: Mapping[str, str]) -> str:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write input tables as Parquet, and return the folder."""
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)

@@ -11,6 +11,7 @@ from fieldseries.operators.components import connected_components, raster_patche
 from fieldseries.plans import masks, rasters, scenes
 from fieldseries.plans.cells import site_cells
 from fieldseries.plans.masks import MaskRules
+from fieldseries.plans.scenes import usable_scenes
 from fieldseries.sources.tables import small_table
 from tests.building import archive, pixel, scene, station, table, tuples
 from tests.masking import disc, mask_by_hand, patches_by_hand, square
@@ -93,7 +94,8 @@ def test_pruning_to_the_surroundings_of_cells_leaves_their_mask_alone(spark):
     cells, rules = cloudy_landscape(seed=3), MaskRules(shadow_distance_m=300)
     wanted = [(x, x // 7) for x in range(-70, 71)]
     sites, image = table(spark, "stations", [station(str(x), x, y) for x, y in wanted]), optical(spark, cells, 170.0)
-    near = replace(image, pixels=site_cells(sites, ["site"], image).surroundings(rules.reach))
+    paired = replace(image, scenes=usable_scenes(image.scenes))
+    near = replace(image, pixels=site_cells(sites, ["site"], paired).surroundings(rules.reach))
     found = tuples(masks.cloud_mask(near, rules, bands=()))
     assert len(found) < len(cells)
     assert {row for row in mask_by_hand(cells, 170.0, rules) if row[1:3] in wanted} <= set(found)

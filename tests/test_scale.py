@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fieldseries.jobs.ingest import SceneStore
+from fieldseries.jobs.scene_store import SceneStore
 from fieldseries.operators import placement
 from fieldseries.plans import cells, masks, network, sampling, scenes
 from fieldseries.plans.remote import remote_features
@@ -14,6 +14,7 @@ from fieldseries.sources.tables import read_table
 from tests import building
 from tests.building import GRID, pixel, scene, station, table
 from tests.comparing import assert_same_rows, run_sql
+from tests.scans import rows_scanned
 from tests.sessions import AS_IF_LARGE, configured
 
 
@@ -54,7 +55,7 @@ def test_a_hot_cell_is_split_when_the_sites_are_too_many_to_broadcast(spark, pla
     archive = SceneArchive(table(spark, "grids", [GRID]), table(spark, "scenes", [scene(1, "radar")]), pixels)
     sites = table(spark, "stations", [station(str(at), at, at) for at in (0, 1, 59_999)])
     with configured(spark, AS_IF_LARGE):
-        near = cells.site_cells(sites, ["site"], archive).surroundings()
+        near = cells.site_cells(sites, ["site"], archive).pixels()
         assert near.toArrow().num_rows == 20_002
         assert "skew=true" in plan_of(near)
 
@@ -69,30 +70,16 @@ def test_a_cell_shared_by_many_sites_hands_its_values_out_in_several_tasks(spark
     assert samples.task.value_counts().max() < len(samples) / 2
 
 
-def rows_scanned(rows) -> int:
-    """Run a query, and count the rows that its scans of pixels took from their files."""
-    rows.collect()
-    total, pending = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while pending:
-        node = pending.pop()
-        if node.nodeName().startswith("Scan parquet"):
-            total += node.metrics().apply("numOutputRows").value()
-        children = [node.children().apply(at) for at in range(node.children().size())]
-        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    return total
-
-
 def test_far_tiles_other_months_and_other_products_are_not_read_from_a_store(spark, tmp_path, monkeypatch):
     images = [scene(1, "radar"), scene(2, "radar", 40), scene(3, "reanalysis"), scene(4, "radar", 70)]
     tiles = [(column * scenes.STORED_TILE + x, y) for column in range(5) for x in range(20) for y in range(20)]
     store = SceneStore(spark, str(tmp_path))
-    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "400"}):
-        store.load(building.archive(spark, images, [pixel(at, x, y, vv=-7.0) for at in range(1, 5) for x, y in tiles]))
+    store.load(building.archive(spark, images, [pixel(at, x, y, vv=-7.0) for at in range(1, 5) for x, y in tiles]))
     sites = [station("A", last=1), station("B", x=4 * scenes.STORED_TILE + 19, y=19, first=70, last=70)]
     monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
     with configured(spark, AS_IF_LARGE):
         series = remote_features(table(spark, "stations", sites), ["site"], store.read(), ["vv"])
-        assert rows_scanned(series) == 2 * 2 * 400
+        assert rows_scanned(series) == 2 * 400
         assert building.tuples(series, "site", "vv") == [("A", -7), ("B", -7)]
 
 
