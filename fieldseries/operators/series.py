@@ -58,24 +58,30 @@ def densify_daily(
     return stretched.selectExpr("*", "explode(stretch) AS day").select(*named(**columns))
 
 
-def interpolate(rows: DataFrame, window: str, position: str, columns: Sequence[str], limit: int) -> DataFrame:
-    """Fill each column's nulls from the nearest known values on both sides, in a ``window`` ordered by ``position``.
+def filled(own: tuple[str, str], before: tuple[str, str], after: tuple[str, str], limit: int) -> str:
+    """A value, or if it is null a fill from the nearest known ones. Each of the three is a value and its position.
 
-    One of them must lie within ``limit``. With both, the fill is linear however far the other one is; with
+    One neighbour must lie within ``limit``. With both, the fill is linear however far the other one is; with
     one, it is a copy. So a gap longer than twice the limit keeps a hole in its middle.
     """
+    (value, here), (earlier, earlier_at), (later, later_at) = own, before, after
+    behind, ahead = f"({here} - {earlier_at})", f"({later_at} - {here})"
+    linear = f"{earlier} + ({later} - {earlier}) * {behind} / ({later_at} - {earlier_at})"
+    return f"""CASE WHEN {value} IS NOT NULL THEN {value}
+        WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {earlier}, {later}) END"""
+
+
+def interpolate(rows: DataFrame, window: str, position: str, columns: Sequence[str], limit: int) -> DataFrame:
+    """Have each column's nulls :func:`filled`, in a ``window`` ordered by ``position``."""
     here = f"double({position})"
-    neighbours, filled = {}, {column: column for column in rows.columns}
+    neighbours, results = {}, {column: column for column in rows.columns}
     for c in columns:
         # Both directions are single passes over one sort; a frame reaching to the window's end would be quadratic.
         for side, nearest in ("before", "lag"), ("after", "lead"):
             neighbours[f"{c}_{side}"] = f"{nearest}({c}) IGNORE NULLS {window}"
             neighbours[f"{c}_{side}_at"] = f"{nearest}(IF({c} IS NULL, NULL, {here})) IGNORE NULLS {window}"
-        behind, ahead = f"({here} - {c}_before_at)", f"({c}_after_at - {here})"
-        linear = f"{c}_before + ({c}_after - {c}_before) * {behind} / ({c}_after_at - {c}_before_at)"
-        filled[c] = f"""CASE WHEN {c} IS NOT NULL THEN {c}
-            WHEN least({behind}, {ahead}) <= {limit} THEN coalesce({linear}, {c}_before, {c}_after) END"""
-    return rows.select("*", *named(**neighbours)).select(*named(**filled))
+        results[c] = filled((c, here), (f"{c}_before", f"{c}_before_at"), (f"{c}_after", f"{c}_after_at"), limit)
+    return rows.select("*", *named(**neighbours)).select(*named(**results))
 
 
 def interpolate_daily(daily: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> DataFrame:
