@@ -1,6 +1,8 @@
 """Stage one: raw station data to a daily table and a site catalog."""
 
 from collections.abc import Sequence
+from functools import partial
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload
 from fieldseries.schemas import STATION, TOWER
 from fieldseries.session import together
 from fieldseries.sources import sensor_files
-from fieldseries.sources.lines import TextFiles, list_download
+from fieldseries.sources.downloads import list_download
+from fieldseries.sources.lines import TextFiles
+from fieldseries.sources.routing import Routed, Tally, route
 from fieldseries.sources.sensor_files import SensorDownload
-from fieldseries.sources.tables import checked_csv, read_table
+from fieldseries.sources.tables import judged_csv, read_table, small_table
 from fieldseries.sources.tower_files import ATTRIBUTE_SUFFIX, read_site_attributes
 from fieldseries.sources.versions import download_version, table_version
 
@@ -28,8 +32,9 @@ def harmonise(project: Project) -> DataFrame:
     """Write the chosen source's daily table, its rejects and, last, its catalog. Return the daily table."""
     settings = project.settings
     settings.require("station_dir")
-    label = f"{_settings_label(project)}.{_input_version(project)}"
-    daily, catalog = (_harmonise_towers if settings.source == "towers" else _harmonise_network)(project, label)
+    listing = _listing(project)
+    label = f"{_settings_label(project)}.{_input_version(project, listing)}"
+    daily, catalog = (_harmonise_towers if settings.source == "towers" else _harmonise_network)(project, listing, label)
     if settings.climate_series:
         project.publish(f"{settings.source}/climate_series", climate_series(daily, settings.keys))
     project.catalog.replace(catalog, _catalog_label(project))
@@ -41,7 +46,7 @@ def is_harmonised(project: Project, from_current_files: bool = False) -> bool:
     made_with, _, version = ["", *project.daily.labels()][-1].partition(".")
     if made_with != _settings_label(project) or project.catalog.labels()[-1:] != [_catalog_label(project)]:
         return False
-    return not from_current_files or version == _input_version(project)
+    return not from_current_files or version == _input_version(project, _listing(project))
 
 
 def require_harmonised(project: Project) -> None:
@@ -58,12 +63,11 @@ def load_sensor_files(project: Project) -> DataFrame:
     return store.stations.read()
 
 
-def open_download(project: Project) -> TowerDownload:
+def _open_towers(project: Project, listing: DataFrame | None) -> TowerDownload:
     """The tower download in ``station_dir``. Files of other kinds are listed but not opened."""
     spark, folder = project.spark, project.settings.station_dir
-    if project.settings.station_format == "parquet":
+    if listing is None:
         return TowerDownload.read(spark, folder)
-    listing = list_download(spark, folder)
     text, attributes = together(
         spark,
         lambda: TextFiles.read(listing.where(~listing.file_path.endswith(ATTRIBUTE_SUFFIX)), folder, METEO_SUFFIX),
@@ -87,10 +91,17 @@ def _settings_label(project: Project) -> str:
     return project.settings.fingerprint(*inputs, "depth_range", "drop_frozen", "climate_series")
 
 
-def _input_version(project: Project) -> str:
+def _listing(project: Project) -> DataFrame | None:
+    """The files in ``station_dir`` if that is a download, and not tables or a store."""
+    settings = project.settings
+    is_download = (settings.source, settings.station_format) in (("towers", "csv"), ("network", "stm"))
+    return list_download(project.spark, settings.station_dir) if is_download else None
+
+
+def _input_version(project: Project, listing: DataFrame | None) -> str:
     spark, settings, folder = project.spark, project.settings, project.settings.station_dir
-    if (settings.source, settings.station_format) in (("towers", "csv"), ("network", "stm")):
-        return download_version(spark, folder)
+    if listing is not None:
+        return download_version(listing)
     if loads := SensorFileStore(spark, folder).files.labels():
         return loads[-1]
     return table_version(spark, *(f"{folder}/{name}.{settings.station_format}" for name in _TABLES[settings.source]))
@@ -100,23 +111,30 @@ def _catalog_label(project: Project) -> str:
     return f"daily{project.daily.commits()[-1].number}"
 
 
-def _harmonise_towers(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
-    settings, download = project.settings, open_download(project)
-    totals, rejected = download.totals_and_rejects()
-    days = towers.days_of_totals(totals.where(_among("site_id", settings.sites)), settings.drop_frozen)
-    daily, *_ = together(
-        project.spark,
-        lambda: project.daily.replace(order_panel(days, TOWER), label),
-        lambda: report_files(project, download),
-        lambda: report_lines(project, rejected),
-    )
+def _report(project: Project, tally: Tally, **rejects: DataFrame) -> None:
+    """Write the rejects and the line counts, and then stop if too many lines are unreadable."""
+    spark, source = project.spark, project.settings.source
+    tables = rejects | {"line_counts": small_table(spark, [tally], "lines bigint, rejected_lines bigint")}
+    together(spark, *(partial(project.publish, f"{source}/{name}", rows) for name, rows in tables.items()))
+    tally.require_at_most(project.settings.max_rejected_share)
+
+
+def _harmonise_towers(project: Project, listing: DataFrame | None, label: str) -> tuple[DataFrame, DataFrame]:
+    settings, download = project.settings, _open_towers(project, listing)
+    totals = download.routed_totals()
+    _report(project, totals.tally, rejected_files=download.rejected_files(), rejected_lines=totals.rejected())
+    days = towers.days_of_totals(totals.accepted().where(_among("site_id", settings.sites)), settings.drop_frozen)
+    daily = project.daily.replace(order_panel(days, TOWER), label)
     return daily, site_catalog(daily, download.sites, TOWER)
 
 
-def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFrame]:
+def _harmonise_network(project: Project, listing: DataFrame | None, label: str) -> tuple[DataFrame, DataFrame]:
     settings = project.settings
     chosen = _among("network", settings.networks) & _among("site", settings.sites)
-    opened = _from_sensor_files(project) if settings.station_format == "stm" else _from_tables(project)
+    if listing is not None:
+        opened = _from_sensor_files(project, listing)
+    else:
+        opened = _from_csv(project) if settings.station_format == "csv" else _from_parquet(project, chosen)
     days, readings, stations = (table.where(chosen) for table in opened)
     daily, reporting = together(
         project.spark,
@@ -128,37 +146,42 @@ def _harmonise_network(project: Project, label: str) -> tuple[DataFrame, DataFra
     return daily, catalog
 
 
-def _from_sensor_files(project: Project) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _routed_totals(project: Project, lines: DataFrame, *by: str) -> Routed:
+    """Sensor-days, ``used`` or not. A rejected line passes through the aggregate as a group of its own."""
+    lines = lines.selectExpr("*", f"{network.used_reading(project.settings.depth_range)} AS used")
+    return route(network.sensor_day_totals(lines, [*by, "used", "rejected"], lines="count(*)"), lines="lines")
+
+
+def _from_sensor_files(project: Project, listing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A download's daily table, sensor-days and stations, from parsing every line once. Its rejects are written."""
-    spark, settings = project.spark, project.settings
-    download = SensorDownload.read(list_download(spark, settings.station_dir), settings.station_dir)
-    lines = download.data_lines().selectExpr("*", f"{network.used_reading(settings.depth_range)} AS used")
-    # A rejected line passes through the aggregate as a group of its own.
-    by = "file_path", "longitude", "latitude", "used", "rejected"
-    groups = materialise(network.sensor_day_totals(lines, by))
-    together(
-        spark,
-        lambda: project.publish("network/rejected_files", sensor_files.rejected_files(download.files)),
-        lambda: project.publish("network/rejected_lines", sensor_files.rejected_lines(groups)),
-    )
-    totals = groups.where("rejected IS NULL").drop("rejected")
+    download = SensorDownload.read(listing, project.settings.station_dir)
+    routed = _routed_totals(project, download.data_lines(), "file_path", "longitude", "latitude")
+    unread, totals = sensor_files.rejected_files(download.files), routed.accepted()
+    _report(project, routed.tally, rejected_files=unread, rejected_lines=routed.rejected())
     return network.days_of_totals(totals.where("used")), totals, sensor_files.stations_of(totals)
 
 
-def _from_tables(project: Project) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The daily table, readings and stations of tables or a store. Malformed CSV rows are written with reasons."""
-    spark, settings, folder = project.spark, project.settings, project.settings.station_dir
-    if settings.station_format == "csv":
-        (readings, bad_readings), (stations, bad_stations) = (
-            checked_csv(spark.read, f"{folder}/{name}.csv", name, multiLine=settings.multiline_csv)
-            for name in _TABLES["network"]
-        )
-        project.publish("network/rejected_rows", bad_readings.union(bad_stations))
-    elif (store := SensorFileStore(spark, folder)).files.commits():
-        readings, stations = store.readings(), store.stations.read()
-    else:
-        readings, stations = (read_table(spark, folder, name) for name in _TABLES["network"])
-    return network.network_days(readings, settings.depth_range), readings, stations
+def _from_csv(project: Project) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same from CSV tables. Equal malformed rows of a file are written once, with the number of their ``lines``."""
+    spark, settings = project.spark, project.settings
+    readings, listed = (
+        judged_csv(spark.read, f"{settings.station_dir}/{name}.csv", name, multiLine=settings.multiline_csv)
+        for name in _TABLES["network"]
+    )
+    totals, stations = together(spark, lambda: _routed_totals(project, readings), lambda: route(listed))
+    tally = Tally(*map(add, totals.tally, stations.tally))
+    _report(project, tally, rejected_rows=totals.rejected("lines").union(stations.rejected("1L")))
+    return network.days_of_totals(totals.accepted().where("used")), totals.accepted(), stations.accepted()
+
+
+def _from_parquet(project: Project, chosen: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same from tables, or from a store, of which only the needed sensors are read."""
+    spark, folder, depth_range = project.spark, project.settings.station_dir, project.settings.depth_range
+    if (store := SensorFileStore(spark, folder)).files.commits():
+        readings, stations = store.readings(chosen & F.expr(network.used_sensor(depth_range))), store.stations.read()
+        return network.network_days(readings, depth_range), stations, stations
+    readings, stations = (read_table(spark, folder, name) for name in _TABLES["network"])
+    return network.network_days(readings, depth_range), readings, stations
 
 
 def _among(column: str, names: Sequence[str]) -> Column:

@@ -35,8 +35,8 @@ SNOW = "variable_name = 'snow_depth'"
 SNOW_READING = f"{SNOW} AND depth_from = 0 AND depth_to = 0"
 
 
-def _used(top: str, bottom: str) -> str:
-    soil = f"({MOISTURE} OR {TEMPERATURE}) AND {GOOD} AND depth_from >= {top} AND depth_to <= {bottom}"
+def _used(top: str, bottom: str, good: str = GOOD) -> str:
+    soil = f"({MOISTURE} OR {TEMPERATURE}) AND {good} AND depth_from >= {top} AND depth_to <= {bottom}"
     # The test for NaN stands apart because it cannot be pushed into the scan, while the rest can.
     return f"((({soil}) OR ({SNOW_READING})) AND {finite('depth_from - depth_to')} IS NOT NULL)"
 
@@ -46,6 +46,11 @@ def used_reading(depth_range: DepthRange = TOPSOIL) -> str:
     return _used(*map(double, depth_range))
 
 
+def used_sensor(depth_range: DepthRange = TOPSOIL) -> str:
+    """Holds for the sensors that can have a :func:`used_reading`."""
+    return _used(*map(double, depth_range), good="true")
+
+
 def sensor_day_totals(readings: DataFrame, by: Sequence[str] = (), **further: str) -> DataFrame:
     """Sum and counts per sensor and day, which :func:`merge_totals` can add up again across loads."""
     return readings.groupBy(*SENSOR, *by, *named(obs_date="date(obs_time)")).agg(

@@ -13,6 +13,7 @@ from fieldseries.operators.placement import broadcast_if_small, materialise, spl
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
 from fieldseries.sources.lines import TextFiles
+from fieldseries.sources.routing import Routed, route
 from fieldseries.sources.tables import read_table
 
 # How the provider names its meteorological files, their companions that only describe variables, and the
@@ -103,10 +104,9 @@ class TowerDownload:
         )
         time = parse_compact_time("IF(size(fields) = header_fields, get(fields, int(time_field)), NULL)")
         reason = "IF(size(fields) = header_fields, 'bad_timestamp', 'field_count') AS reason"
-        rejection = f"struct(line_no, {reason}, size(fields) AS field_count, header_fields, line_text)"
+        rejection = f"struct(file_path, line_no, {reason}, size(fields) AS field_count, header_fields, line_text)"
         return (
-            self.text.lines_of(layouts)
-            .where("line_no > 1")
+            self.text.lines.where("line_no > 1")
             .join(broadcast_if_small(layouts), "file_path")
             .selectExpr("*", "split(line_text, ',') AS fields")
             .selectExpr("*", f"{once(time)} AS obs_time")
@@ -123,7 +123,7 @@ class TowerDownload:
 
     def rejected_lines(self) -> DataFrame:
         """The lines of accepted files that cannot be read, each with its ``reason``."""
-        return _rejections(self._data_lines)
+        return self._data_lines.where("rejected IS NOT NULL").select("rejected.*")
 
     def column_census(self) -> DataFrame:
         """Every header name with its family and how widely it occurs, to catch probes lost to their names."""
@@ -143,12 +143,13 @@ class TowerDownload:
         """One row per valid line and probe column. Sentinels and unreadable numbers are null."""
         return _probe_values(self._data_lines.where("obs_time IS NOT NULL")).drop("rejected")
 
-    def totals_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+    def routed_totals(self) -> Routed:
         """Each file's :func:`probe_day_totals`, and :meth:`rejected_lines`, from parsing every line only once."""
-        # A rejected line passes through the aggregate as a group of its own.
-        lines = self._data_lines.withColumn("probes", F.expr("IF(obs_time IS NULL, slice(probes, 1, 1), probes)"))
-        groups = materialise(probe_day_totals(_probe_values(lines), (*TOWER, "file_path", "rejected")))
-        return groups.where("rejected IS NULL").drop("rejected"), _rejections(groups)
+        # Every line counts under P, and a rejected one passes through the aggregate as a group of its own.
+        probes = F.expr("IF(obs_time IS NULL, array(struct('P' AS column_name, 0L AS field)), probes)")
+        values = _probe_values(self._data_lines.withColumn("probes", probes))
+        groups = probe_day_totals(values, (*TOWER, "file_path", "rejected"))
+        return route(groups, lines="IF(column_name = 'P', readings + missing, 0)")
 
 
 def _probe_values(lines: DataFrame) -> DataFrame:
@@ -159,10 +160,6 @@ def _probe_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rejections(rows: DataFrame) -> DataFrame:
-    return rows.where("rejected IS NOT NULL").select("file_path", "rejected.*")
-
-
 def probe_day_totals(readings: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Sum and counts per probe and day, which can be added up again across files or batches."""
     return readings.groupBy(*keys, "column_name", *named(obs_date="date(obs_time)")).agg(

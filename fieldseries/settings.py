@@ -33,9 +33,11 @@ class Settings:
         sites: The network stations' names, or the towers' ids, to use; all if empty.
         depth_range: The depths in metres within which a network sensor must lie.
         drop_frozen: Remove tower days with frozen soil.
+        max_rejected_share: Harmonising stops, keeping its last tables, if a larger share of the lines is unreadable.
         climate_series: Also write each station's smoothed series, for checking by eye.
         scene_dir: The folder with the ``grids``, ``scenes`` and ``pixels`` tables, or a scene store.
-        points_dir: A folder with the table ``point_samples``, to compile from instead of images.
+        points_dir: A folder with the table ``point_samples`` or own answers, to compile from instead of images.
+        requests_file: Points and periods to answer into ``points_dir``: rows like ``stations``, in CSV or Parquet.
         delivery_dir: A newly delivered image export or sensor download, to be loaded into a store.
         variables: The feature table's columns and the model's inputs, in any letter case.
         overwrite_variables: Prefer remote variables to those that the stations measure.
@@ -60,10 +62,12 @@ class Settings:
     sites: tuple[str, ...] = ()
     depth_range: DepthRange = TOPSOIL
     drop_frozen: bool = True
+    max_rejected_share: float = 1.0
     climate_series: bool = False
 
     scene_dir: str | None = None
     points_dir: str | None = None
+    requests_file: str | None = None
     delivery_dir: str | None = None
     variables: tuple[str, ...] = FEATURES
     overwrite_variables: bool = False
@@ -90,6 +94,7 @@ class Settings:
             "sites must be a list of names": not isinstance(self.sites, str),
             "depth_range must be [top, bottom]": len(depths) == 2 and depths[0] <= depths[1],
             f"variables must be among {REMOTE_VARIABLES}": set(self.variables) <= set(REMOTE_VARIABLES),
+            "max_rejected_share must lie in [0, 1]": 0 <= self.max_rejected_share <= 1,
             "held_out_share must lie in [0, 0.5)": 0 <= self.held_out_share < 0.5,
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:

@@ -1,49 +1,15 @@
-"""Text files as numbered lines, for formats in which a file's first line says how to read the rest.
+"""Text files as numbered lines, for formats in which a file's first line says how to read the rest."""
 
-Spark's file sources pass over empty files and every name that starts with ``_`` or ``.``, and cannot number lines.
-A download must be accounted for whole, so tasks list its folders and read byte ranges of its files.
-"""
-
-import codecs
-import re
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.operators.placement import materialise, over_all_cores, task_count
-from fieldseries.sources import files, storage
-from fieldseries.sources.tables import small_table
-
-LISTING = "file_path string, size bigint, modified_ns bigint"
-SPLIT_BYTES = 16 << 20
-
-_LINE_END = re.compile(rb"\r\n?|\n")
-_SEARCH_BYTES = 1 << 16
-_ENTRY = pa.schema({"file_path": "string", "size": "int64", "modified_ns": "int64", "is_file": "bool"})
-_BATCH_ENTRIES = 10_000
+from fieldseries.operators.placement import broadcast_if_small, measured, row_bytes
+from fieldseries.sources.downloads import SPLIT_BYTES, Scan, scan_files
 
-
-def list_download(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``LISTING`` of every file that is now at any depth of ``folder``.
-
-    Tasks list the folders one depth after another, so the paths never gather in one process.
-    """
-    root = files.qualified(spark, folder)
-    if not storage.is_folder(root):
-        raise FileNotFoundError(folder)
-    folders, count, depths = small_table(spark, [("",)], "file_path string"), 1, []
-    while count:
-        spread = folders.repartition(min(count, task_count(spark)))
-        depths.append(materialise(spread.mapInArrow(partial(_list_folders, root), f"{LISTING}, is_file boolean")))
-        folders = depths[-1].where("NOT is_file").select("file_path")
-        count = folders.count()
-    return reduce(DataFrame.union, depths).where("is_file").drop("is_file")
+_SPLIT = ("location", "block_start")
 
 
 @dataclass(frozen=True)
@@ -52,11 +18,11 @@ class TextFiles:
 
     Attributes:
         files: ``file_path``, the first line as ``header``, and the number of later lines as ``data_lines``.
-        lines_of: Given some of those rows, returns ``file_path, line_no, line_text`` of at least these files.
+        lines: ``file_path, line_no, line_text``.
     """
 
     files: DataFrame
-    lines_of: Callable[[DataFrame], DataFrame]
+    lines: DataFrame
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "TextFiles":
@@ -68,77 +34,36 @@ class TextFiles:
             .groupBy("file_path")
             .agg(*named(header="max(header)", data_lines="sum(data_lines)"))
         )
-        return cls(summaries, lambda wanted: lines)
+        return cls(summaries, lines)
 
     @classmethod
-    def read(cls, listing: DataFrame, folder: str, suffix: str = "", split_bytes: int = SPLIT_BYTES) -> "TextFiles":
-        """The listed files of a folder. Those that do not end in ``suffix`` are not opened, and have only a path.
+    def of_scan(cls, scan: Scan) -> "TextFiles":
+        """The files that have lines in a scan of Spark's text source.
 
-        A large file stays spread over many tasks and is never copied. A first pass returns just each split's line
-        count, and their running total gives the number of its first line.
+        A large file stays spread over many tasks, and its lines are never shuffled. A first pass returns just each
+        split's line count, and their running total gives the number of its first line.
         """
-        folder = files.qualified(listing.sparkSession, folder)
-        opened = F.endswith("file_path", F.lit(suffix))
-        starts = f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}L)) AS start"
-        splits = listing.where(opened).selectExpr("file_path", "size", starts)
-        splits = splits.selectExpr("file_path", "start", f"least(start + {split_bytes}, size) AS end")
-        counted = over_all_cores(splits, "file_path", "start").mapInArrow(
-            partial(_count_lines, folder), "file_path string, start bigint, end bigint, lines bigint, header binary"
+        rows = scan.rows.selectExpr("*", "monotonically_increasing_id() AS row_id")
+        header = "min_by(IF(block_start = 0, value, NULL), row_id)"
+        splits = rows.groupBy(*_SPLIT).agg(*named(lines="count(*)", first_id="min(row_id)", header=header))
+        before = "sum(lines) OVER (PARTITION BY location ORDER BY block_start) - lines"
+        splits = splits.select("*", scan.file_path.alias("file_path"), *named(shift=f"{before} + 1 - first_id"))
+        numbering = *_SPLIT, "file_path", "shift"
+        splits, size = measured(splits, bytes=f"sum({row_bytes(numbering)})")
+
+        lines = rows.join(broadcast_if_small(splits.select(*numbering), size.bytes), list(_SPLIT))
+        return cls(
+            splits.groupBy("file_path").agg(*named(header="max(header)", data_lines="sum(lines) - 1")),
+            lines.selectExpr("file_path", "int(row_id + shift) AS line_no", "value AS line_text"),
         )
-        counted = materialise(counted)
-
-        def lines_of(wanted: DataFrame) -> DataFrame:
-            before = "sum(lines) OVER (PARTITION BY file_path ORDER BY start, end) - lines AS before"
-            chosen = counted.join(wanted, "file_path", "left_semi").selectExpr("file_path", "start", "end", before)
-            lines = over_all_cores(chosen, "file_path", "start").mapInArrow(
-                partial(_read_lines, folder), "file_path string, before bigint, lines array<binary>"
-            )
-            return lines.selectExpr("file_path", "before", "posexplode(lines) AS (at, line)").selectExpr(
-                "file_path", "int(before + at + 1) AS line_no", "string(line) AS line_text"
-            )
-
-        summary = named(header="string(max(header))", data_lines="greatest(sum(lines) - 1, 0)")
-        others = listing.where(~opened).select("file_path")
-        return cls(counted.groupBy("file_path").agg(*summary).unionByName(others, allowMissingColumns=True), lines_of)
-
-
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = (path for batch in batches for path in batch["file_path"].to_pylist())
-    for found in batched(storage.entries(root, folders), _BATCH_ENTRIES):
-        yield pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, entry)) for entry in found], _ENTRY)
-
-
-def _count_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move each split's edges to the starts of lines, and add its line count and, in a file's first, the header."""
-    for batch in batches:
-        counted = []
-        for split in batch.to_pylist():
-            with storage.open_file(f"{folder}/{split['file_path']}") as file:
-                start, end = _line_start(file, split["start"]), _line_start(file, split["end"])
-                lines = _lines_between(file, start, end)
-            header = lines[0] if lines and not start else None
-            counted.append(split | {"start": start, "end": end, "lines": len(lines), "header": header})
-        yield pa.RecordBatch.from_pylist(counted, pa.schema([*batch.schema, ("lines", "int64"), ("header", "binary")]))
-
-
-def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for split in batch.to_pylist():
-            with storage.open_file(f"{folder}/{split['file_path']}") as file:
-                lines = pa.array([_lines_between(file, split["start"], split["end"])], pa.list_(pa.binary()))
-            yield pa.record_batch({"file_path": [split["file_path"]], "before": [split["before"]], "lines": lines})
-
-
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first offset from this one on at which a line starts, or else the file's size."""
-    while 0 < offset < file.size():
-        # One byte more than is searched shows whether a final carriage return has its line feed after it.
-        found = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, offset - 1))
-        if found and found.start() < _SEARCH_BYTES:
-            return offset - 1 + found.end()
-        offset += _SEARCH_BYTES
-    return min(offset, file.size())
 
+    @classmethod
+    def read(cls, listing: DataFrame, folder: str, suffix: str = "", split_bytes: int = SPLIT_BYTES) -> "TextFiles":
+        """The listed files of a folder. Those that do not end in ``suffix`` are not opened, and have only a path."""
+        opened = F.endswith("file_path", F.lit(suffix))
+        text = cls.of_scan(scan_files(listing.where(opened), folder, "text", "value string", split_bytes))
+        files = listing.select("file_path").join(text.files, "file_path", "left")
+        return cls(files.withColumn("data_lines", F.when(opened, F.coalesce("data_lines", F.lit(0)))), text.lines)
 
-def _lines_between(file: pa.NativeFile, start: int, end: int) -> list[bytes]:
-    return file.read_at(end - start, start).removeprefix(b"" if start else codecs.BOM_UTF8).splitlines()
+    def union(self, other: "TextFiles") -> "TextFiles":
+        return TextFiles(self.files.unionByName(other.files), self.lines.unionByName(other.lines))

@@ -28,6 +28,8 @@ READ_OPTIONS = {
 # By default Spark skips a file that is a week older than the newest it has seen, as unpacked downloads often are.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+REJECTED_RECORD = "struct<file_path: string, reason: string, record: string>"
+
 
 def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet", **options) -> DataFrame:
     """Read a file or folder that holds rows of the input table ``name``.
@@ -49,10 +51,8 @@ def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "
     return read_files(spark, f"{folder}/{name}.{file_format}", name, file_format, **options)
 
 
-def checked_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, name: str, **options
-) -> tuple[DataFrame, DataFrame]:
-    """The well-formed rows of the input table ``name`` in CSV files, and the others as ``file_path, reason, record``.
+def judged_csv(reader: DataFrameReader | DataStreamReader, path: str, name: str, **options) -> DataFrame:
+    """The rows of the input table ``name`` in CSV files. A malformed one is null but for the struct ``rejected``.
 
     Fields are read as text and converted here. Spark would convert only the columns that a query uses, and so
     judge the same row differently from one query to the next.
@@ -69,9 +69,9 @@ def checked_csv(
     text = reader.load(path, format="csv", schema=schema, **options)
     judged = text.selectExpr("*", "_metadata.file_path", f"CASE {' '.join(faults)} END AS reason")
     record = f"coalesce(malformed, to_csv(struct({', '.join(types)}))) AS record"
-    return (
-        judged.where("reason IS NULL").selectExpr(*(f"{value} AS {column}" for column, value in typed.items())),
-        judged.where("reason IS NOT NULL").selectExpr("file_path", "reason", record),
+    return judged.selectExpr(
+        *(f"IF(reason IS NULL, {value}, NULL) AS {column}" for column, value in typed.items()),
+        f"IF(reason IS NULL, NULL, struct(file_path, reason, {record})) AS rejected",
     )
 
 

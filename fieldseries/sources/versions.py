@@ -2,9 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import SparkSession
-
-from fieldseries.sources.lines import list_download
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_version(spark: SparkSession, *locations: str) -> str:
@@ -13,9 +11,8 @@ def table_version(spark: SparkSession, *locations: str) -> str:
     return _digest(tuple(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0]))
 
 
-def download_version(spark: SparkSession, folder: str) -> str:
-    """As :func:`table_version`, for a download, in which hidden and empty files count too."""
-    listing = list_download(spark, folder)
+def download_version(listing: DataFrame) -> str:
+    """As :func:`table_version`, for the listing of a download, in which hidden and empty files count too."""
     return _digest(tuple(listing.selectExpr("bit_xor(xxhash64(file_path, size, modified_ns))").collect()[0]))
 
 

@@ -1,15 +1,19 @@
 """Daily station values from readings and tower files as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in
 from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
-from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload, probe_day_totals
+from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload
 from fieldseries.session import together
-from fieldseries.sources.lines import LISTING, TextFiles, list_download
+from fieldseries.sources.downloads import LISTING, Scan, list_download, literally, located, path_below
+from fieldseries.sources.files import qualified
+from fieldseries.sources.lines import TextFiles
 from fieldseries.sources.outputs import KeyedTable, Table
+from fieldseries.sources.tables import WATCH_OPTIONS
 from fieldseries.streaming import Stream
 
 _PROBE_DAY = ("site_id", "column_name", "obs_date")
@@ -41,11 +45,11 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) ->
     The value is the day's sum for precipitation and its mean otherwise. Rejected files and lines are appended
     to tables beside the result.
 
-    Spark's file source would pass over hidden and empty files, so here the stream only sets the pace. Each batch
-    lists the folder, and first records the files that it takes, so that a repeated batch takes the same ones.
+    Spark's file source brings the ordinary meteorological files. It passes over hidden and empty ones, so each batch
+    also takes whatever else has landed, and first records those files, so that a repeated batch takes the same.
     """
     spark = attributes.sparkSession
-    taken = Table(spark, f"{folder}/files", LISTING)
+    taken, file_path = Table(spark, f"{folder}/other_files", LISTING), path_below(qualified(spark, download_dir))
     counts = "site_id string, column_name string, obs_date date, readings bigint, missing bigint"
     totals = Table(spark, f"{folder}/totals", f"{counts}, total double", cluster_by=("obs_date", "site_id"))
     days = KeyedTable(spark, f"{folder}/daily", f"{counts}, daily_value double", keys=_PROBE_DAY)
@@ -55,13 +59,18 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) ->
         merged = named(daily_value=value, readings="sum(readings)", missing="sum(missing)")
         return touched.groupBy(*_PROBE_DAY).agg(*merged)
 
-    def apply(tick: DataFrame, label: str) -> None:
-        landed = list_download(spark, download_dir).join(taken.read(), "file_path", "left_anti")
-        if label not in taken.labels() and landed.isEmpty():
+    def apply(batch: DataFrame, label: str) -> None:
+        text = TextFiles.of_scan(Scan(batch, file_path))
+        others = list_download(spark, download_dir).where(~_is_ordinary(F.col("file_path"), F.col("size")))
+        others = others.join(taken.read(), "file_path", "left_anti")
+        if label in taken.labels() or not (label in totals.labels() or others.isEmpty()):
+            text = text.union(TextFiles.read(taken.append(others, label), download_dir, METEO_SUFFIX))
+        elif text.files.isEmpty():
             return
-        download = TowerDownload(TextFiles.read(taken.append(landed, label), download_dir, METEO_SUFFIX), attributes)
-        added = probe_day_totals(download.readings(), ("site_id",))
-        bad_files, bad_lines = download.rejected_files(), download.rejected_lines()
+        download = TowerDownload(text, attributes)
+        routed = download.routed_totals()
+        added = totals.append(routed.accepted().select(totals.columns), label)
+        bad_files, bad_lines = download.rejected_files(), routed.rejected()
         together(
             spark,
             lambda: fold_in(added, label, totals, days, _PROBE_DAY, summarise),
@@ -69,5 +78,14 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) ->
             lambda: Table.like(bad_lines, f"{folder}/rejected_lines").append(bad_lines, label),
         )
 
-    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return Stream(ticks, folder, days, apply, interval="1 minute")
+    options = WATCH_OPTIONS | {"pathGlobFilter": f"*{METEO_SUFFIX}"}
+    lines = located(spark.readStream.load(literally(download_dir), format="text", **options))
+    lines = lines.where(_is_ordinary(file_path, F.col("_metadata.file_size")))
+    # A clock without rows starts a batch even when only other files have landed.
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
+    return Stream(lines.unionByName(clock.select(), allowMissingColumns=True), folder, days, apply, interval="1 minute")
+
+
+def _is_ordinary(file_path: Column, size: Column) -> Column:
+    """Whether the file source finds a meteorological file, can open it, and gets more than a byte order mark."""
+    return file_path.endswith(METEO_SUFFIX) & ~file_path.rlike(r"(\A|/)[_.]|:|\._COPYING_/") & (size > 3)

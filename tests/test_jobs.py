@@ -11,11 +11,12 @@ import pytest
 from fieldseries.__main__ import JOBS, main
 from fieldseries.jobs.compile import backfill_features, compile_features, compiled_variables
 from fieldseries.jobs.harmonise import harmonise
-from fieldseries.jobs.ingest import SceneStore, SensorFileStore, SensorStore
+from fieldseries.jobs.ingest import SensorFileStore, SensorStore
 from fieldseries.jobs.predict import trained_model
 from fieldseries.jobs.project import Project
 from fieldseries.jobs.refresh import DailyStore
-from fieldseries.jobs.refresh_features import refreshed_features
+from fieldseries.jobs.refresh_features import revisions
+from fieldseries.jobs.scene_store import SceneStore
 from fieldseries.jobs.stages import run_stages
 from fieldseries.jobs.train import estimates_table, train
 from fieldseries.model.saved import save_model
@@ -43,9 +44,11 @@ from tests.building import (
     table,
     tuples,
     write_files,
+    write_tables,
 )
 from tests.comparing import assert_same_rows
 from tests.modelling import CALENDAR, HOLDOUT, QUICK, panel_rows, predict_by_hand, stored_matrices
+from tests.scans import recorded_plans, rows_scanned
 
 TOWER_FILES = {
     "_2019/A/T_A_METEO_01.csv": "TIMESTAMP_START,P,SWC_1\n201901010000,1,20\nbroken\n201901020000,0,30\n",
@@ -146,6 +149,7 @@ def test_a_tower_download_is_harmonised_from_the_command_line(spark, tmp_path):
     ]
     assert tuples(project.published("towers/rejected_lines"), "line_no", "line_text") == [(3, "broken")]
     assert project.published("towers/climate_series").count() == 2
+    assert tuples(project.published("towers/line_counts")) == [(3, 1)]
 
     write_files(tmp_path / "download", {"_2019/A/T_A_METEO_01.csv": "SWC_1,P,TIMESTAMP_START\n40,2,201901050000\n"})
     assert tuples(run_stages(project, until="harmonise"), "obs_date", "swc", "p") == [(day(5), 40, 2)]
@@ -188,6 +192,36 @@ def test_a_sensor_download_is_stored_once_and_harmonised_from_the_store(spark, t
     assert days == [("A", day(1), 25), ("A", day(2), None), ("B", day(3), 12.5)]
 
 
+def test_choosing_a_network_or_variable_skips_the_other_sensors_files(spark, tmp_path):
+    files = {
+        f"{name}/G_{name}_A_{code}_0_0.stm": f"G {name} A 1 2 3 0 0.05\n" + "2019/01/01 00:00 0.25 G\n" * 10 + "broken\n"
+        for name in ("007", "7", "N")
+        for code in ("sm", "ta")
+    }
+    store = SensorFileStore(spark, str(tmp_path / "store"))
+    store.load(write_files(tmp_path / "download", files))
+    for chosen, count in ("network = '7'", 20), ("variable_name = 'soil_moisture'", 30), ("true", 60):
+        readings = store.readings(chosen)
+        assert rows_scanned(readings) == readings.count() == count
+
+
+def test_too_many_unreadable_lines_stop_harmonising_before_it_replaces_anything(spark, tmp_path):
+    inputs = {"station_dir": write_files(tmp_path / "download", SENSOR_FILES), "station_format": "stm"}
+    project = Project(spark, Settings(str(tmp_path), **inputs, max_rejected_share=0.1))
+    with pytest.raises(ValueError, match="1 of 6 lines"):
+        harmonise(project)
+    assert not project.daily.commits() and project.published("network/rejected_lines").count() == 1
+
+
+def test_the_footprints_of_an_export_are_worked_out_once_per_version(spark, tmp_path):
+    tables = write_tables(spark, tmp_path, grids=[GRID], scenes=[scene(1, "radar")], pixels=[pixel(1)])
+    project = project_on(spark, tmp_path, tables)
+    first, again = (project.scenes().footprints.inputFiles() for _ in range(2))
+    assert first == again
+    table(spark, "pixels", [pixel(1, x=9)]).write.mode("append").parquet(f"{tables}/pixels.parquet")
+    assert tuples(project.scenes().footprints, "min_x", "max_x") == [(0, 9)]
+
+
 def test_malformed_csv_rows_are_set_aside_with_reasons(spark, tmp_path):
     good = "1,N,A,soil_moisture,0,0,2019-01-01 10:00:00,0.25,G,2019-01-02 00:00:00"
     faulty = {
@@ -200,11 +234,14 @@ def test_malformed_csv_rows_are_set_aside_with_reasons(spark, tmp_path):
     write_files(tmp_path, {"sensor_readings.csv/part.csv": "\n".join([header, good, *faulty.values()])})
     write_csv(table(spark, "stations", [station()]), tmp_path / "stations.csv")
     project = Project(spark, Settings(str(tmp_path), station_dir=str(tmp_path)))
-    assert tuples(harmonise(project), "swc") == [(25,)] and project.published("network/rejected_stations").isEmpty()
+    with recorded_plans(spark) as plans:
+        assert tuples(harmonise(project), "swc") == [(25,)] and project.published("network/rejected_stations").isEmpty()
+    assert sum(plan.count("FileScan csv [sensor_id") for plan in plans) == 1
+    assert tuples(project.published("network/line_counts")) == [(6, 4)]
     assert dict(tuples(project.published("network/rejected_rows"), "reason", "record")) == faulty
 
     store = SensorStore(spark, str(tmp_path / "store"))
-    store.load(str(tmp_path / "sensor_readings.csv"))
+    assert [store.load(str(tmp_path / "sensor_readings.csv")) for _ in range(2)] == [(5, 4), (0, 0)]
     assert store.read().count() == 1 and dict(tuples(store.rejected_rows(), "reason", "record")) == faulty
 
 
@@ -349,19 +386,17 @@ def test_pixels_may_come_before_or_after_their_image(spark, tmp_path):
 
 
 def test_a_delivery_recomputes_only_the_stations_that_it_can_affect_despite_a_stop(spark, tmp_path, monkeypatch):
-    def write(folder: Path, **tables) -> str:
-        for name, rows in tables.items():
-            table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))
-        return str(folder)
-
     readings = [reading(number, 0.25, site=site, sensor_id=ord(site)) for site in "AB" for number in (1, 2)]
-    tables = write(tmp_path, sensor_readings=readings, stations=[station("A"), station("B", x=9)])
+    tables = write_tables(spark, tmp_path, sensor_readings=readings, stations=[station("A"), station("B", x=9)])
     project = project_on(spark, tmp_path, tables, variables=("vv", "ndvi"), remote=RemoteRules(scale_m=50))
     deliveries = (
         ([scene(1, "reflectance"), scene(2, "radar")], [pixel(1, b4=2000.0, b8=6000.0), pixel(2, x=9, vv=-7.0)]),
         ([scene(3, "cloud_probability")], []),
     )
-    folders = [write(tmp_path / str(at), grids=[GRID], scenes=s, pixels=p) for at, (s, p) in enumerate(deliveries)]
+    folders = [
+        write_tables(spark, tmp_path / str(at), grids=[GRID], scenes=scenes, pixels=pixels)
+        for at, (scenes, pixels) in enumerate(deliveries)
+    ]
     first, late = (changed(project, scene_dir=f"{tmp_path}/store", delivery_dir=folder) for folder in folders)
     harmonise(first)
     at_b = [("B", None, None), ("B", -7, None)]
@@ -372,7 +407,7 @@ def test_a_delivery_recomputes_only_the_stations_that_it_can_affect_despite_a_st
     for delivery in late, late, first:
         refreshed = JOBS["refresh"](delivery)
     assert tuples(refreshed, "site", "vv", "ndvi") == [("A", None, 0.5)] * 2 + at_b
-    _, merged = refreshed_features(late).folders()
+    _, merged = revisions(late).folders()
     assert tuples(spark.read.parquet(merged), "site") == [("A",)] * 2
 
 

@@ -20,6 +20,7 @@ from tests import building
 from tests.building import answer, day, moment, pixel, reading, scene, table, tuples
 from tests.comparing import assert_same_rows
 from tests.modelling import CALENDAR, HOLDOUT, dataset, panel_rows
+from tests.scans import recorded_plans
 
 
 @pytest.fixture
@@ -75,6 +76,17 @@ def test_tower_files_pool_across_batches_and_rejects_accumulate(spark, tmp_path)
     assert rejected == [("A", "ignored"), ("B", "no_timestamp"), ("C", "no_timestamp")]
 
 
+def test_ordinary_tower_files_come_through_the_file_source_and_are_parsed_once(spark, tmp_path):
+    names = "a b+/T_A_METEO_01.csv", "a/.T_A_METEO_01.csv", "a/T:2_A_METEO_01.csv", "_year=1/T_A_METEO_01.csv"
+    download = building.write_files(tmp_path / "down[load]", dict.fromkeys(names, "TIMESTAMP_START,P\n201901010000,1\n"))
+    stream = tower_file_stream(download, table(spark, "site_attributes", building.tower_attributes("A")), str(tmp_path))
+    with recorded_plans(spark) as plans:
+        stream.catch_up()
+    assert tuples(stream.table.read(), "readings") == [(4,)]
+    assert tuples(spark.read.parquet(f"{stream.folder}/other_files"), "file_path") == sorted(zip(names[1:]))
+    assert sum("split(line_text" in plan for plan in plans) == 1
+
+
 def test_tower_files_that_land_while_a_failed_batch_waits_are_each_counted_once(spark, tmp_path, monkeypatch):
     def deliver(name: str):
         download = building.write_files(tmp_path / "download", {name: "TIMESTAMP_START,P\n201901010000,1\n"})

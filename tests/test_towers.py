@@ -3,9 +3,12 @@
 import pytest
 
 from fieldseries.plans import towers
-from fieldseries.sources.lines import TextFiles, list_download
+from fieldseries.sources.downloads import list_download, scan_files
+from fieldseries.sources.lines import TextFiles
 from fieldseries.sources.tower_files import read_site_attributes
 from tests.building import by_date, day, download, table, tower_attributes, tuples, write_files
+from tests.scans import recorded_plans
+from tests.sessions import configured
 
 FILE = "a/T_A_METEO_01.csv"
 
@@ -100,13 +103,22 @@ def test_lines_are_numbered_across_the_splits_of_files_of_any_name(spark, tmp_pa
         "key=value/_small:[1].gz": "1\n",
         "_2018/.old/.mac.csv": "\ufeff1\r2\r\r4\r",
         "empty.csv": "",
+        "odd:{a,b}*/[1]?.csv": "1\n\n",
     }
     folder = write_files(tmp_path / "down load", contents)
     text = TextFiles.read(list_download(spark, folder), folder, split_bytes=split_bytes)
     lines = {path: content.lstrip("\ufeff").splitlines() for path, content in sorted(contents.items())}
     assert tuples(text.files) == [(path, next(iter(own), None), len(own[1:])) for path, own in lines.items()]
     numbered = [(path, *line) for path, own in lines.items() for line in enumerate(own, start=1)]
-    assert tuples(text.lines_of(text.files)) == numbered
+    assert tuples(text.lines) == numbered
+
+
+def test_line_numbers_hold_when_the_cluster_changes_between_the_passes(spark, tmp_path):
+    folder = write_files(tmp_path, {"_2018/a.csv": "".join(f"{n}\n" for n in range(1, 3001))})
+    text = TextFiles.read(list_download(spark, folder), folder, split_bytes=4000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "999"}), recorded_plans(spark) as plans:
+        assert tuples(text.lines, "line_no", "line_text") == [(n, str(n)) for n in range(1, 3001)]
+    assert "FileScan text" in plans[0] and "InArrow" not in plans[0] and "Exchange hash" not in plans[0]
 
 
 def test_a_download_is_listed_once_and_by_tasks(spark, tmp_path):
@@ -132,6 +144,7 @@ def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_pa
         "x/T_A_METEO_01.csv": "VARIABLE,DATAVALUE\nSITE_NAME,not an attribute file\n",
         "_old/T_W_SITEINFO.csv": f"VARIABLE,{'OTHER,' * 38}DATAVALUE\nSITE_NAME,{',' * 38}Wide\nSHORT\n",
         "T_E_SITEINFO.csv": "",
+        ".T_X_SITEINFO.csv": '\ufeff"VARIABLE","DATAVALUE"\r\n\r\nSITE_NAME,"a\\"\r\n#,""\r\n',
     }
     folder = write_files(tmp_path, contents)
     assert tuples(read_site_attributes(list_download(spark, folder), folder)) == [
@@ -139,5 +152,17 @@ def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_pa
         ("A", 3, "SITE_NAME", " Bog "),
         ("W", 2, "SITE_NAME", "Wide"),
         ("W", 3, "SHORT", None),
+        ("X", 2, "SITE_NAME", "a\\"),
+        ("X", 3, "#", None),
         ("Ø-1", 2, "LOCATION_LAT", None),
     ]
+
+
+def test_the_attribute_files_of_one_folder_are_parsed_by_spark_in_several_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {f"T_{at}_SITEINFO.csv": f"VARIABLE,DATAVALUE\nSITE_NAME,{at}\n" for at in range(40)})
+    listing = list_download(spark, folder)
+    with recorded_plans(spark) as plans:
+        found = tuples(read_site_attributes(listing, folder), "site_id", "datavalue")
+    assert found == sorted((str(at), str(at)) for at in range(40))
+    assert sum(plan.count("FileScan csv") for plan in plans) == 1 and not any("InArrow" in plan for plan in plans)
+    assert scan_files(listing, folder, "csv", "field string", multiLine=True).rows.rdd.getNumPartitions() >= 4
