@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fieldseries.jobs import experiments, predict, prepare, train
+from fieldseries.jobs.answer import answer
 from fieldseries.jobs.compile import backfill_features, compile_features
 from fieldseries.jobs.harmonise import harmonise, load_sensor_files
 from fieldseries.jobs.project import Project
@@ -22,6 +23,7 @@ JOBS: dict[str, Callable[[Project], DataFrame]] = {
     "load-sensors": load_sensor_files,
     "load-scenes": load_scenes,
     "refresh": refresh_features,
+    "answer": answer,
     "prepare": prepare.write_sequences,
     "train": train.train,
     "predict": predict.predict,
@@ -29,6 +31,7 @@ JOBS: dict[str, Callable[[Project], DataFrame]] = {
     "tune": lambda project: experiments.tune_settings(project, prepare.open_dataset(project)),
     "compare-layers": lambda project: experiments.compare_layer_types(project, prepare.open_dataset(project)),
     "cross-validate": lambda project: experiments.cross_validate(project, prepare.open_dataset(project)),
+    "size-curve": lambda project: experiments.fit_growing_shares(project, prepare.open_dataset(project)),
     "map": lambda project: predict.write_maps(project, *predict.trained_model(project)),
 }
 

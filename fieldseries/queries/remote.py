@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldseries.jobs.answer import answer
 from fieldseries.plans import remote, sampling
 from fieldseries.plans.scenes import SceneArchive
 from fieldseries.queries import scratch_project
 from fieldseries.schemas import STATION
+from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import read_table
 
 
@@ -67,3 +69,11 @@ def remote_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's daily series of all remote variables. Stations that cannot be sampled are reported."""
     scratch_project(spark, data_dir).publish("unsampled_sites", unsampled_stations(spark, data_dir))
     return remote.remote_features(*_at_stations(spark, data_dir))
+
+
+def answer_point_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all images, and then answer every station as a request with its usable, cloud-masked 50 m samples."""
+    folders = {name: scratch_folder(spark, name) for name in ("scene_dir", "points_dir")}
+    project = scratch_project(spark, data_dir, **folders, requests_file=f"{data_dir}/stations.parquet")
+    project.scene_store.load(SceneArchive.read(spark, data_dir))
+    return answer(project)

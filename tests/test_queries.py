@@ -52,6 +52,7 @@ QUERIES = {
     remote.vegetation_index_series: "vegetation_index_series",
     remote.vegetation_index_literal: "legacy_ndvi_audit",
     remote.remote_features: "remote_features",
+    remote.answer_point_requests: "point_answers",
     points.clean_point_samples: "clean_point_samples",
     points.point_samples_daily: "point_samples_daily",
     points.interpolate_observations: "interpolate_observations",
