@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 1500
+from fieldseries.llm.descent import minimise
 
 
 class SparseRows(NamedTuple):
@@ -23,9 +23,8 @@ class SparseRows(NamedTuple):
         return np.bincount(self.columns, self.values * (self.counts * by_row)[self.rows], width)
 
     def curvature(self, width: int) -> np.ndarray:
-        """A diagonal that dominates ``X'X``, and so gives each weight a safe step."""
-        magnitudes = self._replace(values=np.abs(self.values))
-        return magnitudes.back(magnitudes.times(np.ones(width)), width)
+        """The diagonal of ``X'X``."""
+        return self._replace(values=self.values**2).back(np.ones(len(self.counts)), width)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -35,18 +34,21 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_paired_logistic(
     examples: SparseRows, labels: np.ndarray, gaps: SparseRows, width: int, pairing: float, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias, by accelerated projected gradient descent.
+    """Non-negative weights and a bias. A fit that does not converge is an error.
 
     They minimise the summed log loss of the examples, plus ``pairing / 2`` times the summed squares of
     ``gaps @ weights``, plus ``l1 * sum(weights) + l2 / 2 * sum(weights ** 2)``.
     """
-    curvature = np.append(examples.curvature(width) / 2 + pairing * gaps.curvature(width), examples.counts.sum() / 2)
-    floor = np.append(np.zeros(width), -np.inf)
-    current = ahead = np.zeros(width + 1)
-    for step in range(_STEPS):
-        weights, bias = ahead[:-1], ahead[-1]
-        errors = sigmoid(examples.times(weights) + bias) - labels
-        slopes = examples.back(errors, width) + pairing * gaps.back(gaps.times(weights), width) + l1 + l2 * weights
-        moved = np.maximum(ahead - np.append(slopes, examples.counts @ errors) / (curvature + l2), floor)
-        current, ahead = moved, moved + step / (step + 3) * (moved - current)
-    return current[:-1], float(current[-1])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, bias = point[:-1], point[-1]
+        logits, differences = examples.times(weights) + bias, gaps.times(weights)
+        loss = examples.counts @ (np.logaddexp(0, logits) - labels * logits)
+        penalty = pairing / 2 * gaps.counts @ differences**2 + l1 * weights.sum() + l2 / 2 * weights @ weights
+        errors = sigmoid(logits) - labels
+        slopes = examples.back(errors, width) + pairing * gaps.back(differences, width) + l1 + l2 * weights
+        return loss + penalty, np.append(slopes, examples.counts @ errors)
+
+    curvature = np.append(examples.curvature(width) / 20 + pairing * gaps.curvature(width), examples.counts.sum() / 20)
+    best = minimise(objective, curvature + l2, floor=np.append(np.zeros(width), -np.inf))
+    return best[:-1], float(best[-1])

@@ -183,4 +183,4 @@ def _fit_classifier(sample: pa.Table, stands_for: np.ndarray, l2: float) -> tupl
         loss = stands_for @ (np.logaddexp(0, logits) - targets * logits) + penalty @ weights**2 / 2
         return loss, rows.back(sigmoid(logits) - targets, len(features)) + penalty * weights
 
-    return features, minimise(objective, rows.curvature(len(features)) / 100 + penalty, tolerance=1e-3)
+    return features, minimise(objective, rows.curvature(len(features)) / 20 + penalty, tolerance=1e-3)

@@ -5,7 +5,8 @@ labelled sentence with such a name is paired with rewritings that name other gro
 scores are penalised (counterfactual logit pairing; Garg et al., 2019).
 
 The model is a logistic regression on the logarithmic counts of words and of their beginnings, which stand in for
-stems. No weight is negative, so no amount of harmless text can hide an insult.
+stems. It judges windows of a text, and the worst one counts, so that faint signs do not add up over a long text. The
+worst of many windows is worse by chance alone; how much so is measured on the clean ones, and allowed for.
 """
 
 from collections.abc import Sequence
@@ -27,20 +28,22 @@ from fieldseries.llm.word_vectors import VECTOR, WordVectors
 THRESHOLD = 0.5
 
 _PAIRS_PER_BATCH = 256
+_TAIL = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityRecipe:
-    """How to train. The first three fields bound what is learned from, and with that the memory that fitting takes.
+    """How to train. The first two fields bound the labelled examples, and with them the memory that fitting takes.
 
-    A feature is a candidate if toxic documents have it at least ``min_lift`` times as often as clean ones.
+    Every feature is a candidate that toxic documents have at least ``min_lift`` times as often as clean ones; the
+    ``l1`` penalty chooses among them. A window has up to ``window`` words.
     ``toxic_weight`` is how many false alarms a miss is worth. ``pairing`` weighs the counterfactual penalty, and 0
     turns it off.
     """
 
     documents_per_class: int = 20_000
-    max_features: int = 4096
     max_distinct_pairs: int = 100_000
+    window: int = 400
     min_lift: float = 3.0
     toxic_weight: float = 2.5
     pairing: float = 1.0
@@ -51,14 +54,19 @@ class ToxicityRecipe:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A text of ``m`` windows has the logit of its worst one, less ``allowance * log(m)``."""
+
     features: pa.Array
     weights: np.ndarray
     bias: float
+    window: int
+    allowance: float = 0.0
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``THRESHOLD`` on. Whole texts are read.
 
-        A null or empty text gets the lowest score there is, like any other without a learned feature.
+        A null or empty text gets a low score, like any short one without a learned feature. A text of
+        any length is read by one task, in about twenty times its size of memory.
         """
         scores = by_portion(self._scores, "double")(text_of(text_col))
         return derive(docs, scores, lambda score: {"score": score, "predicted": (score >= THRESHOLD).cast("int")})
@@ -68,9 +76,9 @@ class ToxicityModel:
         return docs.where(by_portion(self._scores, "double")(text_of(text_col)) < THRESHOLD)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        found = WordVectors.of(texts, self.features)
-        evidence = np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
-        return pa.array(sigmoid(evidence + self.bias))
+        found = WordVectors.of(texts, self.features, self.window)
+        worst = np.maximum.reduceat(found.times(self.weights), found.bounds[:-1])
+        return pa.array(sigmoid(worst + self.bias - self.allowance * np.log(np.diff(found.bounds))))
 
 
 def fit_toxicity_model(
@@ -83,6 +91,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1, at most ``recipe.documents_per_class`` of each.
 
+    Every window of a clean document is an example, and of a toxic one that with the most telling features.
     Other labels and null ids are ignored, and a document labelled both ways counts as toxic. Unless both classes
     occur and some feature tells them apart, the model flags nothing.
     """
@@ -90,13 +99,17 @@ def fit_toxicity_model(
     marks = labels.select(ids, column(label_col).try_cast("int").alias("label")).where("label IN (0, 1)")
     sample = training_sample(docs.select(ids, text_of(text_col).alias("text")), marks, recipe.documents_per_class)
     sample = sample.select("text", "label")
-    features = _telling_features(sample, recipe)
+    features, log_lifts = _telling_features(sample, recipe)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), -np.inf)
+        return ToxicityModel(features, np.zeros(0), -np.inf, recipe.window)
 
     def describe(batches):
         for portion in in_portions(batches, "text"):
-            yield WordVectors.of(portion["text"], features).as_rows(len(portion)).append_column("label", portion["label"])
+            found = WordVectors.of(portion["text"], features, recipe.window)
+            own = owners(np.diff(found.bounds))
+            chosen = portion["label"].to_numpy()[own] == 0
+            chosen[np.lexsort((-found.times(log_lifts), own))[found.bounds[:-1]]] = True
+            yield found.as_rows().append_column("label", portion["label"].take(own)).filter(chosen)
 
     examples = sample.mapInArrow(describe, f"{VECTOR}, label int").groupBy("columns", "values", "label").count()
     weight = F.when(F.col("label") == 1, recipe.toxic_weight).otherwise(1.0)
@@ -111,11 +124,22 @@ def fit_toxicity_model(
         l1=recipe.l1,
         l2=recipe.l2,
     )
-    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias)
+    allowance = _tail_scale(_sparse(examples.filter(examples["label"].to_numpy() == 0)), weights)
+    return ToxicityModel(features.filter(weights > 0), weights[weights > 0], bias, recipe.window, allowance)
+
+
+def _tail_scale(clean: SparseRows, weights: np.ndarray) -> float:
+    """By how much the worst hundredth of the clean windows exceed the rest, on average.
+
+    Under an exponential tail, that is how far the worst of ``m`` windows rises with each unit of ``log(m)``.
+    """
+    evidence = clean.times(weights)
+    start = np.quantile(evidence, 1 - _TAIL, weights=clean.counts, method="inverted_cdf")
+    return float(np.average(np.maximum(evidence - start, 0), weights=clean.counts) / _TAIL)
 
 
-def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
-    """The candidates whose association with the label is most significant."""
+def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> tuple[pa.Array, np.ndarray]:
+    """All candidates, and the logarithm of how many times as often toxic documents have each."""
 
     def count(batches):
         for portion in in_portions(batches, "text"):
@@ -126,14 +150,13 @@ def _telling_features(sample: DataFrame, recipe: ToxicityRecipe) -> pa.Array:
 
     [(n_toxic, n_clean)] = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
     if not n_toxic or not n_clean:
-        return pa.array([], pa.int64())
+        return pa.array([], pa.int64()), np.zeros(0)
     counts = sample.mapInArrow(count, "feature bigint, toxic bigint, clean bigint").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic_rate, clean_rate = F.col("toxic") / n_toxic, (F.col("clean") + 0.5) / (n_clean + 0.5)
-    significance = (toxic_rate - clean_rate) / F.sqrt(F.col("toxic") + F.col("clean"))
-    candidates = counts.where((F.col("toxic") > 1) & (toxic_rate >= recipe.min_lift * clean_rate))
-    best = candidates.orderBy(significance.desc(), "feature").limit(recipe.max_features)
-    return best.toArrow()["feature"].combine_chunks()
+    telling = (F.col("toxic") > 1) & (toxic_rate >= recipe.min_lift * clean_rate)
+    candidates = counts.where(telling).select("feature", F.log(toxic_rate / clean_rate)).toArrow().sort_by("feature")
+    return candidates[0].combine_chunks(), candidates[1].to_numpy()
 
 
 def _counterfactual_gaps(sample: DataFrame, features: pa.Array, recipe: ToxicityRecipe) -> pa.Table:
@@ -144,7 +167,7 @@ def _counterfactual_gaps(sample: DataFrame, features: pa.Array, recipe: Toxicity
         for portion in in_portions(batches, "text"):
             for pairs in batched(swapper.pairs(portion["text"]), _PAIRS_PER_BATCH):
                 before, after = (WordVectors.of(pa.array(side), features) for side in zip(*pairs))
-                yield before.minus(after).as_rows(len(pairs))
+                yield before.minus(after).as_rows()
 
     gaps = sample.mapInArrow(swap, VECTOR).where("size(columns) > 0")
     commonest = gaps.groupBy("columns", "values").count().orderBy(F.desc("count"), "columns", "values")

@@ -19,17 +19,25 @@ _CLINGING = "“”„‘’«»¿¡…–—"
 
 
 class WordVectors(NamedTuple):
-    """Entries in order of their ``rows``. Column ``i`` is the word or stem whose 64-bit hash is ``features[i]``."""
+    """Entries in order of their ``rows``. Column ``i`` is the word or stem whose 64-bit hash is ``features[i]``.
+
+    Text ``t`` has the rows from ``bounds[t]`` up to ``bounds[t + 1]``, at least one.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     features: pa.Array
+    bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, features: pa.Array | None = None) -> "WordVectors":
-        """``log2(1 + count)`` of the given features in each text, or by default of all that occur, in any case."""
+    def of(cls, texts: pa.Array, features: pa.Array | None = None, window: int = 2**31) -> "WordVectors":
+        """``log2(1 + count)`` of the given features, or by default of all that occur, in any case.
+
+        A text of more than ``window`` words is cut into as few equal parts as fit, and each is a row.
+        """
         words = Words.of(texts, _letter_or_digit)
+        parts = np.maximum(-(-words.counts // window), 1)
         word_ids, vocabulary = numbered(words.binaries())
         hashes = _word_features(vocabulary)
         if features is None:
@@ -38,22 +46,26 @@ class WordVectors(NamedTuple):
             columns = pc.fill_null(pc.index_in(hashes.values, features), -1).to_numpy()
         by_word = Ragged(columns[columns >= 0], bounds_of(columns >= 0)[hashes.bounds])
 
-        telling = (by_word.sizes > 0)[word_ids]
-        used = by_word.take(word_ids[telling])
-        keys = np.sort(np.repeat(words.texts()[telling] << 32, used.sizes) | used.values)
+        telling = np.flatnonzero((by_word.sizes > 0)[word_ids])
+        used, own, bounds = by_word.take(word_ids[telling]), words.texts()[telling], bounds_of(parts)
+        rows = bounds[own] + (telling - words.bounds[own]) * parts[own] // words.counts[own]
+        keys = np.sort(np.repeat(rows << 32, used.sizes) | used.values)
         firsts, counts = runs(keys)
-        return cls(keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF, np.log2(1 + counts), features)
+        return cls(keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF, np.log2(1 + counts), features, bounds)
 
     def minus(self, other: "WordVectors") -> "WordVectors":
         keys = np.concatenate([side.rows << 32 | side.columns for side in (self, other)])
         keys, entries = np.unique(keys, return_inverse=True)
         values = np.bincount(entries, np.concatenate([self.values, -other.values])).astype(np.float64)
         keys, values = keys[values != 0], values[values != 0]
-        return WordVectors(keys >> 32, keys & 0xFFFFFFFF, values, self.features)
+        return WordVectors(keys >> 32, keys & 0xFFFFFFFF, values, self.features, self.bounds)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.bounds[-1])
 
-    def as_rows(self, count: int) -> pa.RecordBatch:
-        """One ``VECTOR`` for each of ``count`` texts."""
-        bounds = np.searchsorted(self.rows, np.arange(count + 1))
+    def as_rows(self) -> pa.RecordBatch:
+        """Each row as a ``VECTOR``."""
+        bounds = np.searchsorted(self.rows, np.arange(self.bounds[-1] + 1))
         columns, values = (Ragged(entries, bounds).lists() for entries in (self.columns.astype(np.int32), self.values))
         return pa.record_batch({"columns": columns, "values": values})
 
