@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fieldseries.llm.arrays import lists_of, structs
 from fieldseries.llm.frames import with_preceding
 from fieldseries.operators.placement import materialise, task_count
+from fieldseries.sources.downloads import list_download
+from fieldseries.sources.files import qualified
 from fieldseries.sources.storage import open_file
 
 _BLOCK_ORDER = ("path", "first")
@@ -19,22 +21,23 @@ def count_document_tokens(
     folder: str,
     separator_id: int,
     dtype: str = "<u2",
-    pattern: str = "*.bin",
+    suffix: str = ".bin",
     block_tokens: int = 1 << 23,
 ) -> DataFrame:
     """``document_no`` (from 0), ``start``, ``n_tokens`` (separator included) and ``terminated`` for each document.
 
-    The files under ``folder`` that match ``pattern`` hold ids of the NumPy type ``dtype``. In the order of their
+    The files under ``folder`` that end in ``suffix`` hold ids of the NumPy type ``dtype``. In the order of their
     paths they are one stream, so a document may span any number of blocks and files. Blocks are searched
     independently, and a prefix scan over their summaries gives each the documents and the open stretch before it.
 
     Adjacent separators enclose an empty document, which counts 1. Ids after the last separator are a document that
-    is not ``terminated``. Empty files, and as everywhere in Spark those named ``_*`` or ``.*``, add nothing. A file
+    is not ``terminated``. Files and folders named ``_*`` or ``.*`` count like any other. A file
     that ends in the middle of an id is an error, since all later counts would be in doubt.
     """
     width = np.dtype(dtype).itemsize
-    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = listing.where("length > 0").select("path", "length")
+    listing = list_download(spark, folder).where(F.col("file_path").endswith(suffix) & (F.col("size") > 0))
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "file_path")
+    files = listing.select(path.alias("path"), F.col("size").alias("length"))
     [(length, torn)] = files.selectExpr("sum(length)", f"min(IF(length % {width} = 0, NULL, path))").collect()
     if torn:
         raise ValueError(f"{torn} does not hold a whole number of {width}-byte ids")

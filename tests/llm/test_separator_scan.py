@@ -29,6 +29,15 @@ def test_documents_are_stitched_across_blocks_and_files(spark, tmp_path, dtype,
     assert sorted(map(tuple, counts.collect())) == plain_scan(ids, 2)
 
 
+def test_hidden_files_and_folders_count_like_any_other(spark, tmp_path):
+    parts = {".old/a.bin": [7, 2, 7], "_2024/_b.bin": [2, 2], "c/.d.bin": [7, 7], "e.bin": [2]}
+    for name, ids in parts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        np.array(ids, "<u2").tofile(tmp_path / name)
+    counts = count_document_tokens(spark, str(tmp_path), 2)
+    assert sorted(map(tuple, counts.collect())) == plain_scan(sum(parts.values(), []), 2)
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert count_document_tokens(spark, str(tmp_path), 2).collect() == []
 
