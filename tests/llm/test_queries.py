@@ -117,3 +117,29 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, vocabulary):
     assert (trimmed[203]["text"], trimmed[203]["n_chars"]) == (f"\n{prose(203, 80)}", 1 + len(prose(203, 80)))
     assert 0 < len(mixed) < len(trimmed) and all(trimmed[at] == row for at, row in mixed.items())
     assert {row["doc_id"]: row["decoded_text"] for row in decoded} == {at: row["text"] for at, row in mixed.items()}
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path, monkeypatch):
+    tables, work, calls = write_tables(spark, tmp_path / "tables", [(1, "a")]), tmp_path / "work", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.selectExpr("int(text) AS number") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        corpus_pipeline.run(spark, tables, str(work))
+    assert [corpus_pipeline.run(spark, tables, str(work)).count() for _ in range(2)] == [1, 1]
+    assert calls == ["first", "second", "second"]
+    documents(spark, [(2, "b")]).write.mode("append").parquet(f"{tables}/documents.parquet")
+    assert corpus_pipeline.run(spark, tables, str(work)).count() == 2
+
+
+def test_passages_are_cut_from_documents_without_a_length_column(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, f"{prose(1, 30)} more")]).select("doc_id", "text")
+    kept = {row["doc_id"]: words_of(row["text"]) for row in rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""))}
+    assert kept == {1: words_of(prose(1, 30)), 2: ["more"]}
