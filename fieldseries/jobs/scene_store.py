@@ -84,7 +84,9 @@ class SceneStore:
         described = placeable.join(export.scenes, "image_id", "left_semi")
         strays = self._add(export.pixels.selectExpr("*", "1L AS copies"), described, label).where("tile IS NULL")
         together(
-            self.spark, lambda: self._settle(strays, scenes, placeable, label), lambda: self.grids.append(new_grids, label)
+            self.spark,
+            lambda: self._settle(strays, scenes, placeable, label),
+            lambda: self.grids.append(new_grids, label),
         )
         self.scenes.append(new_scenes, label)
 

@@ -69,7 +69,7 @@ class Recipe:
         if any(count is not None and count < 1 for count in counts):
             raise ValueError("epochs, shard_sites, sync_sites, batch_sites and window_days must be positive")
         if not (0 <= self.dropout < 1 and 0 <= self.outer_momentum < 1 and self.l2_decay >= 0 and self.seed >= 0):
-            raise ValueError("dropout and outer_momentum must lie in [0, 1), and l2_decay and seed must not be negative")
+            raise ValueError("dropout and outer_momentum must lie in [0, 1); l2_decay and seed must not be negative")
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,7 +7,6 @@ months, which turns a spatial and temporal range join into equi-joins.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -54,27 +53,14 @@ class SiteCells:
             ``high_x, high_y``. That is just itself unless cells are coarsened by a ``factor``.
         images: The archive's scenes, or at least those that lie near some site and were taken in its period.
         image_bytes: At most what they take in a broadcast.
+        extent: The bounds of all cells, and the sizes that decide how they are joined.
     """
 
     archive: SceneArchive
     rows: DataFrame
     images: DataFrame
     image_bytes: int
-
-    @cached_property
-    def _extent(self) -> Row:
-        """The bounds of all cells, and the sizes that decide how they are joined."""
-        months = "(datediff(end_date, start_date) div 28 + 2)"
-        cells = self.rows.groupBy(*CELL).agg(
-            *named(**_HULL, sites="count(*)", month_bytes=f"sum({row_bytes(_SITE_CELL)} * {months})")
-        )
-        measures = {
-            **_BOX,
-            "most_sites": "max(sites)",
-            "patch_bytes": f"4 * sum({row_bytes([*CELL, *_HULL])} * (high_x - low_x + 1) * (high_y - low_y + 1))",
-            "month_bytes": "sum(month_bytes)",
-        }
-        return cells.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in measures.items())).collect()[0]
+    extent: Row
 
     def pixels(self) -> DataFrame:
         """The pixels in the cells, copies included, each with its image's grid, product, time and ``factor``."""
@@ -102,11 +88,12 @@ class SiteCells:
 
         Of a store, only the folders that hold such pixels are read. An export can only be cut by overall bounds.
         """
-        pixels, extent, key = self.archive.pixels, self._extent, ["image_id"]
+        pixels, extent, key = self.archive.pixels, self.extent, ["image_id"]
         if "tile" in pixels.columns:
             parts = self.archive.footprints.join(images.drop("product"), "image_id")
             tiles = self._patches(reach, STORED_TILE, "trunc(start_date, 'month')", "trunc(end_date, 'month')")
-            parts = parts.join(splittable(tiles), _in_patch(STORED_TILE, reach, "min_", "max_") & _on_duty(), "left_semi")
+            needed = _in_patch(STORED_TILE, reach, "min_", "max_") & _on_duty()
+            parts = parts.join(splittable(tiles), needed, "left_semi")
             pixels = in_folders(pixels, parts, STORED_BY).drop("obs_month", "tile").fillna("", "product")
             key.append("product")
         for axis in _AXES:
@@ -141,13 +128,13 @@ class SiteCells:
         """
         sites, key = self.rows.select(*_SITE_CELL), [*CELL, "obs_month"]
         pixels = pixels.selectExpr("*", OBS_MONTH)
-        if self._extent.most_sites > SITES_PER_SHARE:
-            sites, pixels = _in_shares(sites, pixels)
+        if self.extent.sites > SITES_PER_SHARE and (crowds := _crowded_cells(sites)) is not None:
+            sites, pixels = _in_shares(sites, pixels, crowds)
             key.append("share")
             # Adaptive execution sees how little goes into this join, not how much comes out.
             pixels = over_all_cores(pixels, *key)
         each_month = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS obs_month"
-        matched = pixels.join(broadcast_if_small(sites.selectExpr("*", each_month), self._extent.month_bytes), key)
+        matched = pixels.join(broadcast_if_small(sites.selectExpr("*", each_month), self.extent.month_bytes), key)
         return matched.where("obs_date BETWEEN start_date AND end_date").selectExpr(
             "site_key.*", f"* EXCEPT (site_key, {', '.join(key)})"
         )
@@ -168,10 +155,16 @@ def _on_duty() -> Column:
     return F.expr("grid_id = patch_grid AND first_date <= end_date AND last_date >= start_date")
 
 
-def _in_shares(sites: DataFrame, pixels: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _crowded_cells(sites: DataFrame) -> DataFrame | None:
+    """The cells whose sites make several ``shares``, marked for joining, if there are any."""
+    shares = sites.groupBy(*CELL).agg(*named(shares=f"ceil(count(*) / {SITES_PER_SHARE})"))
+    crowds, size = measured(shares.where("shares > 1"), bytes=f"sum({row_bytes(shares.columns)})")
+    return broadcast_if_small(crowds, size.bytes) if size.bytes else None
+
+
+def _in_shares(sites: DataFrame, pixels: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal the sites of each crowded cell into shares, and repeat that cell's pixels for every ``share``."""
-    crowds = sites.groupBy(*CELL).agg(*named(shares=f"ceil(count(*) / {SITES_PER_SHARE})")).where("shares > 1")
-    crowds, shares = broadcast_if_small(materialise(crowds)), "coalesce(shares, 1)"
+    shares = "coalesce(shares, 1)"
 
     def with_share(rows: DataFrame, share: str) -> DataFrame:
         return rows.join(crowds, list(CELL), "left").selectExpr(*rows.columns, f"{share} AS share")
@@ -188,11 +181,11 @@ def site_cells(
     On grids finer than ``scale_m``, cells are that large.
     """
     located, grid = _located_images(archive, radius_m, scale_m), [*archive.grids.columns, "factor"]
-    squares = " * ".join(f"(abs({_square(f'to_{angle}')} - {_square(f'from_{angle}')}) + 1)" for angle in _AXES.values())
+    across = (f"(abs({_square(f'to_{angle}')} - {_square(f'from_{angle}')}) + 1)" for angle in _AXES.values())
     images, size = measured(
         located,
         images=f"sum({row_bytes(['grid_id', 'product'], others=6)})",
-        squares=f"sum({row_bytes(['grid_id'], others=len(grid) + 2)} * {squares})",
+        squares=f"sum({row_bytes(['grid_id'], others=len(grid) + 2)} * {' * '.join(across)})",
     )
     grids = broadcast_if_small(_image_squares(images).select(*_SQUARE, *grid).distinct(), size.squares)
     # The keys travel in a struct, so they may share names with the columns of grids and pixels.
@@ -200,10 +193,16 @@ def site_cells(
         f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"
     )
     on_grids = _site_squares(usable).join(grids, list(_SQUARE)).drop(*_SQUARE).distinct()
-    cells = materialise(_cells(on_grids, radius_m))
+    cells, extent = measured(
+        _cells(on_grids, radius_m),
+        **_BOX,
+        sites="hll_sketch_estimate(hll_sketch_agg(xxhash64(site_key, start_date)))",
+        patch_bytes=f"4 * sum({row_bytes(['grid_id'], others=8)} * (high_x - low_x + 1) * (high_y - low_y + 1))",
+        month_bytes=f"sum({row_bytes(_SITE_CELL)} * (datediff(end_date, start_date) div 28 + 2))",
+    )
     if not is_small(images.select(*_IMAGE), size.images):
         images = materialise(_serving(images, cells))
-    return SiteCells(archive, cells, images, size.images)
+    return SiteCells(archive, cells, images, size.images, extent)
 
 
 def _located_images(archive: SceneArchive, radius_m: float, scale_m: float) -> DataFrame:

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named, once
 from fieldseries.functions.numbers import coerce_numeric, null_sentinels
 from fieldseries.functions.times import parse_compact_time
-from fieldseries.operators.placement import broadcast_if_small, materialise, splittable
+from fieldseries.operators.placement import broadcast_if_small, measured, row_bytes, splittable
 from fieldseries.operators.series import densify_daily, dry_streak, interpolate_daily
 from fieldseries.schemas import TOWER
 from fieldseries.sources.lines import TextFiles
@@ -76,8 +76,8 @@ class TowerDownload:
         return pivot_site_attributes(self.attributes).where("complete").drop("complete")
 
     @cached_property
-    def _files(self) -> DataFrame:
-        """One row per file with its header's ``columns`` and the verdict on it."""
+    def _judged(self) -> tuple[DataFrame, Row]:
+        """One row per file with its header's ``columns`` and the verdict on it, and the ``bytes`` of their layouts."""
         files = self.text.files.select(
             "*", *named(columns="coalesce(split(header, ','), array())", site_id=site_id_from_path("file_path"))
         )
@@ -89,7 +89,12 @@ class TowerDownload:
             WHEN site IS NULL THEN 'no_site'
             ELSE 'accepted' END AS status"""
         with_sites = files.join(splittable(self.sites), "site_id", "left")
-        return materialise(with_sites.selectExpr("file_path", "site_id", "site", status, "data_lines", "columns"))
+        judged = with_sites.selectExpr("file_path", "site_id", "site", status, "data_lines", "columns")
+        return measured(judged, bytes=f"sum({row_bytes(judged.columns)} + 48 * size(columns))")
+
+    @property
+    def _files(self) -> DataFrame:
+        return self._judged[0]
 
     @cached_property
     def _data_lines(self) -> DataFrame:
@@ -107,7 +112,7 @@ class TowerDownload:
         rejection = f"struct(file_path, line_no, {reason}, size(fields) AS field_count, header_fields, line_text)"
         return (
             self.text.lines.where("line_no > 1")
-            .join(broadcast_if_small(layouts), "file_path")
+            .join(broadcast_if_small(layouts, self._judged[1].bytes), "file_path")
             .selectExpr("*", "split(line_text, ',') AS fields")
             .selectExpr("*", f"{once(time)} AS obs_time")
             .selectExpr("*", f"IF(obs_time IS NULL, {rejection}, NULL) AS rejected")

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after every stage, and nothing here reads the long form.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partition even where that costs the following step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
