@@ -108,7 +108,9 @@ def fit_pii_model(
         fired = own.votes.to_numpy()[:, None] >> voting & 1
         votes_for = np.array([labelers[at].personal for at in voting], int)
         label_models[kind] = LabelModel.fit(fired, own.cases.to_numpy(), votes_for)
-        patterns.loc[own.index, "target"] = label_models[kind].posterior(fired)
+        # However many of its kind are personal, a span that no labeler speaks for is no likelier than an unknown one.
+        limit = np.where(fired @ votes_for > 0, 1.0, sigmoid(_UNKNOWN))
+        patterns.loc[own.index, "target"] = np.minimum(label_models[kind].posterior(fired), limit)
 
     patterns["label"] = 2 * patterns.kind.map(KINDS.index) + (patterns.target >= THRESHOLD)
     soft_labels = list(patterns[["kind", "votes", "target", "label"]].itertuples(index=False))

@@ -97,6 +97,7 @@ NUMBERS = {
     "🙂 lives in Kelweg 12": "🙂 lives in <ADDRESS>",
     "info@example.org 4111 1111 1111 1111 +49 30 901820": "<EMAIL> <CARD> <PHONE>",
     "order 83920174 was released 12.03.1984 at 10:20:30, pages 100-1200": None,
+    "it rained on 01/02/2003": None,
 }
 
 
