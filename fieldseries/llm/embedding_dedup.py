@@ -3,8 +3,10 @@
 Distinct vectors are sorted by their grid cells and cut into blocks. Intervals of that sequence are then joined
 recursively: down to single blocks by joins of their bounding boxes, and below that within a task. A task takes a
 tile of neighbouring pairs of blocks, and returns link counts and a spanning forest, never the links themselves.
+Blocks are written once to the shared folder, and only references to them are shuffled to the tiles.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -20,11 +22,14 @@ from fieldseries.llm.links import Forest
 from fieldseries.llm.samples import collect_sample
 from fieldseries.operators.components import connected_components
 from fieldseries.operators.placement import materialise, over_all_cores
+from fieldseries.sources.files import qualified, scratch_folder
+from fieldseries.sources.storage import create_file, open_file
 
 # A distinct vector: the smallest id among its copies, and a 128-bit digest of its label and components.
 _NODE = "struct<id: bigint, digest: struct<high: bigint, low: bigint>>"
 _ARROW_NODE = pa.struct({"id": pa.int64(), "digest": pa.struct({"high": pa.int64(), "low": pa.int64()})})
-_BLOCKS = "group string, number bigint, low array<double>, high array<double>, members binary"
+_STORED = "struct<file: string, offset: bigint, size: bigint>"
+_BLOCKS = f"group string, number bigint, low array<double>, high array<double>, members {_STORED}"
 _FAN_OUT = 32
 
 
@@ -48,7 +53,7 @@ def embedding_duplicates(
 
     The grid lies on ``dimensions`` principal axes of at most ``axes_sample`` vectors. Every link is found whatever
     they are, but the less variance they hold, the fewer blocks can be skipped. A task holds at most twice
-    ``tile_blocks`` blocks of ``block_size`` vectors: larger tiles shuffle less and need more memory.
+    ``tile_blocks`` blocks of ``block_size`` vectors: larger tiles read less and need more memory.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -86,13 +91,18 @@ def embedding_duplicates(
 
 def _sorted_blocks(distinct: DataFrame, grid: Grid, block_size: int) -> tuple[DataFrame, int]:
     """The vectors in grid order as blocks, numbered ``block`` in that order, and a number above all of theirs."""
+    folder = qualified(distinct.sparkSession, scratch_folder(distinct.sparkSession, "blocks"))
 
     def pack(batches):
-        for number, block in enumerate(_cut_blocks(batches, block_size)):
-            points = grid.project(unit_vectors(block["vector"]))
-            box = {"low": points.min(axis=0).tolist(), "high": points.max(axis=0).tolist()}
-            group, members = block["group"][0], _serialised(block.drop_columns(["group"]))
-            yield pa.RecordBatch.from_pylist([{"group": group, "number": number, **box, "members": members}])
+        # Each attempt at a task has a file of its own, so references never point into another attempt's blocks.
+        file = f"{folder}/{uuid.uuid4().hex}.arrows"
+        with create_file(file) as stream:
+            for number, block in enumerate(_cut_blocks(batches, block_size)):
+                points, group = grid.project(unit_vectors(block["vector"])), block["group"][0]
+                box = {"low": points.min(axis=0).tolist(), "high": points.max(axis=0).tolist()}
+                stored = {"file": file, "offset": stream.tell()}
+                stored["size"] = stream.write(_serialised(block.drop_columns(["group"])))
+                yield pa.RecordBatch.from_pylist([{"group": group, "number": number, **box, "members": stored}])
 
     order = ("group", "cell", "id")
     # Range partitioning reads its input twice, once for a sample.
@@ -164,15 +174,14 @@ def _join_blocks(blocks: DataFrame, extent: int, grid: Grid, tile_blocks: int) -
         return _compare(grid, tile.sort_by("block"))
 
     needed = tiled_pairs(close_blocks(blocks, extent, grid), tile_blocks)
-    # A row is tiny until its block is attached, so adaptive execution would put far too many in one task.
-    dealt = over_all_cores(needed, "block").join(blocks.select("block", "group", "members").hint("merge"), "block")
+    dealt = needed.join(blocks.select("block", "group", "members"), "block")
     tiles = over_all_cores(dealt, "group", "tile").groupBy("group", "tile")
     return tiles.applyInArrow(compare, f"node {_NODE}, links bigint, root {_NODE}")
 
 
 def _compare(grid: Grid, tile: pa.Table) -> pa.Table:
     """Join a tile's pairs. A block paired with itself reports all its vectors, with the links among their copies."""
-    blocks = [_deserialised(members) for members in tile["members"]]
+    blocks = [_fetched(**stored) for stored in tile["members"].to_pylist()]
     members, bounds = pa.Table.from_batches(blocks), bounds_of([len(block) for block in blocks]).tolist()
     rows = dict(zip(tile["block"].to_pylist(), map(slice, bounds, bounds[1:])))
     pairs = [(rows[left], rows[right]) for left, rights in zip(rows, tile["partners"].to_pylist()) for right in rights]
@@ -199,5 +208,6 @@ def _serialised(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _deserialised(members: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(members.as_py()).read_next_batch()
+def _fetched(file: str, offset: int, size: int) -> pa.RecordBatch:
+    with open_file(file) as opened:
+        return pa.ipc.open_stream(opened.read_at(size, offset)).read_next_batch()
