@@ -58,13 +58,13 @@ def in_portions(batches: Iterable[pa.RecordBatch], by: str, budget: int = PORTIO
             yield batch[portion]
 
 
-def by_portion(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def by_portion(compute: Callable[..., pa.Array], result_type: str, size: int = PORTION_BYTES) -> Callable[..., Column]:
     """A column function that calls ``compute`` with Arrow arrays, in portions by the size of its first argument."""
 
     def portion_by_portion(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         for batch in batches:
             arguments = batch if isinstance(batch, tuple) else (batch,)
-            for portion in _portions(arguments[0], PORTION_BYTES):
+            for portion in _portions(arguments[0], size):
                 yield compute(*(argument[portion] for argument in arguments))
 
     return F.arrow_udf(portion_by_portion, result_type)

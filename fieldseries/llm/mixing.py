@@ -9,10 +9,12 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.llm.frames import column, look_up
+from fieldseries.llm.byte_bpe import ENCODING_PORTION_BYTES, ByteBpe
+from fieldseries.llm.frames import by_portion, column, look_up, per_worker, text_of
 from fieldseries.llm.raking import Target, rake_as_table, rake_in_memory
 from fieldseries.llm.samples import uniform
 from fieldseries.operators.placement import broadcast_if_small, materialise, row_bytes
@@ -74,6 +76,16 @@ def fit_mixture(
     return Mixture(tuple(targets), cells, miss / budget)
 
 
+def with_token_counts(docs: DataFrame, tokenizer: bytes, text_col: str = "text") -> DataFrame:
+    """Add ``n_tokens`` under a byte-level tokenizer, given as its JSON definition. A null text has none."""
+    encoder = per_worker(docs.sparkSession, lambda: ByteBpe(tokenizer))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(encoder().encode(texts, end_id=0).sizes - 1)
+
+    return docs.withColumn("n_tokens", by_portion(count, "bigint", ENCODING_PORTION_BYTES)(text_of(text_col)))
+
+
 def _cell(dimensions: tuple[str, ...]) -> Column:
     """The dimensions' values as valid UTF-8, since other bytes would not come back from Python as they went."""
     return F.array(*(F.make_valid_utf8(column(name).cast("string")) for name in dimensions))

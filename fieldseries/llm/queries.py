@@ -8,7 +8,7 @@ from fieldseries.llm.embedding_dedup import embedding_duplicates
 from fieldseries.llm.filter_audit import audit_filters, with_later_copies, with_text_profile
 from fieldseries.llm.language_id import fit_language_model
 from fieldseries.llm.line_frequency import remove_frequent_lines
-from fieldseries.llm.mixing import fit_mixture
+from fieldseries.llm.mixing import fit_mixture, with_token_counts
 from fieldseries.llm.piece_lattice import PieceVocabulary
 from fieldseries.llm.piece_sampling import decode_pieces, sample_pieces
 from fieldseries.llm.pii import fit_pii_model
@@ -18,7 +18,7 @@ from fieldseries.llm.simhash import near_duplicate_groups
 from fieldseries.llm.substring_dedup import remove_repeated_passages
 from fieldseries.llm.text_statistics import STATISTICS, with_text_statistics
 from fieldseries.llm.token_shards import TokenShards
-from fieldseries.llm.topics import with_tokens_and_topic
+from fieldseries.llm.topics import TopicModel, fit_topics
 from fieldseries.llm.toxicity import fit_toxicity_model
 from fieldseries.llm.vocabularies import BYTE_BPE_FILE, PIECE_MODEL_FILE, read_vocabulary
 from fieldseries.operators.placement import materialise, splittable
@@ -97,16 +97,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def draw_mixture(docs: DataFrame) -> DataFrame:
-    """Add each document's tokens and topic, its probability under ``MIXING_TARGETS``, and whether it is sampled."""
-    annotated = with_tokens_and_topic(docs)
-    return fit_mixture(annotated, MIXING_TARGETS, MIXING_TOKEN_FRACTION).draw(annotated)
+def mixing_facts(docs: DataFrame, topics: TopicModel, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's id, the columns of ``MIXING_TARGETS`` and its number of byte-level tokens, as a stored table."""
+    tokenizer = read_vocabulary(docs.sparkSession, BYTE_BPE_FILE, tokenizer_dir)
+    counted = with_token_counts(topics.annotate(docs), tokenizer)
+    return materialise(counted.select("doc_id", *MIXING_TARGETS, "n_tokens"))
 
 
-def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def raked_mixture(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's chance of being in a sample balanced by source, language and topic, and whether it is."""
-    drawn = draw_mixture(read_corpus_table(spark, data_dir))
-    return drawn.select("doc_id", *MIXING_TARGETS, "n_tokens", "probability", "sampled")
+    docs = read_corpus_table(spark, data_dir)
+    facts = mixing_facts(docs, fit_topics(docs), tokenizer_dir)
+    return fit_mixture(facts, MIXING_TARGETS, MIXING_TOKEN_FRACTION).draw(facts)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from fieldseries.llm.arrays import Ragged, bounds_of, numbered, owners, runs, spans
 from fieldseries.llm.hashing import xxh64
-from fieldseries.llm.words import Words
+from fieldseries.llm.words import Words, letter_or_digit
 
 VECTOR = "columns array<int>, values array<double>"
 
@@ -36,7 +36,7 @@ class WordVectors(NamedTuple):
 
         A text of more than ``window`` words is cut into as few equal parts as fit, and each is a row.
         """
-        words = Words.of(texts, _letter_or_digit)
+        words = Words.of(texts, letter_or_digit)
         parts = np.maximum(-(-words.counts // window), 1)
         word_ids, vocabulary = numbered(words.binaries())
         hashes = _word_features(vocabulary)
@@ -70,10 +70,6 @@ class WordVectors(NamedTuple):
         return pa.record_batch({"columns": columns, "values": values})
 
 
-def _letter_or_digit(data: np.ndarray) -> np.ndarray:
-    return (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
-
-
 def _word_features(vocabulary: pa.Array) -> Ragged:
     """The hashes of each word's stems, and last of the whole word, which a final space tells from a stem."""
     plain = pc.utf8_lower(pc.utf8_trim(vocabulary.view(pa.string()), _CLINGING))

@@ -16,6 +16,10 @@ def not_white(data: np.ndarray) -> np.ndarray:
     return (data != SPACE) & ((data < 0x09) | (data > 0x0D))
 
 
+def letter_or_digit(data: np.ndarray) -> np.ndarray:
+    return (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+
+
 class Words(NamedTuple):
     """Word ``i`` is ``text.values[starts[i]:ends[i]]``, and text ``t`` has words ``bounds[t]`` to ``bounds[t + 1]``.
 

@@ -141,5 +141,5 @@ def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, tmp_path, monk
 
 def test_passages_are_cut_from_documents_without_a_length_column(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, f"{prose(1, 30)} more")]).select("doc_id", "text")
-    kept = {row["doc_id"]: words_of(row["text"]) for row in rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""))}
-    assert kept == {1: words_of(prose(1, 30)), 2: ["more"]}
+    kept = rows_of(corpus_pipeline.cut_repeated_passages(spark, docs, ""))
+    assert {row["doc_id"]: words_of(row["text"]) for row in kept} == {1: words_of(prose(1, 30)), 2: ["more"]}
