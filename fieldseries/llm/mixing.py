@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldseries.llm.arrays import structs
 from fieldseries.llm.byte_bpe import ENCODING_PORTION_BYTES, ByteBpe
-from fieldseries.llm.frames import by_portion, column, look_up, per_worker, text_of
+from fieldseries.llm.frames import by_portion, column, derive, fields, look_up, per_worker, text_of
 from fieldseries.llm.raking import Target, rake_as_table, rake_in_memory
 from fieldseries.llm.samples import uniform
+from fieldseries.llm.topics import TopicModel
 from fieldseries.operators.placement import broadcast_if_small, materialise, row_bytes
 
 # Cells that take more memory than this are raked by Spark jobs. That is slower, and gives the same probabilities.
@@ -76,14 +78,20 @@ def fit_mixture(
     return Mixture(tuple(targets), cells, miss / budget)
 
 
-def with_token_counts(docs: DataFrame, tokenizer: bytes, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens`` under a byte-level tokenizer, given as its JSON definition. A null text has none."""
+def with_tokens_and_topic(
+    docs: DataFrame, tokenizer: bytes, topics: TopicModel, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """Add ``n_tokens`` under a byte-level tokenizer, given as its JSON definition, and ``topic``.
+
+    A null text has no tokens. Both come from one function, so that a task needs only one Python worker.
+    """
     encoder = per_worker(docs.sparkSession, lambda: ByteBpe(tokenizer))
 
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder().encode(texts, end_id=0).sizes - 1)
+    def annotate(texts: pa.Array, languages: pa.Array) -> pa.StructArray:
+        return structs(n_tokens=encoder().encode(texts, end_id=0).sizes - 1, topic=topics.nearest(texts, languages))
 
-    return docs.withColumn("n_tokens", by_portion(count, "bigint", ENCODING_PORTION_BYTES)(text_of(text_col)))
+    annotations = by_portion(annotate, "n_tokens bigint, topic bigint", ENCODING_PORTION_BYTES)
+    return derive(docs, annotations(text_of(text_col), text_of(lang_col)), fields("n_tokens", "topic"))
 
 
 def _cell(dimensions: tuple[str, ...]) -> Column:

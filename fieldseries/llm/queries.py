@@ -8,7 +8,7 @@ from fieldseries.llm.embedding_dedup import embedding_duplicates
 from fieldseries.llm.filter_audit import audit_filters, with_later_copies, with_text_profile
 from fieldseries.llm.language_id import fit_language_model
 from fieldseries.llm.line_frequency import remove_frequent_lines
-from fieldseries.llm.mixing import fit_mixture, with_token_counts
+from fieldseries.llm.mixing import fit_mixture, with_tokens_and_topic
 from fieldseries.llm.piece_lattice import PieceVocabulary
 from fieldseries.llm.piece_sampling import decode_pieces, sample_pieces
 from fieldseries.llm.pii import fit_pii_model
@@ -100,8 +100,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_facts(docs: DataFrame, topics: TopicModel, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's id, the columns of ``MIXING_TARGETS`` and its number of byte-level tokens, as a stored table."""
     tokenizer = read_vocabulary(docs.sparkSession, BYTE_BPE_FILE, tokenizer_dir)
-    counted = with_token_counts(topics.annotate(docs), tokenizer)
-    return materialise(counted.select("doc_id", *MIXING_TARGETS, "n_tokens"))
+    return materialise(with_tokens_and_topic(docs, tokenizer, topics).select("doc_id", *MIXING_TARGETS, "n_tokens"))
 
 
 def raked_mixture(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
