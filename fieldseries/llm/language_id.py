@@ -127,6 +127,8 @@ class LanguageModel:
 
         A null text, one without a letter, and any text under a model that had nothing to learn from get ``und``
         and 0. Ties go to the language that sorts first.
+
+        A text of any length is read whole by one task, in about sixty times its size of memory.
         """
         predict = by_portion(self._predict, "lang_pred string, score double")
         return derive(docs, predict(text_of(text_col)), fields("lang_pred", "score"))
@@ -155,7 +157,7 @@ def fit_language_model(
 
     About ``landmarks`` of them, equally many per language, are the landmarks. Tasks hash their whole texts, and only
     the distinct hashes are collected. Rows with a null id or label or without a letter teach nothing, and an id
-    counts once.
+    counts once. More than 1,000 languages are an error.
     """
     ids = column(id_col).alias("id")
     labels = labelled.select(ids, column(label_col).cast("string").alias("label"))

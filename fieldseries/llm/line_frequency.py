@@ -41,6 +41,8 @@ def remove_frequent_lines(
     Lines are compared by a 64-bit hash, in lower case, with all digits alike and white space collapsed. Lines
     without a word always stay, so a null or empty text is kept as it is. Null and empty hosts are one host. Repeated
     rows count as one document and all get its result. Texts are shuffled only if a text column is selected.
+
+    A text of any length is read whole by one task, in up to fifty times its size of memory.
     """
     hash_lines = by_portion(_hashed_lines, "array<struct<line_no: int, line: bigint, words: int, all_words: int>>")
     key, host = document_key(id_col, text_col, host_col), F.xxhash64(text_of(host_col))

@@ -48,6 +48,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all texts without words
     are one group. Copies are merged before the search, so their number does not matter. Null ids come last, and a
     group that has no others has a null ``component_id``.
+
+    A text of any length is read whole by one task, in up to fifty times its size of memory.
     """
     members = _members(docs, max_distance, shingle_words, id_col, text_col)
     own, lowest = (F.nullif(F.col(name), F.lit(LAST_ID)) for name in ("key.id", "root.id"))

@@ -38,6 +38,8 @@ def remove_repeated_passages(
 
     ``survey_fraction`` of the documents are looked at first, to give common words short codes and to find hot
     buckets. Neither it nor ``minimiser_words`` has any effect on the result.
+
+    A text of any length is read whole by one task, in about seventy times its size of memory.
     """
     if window < 1 or minimiser_words < 1:
         raise ValueError("window and minimiser_words must be positive")

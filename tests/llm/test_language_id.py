@@ -1,5 +1,7 @@
 """The string kernel, its regression, and held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,6 +62,21 @@ def test_languages_are_learnt_from_text_behind_a_long_shared_opening(spark):
     assert min(row["score"] for row in rows) > 0.9
 
 
+def test_with_every_text_a_landmark_the_fit_is_plain_kernel_ridge_regression(spark):
+    labels = [*OTHER_SYLLABLES] * 4
+    texts = [prose(at, 6, OTHER_SYLLABLES[label]) for at, label in enumerate(labels)]
+    unseen = [f"{prose(at, at, OTHER_SYLLABLES['xx'])} {prose(at, 9 - at, OTHER_SYLLABLES['yy'])}" for at in range(10)]
+    known, new = (np.array([[plain_kernel(one, other) for other in texts] for one in own]) for own in (texts, unseen))
+    responses = np.maximum(new @ np.linalg.solve(known + 0.01 * np.eye(8), np.tile(np.eye(2), (4, 1))), 0)
+
+    model = fit_language_model(documents(spark, list(zip(range(8), texts, labels))))
+    rows = rows_of(model.identify(documents(spark, list(enumerate(unseen)), partitions=1)))
+    assert [row["lang_pred"] for row in rows] == [labels[best] for best in responses.argmax(axis=1)]
+    np.testing.assert_allclose([row["score"] for row in rows], responses.max(axis=1) / responses.sum(axis=1), atol=1e-3)
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    assert rows_of(undecided.identify(documents(spark, [(1, texts[1])])))[0]["lang_pred"] == "xx"
+
+
 def test_without_training_rows_every_language_is_undetermined(spark):
     [row] = rows_of(fit_language_model(documents(spark, [])).identify(documents(spark, [(1, "some text")])))
     assert (row["lang_pred"], row["score"]) == ("und", 0)

@@ -1,5 +1,7 @@
 """Text statistics and boilerplate removal."""
 
+import random
+import re
 from collections import Counter
 
 from fieldseries.llm.line_frequency import LineLimits, remove_frequent_lines
@@ -81,3 +83,20 @@ def test_a_line_that_every_document_has_is_split_over_tasks(spark):
         losses = remove_frequent_lines(docs).select("n_removed_words")
         assert set(losses.toArrow()[0].to_pylist()) == {3}
         assert "skew=true" in losses._jdf.queryExecution().executedPlan().toString()
+
+
+def test_removal_equals_counting_every_line_of_every_host(spark):
+    def plain(line: str) -> str:
+        return re.sub("[0-9]", "0", " ".join(words_of(line)).lower())
+
+    chance = random.Random(0)
+    pool = [*(prose(at, 1 + at % 4) for at in range(60)), "", " \t", "Page 12", "page  34\r", "page 5"]
+    rows = [(at, "\n".join(chance.choices(pool, k=at % 7)), None, [None, "", "a", "b"][at % 4]) for at in range(100)]
+    counts = Counter((host or "", line) for _, text, _, host in rows for line in set(map(plain, text.split("\n"))))
+    found = {row["doc_id"]: row for row in rows_of(remove_frequent_lines(documents(spark, rows + rows[:9]), LIMITS))}
+    for at, text, _, host in rows:
+        lines = text.split("\n")
+        gone = [number for number, line in enumerate(lines) if plain(line) and counts[host or "", plain(line)] > 2]
+        left = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        kept = not gone or len(words_of(left)) >= max(5, len(words_of(text)) / 2)
+        assert [found[at][name] for name in ("removed_lines", "clean_text", "kept")] == [gone, left, kept]
