@@ -67,11 +67,11 @@ class Project:
     def scenes(self, version: str | None = None) -> SceneArchive:
         """The images in ``scene_dir``, which holds a :class:`SceneStore` or an export.
 
-        An export's footprints are worked out once for each :meth:`remote_version`, and kept with the project.
+        An export's footprints are worked out once for each ``version`` of its files, and kept with the project.
         """
         if self.scene_store.scenes.commits():
             return self.scene_store.read()
-        export, version = SceneArchive.read(self.spark, self.settings.scene_dir), version or self.remote_version()
+        export, version = SceneArchive.read(self.spark, self.settings.scene_dir), version or self._export_version()
         bounds = export.image_bounds()
         kept = Table.like(bounds, self.path("footprints"))
         footprints = kept.read() if kept.labels()[-1:] == [version] else kept.replace(bounds, version)
@@ -90,7 +90,10 @@ class Project:
             return f"load{loads[-1].number}"
         if settings.points_dir:
             return table_version(self.spark, f"{settings.points_dir}/point_samples.parquet")
-        return table_version(self.spark, *(f"{settings.scene_dir}/{name}.parquet" for name in EXPORT_TABLES))
+        return self._export_version()
+
+    def _export_version(self) -> str:
+        return table_version(self.spark, *(f"{self.settings.scene_dir}/{name}.parquet" for name in EXPORT_TABLES))
 
     def published(self, name: str) -> DataFrame:
         """The current rows of an output written by :meth:`publish`, such as ``network/errors``."""

@@ -194,7 +194,7 @@ def test_a_sensor_download_is_stored_once_and_harmonised_from_the_store(spark, t
 
 def test_choosing_a_network_or_variable_skips_the_other_sensors_files(spark, tmp_path):
     files = {
-        f"{name}/G_{name}_A_{code}_0_0.stm": f"G {name} A 1 2 3 0 0.05\n" + "2019/01/01 00:00 0.25 G\n" * 10 + "broken\n"
+        f"G_{name}_A_{code}_0_0.stm": f"G {name} A 1 2 3 0 0.05\n" + "2019/01/01 00:00 0.25 G\n" * 10 + "broken\n"
         for name in ("007", "7", "N")
         for code in ("sm", "ta")
     }

@@ -27,7 +27,8 @@ def test_the_pixels_that_reach_the_mask_per_site_do_not_grow_with_the_grids(spar
         for at, grid in enumerate(grids)
         for number, (day, kind) in enumerate(product((1, 9), ("reflectance", "cloud_probability")))
     ]
-    pixels = spark.range(len(images) * 900).selectExpr("id div 900 AS image_id", "int(id % 30) x", "int(id div 30 % 30) y")
+    square = "id div 900 AS image_id", "int(id % 30) AS x", "int(id div 30 % 30) AS y"
+    pixels = spark.range(len(images) * 900).selectExpr(*square)
     optical = SceneArchive(table(spark, "grids", grids), usable_scenes(table(spark, "scenes", images)), pixels)
     places = {at: (3 + at % 24, 3 + at // 24 * 2) for at in range(count)}
     sites = table(spark, "stations", [station(str(at), 64 * at + x, y) for at, (x, y) in places.items()])
@@ -35,13 +36,16 @@ def test_the_pixels_that_reach_the_mask_per_site_do_not_grow_with_the_grids(spar
     near = cells.site_cells(sites, ["site"], optical).surroundings(reach)
     steps = range(-reach, reach + 1)
     assert tuples(near, "image_id", "x", "y") == [
-        (4 * at + number, x + dx, y + dy) for at, (x, y) in places.items() for number, dx, dy in product((0, 1), steps, steps)
+        (4 * at + number, x + dx, y + dy)
+        for at, (x, y) in places.items()
+        for number, dx, dy in product((0, 1), steps, steps)
     ]
 
 
 def test_few_sites_narrow_the_pixels_before_they_are_shuffled_to_many_images(spark, monkeypatch):
     monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 2000)
-    radar = archive(spark, [scene(at, "radar") for at in range(50)], [pixel(at, x) for at in range(50) for x in range(9)])
+    pixels = [pixel(at, x) for at in range(50) for x in range(9)]
+    radar = archive(spark, [scene(at, "radar") for at in range(50)], pixels)
     found = cells.site_cells(table(spark, "stations", [station("A"), station("B", 8)]), ["site"], radar).pixels()
     with recorded_plans(spark) as plans:
         assert tuples(found, "image_id", "x") == list(product(range(50), (0, 8)))
@@ -50,8 +54,8 @@ def test_few_sites_narrow_the_pixels_before_they_are_shuffled_to_many_images(spa
 
 def test_a_partner_is_cut_to_the_cells_of_the_image_that_it_serves(spark, tmp_path):
     images = [scene(1, "reflectance", scene_id="s"), scene(2, "cloud_probability", 90, scene_id="s", grid_id="g1")]
-    store = SceneStore(spark, str(tmp_path))
-    store.load(archive(spark, images, [pixel(at, x) for at in (1, 2) for x in (-2, -1, 0, 1, 2)], [GRID, *other_grids(1)]))
+    store, pixels = SceneStore(spark, str(tmp_path)), [pixel(at, x) for at in (1, 2) for x in range(-2, 3)]
+    store.load(archive(spark, images, pixels, [GRID, *other_grids(1)]))
     stored = replace(store.read(), scenes=usable_scenes(store.scenes.read()))
     near = cells.site_cells(table(spark, "stations", [station()]), ["site"], stored).surroundings(1)
     assert tuples(near, "image_id", "x") == list(product((1, 2), (-1, 0, 1)))
@@ -80,7 +84,7 @@ def test_the_z_order_interleaves_bits(spark):
 
 
 def test_far_tiles_are_not_read_however_many_are_wanted(spark, tmp_path, monkeypatch):
-    # Sites stand in every second tile of 150 rows of 300. Each of the first three tiles has an unwanted neighbour.
+    # Sites stand in every second tile of 150 rows of 300. The last four stored tiles lie between those.
     tiles = [(0, 0), (0, 1), (2, 0), (298, 149), (1, 0), (3, 1), (151, 70), (297, 3)]
     pixels = [pixel(1, STORED_TILE * column + x, STORED_TILE * row) for column, row in tiles for x in range(10)]
     store = SceneStore(spark, str(tmp_path))
@@ -113,7 +117,8 @@ def test_a_load_scans_and_shuffles_its_delivery_once_even_if_it_overlaps_the_sto
 
 
 def test_a_load_that_stopped_after_its_pixels_leaves_no_copies_under_another_name(spark, tmp_path, monkeypatch):
-    store, delivery, write = SceneStore(spark, str(tmp_path)), archive(spark, [scene(1, "radar")], [pixel(1)]), Table._write
+    store, delivery = SceneStore(spark, str(tmp_path)), archive(spark, [scene(1, "radar")], [pixel(1)])
+    write = Table._write
 
     def failing(output, *given):
         if output.path.endswith("footprints"):

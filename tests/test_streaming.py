@@ -78,7 +78,8 @@ def test_tower_files_pool_across_batches_and_rejects_accumulate(spark, tmp_path)
 
 def test_ordinary_tower_files_come_through_the_file_source_and_are_parsed_once(spark, tmp_path):
     names = "a b+/T_A_METEO_01.csv", "a/.T_A_METEO_01.csv", "a/T:2_A_METEO_01.csv", "_year=1/T_A_METEO_01.csv"
-    download = building.write_files(tmp_path / "down[load]", dict.fromkeys(names, "TIMESTAMP_START,P\n201901010000,1\n"))
+    files = dict.fromkeys(names, "TIMESTAMP_START,P\n201901010000,1\n")
+    download = building.write_files(tmp_path / "down[load]", files)
     stream = tower_file_stream(download, table(spark, "site_attributes", building.tower_attributes("A")), str(tmp_path))
     with recorded_plans(spark) as plans:
         stream.catch_up()

@@ -159,7 +159,8 @@ def test_attribute_files_are_read_by_their_own_header_with_quoting(spark, tmp_pa
 
 
 def test_the_attribute_files_of_one_folder_are_parsed_by_spark_in_several_tasks(spark, tmp_path):
-    folder = write_files(tmp_path, {f"T_{at}_SITEINFO.csv": f"VARIABLE,DATAVALUE\nSITE_NAME,{at}\n" for at in range(40)})
+    contents = {f"T_{at}_SITEINFO.csv": f"VARIABLE,DATAVALUE\nSITE_NAME,{at}\n" for at in range(40)}
+    folder = write_files(tmp_path, contents)
     listing = list_download(spark, folder)
     with recorded_plans(spark) as plans:
         found = tuples(read_site_attributes(listing, folder), "site_id", "datavalue")
