@@ -23,7 +23,7 @@ from fieldseries.sources.tables import small_table
 LISTING = "file_path string, size bigint, modified_ns bigint"
 SPLIT_BYTES = 32 << 20
 
-_REFUSED_NAME = re.compile(r"\A[_.]|:|\._COPYING_\Z")
+_SCHEME_AND_HOST = r"\A\w+:(//[^/]*)?"
 _ENTRY = pa.schema({"file_path": "string", "size": "int64", "modified_ns": "int64", "is_file": "bool"})
 _BATCH_ENTRIES = 10_000
 
@@ -54,7 +54,7 @@ def scan_files(
     """Read the listed files. However often the scan runs, it cuts them into the same splits and tasks."""
     spark, root = listing.sparkSession, files.qualified(listing.sparkSession, folder)
     paths = sorted(listing.where("size > 0").select("file_path").toArrow()[0].to_pylist())
-    refused = {path for path in paths if _REFUSED_NAME.search(path.rpartition("/")[2])}
+    refused = {path for path in paths if _is_refused(f"{root}/{path}")}
     locations, file_path = [f"{root}/{path}" for path in paths if path not in refused], path_below(root)
     if refused:
         copies = files.qualified(spark, files.scratch_folder(spark, "copies"))
@@ -78,9 +78,8 @@ def located(rows: DataFrame) -> DataFrame:
 
 def path_below(root: str) -> Column:
     """The path of ``location``, which Spark gives as a URL, relative to a qualified folder."""
-    scheme_and_host = r"\A\w+:(//[^/]*)?"
-    path = F.url_decode(F.replace(F.regexp_replace("location", scheme_and_host, ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(re.sub(scheme_and_host, "", root).rstrip("/")) + 2))
+    path = F.url_decode(F.replace(F.regexp_replace("location", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2))
 
 
 def literally(location: str) -> str:
@@ -88,6 +87,12 @@ def literally(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def _is_refused(location: str) -> bool:
+    """Spark skips hidden names, and Hadoop fails on a colon in a name or beside a pattern character."""
+    path = re.sub(_SCHEME_AND_HOST, "", location)
+    return bool(re.search(r"(/[_.]|:)[^/]*\Z|\._COPYING_\Z", path)) or (":" in path and literally(path) != path)
+
+
 def _with_fixed_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A session to read with. By default the splits depend on the number of executors, which can change any time."""
     reading, tasks = spark.newSession(), task_count(spark)

@@ -104,6 +104,8 @@ def test_lines_are_numbered_across_the_splits_of_files_of_any_name(spark, tmp_pa
         "_2018/.old/.mac.csv": "\ufeff1\r2\r\r4\r",
         "empty.csv": "",
         "odd:{a,b}*/[1]?.csv": "1\n\n",
+        "odd{a,b}*/[1]?\\.csv": "1\n2",
+        "at 10:00/plain.csv": "1",
     }
     folder = write_files(tmp_path / "down load", contents)
     text = TextFiles.read(list_download(spark, folder), folder, split_bytes=split_bytes)
