@@ -25,6 +25,7 @@ from fieldseries.model.weights import load_latest
 from fieldseries.plans import features, network
 from fieldseries.plans.panel import Scaler, Statistics
 from fieldseries.plans.remote import RemoteRules
+from fieldseries.plans.revisions import RevisableFeatures
 from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.queries import models
 from fieldseries.schemas import FEATURES, STATION
@@ -402,7 +403,7 @@ def test_a_delivery_recomputes_only_the_stations_that_it_can_affect_despite_a_st
     at_b = [("B", None, None), ("B", -7, None)]
     assert tuples(JOBS["refresh"](first), "site", "vv", "ndvi") == [("A", None, None)] * 2 + at_b
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
-        broken.delattr(features, "compile_features")
+        broken.delattr(RevisableFeatures, "revised")
         JOBS["refresh"](late)
     for delivery in late, late, first:
         refreshed = JOBS["refresh"](delivery)
