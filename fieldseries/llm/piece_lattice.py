@@ -6,8 +6,10 @@ filtering sums over the paths that reach each byte, and backward sampling then d
 
 No path can cross between two bytes that no piece has side by side, so a lattice falls into small independent
 stretches, mostly words. Each distinct stretch of a batch is filtered once, and every occurrence is drawn anew.
+A long stretch, such as a ruler of ``=`` or a gene sequence, is cut into blocks that are filtered side by side.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fieldseries.llm.arrays import Ragged, bounds_of, list_sizes, numbered, owners, spans
+from fieldseries.llm.arrays import Ragged, bounds_of, list_sizes, numbered, owners, runs, spans
 from fieldseries.llm.hashing import scrambled
 from fieldseries.llm.words import SPACE, excerpts
 
@@ -25,6 +27,8 @@ _REPLACEMENT = "�".encode()
 _BYTE_LOG_WEIGHT = -1000.0
 _DRAW_BITS = 30
 
+BLOCK_BYTES = 512
+
 
 class _SuffixTrie:
     """Finds the pieces that end at many places at once. A node's children are a 256-bit set, and numbered in a row."""
@@ -51,14 +55,23 @@ class _Lattice(NamedTuple):
     """The lattices of some stretches, longest first. Node ``layers[p] + s`` follows ``p`` bytes of stretch ``s``.
 
     The edges into node ``n`` are ``edges[n]`` to ``edges[n + 1]``, each with its source node, piece and length.
+    A ``block`` has at least twice the bytes of any piece.
     """
 
+    stretches: Ragged
+    block: int
     layers: np.ndarray
     edges: np.ndarray
     sources: np.ndarray
     piece_ids: np.ndarray
     lengths: np.ndarray
 
+    def later_blocks(self, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start, in ascending order, and the stretch of every block but the first with so many bytes to go."""
+        starts = np.arange(self.block, len(self.layers) - 1 - at_least, self.block)
+        counts = self.layers[starts + at_least + 1] - self.layers[starts + at_least]
+        return np.repeat(starts, counts), spans(0, counts)
+
 
 class PieceVocabulary:
     """A SentencePiece model with byte fallback. Texts are not normalised, so that decoding restores them exactly.
@@ -67,7 +80,7 @@ class PieceVocabulary:
     get the probabilities that Zipf's law gives for their ranks.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, block_bytes: int = BLOCK_BYTES):
         processor = SentencePieceProcessor(model_proto=model)
         self._byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         if not all(map(processor.is_byte, self._byte_ids.tolist())):
@@ -83,6 +96,7 @@ class PieceVocabulary:
         self._spellings = pa.array([special.get(at, spellings[at]) for at in ids])
         pieces = {spellings[at]: at for at in ids if at not in special}
         self._trie = _SuffixTrie(pieces)
+        self._block = max(block_bytes, 2 * max(map(len, pieces)))
         self._apart = np.ones(1 << 16, bool)
         self._apart[[left << 8 | right for piece in pieces for left, right in zip(piece, piece[1:])]] = False
 
@@ -146,7 +160,8 @@ class PieceVocabulary:
             nodes, states, length = nodes[further], states[further], length + 1
 
         edges = bounds_of(np.bincount(np.concatenate([nodes for nodes, _ in found]), minlength=layers[-1]))
-        lattice = _Lattice(layers, edges, *(np.empty(edges[-1], kind) for kind in (np.int64, np.int32, np.int16)))
+        unfilled = (np.empty(edges[-1], kind) for kind in (np.int64, np.int32, np.int16))
+        lattice = _Lattice(stretches, self._block, layers, edges, *unfilled)
         free = edges[:-1].copy()
         for length, (nodes, ids) in reversed(list(enumerate(found, 1))):
             slots = free[nodes]
@@ -163,17 +178,62 @@ def _filter_forward(lattice: _Lattice, log_weights: np.ndarray) -> np.ndarray:
     """
     log_reach, shares = np.zeros(lattice.layers[-1]), log_weights[lattice.piece_ids]
     degrees = np.diff(lattice.edges)
-    for first, end in zip(lattice.layers[1:-1].tolist(), lattice.layers[2:].tolist()):
-        edges = slice(lattice.edges[first], lattice.edges[end])
-        targets = owners(degrees[first:end])
+
+    def advance(nodes: slice | np.ndarray, edges: slice | np.ndarray) -> None:
+        targets = owners(degrees[nodes])
         scores = shares[edges] + log_reach[lattice.sources[edges]]
-        best = np.full(end - first, -np.inf)
+        best = np.full(targets[-1] + 1, -np.inf)
         np.maximum.at(best, targets, scores)
         weights = np.exp(scores - best[targets])
         totals = np.bincount(targets, weights)
-        log_reach[first:end], shares[edges] = best + np.log(totals), weights / totals[targets]
-    running = bounds_of(np.ceil(shares * 2**_DRAW_BITS).astype(np.int64))
-    return (running[1:] - np.repeat(running[lattice.edges[:-1]], degrees)).astype(np.int32)
+        log_reach[nodes], shares[edges] = best + np.log(totals), weights / totals[targets]
+
+    for first, end in pairwise(lattice.layers[1 : lattice.block + 2].tolist()):
+        advance(slice(first, end), slice(lattice.edges[first], lattice.edges[end]))
+    _reach_block_ends(lattice, shares, log_reach)
+    for step in range(1, min(lattice.block + 1, len(lattice.layers) - 1 - lattice.block)):
+        starts, members = lattice.later_blocks(step)
+        nodes = lattice.layers[starts + step] + members
+        advance(nodes, spans(lattice.edges[nodes], degrees[nodes]))
+
+    # The running total wraps around, which leaves its differences within a node as they are.
+    shares *= 2**_DRAW_BITS
+    running = np.zeros(len(shares) + 1, np.uint32)
+    np.cumsum(np.ceil(shares, out=shares).astype(np.uint32), out=running[1:])
+    running[1:] -= np.repeat(running[lattice.edges[:-1]], degrees)
+    return running[1:].view(np.int32)
+
+
+def _reach_block_ends(lattice: _Lattice, log_weights: np.ndarray, log_reach: np.ndarray) -> None:
+    """Given ``log_reach`` in the first blocks, fill it in for the last nodes of every block that another follows.
+
+    A path enters a block from one of a few nodes, and leaves it from one of as many. The weights of all paths between
+    these form a matrix that depends only on the bytes, so a prefix scan crosses a whole block in one product.
+    """
+    block, layers, (data, bounds) = lattice.block, lattice.layers, lattice.stretches
+    starts, members = lattice.later_blocks(block + 1)
+    if not len(starts):
+        return
+    width = int(lattice.lengths[lattice.edges[layers[block + 1]] :].max())
+    contents = Ragged.cut(data, bounds[members] + starts - width, np.full(len(starts), width + block))
+    kinds, _ = numbered(contents.binaries())
+    examples, back = np.unique(kinds, return_index=True)[1], np.arange(width)
+
+    # By kind of block: from the node ``back[i]`` bytes before it to each of the latest nodes, which lie in a ring.
+    latest = np.full((len(examples), width, width), -np.inf)
+    latest[:, -back, back] = 0
+    for step in range(1, block + 1):
+        nodes = layers[starts[examples] + step] + members[examples]
+        degrees = lattice.edges[nodes + 1] - lattice.edges[nodes]
+        edges = spans(lattice.edges[nodes], degrees)
+        scores = latest[owners(degrees), (step - lattice.lengths[edges].astype(int)) % width] + log_weights[edges, None]
+        latest[:, step % width] = np.logaddexp.reduceat(scores, bounds_of(degrees)[:-1])
+
+    transfers = latest[:, (block - back) % width]
+    for first, count in zip(*runs(starts)):
+        before, abreast = starts[first] - back, np.arange(count)[:, None]
+        scores = transfers[kinds[first : first + count]] + log_reach[layers[before] + abreast][:, None]
+        log_reach[layers[before + block] + abreast] = np.logaddexp.reduce(scores, axis=2)
 
 
 def _sample_backward(
@@ -182,17 +242,38 @@ def _sample_backward(
     """For each byte boundary, the drawn piece that ends there, or -1. Stretch ``i`` ends in ``nodes[i]``.
 
     A draw hashes the stretch's counter plus the byte position, that is, the text's seed plus the place in the text.
+    It does not depend on earlier draws, so a long stretch draws at all its nodes at once and then follows the path.
     """
-    ending_at, ends = np.full(cuts[-1] + 1, -1, np.int32), cuts[1:]
+    ending_at, ends, sizes = np.full(cuts[-1] + 1, -1, np.int32), cuts[1:], np.diff(cuts)
+    if (is_long := sizes > lattice.block).any():
+        own, depths = np.repeat(np.flatnonzero(is_long), sizes[is_long]), spans(1, sizes[is_long])
+        places, members = cuts[own] + depths, nodes[own] - lattice.layers[sizes[own]]
+        edges = _drawn_edges(lattice, chances, lattice.layers[depths] + members, counters[own] + places)
+        taken = _path_from_last(lattice.lengths[edges])
+        ending_at[places[taken]] = lattice.piece_ids[edges[taken]]
+        nodes, ends, counters = nodes[~is_long], ends[~is_long], counters[~is_long]
     while len(nodes):
-        draws = (scrambled(counters + ends) >> (64 - _DRAW_BITS)).astype(np.int32)
-        edges = lattice.edges[nodes]
-        passed = np.flatnonzero(chances[edges] <= draws)
-        while len(passed):
-            edges[passed] = following = edges[passed] + 1
-            passed = passed.compress(chances[following] <= draws[passed])
+        edges = _drawn_edges(lattice, chances, nodes, counters + ends)
         ending_at[ends] = lattice.piece_ids[edges]
         nodes = lattice.sources[edges]
         unfinished = np.flatnonzero(nodes >= lattice.layers[1])
         nodes, ends, counters = nodes[unfinished], (ends - lattice.lengths[edges])[unfinished], counters[unfinished]
     return ending_at
+
+
+def _drawn_edges(lattice: _Lattice, chances: np.ndarray, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    draws = (scrambled(counters) >> (64 - _DRAW_BITS)).astype(np.int32)
+    edges = lattice.edges[nodes]
+    passed = np.flatnonzero(chances[edges] <= draws)
+    while len(passed):
+        edges[passed] = following = edges[passed] + 1
+        passed = passed.compress(chances[following] <= draws[passed])
+    return edges
+
+
+def _path_from_last(lengths: np.ndarray) -> np.ndarray:
+    """The indexes met by stepping back from the last one, each time by the length there. Every pass doubles them."""
+    previous, path = np.append(np.arange(len(lengths)) - lengths, -1), np.array([len(lengths) - 1])
+    while path[-1] >= 0:
+        path, previous = np.concatenate([path, previous[path]]), previous[previous]
+    return path[path >= 0]

@@ -28,7 +28,7 @@ def sample_pieces(
     ``verify`` decodes all ids at once, in the same task, and fails unless that restores their texts.
 
     A text of any length is read whole by one task, in up to fifty times its size of memory. A long run that pieces
-    can span everywhere, such as one of ``=``, takes about a hundred times as long as prose.
+    can span everywhere, such as one of ``=``, takes a few seconds and up to 500 MB per megabyte.
     """
     if not 0 <= alpha <= MAX_ALPHA:
         raise ValueError(f"alpha must be from 0 to {MAX_ALPHA}")

@@ -1,5 +1,6 @@
 """Sampled segmentations: their distribution, their reproducibility and their decoding."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from fieldseries.llm.piece_lattice import PieceVocabulary
 from fieldseries.llm.piece_sampling import decode_pieces, sample_pieces
 from fieldseries.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG_TEXT, assert_extras_untouched, documents, prose, rows_of
@@ -47,6 +49,27 @@ def test_any_text_survives_here_and_in_the_library(vocabulary, library):
     check()
 
 
+@pytest.mark.parametrize("alpha", [0.0, 0.5, 20.0])
+def test_blocks_give_the_draws_of_filtering_byte_by_byte(piece_model, alpha):
+    random = np.random.default_rng(0)
+    texts = [unit * size for unit in ("=", " ", "ab", "ня") for size in (127, 128, 129, 255, 256, 257, 384, 385, 1500)]
+    texts += ["".join(random.choice(list(letters), 3000)) for letters in ("acgt", "=-", "tion ", "аео")]
+    texts += [f"{'-' * 700}\nshort words\n{'-' * 700}\n{'*' * 900}", ""]
+    seeds = np.arange(len(texts)) << 20
+    in_blocks, unblocked = PieceVocabulary(piece_model, 128), PieceVocabulary(piece_model, 10_000)
+    expected = unblocked.sample(pa.array(texts), seeds, alpha).lists().to_pylist()
+    assert in_blocks.sample(pa.array(texts), seeds, alpha).lists().to_pylist() == expected
+    alone = (in_blocks.sample(pa.array([text]), seeds[[at]], alpha) for at, text in enumerate(texts))
+    assert [ids.values.tolist() for ids in alone] == expected
+
+
+def test_megabytes_of_one_character_take_seconds(vocabulary):
+    texts, started = pa.array(["=" * 2_000_000]), time.process_time()
+    ids = vocabulary.sample(texts, np.array([7]), 0.5).lists()
+    assert time.process_time() - started < 15
+    assert vocabulary.spell(ids).equals(texts.cast(pa.binary()))
+
+
 def test_odd_rows_are_lossless_and_draws_depend_only_on_key_text_and_seed(spark, vocabulary):
     text = prose(0, 200)
     rows = [(1, text), (1, text), (2, text), (None, text), *enumerate([*ODD_TEXTS, VERY_LONG_TEXT], 10)]
