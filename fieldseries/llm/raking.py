@@ -6,17 +6,22 @@ number as a table. Both take the same steps, and so arrive at the same probabili
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldseries.operators.placement import materialise, splittable
+from fieldseries.functions import named
+from fieldseries.operators.placement import is_small, materialise, observed, splittable
+from fieldseries.sources.files import scratch_folder
 from fieldseries.sources.tables import small_table
 
 _MAX_SWEEPS = 2000
 _TOLERANCE = 1e-9
+# A cell beyond this is taken whole for good, so its further growth does not count as movement.
 _LARGEST_LOG_FACTOR = 50.0
+_FACTORS = ("factor", "previous")
 
 
 @dataclass(frozen=True)
@@ -46,27 +51,44 @@ def rake_in_memory(cells: DataFrame, targets: Sequence[Target], budget: float) -
 
 
 def rake_as_table(cells: DataFrame, targets: Sequence[Target], budget: float) -> tuple[DataFrame, float]:
-    """As :func:`rake_in_memory`, for any number of cells. Fitting one margin is a partial aggregate and a join."""
-    margins = [materialise(_margin_table(cells, at, target, budget)) for at, target in enumerate(targets)]
-    probability = F.exp(F.least("factor", F.lit(0.0)))
-    step = "CASE WHEN wanted = 0 THEN double('-inf') WHEN expected > 0 THEN ln(wanted / expected) ELSE 0D END AS step"
+    """As :func:`rake_in_memory`, for any number of cells, which are only ever read.
 
-    def compared(state: DataFrame, at: int) -> DataFrame:
-        totals = state.groupBy(_value(at)).agg(F.sum(F.col("supply") * probability).alias("expected"))
-        return totals.join(margins[at], "value")
-
-    state = cells.withColumn("factor", F.lit(0.0))
-    for _ in range(_MAX_SWEEPS):
-        state = state.withColumn("previous", F.col("factor"))
-        for at in range(len(margins)):
-            steps = splittable(compared(state, at).selectExpr("value", step))
-            state = state.select("*", _value(at)).join(steps, "value")
-            factor = F.least(F.col("factor") + F.col("step"), F.lit(_LARGEST_LOG_FACTOR))
-            state = materialise(state.select("key", "supply", "previous", factor.alias("factor")))
-        if state.where(f"factor != previous AND abs(factor - previous) > {_TOLERANCE}").isEmpty():
+    Each margin is a table of its values' log factors. Fitting it looks up the factors of every cell, sums the expected
+    tokens by value, and writes that margin anew. Cells are shuffled only to meet a margin too large to broadcast.
+    """
+    tables = (_margin_table(cells, at, target, budget) for at, target in enumerate(targets))
+    tables = [materialise(table.selectExpr("*", "0D AS factor", "0D AS previous")) for table in tables]
+    marks = [F.broadcast if is_small(table) else splittable for table in tables]
+    margins = [mark(table) for mark, table in zip(marks, tables)]
+    factor, previous = (" + ".join(f"margin_{at}.{name}" for at in range(len(margins))) for name in _FACTORS)
+    probability = f"exp(least({factor}, 0D))"
+    now, before = (f"least({total}, {_LARGEST_LOG_FACTOR}D)" for total in (factor, previous))
+    step = "CASE WHEN wanted = 0 THEN double('-inf') WHEN expected > 0 THEN ln(wanted / expected) ELSE 0D END"
+
+    def weighted() -> DataFrame:
+        rows = cells
+        for at, margin in enumerate(margins):
+            own = margin.selectExpr("value", f"struct(wanted, factor, previous) AS margin_{at}")
+            rows = rows.select("*", _value(at)).join(own, "value").drop("value")
+        return rows
+
+    def compared(at: int) -> DataFrame:
+        moved = f"bool_or({now} != {before} AND abs({now} - {before}) > {_TOLERANCE})"
+        by_value = weighted().groupBy(_value(at), *(f"margin_{at}.{name}" for name in ("wanted", "factor")))
+        return by_value.agg(*named(expected=f"sum(supply * {probability})", moved=moved))
+
+    # A checkpoint would inherit the product of the margins' size estimates, whose digits multiply with every pass.
+    spark, folder = cells.sparkSession, scratch_folder(cells.sparkSession, "margins")
+    for sweep, at in product(range(_MAX_SWEEPS), range(len(margins))):
+        (totals, found), path = observed(compared(at), moved="count_if(moved)"), f"{folder}/{at}-{sweep % 2}"
+        fitted = totals.selectExpr("value", "wanted", f"factor + {step} AS factor", "factor AS previous")
+        fitted.write.parquet(path, mode="overwrite")
+        # The first pass of a sweep also tells whether the previous sweep moved any cell.
+        if sweep and not at and not found.get["moved"]:
             break
-    misses = (compared(state, at).selectExpr("max(abs(expected - wanted))").first()[0] for at in range(len(margins)))
-    return state.select("key", probability.alias("probability")), max(misses)
+        margins[at] = marks[at](spark.read.schema(fitted.schema).parquet(path))
+    misses = (compared(at).selectExpr("max(abs(expected - wanted))").first()[0] for at in range(len(margins)))
+    return materialise(weighted().selectExpr("key", f"{probability} AS probability")), max(misses)
 
 
 def rake(supply: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
@@ -77,14 +99,14 @@ def rake(supply: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]]) -> tu
     """
     factors, probabilities = np.zeros(len(supply)), np.ones(len(supply))
     for _ in range(_MAX_SWEEPS):
-        previous = factors
+        previous = np.minimum(factors, _LARGEST_LOG_FACTOR)
         for values, wanted in margins:
             expected = np.bincount(values, supply * probabilities)
             ratios = np.divide(wanted, expected, out=np.sign(wanted), where=expected > 0)
             steps = np.log(ratios, out=np.full(len(ratios), -np.inf), where=ratios > 0)
-            factors = np.minimum(factors + steps[values], _LARGEST_LOG_FACTOR)
+            factors = factors + steps[values]
             probabilities = np.exp(np.minimum(factors, 0))
-        if np.allclose(factors, previous, rtol=0, atol=_TOLERANCE):
+        if np.allclose(np.minimum(factors, _LARGEST_LOG_FACTOR), previous, rtol=0, atol=_TOLERANCE):
             break
     misses = (np.abs(np.bincount(values, supply * probabilities) - wanted).max() for values, wanted in margins)
     return probabilities, float(max(misses))
