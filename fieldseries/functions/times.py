@@ -2,7 +2,7 @@
 
 from datetime import date
 
-_DAY_MS = 86_400_000
+DAY_MS = 86_400_000
 
 
 def date_literal(day: date) -> str:
@@ -12,7 +12,7 @@ def date_literal(day: date) -> str:
 
 def epoch_ms_to_date(time_ms: str) -> str:
     """The UTC day of a time in epoch milliseconds."""
-    return f"date_from_unix_date(int(floor({time_ms} / {_DAY_MS})))"
+    return f"date_from_unix_date(int(floor({time_ms} / {DAY_MS})))"
 
 
 def parse_compact_time(text: str) -> str:

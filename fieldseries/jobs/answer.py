@@ -25,7 +25,7 @@ def answer(project: Project) -> DataFrame:
         raise FileNotFoundError(f"no images are loaded in {store.folder}")
     requests = route(_read_requests(project))
     rules = replace(settings.remote, scale_m=settings.remote.scale_m or ANSWER_SCALE_M)
-    answers = answer_requests(requests.accepted(), STATION, store.read(), rules)
+    answers = answer_requests(requests.accepted(), STATION, store.during(requests.accepted()), rules)
     written = project.own_answers.replace(_with_bands_as(answers, "string"))
     together(
         project.spark,

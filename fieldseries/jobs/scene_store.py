@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldseries.functions import named
-from fieldseries.functions.times import date_literal
+from fieldseries.functions.times import DAY_MS, date_literal
 from fieldseries.operators.placement import broadcast_if_small, materialise, measured, row_bytes
 from fieldseries.operators.pruning import in_folders, z_order
-from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_BY, STORED_TILE, SceneArchive
+from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_BY, STORED_TILE, SceneArchive, with_relatives
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, TABLES
 from fieldseries.session import together
+from fieldseries.sources.downloads import literally
+from fieldseries.sources.files import list_names
 from fieldseries.sources.outputs import KeyedTable, Table
 
 # A bucket is a sixteenth of a tile, in about this many images of one product and month at most.
@@ -20,6 +23,8 @@ IMAGES_PER_BUCKET = 1024
 
 _FOLDER = "product string, obs_month date, tile bigint"
 _HOME = ("image_id", "grid_id", "product", "obs_date", "share")
+# An aggregate with one entry per calendar month: the name of its folders.
+_MONTH_FOLDERS = "collect_set('obs_month=' || coalesce(string(obs_month), '__HIVE_DEFAULT_PARTITION__'))"
 
 
 def _square_key(cells: int, bits: int) -> str:
@@ -102,9 +107,9 @@ class SceneStore:
         homes, size = measured(homes, bytes=f"sum({row_bytes(_HOME)})")
         homes = broadcast_if_small(homes, size.bytes)
 
-        held = self.footprints.read().join(homes, "image_id", "left_semi")
-        if not held.isEmpty():
-            twins = in_folders(self.pixels.read(), held, STORED_BY).join(homes, "image_id", "left_semi")
+        held, overlap = measured(self.footprints.read().join(homes, "image_id", "left_semi"), months=_MONTH_FOLDERS)
+        if overlap.months:
+            twins = in_folders(self._months(overlap.months), held, STORED_BY).join(homes, "image_id", "left_semi")
             twins = twins.where("tile IS NOT NULL").selectExpr(*PIXEL, "0L AS copies")
             pixels = pixels.unionByName(twins, allowMissingColumns=True)
 
@@ -163,6 +168,53 @@ class SceneStore:
         scenes = self.scenes.read().selectExpr("*", OBS_DATE).where(taken).drop("obs_date")
         return SceneArchive(self.grids.read(), scenes, pixels, self.footprints.read().where(months))
 
+    def during(self, periods: DataFrame) -> SceneArchive:
+        """At least the images taken in some periods, and the probability images that they can be paired with.
+
+        Periods are rows with ``start_date`` and ``end_date``. Only the folders of those images' months are listed,
+        and the rows of other images are passed over in their scan, so a long history adds little to the cost.
+        """
+        each_month = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS month"
+        months = periods.where("start_date <= end_date").selectExpr("start_date", "end_date", each_month)
+        months, span = measured(
+            months.groupBy("month").agg(*named(since="min(start_date)", until="max(end_date)")),
+            first="min(unix_date(since))",
+            last="max(unix_date(until))",
+            bytes=f"sum({row_bytes(['month'], others=2)})",
+        )
+        scenes = self.scenes.read().selectExpr("*", OBS_DATE).selectExpr("*", OBS_MONTH)
+        taken = scenes.where(f"time_ms >= {span.first * DAY_MS}L AND time_ms < {(span.last + 1) * DAY_MS}L")
+        in_period = F.expr("obs_month = month AND obs_date BETWEEN since AND until")
+        taken = taken.join(broadcast_if_small(months, span.bytes), in_period, "left_semi")
+        chosen, found = measured(
+            with_relatives(taken, scenes, of="reflectance", product="cloud_probability"),
+            months=_MONTH_FOLDERS,
+            bytes=f"sum({row_bytes(['image_id'])})",
+        )
+        ids = broadcast_if_small(chosen.select("image_id"), found.bytes)
+        footprints = self.footprints.read().join(ids, "image_id", "left_semi")
+        pixels = self._months(found.months or []).drop("copies", "obs_date", "block")
+        return SceneArchive(self.grids.read(), chosen.drop("obs_date", "obs_month"), pixels, footprints)
+
+    def around(self, images: DataFrame) -> SceneArchive:
+        """:meth:`during` the days whose samples can depend on the images with some ``image_id``."""
+        ids, size = measured(images.select("image_id").distinct(), bytes=f"sum({row_bytes(['image_id'])})")
+        scenes = self.scenes.read().selectExpr("image_id", "product", "scene_id", OBS_DATE)
+        chosen = scenes.join(broadcast_if_small(ids, size.bytes), "image_id", "left_semi")
+        affected = with_relatives(chosen, scenes, of="cloud_probability", product="reflectance")
+        return self.during(affected.select(*named(start_date="obs_date", end_date="obs_date")))
+
+    def _months(self, names: list[str]) -> DataFrame:
+        """The pixels in the month folders of these names. Opening the whole table would list every tile ever stored."""
+        folders = [
+            f"{commit}/{literally(product)}/{month}"
+            for commit in self.pixels.folders()
+            for product in list_names(self.spark, commit)
+            if product.startswith("product=")
+            for month in sorted(set(names).intersection(list_names(self.spark, f"{commit}/{product}")))
+        ]
+        return self.pixels.within(folders)
+
     def account(self) -> DataFrame:
         """Per product and day: the images, those without pixels, the stored pixels and the repeats dropped."""
         stored = self.pixels.read().where("tile IS NOT NULL").groupBy("image_id")

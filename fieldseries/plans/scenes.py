@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldseries.functions import named
 from fieldseries.functions.numbers import double
 from fieldseries.functions.times import date_literal, epoch_ms_to_date
-from fieldseries.operators.placement import splittable
+from fieldseries.operators.placement import broadcast_if_small, measured, row_bytes, splittable
 from fieldseries.schemas import PIXEL
 from fieldseries.sources.tables import read_table
 
@@ -92,6 +92,15 @@ def pair_optical_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PC
     )
 
 
+def with_relatives(chosen: DataFrame, scenes: DataFrame, of: str, product: str) -> DataFrame:
+    """Some chosen scenes, and the others of ``product`` from the acquisitions of those whose product is ``of``."""
+    chosen, size = measured(chosen, bytes=f"sum({row_bytes(['scene_id'], others=1)})")
+    acquisitions = broadcast_if_small(chosen.where(F.col("product") == of).select("scene_id").distinct(), size.bytes)
+    relatives = scenes.where(F.col("product") == product).join(acquisitions, "scene_id", "left_semi")
+    others = relatives.join(broadcast_if_small(chosen.select("image_id"), size.bytes), "image_id", "left_anti")
+    return chosen.unionByName(others)
+
+
 def usable_scenes(scenes: DataFrame, max_cloudy_pct: float = MAX_CLOUDY_PCT) -> DataFrame:
     """Leave out optical images that are too cloudy or cannot be masked, and radar that is not dual-polarised.
 

@@ -78,7 +78,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return self._load(self.folders(), self.schema)
+        return self.within(self.folders())
+
+    def within(self, folders: list[str]) -> DataFrame:
+        """The rows in some commit or partition folders. No others are listed."""
+        return self._load(folders, self.schema)
 
     def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Make ``rows`` the table's content and return them as read back."""
