@@ -5,7 +5,7 @@ that have an image in its square of the globe. There its coordinates become cell
 months, which turns a spatial and temporal range join into equi-joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -34,6 +34,7 @@ SITES_PER_SHARE = 512
 _SQUARE_SIDES = (0.125, 2.0, 32.0)
 _SQUARE = ("side", "square_lon", "square_lat")
 _AXES = {"x": "lon", "y": "lat"}
+_SIDES = {"x": ("west", "east"), "y": ("south", "north")}
 _IMAGE = ("image_id", "grid_id", "product", "time_ms", "obs_date", "factor")
 _SITE_CELL = ("site_key", "start_date", "end_date", *CELL)
 _BOX = {"low_x": "min(low_x)", "high_x": "max(high_x)", "low_y": "min(low_y)", "high_y": "max(high_y)"}
@@ -73,26 +74,32 @@ class SiteCells:
         pairs = pairs.selectExpr("image_id", "solar_azimuth", "partner.image_id AS probability_image_id")
         return broadcast_if_small(pairs, self.image_bytes)
 
-    def surroundings(self, reach: int) -> DataFrame:
-        """The pixels of :meth:`pairs` and of their partners that lie within ``reach`` of a cell, and few others."""
-        pairs, days = self.images.where("partner IS NOT NULL"), ("obs_date AS first_date", "obs_date AS last_date")
-        optical = pairs.selectExpr("image_id", "grid_id", *days, "'reflectance' AS product")
-        # A partner is wanted on the grids and days of the images that it serves, whatever its own are.
+    def surroundings(self, reach: int, **sides: str) -> DataFrame:
+        """The pixels of :meth:`pairs` and of their partners that lie within ``reach`` of a cell, and few others.
+
+        ``west``, ``east``, ``south`` and ``north`` may each give a shorter reach, as SQL on the optical image's row.
+        """
+        pairs = self.images.where("partner IS NOT NULL")
+        own = named(first_date="obs_date", last_date="obs_date", product="'reflectance'", **sides)
+        # A partner is wanted on the grids, days and sides of the images that it serves, whatever its own are.
+        widest = {side: f"max({cells})" for side, cells in sides.items()}
         partners = pairs.groupBy("partner.image_id", "grid_id").agg(
-            *named(first_date="min(obs_date)", last_date="max(obs_date)", product="'cloud_probability'")
+            *named(first_date="min(obs_date)", last_date="max(obs_date)", product="'cloud_probability'", **widest)
         )
-        return self._wanted(optical.unionByName(partners), reach).drop("grid_id", "first_date", "last_date")
+        images = pairs.select("image_id", "grid_id", *own).unionByName(partners)
+        return self._wanted(images, reach, sides).drop("grid_id", "first_date", "last_date", *sides)
 
-    def _wanted(self, images: DataFrame, reach: int) -> DataFrame:
+    def _wanted(self, images: DataFrame, reach: int, sides: Collection[str] = ()) -> DataFrame:
         """Join images, each for a ``grid_id`` from ``first_date`` to ``last_date``, to their pixels near its cells.
 
-        Of a store, only the folders that hold such pixels are read. An export can only be cut by overall bounds.
+        On some ``sides``, an image has a reach of its own in the column of that name. Of a store, only the folders
+        that hold such pixels are read. An export can only be cut by overall bounds.
         """
         pixels, extent, key = self.archive.pixels, self.extent, ["image_id"]
         if "tile" in pixels.columns:
             parts = self.archive.footprints.join(images.drop("product"), "image_id")
             tiles = self._patches(reach, STORED_TILE, "trunc(start_date, 'month')", "trunc(end_date, 'month')")
-            needed = _in_patch(STORED_TILE, reach, "min_", "max_") & _on_duty()
+            needed = _in_patch(STORED_TILE, reach, sides, "min_", "max_") & _on_duty()
             parts = parts.join(splittable(tiles), needed, "left_semi")
             pixels = in_folders(pixels, parts, STORED_BY).drop("obs_month", "tile").fillna("", "product")
             key.append("product")
@@ -102,15 +109,15 @@ class SiteCells:
 
         # The surroundings of a pixel overlap at most four patches of this size.
         side = 2 * reach + 1
-        patches, inside = self._patches(reach, side), _in_patch(side, reach)
+        patches = self._patches(reach, side)
         few_patches, few_images = is_small(patches, extent.patch_bytes), is_small(images, 2 * self.image_bytes)
         if few_patches and not few_images:
             # Pixels will be shuffled to meet their image, so first drop those that no grid wants.
             anywhere = patches.groupBy("patch_x", "patch_y").agg(*named(**_BOX))
-            pixels = pixels.join(F.broadcast(anywhere), inside, "left_semi")
+            pixels = pixels.join(F.broadcast(anywhere), _in_patch(side, reach), "left_semi")
         dated = pixels.join(F.broadcast(images) if few_images else splittable(images).hint("merge"), key)
         patches = F.broadcast(patches) if few_patches else splittable(patches).hint("merge")
-        return dated.join(patches, inside & _on_duty(), "left_semi")
+        return dated.join(patches, _in_patch(side, reach, sides) & _on_duty(), "left_semi")
 
     def _patches(self, reach: int, side: int, *apart: str) -> DataFrame:
         """Each grid's squares of ``side`` pixels that come within ``reach`` of cells, with those cells' ``_HULL``."""
@@ -140,13 +147,13 @@ class SiteCells:
         )
 
 
-def _in_patch(side: int, reach: int, low: str = "", high: str = "") -> Column:
+def _in_patch(size: int, reach: int, sides: Collection[str] = (), low: str = "", high: str = "") -> Column:
     """Whether a pixel, or a box whose corners have these prefixes, lies in a patch and within reach of its cells."""
-    tests = (
-        f"""patch_{axis} = {floor_div(low + axis, side)}
-            AND {high}{axis} >= low_{axis} - {reach} AND {low}{axis} <= high_{axis} + {reach}"""
-        for axis in _AXES
-    )
+    tests = []
+    for axis, ends in _SIDES.items():
+        below, above = (end if end in sides else reach for end in ends)
+        tests.append(f"patch_{axis} = {floor_div(low + axis, size)}")
+        tests.append(f"{high}{axis} >= low_{axis} - {below} AND {low}{axis} <= high_{axis} + {above}")
     return F.expr(" AND ".join(tests))
 
 
@@ -184,7 +191,7 @@ def site_cells(
     across = (f"(abs({_square(f'to_{angle}')} - {_square(f'from_{angle}')}) + 1)" for angle in _AXES.values())
     images, size = measured(
         located,
-        images=f"sum({row_bytes(['grid_id', 'product'], others=6)})",
+        images=f"sum({row_bytes(['grid_id', 'product'], others=8)})",
         squares=f"sum({row_bytes(['grid_id'], others=len(grid) + 2)} * {' * '.join(across)})",
     )
     grids = broadcast_if_small(_image_squares(images).select(*_SQUARE, *grid).distinct(), size.squares)

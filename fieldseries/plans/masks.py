@@ -22,6 +22,8 @@ WATER_CLASS = 6
 
 MASK_BANDS = ("cloud", "dark", "shadow", "cloudmask")
 
+_TO_SUN = f"radians(90 - {finite('solar_azimuth')})"
+
 
 @dataclass(frozen=True)
 class MaskRules:
@@ -66,6 +68,18 @@ class MaskRules:
         """The farthest, in cells along either axis, that one pixel can affect another's mask."""
         return self.margin_cells + self.speck_cells + (self.shadow_blocks + 1) * BLOCK - 1
 
+    @property
+    def reach_by_side(self) -> dict[str, str]:
+        """SQL for how far to each side of a pixel others can affect its mask, under an image's ``solar_azimuth``.
+
+        Only clouds between the pixel and the sun can shade it, which leaves a ninth to a quarter of the square
+        within :attr:`reach` under the default rules.
+        """
+        all_round = self.reach - self.shadow_blocks * BLOCK
+        east, north = (f"{BLOCK} * int(round({self.shadow_blocks} * {part}({_TO_SUN})))" for part in ("cos", "sin"))
+        sunward = {"west": f"-{east}", "east": east, "south": f"-{north}", "north": north}
+        return {side: f"{all_round} + greatest({cells}, 0)" for side, cells in sunward.items()}
+
 
 def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | None) -> DataFrame:
     """Every usable image as words with the planes present, dark and cloud, and the angle ``to_sun``."""
@@ -79,7 +93,6 @@ def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | N
             optical = optical.join(pairs, "image_id", "left_semi")
         elif is_small(ids := pairs.select("image_id")):
             optical = optical.join(F.broadcast(ids), "image_id", "left_semi")
-    to_sun = f"radians(90 - {finite('solar_azimuth')}) AS to_sun"
     words = bitmaps.pack(optical, dark=f"{finite('b8')} < {double(rules.dark_below)} AND scl != {WATER_CLASS}")
 
     cloudy = f"probability > {double(rules.cloud_probability)} AND {finite('probability')} IS NOT NULL"
@@ -90,7 +103,7 @@ def _flagged_words(archive: SceneArchive, rules: MaskRules, pairs: DataFrame | N
     return (
         words.join(pairs, "image_id")
         .join(splittable(clouds).hint("merge"), ["probability_image_id", "word_x", "y"], "left")
-        .selectExpr(*words.columns, "coalesce(cloudy, 0L) & present AS cloud", to_sun)
+        .selectExpr(*words.columns, "coalesce(cloudy, 0L) & present AS cloud", f"{_TO_SUN} AS to_sun")
     )
 
 

@@ -192,7 +192,8 @@ def _first_samples(
 
 def _hide_masked(pixels: DataFrame, cells: SiteCells, rules: MaskRules) -> DataFrame:
     """Null the reflectance of masked pixels. The rows stay, so a later image of the day does not step in."""
-    words = mask_words(replace(cells.archive, pixels=cells.surroundings(rules.reach)), rules, pairs=cells.pairs())
+    nearby = cells.surroundings(rules.reach, **rules.reach_by_side)
+    words = mask_words(replace(cells.archive, pixels=nearby), rules, pairs=cells.pairs())
     masked = words.where("cloudmask != 0").select(*bitmaps.WORD_KEY, "cloudmask")
     joined = pixels.selectExpr("*", f"{bitmaps.WORD_X} AS word_x").join(masked, list(bitmaps.WORD_KEY), "left")
     hidden = {band: f"IF({bitmaps.is_set('cloudmask')}, NULL, {band}) AS {band}" for band in REFLECTANCE_BANDS}
