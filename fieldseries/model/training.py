@@ -11,9 +11,9 @@ single, the last bit of a sum can change the sign of an error, and the runs drif
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Set
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 from math import ceil, isqrt
 
@@ -29,8 +29,11 @@ from fieldseries.model.optimiser import Checkpoint, CyclicalRate
 from fieldseries.model.scoring import L2_DECAY
 from fieldseries.operators.ordered import deal_evenly
 from fieldseries.operators.placement import materialise
+from fieldseries.sources.files import scratch_folder
 
 _FAN_IN = 96
+# The Parquet reader decodes thousands of rows at once if a file has them, and a sequence is a large row.
+_SEQUENCES_PER_FILE = 512
 _RESULT = "trial bigint, days bigint, step bigint, updates bigint, state array<double>"
 # Shards would cost a smaller panel more updates in a row than they save time.
 _FEW_SITES = 16
@@ -98,6 +101,24 @@ class Shards:
     count: int
     slots: int
 
+    def in_slots(self, slots: Set[int]) -> DataFrame:
+        """The sequences in some slots, each in the partition of its shard. No others are read.
+
+        So an epoch reads a sequence once, however many times the shards are averaged on the way.
+        """
+        if len(slots) == self.slots:
+            return self.sequences
+        due = self._by_slot.where(f"slot IN ({', '.join(map(str, sorted(slots)))})")
+        return due.repartitionById(self.count, F.col("shard")).select(self.sequences.columns)
+
+    @cached_property
+    def _by_slot(self) -> DataFrame:
+        """A copy with a folder per slot."""
+        spark, placed = self.sequences.sparkSession, self.sequences.selectExpr("*", "spark_partition_id() AS shard")
+        folder, writer = scratch_folder(spark, "slots"), placed.hint("rebalance", "slot").write
+        writer.option("maxRecordsPerFile", _SEQUENCES_PER_FILE).parquet(folder, mode="append", partitionBy="slot")
+        return spark.read.schema(placed.schema).parquet(folder)
+
 
 def shard_sequences(sequences: DataFrame, keys: Sequence[str], sites: int, shard_sites: int | None) -> Shards:
     """Deal the sequences of ``sites`` sites into shards that differ by at most one. See :class:`Recipe`."""
@@ -122,7 +143,7 @@ def _train_stage(shards: Shards, trials: Sequence[Trial], turns: list[list[int]]
 
     The results are averaged in a tree, so that no step receives more than about ``fan_in`` of them per trial.
     """
-    due = shards.sequences.where(f"slot IN ({', '.join(map(str, sorted({-1}.union(*turns))))})")
+    due = shards.in_slots(set().union(*turns))
     results, tasks = due.mapInArrow(partial(_train_shard, trials, turns), _RESULT), shards.count
     while tasks > fan_in:
         tasks = ceil(tasks / fan_in)
