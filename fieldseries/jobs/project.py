@@ -64,13 +64,14 @@ class Project:
         schema = f"{TABLES['point_samples']}, network string, image_id bigint"
         return Table(self.spark, f"{self.settings.points_dir}/answers", schema)
 
-    def scenes(self, version: str | None = None) -> SceneArchive:
+    def scenes(self, version: str | None = None, periods: DataFrame | None = None) -> SceneArchive:
         """The images in ``scene_dir``, which holds a :class:`SceneStore` or an export.
 
         An export's footprints are worked out once for each ``version`` of its files, and kept with the project.
+        Given ``periods``, a store leaves its other months unopened.
         """
         if self.scene_store.scenes.commits():
-            return self.scene_store.read()
+            return self.scene_store.read() if periods is None else self.scene_store.during(periods)
         export, version = SceneArchive.read(self.spark, self.settings.scene_dir), version or self._export_version()
         bounds = export.image_bounds()
         kept = Table.like(bounds, self.path("footprints"))

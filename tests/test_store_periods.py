@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fieldseries.jobs.project import Project
 from fieldseries.jobs.scene_store import SceneStore
 from fieldseries.operators import placement
 from fieldseries.operators.placement import materialise
@@ -11,6 +12,7 @@ from fieldseries.plans.masks import MaskRules
 from fieldseries.plans.remote import RemoteRules
 from fieldseries.plans.revisions import RevisableFeatures
 from fieldseries.plans.scenes import SceneArchive
+from fieldseries.settings import Settings
 from fieldseries.sources.tables import small_table
 from tests.building import archive, by_date, day, pixel, scene, station, table, tuples
 
@@ -51,6 +53,12 @@ def test_periods_open_only_their_images_and_partners(store, monkeypatch, broadca
     assert listed_months(opened) == {"2019-01", "2019-04", "2019-07"}
 
 
+def test_a_project_opens_only_the_months_of_its_stations(spark, store, tmp_path):
+    project = Project(spark, Settings(str(tmp_path), scene_dir=store.folder))
+    catalog = table(spark, "stations", [station(first=290, last=310)])
+    assert listed_months(project.scenes(periods=catalog)) == {"2019-10"}
+
+
 def test_the_whole_history_is_the_whole_store(store):
     opened, whole = during(store, (1, 300)), store.read()
     for name in "scenes", "pixels", "footprints":
