@@ -12,7 +12,7 @@ sees exactly one cycle, so no count changes.
 
 import typing
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 from math import ceil
 
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.llm.arrays import Ragged, lists_of, numbered, runs, structs
-from fieldseries.llm.frames import column, in_portions, text_of
-from fieldseries.llm.phrase_scan import NEVER, FrequentSince, Pieces, extendable_hashes
+from fieldseries.llm.frames import PORTION_BYTES, column, in_portions, text_of
+from fieldseries.llm.phrase_scan import NEVER, FrequentSince, extendable_hashes, in_stretches
 from fieldseries.llm.words import NEWLINE
 from fieldseries.operators.placement import MAX_BROADCAST_BYTES, materialise, observed
 from fieldseries.sources.files import scratch_folder
@@ -51,6 +51,7 @@ class Counting:
         shards: The stops in a cycle. With more, counters open sooner but are carried along more often.
         bucket_bytes: There is a bucket for every so much text, which bounds what a task holds while merging.
         max_slots: The most bytes that the broadcast table of frequent phrases may take.
+        portion_bytes: How much text a task takes apart at a time. A longer text is gone through in stretches.
     """
 
     min_count: int = 100
@@ -58,9 +59,10 @@ class Counting:
     shards: int = 3
     bucket_bytes: int = 8 << 20
     max_slots: int = MAX_BROADCAST_BYTES
+    portion_bytes: int = PORTION_BYTES
 
     def __post_init__(self) -> None:
-        if min(self.min_count, self.max_words, self.shards, self.bucket_bytes, self.max_slots) < 1:
+        if min(astuple(self)) < 1:
             raise ValueError("all settings of the counting must be positive")
         if self.max_words * self.shards >= NEVER:
             raise ValueError(f"max_words times shards must be below {NEVER}")
@@ -88,7 +90,7 @@ def count_phrases(
 
     Texts are cut into pieces at ``.,;:!?`` and line ends, and those into words at spaces and tabs; A to Z count as
     lower case. A null text is empty, a null language is ``und``, and a repeated row counts each time. A text of any
-    length is read whole by one task, in up to a hundred times its size of memory.
+    length is counted whole by one task, which holds its bytes but takes only ``portion_bytes`` of them apart at a time.
     """
     spark = docs.sparkSession
     shards, text_bytes = _deal(docs, counting.shards, text_col, lang_col)
@@ -131,10 +133,15 @@ def _scan(
 ) -> Iterator[pa.RecordBatch]:
     """The packed counts of the phrases whose counters are open at this stop."""
     known, languages, found, found_bytes = FrequentSince(table.value), {}, [], 0
-    for portion in in_portions(batches, "text"):
-        pieces, due = Pieces.of(portion["text"]), []
+    stretches = (
+        (portion, *stretch)
+        for portion in in_portions(batches, "text", counting.portion_bytes)
+        for stretch in in_stretches(portion["text"], counting.portion_bytes, counting.max_words)
+    )
+    for portion, pieces, own_words in stretches:
+        due = []
         for length, (firsts, hashes, opened) in enumerate(pieces.activated(known, counting.max_words), start=1):
-            still = np.flatnonzero(opened > stop - counting.shards)
+            still = np.flatnonzero((opened > stop - counting.shards) & (firsts < own_words))
             due.append((firsts[still], np.full(len(still), length), hashes[still] % buckets, opened[still]))
         firsts, lengths, bucket, opened = (np.concatenate(parts).astype(np.int64) for parts in zip(*due))
         if len(firsts):

@@ -1,5 +1,6 @@
 """Finding, in a batch of texts, the phrases whose counters are open at one stop of a cyclic scan."""
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ NEVER = 255
 
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + b" \t"))
+_WORD_BYTE = b"[^%b \t]" % PIECE_ENDS
 
 
 class FrequentSince(NamedTuple):
@@ -86,6 +88,25 @@ class Pieces(NamedTuple):
         return phrases.binaries()
 
 
+def in_stretches(texts: pa.Array, size: int, max_words: int) -> Iterator[tuple[Pieces, int]]:
+    """The pieces of several texts at once, or those of a single text in stretches of about ``size`` bytes.
+
+    Each comes with the number of its own words. After those, a stretch repeats the first words of the next, so that
+    every phrase lies whole in the stretch that owns its first word.
+    """
+    if len(texts) > 1:
+        pieces = Pieces.of(texts)
+        yield pieces, len(pieces.room)
+        return
+    ending = re.compile(b"(%b*+)(?:[ \t]++%b++){0,%d}" % (_WORD_BYTE, _WORD_BYTE, max_words - 1))
+    text, start = memoryview(Ragged.of_bytes(texts).values), 0
+    while start < len(text):
+        last_words = ending.match(text, min(start + size, len(text)))
+        pieces = Pieces.of(pa.array([bytes(text[start : last_words.end()])], pa.string()))
+        yield pieces, np.searchsorted(pieces.words.starts, last_words.end(1) - start)
+        start = last_words.end(1)
+
+
 def extendable_hashes(phrases: pa.Array, max_words: int) -> np.ndarray:
     """The hashes that :meth:`Pieces.activated` gives those of the phrases that have fewer than ``max_words``."""
     pieces = Pieces.of(phrases)
