@@ -61,9 +61,18 @@ def _is_ipv6(text: str) -> bool:
         return False
 
 
+def _letters(in_case: Callable[[str], bool]) -> str:
+    """A character class of the Latin, Greek, Cyrillic and Armenian letters in one case."""
+    return f"[{''.join(filter(in_case, map(chr, [*range(0x590), *range(0x1E00, 0x2000)])))}]"
+
+
 _LOCAL, _DOMAIN = "A-Za-z0-9._%+-", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
-_NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_CAPITAL = _letters(str.isupper)
+_CAPITALISED = f"{_CAPITAL}{_letters(str.islower)}{{1,30}}"
+_NAME = f"(?:Ma?c|[OD]['’])?{_CAPITALISED}(?:-{_CAPITALISED})?"
+# The small words that can stand before a surname.
+_PARTICLES = "(?:(?:bin|da|de|del|den|der|di|dos|du|ibn|la|le|van|von) ){0,2}"
 _STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Way|Court|Square"
 _YEAR = "(?:19|20)[0-9]{2}"
 _NATIONAL_ID = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -101,14 +110,15 @@ DOUBTFUL_SHAPES = {
         rf"{_APART}(?:[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR}|{_YEAR}-[01][0-9]-[0-3][0-9]){_ENDED}",
     ),
     "address": Shape(
-        "[0-9],? [A-Zra]|[eg] [0-9]",
+        r"[0-9],? [\p{Lu}ra]|[eg] [0-9]",
         rf"\b(?:[0-9]{{1,5}}(?: {_NAME}){{1,3}} (?:{_STREETS})|{_NAME}(?:straße|strasse|weg|gasse|allee) [0-9]{{1,4}}"
         rf"|[0-9]{{1,4}},? (?:rue|avenue)(?: de la| de| du| des)? {_NAME})\b",
     ),
-    # Every two capitalised words, also where they overlap, and a single one after a title.
+    # Every two names with at most initials and particles between them, also where they overlap, and one after a title.
     "name": Shape(
-        r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+ [A-ZÀ-ÖØ-Þ]|(Mr|Mrs|Ms|Dr)\. ",
-        rf"\b(?=({_NAME} {_NAME}\b|(?:(?<=\b[MD]r\. )|(?<=\bMs\. )|(?<=\bMrs\. )){_NAME}\b))",
+        rf"\p{{Lu}}\p{{Ll}}+ {_PARTICLES}\p{{Lu}}|(Mr|Mrs|Ms|Dr)\. ",
+        rf"\b(?={_CAPITAL})(?=({_NAME} (?:{_CAPITAL}\. ){{0,2}}{_PARTICLES}{_NAME}\b"
+        rf"|(?:(?<=\b[MD]r\. )|(?<=\bMs\. )|(?<=\bMrs\. )){_PARTICLES}{_NAME}\b))",
     ),
 }
 _SHAPES = CERTAIN_SHAPES | DOUBTFUL_SHAPES

@@ -80,7 +80,7 @@ def default_labelers(lists: Gazetteers = Gazetteers()) -> tuple[Labeler, ...]:
     cues = {kind: _shortly_after(words) for kinds, words in _CUES.items() for kind in kinds.split()}
     mailboxes = "email", "masked_email"
     mailbox, provider = (f"regexp_extract(span.text, r'{part}')" for part in (r"^([\w.+-]+)", r"(?:@|at[\])] ?)(\w+)"))
-    first_word, last_word = (f"substring_index(span.text, ' ', {at})" for at in (1, -1))
+    first_word, last_word = (f"substring_index(replace(span.text, '-', ' '), ' ', {at})" for at in (1, -1))
     return (
         Labeler(
             "usual_form",

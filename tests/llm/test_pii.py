@@ -53,7 +53,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
 
 def test_long_runs_take_no_longer_than_their_length():
     hints = " a@b.c 1.2.3.4 +1 x(at)y ::1 123-45-6789 DE12 3456 7890 1/2/20 Ab Cd 1 A"
-    runs, started = ("a", "7", "7 ", "a.", "a@", "+1 ", "f:"), time.process_time()
+    runs, started = ("a", "7", "7 ", "a.", "a@", "+1 ", "f:", "Ab-", "Жж de "), time.process_time()
     find_candidates(pa.array([run * (100_000 // len(run)) + hints for run in runs]))
     assert time.process_time() - started < 10
 
@@ -128,6 +128,14 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark, model):
     assert with_cue > without
 
 
+def test_compound_names_and_those_of_other_alphabets_are_hidden_whole(spark, model):
+    names = ["Anna Schmidt-Weber", "Jean-Pierre O'Kel", "John F. Smith", "Maria van der Dor", "Laura McGan"]
+    names += ["Łucja Żubra", "Đặng Trần", "Зубра Келдор", "Ζούβρα Κέλδορ"]
+    texts = [f"dear {name} wrote back" for name in names] + ["near Zubra de la Keldor opens", "the Зубра Келдор opens"]
+    rows = rows_of(redact(model.annotate(documents(spark, list(enumerate(texts))))))
+    assert [row["redacted_text"] for row in rows] == ["dear <NAME> wrote back"] * len(names) + texts[len(names) :]
+
+
 def test_numbers_are_judged_by_their_form_and_surroundings(spark, model):
     rows = rows_of(redact(model.annotate(documents(spark, list(enumerate(NUMBERS))))))
     assert [row["redacted_text"] for row in rows] == [clean or text for text, clean in NUMBERS.items()]
