@@ -11,7 +11,16 @@ from fieldseries.functions import named
 from fieldseries.functions.times import DAY_MS, date_literal
 from fieldseries.operators.placement import broadcast_if_small, materialise, measured, row_bytes
 from fieldseries.operators.pruning import in_folders, z_order
-from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_BY, STORED_TILE, SceneArchive, with_relatives
+from fieldseries.plans.scenes import (
+    OBS_DATE,
+    OBS_MONTH,
+    STORED_BLOCK,
+    STORED_BY,
+    STORED_TILE,
+    SceneArchive,
+    block_number,
+    with_relatives,
+)
 from fieldseries.schemas import PIXEL, PIXEL_BANDS, TABLES
 from fieldseries.session import together
 from fieldseries.sources.downloads import literally
@@ -27,13 +36,13 @@ _HOME = ("image_id", "grid_id", "product", "obs_date", "share")
 _MONTH_FOLDERS = "collect_set('obs_month=' || coalesce(string(obs_month), '__HIVE_DEFAULT_PARTITION__'))"
 
 
-def _square_key(cells: int, bits: int) -> str:
-    return z_order(*(f"shiftright({axis}, {cells.bit_length() - 1})" for axis in "xy"), bits)
+def _square(cells: int) -> list[str]:
+    return [f"shiftright({axis}, {cells.bit_length() - 1})" for axis in "xy"]
 
 
 # Tiles that happen to share a key are merely read together.
-_TILE = f"shiftleft(pmod(xxhash64(grid_id), {1 << 24}), 32) | {_square_key(STORED_TILE, 16)}"
-_BLOCK = _square_key(STORED_TILE // 16, 4)
+_TILE = f"shiftleft(pmod(xxhash64(grid_id), {1 << 24}), 32) | {z_order(*_square(STORED_TILE), 16)}"
+_BLOCK = block_number(*_square(STORED_BLOCK))
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class SceneStore:
         """Rows without a ``tile`` are those that a delivery did not describe, as its write set them aside."""
         schema = f"{TABLES['pixels']}, copies bigint, obs_date date, block bigint, {_FOLDER}"
         layout = {"partition_by": STORED_BY, "cluster_by": ("block", "image_id", "y", "x")}
-        return Table(self.spark, f"{self.folder}/pixels", schema, **layout)
+        return Table(self.spark, f"{self.folder}/pixels", schema, **layout, page_rows=STORED_BLOCK**2)
 
     @property
     def footprints(self) -> Table:
@@ -164,7 +173,7 @@ class SceneStore:
         """The images taken from ``start`` to ``end``. Its ``only`` narrows the scan to some products' folders."""
         taken = f"obs_date BETWEEN {date_literal(start)} AND {date_literal(end)}"
         months = f"obs_month BETWEEN {date_literal(start.replace(day=1))} AND {date_literal(end)}"
-        pixels = self.pixels.read().where(f"{months} AND {taken}").drop("copies", "obs_date", "block")
+        pixels = self.pixels.read().where(f"{months} AND {taken}").drop("copies", "obs_date")
         scenes = self.scenes.read().selectExpr("*", OBS_DATE).where(taken).drop("obs_date")
         return SceneArchive(self.grids.read(), scenes, pixels, self.footprints.read().where(months))
 
@@ -193,7 +202,7 @@ class SceneStore:
         )
         ids = broadcast_if_small(chosen.select("image_id"), found.bytes)
         footprints = self.footprints.read().join(ids, "image_id", "left_semi")
-        pixels = self._months(found.months or []).drop("copies", "obs_date", "block")
+        pixels = self._months(found.months or []).drop("copies", "obs_date")
         return SceneArchive(self.grids.read(), chosen.drop("obs_date", "obs_month"), pixels, footprints)
 
     def around(self, images: DataFrame) -> SceneArchive:

@@ -1,6 +1,7 @@
-"""Reading only those folders of a partitioned table that another table asks for, by dynamic partition pruning."""
+"""Reading only those folders of a stored table, and those pages of its files, that another table asks for."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def z_order(x: str, y: str, bits: int) -> str:
 
 
 def in_folders(stored: DataFrame, wanted: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows of ``stored`` in at least the folders that ``wanted`` names. The scan opens no others.
+    """The rows of ``stored`` in at least the folders that ``wanted`` names. Dynamic pruning opens no others.
 
     The last partition column is a bigint. While the folders exceed ``MAX_FOLDER_KEYS``, its lowest two bits are
     ignored, so that under a :func:`z_order` key a wanted folder draws in only its nearest neighbours.
@@ -40,3 +41,14 @@ def in_folders(stored: DataFrame, wanted: DataFrame, partition_by: Sequence[str]
         return stored.where("false")
     # Spark prunes by a join only if the other side has a filter.
     return stored.join(F.broadcast(keys.where("count > 0")), F.expr(f"{key} = folder_key"), "left_semi")
+
+
+def in_pages(stored: DataFrame, wanted: DataFrame, sorted_by: str, values: range) -> DataFrame:
+    """The rows of ``stored`` with a value of ``sorted_by`` that ``wanted`` has. The scan skips pages without any.
+
+    The column can have only a few ``values``. Parquet tests a list by its two ends alone, so it is given ranges.
+    """
+    found = {value for (value,) in wanted.select(sorted_by).distinct().collect()}
+    runs = (list(run) for is_wanted, run in groupby(values, found.__contains__) if is_wanted)
+    ranges = (f"({sorted_by} >= {run[0]} AND {sorted_by} <= {run[-1]})" for run in runs)
+    return stored.where(" OR ".join(ranges) or "false")

@@ -22,8 +22,17 @@ from fieldseries.operators.placement import (
     row_bytes,
     splittable,
 )
-from fieldseries.operators.pruning import in_folders
-from fieldseries.plans.scenes import OBS_DATE, OBS_MONTH, STORED_BY, STORED_TILE, SceneArchive
+from fieldseries.operators.pruning import in_folders, in_pages
+from fieldseries.plans.scenes import (
+    BLOCK_NUMBERS,
+    OBS_DATE,
+    OBS_MONTH,
+    STORED_BLOCK,
+    STORED_BY,
+    STORED_TILE,
+    SceneArchive,
+    block_number,
+)
 
 CELL = ("grid_id", "x", "y")
 
@@ -93,7 +102,8 @@ class SiteCells:
         """Join images, each for a ``grid_id`` from ``first_date`` to ``last_date``, to their pixels near its cells.
 
         On some ``sides``, an image has a reach of its own in the column of that name. Of a store, only the folders
-        that hold such pixels are read. An export can only be cut by overall bounds.
+        that hold such pixels are read, and in those only the blocks that are wanted in some tile. An export can only
+        be cut by overall bounds.
         """
         pixels, extent, key = self.archive.pixels, self.extent, ["image_id"]
         if "tile" in pixels.columns:
@@ -101,7 +111,9 @@ class SiteCells:
             tiles = self._patches(reach, STORED_TILE, "trunc(start_date, 'month')", "trunc(end_date, 'month')")
             needed = _in_patch(STORED_TILE, reach, sides, "min_", "max_") & _on_duty()
             parts = parts.join(splittable(tiles), needed, "left_semi")
-            pixels = in_folders(pixels, parts, STORED_BY).drop("obs_month", "tile").fillna("", "product")
+            blocks = self._patches(reach, STORED_BLOCK).select(*named(block=block_number("patch_x", "patch_y")))
+            pixels = in_folders(in_pages(pixels, blocks, "block", BLOCK_NUMBERS), parts, STORED_BY)
+            pixels = pixels.drop("obs_month", "tile", "block").fillna("", "product")
             key.append("product")
         for axis in _AXES:
             low, high = extent[f"low_{axis}"] - reach, extent[f"high_{axis}"] + reach

@@ -11,6 +11,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import double
 from fieldseries.functions.times import date_literal, epoch_ms_to_date
 from fieldseries.operators.placement import broadcast_if_small, measured, row_bytes, splittable
+from fieldseries.operators.pruning import z_order
 from fieldseries.schemas import PIXEL
 from fieldseries.sources.tables import read_table
 
@@ -26,6 +27,9 @@ OBS_MONTH = "trunc(obs_date, 'month') AS obs_month"
 # A store keeps together the pixels of squares of this many cells a side.
 STORED_TILE = 1024
 STORED_BY = ("product", "obs_month", "tile")
+# Within a file, pixels are sorted by ``block``: one of a tile's 16 by 16 smaller squares.
+STORED_BLOCK = STORED_TILE // 16
+BLOCK_NUMBERS = range(16 * 16)
 
 _BOUNDS = {"min_x": "min(min_x)", "max_x": "max(max_x)", "min_y": "min(min_y)", "max_y": "max(max_y)"}
 
@@ -39,7 +43,7 @@ class SceneArchive:
     """Regular grids, one row per image on them, and one row per image and cell.
 
     ``footprints`` are the bounds of each image, in one or more rows, where they are known. In a store, both they and
-    the pixels have the columns ``STORED_BY``, which name a folder.
+    the pixels have the columns ``STORED_BY``, which name a folder, and the pixels have their ``block``.
     """
 
     grids: DataFrame
@@ -60,7 +64,7 @@ class SceneArchive:
 
     def without_repeats(self) -> "SceneArchive":
         """Keep one of each pixel's copies."""
-        return replace(self, pixels=self.pixels.drop(*STORED_BY).dropDuplicates(list(PIXEL)))
+        return replace(self, pixels=self.pixels.drop(*STORED_BY, "block").dropDuplicates(list(PIXEL)))
 
     def image_bounds(self) -> DataFrame:
         """``image_id, min_x, max_x, min_y, max_y``. Unless they are stored, this reads the pixels' coordinates."""
@@ -68,6 +72,11 @@ class SceneArchive:
         return (parts if self.footprints is None else self.footprints).groupBy("image_id").agg(*named(**_BOUNDS))
 
 
+def block_number(column: str, row: str) -> str:
+    """The place in its tile's Z-order of a block, from its column and row of blocks on the whole grid."""
+    return z_order(f"int({column} & 15)", f"int({row} & 15)", 4)
+
+
 def product_available() -> str:
     """Whether a site's ``end_date`` reaches into the record of ``product``."""
     cases = (f"WHEN '{product}' THEN end_date > {date_literal(start)}" for product, start in RECORD_STARTS.items())

@@ -44,7 +44,7 @@ class Table:
     """An output that is replaced as a whole or appended to.
 
     Its rows never lie in more than ``max_folders`` folders. Compaction orders them by ``cluster_by``, so that a
-    filter on those columns skips most files.
+    filter on those columns skips most files, and in the others most Parquet pages of ``page_rows``.
     """
 
     spark: SparkSession
@@ -54,6 +54,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     max_folders: int = 16
+    page_rows: int = 20_000
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, **layout) -> Self:
@@ -133,8 +134,8 @@ class Table:
         # Unfinished attempts keep their numbers, so a retry never writes into their folders.
         number = max((attempt.number for attempt in self._listed(self.path)), default=0) + 1
         folder = Commit(number, kind, label).folder
-        writer = rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
-        writer.save(f"{self.path}/{folder}", partitionBy=list(self.partition_by) or None)
+        options = {**WRITE_OPTIONS[self.file_format], "parquet.page.row.count.limit": self.page_rows}
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by or None, **options)
         files.write_bytes(self.spark, f"{self.path}/_commits/{folder}")
         return f"{self.path}/{folder}"
 

@@ -103,6 +103,20 @@ def test_far_tiles_are_not_read_however_many_are_wanted(spark, tmp_path, monkeyp
         assert tuples(samples, "site") == [(0,), (1,), (150,), (22_499,)]
 
 
+def test_sites_in_opposite_corners_of_a_tile_read_little_of_what_lies_between(spark, tmp_path):
+    radar, cell = archive(spark, [scene(1, "radar")], []), f"int(id {{}} {STORED_TILE}) - {STORED_TILE}".format
+    tile = spark.range(STORED_TILE**2).selectExpr("1L AS image_id", f"{cell('%')} AS x", f"{cell('div')} AS y")
+    pixels = radar.pixels.unionByName(tile.selectExpr("*", "double(x * y) AS vv"), allowMissingColumns=True)
+    store = SceneStore(spark, str(tmp_path))
+    store.load(replace(radar, pixels=pixels))
+
+    places = {"A": (-STORED_TILE, -STORED_TILE), "B": (-300, -700), "C": (-1, -1)}
+    sites = table(spark, "stations", [station(name, *place) for name, place in places.items()])
+    samples = sample_at_sites(sites, ["site"], store.read())
+    assert rows_scanned(samples) < STORED_TILE**2 / 10
+    assert tuples(samples, "site", "vv") == [(name, x * y) for name, (x, y) in places.items()]
+
+
 def test_a_load_scans_and_shuffles_its_delivery_once_even_if_it_overlaps_the_store(spark, tmp_path):
     store, pixels = SceneStore(spark, str(tmp_path / "store")), [pixel(1, x, vv=float(x)) for x in (0, 0, 1, 1, 5000)]
     store.load(archive(spark, [scene(1, "radar")], pixels[:1]))
