@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.times import DAY_MS, date_literal
-from fieldseries.operators.placement import broadcast_if_small, materialise, measured, row_bytes
+from fieldseries.operators.placement import broadcast_if_small, materialise, measured, row_bytes, splittable, tasks_for
 from fieldseries.operators.pruning import in_folders, z_order
 from fieldseries.plans.scenes import (
     OBS_DATE,
@@ -29,6 +29,11 @@ from fieldseries.sources.outputs import KeyedTable, Table
 
 # A bucket is a sixteenth of a tile, in about this many images of one product and month at most.
 IMAGES_PER_BUCKET = 1024
+# Tiles with fewer pixels in a load, product and month share folders of about this many with their neighbours.
+PIXELS_PER_FOLDER = 1 << 18
+# A load of no more images is not counted beforehand, and gives every tile a folder of its own.
+FEW_IMAGES = 16
+_PIXELS_PER_TASK = 1_000_000
 
 _FOLDER = "product string, obs_month date, tile bigint"
 _HOME = ("image_id", "grid_id", "product", "obs_date", "share")
@@ -40,14 +45,18 @@ def _square(cells: int) -> list[str]:
     return [f"shiftright({axis}, {cells.bit_length() - 1})" for axis in "xy"]
 
 
+_SQUARE = z_order(*_square(STORED_TILE), 16)
 # Tiles that happen to share a key are merely read together.
-_TILE = f"shiftleft(pmod(xxhash64(grid_id), {1 << 24}), 32) | {z_order(*_square(STORED_TILE), 16)}"
+_TILE = f"shiftleft(pmod(xxhash64(grid_id), {1 << 24}), 32) | square"
 _BLOCK = block_number(*_square(STORED_BLOCK))
 
 
 @dataclass(frozen=True)
 class SceneStore:
-    """Distinct pixels in Parquet, in one folder per product, month and tile, and in Z-order within a file."""
+    """Distinct pixels in Parquet, in one folder per product, month and tile, and in Z-order within a file.
+
+    Sparse tiles share the folder of a neighbour. The footprints tell in which folder each part of an image lies.
+    """
 
     spark: SparkSession
     folder: str
@@ -70,7 +79,7 @@ class SceneStore:
 
     @property
     def footprints(self) -> Table:
-        """The bounds of the pixels that each write added to an image in a folder."""
+        """The bounds of the pixels that each write added to an image in a tile, with their folder."""
         schema = f"image_id bigint, {_FOLDER}, min_x int, max_x int, min_y int, max_y int"
         return Table(self.spark, f"{self.folder}/footprints", schema, cluster_by=("image_id",))
 
@@ -80,8 +89,9 @@ class SceneStore:
         return KeyedTable(self.spark, f"{self.folder}/quarantine", f"{TABLES['pixels']}, reason string", keys=PIXEL)
 
     def load(self, export: SceneArchive, load_id: str | None = None) -> None:
-        """Add what the store does not hold yet. The delivered pixels are scanned once and shuffled once.
+        """Add what the store does not hold yet. The delivered bands are scanned once and shuffled once.
 
+        Beyond ``FEW_IMAGES``, a scan of the coordinates alone first counts the pixels of every tile.
         Pixels may come before or after their image and grid. A failed load can be rerun, and a finished ``load_id``
         is skipped.
         """
@@ -113,8 +123,8 @@ class SceneStore:
         shares = f"ceil(count(*) OVER (PARTITION BY grid_id, product, obs_month) / {IMAGES_PER_BUCKET})"
         homes = images.selectExpr("*", OBS_DATE).selectExpr("*", OBS_MONTH)
         homes = homes.selectExpr("*", f"pmod(xxhash64(image_id), {shares}) AS share").select(*_HOME)
-        homes, size = measured(homes, bytes=f"sum({row_bytes(_HOME)})")
-        homes = broadcast_if_small(homes, size.bytes)
+        homes, size = measured(homes, bytes=f"sum({row_bytes(_HOME)})", images="count(*)")
+        homes, delivered = broadcast_if_small(homes, size.bytes), pixels
 
         held, overlap = measured(self.footprints.read().join(homes, "image_id", "left_semi"), months=_MONTH_FOLDERS)
         if overlap.months:
@@ -122,13 +132,16 @@ class SceneStore:
             twins = twins.where("tile IS NOT NULL").selectExpr(*PIXEL, "0L AS copies")
             pixels = pixels.unionByName(twins, allowMissingColumns=True)
 
-        bucket = "IF(tile IS NULL, xxhash64(image_id, block), 16 * share + shiftright(block, 4)) AS bucket"
-        bucketed = (
-            pixels.join(homes, "image_id", "left")
-            .selectExpr("*", OBS_MONTH, f"IF(grid_id IS NULL, NULL, {_TILE}) AS tile", f"{_BLOCK} AS block")
-            .selectExpr("*", bucket)
-            .repartition(*STORED_BY, "bucket")
-        )
+        pixels = pixels.selectExpr("*", f"{_SQUARE} AS square", f"{_BLOCK} AS block")
+        if size.images > FEW_IMAGES:
+            homes, count = _pooled_homes(delivered, homes)
+            placed = pixels.join(homes, ["image_id", "square"], "left")
+            tasks = [tasks_for(self.spark, count, _PIXELS_PER_TASK)]
+        else:
+            placed, tasks = pixels.join(homes, "image_id", "left"), []
+            placed = placed.selectExpr("*", f"IF(grid_id IS NULL, NULL, {_TILE}) AS tile")
+        bucket = "IF(tile IS NULL, xxhash64(image_id, block), coalesce(16 * share + shiftright(block, 4), 0)) AS bucket"
+        bucketed = placed.selectExpr("*", OBS_MONTH, bucket).repartition(*tasks, *STORED_BY, "bucket")
         bands = {band: f"max({band})" for band in ("scl", *PIXEL_BANDS)}
         distinct = bucketed.groupBy(*STORED_BY, "bucket", "block", *PIXEL, "obs_date").agg(
             *named(**bands, copies="sum(copies)", is_new="min(copies) > 0")
@@ -239,6 +252,30 @@ class SceneStore:
         )
 
 
+def _pooled_homes(pixels: DataFrame, homes: DataFrame) -> tuple[DataFrame, int]:
+    """The folder of each image's part in each ``square``, marked for joining, and the number of their pixels.
+
+    Sparse tiles are gathered in Z-order under the first of them, so that folders and files grow with the pixels, and
+    not with the number of places that these are scattered over. In a shared folder, a part has no ``share``.
+    """
+    parts = pixels.groupBy("image_id", *named(square=_SQUARE)).count().join(homes, "image_id")
+    # As a struct, a place equals itself even if its product or month is null.
+    parts = parts.selectExpr("*", f"struct(product, {OBS_MONTH}, {_TILE} AS tile) AS place").drop("grid_id")
+    parts, size = measured(parts, bytes=f"sum({row_bytes(['product'], others=5)})", pixels="sum(count)")
+    alike = "PARTITION BY place.product, place.obs_month, sparse"
+    before = f"(sum(cells) OVER ({alike} ORDER BY place.tile) - cells)"
+    folders = (
+        parts.groupBy("place")
+        .agg(*named(cells="sum(count)", sparse=f"sum(count) < {PIXELS_PER_FOLDER}"))
+        .selectExpr("*", f"{before} div {PIXELS_PER_FOLDER} AS pool")
+        .selectExpr("place", "sparse", f"min(place.tile) OVER ({alike}, pool) AS tile")
+    )
+    columns = "image_id", "square", "product", "obs_date", "tile", "IF(sparse, NULL, share) AS share"
+    placed = materialise(parts.join(splittable(folders), "place").selectExpr(*columns))
+    return broadcast_if_small(placed, size.bytes), size.pixels
+
+
 def _footprints(written: DataFrame) -> DataFrame:
     bounds = {f"{end}_{axis}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
-    return written.where("tile IS NOT NULL").groupBy("image_id", *STORED_BY).agg(*named(**bounds))
+    parts = written.where("tile IS NOT NULL").groupBy("image_id", *STORED_BY, *map(F.expr, _square(STORED_TILE)))
+    return parts.agg(*named(**bounds)).select("image_id", *STORED_BY, *bounds)
