@@ -35,3 +35,9 @@ def test_files_grow_with_the_pixels_and_not_with_the_tiles(store):
     # 220 rows were delivered, copies included, and a folder takes 100.
     assert len(files(store)) == 3
     assert tuples(store.account(), "images", "cells", "repeated_rows") == [(20, 200, 20)]
+
+
+def test_a_later_load_that_pools_tiles_differently_adds_only_its_new_pixels(spark, tmp_path):
+    store = load(load(SceneStore(spark, str(tmp_path)), [0, 1, 2]), [2, 3, 4])
+    assert len(files(store)) == 2
+    assert tuples(store.read().pixels, "image_id", "vv") == list(product(IMAGES, range(5)))
