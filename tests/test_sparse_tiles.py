@@ -7,8 +7,10 @@ import pytest
 
 from fieldseries.jobs import scene_store
 from fieldseries.jobs.scene_store import SceneStore
+from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.plans.scenes import STORED_TILE
-from tests.building import archive, pixel, scene, tuples
+from tests.building import archive, pixel, scene, station, table, tuples
+from tests.scans import rows_scanned
 
 IMAGES = range(20)
 
@@ -41,3 +43,9 @@ def test_a_later_load_that_pools_tiles_differently_adds_only_its_new_pixels(spar
     store = load(load(SceneStore(spark, str(tmp_path)), [0, 1, 2]), [2, 3, 4])
     assert len(files(store)) == 2
     assert tuples(store.read().pixels, "image_id", "vv") == list(product(IMAGES, range(5)))
+
+
+def test_a_site_finds_its_tile_in_a_shared_folder_and_reads_no_other(spark, store):
+    samples = sample_at_sites(table(spark, "stations", [station(x=7 * STORED_TILE)]), ["site"], store.read())
+    assert rows_scanned(samples) == 5 * len(IMAGES)
+    assert tuples(samples, "image_id", "vv") == [(at, 7) for at in IMAGES]
