@@ -3,8 +3,10 @@
 Left alone, such clusters would simply be the languages. So each vector is taken relative to the mean of its language.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,14 @@ from fieldseries.llm.frames import by_portion, derive, document_key, in_portions
 from fieldseries.llm.hashing import xxh64
 from fieldseries.llm.samples import uniform
 from fieldseries.llm.words import Words, letter_or_digit
+from fieldseries.operators.placement import materialise
 
 _STARTS = 5
+# Vectors are added up in whole multiples of this, so that the order of the additions does not matter.
+_STEP = 2.0**-24
+
+# The row, the term and the value of every entry of some sparse vectors, ordered by row.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,8 +48,8 @@ class TopicModel:
 
     def nearest(self, texts: pa.Array, languages: pa.Array) -> pa.Array:
         """The topics of a batch of texts."""
-        rows, terms, values = _unit_vectors(texts, self.idf)
-        closeness = np.column_stack([np.bincount(rows, values * centre[terms], len(texts)) for centre in self.centres])
+        vectors = _unit_vectors(_term_counts(texts, len(self.idf)), self.idf)
+        closeness = _closeness(vectors, len(texts), self.centres)
         own, names = numbered(languages)
         baselines = np.array([self.baselines.get(name, np.zeros(len(self.centres))) for name in names.to_pylist()])
         return pa.array(np.argmax(closeness - baselines[own], axis=1))
@@ -55,43 +63,94 @@ def fit_topics(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    tolerance: float = 0.001,
 ) -> TopicModel:
-    """Count every document's terms, hashed to ``width``, and cluster a sample of at most ``sample_documents``.
+    """Cluster all documents by their terms, hashed to ``width``.
+
+    The texts are read once, and their term counts stored. Term weights, the languages' means and every iteration of
+    the centres are sums over all documents. Iterations end when one raises the summed closeness by no more than the
+    share ``tolerance``. At most ``sample_documents`` are clustered beforehand, only to give the centres a start.
 
     The result does not depend on the partitioning. A null language is one more, and a repeated row counts each time.
     """
 
-    def count(batches):
-        found = np.zeros(width + 1, np.int64)
-        for portion in in_portions(batches, "text"):
-            found += np.append(np.bincount(_term_counts(portion["text"], width)[1], minlength=width), len(portion))
-        yield pa.record_batch({"term": np.flatnonzero(found), "documents": found[found > 0]})
-
     def describe(batches):
         for portion in in_portions(batches, "text"):
-            rows, terms, values = _unit_vectors(portion["text"], idf)
-            dense = np.zeros((len(portion), width), np.float32)
-            dense[rows, terms] = values
-            yield portion.drop_columns("text").append_column("vector", pa.array(map(np.ndarray.tobytes, dense)))
+            yield portion.drop_columns("text").append_column("bag", _bags(portion["text"], width))
+
+    def count(portion):
+        yield "", np.append(np.bincount(_opened(portion["bag"], width)[1], minlength=width), len(portion))
+
+    def by_language(portion):
+        own, names = numbered(portion["lang"])
+        sums = _summed(_unit_vectors(_opened(portion["bag"], width), idf), own, len(names), width)
+        return zip(names.to_pylist(), np.column_stack([sums, np.bincount(own)]))
 
     draw = uniform(document_key(id_col, text_col, lang_col))
     texts = docs.select(draw.alias("draw"), text_of(lang_col).alias("lang"), text_of(text_col).alias("text"))
-    counts = texts.select("text").mapInArrow(count, "term bigint, documents bigint").groupBy("term").sum("documents")
-    *frequencies, total = np.bincount(*(own.to_numpy() for own in counts.toArrow().columns), minlength=width + 1)
+    bags = materialise(texts.mapInArrow(describe, "draw double, lang string, bag binary"))
+    *frequencies, total = _totals(bags, count, width + 1)[""]
     idf = np.log((1 + total) / (1 + np.array(frequencies)))
-
-    # Twice as many as wanted are described, so that the draw hardly ever falls short.
-    likely = texts.where(F.col("draw") * float(total) < 2 * sample_documents)
-    sample = likely.mapInArrow(describe, "draw double, lang string, vector binary")
-    sample = sample.orderBy("draw").limit(sample_documents).toArrow()
-    if not len(sample):
+    if not total:
         return TopicModel(idf, np.zeros((1, width)), {})
-    vectors = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, width)
-    own, languages = numbered(sample["lang"].combine_chunks())
-    means = np.array([vectors[own == at].mean(axis=0) for at in range(len(languages))])
-    centred = vectors - means[own]
-    _, centres = max((_clusters(centred, topics, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])
-    return TopicModel(idf, centres, dict(zip(languages.to_pylist(), means @ centres.T)))
+    names, sums = zip(*sorted(_totals(bags, by_language, width + 1).items()))
+    languages, means = pa.array(names), np.array([own[:-1] * _STEP / own[-1] for own in sums])
+
+    # Over twice as many as wanted are sorted, so that the draw hardly ever falls short.
+    likely = bags.where(F.col("draw") * float(total) < 2 * sample_documents + 50)
+    centres = _first_centres(likely.orderBy("draw").limit(sample_documents).toArrow(), idf, languages, means, topics)
+    reached = -np.inf
+    while True:
+        tally = partial(_by_topic, idf, centres, languages, means @ centres.T)
+        found = _totals(bags, tally, width + len(names))
+        sums, members = np.split(np.array([found[str(topic)] for topic in range(topics)]), [width], axis=1)
+        centred = sums * _STEP - members @ means
+        lengths = np.linalg.norm(centred, axis=1, keepdims=True)
+        centres = centred / np.where(lengths > _STEP, lengths, np.inf)
+        if lengths.sum() - reached <= tolerance * lengths.sum():
+            return TopicModel(idf, centres, dict(zip(names, means @ centres.T)))
+        reached = lengths.sum()
+
+
+def _totals(
+    bags: DataFrame, tally: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]], size: int
+) -> Mapping[str, np.ndarray]:
+    """Add up by key the arrays of ``size`` integers that ``tally`` makes of each portion. Other keys have zeros."""
+
+    def add(batches):
+        sums = defaultdict(int)
+        for portion in in_portions(batches, "bag"):
+            for key, values in tally(portion):
+                sums[key] += values
+        for key, values in sums.items():
+            at = np.flatnonzero(values)
+            yield pa.record_batch({"key": pa.repeat(key, len(at)), "at": at, "value": values[at]})
+
+    rows = bags.mapInArrow(add, "key string, at bigint, value bigint").groupBy("key", "at").sum("value")
+    totals = defaultdict(partial(np.zeros, size, np.int64))
+    for key, own in rows.toArrow().to_pandas().groupby("key"):
+        totals[key][own["at"]] = own["sum(value)"]
+    return totals
+
+
+def _by_topic(
+    idf: np.ndarray, centres: np.ndarray, languages: pa.Array, baselines: np.ndarray, portion: pa.RecordBatch
+) -> Iterable[tuple[str, np.ndarray]]:
+    """For each centre, the sum of the vectors nearest to it, followed by how many of them each language has."""
+    topics, width = centres.shape
+    vectors = _unit_vectors(_opened(portion["bag"], width), idf)
+    own = pc.index_in(portion["lang"], languages).to_numpy()
+    nearest = np.argmax(_closeness(vectors, len(portion), centres) - baselines[own], axis=1)
+    members = np.bincount(nearest * len(languages) + own, minlength=baselines.size).reshape(topics, -1)
+    return zip(map(str, range(topics)), np.hstack([_summed(vectors, nearest, topics, width), members]))
+
+
+def _first_centres(sample: pa.Table, idf: np.ndarray, languages: pa.Array, means: np.ndarray, count: int) -> np.ndarray:
+    """The best of several clusterings of a few documents."""
+    rows, terms, values = _unit_vectors(_opened(sample["bag"], len(idf)), idf)
+    centred = (-means).astype(np.float32)[pc.index_in(sample["lang"], languages).to_numpy()]
+    centred[rows, terms] += values
+    return max((_clusters(centred, count, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])[1].astype(float)
 
 
 def _clusters(vectors: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
@@ -106,7 +165,7 @@ def _clusters(vectors: np.ndarray, count: int, seed: int) -> tuple[float, np.nda
         members, reached = closeness.argmax(axis=1), total
 
 
-def _term_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(texts: pa.Array, width: int) -> Entries:
     words = Words.of(pc.ascii_lower(texts), letter_or_digit)
     terms = xxh64(words.text.values, words.starts, words.ends - words.starts) % width
     keys = np.sort(words.texts() * width + terms.view(np.int64))
@@ -114,7 +173,44 @@ def _term_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
     return *np.divmod(keys[firsts], width), counts
 
 
-def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows, terms, counts = _term_counts(texts, len(idf))
+def _entry_type(width: int) -> np.dtype:
+    return np.dtype([("term", np.min_scalar_type(width - 1)), ("count", np.uint32)])
+
+
+def _bags(texts: pa.Array, width: int) -> pa.Array:
+    """Each text's :func:`_term_counts` as one binary value."""
+    rows, terms, counts = _term_counts(texts, width)
+    entries = np.empty(len(rows), _entry_type(width))
+    entries["term"], entries["count"] = terms, counts
+    offsets = (np.searchsorted(rows, np.arange(len(texts) + 1)) * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _opened(bags: pa.Array, width: int) -> Entries:
+    """The inverse of :func:`_bags`."""
+    entries = np.frombuffer(b"".join(bags.to_pylist()), _entry_type(width))
+    rows = np.repeat(np.arange(len(bags)), pc.binary_length(bags).to_numpy() // entries.itemsize)
+    return rows, entries["term"].astype(np.int64), entries["count"].astype(float)
+
+
+def _unit_vectors(term_counts: Entries, idf: np.ndarray) -> Entries:
+    rows, terms, counts = term_counts
     values = np.log1p(counts) * idf[terms]
     return rows, terms, values / np.maximum(np.sqrt(np.bincount(rows, values**2)), 1e-12)[rows]
+
+
+def _closeness(vectors: Entries, count: int, centres: np.ndarray) -> np.ndarray:
+    """The products of ``count`` vectors with every centre."""
+    rows, terms, values = vectors
+    firsts, closeness = np.flatnonzero(np.diff(rows, prepend=-1)), np.zeros((count, len(centres)))
+    for at, centre in enumerate(centres):
+        closeness[rows[firsts], at] = np.add.reduceat(values * centre.take(terms), firsts)
+    return closeness
+
+
+def _summed(vectors: Entries, groups: np.ndarray, count: int, width: int) -> np.ndarray:
+    """The sum of the vectors in each of ``count`` groups, in multiples of ``_STEP``."""
+    rows, terms, values = vectors
+    sums = np.bincount((groups.astype(np.int64) * width)[rows] + terms, np.rint(values / _STEP), count * width)
+    return sums.astype(np.int64).reshape(count, width)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+
 from fieldseries.llm.topics import fit_topics
 from tests.llm.corpora import documents, prose, rows_of
 
@@ -22,3 +24,9 @@ def test_topics_follow_the_themes_and_not_the_languages_however_the_rows_are_dea
     agreeing = Counter((at % 3, topic) for at, topic in found[0].items()).most_common(3)
     assert found[0] == found[1] and len({topic for (_, topic), _ in agreeing}) == 3
     assert sum(count for _, count in agreeing) > 0.97 * len(rows)
+
+
+def test_the_centres_are_those_of_all_documents_whichever_gave_them_their_start(spark):
+    rows = [(at, f"{prose(at, 80, LANGUAGES['one'])} {prose(-at, 40, THEMES[at % 3])}", "one") for at in range(300)]
+    few, many = (fit_topics(documents(spark, rows), topics=3, sample_documents=size).centres for size in (60, 300))
+    np.testing.assert_allclose((few @ many.T).max(axis=1), 1, rtol=0, atol=1e-9)
