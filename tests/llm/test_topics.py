@@ -30,3 +30,9 @@ def test_the_centres_are_those_of_all_documents_whichever_gave_them_their_start(
     rows = [(at, f"{prose(at, 80, LANGUAGES['one'])} {prose(-at, 40, THEMES[at % 3])}", "one") for at in range(300)]
     few, many = (fit_topics(documents(spark, rows), topics=3, sample_documents=size).centres for size in (60, 300))
     np.testing.assert_allclose((few @ many.T).max(axis=1), 1, rtol=0, atol=1e-9)
+
+
+def test_every_language_is_centred_on_its_own_mean_however_rare(spark):
+    rows = [(at, prose(at, 30, LANGUAGES["one"]), "one") for at in range(200)]
+    rows += [(200, prose(0, 30, LANGUAGES["two"]), "two"), (201, None, None)]
+    assert set(fit_topics(documents(spark, rows), topics=2, sample_documents=5).baselines) == {"", "one", "two"}
