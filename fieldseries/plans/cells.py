@@ -21,6 +21,7 @@ from fieldseries.operators.placement import (
     over_all_cores,
     row_bytes,
     splittable,
+    tasks_for,
 )
 from fieldseries.operators.pruning import in_folders, in_pages
 from fieldseries.plans.scenes import (
@@ -38,6 +39,8 @@ CELL = ("grid_id", "x", "y")
 
 # A cell with more sites than this hands its values to them in several tasks.
 SITES_PER_SHARE = 512
+# A task holds the samples of about this many pixels and days.
+PIXEL_DAYS_PER_TASK = 2_000_000
 
 # The sides of squares in degrees. An image uses the smallest that is no smaller than itself, or else the largest.
 _SQUARE_SIDES = (0.125, 2.0, 32.0)
@@ -77,6 +80,10 @@ class SiteCells:
         images = self.images.selectExpr(*_IMAGE, "obs_date AS first_date", "obs_date AS last_date")
         return self._wanted(images, reach=0).drop("first_date", "last_date")
 
+    def tasks(self) -> int:
+        """How many tasks it takes to hold the :meth:`pixels` in memory, if every cell has an image each day."""
+        return tasks_for(self.rows.sparkSession, self.extent.pixel_days, PIXEL_DAYS_PER_TASK)
+
     def pairs(self) -> DataFrame:
         """The images that have a partner, with its ``probability_image_id``, marked for joining."""
         pairs = self.images.where("partner IS NOT NULL")
@@ -204,6 +211,7 @@ def site_cells(
     images, size = measured(
         located,
         images=f"sum({row_bytes(['grid_id', 'product'], others=8)})",
+        days="hll_sketch_estimate(hll_sketch_agg(unix_date(obs_date)))",
         squares=f"sum({row_bytes(['grid_id'], others=len(grid) + 2)} * {' * '.join(across)})",
     )
     grids = broadcast_if_small(_image_squares(images).select(*_SQUARE, *grid).distinct(), size.squares)
@@ -212,11 +220,13 @@ def site_cells(
         f"struct({', '.join(keys)}) AS site_key", "longitude", "latitude", "start_date", "end_date"
     )
     on_grids = _site_squares(usable).join(grids, list(_SQUARE)).drop(*_SQUARE).distinct()
+    days = f"least(datediff(end_date, start_date) + 1D, {size.days})"
     cells, extent = measured(
         _cells(on_grids, radius_m),
         **_BOX,
         sites="hll_sketch_estimate(hll_sketch_agg(xxhash64(site_key, start_date)))",
         patch_bytes=f"4 * sum({row_bytes(['grid_id'], others=8)} * (high_x - low_x + 1) * (high_y - low_y + 1))",
+        pixel_days=f"sum({days} * (high_x - low_x + 1) * (high_y - low_y + 1))",
         month_bytes=f"sum({row_bytes(_SITE_CELL)} * (datediff(end_date, start_date) div 28 + 2))",
     )
     if not is_small(images.select(*_IMAGE), size.images):

@@ -9,7 +9,7 @@ from fieldseries.functions import named
 from fieldseries.functions.numbers import finite
 from fieldseries.plans.cells import SiteCells, site_cells
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, product_available, usable_scenes
-from fieldseries.schemas import PIXEL_BANDS, REFLECTANCE_BANDS
+from fieldseries.schemas import PIXEL, PIXEL_BANDS, REFLECTANCE_BANDS
 
 SAMPLED_PRODUCTS = ("surface_temperature", "reanalysis", "radar", "reflectance")
 
@@ -23,17 +23,18 @@ def cell_pixels(cells: SiteCells) -> DataFrame:
     return cells.pixels().withColumns({band: F.expr(finite(band)) for band in PIXEL_BANDS})
 
 
-def coarsened(pixels: DataFrame, bands: Sequence[str] = PIXEL_BANDS) -> DataFrame:
+def coarsened(pixels: DataFrame, bands: Sequence[str] = PIXEL_BANDS, tasks: int | None = None) -> DataFrame:
     """Average dated pixels into cells that are ``factor`` times as wide.
 
     Each band is the mean of its values, weighted by the area that their pixels have in the cell. A class is kept
-    only where all those pixels that have one agree.
+    only where all those pixels that have one agree. One shuffle, to ``tasks`` if given, drops copies and averages.
     """
-    parts = pixels.distinct()
+    parts, cell = pixels, ("image_id", "cell_x", "cell_y")
     for axis in "xy":
         cells = f"explode(sequence(int(floor({axis} / factor)), int(floor(({axis} + 1D) / factor)))) AS cell_{axis}"
         overlap = f"least({axis} + 1D, (cell_{axis} + 1D) * factor) - greatest({axis}, cell_{axis} * factor)"
         parts = parts.selectExpr("*", cells).selectExpr("*", f"{overlap} AS along_{axis}").where(f"along_{axis} > 0")
+    parts = (parts.repartition(tasks, *cell) if tasks else parts.repartition(*cell)).distinct()
     area = "along_x * along_y"
     means = {band: f"sum({band} * {area}) / sum({area}) FILTER (WHERE {band} IS NOT NULL)" for band in bands}
     image = "image_id", "grid_id", "product", "time_ms", "obs_date"
@@ -47,7 +48,9 @@ def _samples(
 ) -> DataFrame:
     cells = site_cells(sites, keys, archive, radius_m, scale_m)
     pixels = cell_pixels(cells)
-    return cells.match(coarsened(pixels) if scale_m else pixels.distinct())
+    if scale_m:
+        return cells.match(coarsened(pixels, tasks=cells.tasks()))
+    return cells.match(pixels.repartition(cells.tasks(), *PIXEL).distinct())
 
 
 def sample_at_sites(sites: DataFrame, keys: Sequence[str], archive: SceneArchive, scale_m: float = 0) -> DataFrame:
