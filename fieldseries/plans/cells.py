@@ -20,6 +20,7 @@ from fieldseries.operators.placement import (
     measured,
     over_all_cores,
     row_bytes,
+    sieved,
     splittable,
     tasks_for,
 )
@@ -134,6 +135,9 @@ class SiteCells:
             # Pixels will be shuffled to meet their image, so first drop those that no grid wants.
             anywhere = patches.groupBy("patch_x", "patch_y").agg(*named(**_BOX))
             pixels = pixels.join(F.broadcast(anywhere), _in_patch(side, reach), "left_semi")
+        elif not few_patches:
+            places = [floor_div(axis, side) for axis in _AXES]
+            pixels = sieved(pixels, places, patches.select("patch_x", "patch_y"))
         dated = pixels.join(F.broadcast(images) if few_images else splittable(images).hint("merge"), key)
         patches = F.broadcast(patches) if few_patches else splittable(patches).hint("merge")
         return dated.join(patches, _in_patch(side, reach, sides) & _on_duty(), "left_semi")
