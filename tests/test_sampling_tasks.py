@@ -4,6 +4,7 @@ import pytest
 
 from fieldseries.plans import cells
 from fieldseries.plans.sampling import sample_at_sites
+from fieldseries.streaming.imagery import site_sample_stream
 from tests.building import archive, pixel, scene, station, table, tuples
 from tests.scans import recorded_plans
 
@@ -23,3 +24,11 @@ def test_copies_are_dropped_in_as_many_tasks_as_the_samples_need(spark, many, sc
     with recorded_plans(spark) as plans:
         assert tuples(sample_at_sites(sites, ["site"], radar, scale_m), "vv") == [(-7,)] * days
     assert f", {days * pixels}), REPARTITION_BY_NUM" in plans[-1]
+
+
+def test_a_batch_of_a_stream_is_spread_likewise(spark, many, tmp_path):
+    days, sites, radar = many
+    stream = site_sample_stream(radar, sites, ["site"], str(tmp_path))
+    with recorded_plans(spark) as plans:
+        stream.apply(radar.pixels, "first")
+    assert f", {days}), REPARTITION_BY_NUM" in plans[-1] and stream.table.read().count() == days
