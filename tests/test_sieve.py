@@ -1,9 +1,13 @@
 """Pixels that no site wants are dropped before a shuffle, even if the sites are too many to broadcast."""
 
+from dataclasses import replace
+from itertools import product
+
 import pytest
 
 from fieldseries.operators import placement
 from fieldseries.plans.cells import site_cells
+from fieldseries.plans.scenes import usable_scenes
 from tests.building import archive, pixel, scene, station, table, tuples
 from tests.scans import recorded_plans
 
@@ -27,3 +31,12 @@ def test_the_pixels_of_many_sites_are_sieved_before_their_shuffle(spark, sites):
     with recorded_plans(spark) as plans:
         assert tuples(site_cells(sites, ["site"], radar).pixels(), "x") == [(x,) for x in PLACES]
     assert "sieve_word" in plans[-1].partition("Exchange hashpartitioning")[2]
+
+
+def test_so_are_the_surroundings_that_mask_them(spark, sites):
+    images = [scene(1, "reflectance"), scene(2, "cloud_probability")]
+    optical = archive(spark, images, [pixel(at, x) for at, x in product((1, 2), range(-510, 500))])
+    near = site_cells(sites, ["site"], replace(optical, scenes=usable_scenes(optical.scenes))).surroundings(2)
+    with recorded_plans(spark) as plans:
+        assert tuples(near, "image_id", "x") == [(at, x + dx) for at, x, dx in product((1, 2), PLACES, range(-2, 3))]
+    assert "sieve_word" in plans[-1].partition("Exchange hashpartitioning")[2]
