@@ -16,6 +16,8 @@ from fieldseries.sources.outputs import KeyedTable, Table
 from fieldseries.sources.tables import WATCH_OPTIONS
 from fieldseries.streaming import Stream
 
+SENSOR_DAYS_PER_TASK = 250_000
+
 _PROBE_DAY = ("site_id", "column_name", "obs_date")
 _STATION_DAYS = (
     "network string, site string, obs_date date, moisture_readings bigint, swc double, ts double, snow_day boolean"
@@ -34,7 +36,7 @@ def station_daily_stream(readings: DataFrame, folder: str, depth_range: DepthRan
         return means.where("moisture_readings > 0")
 
     def apply(batch: DataFrame, label: str) -> None:
-        fold_in(network.sensor_day_totals(batch), label, totals, days, STATION_DAY, summarise)
+        fold_in(network.sensor_day_totals(batch), label, totals, days, STATION_DAY, summarise, SENSOR_DAYS_PER_TASK)
 
     return Stream(readings.where(network.used_reading(depth_range)), folder, days, apply)
 
