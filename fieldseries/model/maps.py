@@ -13,6 +13,8 @@ from fieldseries.plans.remote import RemoteRules, remote_features
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, pair_optical_scenes
 
 LOCATION = ("grid_id", "block_x", "block_y")
+# Locations are worked out together in squares of this many blocks a side.
+AREA_BLOCKS = 16
 
 
 def imaged_blocks(archive: SceneArchive, max_cloudy_pct: float = MAX_CLOUDY_PCT) -> DataFrame:
@@ -36,9 +38,11 @@ def imaged_blocks(archive: SceneArchive, max_cloudy_pct: float = MAX_CLOUDY_PCT)
 
 def moisture_maps(archive: SceneArchive, scaler: Scaler, model: Model, rules: RemoteRules = RemoteRules()) -> DataFrame:
     """A daily estimate for every imaged block from remote variables alone, with how many of them were known."""
-    locations = materialise(imaged_blocks(archive, rules.mask.max_cloudy_pct))
+    area = f"xxhash64(grid_id, {floor_div('block_x', AREA_BLOCKS)}, {floor_div('block_y', AREA_BLOCKS)}) AS area"
+    locations = materialise(imaged_blocks(archive, rules.mask.max_cloudy_pct).selectExpr("*", area))
+    keys = ["area", *LOCATION]
     known = " + ".join(f"int({feature} IS NOT NULL)" for feature in scaler.features)
-    panel = remote_features(locations, LOCATION, archive, scaler.features, rules).selectExpr(
+    panel = remote_features(locations, keys, archive, scaler.features, rules, area="area").selectExpr(
         "*", f"double(NULL) AS {LABEL}", f"{known} AS known_features"
     )
-    return estimate_rows(panel, LOCATION, scaler, model, calendar=None, carry=["known_features"])
+    return estimate_rows(panel, keys, scaler, model, calendar=None, carry=["known_features"]).drop("area")

@@ -169,6 +169,33 @@ class SiteCells:
             "site_key.*", f"* EXCEPT (site_key, {', '.join(key)})"
         )
 
+    def match_by_area(self, pixels: DataFrame, sites: DataFrame, keys: Sequence[str], area: str) -> DataFrame:
+        """:meth:`match` for sites that stand so close together that many share a cell, partitioned by ``area``.
+
+        That is one of the ``keys``, common to a bounded number of neighbours. A cell's values are sent to each of its
+        areas once, and only there handed to the sites. Each of the ``sites`` also gets rows without ``obs_date``.
+        """
+        values = [column for column in pixels.columns if column not in CELL]
+        place = f"site_key.{area} AS area", *CELL
+        periods = named(start_date="min(start_date)", end_date="max(end_date)")
+        sent = pixels.join(splittable(self.rows.groupBy(*map(F.expr, place)).agg(*periods)), list(CELL))
+        sent = sent.where("obs_date BETWEEN start_date AND end_date")
+        listed = sites.selectExpr(f"struct({', '.join(keys)}) AS site_key", "start_date", "end_date")
+        served = self.rows.select(*_SITE_CELL).unionByName(listed, allowMissingColumns=True)
+        served = served.selectExpr(*place, "struct(site_key, start_date, end_date) AS site")
+        own_keys = (f"area AS {key}" if key == area else f"site_key.{key}" for key in keys)
+        return (
+            sent.selectExpr("area", *CELL, f"struct({', '.join(values)}) AS sample")
+            .unionByName(served, allowMissingColumns=True)
+            .repartition(self.tasks(), "area")
+            .groupBy("area", *CELL)
+            .agg(*named(sites="collect_list(site)", samples="collect_list(sample)"))
+            .selectExpr("area", "samples", "inline(sites)")
+            .selectExpr("* EXCEPT (samples)", "inline_outer(samples)")
+            .where("coalesce(obs_date, start_date) BETWEEN start_date AND end_date")
+            .selectExpr(*own_keys, "start_date", "end_date", *values)
+        )
+
 
 def _in_patch(size: int, reach: int, sides: Collection[str] = (), low: str = "", high: str = "") -> Column:
     """Whether a pixel, or a box whose corners have these prefixes, lies in a patch and within reach of its cells."""

@@ -82,7 +82,11 @@ def merge_variables(
     Each day takes each product's first sample by ``order``, which is also kept whole in a struct named after
     the product. ``samples`` must already be down to a few rows per site, product and day.
     """
-    days = densify_daily(_pivoted(samples.repartition(*keys), keys, order, products), keys)
+    return _series(_pivoted(samples.repartition(*keys), keys, order, products), keys, products, interpolate_index)
+
+
+def _series(days: DataFrame, keys: Sequence[str], products: Products, interpolate_index: bool) -> DataFrame:
+    days = densify_daily(days, keys)
     if interpolate_index and "reflectance" in products:
         days = interpolate_daily(days, keys, list(products["reflectance"]), INDEX_FILL_DAYS)
     return dry_streak(days, keys) if "p" in products.get("reanalysis", ()) else days
@@ -99,8 +103,11 @@ def _pivoted(samples: DataFrame, keys: Sequence[str], order: Sequence[str], prod
 
 def counting(samples: DataFrame, rules: RemoteRules) -> DataFrame:
     """The samples that count for a site with their ``end_date``."""
-    samples = samples.where(product_available())
-    return samples if rules.end_inclusive else samples.where("obs_date < end_date")
+    return samples.where(_counts(rules))
+
+
+def _counts(rules: RemoteRules) -> str:
+    return product_available() if rules.end_inclusive else f"{product_available()} AND obs_date < end_date"
 
 
 def over_periods(
@@ -123,11 +130,17 @@ def remote_features(
     archive: SceneArchive,
     variables: Sequence[str] = REMOTE_VARIABLES,
     rules: RemoteRules = RemoteRules(),
+    area: str | None = None,
 ) -> DataFrame:
-    """One row per site and day of its period, with the requested variables; null where no image serves."""
+    """One row per site and day of its period, with the requested variables; null where no image serves.
+
+    Where sites stand closer together than the coarser products' cells, ``area`` names a key that a few hundred
+    neighbours share at most. Their common values are then shuffled once, and not once for each of them.
+    """
     if not variables:
         return calendar(sites, keys)
-    return _daily_samples(sites, keys, archive, products_for(variables), rules).select(*keys, "obs_date", *variables)
+    days = _daily_samples(sites, keys, archive, products_for(variables), rules, area)
+    return days.select(*keys, "obs_date", *variables)
 
 
 def unfilled_days(
@@ -163,9 +176,20 @@ def legacy_ndvi_audit(
 
 
 def _daily_samples(
-    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
+    sites: DataFrame,
+    keys: Sequence[str],
+    archive: SceneArchive,
+    products: Products,
+    rules: RemoteRules,
+    area: str | None = None,
 ) -> DataFrame:
-    return over_periods(_first_samples(sites, keys, archive, products, rules), sites, keys, _TAKEN, products, rules)
+    if not area:
+        return over_periods(_first_samples(sites, keys, archive, products, rules), sites, keys, _TAKEN, products, rules)
+    cells, looks = _first_looks(sites, keys, archive, products, rules)
+    samples = cells.match_by_area(looks, sites, keys, area).where(f"obs_date IS NULL OR ({_counts(rules)})")
+    days = F.expr("explode(IF(obs_date IS NULL, array(start_date, end_date), array(obs_date)))")
+    spanning = _pivoted(samples.withColumn("obs_date", days), keys, _TAKEN, products)
+    return _series(spanning, keys, products, rules.interpolate_index)
 
 
 def usable_pixels(
@@ -184,10 +208,17 @@ def _first_samples(
     sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
 ) -> DataFrame:
     """Each site's first usable sample per product and day, from one pass over the pixels of all products."""
+    cells, looks = _first_looks(sites, keys, archive, products, rules)
+    return cells.match(looks)
+
+
+def _first_looks(
+    sites: DataFrame, keys: Sequence[str], archive: SceneArchive, products: Products, rules: RemoteRules
+) -> tuple[SiteCells, DataFrame]:
+    """The day's first image is chosen per cell, before the cell's values are handed to all the sites in it."""
     cells, pixels = usable_pixels(sites, keys, archive, products, rules)
-    # The day's first image is chosen per cell, before the cell's values are handed to all the sites in it.
     looks = convert_bands(pixels, [*CELL, *_TAKEN], products)
-    return cells.match(first_per(looks, [*CELL, "product", "obs_date"], _TAKEN))
+    return cells, first_per(looks, [*CELL, "product", "obs_date"], _TAKEN)
 
 
 def _hide_masked(pixels: DataFrame, cells: SiteCells, rules: MaskRules) -> DataFrame:
