@@ -22,6 +22,7 @@ from fieldseries.llm.words import Words, letter_or_digit
 from fieldseries.operators.placement import materialise
 
 _STARTS = 5
+_GROUPS_PER_TOPIC = 8
 # Vectors are added up in whole multiples of this, so that the order of the additions does not matter.
 _STEP = 2.0**-24
 
@@ -59,7 +60,7 @@ def fit_topics(
     docs: DataFrame,
     topics: int = 8,
     width: int = 4096,
-    sample_documents: int = 2000,
+    sample_documents: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -69,7 +70,8 @@ def fit_topics(
 
     The texts are read once, and their term counts stored. Term weights, the languages' means and every iteration of
     the centres are sums over all documents. Iterations end when one raises the summed closeness by no more than the
-    share ``tolerance``. At most ``sample_documents`` are clustered beforehand, only to give the centres a start.
+    share ``tolerance``. The centres start from a rough grouping of all documents, unless the caller asks for a start
+    from at most ``sample_documents``.
 
     The result does not depend on the partitioning. A null language is one more, and a repeated row counts each time.
     """
@@ -96,15 +98,24 @@ def fit_topics(
     names, sums = zip(*sorted(_totals(bags, by_language, width + 1).items()))
     languages, means = pa.array(names), np.array([own[:-1] * _STEP / own[-1] for own in sums])
 
-    # Over twice as many as wanted are sorted, so that the draw hardly ever falls short.
-    likely = bags.where(F.col("draw") * float(total) < 2 * sample_documents + 50)
-    centres = _first_centres(likely.orderBy("draw").limit(sample_documents).toArrow(), idf, languages, means, topics)
+    def centred_sums(axes: np.ndarray, choose: Callable[[np.ndarray], np.ndarray], groups: int) -> np.ndarray:
+        tally = partial(_by_group, idf, axes, languages, means @ axes.T, choose, groups)
+        found = _totals(bags, tally, width + len(names))
+        sums, members = np.split(np.array([found[str(group)] for group in range(groups)]), [width], axis=1)
+        return sums * _STEP - members @ means
+
+    if sample_documents is None:
+        # Documents on the same sides of some random planes are alike, and their sum stands for them.
+        planes = np.random.default_rng(0).normal(size=((_GROUPS_PER_TOPIC * topics - 1).bit_length(), width))
+        rough = centred_sums(planes, _sides, 2 ** len(planes))
+    else:
+        # Over twice as many as wanted are sorted, so that the draw hardly ever falls short.
+        likely = bags.where(F.col("draw") * float(total) < 2 * sample_documents + 50)
+        rough = _centred(likely.orderBy("draw").limit(sample_documents).toArrow(), idf, languages, means)
+    centres = max((_clusters(rough, topics, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])[1].astype(float)
     reached = -np.inf
     while True:
-        tally = partial(_by_topic, idf, centres, languages, means @ centres.T)
-        found = _totals(bags, tally, width + len(names))
-        sums, members = np.split(np.array([found[str(topic)] for topic in range(topics)]), [width], axis=1)
-        centred = sums * _STEP - members @ means
+        centred = centred_sums(centres, partial(np.argmax, axis=1), topics)
         lengths = np.linalg.norm(centred, axis=1, keepdims=True)
         centres = centred / np.where(lengths > _STEP, lengths, np.inf)
         if lengths.sum() - reached <= tolerance * lengths.sum():
@@ -133,24 +144,37 @@ def _totals(
     return totals
 
 
-def _by_topic(
-    idf: np.ndarray, centres: np.ndarray, languages: pa.Array, baselines: np.ndarray, portion: pa.RecordBatch
+def _by_group(
+    idf: np.ndarray,
+    axes: np.ndarray,
+    languages: pa.Array,
+    baselines: np.ndarray,
+    choose: Callable[[np.ndarray], np.ndarray],
+    groups: int,
+    portion: pa.RecordBatch,
 ) -> Iterable[tuple[str, np.ndarray]]:
-    """For each centre, the sum of the vectors nearest to it, followed by how many of them each language has."""
-    topics, width = centres.shape
-    vectors = _unit_vectors(_opened(portion["bag"], width), idf)
+    """For each group, the sum of its vectors, followed by how many of them each language has.
+
+    ``choose`` gives the vectors' groups from their closeness to the ``axes``.
+    """
+    vectors = _unit_vectors(_opened(portion["bag"], len(idf)), idf)
     own = pc.index_in(portion["lang"], languages).to_numpy()
-    nearest = np.argmax(_closeness(vectors, len(portion), centres) - baselines[own], axis=1)
-    members = np.bincount(nearest * len(languages) + own, minlength=baselines.size).reshape(topics, -1)
-    return zip(map(str, range(topics)), np.hstack([_summed(vectors, nearest, topics, width), members]))
+    chosen = choose(_closeness(vectors, len(portion), axes) - baselines[own])
+    members = np.bincount(chosen * len(languages) + own, minlength=groups * len(languages)).reshape(groups, -1)
+    return zip(map(str, range(groups)), np.hstack([_summed(vectors, chosen, groups, len(idf)), members]))
+
+
+def _sides(closeness: np.ndarray) -> np.ndarray:
+    """For each vector, a number with a bit for each plane that it lies above."""
+    return (closeness > 0) @ (1 << np.arange(closeness.shape[1]))
 
 
-def _first_centres(sample: pa.Table, idf: np.ndarray, languages: pa.Array, means: np.ndarray, count: int) -> np.ndarray:
-    """The best of several clusterings of a few documents."""
+def _centred(sample: pa.Table, idf: np.ndarray, languages: pa.Array, means: np.ndarray) -> np.ndarray:
+    """The vectors of a few documents, relative to their languages."""
     rows, terms, values = _unit_vectors(_opened(sample["bag"], len(idf)), idf)
     centred = (-means).astype(np.float32)[pc.index_in(sample["lang"], languages).to_numpy()]
     centred[rows, terms] += values
-    return max((_clusters(centred, count, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])[1].astype(float)
+    return centred
 
 
 def _clusters(vectors: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:

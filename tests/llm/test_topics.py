@@ -36,3 +36,12 @@ def test_every_language_is_centred_on_its_own_mean_however_rare(spark):
     rows = [(at, prose(at, 30, LANGUAGES["one"]), "one") for at in range(200)]
     rows += [(200, prose(0, 30, LANGUAGES["two"]), "two"), (201, None, None)]
     assert set(fit_topics(documents(spark, rows), topics=2, sample_documents=5).baselines) == {"", "one", "two"}
+
+
+def test_no_draw_of_documents_enters_the_model_so_their_ids_do_not_matter(spark):
+    texts = [f"{prose(at, 12, LANGUAGES['one'])} {prose(-at, 12, THEMES[at % 3])}" for at in range(2400)]
+    one, other = (documents(spark, [(at, text, "one") for at, text in enumerate(texts, first)]) for first in (0, 9000))
+    np.testing.assert_array_equal(fit_topics(one).centres, fit_topics(other).centres)
+    found = Counter((row["doc_id"] % 3, row["topic"]) for row in rows_of(fit_topics(one, topics=3).annotate(one)))
+    assert len({topic for (_, topic), _ in found.most_common(3)}) == 3
+    assert sum(count for _, count in found.most_common(3)) > 0.97 * len(texts)
