@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fieldseries.functions import named
 from fieldseries.operators.incremental import fold_in, near_values_of
-from fieldseries.operators.placement import materialise, splittable
+from fieldseries.operators.placement import measured, splittable, tasks_for
 from fieldseries.operators.summaries import band_values
 from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.plans.scenes import MAX_CLOUDY_PCT, SceneArchive, clear_enough
@@ -15,6 +15,8 @@ from fieldseries.schemas import PIXEL_BANDS
 from fieldseries.sources.outputs import KeyedTable, Table, schema_of
 from fieldseries.streaming import Stream
 
+SAMPLES_PER_TASK = 1_000_000
+
 _PROBABILITY = "product = 'cloud_probability'"
 
 
@@ -59,8 +61,12 @@ def site_sample_stream(archive: SceneArchive, sites: DataFrame, keys: Sequence[s
     def apply(batch: DataFrame, label: str) -> None:
         samples = sample_at_sites(sites, keys, replace(archive, pixels=batch, footprints=None))
         if store.commits():
-            samples = materialise(samples)
-            samples = samples.join(near_values_of(store.read(), samples).hint("merge"), sample, "left_anti")
+            samples, size = measured(samples, samples="count(*)")
+            known = near_values_of(store.read(), samples).selectExpr(*sample, "true AS stored")
+            tasks = tasks_for(store.spark, size.samples + known.count(), SAMPLES_PER_TASK)
+            samples, known = (rows.repartition(tasks, *sample) for rows in (samples, known))
+            # Spark would move an anti join ahead of the partitioning.
+            samples = samples.join(known.hint("merge"), sample, "left").where("stored IS NULL")
         store.append(band_values(samples, [*sample, "product", "obs_date"], PIXEL_BANDS), label)
 
     return Stream(archive.pixels, folder, store, apply)

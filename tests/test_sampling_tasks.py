@@ -4,6 +4,7 @@ import pytest
 
 from fieldseries.plans import cells
 from fieldseries.plans.sampling import sample_at_sites
+from fieldseries.streaming import imagery
 from fieldseries.streaming.imagery import site_sample_stream
 from tests.building import archive, pixel, scene, station, table, tuples
 from tests.scans import recorded_plans
@@ -32,3 +33,13 @@ def test_a_batch_of_a_stream_is_spread_likewise(spark, many, tmp_path):
     with recorded_plans(spark) as plans:
         stream.apply(radar.pixels, "first")
     assert f", {days}), REPARTITION_BY_NUM" in plans[-1] and stream.table.read().count() == days
+
+
+def test_a_batch_meets_the_stored_samples_in_as_many_tasks_as_both_need(spark, many, tmp_path, monkeypatch):
+    monkeypatch.setattr(imagery, "SAMPLES_PER_TASK", 1)
+    days, sites, radar = many
+    stream = site_sample_stream(radar, sites, ["site"], str(tmp_path))
+    stream.apply(radar.pixels, "first")
+    with recorded_plans(spark) as plans:
+        stream.apply(radar.pixels, "again")
+    assert plans[-1].count(f", {2 * days}), REPARTITION_BY_NUM") == 2 and stream.table.read().count() == days
