@@ -66,7 +66,7 @@ def scan_files(
 
     rows = small_table(spark, [], f"{schema}, location string, block_start bigint")
     if locations:
-        reader = _with_fixed_splits(spark, split_bytes).read.options(recursiveFileLookup=True, **options)
+        reader = with_fixed_splits(spark, split_bytes).read.options(recursiveFileLookup=True, **options)
         rows = rows.union(located(reader.load([literally(path) for path in locations], file_format, schema)))
     return Scan(rows, file_path)
 
@@ -93,8 +93,11 @@ def _is_refused(location: str) -> bool:
     return bool(re.search(r"(/[_.]|:)[^/]*\Z|\._COPYING_\Z", path)) or (":" in path and literally(path) != path)
 
 
-def _with_fixed_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
-    """A session to read with. By default the splits depend on the number of executors, which can change any time."""
+def with_fixed_splits(spark: SparkSession, split_bytes: int = SPLIT_BYTES) -> SparkSession:
+    """A session to read with. By default the splits depend on the number of executors, which can change any time.
+
+    It also lists many folders in a task, where Spark would start one for each.
+    """
     reading, tasks = spark.newSession(), task_count(spark)
     file_system = {key: spark.conf.get(key) for key, _ in spark.sql("SET").collect() if key.startswith("fs.")}
     settings = {

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
@@ -37,8 +37,8 @@ class TextFiles:
         return cls(summaries, lines)
 
     @classmethod
-    def of_scan(cls, scan: Scan) -> "TextFiles":
-        """The files that have lines in a scan of Spark's text source.
+    def of_scan(cls, scan: Scan, wanted: Column | str = "true") -> "TextFiles":
+        """The files that have lines in a scan of Spark's text source, and whose ``file_path`` is ``wanted``.
 
         A large file stays spread over many tasks, and its lines are never shuffled. A first pass returns just each
         split's line count, and their running total gives the number of its first line.
@@ -49,7 +49,7 @@ class TextFiles:
         before = "sum(lines) OVER (PARTITION BY location ORDER BY block_start) - lines"
         splits = splits.select("*", scan.file_path.alias("file_path"), *named(shift=f"{before} + 1 - first_id"))
         numbering = *_SPLIT, "file_path", "shift"
-        splits, size = measured(splits, bytes=f"sum({row_bytes(numbering)})")
+        splits, size = measured(splits.where(wanted), bytes=f"sum({row_bytes(numbering)})")
 
         lines = rows.join(broadcast_if_small(splits.select(*numbering), size.bytes), list(_SPLIT))
         return cls(

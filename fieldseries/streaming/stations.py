@@ -9,7 +9,15 @@ from fieldseries.plans import network
 from fieldseries.plans.network import MOISTURE, STATION_DAY, TOPSOIL, DepthRange
 from fieldseries.plans.towers import METEO_SUFFIX, TowerDownload
 from fieldseries.session import together
-from fieldseries.sources.downloads import LISTING, Scan, list_download, literally, located, path_below
+from fieldseries.sources.downloads import (
+    LISTING,
+    Scan,
+    list_download,
+    literally,
+    located,
+    path_below,
+    with_fixed_splits,
+)
 from fieldseries.sources.files import qualified
 from fieldseries.sources.lines import TextFiles
 from fieldseries.sources.outputs import KeyedTable, Table
@@ -18,6 +26,9 @@ from fieldseries.streaming import Stream
 
 SENSOR_DAYS_PER_TASK = 250_000
 
+# A meteorological file that the file source finds and can open. It must also hold more than a byte order mark.
+_ORDINARY_PATH = rf"endswith(file_path, '{METEO_SUFFIX}') AND file_path NOT RLIKE r'(\A|/)[_.]|:|\._COPYING_/'"
+_MARK_BYTES = 3
 _PROBE_DAY = ("site_id", "column_name", "obs_date")
 _STATION_DAYS = (
     "network string, site string, obs_date date, moisture_readings bigint, swc double, ts double, snow_day boolean"
@@ -62,8 +73,8 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) ->
         return touched.groupBy(*_PROBE_DAY).agg(*merged)
 
     def apply(batch: DataFrame, label: str) -> None:
-        text = TextFiles.of_scan(Scan(batch, file_path))
-        others = list_download(spark, download_dir).where(~_is_ordinary(F.col("file_path"), F.col("size")))
+        text = TextFiles.of_scan(Scan(batch, file_path), _ORDINARY_PATH)
+        others = list_download(spark, download_dir).where(f"NOT ({_ORDINARY_PATH} AND size > {_MARK_BYTES})")
         others = others.join(taken.read(), "file_path", "left_anti")
         if label in taken.labels() or not (label in totals.labels() or others.isEmpty()):
             text = text.union(TextFiles.read(taken.append(others, label), download_dir, METEO_SUFFIX))
@@ -81,13 +92,14 @@ def tower_file_stream(download_dir: str, attributes: DataFrame, folder: str) ->
         )
 
     options = WATCH_OPTIONS | {"pathGlobFilter": f"*{METEO_SUFFIX}"}
-    lines = located(spark.readStream.load(literally(download_dir), format="text", **options))
-    lines = lines.where(_is_ordinary(file_path, F.col("_metadata.file_size")))
+    lines = located(with_fixed_splits(spark).readStream.load(literally(download_dir), format="text", **options))
+    lines = lines.where(f"_metadata.file_size > {_MARK_BYTES}").where(_can_be_opened(file_path))
     # A clock without rows starts a batch even when only other files have landed.
     clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1).where("value < 0")
-    return Stream(lines.unionByName(clock.select(), allowMissingColumns=True), folder, days, apply, interval="1 minute")
+    return Stream(clock.select().unionByName(lines, allowMissingColumns=True), folder, days, apply, interval="1 minute")
 
 
-def _is_ordinary(file_path: Column, size: Column) -> Column:
-    """Whether the file source finds a meteorological file, can open it, and gets more than a byte order mark."""
-    return file_path.endswith(METEO_SUFFIX) & ~file_path.rlike(r"(\A|/)[_.]|:|\._COPYING_/") & (size > 3)
+def _can_be_opened(file_path: Column) -> Column:
+    """Hadoop fails on a colon. This is tested for every line, so a path is worked out only if it may hold one."""
+    after_scheme = F.substr(F.col("location"), F.length(F.substring_index("location", "/", 1)) + 1)
+    return ~(after_scheme.contains(":") | after_scheme.contains("%3A")) | ~file_path.contains(":")
