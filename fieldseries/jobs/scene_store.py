@@ -4,12 +4,20 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldseries.functions import named
 from fieldseries.functions.times import DAY_MS, date_literal
-from fieldseries.operators.placement import broadcast_if_small, materialise, measured, row_bytes, splittable, tasks_for
+from fieldseries.operators.placement import (
+    broadcast_if_small,
+    is_small,
+    materialise,
+    measured,
+    row_bytes,
+    splittable,
+    tasks_for,
+)
 from fieldseries.operators.pruning import in_folders, z_order
 from fieldseries.plans.scenes import (
     OBS_DATE,
@@ -134,9 +142,9 @@ class SceneStore:
 
         pixels = pixels.selectExpr("*", f"{_SQUARE} AS square", f"{_BLOCK} AS block")
         if size.images > FEW_IMAGES:
-            homes, count = _pooled_homes(delivered, homes)
-            placed = pixels.join(homes, ["image_id", "square"], "left")
-            tasks = [tasks_for(self.spark, count, _PIXELS_PER_TASK)]
+            homes, extent = _pooled_homes(delivered, homes)
+            tasks = [tasks_for(self.spark, extent.pixels, _PIXELS_PER_TASK)]
+            placed = _with_homes(pixels, homes, extent.bytes, *tasks)
         else:
             placed, tasks = pixels.join(homes, "image_id", "left"), []
             placed = placed.selectExpr("*", f"IF(grid_id IS NULL, NULL, {_TILE}) AS tile")
@@ -252,8 +260,8 @@ class SceneStore:
         )
 
 
-def _pooled_homes(pixels: DataFrame, homes: DataFrame) -> tuple[DataFrame, int]:
-    """The folder of each image's part in each ``square``, marked for joining, and the number of their pixels.
+def _pooled_homes(pixels: DataFrame, homes: DataFrame) -> tuple[DataFrame, Row]:
+    """The folder of each image's part in each ``square``, and the ``bytes`` and ``pixels`` of all parts.
 
     Sparse tiles are gathered in Z-order under the first of them, so that folders and files grow with the pixels, and
     not with the number of places that these are scattered over. In a shared folder, a part has no ``share``.
@@ -272,7 +280,18 @@ def _pooled_homes(pixels: DataFrame, homes: DataFrame) -> tuple[DataFrame, int]:
     )
     columns = "image_id", "square", "product", "obs_date", "tile", "IF(sparse, NULL, share) AS share"
     placed = materialise(parts.join(splittable(folders), "place").selectExpr(*columns))
-    return broadcast_if_small(placed, size.bytes), size.pixels
+    return placed, size
+
+
+def _with_homes(pixels: DataFrame, homes: DataFrame, at_most: int, tasks: int) -> DataFrame:
+    """Give pixels their :func:`_pooled_homes` without sorting them.
+
+    A part is no larger than a tile, and a task has fewer parts than pixels, so it can hold its own in memory.
+    """
+    part = ["image_id", "square"]
+    if is_small(homes, at_most):
+        return pixels.join(F.broadcast(homes), part, "left")
+    return pixels.repartition(tasks, *part).join(homes.repartition(tasks, *part).hint("shuffle_hash"), part, "left")
 
 
 def _footprints(written: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 
 from fieldseries.jobs import scene_store
 from fieldseries.jobs.scene_store import SceneStore
+from fieldseries.operators import placement
 from fieldseries.plans.sampling import sample_at_sites
 from fieldseries.plans.scenes import STORED_TILE
 from tests.building import archive, pixel, scene, station, table, tuples
-from tests.scans import rows_scanned
+from tests.scans import recorded_plans, rows_scanned
 
 IMAGES = range(20)
 
@@ -49,3 +50,12 @@ def test_a_site_finds_its_tile_in_a_shared_folder_and_reads_no_other(spark, stor
     samples = sample_at_sites(table(spark, "stations", [station(x=7 * STORED_TILE)]), ["site"], store.read())
     assert rows_scanned(samples) == 5 * len(IMAGES)
     assert tuples(samples, "image_id", "vv") == [(at, 7) for at in IMAGES]
+
+
+def test_pixels_are_not_sorted_to_meet_images_that_are_too_many_to_broadcast(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 0)
+    with recorded_plans(spark) as plans:
+        large = load(SceneStore(spark, str(tmp_path)), [0, *range(10)])
+    [plan] = [plan for plan in plans if "is_new" in plan]
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert tuples(large.pixels.read()) == tuples(store.pixels.read())
