@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -150,14 +151,22 @@ class Model:
     network: Network
     weights: np.ndarray
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Predictions from zero state, without dropout."""
-        state, parts = None, []
+    def predict(self, x: np.ndarray, state: np.ndarray | None = None) -> np.ndarray:
+        """Predictions from ``state`` or zero, without dropout."""
+        parts = []
         for start in range(0, len(x), _DAYS_AT_ONCE):
             part, state, _ = self.network.run(self.weights, x[start : start + _DAYS_AT_ONCE], state)
             parts.append(part)
         return np.concatenate(parts)
 
+    def states_after_blanks(self, days: Sequence[int]) -> np.ndarray:
+        """The state of each site after so many ``days`` whose features are all 0. One run serves them all."""
+        states = {0: np.zeros((self.network.state_size, 1))}
+        for start, end in pairwise(sorted({0, *days})):
+            blanks = np.zeros((end - start, self.network.inputs, 1))
+            states[end] = self.network.run(self.weights, blanks, states[start])[1]
+        return np.hstack([states[own] for own in days])
+
     def penalty(self, l2_decay: float) -> float:
         """What the recurrent weights add to the loss."""
         return l2_decay * float(np.sum(self.weights[self.network.recurrent] ** 2))

@@ -27,6 +27,8 @@ DAYS_PREDICTION = "predictions[datediff(obs_date, start_date)] AS prediction"
 
 # Models travel with the tasks, so their number per pass is bounded.
 _MODELS_PER_PASS = 256
+# Blank days at the start of a sequence are passed over in multiples of this, so that many sites share a state.
+_BLANK_STEP = 30
 
 
 class Error(NamedTuple):
@@ -134,14 +136,20 @@ def split_errors(sequences: DataFrame, models: Sequence[Model]) -> list[dict[str
     def totals(features: pa.Array, targets: pa.Array, observed: pa.Array) -> pa.Array:
         # Days after a site's last observed one cannot affect its error.
         ends = [np.flatnonzero(mask).max(initial=0) + 1 for mask in row_arrays(observed)]
+        # Until its first known feature, every site is in the same state.
+        blanks = [np.argmax(x.any(axis=1) | mask) for x, mask in zip(row_arrays(features), row_arrays(observed))]
+        starts = [days - days % _BLANK_STEP for days in blanks]
         inputs, labels, masks = (
-            [days[:end] for days, end in zip(row_arrays(column), ends)] for column in (features, targets, observed)
+            [days[start:end] for days, start, end in zip(row_arrays(column), starts, ends)]
+            for column in (features, targets, observed)
         )
+        states = [model.states_after_blanks(starts) for model in models] if any(starts) else None
         errors = np.zeros((len(labels), len(models)))
         for sites, x in similar_lengths(inputs):
             y, seen = (side_by_side([column[site] for site in sites]) for column in (labels, masks))
             for at, model in enumerate(models):
-                errors[sites, at] = np.abs(model.predict(x) - y).sum(axis=0, where=seen)
+                predictions = model.predict(x, states[at][:, sites]) if states else model.predict(x)
+                errors[sites, at] = np.abs(predictions - y).sum(axis=0, where=seen)
         return list_column(errors)
 
     days = named(days="size(array_remove(observed, false))")

@@ -1,7 +1,9 @@
 """Measuring errors predicts no more days than it needs."""
 
 import numpy as np
+import pytest
 
+from fieldseries.model.network import Model, Network
 from fieldseries.model.scoring import Error, split_errors
 from fieldseries.sources.tables import small_table
 
@@ -14,3 +16,22 @@ def test_days_after_the_last_observed_one_are_not_predicted(spark):
     rows = [("train", [[0.0]] * 9, [0.0] * 9, [at in seen for at in range(9)]) for seen in ({0, 2}, set())]
     schema = "split string, features array<array<double>>, targets array<double>, observed array<boolean>"
     assert split_errors(small_table(spark, rows, schema), [CountingDays()]) == [{"train": Error(2 * 3.0, 2)}]
+
+
+@pytest.mark.parametrize("layer_type", ["lstm", "gru", "conv"])
+def test_blank_days_before_a_sites_record_are_not_predicted_but_still_shape_its_state(spark, layer_type):
+    class RecordsOnly(Model):
+        def predict(self, x, *state):
+            assert len(x) <= 40
+            return Model.predict(self, x, *state)
+
+    network, random = Network(layer_type, inputs=1), np.random.default_rng(0)
+    weights, rows, total = random.normal(size=network.size), [], 0.0
+    for first_feature, first_label in (0, 2), (61, 64), (95, 89), (150, 150):
+        x, seen = np.zeros((160, 1)), np.isin(range(160), [first_label, first_feature + 4])
+        x[first_feature:] = random.normal(size=(160 - first_feature, 1))
+        total += np.abs(Model(network, weights).predict(x[..., None])[seen]).sum()
+        rows.append(("train", x.tolist(), [0.0] * 160, seen.tolist()))
+    schema = "split string, features array<array<double>>, targets array<double>, observed array<boolean>"
+    [errors] = split_errors(small_table(spark, rows, schema), [RecordsOnly(network, weights)])
+    assert errors == {"train": Error(pytest.approx(total, rel=1e-9), 8)}
